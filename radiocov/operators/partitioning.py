@@ -1,0 +1,53 @@
+"""Ways to spread work that hold up when one key has a large share of the rows."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from radiocov.functions.sql import named
+from radiocov.session import parallelism
+
+SALTS = 32
+_MAX_TASKS = 200_000
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which starts from file sizes and is huge where it knows none."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    """Join many rows to a table that grows with the network, such as its cells or sites.
+
+    The dimension is broadcast if its size allows. Otherwise each key is split into ``SALTS`` parts
+    by a hash of the facts' ``spread_by`` columns, so that a busy key is shared among tasks, and a
+    retried task produces the same rows. ``how`` is an inner join or any kind of left join.
+    """
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(on), how)
+    salted = facts.select("*", *named(_salt=f"pmod(hash({', '.join(spread_by)}), {SALTS})"))
+    copies = dimension.select("*", *named(_salt=f"explode(sequence(0, {SALTS - 1}))"))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def task_count(rows: DataFrame, bytes_per_task: int) -> int:
+    """How many tasks give each about ``bytes_per_task`` of the rows and leave no core idle."""
+    at_least = parallelism(rows.sparkSession)
+    size = estimated_bytes(rows)
+    if size >= rows.sparkSession._jconf.defaultSizeInBytes():
+        return at_least
+    return max(at_least, min(math.ceil(size / bytes_per_task), _MAX_TASKS))
