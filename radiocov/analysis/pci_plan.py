@@ -1,10 +1,12 @@
 """Reassigning PCI groups to reduce collisions between cells on the same carrier.
 
-This is local search in parallel. In each pass every cell works out its best move, and makes it
-unless an adjacent cell has a better one. No two movers are adjacent, so each gains exactly what it
+This is local search in parallel. In each pass the cells that could gain by moving draw lots, and
+those that beat all their partners move. No two movers are paired, so each gains exactly what it
 expected; the total cost falls with every pass, and the search ends where no single move helps.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from radiocov.analysis.neighbours import PCI_GROUPS, close_links
@@ -38,15 +40,16 @@ def _cost_per_group(amount: str) -> str:
     return f"array({', '.join(f'sum({amount.format(group=g)})' for g in range(PCI_GROUPS))})"
 
 
-def _after_best_moves(cells: DataFrame, pairs: DataFrame) -> DataFrame:
+def _after_moves(cells: DataFrame, pairs: DataFrame, draw: int) -> DataFrame:
     """The cells' groups and costs after one pass."""
-    # The hash breaks ties in an order unrelated to the map, which keeps chains of waiting short.
+    # Lots are hashes, so reruns agree. Going by gain instead would let a long slope of gains make
+    # each cell wait for the next, at one pass apiece.
     hopeful = cells.where(f"{_GAIN} > 0").select(
         *named(
             src="eci",
             old="pci_group",
             new=_BEST_GROUP,
-            claim=f"struct({_GAIN} AS gain, xxhash64(eci) AS lot, eci)",
+            claim=f"struct(xxhash64(eci, {draw}) AS lot, eci)",
         )
     )
     rivals = hopeful.selectExpr("src AS dst", "claim AS rival_claim")
@@ -80,9 +83,9 @@ def pci_replan(relations: DataFrame, inventory: DataFrame) -> DataFrame:
             ),
             improvable=improvable,
         )
-        cells = start
+        cells, draws = start, count()
         while totals["improvable"]:
-            moved = _after_best_moves(cells, pairs.select("src", "dst", "weight"))
+            moved = _after_moves(cells, pairs.select("src", "dst", "weight"), next(draws))
             cells, totals = scratch.keep_and_measure(moved, improvable=improvable)
         before, after = (
             state.selectExpr("eci", f"pci_group AS {when}_group", f"costs[pci_group] AS {when}_cost")

@@ -75,7 +75,9 @@ def profile_clusters(samples: DataFrame, clusters: int = 5, seed: int = 1) -> Da
     if profiles.isEmpty():
         return profiles.selectExpr("*", "0 AS cluster")
     vectors = profiles.select(array_to_vector(F.array(*shares)).alias("features"))
-    centres = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3).fit(vectors).clusterCenters()
+    # Only the row solver copes with fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, solver="row")
+    centres = k_means.fit(vectors).clusterCenters()
     centres.sort(key=lambda centre: sum(band * share for band, share in enumerate(centre)))
 
     def squared_distance(centre) -> str:

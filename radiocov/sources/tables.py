@@ -71,7 +71,9 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _as_archives(_files(spark.read, folder))
 
 
-def stream_archive_folder(spark: SparkSession, folder: str, batch_bytes: str = "64g") -> DataFrame:
+def stream_archive_folder(
+    spark: SparkSession, folder: str, batch_bytes: int = 64 << 30
+) -> DataFrame:
     """The files of a staging area as they land, however old their modification time is."""
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     return _as_archives(_files(reader, folder))

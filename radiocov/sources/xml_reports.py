@@ -38,15 +38,15 @@ _SMR_ELEMENT = r"<smr(?:\s[^<>]*?)?(?:/>|>(?s:.*?)</smr\s*>)"
 _WITH_HEADINGS = f"regexp_replace(xml_text, {literal(_SMR_ELEMENT)}, '<object>$0</object>')"
 
 # from_xml stops at the end of the root, and would pass over a second report glued to the first.
-_MISC = r"(?:[\s﻿]++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+"
+_MISC = r"(?:[\s\ufeff]++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+"
 _ROOT_NAME = rf"\A{_MISC}(?:<!DOCTYPE[^>]*>{_MISC})?<([^\s/>]+)"
 
 
 def _ends_with_root() -> str:
-    closing = f"'</' || regexp_extract(xml_text, {literal(_ROOT_NAME)}, 1) || '>'"
-    only_misc = literal(rf"\A{_MISC}\z")
-    after = f"substr(xml_text, nullif(instr(xml_text, {closing}), 0) + length({closing}))"
-    return f"({after} RLIKE {only_misc}) IS NOT FALSE"
+    root = f"regexp_extract(xml_text, {literal(_ROOT_NAME)}, 1)"
+    ending = "substr(xml_text, instr(xml_text, '</' || root))"
+    goes_on = literal(rf"\A(\S+) (?s:.*?)</\1\s*>{_MISC}(?!\z)")
+    return f"NOT exists(array({root}), root -> concat(root, ' ', {ending}) RLIKE {goes_on})"
 
 
 def spread(reports: DataFrame) -> DataFrame:
