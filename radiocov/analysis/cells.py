@@ -9,37 +9,37 @@ from radiocov.functions.radio import (
     SERVING_DBM,
     coverage_rate,
     range_m,
-    rival_best,
     rival_grade,
     tally,
 )
 from radiocov.functions.sql import named
+from radiocov.operators.counters import with_best_levels
 from radiocov.operators.geo import SQUARE
 from radiocov.operators.nearest import nearest_sites
 
 
 def corrected_cell_coverage(samples: DataFrame, carriers: CarrierPlan = CARRIER_PLAN) -> DataFrame:
-    """Each cell-day's rates and rival grade under the corrected rules, beside the established grade.
+    """Each cell-day's corrected rates and rival grade, beside the established grade.
 
     Both are computed in the same pass. ``changed`` shows what switching the rules would alter.
     """
-    levels, rates, grades = {}, {}, {}
-    for prefix, rules in (("", Rules(carriers, corrected=True)), ("legacy_", Rules(carriers))):
-        own = f"{prefix}rate_cmcc"
-        rates[own] = coverage_rate(tally(IS_WEAK, rules), "count(ltescrsrp)")
+    corrected, legacy = Rules(carriers, corrected=True), Rules(carriers)
+
+    def rates(suffix: str, rules: Rules) -> dict[str, str]:
+        found = {"rate_cmcc": coverage_rate(tally(IS_WEAK, rules), "count(ltescrsrp)")}
         for rival in RIVALS:
-            level = f"{prefix}{rival}"
-            levels[level] = rival_best(rival, rules)
-            weak = tally(f"{level} < {VERY_WEAK_DBM}", rules)
-            rates[f"{prefix}rate_{rival}_113"] = coverage_rate(weak, f"count({level})")
-        against = (f"{prefix}rate_{rival}_113" for rival in RIVALS)
-        grades[f"{prefix}grade"] = rival_grade(own, *against)
-    keys = ["report_day", "enbid", "eci"]
+            weak = tally(f"{rival}_{suffix} < {VERY_WEAK_DBM}", rules)
+            found[f"rate_{rival}_113"] = coverage_rate(weak, f"count({rival}_{suffix})")
+        return found
+
+    plain, established = rates("present", corrected), rates("best", legacy)
+    grades = named(
+        grade=rival_grade(*plain.values()), legacy_grade=rival_grade(*established.values())
+    )
     return (
-        samples.select("enbid", "eci", "ltescrsrp", *named(report_day="to_date(starttime)", **levels))
-        .groupBy(*keys)
-        .agg(*named(**rates))
-        .select(*keys, *(rate for rate in rates if rate.startswith("rate_")), *named(**grades))
+        with_best_levels(samples, present=corrected, best=legacy)
+        .groupBy(*named(report_day="to_date(starttime)"), "enbid", "eci")
+        .agg(*named(**plain), *grades)
         .selectExpr("*", "grade != legacy_grade AS changed")
     )
 
@@ -107,7 +107,7 @@ def path_loss_fit(samples: DataFrame, min_samples: int = 30) -> DataFrame:
     residual = f"regr_syy({fit}) - try_divide(pow(regr_sxy({fit}), 2), regr_sxx({fit}))"
     return (
         samples.where("ltescrsrp IS NOT NULL AND ltesctadv >= 1")
-        .select("*", *named(level=f"double({SERVING_DBM})", log_range=f"log10({range_m('ltesctadv')})"))
+        .select("*", *named(level=SERVING_DBM, log_range=f"log10({range_m('ltesctadv')})"))
         .groupBy("eci")
         .agg(
             *named(

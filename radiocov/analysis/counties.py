@@ -11,7 +11,7 @@ from radiocov.functions.radio import IS_WEAK, SERVING_DBM, coverage_rate, is_ove
 from radiocov.functions.sql import named
 from radiocov.operators.counters import strongest_per_carrier, with_operator
 from radiocov.operators.inventory import COUNTY, cell_cities, cell_counties, home_counties
-from radiocov.operators.partitioning import lookup
+from radiocov.partitioning import lookup
 
 # Sketches of 2 ** 14 registers have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -25,7 +25,7 @@ def monthly_coverage_hierarchy(counters: DataFrame, inventory: DataFrame) -> Dat
     rates = {
         f"rate_{name}": coverage_rate(f"sum(weak_{name})", f"sum(count_{name})") for name in weak
     }
-    scope = "CASE WHEN city IS NULL THEN 'network' WHEN country IS NULL THEN 'city' ELSE 'county' END"
+    scope = "IF(city IS NULL, 'network', IF(country IS NULL, 'city', 'county'))"
     month_before = """max(rate_cmcc) OVER (
         PARTITION BY city, country ORDER BY year(month_start) * 12 + month(month_start)
         RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""

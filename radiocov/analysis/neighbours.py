@@ -76,7 +76,8 @@ def pci_mod3_conflicts(samples: DataFrame, inventory: DataFrame) -> DataFrame:
     """The close neighbours on a cell's own carrier whose PCI falls into the cell's group."""
     close = f"""filter({entries(*NEIGHBOUR_ID, "ltencrsrp")},
                        entry -> ltescrsrp - entry.ltencrsrp <= {CLOSE_GAP_DB})"""
-    heard = f"array_distinct(transform({close}, entry -> struct(entry.ltencearfcn, entry.ltencpci)))"
+    channel = "struct(entry.ltencearfcn, entry.ltencpci)"
+    heard = f"array_distinct(transform({close}, entry -> {channel}))"
     return (
         samples.where("ltescrsrp IS NOT NULL")
         .selectExpr("eci", f"inline({heard}) AS (ltencearfcn, ltencpci)")

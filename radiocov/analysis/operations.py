@@ -15,7 +15,7 @@ def _exact_percentiles(durations: DataFrame, keys: list[str]) -> DataFrame:
     """Per group and ``percent``, the value of ``seconds`` at that rank, rounded up.
 
     One server may own much of the ledger, so no group is sorted whole. A histogram by whole seconds
-    shows which second holds each rank, and only the distinct values of that second are put in order.
+    shows which second holds each rank, and only the distinct values of that second are ordered.
     """
     group = ", ".join(keys)
     values = durations.groupBy(*keys, "seconds", *named(second="floor(seconds)")).count()
@@ -32,9 +32,10 @@ def _exact_percentiles(durations: DataFrame, keys: list[str]) -> DataFrame:
         .where("rank BETWEEN 1 AND size")
         .select(*keys, "second", "percent", "rank")
     )
+    running_count = f"sum(count) OVER (PARTITION BY {group}, percent ORDER BY seconds)"
     return (
         values.join(wanted, [*keys, "second"])
-        .selectExpr("*", f"sum(count) OVER (PARTITION BY {group}, percent ORDER BY seconds) AS up_to")
+        .select("*", *named(up_to=running_count))
         .where("rank > up_to - count AND rank <= up_to")
         .select(*keys, "percent", "seconds")
     )
@@ -45,7 +46,8 @@ def ledger_latency(ledger: DataFrame) -> DataFrame:
     keys = ["nid", "file_day"]
     rows = ledger.select("*", *named(file_day="to_date(filetime)"))
     wait, run = seconds_between("tasksend", "taskbegin"), seconds_between("taskbegin", "taskend")
-    durations = rows.selectExpr(*keys, f"stack(2, 'wait', {wait}, 'run', {run}) AS (phase, seconds)")
+    phases = f"stack(2, 'wait', {wait}, 'run', {run}) AS (phase, seconds)"
+    durations = rows.selectExpr(*keys, phases)
     columns = {
         f"{phase}_p{percent}": (
             f"double(max(IF(phase = '{phase}' AND percent = {percent}, seconds, NULL)))"
@@ -79,10 +81,11 @@ def ledger_backlog(ledger: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(0, int(span.hours))) AS hour")
         .selectExpr("nid", "span.first + make_dt_interval(0, hour) AS hour_start")
     )
+    backlog = "sum(opened - closed) OVER (PARTITION BY nid ORDER BY hour_start)"
     return (
         hours.join(changes, ["nid", "hour_start"], "left")
         .fillna(0, ["opened", "closed"])
-        .selectExpr("*", "sum(opened - closed) OVER (PARTITION BY nid ORDER BY hour_start) AS backlog")
+        .select("*", *named(backlog=backlog))
     )
 
 

@@ -65,10 +65,11 @@ def _after_moves(cells: DataFrame, pairs: DataFrame, draw: int) -> DataFrame:
         "old", "new", "stack(2, dst, weight, int(NULL), src, 0L, new) AS (eci, weight, moved_to)"
     )
     shift = "coalesce(costs[{group}], weight * (int(new = {group}) - int(old = {group})))"
+    group = "coalesce(max(moved_to), max(pci_group))"
     return (
         cells.unionByName(notices, allowMissingColumns=True)
         .groupBy("eci")
-        .agg(*named(pci_group="coalesce(max(moved_to), max(pci_group))", costs=_cost_per_group(shift)))
+        .agg(*named(pci_group=group, costs=_cost_per_group(shift)))
     )
 
 
@@ -88,7 +89,7 @@ def pci_replan(relations: DataFrame, inventory: DataFrame) -> DataFrame:
             moved = _after_moves(cells, pairs.select("src", "dst", "weight"), next(draws))
             cells, totals = scratch.keep_and_measure(moved, improvable=improvable)
         before, after = (
-            state.selectExpr("eci", f"pci_group AS {when}_group", f"costs[pci_group] AS {when}_cost")
-            for state, when in ((start, "old"), (cells, "new"))
+            state.selectExpr("eci", f"pci_group AS {age}_group", f"costs[pci_group] AS {age}_cost")
+            for state, age in ((start, "old"), (cells, "new"))
         )
         return materialize(before.join(after, "eci"))

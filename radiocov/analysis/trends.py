@@ -79,6 +79,7 @@ def coverage_drops(counters: DataFrame, baseline_days: int = 7) -> DataFrame:
     """The cell-days whose rate fell clearly below the cell's pooled rate of the days before."""
     before = f"""OVER (PARTITION BY eci ORDER BY unix_date(report_day)
                        RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"""
+    pooled_samples = f"sum(samples) {before}"
     return (
         cell_days(counters)
         .select(
@@ -87,8 +88,8 @@ def coverage_drops(counters: DataFrame, baseline_days: int = 7) -> DataFrame:
             "samples",
             "coverage_rate",
             *named(
-                baseline_samples=f"sum(samples) {before}",
-                baseline_rate=coverage_rate(f"sum(weak_samples) {before}", f"sum(samples) {before}"),
+                baseline_samples=pooled_samples,
+                baseline_rate=coverage_rate(f"sum(weak_samples) {before}", pooled_samples),
             ),
         )
         .where(f"{_IS_EFFECTIVE} AND baseline_samples > {EFFECTIVE_SAMPLES}")

@@ -1,30 +1,37 @@
 """Where on the map coverage is weak, and where new stations would help most."""
 
+from functools import partial
+
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from radiocov.config import CARRIER_PLAN, RIVALS, TARGET_RATE, WEAK_DBM, CarrierPlan, Rules
-from radiocov.functions.radio import SERVING_DBM, below_target, rival_best
+from radiocov.functions.radio import SERVING_DBM, below_target
 from radiocov.functions.sql import literal, named
+from radiocov.operators.counters import with_best_levels
 from radiocov.operators.geo import SQUARE, offsets_within, shifted, square_totals
 from radiocov.operators.graph import connected_components
+from radiocov.partitioning import task_count
 from radiocov.sources.scratch import materialize, temporary_scratch
 
 MIN_SQUARE_SAMPLES = 5
 
 # Half of the eight steps to touching squares; the other half are the same links seen backwards.
 _FORWARD_STEPS = [(0, 1), (1, -1), (1, 0), (1, 1)]
+_TILE = ("city", "tile_x", "tile_y")
 _TILE_SQUARES = 128
+# A stored square takes a few bytes but a step in Python, so tasks get little data.
+_SQUARE_BYTES_PER_TASK = 2 << 20
 
 
 def grid_rival_gaps(placed: DataFrame, carriers: CarrierPlan = CARRIER_PLAN) -> DataFrame:
     """The squares where, in the same samples, we miss the coverage target and a rival beats it."""
-    as_heard = Rules(carriers, corrected=True)
-    by_rival = ", ".join(f"'{rival}', {rival}" for rival in RIVALS)
+    by_rival = ", ".join(f"'{rival}', {rival}_present" for rival in RIVALS)
     return (
         placed.where("ltescrsrp IS NOT NULL")
-        .select(*SQUARE, *named(own=SERVING_DBM, **{r: rival_best(r, as_heard) for r in RIVALS}))
-        .selectExpr(*SQUARE, "own", f"stack({len(RIVALS)}, {by_rival}) AS (rival, level)")
+        .transform(with_best_levels, present=Rules(carriers, corrected=True))
+        .select("*", *named(own=SERVING_DBM))
+        .selectExpr("*", f"stack({len(RIVALS)}, {by_rival}) AS (rival, level)")
         .where("level IS NOT NULL")
         .groupBy(*SQUARE, "rival")
         .agg(
@@ -104,7 +111,8 @@ def _settle_tiles(squares: DataFrame, spacing: int) -> DataFrame:
         squares.select("*", *named(tile_x=tiles_seeing(x)))
         .select("*", *named(tile_y=tiles_seeing(y)))
         .select("*", *named(is_own=f"tile_x = {tile_of(x)} AND tile_y = {tile_of(y)}"))
-        .groupBy("city", "tile_x", "tile_y")
+        .repartition(task_count(squares, _SQUARE_BYTES_PER_TASK), *_TILE)
+        .groupBy(*_TILE)
         .applyInPandas(settle, squares.schema)
     )
 
@@ -117,17 +125,17 @@ def new_site_candidates(squares: DataFrame, spacing: int = 3) -> DataFrame:
     do this side by side, and repeat while some square still waits for one across a border.
     """
     with temporary_scratch(squares.sparkSession) as scratch:
-        squares, totals = squares.selectExpr("*", "boolean(NULL) AS chosen"), {"undecided": True}
+        keep = partial(scratch.keep_and_measure, undecided="count_if(chosen IS NULL)")
+        squares, totals = keep(squares.selectExpr("*", "boolean(NULL) AS chosen"))
         while totals["undecided"]:
-            squares, totals = scratch.keep_and_measure(
-                _settle_tiles(squares, spacing), undecided="count_if(chosen IS NULL)"
-            )
-        chosen = squares.where("chosen").selectExpr(*SQUARE, "weak_samples AS own_weak")
+            squares, totals = keep(_settle_tiles(squares, spacing))
+        chosen = squares.where("chosen").selectExpr(
+            *SQUARE, f"struct({', '.join(SQUARE)}, weak_samples) AS candidate"
+        )
         return materialize(
             shifted(chosen, offsets_within(spacing))
             .join(squares, list(SQUARE))
-            .selectExpr("city", "grid_x - dx AS grid_x", "grid_y - dy AS grid_y", "own_weak", "weak_samples")
-            .groupBy(*SQUARE, "own_weak")
+            .groupBy("candidate")
             .agg(*named(near_squares="count(*)", near_weak_samples="sum(weak_samples)"))
-            .withColumnRenamed("own_weak", "weak_samples")
+            .select("candidate.*", "near_squares", "near_weak_samples")
         )

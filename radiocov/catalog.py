@@ -55,7 +55,8 @@ WORK_LISTS = {
 # What has been handled is filed under the date in the file's name. As that follows from the path
 # alone, a rerun finds all its earlier records without reading those of other days.
 _NAME_DATE = stamp_hour(name_stamp(base_name("file_path")))
-DOCUMENTS = Table("ingested_documents", {**LINEAGE, "enbid": "bigint", "starttime": TIME}, _NAME_DATE)
+_DOCUMENT = {**LINEAGE, "enbid": "bigint", "starttime": TIME}
+DOCUMENTS = Table("ingested_documents", _DOCUMENT, _NAME_DATE)
 REJECTS = Table("rejected_inputs", {**LINEAGE, "reason": "string"}, _NAME_DATE)
 _CSV_FILE = {"file_path": "string", "table_name": "string", "loaded_at": TIME}
 CSV_FILES = Table("csv_files", {**_CSV_FILE, "status": "string"}, _NAME_DATE)

@@ -1,9 +1,6 @@
 """The command line: ``python -m radiocov <job> ...``, or the same through ``spark-submit``."""
 
 import argparse
-import importlib
-import inspect
-import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import cached_property
@@ -14,6 +11,7 @@ from radiocov import catalog, queries
 from radiocov.config import BACKUP_ROOT, STAGING_ROOT, VENDOR_LAYOUTS, Rules
 from radiocov.plans import compaction, csv_exchange, discovery, progress, reporting
 from radiocov.plans.ingest import Ingestion
+from radiocov.schemas import CSV_LAYOUTS
 from radiocov.session import build_session
 from radiocov.sources import tables
 from radiocov.sources.warehouse import Warehouse
@@ -31,9 +29,11 @@ _DAY = {"type": reporting.as_date, "metavar": "YYYYMMDD"}
 _OPTIONS = {
     "warehouse": {"required": True, "help": "root folder of the warehouse"},
     "tables": {"help": "folder with the input tables, each as <name>.parquet"},
+    "jdbc-url": {"help": "database that holds the input tables, if --tables is not given"},
     "files": {"help": "read the files below this folder instead of a table of files"},
     "registry": {"help": "read the server registry from this file instead of its table"},
     "target": {"required": True, "help": "folder to write to"},
+    "to-jdbc-url": {"required": True, "help": "database to write to"},
     "as-of": {"type": datetime.fromisoformat, "help": "the present (default: now)"},
     "day": {**_DAY, "help": "default: the day before --as-of"},
     "days": {**_DAY, "nargs": "+"},
@@ -47,18 +47,8 @@ _OPTIONS = {
     "corrected": {"action": "store_true", "help": "use the corrected counting rules"},
     "once": {"action": "store_true", "help": "stop when all files that have landed are done"},
 }
-
-
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of ``radiocov.queries`` that run on a folder of tables, by name."""
-    found = {}
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-        for name, function in members:
-            is_query = function.__annotations__.get("return") is DataFrame
-            if is_query and function.__module__ == module.name and not name.startswith("_"):
-                found[name] = function
-    return found
+_TABLES = ("tables", "jdbc-url")
+_FILES = (*_TABLES, "files")
 
 
 def _job(*options: str):
@@ -85,9 +75,11 @@ class Jobs:
         return Warehouse(self.spark, self.options.warehouse)
 
     def table(self, name: str) -> DataFrame:
-        if not self.options.tables:
-            raise SystemExit(f"this job reads {name}: give the folder that holds it as --tables")
-        return tables.read_table(self.spark, self.options.tables, name)
+        if self.options.tables:
+            return tables.read_table(self.spark, self.options.tables, name)
+        if self.options.jdbc_url:
+            return tables.read_jdbc_table(self.spark, self.options.jdbc_url, name)
+        raise SystemExit(f"this job reads the table {name}: give --tables or --jdbc-url")
 
     def files(self, name: str, read_folder: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
         folder = self.options.files
@@ -96,32 +88,37 @@ class Jobs:
     def archives(self) -> DataFrame:
         return self.files("landed_archives", tables.read_archive_folder)
 
+    def listing(self) -> DataFrame:
+        return self.files("remote_listing", tables.list_mounted_servers)
+
     def registry(self) -> DataFrame:
-        path = self.options.registry
-        return tables.read_registry_file(self.spark, path) if path else self.table("source_registry")
+        if self.options.registry:
+            return tables.read_registry_file(self.spark, self.options.registry)
+        return self.table("source_registry")
 
     def ingestion(self) -> Ingestion:
-        stations = self.table("enb_sp") if self.options.tables else None
+        has_tables = self.options.tables or self.options.jdbc_url
+        stations = self.table("enb_sp") if has_tables else None
         return Ingestion(self.warehouse, self.as_of, stations, self.rules)
 
     def days_or_yesterday(self) -> list:
         return self.options.days or [reporting.report_day(None, self.as_of)]
 
-    @_job("warehouse", "tables", "registry", "as-of", "staging-root")
+    @_job("warehouse", *_FILES, "registry", "as-of", "staging-root")
     def discover(self) -> None:
         """Dispatch the new report files of the last four hours."""
-        inputs = self.warehouse, self.table("remote_listing"), self.registry(), self.as_of
+        inputs = self.warehouse, self.listing(), self.registry(), self.as_of
         sent = discovery.discover(*inputs, staging_root=self.options.staging_root)
         print(f"dispatched {sent.count()} files")
 
-    @_job("warehouse", "tables", "registry", "as-of", "days", "sources", "staging-root")
+    @_job("warehouse", *_FILES, "registry", "as-of", "days", "sources", "staging-root")
     def catch_up(self) -> None:
         """Dispatch the missed files of whole days, or of the last 168 hours."""
-        inputs = self.warehouse, self.table("remote_listing"), self.registry(), self.as_of
+        inputs = self.warehouse, self.listing(), self.registry(), self.as_of
         choice = self.options.days, self.options.sources, self.options.staging_root
         print(f"dispatched {discovery.catch_up(*inputs, *choice).count()} files")
 
-    @_job("warehouse", "tables", "files", "managers", "days", "as-of", "backup-root", "staging-root")
+    @_job("warehouse", *_FILES, "managers", "days", "as-of", "backup-root", "staging-root")
     def backfill(self) -> None:
         """Put the backed-up files of some managers and days on the bundle work list."""
         managers: dict[str, list[str]] = {}
@@ -133,37 +130,38 @@ class Jobs:
         listed = discovery.backfill(self.warehouse, listing, managers, days, self.as_of, *roots)
         print(f"listed {listed.count()} files")
 
-    @_job("warehouse", "tables")
+    @_job("warehouse", *_TABLES)
     def record_events(self) -> None:
         """Merge workers' begin and end reports into the ledger."""
         progress.record_events(self.warehouse, self.table("task_events"))
 
-    @_job("warehouse", "tables", "files", "as-of", "corrected")
+    @_job("warehouse", *_FILES, "as-of", "corrected")
     def ingest(self) -> None:
         """Turn landed archives into counters and sample detail."""
         self.ingestion().run(self.archives())
 
-    @_job("warehouse", "tables", "files", "as-of", "corrected")
+    @_job("warehouse", *_FILES, "as-of", "corrected")
     def resume(self) -> None:
         """Ingest the archives that the ledger does not show as finished."""
         print(f"finished {self.ingestion().resume(self.archives()).count()} archives")
 
-    @_job("warehouse", "tables", "files", "as-of", "corrected")
+    @_job("warehouse", *_FILES, "as-of", "corrected")
     def add_late(self) -> None:
         """Ingest late reports and rebuild the daily roll-up of their days."""
         print("rebuilt days:", *self.ingestion().add_late_reports(self.archives()))
 
-    @_job("warehouse", "tables", "files", "as-of", "corrected", "once")
+    @_job("warehouse", *_FILES, "as-of", "corrected", "once")
     def stream_ingest(self) -> None:
         """Ingest the archives below --files as they land."""
         if not self.options.files:
             raise SystemExit("give the staging folder to watch as --files")
         archives = tables.stream_archive_folder(self.spark, self.options.files)
-        writer = ingest_archives(archives, self.ingestion(), None if self.options.as_of else datetime.now)
+        clock = None if self.options.as_of else datetime.now
+        writer = ingest_archives(archives, self.ingestion(), clock)
         trigger = {"availableNow": True} if self.options.once else {"processingTime": "1 minute"}
         writer.trigger(**trigger).start().awaitTermination()
 
-    @_job("warehouse", "tables", "days", "as-of", "replace", "corrected")
+    @_job("warehouse", *_TABLES, "days", "as-of", "replace", "corrected")
     def daily_reports(self) -> None:
         """Publish the four report tables for some days, by default yesterday."""
         days = self.days_or_yesterday()
@@ -181,19 +179,19 @@ class Jobs:
         day = reporting.report_day(self.options.day, self.as_of)
         print(reporting.export_reports(self.warehouse, day, self.options.target))
 
-    @_job("tables", "files", "target", "as-of", "corrected")
+    @_job(*_FILES, "target", "as-of", "corrected")
     def xml_to_csv(self) -> None:
         """Convert plain XML reports into the seven CSV layouts."""
         reports = self.files("xml_reports", tables.read_xml_folder)
         csv_exchange.convert_reports(reports, self.options.target, self.as_of, self.rules)
 
-    @_job("tables", "files", "target")
+    @_job(*_FILES, "target")
     def merge_csv(self) -> None:
         """Merge the CSV files of each bundle into one output per table."""
         files = self.files("counter_files", tables.read_csv_folder)
         csv_exchange.merge_files(files, self.options.target)
 
-    @_job("warehouse", "tables", "files", "as-of")
+    @_job("warehouse", *_FILES, "as-of")
     def load_csv(self) -> None:
         """Load CSV files into the tables that their suffixes name."""
         files = self.files("counter_files", tables.read_csv_folder)
@@ -205,10 +203,28 @@ class Jobs:
         table = catalog.TABLES[self.options.table]
         print("compacted days:", *compaction.compact(self.warehouse, table, self.options.days))
 
+    @_job("warehouse", *_TABLES, "table", "as-of")
+    def adopt(self) -> None:
+        """Start the warehouse's ledger or operator counters from an existing table."""
+        table = catalog.TABLES[self.options.table]
+        if table not in (catalog.LEDGER, catalog.OPERATOR_COUNTERS):
+            raise SystemExit("only filelist and cmpcounter can be adopted")
+        if self.warehouse.snapshot().days(table):
+            raise SystemExit(f"the warehouse already has rows in {table.name}")
+        self.warehouse.append(table, catalog.with_lineage(self.table(table.name), self.as_of))
+
+    @_job("warehouse", "table", "days", "as-of", "to-jdbc-url")
+    def to_database(self) -> None:
+        """Append some days of a table, by default yesterday, to its namesake in a database."""
+        table = catalog.TABLES[self.options.table]
+        rows = self.warehouse.read(table, self.days_or_yesterday())
+        columns = CSV_LAYOUTS.get(table.name, table.layout)
+        tables.append_jdbc_table(rows.select(*columns), self.options.to_jdbc_url, table.name)
+
     @_job("name", "tables", "target")
     def query(self) -> None:
         """Run one of the ready-made queries and write its result as Parquet."""
-        known = ready_made_queries()
+        known = queries.by_name()
         if self.options.name not in known or not self.options.tables:
             raise SystemExit(f"give --tables, and as --name one of: {', '.join(sorted(known))}")
         known[self.options.name](self.spark, self.options.tables).write.parquet(self.options.target)

@@ -11,7 +11,7 @@ RANGE_STEP_M = 78.07095260416666
 CELLS_PER_STATION = 256
 SECTORS_PER_STATION = 3
 
-# A level below WEAK_DBM is weak. Rivals are also judged at the more lenient VERY_WEAK_DBM.
+# A level below WEAK_DBM is weak. Rivals are also rated at the more lenient VERY_WEAK_DBM.
 WEAK_DBM = -110
 VERY_WEAK_DBM = -113
 # A neighbour is close if it is at most this far below the serving level, and a sample with

@@ -9,8 +9,6 @@ from radiocov.functions.sql import literal, one_of
 from radiocov.functions.text import is_digits
 from radiocov.functions.times import hour_start
 
-ROUTES = ("bundle", "single")
-
 # The last run of fourteen digits that stands alone in the middle of a name.
 _STAMP_PATTERN = r"(?s).+_(\d{14})[_.].+"
 _TABLE_SUFFIX_PATTERN = r"\.([^./]+)\.csv\z"

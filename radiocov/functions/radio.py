@@ -5,14 +5,13 @@ The constants and the functions without a column argument read the columns of a
 on it, so that Parquet reads only those fields.
 """
 
-from collections.abc import Sequence
-
 from radiocov.config import (
     CELLS_PER_STATION,
     CLEAR_LEAD,
     CLOSE_GAP_DB,
     OVERLAP_NEIGHBOURS,
     RANGE_STEP_M,
+    RIVALS,
     RSRP_OFFSET,
     SECTORS_PER_STATION,
     TARGET_RATE,
@@ -44,7 +43,7 @@ def entries(*fields: str) -> str:
     return f"arrays_zip({', '.join(f'neighbours.{field}' for field in fields)})"
 
 
-_CARRIER_LEVELS = entries("ltencearfcn", "ltencrsrp")
+CARRIER_LEVELS = entries("ltencearfcn", "ltencrsrp")
 
 
 def operator_of(carrier: str, plan: CarrierPlan) -> str:
@@ -53,33 +52,29 @@ def operator_of(carrier: str, plan: CarrierPlan) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def _fold_levels(carriers: Sequence[int], start: str, step: str) -> str:
-    on_carrier = one_of("entry.ltencearfcn", carriers)
-    return dbm(
-        f"aggregate({_CARRIER_LEVELS}, {start}, (best, entry) -> IF({on_carrier}, {step}, best))"
-    )
-
-
-def own_best(rules: Rules) -> str:
-    """The strongest own level of a sample, serving cell included, in dBm.
+def _in_set(carrier: str, carriers: tuple[int, ...]) -> str:
+    """Membership for use in lambdas, which are interpreted, and where a short ``IN`` is slow.
 
-    Under the established rules it is unknown as soon as one own level is missing.
+    Spark hashes the list only beyond ten values, so it is padded with impossible carrier numbers.
     """
-    step = "greatest(best, entry.ltencrsrp)"
-    if not rules.corrected:
-        step = f"IF(best IS NULL OR entry.ltencrsrp IS NULL, NULL, {step})"
-    return _fold_levels(rules.carriers.cmcc, "ltescrsrp", step)
+    padding = (position - 2**31 for position in range(len(carriers), 11))
+    return one_of(carrier, (*carriers, *padding))
 
 
-def rival_best(rival: str, rules: Rules) -> str:
-    """The strongest level of a rival in a sample, in dBm.
+def best_level(operator: str, heard: str, rules: Rules) -> str:
+    """An operator's strongest level in dBm, from ``heard``, a column of ``CARRIER_LEVELS``.
 
-    Under the established rules a missing level discards that rival's earlier entries.
+    The serving cell counts for the own network. Under the established rules, a missing own level
+    makes the own result unknown, and a missing rival level discards that rival's earlier entries.
     """
+    is_own = operator not in RIVALS
     step = "greatest(best, entry.ltencrsrp)"
     if not rules.corrected:
-        step = f"IF(entry.ltencrsrp IS NULL, NULL, {step})"
-    return _fold_levels(getattr(rules.carriers, rival), "CAST(NULL AS int)", step)
+        lost = "entry.ltencrsrp IS NULL OR best IS NULL" if is_own else "entry.ltencrsrp IS NULL"
+        step = f"IF({lost}, NULL, {step})"
+    on_carrier = _in_set("entry.ltencearfcn", getattr(rules.carriers, operator))
+    start = "ltescrsrp" if is_own else "int(NULL)"
+    return dbm(f"aggregate({heard}, {start}, (best, entry) -> IF({on_carrier}, {step}, best))")
 
 
 def gap_base(rules: Rules) -> str:

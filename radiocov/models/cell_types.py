@@ -71,7 +71,8 @@ def profile_clusters(samples: DataFrame, clusters: int = 5, seed: int = 1) -> Da
     shares = {
         name: f"count_if({SERVING_DBM} {band}) / count(*)" for name, band in PROFILE_BANDS.items()
     }
-    profiles = materialize(samples.where("ltescrsrp IS NOT NULL").groupBy("eci").agg(*named(**shares)))
+    served = samples.where("ltescrsrp IS NOT NULL")
+    profiles = materialize(served.groupBy("eci").agg(*named(**shares)))
     if profiles.isEmpty():
         return profiles.selectExpr("*", "0 AS cluster")
     vectors = profiles.select(array_to_vector(F.array(*shares)).alias("features"))

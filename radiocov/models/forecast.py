@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from radiocov.analysis.trends import cell_days
+from radiocov.functions.radio import coverage_rate
 from radiocov.functions.sql import literal, named
 from radiocov.sources.scratch import materialize
 
@@ -13,15 +14,15 @@ _BACKTEST_DAYS = 7
 
 def _smoothed(decay: float, frame: str = "") -> str:
     """The pooled rate of the days in a frame, in which busy and recent days weigh more."""
-    weak, samples = (
-        f"sum({count} * pow({literal(decay)}, age)) {frame}" for count in ("weak_samples", "samples")
-    )
-    return f"(1 - try_divide({weak}, {samples}))"
+    weight = f"pow({literal(decay)}, age)"
+    weak, samples = (f"sum({count} * {weight}) {frame}" for count in ("weak_samples", "samples"))
+    return coverage_rate(weak, samples)
 
 
 def _best_decay(history: DataFrame) -> float:
     """The decay that would have forecast the latest days of the history best."""
-    before = "OVER (PARTITION BY eci ORDER BY -age ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    before = """OVER (PARTITION BY eci ORDER BY age DESC
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     errors = {
         f"error_{number}": f"abs({_smoothed(decay, before)} - coverage_rate)"
         for number, decay in enumerate(_DECAYS)
@@ -44,7 +45,8 @@ def coverage_forecast(counters: DataFrame) -> DataFrame:
     history = rated.where("report_day < target_day").selectExpr(
         "*", "row_number() OVER (PARTITION BY eci ORDER BY report_day DESC) AS age"
     )
-    actual = rated.where("report_day = target_day").selectExpr("eci", "coverage_rate AS actual_rate")
+    on_target = rated.where("report_day = target_day")
+    actual = on_target.selectExpr("eci", "coverage_rate AS actual_rate")
     return (
         history.groupBy("eci", "target_day")
         .agg(

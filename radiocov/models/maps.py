@@ -24,6 +24,7 @@ def fill_coverage_map(measured: DataFrame, radius: float = 3) -> DataFrame:
     def mean(value: str) -> str:
         return f"sum(weight * {value}) / sum(weight)"
 
+    variance = f"{mean('level * level')} - pow({mean('level')}, 2)"
     return (
         shifted(measured.where("grid_x IS NOT NULL AND grid_y IS NOT NULL"), offsets_within(radius))
         .selectExpr("*", "hypot(dx, dy) AS apart", "level_sum / samples AS level")
@@ -33,9 +34,7 @@ def fill_coverage_map(measured: DataFrame, radius: float = 3) -> DataFrame:
             *named(
                 estimated_dbm=f"round({mean('level')}, 4)",
                 estimated_coverage_rate=f"round(1 - {mean('weak_samples / samples')}, 6)",
-                spread_db=(
-                    f"round(sqrt(greatest({mean('level * level')} - pow({mean('level')}, 2), 0)), 2)"
-                ),
+                spread_db=f"round(sqrt(greatest({variance}, 0)), 2)",
                 source_squares="count(*)",
                 source_samples="sum(samples)",
                 nearest_squares="min(apart)",

@@ -14,7 +14,7 @@ from radiocov.functions.radio import entries, range_m
 from radiocov.functions.sql import named
 from radiocov.models.learning import IS_HELD_OUT, coefficient
 from radiocov.operators.geo import CAN_PLACE, HAS_SITE, with_site
-from radiocov.operators.partitioning import lookup
+from radiocov.partitioning import lookup
 from radiocov.schemas import NEIGHBOUR_ID
 from radiocov.sources.scratch import materialize
 
@@ -69,7 +69,7 @@ def fingerprint_positions(samples: DataFrame, sites: DataFrame) -> DataFrame:
     training = sited.where(is_training)
     cells = materialize(_cell_statistics(training))
     network = {name: coefficient(v) for name, v in _network_statistics(cells).asDict().items()}
-    fingerprints = (
+    fingerprints = materialize(
         training.selectExpr("*", _HEARD)
         .groupBy("eci", *NEIGHBOUR_ID)
         .agg(*named(heard="count(*)", **{f"heard_{a}": sql for a, sql in _DIRECTION_SUMS.items()}))
@@ -84,15 +84,10 @@ def fingerprint_positions(samples: DataFrame, sites: DataFrame) -> DataFrame:
         direction = _shrunk(f"heard_{axis}", "heard", _shrunk(axis, "located", of_sector))
         return f"round(avg({site} + {metres} * {direction}), 2)"
 
-    unknown = lookup(sited.where(f"NOT ({is_training})"), cells, ["eci"], "left", spread_by=["sample_id"])
+    unplaced = sited.where(f"NOT ({is_training})").selectExpr("*", _HEARD)
     return (
-        lookup(
-            unknown.selectExpr("*", _HEARD),
-            fingerprints,
-            ["eci", *NEIGHBOUR_ID],
-            "left",
-            spread_by=["sample_id"],
-        )
+        unplaced.transform(lookup, cells, ["eci"], "left", spread_by=["sample_id"])
+        .transform(lookup, fingerprints, ["eci", *NEIGHBOUR_ID], "left", spread_by=["sample_id"])
         .groupBy("sample_id", *named(held_out=CAN_PLACE))
         .agg(*named(x=coordinate("site_x", "east"), y=coordinate("site_y", "north")))
     )

@@ -13,6 +13,7 @@ from radiocov.config import (
     CARRIER_PLAN,
     CLOSE_GAP_DB,
     ESTABLISHED,
+    OPERATORS,
     RIVALS,
     VERY_WEAK_DBM,
     WEAK_DBM,
@@ -21,15 +22,15 @@ from radiocov.config import (
 )
 from radiocov.functions.carrier_sets import carrier_set_text
 from radiocov.functions.radio import (
+    CARRIER_LEVELS,
     IS_WEAK,
     SERVING_DBM,
+    best_level,
     dbm,
     entries,
     gap_base,
     is_overlapped,
     operator_of,
-    own_best,
-    rival_best,
     tally,
 )
 from radiocov.functions.sql import named
@@ -76,7 +77,7 @@ def neighbour_counters(
     level = dbm("ltencrsrp")
     gap = f"(serving - {level})"
     counters = (
-        samples.selectExpr(*document, *CELL_PERIOD, f"{gap_base(rules)} AS serving", _NEIGHBOUR_ROWS)
+        samples.selectExpr("*", f"{gap_base(rules)} AS serving", _NEIGHBOUR_ROWS)
         .groupBy(*keys)
         .agg(
             *named(
@@ -96,17 +97,23 @@ def neighbour_counters(
     return _with_date(counters, keys)
 
 
-def _best_levels(rules: Rules, suffix: str) -> list[Column]:
-    levels = {"own": own_best(rules), **{rival: rival_best(rival, rules) for rival in RIVALS}}
-    return named(**{f"{operator}_{suffix}": level for operator, level in levels.items()})
+def with_best_levels(samples: DataFrame, **rules_by_suffix: Rules) -> DataFrame:
+    """Add ``own_<suffix>``, ``chun_<suffix>`` and ``chte_<suffix>`` for each given set of rules."""
+    levels = {
+        f"{label}_{suffix}": best_level(operator, "heard", rules)
+        for suffix, rules in rules_by_suffix.items()
+        for label, operator in zip(("own", *RIVALS), OPERATORS, strict=True)
+    }
+    heard = samples.select("*", *named(heard=CARRIER_LEVELS))
+    return heard.select("*", *named(**levels)).drop("heard")
 
 
 def best_per_operator(samples: DataFrame, carriers: CarrierPlan = CARRIER_PLAN) -> DataFrame:
     """Each sample's strongest level per operator: as established (``_best``) and as heard."""
-    return samples.select(
-        "sample_id",
-        *_best_levels(Rules(carriers), "best"),
-        *_best_levels(Rules(carriers, corrected=True), "present"),
+    return (
+        samples.select("sample_id", "ltescrsrp", "neighbours")
+        .transform(with_best_levels, best=Rules(carriers), present=Rules(carriers, corrected=True))
+        .drop("ltescrsrp", "neighbours")
     )
 
 
@@ -134,7 +141,7 @@ def operator_counters(
     in_order = {name: measures[name] for name in OPERATOR_MEASURES}
     keys = [*document, *CELL_PERIOD]
     return (
-        samples.select(*keys, "ltescrsrp", *_best_levels(rules, "best"))
+        with_best_levels(samples, best=rules)
         .groupBy(*keys)
         .agg(*named(**in_order, rsrp_maxavg_cmcc="sum(own_best)"))
     )
@@ -205,7 +212,7 @@ def neighbour_operator_counters(
 def strongest_per_carrier(samples: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per served sample and carrier (``freq``), with its strongest ``level`` in dBm."""
     # Sorted downwards, a carrier's strongest entry is the first of its stretch.
-    ranked = f"sort_array({entries('ltencearfcn', 'ltencrsrp')}, false)"
+    ranked = f"sort_array({CARRIER_LEVELS}, false)"
     opens_stretch = "place = 0 OR NOT get(ranked, place - 1).ltencearfcn <=> entry.ltencearfcn"
     return (
         samples.where("ltescrsrp IS NOT NULL")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from radiocov.functions.radio import MAX_GSM_RSSI, entries
-from radiocov.operators.partitioning import lookup
+from radiocov.partitioning import lookup
 from radiocov.schemas import NEIGHBOUR_DETAIL_COLUMNS, SERVING_COLUMNS
 
 SAMPLE_ID = ("sample_id",)
@@ -15,7 +15,7 @@ _CONTEXT = ("to_date(starttime) AS dw_end_date", "ts", "ue_id", "enbid", "eci")
 
 def allow_listed(samples: DataFrame, stations: DataFrame) -> DataFrame:
     """The samples of the listed stations. Repeated and null entries change nothing."""
-    listed = stations.select("enbid")
+    listed = stations.select("enbid").distinct()
     return lookup(samples, listed, ["enbid"], "left_semi", spread_by=["ts", "ue_id"])
 
 

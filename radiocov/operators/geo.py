@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from radiocov.config import ESTABLISHED, GRID_SIZE_M, Rules
 from radiocov.functions.radio import IS_WEAK, SERVING_DBM, cell_number, coverage_rate, range_m
 from radiocov.functions.sql import literal, named
-from radiocov.operators.partitioning import lookup
+from radiocov.partitioning import lookup
 
 SQUARE = ("city", "grid_x", "grid_y")
 

@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 from radiocov.functions.names import base_name, name_stamp, stamp_hour
 from radiocov.functions.sql import literal, named
 from radiocov.functions.times import hour_start
-from radiocov.schemas import LEDGER
-from radiocov.sources.tables import conform
+from radiocov.schemas import LEDGER, conform
 
 TASK = ("filename", "nid")
 
 
+def in_path_range(ledger: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The ledger rows from the first to the last path of some tasks, which hold all their rows.
+
+    Staging paths begin with their date, so for a recent batch the scan skips the ledger's history.
+    """
+    first, last = tasks.selectExpr("min(filename)", "max(filename)").first()
+    return ledger.where(F.col("filename").between(first, last))
+
+
 def unseen(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """The work items whose path was never dispatched, whether or not that task finished."""
-    return files.join(ledger.select("filename"), "filename", "left_anti")
+    return files.join(ledger.select("filename").distinct(), "filename", "left_anti")
 
 
 def dispatch_records(work_items: DataFrame) -> DataFrame:
@@ -57,7 +65,7 @@ def archive_tasks(archives: DataFrame) -> DataFrame:
 
 def unrecorded(tasks: DataFrame, ledger: DataFrame, began: datetime, ended: datetime) -> DataFrame:
     """Finished ledger rows for the tasks that ran without having been dispatched."""
-    known = ledger.selectExpr("filename AS known_name", "nid AS known_nid")
+    known = ledger.selectExpr("filename AS known_name", "nid AS known_nid").distinct()
     missing = tasks.join(known, F.expr("filename = known_name AND nid <=> known_nid"), "left_anti")
     times = named(tasksend=literal(began), taskbegin=literal(began), taskend=literal(ended))
     return conform(missing.select("*", *times, *named(status="NULL")), LEDGER)

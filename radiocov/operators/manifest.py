@@ -10,7 +10,7 @@ from radiocov.functions.names import name_stamp, route, staging_path, stamp_hour
 from radiocov.functions.sql import literal, named, once, one_of
 from radiocov.functions.text import is_digits
 from radiocov.functions.times import hour_start
-from radiocov.operators.partitioning import lookup
+from radiocov.partitioning import lookup
 
 _REPORT_KIND = "MRO"
 
@@ -26,7 +26,8 @@ _VERDICT = f"""CASE
 def _levels_below(root: str) -> str:
     """The folder names between ``root`` and a listed file; null if it lies elsewhere."""
     prefix = f"(trim(TRAILING '/' FROM {root}) || '/')"
-    return f"IF(startswith(folder, {prefix}), split(substr(folder, length({prefix}) + 1), '/'), NULL)"
+    rest = f"substr(folder, length({prefix}) + 1)"
+    return f"IF(startswith(folder, {prefix}), split({rest}, '/'), NULL)"
 
 
 def select_sources(rows: DataFrame, source_ids: Iterable[str | int] | None) -> DataFrame:

@@ -83,7 +83,8 @@ def nearest_sites(sites: DataFrame) -> DataFrame:
         .where("lowest != enbid")
         .select("*", *named(metres=distance("x", "y", "from_x", "from_y")))
         .groupBy("enbid")
-        .agg(*named(nearest_enbid="min_by(lowest, struct(metres, lowest))", nearest_m="min(metres)"))
+        .agg(*named(nearest="min(struct(metres, lowest))"))
+        .selectExpr("enbid", "nearest.lowest AS nearest_enbid", "nearest.metres AS nearest_m")
     )
     together = sites.join(spots.where("second IS NOT NULL"), ["city", "x", "y"]).selectExpr(
         "enbid", "IF(enbid = lowest, second, lowest) AS nearest_enbid", "0D AS nearest_m"

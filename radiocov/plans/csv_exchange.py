@@ -12,6 +12,7 @@ from radiocov.functions.sql import named, once, one_of
 from radiocov.functions.text import nonempty_lines
 from radiocov.operators.detail import neighbour_detail, serving_detail
 from radiocov.operators.samples import explode_samples
+from radiocov.partitioning import by_folder
 from radiocov.plans.ingest import COUNTER_TABLES
 from radiocov.schemas import CSV_LAYOUTS, NEIGHBOUR_DETAIL_COLUMNS, NEIGHBOUR_FIELDS
 from radiocov.session import concurrently
@@ -70,7 +71,7 @@ def merge_files(files: DataFrame, target: str) -> None:
         .selectExpr("merged_name", f"explode({nonempty_lines('csv_text')}) AS line")
     )
     with new_folder(files.sparkSession, target) as draft:
-        lines.hint("rebalance", "merged_name").write.partitionBy("merged_name").text(draft)
+        by_folder(lines, "merged_name").write.partitionBy("merged_name").text(draft)
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
@@ -81,10 +82,11 @@ def read_merged(spark: SparkSession, target: str) -> DataFrame:
 def _checked_lines(files: DataFrame) -> DataFrame:
     """Each line with whether it ``fits``. A file with nothing to load keeps one empty row."""
     suffix = table_suffix("file_path")
+    known_table = f"IF({one_of(suffix, CSV_LAYOUTS)}, {suffix}, NULL)"
     fits = " ".join(f"WHEN '{table}' THEN {fits_layout('line', table)}" for table in CSV_LAYOUTS)
     lines = f"IF(table_name IS NULL, NULL, {nonempty_lines('csv_text')})"
     return (
-        files.select("*", *named(table_name=once(f"IF({one_of(suffix, CSV_LAYOUTS)}, {suffix}, NULL)")))
+        files.select("*", *named(table_name=once(known_table)))
         .selectExpr("file_path", "table_name", f"explode_outer({lines}) AS line")
         .select("*", *named(fits=f"line IS NULL OR CASE table_name {fits} END"))
     )

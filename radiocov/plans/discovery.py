@@ -14,7 +14,7 @@ from radiocov.config import BACKUP_ROOT, LOOK_BACK_HOURS, REPAIR_LOOK_BACK_HOURS
 from radiocov.functions.sql import literal, named
 from radiocov.functions.times import hours_between, midnight
 from radiocov.operators import manifest
-from radiocov.operators.ledger import dispatch_records, unseen
+from radiocov.operators.ledger import dispatch_records, in_path_range, unseen
 from radiocov.sources.registry import active_sources
 from radiocov.sources.scratch import temporary_scratch
 from radiocov.sources.warehouse import Update, Warehouse
@@ -22,9 +22,10 @@ from radiocov.sources.warehouse import Update, Warehouse
 
 def dispatch(update: Update, files: DataFrame, as_of: datetime) -> DataFrame:
     """Send the files that the ledger does not know, and return them as written."""
-    new = unseen(manifest.one_per_path(files), update.read(LEDGER))
     with temporary_scratch(update.spark) as scratch:
-        items = scratch.keep(new.select("*", *named(tasksend=literal(as_of))))
+        found = scratch.keep(manifest.one_per_path(files))
+        new = unseen(found, in_path_range(update.read(LEDGER), found))
+        items = new.select("*", *named(tasksend=literal(as_of)))
         by_route = {table: items.where(f"route = '{route}'") for route, table in WORK_LISTS.items()}
         written = update.write_all({**by_route, LEDGER: dispatch_records(items)})
     return written[WORK_LISTS["bundle"]].union(written[WORK_LISTS["single"]])

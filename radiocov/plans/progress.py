@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame
 
 from radiocov.catalog import LEDGER
 from radiocov.functions.sql import literal, named
-from radiocov.operators.ledger import TASK, apply_stages, archive_tasks, latest_stages, unrecorded
+from radiocov.operators.ledger import (
+    TASK,
+    apply_stages,
+    archive_tasks,
+    in_path_range,
+    latest_stages,
+    unrecorded,
+)
 from radiocov.sources.warehouse import Warehouse
 
 
 def record_events(warehouse: Warehouse, events: DataFrame) -> None:
-    """Merge workers' begin and end reports into the ledger. Reports of unknown tasks are ignored."""
+    """Merge workers' begin and end reports into the ledger, ignoring those of unknown tasks."""
     stages = latest_stages(events)
     with warehouse.update() as update:
-        days = LEDGER.days_of(update.read(LEDGER).join(stages, list(TASK), "left_semi"))
+        ledger = in_path_range(update.read(LEDGER), events)
+        days = LEDGER.days_of(ledger.join(stages, list(TASK), "left_semi"))
         if days:
             update.write(LEDGER, apply_stages(update.read(LEDGER, days), stages), replacing=days)
 
@@ -26,7 +34,7 @@ def mark_finished(
     tasks = archive_tasks(archives)
     stages = tasks.select(*TASK, *named(began=literal(began), ended=literal(ended))).distinct()
     with warehouse.update() as update:
-        ledger = update.read(LEDGER)
+        ledger = in_path_range(update.read(LEDGER), tasks)
         days = LEDGER.days_of(ledger.join(tasks, list(TASK), "left_semi"))
         stamped = apply_stages(update.read(LEDGER, days), stages)
         update.write(LEDGER, stamped.union(unrecorded(tasks, ledger, began, ended)), replacing=days)

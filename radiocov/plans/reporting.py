@@ -138,6 +138,7 @@ def read_export(spark: SparkSession, target: str, day: date | str, report: str)
     editions = Folder(spark, f"{target}/{day:%Y%m%d}")
     path = f"{editions.path}/edition-{_latest_edition(editions)}/{report}_{day:%Y%m%d}"
     reader = spark.read.schema(ddl(EXPORTS[report].layout)).options(**_EXPORT_FORMAT)
+    # With a null text that never occurs, only fields without any characters are read as null.
     return reader.csv(path, multiLine=True, mode="FAILFAST", nullValue="\0")
 
 

@@ -5,3 +5,22 @@ it a new warehouse under ``spark.checkpoint.dir``, leave their inputs untouched,
 they read back from it. Beside most modules, a ``*_sql`` module states the same results in DuckDB's
 SQL, as an independent check for the tests.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All the queries of this package."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        if not module.name.endswith(("_sql", ".workspace")):
+            members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+            for name, function in members:
+                if function.__module__ == module.name and not name.startswith("_"):
+                    found[name] = function
+    return found

@@ -111,7 +111,7 @@ FROM heard JOIN eutrancell_res USING (eci) WHERE city IS NOT NULL GROUP BY ALL""
 COUNTY_OVERLAP = f"""
 WITH cells AS (
     SELECT starttime::DATE AS report_day, eci, count(*) AS served,
-           count(*) FILTER (len([1 FOR e IN neighbours IF e.ltencrsrp >= ltescrsrp - 6]) >= 4) AS hit
+           count_if(len([1 FOR e IN neighbours IF e.ltencrsrp >= ltescrsrp - 6]) >= 4) AS hit
     FROM ue_samples WHERE ltescrsrp IS NOT NULL GROUP BY ALL)
 SELECT report_day, city, country, count(*) AS cells, sum(served)::BIGINT AS samples,
        sum(hit)::BIGINT AS overlapped, overlapped / samples AS overlap_rate,
@@ -148,9 +148,9 @@ legacy AS (
     SELECT starttime::DATE AS report_day, enbid, eci, opponent_level_113 AS legacy_grade
     FROM ({RIVAL_LEVELS}))
 SELECT rates.*,
-       CASE WHEN rate_cmcc < 0.8 THEN coalesce(rate_chun_113 > 0.8 OR rate_chte_113 > 0.8, false)::INT
-            WHEN rate_cmcc > 0.8 THEN 2 * coalesce(rate_chun_113 - rate_cmcc > 0.05
-                                                   OR rate_chte_113 - rate_cmcc > 0.05, false)::INT
+       CASE WHEN rate_cmcc < 0.8 AND (rate_chun_113 > 0.8 OR rate_chte_113 > 0.8) THEN 1
+            WHEN rate_cmcc > 0.8
+             AND (rate_chun_113 - rate_cmcc > 0.05 OR rate_chte_113 - rate_cmcc > 0.05) THEN 2
             ELSE 0 END AS grade,
        legacy_grade, grade != legacy_grade AS changed
 FROM rates JOIN legacy USING (report_day, enbid, eci)"""

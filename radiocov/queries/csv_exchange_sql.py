@@ -12,7 +12,8 @@ WRITE_COUNTER_CSV = f"""
 SELECT starttime::DATE AS report_day,
        concat_ws(',', strftime(starttime, '"%Y-%m-%d %H:%M:%S.%g"'), enbid, eci,
                  {", ".join(map(_number, OPERATOR_MEASURES))},
-                 '"' || replace(arfcn_str, '"', '""') || '"', {_number("rsrp_maxavg_cmcc")}) AS line,
+                 '"' || replace(arfcn_str, '"', '""') || '"',
+                 {_number("rsrp_maxavg_cmcc")}) AS line,
        count(*) AS copies
 FROM cmpcounter GROUP BY ALL"""
 

@@ -62,10 +62,10 @@ DELIVERY_GAPS = r"""
 WITH delivered AS (
     SELECT DISTINCT nid, date_trunc('hour', filetime) AS delivery,
            array_to_string([if(regexp_full_match(run, '\d{14}'), '*', run)
-                            FOR run IN regexp_extract_all(split_part(filename, '/', -1), '\d+|\D+')],
+                            FOR run IN regexp_extract_all(parse_filename(filename), '\d+|\D+')],
                            '') AS feed
     FROM filelist)
 SELECT nid, feed, delivery + INTERVAL 1 HOUR AS first_hour,
-       lead(delivery) OVER (PARTITION BY nid, feed ORDER BY delivery) - INTERVAL 1 HOUR AS last_hour,
+       lead(delivery) OVER (PARTITION BY nid, feed ORDER BY delivery) - to_hours(1) AS last_hour,
        date_diff('hour', first_hour, last_hour) + 1 AS missing_hours
 FROM delivered QUALIFY missing_hours >= 1"""

@@ -1,7 +1,6 @@
 """Ingesting the landed archives, and checking what the warehouse holds afterwards."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +9,11 @@ from radiocov.functions.sql import named, one_of
 from radiocov.operators.rollups import at_grain, daily_operator_rollup
 from radiocov.plans.ingest import Ingestion, parse_documents, rejects
 from radiocov.plans.reporting import build_reports
-from radiocov.queries.workspace import AS_OF, new_warehouse, warehouse_with_ledger
+from radiocov.queries.workspace import AS_OF, control_totals, new_warehouse, warehouse_with_ledger
 from radiocov.schemas import CELL_PERIOD, SERVING_MEASURES
 from radiocov.sources.archives import IS_SINGLE, unpack
 from radiocov.sources.tables import read_table
-from radiocov.sources.warehouse import Snapshot
+from radiocov.sources.warehouse import Warehouse
 
 # For each table that ingestion fills, the column whose sum serves as its control total.
 _CONTROL_TOTALS = {
@@ -27,51 +26,35 @@ _CONTROL_TOTALS = {
 }
 
 
-def _ingested(spark: SparkSession, data_dir: str, as_of: datetime, kind: str) -> Snapshot:
+def _ingested(spark: SparkSession, data_dir: str, as_of: datetime, kind: str) -> Warehouse:
     warehouse = warehouse_with_ledger(spark, data_dir)
     archives = read_table(spark, data_dir, "landed_archives").where(kind)
     Ingestion(warehouse, as_of, read_table(spark, data_dir, "enb_sp")).run(archives)
-    return warehouse.snapshot()
-
-
-def _all_rows(snapshot: Snapshot, tables) -> DataFrame:
-    return reduce(
-        DataFrame.union,
-        (
-            snapshot.read(table).selectExpr(
-                "file_path", f"'{table.name}' AS table_name", "eci", f"{_CONTROL_TOTALS[table]} AS level"
-            )
-            for table in tables
-        ),
-    )
+    return warehouse
+
+
+def _totals(warehouse: Warehouse) -> DataFrame:
+    keys = ["file_path", "table_name", "eci"]
+    return control_totals(warehouse, _CONTROL_TOTALS, keys, "level_sum")
 
 
 def ingest_bundles(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Ingest the bundles; return the rows and a control total per archive, table and cell."""
-    snapshot = _ingested(spark, data_dir, as_of, f"NOT {IS_SINGLE}")
-    return (
-        _all_rows(snapshot, _CONTROL_TOTALS)
-        .groupBy("file_path", "table_name", "eci")
-        .agg(*named(row_count="count(*)", level_sum="sum(level)"))
-    )
+    return _totals(_ingested(spark, data_dir, as_of, f"NOT {IS_SINGLE}"))
 
 
 def ingest_singles(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Ingest the one-report archives; return their serving counters and rows in other tables."""
-    snapshot = _ingested(spark, data_dir, as_of, IS_SINGLE)
-    others = (
-        catalog.NEIGHBOUR_COUNTERS,
-        catalog.NEIGHBOUR_OPERATOR_COUNTERS,
-        catalog.CARRIER_COUNTERS,
-        catalog.SERVING_DETAIL,
-    )
-    counts = {f"{table.name}_rows": f"count_if(table_name = '{table.name}')" for table in others}
+    warehouse = _ingested(spark, data_dir, as_of, IS_SINGLE)
+    counts = {
+        f"{name}_rows": f"sum(IF(table_name = '{name}', row_count, 0))"
+        for name in ("nccounter", "nccmpcounter", "freqcounter", "scinfo")
+    }
     keys = ["file_path", "eci"]
     return (
-        snapshot.read(catalog.SERVING_COUNTERS)
+        warehouse.read(catalog.SERVING_COUNTERS)
         .select(*keys, "starttime", "enbid", *SERVING_MEASURES)
-        .join(_all_rows(snapshot, others).groupBy(*keys).agg(*named(**counts)), keys, "left")
-        .fillna(0, list(counts))
+        .join(_totals(warehouse).groupBy(*keys).agg(*named(**counts)), keys)
     )
 
 

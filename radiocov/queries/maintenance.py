@@ -1,9 +1,13 @@
-"""Jobs that keep stored counter tables in shape."""
+"""Jobs and checks that keep the stored counter tables in shape."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from radiocov import catalog
+from radiocov.analysis import consistency
+from radiocov.operators.counters import neighbour_operator_counters
 from radiocov.plans.redeliveries import merge_by_arrival, read_deduplicated
-from radiocov.queries.workspace import new_warehouse
+from radiocov.plans.reporting import build_rollups
+from radiocov.queries.workspace import AS_OF, control_totals, new_warehouse
 from radiocov.sources.tables import read_table
 
 
@@ -12,3 +16,29 @@ def upsert_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     merge_by_arrival(warehouse, read_table(spark, data_dir, "ue_samples"))
     return read_deduplicated(warehouse)
+
+
+def publish_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the neighbour and monthly tables; return their rows and samples per period."""
+    warehouse = new_warehouse(spark)
+    samples = read_table(spark, data_dir, "ue_samples")
+    periods = {
+        catalog.NEIGHBOUR_OPERATOR_COUNTERS: neighbour_operator_counters(samples),
+        catalog.OPERATOR_COUNTERS: read_table(spark, data_dir, "cmpcounter"),
+    }
+    with warehouse.update() as update:
+        update.write_all({t: catalog.with_lineage(rows, AS_OF) for t, rows in periods.items()})
+    build_rollups(warehouse, {day for table in periods for day in warehouse.snapshot().days(table)})
+
+    counted = {
+        catalog.DAILY_NEIGHBOURS: "nc_rsrp_count",
+        catalog.MONTHLY_NEIGHBOURS: "nc_rsrp_count",
+        catalog.TOP_NEIGHBOURS: "nc_rsrp_count",
+        catalog.MONTHLY_ROLLUP: "rsrp_count_cmcc",
+    }
+    return control_totals(warehouse, counted, ["table_name", "starttime"], "samples")
+
+
+def counter_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many counter rows are repeated, late, misfiled or impossible."""
+    return consistency.counter_consistency(read_table(spark, data_dir, "cmpcounter"))

@@ -6,8 +6,8 @@ LOCATE_SAMPLES = """
 WITH polar AS (
     SELECT sample_id, city, origin_x, origin_y, x AS site_x, y AS site_y,
            if(x + y IS NULL, NULL, 78.07095260416666::DOUBLE * ltesctadv) AS metres,
-           radians(ltescaoa / 2 + coalesce([s.offset_deg FOR s IN sectors IF s.ci = eci % 256][1], 0))
-               AS bearing
+           [s.offset_deg FOR s IN sectors IF s.ci = eci % 256][1] AS offset_deg,
+           radians(ltescaoa / 2 + coalesce(offset_deg, 0)) AS bearing
     FROM ue_samples LEFT JOIN enb_sites USING (enbid))
 SELECT sample_id, city, site_x + metres * sin(bearing) AS x, site_y + metres * cos(bearing) AS y,
        trunc((x - origin_x) / 100)::INT AS grid_x, trunc((y - origin_y) / 100)::INT AS grid_y

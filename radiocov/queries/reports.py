@@ -2,19 +2,18 @@
 
 from collections.abc import Iterable
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from radiocov import catalog
 from radiocov.config import ESTABLISHED, Rules
-from radiocov.functions.sql import literal, named
+from radiocov.functions.sql import literal
 from radiocov.operators import inventory, reports, rollups
 from radiocov.plans import reporting
-from radiocov.queries.workspace import AS_OF, days_between, new_warehouse
+from radiocov.queries.workspace import AS_OF, control_totals, days_between, new_warehouse
 from radiocov.sources.scratch import scratch_path
 from radiocov.sources.tables import read_table
-from radiocov.sources.warehouse import Table, Warehouse
+from radiocov.sources.warehouse import Warehouse
 
 FIRST_RUN_AT = datetime(2024, 2, 1, 6)
 RERUN_DAYS = days_between(date(2024, 1, 31), date(2024, 2, 2))
@@ -111,17 +110,11 @@ def rerun_report_days(
     """
     warehouse = new_warehouse(spark)
     counters, cells = read_table(spark, data_dir, "cmpcounter"), _inventory(spark, data_dir)
-    reporting.build_reports(warehouse, counters.where(f"loaded_at < {literal(first_run_at)}"), cells)
+    loaded_by_then = counters.where(f"loaded_at < {literal(first_run_at)}")
+    reporting.build_reports(warehouse, loaded_by_then, cells)
     reporting.build_reports(warehouse, counters, cells, days, replace=True)
-    snapshot = warehouse.snapshot()
-
-    def own_samples(table: Table) -> DataFrame:
-        column = "rsrp_count_cmcc" if "eci" in table.layout else "sum_rsrp_count_cmcc"
-        rows = snapshot.read(table)
-        return rows.selectExpr(f"'{table.name}' AS table_name", "starttime", f"{column} AS samples")
-
-    return (
-        reduce(DataFrame.union, map(own_samples, catalog.REPORT_TABLES))
-        .groupBy("table_name", "starttime")
-        .agg(*named(row_count="count(*)", own_samples="sum(samples)"))
-    )
+    own_samples = {
+        table: "rsrp_count_cmcc" if "eci" in table.layout else "sum_rsrp_count_cmcc"
+        for table in catalog.REPORT_TABLES
+    }
+    return control_totals(warehouse, own_samples, ["table_name", "starttime"], "own_samples")

@@ -1,16 +1,19 @@
-"""The defaults that the ready-made jobs run with."""
+"""What the ready-made jobs share: their defaults, a warehouse each, and a way to sum it up."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from radiocov.catalog import LEDGER
+from radiocov.functions.sql import literal, named
 from radiocov.sources.scratch import scratch_path
 from radiocov.sources.tables import read_table
-from radiocov.sources.warehouse import Warehouse
+from radiocov.sources.warehouse import Table, Warehouse
 
 AS_OF = datetime(2024, 2, 3, 1, 20)
-"""The present, unless another is given. It is fixed so that a stored snapshot gives fixed results."""
+"""The present, unless another is given. It is fixed so that stored tables give fixed results."""
 
 
 def days_between(first: date, last: date) -> tuple[date, ...]:
@@ -26,3 +29,21 @@ def warehouse_with_ledger(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = new_warehouse(spark)
     warehouse.append(LEDGER, read_table(spark, data_dir, "filelist"))
     return warehouse
+
+
+def control_totals(
+    warehouse: Warehouse, summed: Mapping[Table, str], keys: Sequence[str], total: str
+) -> DataFrame:
+    """The ``row_count`` of stored tables, and the ``total`` of one column of each.
+
+    ``keys`` are columns that all the tables have, or ``table_name``.
+    """
+    snapshot = warehouse.snapshot()
+    parts = (
+        snapshot.read(table)
+        .select("*", *named(table_name=literal(table.name), amount=column))
+        .select(*keys, "amount")
+        for table, column in summed.items()
+    )
+    totals = named(row_count="count(*)", **{total: "sum(amount)"})
+    return reduce(DataFrame.union, parts).groupBy(*keys).agg(*totals)

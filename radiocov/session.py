@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sets and sketches are small here; the default gives up hashing after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # The JVM never compiles a larger method, and interprets it at a fraction of the speed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -29,12 +31,6 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks a step should have at least, if its cost is not reflected in its bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
 def concurrently(*actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that the tail of one leaves no cores idle.
 

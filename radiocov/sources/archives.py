@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 
 from radiocov.functions.names import base_name, is_single_archive
 from radiocov.functions.sql import named
-from radiocov.operators.partitioning import task_count
+from radiocov.partitioning import task_count
 from radiocov.schemas import Layout, ddl
+from radiocov.sources.xml_reports import PACKED_BYTES_PER_TASK
 
 # Ship the functions below with each task, so that executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,8 +33,6 @@ DOCUMENT = ("file_path", "member_no")
 
 IS_SINGLE = is_single_archive("file_path")
 
-# XML inflates some twentyfold and is slow to parse, so a task gets few compressed bytes.
-_PACKED_BYTES_PER_TASK = 16 << 20
 _BATCH_BYTES = 32 << 20
 # A JVM string cannot be longer, so a larger document is set aside instead of failing the job.
 _MAX_DOCUMENT_BYTES = 1 << 30
@@ -140,7 +139,7 @@ def list_members(archives: DataFrame) -> DataFrame:
         ("name", "is_single", "content"),
         {"member_no": "int", "member_name": "string", "reason": "string", "packed": "binary"},
     )
-    return members.repartition(task_count(archives, _PACKED_BYTES_PER_TASK), *DOCUMENT)
+    return members.repartition(task_count(archives, PACKED_BYTES_PER_TASK), *DOCUMENT)
 
 
 def inflate(members: DataFrame) -> DataFrame:

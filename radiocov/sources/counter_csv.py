@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from radiocov.functions.sql import named
 from radiocov.functions.text import NIL, QUOTED_FIELD, matches, quoted, raw_csv_fields, unquoted
 from radiocov.functions.times import DATE_PATTERN, TIME_PATTERN, millisecond_text
+from radiocov.partitioning import by_folder
 from radiocov.schemas import CSV_LAYOUTS, TIME
 from radiocov.sources.warehouse import Table
 
@@ -46,7 +47,7 @@ def csv_line(table: str) -> str:
 def write_csv(rows: DataFrame, table: Table, path: str) -> None:
     """Write rows in the layout of a counter or detail table, into one new folder per day."""
     lines = rows.select(*named(line=csv_line(table.name), day=table.day))
-    lines.hint("rebalance", "day").write.partitionBy("day").text(path)
+    by_folder(lines, "day").write.partitionBy("day").text(path)
 
 
 def read_lines(spark: SparkSession, path: str, partition: str = "day") -> DataFrame:

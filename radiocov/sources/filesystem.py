@@ -19,20 +19,22 @@ class Folder:
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path as Spark reports it for the files inside: absolute, and with its scheme."""
+        return self._fs.makeQualified(self._at()).toString()
+
     def child(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
-    def sizes(self) -> dict[str, int]:
-        """The size of each entry by name, leaving out the hidden ones that Spark skips too."""
-        entries = self._fs.listStatus(self._at()) if self.exists() else ()
-        sizes = {entry.getPath().getName(): entry.getLen() for entry in entries}
-        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
-
     def names(self) -> list[str]:
-        return sorted(self.sizes())
+        """The names of the entries, leaving out the hidden ones that Spark skips too."""
+        entries = self._fs.listStatus(self._at()) if self.exists() else ()
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))

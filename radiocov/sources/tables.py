@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from radiocov.functions.names import base_name, parent_folder
 from radiocov.functions.sql import literal, named
-from radiocov.schemas import INPUT_LAYOUTS, Layout, ddl
+from radiocov.schemas import INPUT_LAYOUTS, conform, ddl
+from radiocov.sources.filesystem import Folder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -20,11 +21,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_LAYOUTS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def conform(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Exactly the columns of a layout, in its order and with its types."""
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in layout.items()))
-
-
 def read_jdbc_table(
     spark: SparkSession, url: str, name: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -44,21 +40,32 @@ def _files(reader, folder: str) -> DataFrame:
     return reader.option("recursiveFileLookup", True).load(str(folder))
 
 
-def list_folder(spark: SparkSession, folder: str, source_id: str | None = None) -> DataFrame:
-    """The files below a folder, shaped like ``remote_listing``. No file is opened."""
-    return _files(spark.read, folder).select(
+def _as_listing(files: DataFrame, source_id: str, path: str) -> DataFrame:
+    return files.select(
         *named(
-            source_id="CAST(NULL AS string)" if source_id is None else literal(source_id),
-            folder=parent_folder(_PLAIN_PATH),
+            source_id=source_id,
+            folder=parent_folder(path),
             file_name=base_name("path"),
             kind="'file'",
             size_bytes="length",
-            owner_name="CAST(NULL AS string)",
+            owner_name="string(NULL)",
             modified_at=_MODIFIED_AT,
         )
     )
 
 
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a backup store, shaped like ``remote_listing``. No file is opened."""
+    return _as_listing(_files(spark.read, folder), "string(NULL)", _PLAIN_PATH)
+
+
+def list_mounted_servers(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of servers mounted at ``<folder>/<source_id>``, shaped like ``remote_listing``."""
+    below = f"substr(path, {len(Folder(spark, folder).uri) + 2})"
+    on_server = f"substr({below}, instr({below}, '/'))"
+    return _as_listing(_files(spark.read, folder), f"split_part({below}, '/', 1)", on_server)
+
+
 def _as_archives(files: DataFrame) -> DataFrame:
     server = f"try_cast({base_name(parent_folder('path'))} AS bigint)"
     return files.select(

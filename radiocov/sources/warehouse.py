@@ -19,10 +19,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from radiocov.schemas import Layout, ddl, typed
-from radiocov.session import concurrently, parallelism
+from radiocov.partitioning import by_folder, cores
+from radiocov.schemas import Layout, conform, ddl, typed
+from radiocov.session import concurrently
 from radiocov.sources.filesystem import Folder
-from radiocov.sources.tables import conform
 
 Days = Iterable[date | str]
 """Dates, or their ISO texts. Rows without a date are stored under ``"undated"``."""
@@ -109,8 +109,8 @@ class Update(Snapshot):
         """Add rows to a table, and return them as written.
 
         The earlier rows of the days in ``replacing`` vanish, even where none take their place.
-        Spark sizes the files, letting small days share a task and splitting large ones. With
-        ``files_by``, there is instead one file per day and value of that column, over ``tasks``.
+        A day gets as many files as its size calls for. With ``files_by``, it gets one per value of
+        that column instead, written by ``tasks`` tasks.
         """
         replaced, write_id = list(map(str, replacing)), uuid.uuid4().hex
         path = f"{self._warehouse.root}/{table.name}/{write_id}"
@@ -118,9 +118,9 @@ class Update(Snapshot):
         dated = rows.selectExpr("*", f"{table.day} AS day")
         dated = conform(dated, table.layout | typed("string", levels))
         if files_by:
-            dated = dated.repartition(tasks or parallelism(self.spark), *levels)
+            dated = dated.repartition(tasks or cores(dated), *levels)
         else:
-            dated = dated.hint("rebalance", "day")
+            dated = by_folder(dated, "day")
         dated.write.parquet(path, partitionBy=levels)
         days = [name.removeprefix("day=") for name in Folder(self.spark, path).names()]
         self._relied_on.append((table, replaced))
@@ -147,8 +147,9 @@ class Update(Snapshot):
                     raise ConcurrentUpdate(f"{table.name} changed since version {self.version}")
             if any(latest.has_batch(*batch) for batch in self._batches.items()):
                 return
+            manifest = self._applied_to(latest._manifest)
             try:
-                self._warehouse._add_manifest(latest.version + 1, self._applied_to(latest._manifest))
+                self._warehouse._add_manifest(latest.version + 1, manifest)
                 return
             except FileExistsError:
                 continue

@@ -22,7 +22,10 @@ from radiocov.functions.names import station_id
 from radiocov.functions.sql import literal, named, or_empty, positions, record, run_length
 from radiocov.functions.text import integer
 from radiocov.functions.times import is_retained, iso_time
-from radiocov.session import parallelism
+from radiocov.partitioning import cores, task_count
+
+# XML inflates some twentyfold and is slow to parse, so a task gets few compressed bytes.
+PACKED_BYTES_PER_TASK = 16 << 20
 
 _PRIMARY_FIELD = "LteScRSRP"
 
@@ -51,8 +54,9 @@ def _ends_with_root() -> str:
 
 def spread(reports: DataFrame) -> DataFrame:
     """Share the costly parsing among all cores, if the reports come in too few files for that."""
-    tasks = parallelism(reports.sparkSession)
-    return reports if len(reports.inputFiles()) >= tasks else reports.repartition(tasks, "report_id")
+    if len(reports.inputFiles()) >= cores(reports):
+        return reports
+    return reports.repartition(task_count(reports, PACKED_BYTES_PER_TASK), "report_id")
 
 
 def _flattened(arrays: str) -> str:
@@ -75,7 +79,8 @@ def _any_object(condition: str) -> str:
 
 
 def _status() -> str:
-    unidentified = f"""object._id IS NULL OR object._MmeUeS1apId IS NULL OR object._TimeStamp IS NULL
+    unidentified = f"""
+        object._id IS NULL OR object._MmeUeS1apId IS NULL OR object._TimeStamp IS NULL
         OR (section.is_primary AND {integer("object._id", "bigint")} IS NULL)"""
     short = "exists(object.v, v -> size(split(v, ' ')) < size(section.names))"
     return f"""CASE

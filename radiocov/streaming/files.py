@@ -54,7 +54,8 @@ def ingest_archives(
 
 def task_states(events: DataFrame) -> DataFrame:
     """Per task its attempts, times and state, whatever the order of its events."""
-    began, ended = (f"IF(stage = '{stage}', stamped_at, NULL)" for stage in ("taskbegin", "taskend"))
+    began = "IF(stage = 'taskbegin', stamped_at, NULL)"
+    ended = "IF(stage = 'taskend', stamped_at, NULL)"
     state = """CASE WHEN last_end IS NULL THEN 'running'
                     WHEN last_begin > last_end THEN 'retrying' ELSE 'done' END"""
     return (

@@ -100,7 +100,7 @@ class Report:
         found = {}
         objects = [(names, *item) for names, items in self.sections for item in items]
         for object_no, (names, key, rows) in enumerate(objects):
-            values = [{name: attempt(int, row[names.index(name)]) for name in names} for row in rows]
+            values = [{n: attempt(int, row[names.index(n)]) for n in names} for row in rows]
             if not rows:
                 continue
             if key in found and "LteScRSRP" in names:

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from radiocov.analysis import cells, counties, operations, trends
+from radiocov.analysis import cells, counties, operations, trends, tuning
 from tests.builders import (
     CELL,
     START,
@@ -86,3 +86,19 @@ def test_ledger_hours_ignore_daylight_saving(spark):
         (at(3), 0, 0, 0),
         (at(4), 1, 1, 0),
     ]
+
+
+def test_cell_changes_are_counted_once_across_the_hour(spark):
+    visits = {-40: 1, -15: 2, 10: 1, 15: 1, 50: 2}
+    given = [sample(ts=START + timedelta(seconds=at), eci=eci) for at, eci in visits.items()]
+    result = tuning.cell_changes(samples(*given, *given))
+    assert rows(result.drop("enbid")) == [(1, 2, 1, 0), (2, 1, 1, 1)]
+
+
+def test_bearings_are_averaged_around_the_circle(spark):
+    angles = {1: (700, 40), 2: (230, 250), 3: (0, 350)}
+    given = samples(*(sample(eci=eci, ltescaoa=a) for eci, pair in angles.items() for a in pair))
+    assert_same_rows(
+        tuning.antenna_bearing_audit(given, min_samples=2).select("deviation_deg", "finding"),
+        [(5.0, "ok"), (120.0, "off_axis"), (87.5, "diffuse")],
+    )

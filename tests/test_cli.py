@@ -4,10 +4,23 @@ import gzip
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 
-from radiocov import catalog
-from radiocov.cli import main, ready_made_queries
-from tests.builders import STATION, arrow_table, gzipped, listed_cell, report_name, simple_report
+from radiocov import catalog, queries
+from radiocov.cli import main
+from radiocov.schemas import CSV_LAYOUTS
+from tests.builders import (
+    START,
+    STATION,
+    arrow_table,
+    counter,
+    counters,
+    gzipped,
+    listed_cell,
+    report_name,
+    simple_report,
+)
 from tests.compare import rows
 
 
@@ -21,8 +34,8 @@ def test_from_a_staging_folder_to_exported_reports(warehouse, tmp_path, capsys):
 
     stage = tmp_path / "stage/20240130/11"
     stage.mkdir(parents=True)
-    pq.write_table(arrow_table("eutrancell_res", [listed_cell()]), tmp_path / "eutrancell_res.parquet")
-    pq.write_table(arrow_table("enb_sp", [(STATION,)]), tmp_path / "enb_sp.parquet")
+    for name, records in {"eutrancell_res": [listed_cell()], "enb_sp": [(STATION,)]}.items():
+        pq.write_table(arrow_table(name, records), tmp_path / f"{name}.parquet")
     as_of = "--as-of", "2024-01-31T01:20"
 
     land("20240130100000")
@@ -33,17 +46,56 @@ def test_from_a_staging_folder_to_exported_reports(warehouse, tmp_path, capsys):
     run("daily-reports", "--tables", tmp_path, *as_of)
     run("export", "--target", tmp_path / "out", *as_of)
 
-    assert rows(warehouse.read(catalog.LEDGER), "nid", "filename")[0] == (11, f"{stage}/{report_name()}.gz")
+    tasks = rows(warehouse.read(catalog.LEDGER), "nid", "filename")
+    assert tasks[0] == (11, f"{stage}/{report_name()}.gz")
     [part] = tmp_path.glob("out/20240130/edition-1/county_coverage_20240130/*.gz")
     lines = gzip.decompress(part.read_bytes()).decode().splitlines()
     assert lines[1] == "2024-01-30 00:00:00,North,Hill,4,2,1,0,0.5,0"
 
 
 def test_ready_made_queries_run_by_name(spark, data_dir, tmp_path):
-    assert {"county_rival_report", "ingest_bundles"} <= ready_made_queries().keys()
-    assert not {"read_table", "new_warehouse"} & ready_made_queries().keys()
+    assert {"county_rival_report", "ingest_bundles"} <= queries.by_name().keys()
+    assert not {"read_table", "new_warehouse"} & queries.by_name().keys()
     target = str(tmp_path / "out")
     main(["query", "--name", "county_cell_counts", "--tables", data_dir, "--target", target])
     assert spark.read.parquet(target).count() > 0
     with pytest.raises(SystemExit, match="one of"):
         main(["query", "--name", "unknown", "--tables", data_dir, "--target", target])
+
+
+def test_discovery_on_mounted_servers_with_an_adopted_ledger(warehouse, tmp_path, capsys):
+    def name(minute: int) -> str:
+        return f"TD-LTE_MRO_HUAWEI_OMC1_2024013010{minute}00_1.zip"
+
+    folder = tmp_path / "mounts/11/export/mr/20240130"
+    folder.mkdir(parents=True)
+    for minute in (15, 30):
+        (folder / name(minute)).write_text("report")
+    (tmp_path / "servers.csv").write_text("11,,HUAWEI,,,,,,MR,/export/mr,PASV")
+    sent_before = [(11, f"/stage/20240130/11/{name(15)}", START, START)]
+    pq.write_table(arrow_table("filelist", sent_before), tmp_path / "filelist.parquet")
+
+    common = ["--warehouse", warehouse.root, "--as-of", "2024-01-30T11:20"]
+    main(["adopt", *common, "--tables", str(tmp_path), "--table", "filelist"])
+    inputs = ["--files", str(tmp_path / "mounts"), "--registry", str(tmp_path / "servers.csv")]
+    main(["discover", *common, *inputs])
+
+    assert capsys.readouterr().out == "dispatched 1 files\n"
+    work_list = warehouse.read(catalog.WORK_LISTS["bundle"])
+    assert rows(work_list, "nid", "source_path") == [(11, f"/export/mr/20240130/{name(30)}")]
+
+
+def test_database_tables_get_and_keep_the_declared_layout(warehouse, monkeypatch):
+    # Spark's JDBC calls are replaced, so no database is involved and the address is made up.
+    url, written = "jdbc:none:counters", {}
+    as_stored = counters(counter(5)).withColumn("rsrp_count_cmcc", F.lit(5.0))
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda *arguments, **options: as_stored)
+    monkeypatch.setattr(
+        DataFrameWriter, "jdbc", lambda self, *target, **options: written.update({target: self._df})
+    )
+    common = ["--warehouse", warehouse.root, "--table", "cmpcounter"]
+    main(["adopt", *common, "--jdbc-url", url])
+    main(["to-database", *common, "--to-jdbc-url", url, "--days", "20240130"])
+
+    assert dict(written[url, "cmpcounter"].dtypes) == CSV_LAYOUTS["cmpcounter"]
+    assert rows(written[url, "cmpcounter"], "rsrp_count_cmcc") == [(5,)]

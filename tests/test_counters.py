@@ -40,7 +40,9 @@ def traced(spark):
     text = report(
         section(
             "LteScRSRP LteNcRSRP LteNcEarfcn LteNcPci GsmNcellCarrierRSSI",
-            xml_object("51 53 38400 1 NIL", "51 48 38400 2 20", "51 45 1650 3 35", "99 45 1825 4 NIL"),
+            xml_object(
+                "51 53 38400 1 NIL", "51 48 38400 2 20", "51 45 1650 3 35", "99 45 1825 4 NIL"
+            ),
             xml_object("31 28 1650 3 NIL", "31 20 9999 5 NIL", ue=2),
             xml_object("21 NIL NIL NIL NIL", ue=3),
             xml_object("NIL 27 1825 4 NIL", ue=4),
@@ -159,7 +161,9 @@ def test_empty_lists_and_null_entries(spark):
 
 def test_carriers_sort_as_text_and_follow_a_custom_plan(spark):
     given = samples(sample(-90, entry(400), entry(1650), entry(275), entry(400)))
-    assert rows(counters.carrier_sets(given), "arfcn_str") == [('{"1":["1650","400"],"None":["275"]}',)]
+    assert rows(counters.carrier_sets(given), "arfcn_str") == [
+        ('{"1":["1650","400"],"None":["275"]}',)
+    ]
     rules = Rules(CarrierPlan(cmcc=(275,), chun=(), chte=(400,)))
     assert rows(counters.comparison_counters(given, rules), "arfcn_str") == [
         ('{"0":["275"],"2":["400"],"None":["1650"]}',)

@@ -30,9 +30,8 @@ def test_a_counter_line_is_exact_and_reads_back(spark):
     start = datetime(2024, 3, 10, 2, 30, 0, 120000)
     given = counters(counter(3, starttime=start, rsrp_avg_cmcc=-(10**12), arfcn_str='a,"b"'))
     lines = given.selectExpr(f"{csv_line('cmpcounter')} AS line")
-    assert rows(lines, "line", fits_layout("line", "cmpcounter")) == [
-        (f'"2024-03-10 02:30:00.120",1001,256257,-1000000000000.0,3,{"NIL," * 12}"a,""b""",NIL', True)
-    ]
+    line = f'"2024-03-10 02:30:00.120",1001,256257,-1000000000000.0,3,{"NIL," * 12}"a,""b""",NIL'
+    assert rows(lines, "line", fits_layout("line", "cmpcounter")) == [(line, True)]
     assert_same_rows(parse_lines(lines, "cmpcounter"), given.drop("loaded_at"))
 
 
@@ -46,7 +45,8 @@ def test_merging_keeps_every_line_apart(spark, tmp_path):
         ("/spool/b.zip/a.u.csv", "x"),
     ]
     csv_exchange.merge_files(frame("counter_files", files), tmp_path / "merged")
-    assert rows(csv_exchange.read_merged(spark, str(tmp_path / "merged")), "merged_name", "line") == [
+    merged = csv_exchange.read_merged(spark, str(tmp_path / "merged"))
+    assert rows(merged, "merged_name", "line") == [
         ("/spool/b.zip.u.csv", "x"),
         *(("/spool/包 1=%.t.csv", line) for line in (" y\rz ", "last", "x", "x")),
     ]
@@ -73,11 +73,12 @@ def test_a_file_is_loaded_wholly_or_not_at_all_and_only_once(warehouse):
     for _ in range(2):
         csv_exchange.load_files(warehouse, given, NOW)
 
-    statuses = [status for _, status in rows(warehouse.read(catalog.CSV_FILES), "file_path", "status")]
+    statuses = [row[1] for row in rows(warehouse.read(catalog.CSV_FILES), "file_path", "status")]
     assert statuses == ["loaded"] * len(loaded) + ["rejected"] * len(rejected) + ["skipped"]
     stored = warehouse.read(catalog.CARRIER_COUNTERS)
     assert rows(stored, "freq_rsrp_accumulate", "nc_operator") == [(-209, None)] * 4
-    assert rows(warehouse.read(catalog.CSV_QUARANTINE), "file_path", "csv_text") == files[len(loaded) :]
+    quarantined = warehouse.read(catalog.CSV_QUARANTINE)
+    assert rows(quarantined, "file_path", "csv_text") == files[len(loaded) :]
 
 
 def test_converting_and_loading_equals_ingesting(spark, warehouse, tmp_path):
@@ -94,4 +95,5 @@ def test_converting_and_loading_equals_ingesting(spark, warehouse, tmp_path):
         columns = CSV_LAYOUTS[table.name]
         assert rows(warehouse.read(table), *columns) == rows(direct.read(table), *columns) != []
     assert warehouse.read(catalog.NEIGHBOUR_DETAIL).count() == 3
-    assert rows(spark.read.csv(str(tmp_path / "csv/rejects"), header=True), "status") == [("bad_xml",)]
+    rejects = spark.read.csv(str(tmp_path / "csv/rejects"), header=True)
+    assert rows(rejects, "status") == [("bad_xml",)]

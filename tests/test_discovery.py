@@ -61,7 +61,8 @@ def test_verdicts(spark):
         "MRO_1_20240130101500.zip": "tokens",
     }
     name = "a_MRO_NSN_20240130101500.gz"
-    elsewhere = [("12", "/nsn/20240130", name), ("12", "/nsn2/20240130/7", name), ("13", "/other/1", name)]
+    folders = [("12", "/nsn/20240130"), ("12", "/nsn2/20240130/7"), ("13", "/other/1")]
+    elsewhere = [(*folder, name) for folder in folders]
     files = [("11", f"{ROOT}/MR-20240130", name) for name in verdicts]
     given = listing(*files, *files, *elsewhere, ("12", "/nsn/20240130/7", name))
     result = manifest.file_manifest(given, active_sources(registry()))

@@ -51,7 +51,8 @@ def test_page_rank_with_sources_sinks_and_a_cycle(spark):
 
 def test_interference_rank_of_the_stored_samples(spark, data_dir):
     edges = database(data_dir).sql(interference_sql.CLOSE_LINKS).fetchall()
-    assert_same_rows(interference.interference_rank(spark, data_dir), sequential_page_rank(edges, 20))
+    ranked = interference.interference_rank(spark, data_dir)
+    assert_same_rows(ranked, sequential_page_rank(edges, 20))
 
 
 def assert_locally_optimal(plan: list[tuple], links: list[tuple], channels: dict) -> None:
@@ -73,7 +74,8 @@ def assert_locally_optimal(plan: list[tuple], links: list[tuple], channels: dict
 
 
 def test_replanning_a_clique_and_a_chain_that_all_start_in_one_group(spark):
-    links = [(a, b, 1) for a in range(7) for b in range(a)] + [(n, n + 1, n) for n in range(10, 130)]
+    links = [(a, b, 1) for a in range(7) for b in range(a)]
+    links += [(eci, eci + 1, eci) for eci in range(10, 130)]
     channels = {eci: (OWN, 3 * eci) for eci in range(130)} | {20: (100, 0)}
     listed = inventory(*(listed_cell(eci, earfcn=f, pci=pci) for eci, (f, pci) in channels.items()))
     plan = rows(pci_replan(frame(RELATIONS, links), listed))
@@ -85,5 +87,6 @@ def test_replanning_a_clique_and_a_chain_that_all_start_in_one_group(spark):
 def test_replanning_the_stored_network(spark, data_dir):
     connection = database(data_dir)
     links = connection.sql(interference_sql.CLOSE_LINKS).fetchall()
-    channels = {eci: rest for eci, *rest in connection.sql(interference_sql.CELL_CHANNELS).fetchall()}
+    listed = connection.sql(interference_sql.CELL_CHANNELS).fetchall()
+    channels = {eci: channel for eci, *channel in listed}
     assert_locally_optimal(rows(interference.pci_replan(spark, data_dir)), links, channels)

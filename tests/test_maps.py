@@ -4,7 +4,6 @@ import math
 import random
 
 import numpy as np
-import pytest
 
 from radiocov.analysis import weak_areas
 from radiocov.analysis.neighbours import resolve_neighbours
@@ -150,6 +149,6 @@ def test_site_candidates_of_the_stored_samples(spark, data_dir):
     assert_same_rows(maps.new_site_candidates(spark, data_dir), greedy_sites(squares))
 
 
-@pytest.mark.parametrize("analysis", [weak_areas.weak_area_clusters, weak_areas.new_site_candidates])
-def test_a_map_without_weak_squares(spark, analysis):
-    assert analysis(frame(SQUARES, [])).isEmpty()
+def test_a_map_without_weak_squares(spark):
+    assert weak_areas.weak_area_clusters(frame(SQUARES, [])).isEmpty()
+    assert weak_areas.new_site_candidates(frame(SQUARES, [])).isEmpty()

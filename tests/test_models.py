@@ -46,7 +46,8 @@ def test_voice_loss_is_predicted_without_seeing_held_out_labels(spark, data_dir)
     assert area_under_roc(held_out.lossy, held_out.risk) >= 0.85
     assert abs(held_out.risk.mean() - held_out.lossy.mean()) <= 0.05
 
-    relabelled = stored.withColumn("ltescplrulqci1", F.expr("IF(doc_id % 5 = 0, 9, ltescplrulqci1)"))
+    all_lossy = F.expr("IF(doc_id % 5 = 0, 9, ltescplrulqci1)")
+    relabelled = stored.withColumn("ltescplrulqci1", all_lossy)
     again = voice_loss.voice_loss_risk(relabelled)
     assert rows(again, "sample_id", "risk") == rows(result, "sample_id", "risk")
 
@@ -72,7 +73,8 @@ def test_indoor_cells_are_recognised_by_the_other_folds_model(spark, data_dir):
 def test_cover_types_must_agree_to_be_a_label(spark):
     types = {1: [f"{INDOOR} ", None], 2: [INDOOR, "室外"], 3: ["室外", "?"], 4: [None], 5: []}
     listed = [listed_cell(eci, cover_type=kind) for eci, kinds in types.items() for kind in kinds]
-    result = cell_types.indoor_scores(samples(*(sample(None, eci=e) for e in types)), inventory(*listed))
+    given = samples(*(sample(None, eci=eci) for eci in types))
+    result = cell_types.indoor_scores(given, inventory(*listed))
     assert rows(result.where("indoor_score BETWEEN 0 AND 1"), "eci", "listed_indoor") == [
         (1, True),
         (2, None),
@@ -94,7 +96,8 @@ def test_profile_clusters_are_tight(spark, data_dir):
 
 
 def test_fewer_profiles_than_clusters(spark):
-    given = samples(sample(-111, eci=1), sample(-130, eci=2), sample(-80, eci=3), sample(None, eci=4))
+    levels = {1: -111, 2: -130, 3: -80, 4: None}
+    given = samples(*(sample(level, eci=eci) for eci, level in levels.items()))
     assert rows(cell_types.profile_clusters(given), "eci", "cluster") == [(1, 0), (2, 0), (3, 1)]
     assert cell_types.profile_clusters(samples(sample(None))).isEmpty()
 
@@ -107,7 +110,8 @@ def test_the_forecast_beats_repeating_the_last_day(spark, data_dir):
         FROM (SELECT *, max(report_day) OVER () AS latest FROM ({coverage_sql.CELL_DAYS}))
         GROUP BY ALL HAVING last IS NOT NULL"""
     assert_same_rows(result.drop("forecast_rate"), database(data_dir).sql(facts).fetchall())
-    [(error, naive)] = rows(result, "avg(abs(forecast_rate - actual_rate))", "avg(abs(last_rate - actual_rate))")
+    errors = (f"avg(abs({rate} - actual_rate))" for rate in ("forecast_rate", "last_rate"))
+    [(error, naive)] = rows(result, *errors)
     assert error < naive
 
 

@@ -63,7 +63,7 @@ def test_each_fault_gets_its_status(spark):
 
 
 def test_the_station_comes_from_the_base_name(spark):
-    names = ["a_b/" + report_name(station=77), report_name(station="E7"), "a_b_c_d", "a_b_c_d_7.xml"]
+    names = [f"a_b/{report_name(station=77)}", "a_b_c_d_E7_f", "a_b_c_d", "a_b_c_d_7.xml"]
     reports = frame("xml_reports", [(n, name, simple_report()) for n, name in enumerate(names)])
     assert rows(parse_reports(reports), "report_id", "status", "enbid") == [
         (0, "ok", 77),
@@ -78,7 +78,8 @@ def test_sections_follow_their_headings_whatever_the_wrappers(spark):
         section("LteScRIP"),
     )
     structure = report_structure(parsed(text))
-    assert rows(structure, "sections", "primary_sections", "objects", "value_rows") == [(3, 1, 3, 3)]
+    counts = "sections", "primary_sections", "objects", "value_rows"
+    assert rows(structure, *counts) == [(3, 1, 3, 3)]
     assert rows(assemble_samples(parsed(text)), "ltescrsrp", "ltescphr", "updates") == [(40, 8, 2)]
 
 
@@ -96,7 +97,8 @@ def test_secondary_objects_overwrite_in_document_order(spark):
         section("LteScPlrDLQci1 LteScPlrULQci1", xml_object("5 6"), xml_object()),
     )
     columns = "ltescrsrp ltesctadv ltescphr ltescaoa ltescplrulqci1 ltescplrdlqci1".split()
-    assert rows(assemble_samples(parsed(text)), "object_no", "eci", *columns, "updates", "repeats") == [
+    assembled = assemble_samples(parsed(text))
+    assert rows(assembled, "object_no", "eci", *columns, "updates", "repeats") == [
         (2, CELL, 40, None, 2, None, 6, 5, 2, 1),
         (4, CELL, 41, 4, 5, 6, None, None, 0, 0),
     ]

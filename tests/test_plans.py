@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from radiocov.operators.partitioning import lookup
+from radiocov.partitioning import lookup
 from radiocov.plans.reporting import on_days
 from radiocov.queries import (
     counters,
@@ -71,7 +71,8 @@ def test_xml_is_parsed_once(spark, data_dir, query):
 
 
 def test_samples_are_assembled_without_a_shuffle_of_their_own(spark, data_dir):
-    parsed, assembled = parsing.read_reports(spark, data_dir), parsing.merge_secondary(spark, data_dir)
+    parsed = parsing.read_reports(spark, data_dir)
+    assembled = parsing.merge_secondary(spark, data_dir)
     assert steps(assembled, "Exchange") == steps(parsed, "Exchange")
 
 
@@ -82,7 +83,7 @@ def test_a_day_filter_reaches_the_scan(spark, data_dir):
 
 @pytest.mark.parametrize("query", [counters.top_neighbours, coverage.worst_cells])
 def test_rankings_are_cut_inside_each_task(spark, data_dir, query):
-    assert "Partial" in "".join(re.findall(r"row_number\(\), \d+, \w+", plan_of(query(spark, data_dir))))
+    assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, data_dir)))
 
 
 @pytest.mark.parametrize(

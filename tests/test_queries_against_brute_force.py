@@ -177,7 +177,9 @@ def test_samples_with_their_repeats_and_updates(spark, data_dir, reports):
         [(*map(sample.get, head), *as_json(sample["neighbours"])) for sample in samples],
     )
     merged = ("doc_id", "object_no", *SERVING_COLUMNS, "updates")
-    assert_same_rows(parsing.merge_secondary(spark, data_dir), [map(s.get, merged) for s in samples])
+    assert_same_rows(
+        parsing.merge_secondary(spark, data_dir), [map(sample.get, merged) for sample in samples]
+    )
     kept, dropped = Counter(), Counter()
     for sample in samples:
         kept[sample["doc_id"], sample["eci"]] += 1

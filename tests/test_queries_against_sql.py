@@ -1,7 +1,7 @@
 """Every query that has a SQL statement beside it returns the same rows as DuckDB."""
 
-import importlib
-import pkgutil
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -10,12 +10,10 @@ from tests.compare import assert_matches_sql, database
 
 
 def stated_queries():
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if module.name.endswith("_sql"):
-            functions = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, sql in vars(importlib.import_module(module.name)).items():
-                if name.isupper() and callable(query := getattr(functions, name.lower(), None)):
-                    yield pytest.param(query, sql, id=query.__name__)
+    for name, query in queries.by_name().items():
+        beside = f"{query.__module__}_sql"
+        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))

@@ -60,7 +60,8 @@ def test_rival_grades(spark):
         counter(100, 30, eci=5, **rival("chun", None)),
     ]
     grades = "eci", "opponent_level_113", "opponent_level_113_chun"
-    assert rows(cell_report(*cells), *grades) == [(1, 1, 1), (2, 0, 0), (3, 0, 0), (4, 2, 0), (5, 0, 0)]
+    expected = [(1, 1, 1), (2, 0, 0), (3, 0, 0), (4, 2, 0), (5, 0, 0)]
+    assert rows(cell_report(*cells), *grades) == expected
     assert rows(cell_report(*cells, rules=CORRECTED), *grades)[-1] == (5, 1, 1)
 
 
@@ -113,7 +114,8 @@ def test_reruns_leave_a_day_alone_unless_told_to_replace_it(warehouse):
         return rows(warehouse.read(catalog.COUNTY_RIVALS), "day(starttime)", "sum_rsrp_count_cmcc")
 
     listed = inventory(listed_cell())
-    reporting.build_reports(warehouse, counters(counter(1), counter(2, starttime=NEXT_START)), listed)
+    first = counters(counter(1), counter(2, starttime=NEXT_START))
+    reporting.build_reports(warehouse, first, listed)
     untouched = warehouse.snapshot().folders(catalog.CELL_REPORT, ["2024-01-31"])
     more = counters(counter(5), counter(9, starttime=NEXT_START))
 
@@ -173,5 +175,6 @@ def test_monthly_tables_follow_the_days_that_are_rebuilt(warehouse):
     january = datetime(2024, 1, 1)
     monthly = warehouse.read(catalog.MONTHLY_ROLLUP)
     assert rows(monthly, "starttime", "rsrp_count_cmcc", "days_reported") == [(january, 10, 2)]
-    assert rows(warehouse.read(catalog.MONTHLY_NEIGHBOURS), "starttime", "nc_rsrp_count") == [(january, 2)]
+    neighbours = warehouse.read(catalog.MONTHLY_NEIGHBOURS)
+    assert rows(neighbours, "starttime", "nc_rsrp_count") == [(january, 2)]
     assert rows(warehouse.read(catalog.TOP_NEIGHBOURS), "eci", "place") == [(CELL, 1)] * 2

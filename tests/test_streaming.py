@@ -67,7 +67,8 @@ def test_the_daily_rollup_counts_repeats_but_not_replays(warehouse, deliver):
     deliver(job, "cmpcounter", [counter(1, 1), counter(starttime=late)], crash=True)
 
     columns = "day(starttime)", "rsrp_count_cmcc", "rsrp_weak_cmcc", "source_rows"
-    assert rows(warehouse.read(table), *columns) == [(1, None, None, 1), (3, 4, None, 1), (30, 3, 1, 3)]
+    expected = [(1, None, None, 1), (3, 4, None, 1), (30, 3, 1, 3)]
+    assert rows(warehouse.read(table), *columns) == expected
     assert warehouse.snapshot().folders(table, [NOW.date()]) == untouched
 
 
@@ -86,7 +87,7 @@ def test_alerts_are_raised_and_withdrawn(warehouse, deliver):
 
 
 def test_county_hours_count_a_cell_once_per_county(warehouse, deliver):
-    listed = inventory(listed_cell(), listed_cell(), listed_cell(country="Lake"), listed_cell(city=None))
+    listed = inventory(*[listed_cell()] * 2, listed_cell(country="Lake"), listed_cell(city=None))
 
     def job(stream):
         return coverage.maintain_county_hours(stream, listed, warehouse)
@@ -106,7 +107,8 @@ def test_a_late_sample_joins_two_sessions_across_midnight(warehouse, deliver):
         return datetime(2024, 1, 31) + timedelta(seconds=seconds)
 
     def spans():
-        return rows(sessions.handset_sessions(warehouse), "first_ts", "last_ts", "samples", "lowest_dbm")
+        current = sessions.handset_sessions(warehouse)
+        return rows(current, "first_ts", "last_ts", "samples", "lowest_dbm")
 
     first = [sample(None, ts=at(seconds)) for seconds in (-70, -40, 20, 20, 50.001)]
     deliver(job, "ue_samples", [*first, sample(ts=at(-10), ue_id=None)])
@@ -141,7 +143,8 @@ def test_a_file_that_is_listed_again_is_not_dispatched_again(warehouse, deliver)
     deliver(job, "remote_listing", [(*bundle_at(old), "file")] * 2)
     again = [(*bundle_at(old, "20200101_copy"), "file"), (*bundle_at(new), "file")]
     deliver(job, "remote_listing", again)
-    assert rows(warehouse.read(catalog.WORK_LISTS["bundle"]), "year(filetime)") == [(2020,), (2024,)]
+    work_list = warehouse.read(catalog.WORK_LISTS["bundle"])
+    assert rows(work_list, "year(filetime)") == [(2020,), (2024,)]
 
 
 def test_each_path_is_ingested_once(warehouse, deliver):

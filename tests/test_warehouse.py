@@ -57,7 +57,8 @@ def test_only_changes_to_what_an_update_relied_on_conflict(warehouse):
 
 def test_compaction_keeps_repeats_and_survives_a_stop(warehouse, monkeypatch):
     def files():
-        return {day: count for day, (count, _) in storage_by_day(warehouse.snapshot(), NOTES).items()}
+        stored = storage_by_day(warehouse.snapshot(), NOTES)
+        return {day: count for day, (count, _) in stored.items()}
 
     for _ in range(6):
         warehouse.append(NOTES, notes(*[(FIRST, 1)] * 20, (FIRST, None)))
@@ -97,7 +98,7 @@ def test_a_cluster_must_name_a_shared_scratch_folder():
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert scratch_root(session("yarn", {"spark.checkpoint.dir": "hdfs:/shared/"})) == "hdfs:/shared"
+    assert scratch_root(session("yarn", {"spark.checkpoint.dir": "hdfs:/ckpt/"})) == "hdfs:/ckpt"
     assert scratch_root(session("local[2]", {}))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(session("yarn", {}))
