@@ -125,11 +125,11 @@ def path_loss_fit(samples: DataFrame, min_samples: int = 30) -> DataFrame:
 
 def weak_spot_gsm_cover(samples: DataFrame) -> DataFrame:
     """Whether the handsets with weak LTE in each cell still hear GSM, and on which carrier."""
-    place = "int(array_position(neighbours.gsmncellcarrierrssi, rssi)) - 1"
+    place = f"int(array_position(neighbours.gsmncellcarrierrssi, {MAX_GSM_RSSI})) - 1"
     return (
         samples.where(IS_WEAK)
-        .select("*", *named(rssi=MAX_GSM_RSSI))
-        .groupBy("eci", *named(bcch=f"get(neighbours.gsmncellbcch, {place})"))
+        .select("eci", *named(rssi=MAX_GSM_RSSI, bcch=f"get(neighbours.gsmncellbcch, {place})"))
+        .groupBy("eci", "bcch")
         .agg(*named(samples="count(*)", with_gsm="count(rssi)", rssi_sum="sum(rssi)"))
         .groupBy("eci")
         .agg(

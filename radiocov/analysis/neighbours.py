@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from radiocov.config import CLOSE_GAP_DB
-from radiocov.functions.radio import entries
 from radiocov.functions.sql import literal, named
-from radiocov.operators.counters import heard_neighbours
+from radiocov.operators.counters import heard_neighbours, strongest_entries
 from radiocov.operators.geo import offsets_within, shifted
 from radiocov.operators.graph import both_ways, connected_components, page_rank
 from radiocov.operators.inventory import cell_channels
@@ -74,13 +73,9 @@ def _served_samples(samples: DataFrame) -> DataFrame:
 
 def pci_mod3_conflicts(samples: DataFrame, inventory: DataFrame) -> DataFrame:
     """The close neighbours on a cell's own carrier whose PCI falls into the cell's group."""
-    close = f"""filter({entries(*NEIGHBOUR_ID, "ltencrsrp")},
-                       entry -> ltescrsrp - entry.ltencrsrp <= {CLOSE_GAP_DB})"""
-    channel = "struct(entry.ltencearfcn, entry.ltencpci)"
-    heard = f"array_distinct(transform({close}, entry -> {channel}))"
     return (
-        samples.where("ltescrsrp IS NOT NULL")
-        .selectExpr("eci", f"inline({heard}) AS (ltencearfcn, ltencpci)")
+        strongest_entries(samples, ["eci", "ltescrsrp"], list(NEIGHBOUR_ID))
+        .where(_IS_CLOSE)
         .groupBy("eci", *NEIGHBOUR_ID)
         .agg(*named(conflict_samples="count(*)"))
         .join(cell_channels(inventory), "eci")

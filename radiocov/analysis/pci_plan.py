@@ -1,8 +1,9 @@
 """Reassigning PCI groups to reduce collisions between cells on the same carrier.
 
-This is local search in parallel. In each pass the cells that could gain by moving draw lots, and
-those that beat all their partners move. No two movers are paired, so each gains exactly what it
-expected; the total cost falls with every pass, and the search ends where no single move helps.
+This is local search in parallel. In each pass, every cell that could gain claims its best move.
+Two partners spoil each other's gain if they leave the same group or enter the same group, and then
+only the higher claim goes ahead. So the total cost falls with every pass, and the search ends where
+no single move helps.
 """
 
 from itertools import count
@@ -10,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from radiocov.analysis.neighbours import PCI_GROUPS, close_links
-from radiocov.functions.sql import named
+from radiocov.functions.sql import named, record
 from radiocov.operators.graph import both_ways
 from radiocov.operators.inventory import cell_channels
 from radiocov.sources.scratch import materialize, temporary_scratch
@@ -42,22 +43,19 @@ def _cost_per_group(amount: str) -> str:
 
 def _after_moves(cells: DataFrame, pairs: DataFrame, draw: int) -> DataFrame:
     """The cells' groups and costs after one pass."""
-    # Lots are hashes, so reruns agree. Going by gain instead would let a long slope of gains make
-    # each cell wait for the next, at one pass apiece.
+    # Only the order of magnitude of a gain counts, and then a hashed lot. By exact gains, a long
+    # slope of them would make each cell wait for the next, at one pass apiece.
+    claim = record(size=f"floor(log2({_GAIN}))", lot=f"xxhash64(eci, {draw})", eci="eci")
     hopeful = cells.where(f"{_GAIN} > 0").select(
-        *named(
-            src="eci",
-            old="pci_group",
-            new=_BEST_GROUP,
-            claim=f"struct(xxhash64(eci, {draw}) AS lot, eci)",
-        )
+        *named(src="eci", old="pci_group", new=_BEST_GROUP, claim=claim)
     )
-    rivals = hopeful.selectExpr("src AS dst", "claim AS rival_claim")
+    partners = hopeful.selectExpr("src AS dst", "struct(old, new, claim) AS partner")
+    outbids = "partner.claim > claim AND (partner.old = old OR partner.new = new)"
     moves = (
         hopeful.join(pairs, "src")
-        .join(rivals, "dst", "left")
+        .join(partners, "dst", "left")
         .groupBy("src", "old", "new")
-        .agg(*named(outbid="count_if(rival_claim > claim)"))
+        .agg(*named(outbid=f"count_if({outbids})"))
         .where("outbid = 0")
     )
     # A move changes the mover's group, and shifts weight between two costs of each partner.

@@ -50,6 +50,17 @@ def once(expression: str) -> str:
     return f"explode(array({expression}))"
 
 
+def let(result: str, **steps: str) -> str:
+    """``result`` in terms of named steps, each evaluated once and able to use those before it.
+
+    A step is the start value of a fold over nothing. That passes it on as it is, where a projection
+    or a ``transform`` would copy it, which matters for values as large as a whole report.
+    """
+    for name, value in reversed(steps.items()):
+        result = f"aggregate(array(), {value}, (same, nothing) -> same, {name} -> {result})"
+    return result
+
+
 def or_empty(array: str) -> str:
     return f"coalesce({array}, array())"
 

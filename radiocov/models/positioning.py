@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row
 from radiocov.functions.radio import entries, range_m
 from radiocov.functions.sql import named
 from radiocov.models.learning import IS_HELD_OUT, coefficient
+from radiocov.operators.detail import with_neighbour_fields
 from radiocov.operators.geo import CAN_PLACE, HAS_SITE, with_site
 from radiocov.partitioning import lookup
 from radiocov.schemas import NEIGHBOUR_ID
@@ -64,7 +65,7 @@ def fingerprint_positions(samples: DataFrame, sites: DataFrame) -> DataFrame:
 
     Those marked ``held_out`` have a measured position too, against which the error can be taken.
     """
-    sited = with_site(samples, sites).where(HAS_SITE)
+    sited = with_site(with_neighbour_fields(samples, *NEIGHBOUR_ID), sites).where(HAS_SITE)
     is_training = f"{CAN_PLACE} AND NOT {IS_HELD_OUT}"
     training = sited.where(is_training)
     cells = materialize(_cell_statistics(training))

@@ -209,20 +209,26 @@ def neighbour_operator_counters(
     )
 
 
-def strongest_per_carrier(samples: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per served sample and carrier (``freq``), with its strongest ``level`` in dBm."""
-    # Sorted downwards, a carrier's strongest entry is the first of its stretch.
-    ranked = f"sort_array({CARRIER_LEVELS}, false)"
-    opens_stretch = "place = 0 OR NOT get(ranked, place - 1).ltencearfcn <=> entry.ltencearfcn"
+def strongest_entries(samples: DataFrame, keep: Sequence[str], per: Sequence[str]) -> DataFrame:
+    """One row per served sample and value of the neighbour fields ``per``, with its best level."""
+    # Sorted downwards, the strongest of the entries that share those fields is the first of them.
+    ranked = f"sort_array({entries(*per, 'ltencrsrp')}, false)"
+    like_previous = " AND ".join(f"get(ranked, place - 1).{name} <=> entry.{name}" for name in per)
     return (
         samples.where("ltescrsrp IS NOT NULL")
         .select(*keep, *named(ranked=ranked))
         .selectExpr("*", "posexplode_outer(ranked) AS (place, entry)")
-        .where(f"entry.ltencrsrp IS NOT NULL AND ({opens_stretch})")
-        .select(*keep, *named(freq="entry.ltencearfcn", level=dbm("entry.ltencrsrp")))
+        .where(f"entry.ltencrsrp IS NOT NULL AND NOT (place > 0 AND {like_previous})")
+        .select(*keep, "entry.*")
     )
 
 
+def strongest_per_carrier(samples: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per served sample and carrier (``freq``), with its strongest ``level`` in dBm."""
+    strongest = strongest_entries(samples, keep, ["ltencearfcn"])
+    return strongest.select(*keep, *named(freq="ltencearfcn", level=dbm("ltencrsrp")))
+
+
 def carrier_counters(
     samples: DataFrame, rules: Rules = ESTABLISHED, document: Sequence[str] = DOC_ID
 ) -> DataFrame:

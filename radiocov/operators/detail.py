@@ -13,8 +13,13 @@ SAMPLE_ID = ("sample_id",)
 _CONTEXT = ("to_date(starttime) AS dw_end_date", "ts", "ue_id", "enbid", "eci")
 
 
+def with_neighbour_fields(samples: DataFrame, *fields: str) -> DataFrame:
+    """Cut the neighbour entries down to some fields. Spark does not do so itself across a join."""
+    return samples.selectExpr("* EXCEPT (neighbours)", f"{entries(*fields)} AS neighbours")
+
+
 def allow_listed(samples: DataFrame, stations: DataFrame) -> DataFrame:
-    """The samples of the listed stations. Repeated and null entries change nothing."""
+    """The samples or detail rows of the listed stations. Repeated list entries change nothing."""
     listed = stations.select("enbid").distinct()
     return lookup(samples, listed, ["enbid"], "left_semi", spread_by=["ts", "ue_id"])
 

@@ -11,8 +11,9 @@ together with its repeats and updates in n log n steps, so raw measurements are
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from radiocov.functions.sql import literal, named, positions, record, run_length
+from radiocov.functions.sql import let, literal, named, positions, record, run_length
 from radiocov.functions.text import integer
 from radiocov.schemas import NEIGHBOUR_FIELDS, SERVING_FIELDS
 
@@ -41,17 +42,23 @@ def _objects_by_key(neighbour_fields: Sequence[str]) -> str:
     return f"sort_array(filter(flatten({per_section}), object -> object.rows IS NOT NULL))"
 
 
-def _sample_groups() -> str:
+def _sample_groups(neighbour_fields: Sequence[str]) -> str:
     """The runs of objects with one key that hold a primary object."""
     run = f"slice(objects, start + 1, {run_length('objects', 'starts', 'run_no')})"
-    return f"""filter(transform(starts, (start, run_no) -> {run}),
-                      run -> exists(run, object -> object.layout.is_primary))"""
+    return let(
+        f"""filter(transform(starts, (start, run_no) -> {run}),
+                   run -> exists(run, object -> object.layout.is_primary))""",
+        objects=_objects_by_key(neighbour_fields),
+        starts=positions("objects", "i = 0 OR item.key != objects[i - 1].key"),
+    )
 
 
 def _overrides() -> str:
     """Per serving field, the text that the last update naming it gives; null if none does."""
-    picked = """transform(array(split(element_at(update.rows, -1), ' ')),
-                          values -> transform(update.layout.serving, at -> get(values, at)))[0]"""
+    picked = let(
+        "transform(update.layout.serving, at -> get(values, at))",
+        values="split(element_at(update.rows, -1), ' ')",
+    )
     return f"""aggregate(later, CAST(array() AS array<string>),
         (known, update) -> zip_with({picked}, known, (new, old) -> coalesce(new, old)))"""
 
@@ -81,12 +88,10 @@ def explode_samples(
         name.lower(): f"coalesce(get(overrides, {at}), get(value_rows[0], serving_at[{at}]))"
         for at, name in enumerate(SERVING_FIELDS)
     }
-    opens_run = "i = 0 OR item.key != objects[i - 1].key"
+    groups = _sample_groups(neighbour_fields)
     is_update = "NOT object.layout.is_primary AND object.object_no > sample.object_no"
     return (
-        parsed.select(*keep, *named(objects=_objects_by_key(neighbour_fields)))
-        .select("*", *named(starts=positions("objects", opens_run)))
-        .selectExpr(*keep, f"posexplode_outer({_sample_groups()}) AS (sample_no, run)")
+        parsed.selectExpr(*keep, f"posexplode_outer({groups}) AS (sample_no, run)")
         .selectExpr("*", "filter(run, object -> object.layout.is_primary) AS primaries")
         .selectExpr("*", "primaries[0] AS sample")
         .selectExpr("*", f"filter(run, object -> {is_update}) AS later")
@@ -106,11 +111,8 @@ def explode_samples(
                 overrides=_overrides(),
             ),
         )
-        .select(
-            "*",
-            *named(**{name: integer(text) for name, text in serving.items()}),
-            *named(neighbours=_neighbours(neighbour_fields)),
-        )
+        .select("*", *named(**serving, neighbours=_neighbours(neighbour_fields)))
+        .withColumns({name: F.expr(integer(name)) for name in serving})
         .drop("value_rows", "serving_at", "neighbour_at", "overrides")
     )
 

@@ -43,16 +43,18 @@ def lookup(
     each key is salted, so that a busy one is shared among tasks: as widely as is useful, while the
     copies of the dimension stay small beside the facts. The salt is a hash of the facts'
     ``spread_by`` columns, so a retried task produces the same rows. ``how`` is an inner join or any
-    kind of left join.
+    kind of left join. The facts' columns come first, in their order.
     """
     size = estimated_bytes(dimension)
     if size <= facts.sparkSession._jconf.autoBroadcastJoinThreshold():
-        return facts.join(F.broadcast(dimension), list(on), how)
-    affordable = estimated_bytes(facts) // (4 * max(size, 1))
-    salts = max(_MIN_SALTS, min(affordable, _shuffle_partitions(facts), _MAX_SALTS))
-    salted = facts.select("*", *named(_salt=f"pmod(hash({', '.join(spread_by)}), {salts})"))
-    copies = dimension.select("*", *named(_salt=f"explode(sequence(0, {salts - 1}))"))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        joined = facts.join(F.broadcast(dimension), list(on), how)
+    else:
+        affordable = estimated_bytes(facts) // (4 * max(size, 1))
+        salts = max(_MIN_SALTS, min(affordable, _shuffle_partitions(facts), _MAX_SALTS))
+        salted = facts.select("*", *named(_salt=f"pmod(hash({', '.join(spread_by)}), {salts})"))
+        copies = dimension.select("*", *named(_salt=f"explode(sequence(0, {salts - 1}))"))
+        joined = salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return joined.selectExpr(*dict.fromkeys(facts.columns + joined.columns))
 
 
 def task_count(rows: DataFrame, bytes_per_task: int) -> int:

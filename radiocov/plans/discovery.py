@@ -17,7 +17,7 @@ from radiocov.operators import manifest
 from radiocov.operators.ledger import dispatch_records, in_path_range, unseen
 from radiocov.sources.registry import active_sources
 from radiocov.sources.scratch import temporary_scratch
-from radiocov.sources.warehouse import Update, Warehouse
+from radiocov.sources.warehouse import Update, Warehouse, retried_on_conflict
 
 
 def dispatch(update: Update, files: DataFrame, as_of: datetime) -> DataFrame:
@@ -31,6 +31,12 @@ def dispatch(update: Update, files: DataFrame, as_of: datetime) -> DataFrame:
     return written[WORK_LISTS["bundle"]].union(written[WORK_LISTS["single"]])
 
 
+@retried_on_conflict
+def _publish_dispatch(warehouse: Warehouse, files: DataFrame, as_of: datetime) -> DataFrame:
+    with warehouse.update() as update:
+        return dispatch(update, files, as_of)
+
+
 def discover(
     warehouse: Warehouse,
     listing: DataFrame,
@@ -41,8 +47,7 @@ def discover(
 ) -> DataFrame:
     """The hourly run: dispatch the valid files of the current hour and the few before it."""
     files = manifest.valid_files(listing, active_sources(registry), staging_root)
-    with warehouse.update() as update:
-        return dispatch(update, manifest.within_last_hours(files, as_of, hours), as_of)
+    return _publish_dispatch(warehouse, manifest.within_last_hours(files, as_of, hours), as_of)
 
 
 def catch_up(
@@ -64,8 +69,7 @@ def catch_up(
         wanted = manifest.within_last_hours(files, as_of, REPAIR_LOOK_BACK_HOURS)
     else:
         wanted = manifest.within_days(files, days)
-    with warehouse.update() as update:
-        sent = dispatch(update, wanted, as_of)
+    sent = _publish_dispatch(warehouse, wanted, as_of)
     return sent.select("*", *named(hours_behind=hours_between("filetime", "tasksend")))
 
 

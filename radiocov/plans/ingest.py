@@ -127,8 +127,8 @@ class Ingestion:
             for table in self.counter_tables
         }
         if self.detail_stations is not None:
-            listed = allow_listed(samples, self.detail_stations)
-            outputs[catalog.SERVING_DETAIL] = serving_detail(listed, DOCUMENT)
+            detail = serving_detail(samples, DOCUMENT)
+            outputs[catalog.SERVING_DETAIL] = allow_listed(detail, self.detail_stations)
         outputs[catalog.DOCUMENTS] = outcomes.where("reason IS NULL")
         outputs[catalog.REJECTS] = rejects(outcomes)
         return {table: catalog.with_lineage(rows, self.as_of) for table, rows in outputs.items()}

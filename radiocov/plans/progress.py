@@ -14,9 +14,10 @@ from radiocov.operators.ledger import (
     latest_stages,
     unrecorded,
 )
-from radiocov.sources.warehouse import Warehouse
+from radiocov.sources.warehouse import Warehouse, retried_on_conflict
 
 
+@retried_on_conflict
 def record_events(warehouse: Warehouse, events: DataFrame) -> None:
     """Merge workers' begin and end reports into the ledger, ignoring those of unknown tasks."""
     stages = latest_stages(events)
@@ -27,6 +28,7 @@ def record_events(warehouse: Warehouse, events: DataFrame) -> None:
             update.write(LEDGER, apply_stages(update.read(LEDGER, days), stages), replacing=days)
 
 
+@retried_on_conflict
 def mark_finished(
     warehouse: Warehouse, archives: DataFrame, began: datetime, ended: datetime
 ) -> None:

@@ -11,7 +11,7 @@ def serving_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's serving codes and strongest GSM neighbour, for the allow-listed stations."""
     samples = read_table(spark, data_dir, "ue_samples")
     stations = read_table(spark, data_dir, "enb_sp")
-    return detail.serving_detail(detail.allow_listed(samples, stations))
+    return detail.allow_listed(detail.serving_detail(samples), stations)
 
 
 def neighbour_detail(spark: SparkSession, data_dir: str) -> DataFrame:

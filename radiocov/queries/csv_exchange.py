@@ -52,12 +52,11 @@ def xml_to_csv(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> D
 
 def write_detail_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both detail layouts for the allow-listed stations; return statistics of the lines."""
-    samples = allow_listed(
-        read_table(spark, data_dir, "ue_samples"), read_table(spark, data_dir, "enb_sp")
-    )
+    samples = read_table(spark, data_dir, "ue_samples")
+    stations = read_table(spark, data_dir, "enb_sp")
     details = {
-        catalog.SERVING_DETAIL: serving_detail(samples),
-        catalog.NEIGHBOUR_DETAIL: neighbour_detail(samples),
+        catalog.SERVING_DETAIL: allow_listed(serving_detail(samples), stations),
+        catalog.NEIGHBOUR_DETAIL: allow_listed(neighbour_detail(samples), stations),
     }
     target = scratch_path(spark, "csv")
     with new_folder(spark, target) as draft:

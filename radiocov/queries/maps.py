@@ -7,6 +7,8 @@ from radiocov.config import ESTABLISHED, Rules
 from radiocov.models import maps
 from radiocov.models.positioning import fingerprint_positions
 from radiocov.operators import geo
+from radiocov.operators.detail import with_neighbour_fields
+from radiocov.schemas import NEIGHBOUR_ID
 from radiocov.sources.tables import read_table
 
 
@@ -18,6 +20,11 @@ def _placed(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.placed_samples(*_samples_and_sites(spark, data_dir))
 
 
+def _placed_hearing(spark: SparkSession, data_dir: str, *neighbour_fields: str) -> DataFrame:
+    samples, sites = _samples_and_sites(spark, data_dir)
+    return geo.placed_samples(with_neighbour_fields(samples, *neighbour_fields), sites)
+
+
 def locate_samples(spark: SparkSession, data_dir: str, rules: Rules = ESTABLISHED) -> DataFrame:
     """Each sample's position and grid square; null where it cannot be placed."""
     located = geo.locate(*_samples_and_sites(spark, data_dir), rules)
@@ -46,12 +53,12 @@ def coverage_map_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_rival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The squares where own coverage is poor and a rival's is good."""
-    return weak_areas.grid_rival_gaps(_placed(spark, data_dir))
+    return weak_areas.grid_rival_gaps(_placed_hearing(spark, data_dir, "ltencearfcn", "ltencrsrp"))
 
 
 def rival_site_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the rivals' cells probably stand."""
-    return maps.rival_sites(_placed(spark, data_dir))
+    return maps.rival_sites(_placed_hearing(spark, data_dir, *NEIGHBOUR_ID, "ltencrsrp"))
 
 
 def cell_footprint_area(spark: SparkSession, data_dir: str) -> DataFrame:

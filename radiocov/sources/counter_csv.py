@@ -85,9 +85,10 @@ def fits_layout(line: str, table: str) -> str:
 
 def _field_value(field: str, column: str, kind: str) -> str:
     text = unquoted(field) if kind == "string" else _bare(field)
+    for null in _null_texts(column):
+        text = f"nullif({text}, '{null}')"
     value = f"substring_index({text}, '.', 1)" if kind in ("int", "bigint") else text
-    nulls = ", ".join(f"'{null}'" for null in _null_texts(column))
-    return f"IF({text} IN ({nulls}), NULL, try_cast({value} AS {kind}))"
+    return f"try_cast({value} AS {kind})"
 
 
 def parse_lines(lines: DataFrame, table: str) -> DataFrame:

@@ -11,11 +11,11 @@ only one job at a time write to a warehouse.
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import date
-from functools import partial
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,8 @@ from radiocov.schemas import Layout, conform, ddl, typed
 from radiocov.session import concurrently
 from radiocov.sources.filesystem import Folder
 
+_RETRIES = 3
+
 Days = Iterable[date | str]
 """Dates, or their ISO texts. Rows without a date are stored under ``"undated"``."""
 
@@ -32,8 +34,23 @@ class ConcurrentUpdate(RuntimeError):
     """Another job changed what this one had read. Nothing was published; run it again."""
 
 
+def retried_on_conflict(job: Callable) -> Callable:
+    """Let a function that makes one update start over a few times, before it gives up."""
+
+    @wraps(job)
+    def attempt(*arguments, **keywords):
+        for _ in range(_RETRIES):
+            with suppress(ConcurrentUpdate):
+                return job(*arguments, **keywords)
+        return job(*arguments, **keywords)
+
+    return attempt
+
+
 @dataclass(frozen=True)
 class Table:
+    """A table's name, its columns, and the column or expression that dates its rows."""
+
     name: str
     layout: Layout = field(compare=False)
     dated_by: str = "starttime"
@@ -123,8 +140,9 @@ class Update(Snapshot):
             dated = by_folder(dated, "day")
         dated.write.parquet(path, partitionBy=levels)
         days = [name.removeprefix("day=") for name in Folder(self.spark, path).names()]
-        self._relied_on.append((table, replaced))
-        self._writes.append((table, replaced, write_id, days))
+        if days or replaced:
+            self._relied_on.append((table, replaced))
+            self._writes.append((table, replaced, write_id, days))
         return self._scan(table, [f"{path}/day={day}" for day in days])
 
     def write_all(
@@ -140,6 +158,7 @@ class Update(Snapshot):
         self._batches[stream] = batch_id
 
     def _publish(self) -> None:
+        """Add the next manifest. If another job takes its number first, build on that one's."""
         while self._writes or self._batches:
             latest = Snapshot(self._warehouse)
             for table, days in self._relied_on:

@@ -19,7 +19,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from radiocov.functions.names import station_id
-from radiocov.functions.sql import literal, named, or_empty, positions, record, run_length
+from radiocov.functions.sql import let, literal, named, or_empty, positions, record, run_length
 from radiocov.functions.text import integer
 from radiocov.functions.times import is_retained, iso_time
 from radiocov.partitioning import cores, task_count
@@ -35,21 +35,29 @@ _XML_SCHEMA = """
         smr string, _id string, _MmeUeS1apId string, _TimeStamp string, v array<string>>>>>>>,
     _corrupt_record string"""
 
-# from_xml keeps order only among elements of one name. Wrapping each smr in an object of its own
-# puts the headings into the same list as the objects, in document order.
 _SMR_ELEMENT = r"<smr(?:\s[^<>]*?)?(?:/>|>(?s:.*?)</smr\s*>)"
-_WITH_HEADINGS = f"regexp_replace(xml_text, {literal(_SMR_ELEMENT)}, '<object>$0</object>')"
-
-# from_xml stops at the end of the root, and would pass over a second report glued to the first.
+_STRETCH_OF_OBJECTS = r"(?s)\G.{131072}.*?</object>"
+# White space, comments and processing instructions, which may stand around the root.
 _MISC = r"(?:[\s\ufeff]++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+"
-_ROOT_NAME = rf"\A{_MISC}(?:<!DOCTYPE[^>]*>{_MISC})?<([^\s/>]+)"
+_ROOT_NAME = rf"\A{_MISC}(?:<!DOCTYPE[^>]*>{_MISC})?<([^\s/>\\]+)"
+
+
+def _regrouped(text: str) -> str:
+    """The text in a shape that suits ``from_xml``. Both changes only add balanced tags.
+
+    It keeps order only among elements of one name, so each ``smr`` is wrapped in an ``object``.
+    It copies a list for each element that it adds, so long lists are cut into short ones.
+    """
+    with_headings = f"regexp_replace({text}, {literal(_SMR_ELEMENT)}, '<object>$0</object>')"
+    cut = "'$0</measurement><measurement>'"
+    return f"regexp_replace({with_headings}, {literal(_STRETCH_OF_OBJECTS)}, {cut})"
 
 
-def _ends_with_root() -> str:
-    root = f"regexp_extract(xml_text, {literal(_ROOT_NAME)}, 1)"
-    ending = "substr(xml_text, instr(xml_text, '</' || root))"
-    goes_on = literal(rf"\A(\S+) (?s:.*?)</\1\s*>{_MISC}(?!\z)")
-    return f"NOT exists(array({root}), root -> concat(root, ' ', {ending}) RLIKE {goes_on})"
+def _ends_with_root(text: str) -> str:
+    """``from_xml`` stops after the root, and would pass over a second report glued to the first."""
+    root = f"regexp_extract({text}, {literal(_ROOT_NAME)}, 1)"
+    before, after = literal(r"</\Q"), literal(rf"\E\s*>{_MISC}(?!\z)")
+    return f"{text} NOT RLIKE concat({before}, {root}, {after})"
 
 
 def spread(reports: DataFrame) -> DataFrame:
@@ -79,13 +87,17 @@ def _any_object(condition: str) -> str:
 
 
 def _status() -> str:
+    well_formed = f"""
+        xml._corrupt_record IS NULL AND is_valid_utf8(xml_text) AND {_ends_with_root("xml_text")}"""
     unidentified = f"""
         object._id IS NULL OR object._MmeUeS1apId IS NULL OR object._TimeStamp IS NULL
         OR (section.is_primary AND {integer("object._id", "bigint")} IS NULL)"""
-    short = "exists(object.v, v -> size(split(v, ' ')) < size(section.names))"
+    # A row is short if nothing is left after all but the last of the values that it should have.
+    short = """size(section.names) > 1
+        AND exists(object.v, v -> substring_index(v, ' ', size(section.names) - 1) = v)"""
     return f"""CASE
         WHEN enbid IS NULL THEN 'bad_name'
-        WHEN well_formed IS NOT TRUE THEN 'bad_xml'
+        WHEN ({well_formed}) IS NOT TRUE THEN 'bad_xml'
         WHEN period IS NULL THEN 'bad_header'
         WHEN {_any_object(unidentified)} THEN 'bad_object'
         WHEN {_any_object(short)} THEN 'short_row'
@@ -99,7 +111,6 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     ``bad_object`` and ``short_row``. ``enbid`` (from the name, because the ``eNB`` tag is
     unreliable), ``starttime``, ``endtime`` and ``sections`` are null unless it is ``ok``.
     """
-    keep = [name for name in reports.columns if name not in ("file_name", "xml_text")]
     times = record(starttime=iso_time("header._startTime"), endtime=iso_time("header._endTime"))
     periods = f"""filter(transform(xml.fileHeader, header -> {times}),
                          period -> period.starttime IS NOT NULL AND period.endtime IS NOT NULL)"""
@@ -111,31 +122,19 @@ def parse_reports(reports: DataFrame) -> DataFrame:
         "sections": "sections",
     }
     if_valid = {name: f"IF(status = 'ok', {value}, NULL)" for name, value in contents.items()}
+    report = let(
+        record(status="status", **if_valid),
+        enbid=station_id("file_name"),
+        xml=f"from_xml({_regrouped('xml_text')}, {literal(_XML_SCHEMA)})",
+        period=f"try_element_at({periods}, -1)",
+        items=or_empty(items),
+        headings=positions("items", "item.smr IS NOT NULL"),
+        sections=_sections("items", "headings"),
+        status=_status(),
+    )
     # The results leave through a generator. Otherwise Spark would push filters on them down to the
     # text, and parse it once more for every mention.
-    return (
-        reports.select(
-            *keep,
-            *named(
-                enbid=station_id("file_name"),
-                whole=f"is_valid_utf8(xml_text) AND {_ends_with_root()}",
-                xml=f"from_xml({_WITH_HEADINGS}, {literal(_XML_SCHEMA)})",
-            ),
-        )
-        .select(
-            *keep,
-            "enbid",
-            *named(
-                well_formed="whole AND xml._corrupt_record IS NULL",
-                period=f"try_element_at({periods}, -1)",
-                items=or_empty(items),
-            ),
-        )
-        .select("*", *named(headings=positions("items", "item.smr IS NOT NULL")))
-        .select("*", *named(sections=_sections("items", "headings")))
-        .select("*", *named(status=_status()))
-        .selectExpr(*keep, f"inline(array({record(status='status', **if_valid)}))")
-    )
+    return reports.selectExpr("* EXCEPT (file_name, xml_text)", f"inline(array({report}))")
 
 
 def apply_retention(parsed: DataFrame, as_of: datetime) -> DataFrame:

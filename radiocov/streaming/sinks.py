@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from radiocov.functions.sql import sums
 from radiocov.sources.scratch import temporary_scratch
-from radiocov.sources.warehouse import Table, Update, Warehouse
+from radiocov.sources.warehouse import Table, Update, Warehouse, retried_on_conflict
 
 # Spark sets this property while it runs a batch. The id is kept in the stream's checkpoint.
 _STREAM_ID = "sql.streaming.queryId"
@@ -25,6 +25,7 @@ def each_batch_once(
     The stream's progress is saved under ``name`` inside the warehouse, so the two stay together.
     """
 
+    @retried_on_conflict
     def process(batch: DataFrame, batch_id: int) -> None:
         stream_id = f"{name}/{warehouse.spark.sparkContext.getLocalProperty(_STREAM_ID)}"
         with warehouse.update() as update:

@@ -56,6 +56,20 @@ def test_a_counter_table_costs_one_shuffle_and_reads_only_its_fields(spark, data
     assert not re.search("Python|ltescphr|ltencrsrq|tdspccpchrscp", plan_of(result))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        counters.serving_detail,
+        coverage.weak_spot_gsm_cover,
+        maps.fingerprint_positioning,
+        maps.grid_rival_gaps,
+        maps.rival_site_location,
+    ],
+)
+def test_unused_neighbour_fields_are_not_read(spark, data_dir, query):
+    assert not re.search("ReadSchema:.*tdspccpchrscp", plan_of(query(spark, data_dir)))
+
+
 @pytest.mark.parametrize(
     "query",
     [

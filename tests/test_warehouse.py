@@ -8,7 +8,7 @@ import pytest
 from radiocov.plans.compaction import compact, storage_by_day
 from radiocov.sources.filesystem import new_folder
 from radiocov.sources.scratch import scratch_root
-from radiocov.sources.warehouse import ConcurrentUpdate, Table, Update
+from radiocov.sources.warehouse import ConcurrentUpdate, Table, Update, retried_on_conflict
 from tests.builders import frame
 from tests.compare import rows
 
@@ -55,6 +55,21 @@ def test_only_changes_to_what_an_update_relied_on_conflict(warehouse):
     assert rows(warehouse.read(NOTES)) == [(FIRST, 1), (FIRST, 3), (SECOND, 2)]
 
 
+def test_an_update_that_lost_a_race_starts_over(warehouse):
+    interruptions = [notes((FIRST, 1))]
+
+    @retried_on_conflict
+    def double_values():
+        with warehouse.update() as update:
+            doubled = update.read(NOTES).selectExpr("made", "2 * value AS value")
+            update.write(NOTES, doubled, replacing=[FIRST])
+            if interruptions:
+                warehouse.append(NOTES, interruptions.pop())
+
+    double_values()
+    assert rows(warehouse.read(NOTES)) == [(FIRST, 2)]
+
+
 def test_compaction_keeps_repeats_and_survives_a_stop(warehouse, monkeypatch):
     def files():
         stored = storage_by_day(warehouse.snapshot(), NOTES)
