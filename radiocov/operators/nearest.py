@@ -23,7 +23,7 @@ def distance(x1: str, y1: str, x2: str, y2: str) -> str:
 
 def positioned(sites: DataFrame) -> DataFrame:
     """The sites whose position is known."""
-    return sites.where("x IS NOT NULL AND y IS NOT NULL").select("enbid", "city", "x", "y")
+    return sites.where("x + y IS NOT NULL AND NOT isnan(x + y)").select("enbid", "city", "x", "y")
 
 
 def lowest_two(rows: DataFrame, identifier: str, *keys: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Layout = dict[str, str]
 """Column names with their SQL types, in order."""
@@ -23,6 +23,12 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in layout.items()))
 
 
+def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
+    """An empty table, which the optimizer removes from the joins and unions that it is part of."""
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in layout.items())
+    return spark.sql(f"SELECT {nulls} WHERE false")
+
+
 # Measurement names as reports spell them. Columns carry the same names in lower case.
 SERVING_FIELDS = (
     "LteScRSRP",

@@ -14,7 +14,8 @@ from radiocov.functions.sql import named
 from radiocov.functions.text import NIL, QUOTED_FIELD, matches, quoted, raw_csv_fields, unquoted
 from radiocov.functions.times import DATE_PATTERN, TIME_PATTERN, millisecond_text
 from radiocov.partitioning import by_folder
-from radiocov.schemas import CSV_LAYOUTS, TIME
+from radiocov.schemas import CSV_LAYOUTS, TIME, ddl, no_rows, typed
+from radiocov.sources.filesystem import Folder
 from radiocov.sources.warehouse import Table
 
 _LEVEL_SUM_MARKS = ("_avg_", "_maxavg_", "_numerator", "_accumulate")
@@ -52,8 +53,10 @@ def write_csv(rows: DataFrame, table: Table, path: str) -> None:
 
 def read_lines(spark: SparkSession, path: str, partition: str = "day") -> DataFrame:
     """Each ``line`` of a written folder, with the name of its subfolder in ``partition``."""
-    reader = spark.read.schema(f"line string, {partition} string")
-    return reader.option("lineSep", "\n").text(path)
+    layout = typed("string", ("line", partition))
+    if not Folder(spark, path).names():
+        return no_rows(spark, layout)
+    return spark.read.schema(ddl(layout)).text(path, lineSep="\n")
 
 
 def _null_texts(column: str) -> tuple[str, ...]:

@@ -20,7 +20,7 @@ from functools import partial, wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from radiocov.partitioning import by_folder, cores
-from radiocov.schemas import Layout, conform, ddl, typed
+from radiocov.schemas import Layout, conform, ddl, no_rows, typed
 from radiocov.session import concurrently
 from radiocov.sources.filesystem import Folder
 
@@ -94,11 +94,9 @@ class Snapshot:
         return batch_id <= self._manifest["batches"].get(stream, -1)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if folders:
-            reader = self.spark.read.schema(ddl(table.layout))
-            return reader.parquet(*folders, recursiveFileLookup=True)
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.layout.items())
-        return self.spark.sql(f"SELECT {nulls} WHERE false")
+        if not folders:
+            return no_rows(self.spark, table.layout)
+        return self.spark.read.schema(ddl(table.layout)).parquet(*folders, recursiveFileLookup=True)
 
 
 class Update(Snapshot):

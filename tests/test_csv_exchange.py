@@ -52,6 +52,11 @@ def test_merging_keeps_every_line_apart(spark, tmp_path):
     ]
 
 
+def test_merging_only_unfinished_files_gives_no_lines(spark, tmp_path):
+    csv_exchange.merge_files(frame("counter_files", [("/spool/a/b.t", "x")]), tmp_path / "merged")
+    assert rows(csv_exchange.read_merged(spark, str(tmp_path / "merged"))) == []
+
+
 def test_a_file_is_loaded_wholly_or_not_at_all_and_only_once(warehouse):
     loaded = [
         f"{LINE}\r\n\n{LINE}",

@@ -85,7 +85,7 @@ def test_nearest_sites_equal_brute_force(spark):
         ]
         expected += [(enbid, *reversed(min(others)))] if others else []
     given = [site(enbid, x, y, city) for enbid, (city, x, y) in enumerate(places)]
-    assert_same_rows(nearest_sites(sites(*given, site(-1, None))), expected)
+    assert_same_rows(nearest_sites(sites(*given, site(-1, None), site(-2, math.nan))), expected)
 
 
 def test_neighbours_resolve_to_the_nearest_other_cell_within_reach(spark):
