@@ -12,6 +12,7 @@ A report is one station's measurements of one period::
 
 A section is one ``smr``, which names the fields, with the objects after it. It is primary if it
 carries the serving level. Field order differs by vendor, so values are always bound by name.
+The wrappers ``eNB`` and ``measurement`` carry no meaning.
 """
 
 from datetime import datetime
@@ -35,10 +36,13 @@ _XML_SCHEMA = """
         smr string, _id string, _MmeUeS1apId string, _TimeStamp string, v array<string>>>>>>>,
     _corrupt_record string"""
 
-_SMR_ELEMENT = r"<smr(?:\s[^<>]*?)?(?:/>|>(?s:.*?)</smr\s*>)"
+_SMR_ELEMENT = r"<smr(?:\s[^<>]*?)?(?:/>|>(?:[^<]++|<!)*+</smr\s*>)"
+_OBJECT_ELEMENT = r"<object(?:\s[^<>]*?)?(?:/>|>(?s:.*?)</object\s*>)"
+_HEADER_OPENING = r"<fileHeader\s[^<>]*?(?=/?>)"
+_COMMENT = r"<!--(?s:.*?)-->"
 _STRETCH_OF_OBJECTS = r"(?s)\G.{131072}.*?</object>"
 # White space, comments and processing instructions, which may stand around the root.
-_MISC = r"(?:[\s\ufeff]++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+"
+_MISC = rf"(?:[\s\ufeff]++|{_COMMENT}|<\?(?s:.*?)\?>)*+"
 _ROOT_NAME = rf"\A{_MISC}(?:<!DOCTYPE[^>]*>{_MISC})?<([^\s/>\\]+)"
 
 
@@ -71,6 +75,34 @@ def _flattened(arrays: str) -> str:
     return f"flatten(array_compact({arrays}))"
 
 
+def _items(xml: str) -> str:
+    """The headings and objects of a parsed report, in document order."""
+    return or_empty(_flattened(_flattened(f"{xml}.eNB.measurement") + ".object"))
+
+
+def _in_usual_wrappers(text: str) -> str:
+    """The headers, headings and objects of a well-formed text, wherever they stand in it."""
+
+    def elements(pattern: str) -> str:
+        uncommented = f"regexp_replace({text}, {literal(_COMMENT)}, '')"
+        return f"regexp_extract_all({uncommented}, {literal(pattern)}, 0)"
+
+    headers = f"concat_ws('/>', {elements(_HEADER_OPENING)}, '')"
+    body = f"concat_ws('', {elements(f'{_SMR_ELEMENT}|{_OBJECT_ELEMENT}')})"
+    return f"concat('<r>', {headers}, '<eNB><measurement>', {body}, '</measurement></eNB></r>')"
+
+
+def _parsed(text: str) -> str:
+    """A report as a struct. One whose parts stand in unusual wrappers is parsed a second time."""
+
+    def parse(xml: str) -> str:
+        return f"from_xml({_regrouped(xml)}, {literal(_XML_SCHEMA)})"
+
+    missed_some = f"""usual._corrupt_record IS NULL AND (usual.fileHeader IS NULL
+        OR size(array_compact({_items("usual")}.smr)) < regexp_count({text}, '<smr'))"""
+    return let(f"IF({missed_some}, {parse(_in_usual_wrappers(text))}, usual)", usual=parse(text))
+
+
 def _sections(items: str, headings: str) -> str:
     names = f"split(replace({items}[heading].smr, 'MR.', ''), ' ')"
     section = record(
@@ -114,7 +146,6 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     times = record(starttime=iso_time("header._startTime"), endtime=iso_time("header._endTime"))
     periods = f"""filter(transform(xml.fileHeader, header -> {times}),
                          period -> period.starttime IS NOT NULL AND period.endtime IS NOT NULL)"""
-    items = _flattened(_flattened("xml.eNB.measurement") + ".object")
     contents = {
         "enbid": "enbid",
         "starttime": "period.starttime",
@@ -125,9 +156,9 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     report = let(
         record(status="status", **if_valid),
         enbid=station_id("file_name"),
-        xml=f"from_xml({_regrouped('xml_text')}, {literal(_XML_SCHEMA)})",
+        xml=_parsed("xml_text"),
         period=f"try_element_at({periods}, -1)",
-        items=or_empty(items),
+        items=_items("xml"),
         headings=positions("items", "item.smr IS NOT NULL"),
         sections=_sections("items", "headings"),
         status=_status(),

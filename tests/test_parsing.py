@@ -83,6 +83,18 @@ def test_sections_follow_their_headings_whatever_the_wrappers(spark):
     assert rows(assemble_samples(parsed(text)), "ltescrsrp", "ltescphr", "updates") == [(40, 8, 2)]
 
 
+def test_parts_are_found_at_any_depth(spark):
+    usual = report(section("LteScRSRP", xml_object("40")), section("LteScPHR", xml_object("7")))
+    variants = [
+        usual.replace("eNB", "station"),
+        usual.replace("<measurement>", "").replace("</measurement>", ""),
+        usual.replace("<measurement>", "<a><b>", 1).replace("</measurement>", "</b></a>", 1),
+        usual.replace("<fileHeader", "<head><fileHeader").replace("/>", "></fileHeader></head>"),
+        usual.replace("</eNB>", f"<!-- {section('LteScPHR', xml_object('9'))} --></eNB>"),
+    ]
+    assert rows(assemble_samples(parsed(*variants)), "ltescrsrp", "ltescphr") == [(40, 7)] * 5
+
+
 def test_secondary_objects_overwrite_in_document_order(spark):
     text = report(
         section("LteScPHR", xml_object("1")),
