@@ -7,7 +7,7 @@ from radiocov.functions.radio import coverage_rate
 from radiocov.functions.sql import literal, named
 from radiocov.sources.scratch import materialize
 
-# The candidates for how much of its weight a day keeps with each newer day.
+# How much of its weight a day keeps with each newer day, from a short memory to a long one.
 _DECAYS = (0.1, 0.3, 0.5, 0.7, 0.9)
 _BACKTEST_DAYS = 7
 
@@ -19,8 +19,11 @@ def _smoothed(decay: float, frame: str = "") -> str:
     return coverage_rate(weak, samples)
 
 
-def _best_decay(history: DataFrame) -> float:
-    """The decay that would have forecast the latest days of the history best."""
+def _blend(history: DataFrame) -> str:
+    """The mean of all smoothings, each weighted by how well it would have forecast the latest days.
+
+    After a calm week, the single best decay has a long memory and is slow to follow a real change.
+    """
     before = """OVER (PARTITION BY eci ORDER BY age DESC
                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     errors = {
@@ -33,7 +36,11 @@ def _best_decay(history: DataFrame) -> float:
         .selectExpr(*(f"coalesce(round(avg({name}), 9), 0)" for name in errors))
         .first()
     )
-    return min(zip(means, _DECAYS, strict=True))[1]
+    weights = [1 / max(error, 1e-9) ** 2 for error in means]
+    return " + ".join(
+        f"{literal(weight / sum(weights))} * {_smoothed(decay)}"
+        for weight, decay in zip(weights, _DECAYS, strict=True)
+    )
 
 
 def coverage_forecast(counters: DataFrame) -> DataFrame:
@@ -52,7 +59,7 @@ def coverage_forecast(counters: DataFrame) -> DataFrame:
         .agg(
             *named(
                 last_rate="min_by(coverage_rate, age)",
-                forecast_rate=f"least(greatest({_smoothed(_best_decay(history))}, 0), 1)",
+                forecast_rate=f"least(greatest({_blend(history)}, 0), 1)",
             )
         )
         .join(actual, "eci", "left")
