@@ -9,6 +9,7 @@ from radiocov.operators.geo import offsets_within, shifted
 from radiocov.operators.graph import both_ways, connected_components, page_rank
 from radiocov.operators.inventory import cell_channels
 from radiocov.operators.nearest import distance, lowest_two, positioned
+from radiocov.partitioning import lookup
 from radiocov.schemas import NEIGHBOUR_ID
 from radiocov.sources.scratch import materialize
 
@@ -106,13 +107,8 @@ def overlap_clusters(samples: DataFrame, relations: DataFrame) -> DataFrame:
     links = materialize(both_ways(heavy).distinct())
     members = connected_components(links).selectExpr("node AS eci", "component AS cluster_id")
     sizes = members.groupBy("cluster_id").agg(*named(cluster_cells="count(*)"))
-    return (
-        links.groupBy(*named(eci="src"))
-        .agg(*named(links="count(*)"))
-        .join(members, "eci")
-        .join(sizes, "cluster_id")
-        .select("eci", "links", "cluster_id", "cluster_cells")
-    )
+    cells = links.groupBy(*named(eci="src")).agg(*named(links="count(*)")).join(members, "eci")
+    return lookup(cells, sizes, ["cluster_id"], spread_by=["eci"])
 
 
 def interference_rank(relations: DataFrame, iterations: int = 20) -> DataFrame:

@@ -1,12 +1,14 @@
 """Graph algorithms on DataFrames of edges.
 
-Each iteration is joins and partial aggregates, so a node may have any number of edges. Its result
-is written to the scratch folder, so losing an executor never repeats more than one iteration.
+Each iteration is partial aggregates, and joins that Spark can split if they are skewed, so a node
+may have any number of edges. Its result is written to the scratch folder, so losing an executor
+never repeats more than one iteration.
 """
 
 from pyspark.sql import DataFrame
 
 from radiocov.functions.sql import literal, named
+from radiocov.partitioning import splittable
 from radiocov.sources.scratch import materialize, temporary_scratch
 
 
@@ -49,7 +51,7 @@ def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("src").agg(*named(low="min(dst)"))
+    lowest = splittable(edges.groupBy("src").agg(*named(low="min(dst)")))
     attached = edges.join(lowest, "src").selectExpr("IF(dst = low, src, dst) AS src", "low AS dst")
     return attached.distinct()
 

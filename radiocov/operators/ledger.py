@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from radiocov.functions.names import base_name, name_stamp, stamp_hour
 from radiocov.functions.sql import literal, named
 from radiocov.functions.times import hour_start
+from radiocov.partitioning import splittable
 from radiocov.schemas import LEDGER, conform
 
 TASK = ("filename", "nid")
@@ -46,7 +47,7 @@ def latest_stages(events: DataFrame) -> DataFrame:
 def apply_stages(ledger: DataFrame, stages: DataFrame) -> DataFrame:
     """The ledger with each time moved on to the latest known, so order and replays don't matter."""
     moved = {"taskbegin": "greatest(taskbegin, began)", "taskend": "greatest(taskend, ended)"}
-    return ledger.join(stages.select(*TASK, "began", "ended"), list(TASK), "left").select(
+    return ledger.join(splittable(stages), list(TASK), "left").select(
         *named(**{name: moved.get(name, name) for name in LEDGER})
     )
 

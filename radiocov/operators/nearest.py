@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from radiocov.functions.sql import named
 from radiocov.operators.geo import shifted
+from radiocov.partitioning import lookup
+from radiocov.sources.scratch import materialize
 
 # The finest tile is this many halvings of the city's extent: 6 cm of 1,000 km.
 _LEVELS = 24
@@ -42,7 +44,7 @@ def _tiles(spots: DataFrame) -> DataFrame:
         *named(west="min(x)", south="min(y)", side="greatest(max(x) - min(x), max(y) - min(y)) + 1")
     )
     return (
-        spots.join(extents, "city")
+        lookup(spots, extents, ["city"], spread_by=["lowest"])
         .selectExpr("*", f"explode(sequence(0, {_LEVELS})) AS level")
         .select(
             *spots.columns,
@@ -58,7 +60,7 @@ def _tiles(spots: DataFrame) -> DataFrame:
 def nearest_sites(sites: DataFrame) -> DataFrame:
     """Per station, ``nearest_enbid`` and ``nearest_m`` in its city; ties go to the lowest id."""
     sites = positioned(sites)
-    spots = (
+    spots = materialize(
         lowest_two(sites, "enbid", "city", "x", "y")
         .groupBy("city", "x", "y")
         .agg(*named(lowest="min(enbid)", second="nullif(max(enbid), min(enbid))"))
@@ -86,7 +88,8 @@ def nearest_sites(sites: DataFrame) -> DataFrame:
         .agg(*named(nearest="min(struct(metres, lowest))"))
         .selectExpr("enbid", "nearest.lowest AS nearest_enbid", "nearest.metres AS nearest_m")
     )
-    together = sites.join(spots.where("second IS NOT NULL"), ["city", "x", "y"]).selectExpr(
+    shared = spots.where("second IS NOT NULL")
+    together = lookup(sites, shared, ["city", "x", "y"], spread_by=["enbid"]).selectExpr(
         "enbid", "IF(enbid = lowest, second, lowest) AS nearest_enbid", "0D AS nearest_m"
     )
     return apart.union(together)

@@ -57,6 +57,15 @@ def lookup(
     return joined.selectExpr(*dict.fromkeys(facts.columns + joined.columns))
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """Prepare per-key totals for a join to rows in which one key may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and totals that
+    already lie by the join key would need none. Use this where they are too many to copy for salts.
+    """
+    return totals.repartition(*totals.columns)
+
+
 def task_count(rows: DataFrame, bytes_per_task: int) -> int:
     """How many tasks give each about ``bytes_per_task`` of the rows and leave no core idle."""
     size = estimated_bytes(rows)

@@ -103,7 +103,7 @@ def load_files(warehouse: Warehouse, files: DataFrame, as_of: datetime) -> None:
     with warehouse.update() as update, temporary_scratch(warehouse.spark) as scratch:
         new = files.join(update.read_alongside(catalog.CSV_FILES, files), "file_path", "left_anti")
         lines = scratch.keep(_checked_lines(new), partition_by=["table_name"])
-        unfit = lines.where("NOT fits").select("file_path").distinct()
+        unfit = scratch.keep(lines.where("NOT fits").select("file_path").distinct())
         accepted = lines.where("line IS NOT NULL").join(unfit, "file_path", "left_anti")
         outputs = {
             table: parse_lines(accepted.where(f"table_name = '{name}'"), name)

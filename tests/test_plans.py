@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from radiocov.partitioning import lookup
+from radiocov.partitioning import lookup, splittable
 from radiocov.plans.reporting import on_days
 from radiocov.queries import (
     counters,
@@ -140,3 +140,12 @@ def test_a_salted_lookup_shares_a_hot_key_among_tasks(spark, large_dimensions, c
     per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     [(total, largest)] = rows(per_task, "sum(count)", "max(count)")
     assert total == 40_000 and largest < total / 3
+
+
+def test_a_join_to_totals_is_split_at_its_hot_key(spark, large_dimensions, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    facts = spark.range(200_000, numPartitions=8).selectExpr("id", "IF(id % 5 = 0, id, 1) AS key")
+    joined = facts.join(splittable(facts.groupBy("key").count()), "key")
+    assert len(joined.toArrow()) == 200_000
+    assert "skew=true" in plan_of(joined)
