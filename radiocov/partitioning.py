@@ -16,9 +16,19 @@ _UNKNOWN_BYTES = 1 << 55
 _ONE_TASK_BYTES = 8 << 20
 
 
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, which starts from file sizes and is huge where it knows none."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """The optimizer's estimate. A join multiplies sizes, so only a small one is telling."""
+    return _size(rows._jdf.queryExecution().optimizedPlan())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of everything that the rows are read from."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(_size(leaves.apply(position)) for position in range(leaves.size()))
 
 
 def cores(rows: DataFrame) -> int:
@@ -49,7 +59,7 @@ def lookup(
     if size <= facts.sparkSession._jconf.autoBroadcastJoinThreshold():
         joined = facts.join(F.broadcast(dimension), list(on), how)
     else:
-        affordable = estimated_bytes(facts) // (4 * max(size, 1))
+        affordable = input_bytes(facts) // (4 * max(size, 1))
         salts = max(_MIN_SALTS, min(affordable, _shuffle_partitions(facts), _MAX_SALTS))
         salted = facts.select("*", *named(_salt=f"pmod(hash({', '.join(spread_by)}), {salts})"))
         copies = dimension.select("*", *named(_salt=f"explode(sequence(0, {salts - 1}))"))
@@ -67,8 +77,8 @@ def splittable(totals: DataFrame) -> DataFrame:
 
 
 def task_count(rows: DataFrame, bytes_per_task: int) -> int:
-    """How many tasks give each about ``bytes_per_task`` of the rows and leave no core idle."""
-    size = estimated_bytes(rows)
+    """How many tasks give each about ``bytes_per_task`` of input and leave no core idle."""
+    size = input_bytes(rows)
     is_known = size < _UNKNOWN_BYTES
     wanted = math.ceil(size / bytes_per_task) if is_known else _shuffle_partitions(rows)
     return max(cores(rows), min(wanted, _MAX_TASKS))

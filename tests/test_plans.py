@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from radiocov.partitioning import lookup, splittable
+from radiocov.partitioning import lookup, splittable, task_count
 from radiocov.plans.reporting import on_days
 from radiocov.queries import (
     counters,
@@ -149,3 +149,10 @@ def test_a_join_to_totals_is_split_at_its_hot_key(spark, large_dimensions, confi
     joined = facts.join(splittable(facts.groupBy("key").count()), "key")
     assert len(joined.toArrow()) == 200_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_join_does_not_multiply_the_number_of_tasks(spark, data_dir):
+    archives = read_table(spark, data_dir, "landed_archives")
+    ledger = read_table(spark, data_dir, "filelist")
+    apart = task_count(archives, 1000) + task_count(ledger, 1000)
+    assert task_count(archives, 1000) <= task_count(archives.join(ledger, "nid"), 1000) <= apart
