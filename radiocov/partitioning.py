@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from radiocov.functions.sql import named
 
 _MIN_SALTS, _MAX_SALTS = 16, 1024
+_MAX_HOT_KEYS = 4096
 _MAX_TASKS = 200_000
 # An estimate beyond this only means that the optimizer has none.
 _UNKNOWN_BYTES = 1 << 55
@@ -35,7 +36,7 @@ def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -55,18 +56,51 @@ def lookup(
     ``spread_by`` columns, so a retried task produces the same rows. ``how`` is an inner join or any
     kind of left join. The facts' columns come first, in their order.
     """
+    # A missing column must fail at once, not on the day when the dimension outgrows a broadcast.
+    facts.selectExpr(*spread_by)
     size = estimated_bytes(dimension)
     if size <= facts.sparkSession._jconf.autoBroadcastJoinThreshold():
         joined = facts.join(F.broadcast(dimension), list(on), how)
     else:
         affordable = input_bytes(facts) // (4 * max(size, 1))
-        salts = max(_MIN_SALTS, min(affordable, _shuffle_partitions(facts), _MAX_SALTS))
+        salts = max(_MIN_SALTS, min(affordable, shuffle_partitions(facts), _MAX_SALTS))
         salted = facts.select("*", *named(_salt=f"pmod(hash({', '.join(spread_by)}), {salts})"))
         copies = dimension.select("*", *named(_salt=f"explode(sequence(0, {salts - 1}))"))
         joined = salted.join(copies, [*on, "_salt"], how).drop("_salt")
     return joined.selectExpr(*dict.fromkeys(facts.columns + joined.columns))
 
 
+def join_hot(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    counts: DataFrame | None = None,
+    rows_per_salt: int = 64,
+) -> DataFrame:
+    """Join rows in which some keys are hot to a table that is too large to broadcast or to copy.
+
+    Only the most frequent keys are salted, each in proportion to its rows, and their number is
+    fixed, so that their list can be broadcast. Any other key holds a negligible share of the rows.
+    ``counts`` has each key's ``count``, and saves a pass over the rows. ``spread_by`` and ``how``
+    are as in :func:`lookup`.
+    """
+    keys = list(on)
+    counts = rows.groupBy(keys).count() if counts is None else counts
+    hottest = counts.where(f"count > {rows_per_salt}").orderBy(F.desc("count"), *keys)
+    salts = f"int(least(ceil(count / {rows_per_salt}), {shuffle_partitions(rows)}))"
+    hot = F.broadcast(hottest.limit(_MAX_HOT_KEYS).select(*keys, *named(_salts=salts)))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(hot, keys, "left").select("*", *named(_salt=salt)).drop("_salts")
+
+    spread = salted(rows, f"pmod(hash({', '.join(spread_by)}), coalesce(_salts, 1))")
+    copies = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def splittable(totals: DataFrame) -> DataFrame:
     """Prepare per-key totals for a join to rows in which one key may be hot.
 
@@ -80,7 +114,7 @@ def task_count(rows: DataFrame, bytes_per_task: int) -> int:
     """How many tasks give each about ``bytes_per_task`` of input and leave no core idle."""
     size = input_bytes(rows)
     is_known = size < _UNKNOWN_BYTES
-    wanted = math.ceil(size / bytes_per_task) if is_known else _shuffle_partitions(rows)
+    wanted = math.ceil(size / bytes_per_task) if is_known else shuffle_partitions(rows)
     return max(cores(rows), min(wanted, _MAX_TASKS))
 
 
