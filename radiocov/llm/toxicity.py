@@ -1,13 +1,14 @@
 """Toxicity scores from a factorization machine over hashed terms (Rendle, 2010).
 
-Each term has a weight and a short vector. A text's log-odds are the weights of its distinct terms
-plus the dot product of every two of their vectors. So an insult together with the mention of a
-group can count for more than either alone, which no sum of weights can express.
+Each term has a weight and a short vector. A text's log-odds are the weights of its terms plus the
+dot product of every two of their vectors. So an insult together with the mention of a group can
+count for more than both apart, which no sum of weights can express.
 """
 
 import string
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from radiocov.functions.sql import literal, named
 from radiocov.llm.arrays import (
     WHITESPACE,
     as_lists,
+    as_structs,
     hash_spans,
     mix,
     rows_of,
@@ -30,7 +32,7 @@ from radiocov.llm.training import labelled_sample, minimise
 from radiocov.sources.scratch import temporary_scratch
 
 _SEPARATORS = WHITESPACE + string.punctuation.encode()
-_STEM_BYTES = 5
+_STEM_BYTES = (5, 7)
 # Wide enough that even a very long text is unlikely to hit a toxic term by collision.
 _TERM_BITS = 48
 _FILTER_SLOTS = 1 << 20
@@ -38,23 +40,34 @@ _FILTER_SLOTS = 1 << 20
 _PRIOR_LOG_ODDS = -3.0
 # The likelihood-ratio statistic that chance exceeds for one term in a hundred.
 _MIN_EVIDENCE = 6.63
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.5, 2.0
+# The standard score that chance exceeds for one pair of terms in some hundred millions.
+_MIN_PAIR_SCORE = 6.0
+_WEIGHT_PENALTY, _FACTOR_PENALTY = 4.0, 10.0
+_ROWS_AT_ONCE = 1024
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of every word, and of every stem, which inflected forms have in common."""
+    """The row and hash of every word, and of its stems, which inflected forms have in common."""
     words = split_words(pc.utf8_lower(texts), _SEPARATORS)
-    rows = rows_of(words.bounds)
-    has_stem = words.lengths >= _STEM_BYTES
-    starts = words.starts[has_stem]
-    stems = mix(hash_spans(words.data, starts, np.full_like(starts, _STEM_BYTES)))
-    hashes = np.concatenate((words.hashes(), stems)) >> (64 - _TERM_BITS)
-    return np.concatenate((rows, rows[has_stem])), hashes.view(np.int64)
+    rows, hashes = [rows_of(words.bounds)], [words.hashes()]
+    for length in _STEM_BYTES:
+        longer = np.flatnonzero(words.lengths >= length)
+        rows.append(rows[0][longer])
+        hashes.append(mix(hash_spans(words.data, words.starts[longer], np.full_like(longer, length))))
+    return np.concatenate(rows), (np.concatenate(hashes) >> (64 - _TERM_BITS)).view(np.int64)
 
 
-def _distinct_per_row(rows: np.ndarray, values: np.ndarray, count: int) -> pa.ListArray:
-    rows, values, _ = tally(rows, values, _TERM_BITS)
-    return as_lists(values.view(np.int64), rows.searchsorted(np.arange(count + 1)))
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+class _Uses(NamedTuple):
+    """A sparse matrix of ``count`` texts by known terms, in the order of the texts."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    amounts: np.ndarray
+    count: int
 
 
 @dataclass(frozen=True, eq=False)
@@ -67,14 +80,15 @@ class Terms:
     def _filter(self) -> np.ndarray:
         return np.bincount(self.hashes % _FILTER_SLOTS, minlength=_FILTER_SLOTS) > 0
 
-    def find(self, texts: pa.Array) -> pa.ListArray:
-        """For each text, the positions of the known terms that occur in it."""
+    def find(self, texts: pa.Array) -> _Uses:
+        """The known terms of each text. One use has the amount 1, and very many nearly 3."""
         rows, hashes = _hashed_terms(texts)
         likely = self._filter[hashes & (_FILTER_SLOTS - 1)]
         rows, hashes = rows[likely], hashes[likely]
         positions = np.minimum(self.hashes.searchsorted(hashes), len(self.hashes) - 1)
         known = self.hashes[positions] == hashes
-        return _distinct_per_row(rows[known], positions[known], len(texts))
+        rows, terms, counts = tally(rows[known], positions[known], _TERM_BITS)
+        return _Uses(rows, terms.view(np.int64), 3 * counts / (counts + 2), len(texts))
 
 
 @dataclass(frozen=True, eq=False)
@@ -86,84 +100,97 @@ class ToxicityModel:
     weights: np.ndarray
     factors: np.ndarray
 
-    def log_odds(self, rows: np.ndarray, found: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-        """The log-odds of ``count`` texts, and the sums of their terms' vectors."""
-        sums = np.array([np.bincount(rows, factor[found], count) for factor in self.factors])
-        alone = self.weights - (self.factors**2).sum(axis=0) / 2
-        return self.bias + np.bincount(rows, alone[found], count) + (sums**2).sum(axis=0) / 2, sums
+    def log_odds(self, uses: _Uses) -> tuple[np.ndarray, np.ndarray]:
+        """The log-odds of some texts, and the sums of their terms' vectors."""
+        rows, terms, amounts, count = uses
+        sums = np.array([np.bincount(rows, own[terms] * amounts, count) for own in self.factors])
+        with_itself = (self.factors**2).sum(axis=0)[terms] * amounts**2
+        alone = np.bincount(rows, self.weights[terms] * amounts - with_itself / 2, count)
+        return self.bias + alone + (sums**2).sum(axis=0) / 2, sums
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return _probability(self.log_odds(*_occurrences(self.terms.find(texts)))[0])
-
-
-def _occurrences(found: pa.ListArray) -> tuple[np.ndarray, np.ndarray, int]:
-    return found.value_parent_indices().to_numpy(), found.flatten().to_numpy(), len(found)
-
-
-def _probability(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+        return _probability(self.log_odds(self.terms.find(texts))[0])
 
 
-def _telling_terms(sample: DataFrame, examples: int, toxic: int, limit: int) -> Terms:
-    """The terms whose presence depends most on the label, by a likelihood-ratio test."""
-    if not 0 < toxic < examples:
-        return Terms(np.empty(0, np.int64))
+def _term_statistics(sample: DataFrame, examples: int, toxic: int) -> DataFrame:
+    """Each term's number of ``texts``, its ``lift`` in log-odds, and the ``evidence`` for that."""
 
     def distinct_terms(texts: pa.Array) -> list:
-        return [_distinct_per_row(*_hashed_terms(texts), len(texts))]
+        rows, terms, _ = tally(*_hashed_terms(texts), _TERM_BITS)
+        return [as_lists(terms.view(np.int64), rows.searchsorted(np.arange(len(texts) + 1)))]
 
     def cell(seen: str, among: str, rate: float) -> str:
         return f"IF({seen} > 0, ({seen}) * ln(({seen}) / (({among}) * {literal(rate)})), 0)"
 
-    rate, without = toxic / examples, f"{examples} - texts"
+    rate, without = (toxic + 0.5) / (examples + 1), f"{examples} - texts"
     cells = (
         cell("hits", "texts", rate),
         cell("texts - hits", "texts", 1 - rate),
         cell(f"{toxic} - hits", without, rate),
         cell(f"{without} - {toxic} + hits", without, 1 - rate),
     )
-    best = (
+    lift = f"log1p(hits / {literal(rate)}) - log1p((texts - hits) / {literal(1 - rate)})"
+    return (
         with_computed(sample, distinct_terms, "terms array<bigint>", "text")
         .selectExpr("explode(terms) AS term", "label")
         .groupBy("term")
         .agg(*named(texts="count(*)", hits="sum(label)"))
-        .select("*", *named(evidence=f"2 * ({' + '.join(cells)})"))
-        .where(f"texts > 1 AND evidence >= {_MIN_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "term")
-        .limit(limit)
+        .where("texts > 1")
+        .select("term", "texts", *named(lift=lift, evidence=f"2 * ({' + '.join(cells)})"))
     )
-    return Terms(np.array(sorted(row.term for row in best.collect()), np.int64))
 
 
-def _fit(terms: Terms, found: pa.ListArray, labels: np.ndarray, rank: int) -> ToxicityModel:
-    """Minimise the log loss, with a smoothed absolute penalty that keeps most weights near zero."""
-    rows, positions, count = _occurrences(found)
-    size = len(terms.hashes)
+def _fit(
+    terms: Terms, uses: _Uses, labels: np.ndarray, lifts: np.ndarray, active: np.ndarray, rank: int
+) -> ToxicityModel:
+    """Minimise the log loss over the ``active`` terms.
+
+    A smoothed absolute penalty keeps most weights near zero, the more so the less a term's lift is.
+    """
+    uses = _Uses(*(values[active[uses.terms]] for values in uses[:3]), uses.count)
+    size, penalties = len(active), _WEIGHT_PENALTY / (lifts**2 + 0.2)
 
     def model_at(point: np.ndarray) -> ToxicityModel:
         factors = point[1 + size :].reshape(rank, size)
         return ToxicityModel(terms, point[0], point[1 : 1 + size], factors)
 
+    def by_term(per_text: np.ndarray, power: int = 1) -> np.ndarray:
+        return np.bincount(uses.terms, per_text[uses.rows] * uses.amounts**power, size)
+
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         model = model_at(point)
-        log_odds, sums = model.log_odds(rows, positions, count)
+        log_odds, sums = model.log_odds(uses)
         errors = _probability(log_odds) - labels
         magnitudes = np.hypot(model.weights, 0.1)
         drift = model.bias - _PRIOR_LOG_ODDS
         loss = (np.logaddexp(0, log_odds) - labels * log_odds).sum() + drift**2 / 2
-        loss += _WEIGHT_PENALTY * magnitudes.sum() + _FACTOR_PENALTY * (model.factors**2).sum() / 2
+        loss += penalties @ magnitudes + _FACTOR_PENALTY * (model.factors**2).sum() / 2
 
-        term_errors = np.bincount(positions, errors[rows], size)
-        by_weight = term_errors + _WEIGHT_PENALTY * model.weights / magnitudes
-        pulls = np.array([np.bincount(positions, (errors * total)[rows], size) for total in sums])
-        by_factor = pulls + (_FACTOR_PENALTY - term_errors) * model.factors
+        by_weight = by_term(errors) + penalties * model.weights / magnitudes
+        pulls = np.array([by_term(errors * total) for total in sums])
+        by_factor = pulls + (_FACTOR_PENALTY - by_term(errors, 2)) * model.factors
         return loss, np.concatenate(([errors.sum() + drift], by_weight, by_factor.ravel()))
 
-    vectors = np.random.default_rng(0).normal(0, 0.01, rank * size)
-    start = np.concatenate(([_PRIOR_LOG_ODDS], np.zeros(size), vectors))
+    vectors = np.random.default_rng(0).normal(0, 0.05, (rank, size)) * active
+    start = np.concatenate(([_PRIOR_LOG_ODDS], np.zeros(size), vectors.ravel()))
     return model_at(minimise(objective, start, steps=200))
 
 
+def _interacting(uses: _Uses, errors: np.ndarray, size: int) -> np.ndarray:
+    """Which terms explain a model's errors together with some other term, by a score test."""
+    shares = np.bincount(uses.terms, minlength=size) / max(uses.count, 1)
+    scores, variances = np.zeros((2, size, size), np.float32)
+    for first in range(0, uses.count, _ROWS_AT_ONCE):
+        part = errors[first : first + _ROWS_AT_ONCE].astype(np.float32)
+        held = slice(*uses.rows.searchsorted((first, first + _ROWS_AT_ONCE)))
+        centred = np.tile(-shares.astype(np.float32), (len(part), 1))
+        centred[uses.rows[held] - first, uses.terms[held]] += 1
+        scores += (centred.T * part) @ centred
+        variances += (centred.T * part) ** 2 @ centred**2
+    np.fill_diagonal(scores, 0)
+    return (scores**2 > _MIN_PAIR_SCORE**2 * variances).any(axis=1)
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -171,16 +198,18 @@ def train_toxicity(
     label_col: str = "toxic",
     max_examples: int = 30_000,
     max_terms: int = 1024,
+    common_terms: int = 256,
     rank: int = 4,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Fit a model to the whole texts of at most ``max_examples`` labelled documents.
 
-    Spark hashes and screens their terms. The fit sees only which of the ``max_terms`` most telling
-    ones each example has, so its input is bounded however long the texts are. ``rank`` is the
-    length of a term's vector. Null labels are ignored and repeated ones vote. Without any example,
-    the model gives every text the same low score.
+    Spark hashes their terms and picks the ``max_terms`` that tell most about the label. The fit sees
+    only those, so its input is bounded however long the texts are. The ``common_terms`` most frequent
+    ones join them if they matter in pairs, though not alone. ``rank`` is the length of a term's
+    vector. Null labels are ignored and repeated ones vote. Without any example, the model gives every
+    text the same low score.
     """
     with temporary_scratch(docs.sparkSession) as scratch:
         sample, seen = scratch.keep_and_measure(
@@ -188,10 +217,29 @@ def train_toxicity(
             examples="count(*)",
             toxic="count_if(label = 1)",
         )
-        terms = _telling_terms(sample, seen["examples"], seen["toxic"], max_terms)
-        found = with_computed(sample, lambda t: [terms.find(t)], "found array<bigint>", "text")
-        examples = found.select("id", "label", "found").toArrow().sort_by("id")
-    return _fit(terms, examples["found"].combine_chunks(), examples["label"].to_numpy(), rank)
+        statistics = scratch.keep(_term_statistics(sample, **seen))
+        telling = statistics.where(f"evidence >= {_MIN_EVIDENCE}").orderBy(F.desc("evidence"), "term")
+        common = statistics.orderBy(F.desc("texts"), "term").limit(common_terms)
+        chosen = telling.limit(max_terms).union(common).distinct().toArrow().sort_by("term")
+        terms = Terms(chosen["term"].to_numpy())
+
+        def find(texts: pa.Array) -> list:
+            uses = terms.find(texts)
+            bounds = uses.rows.searchsorted(np.arange(len(texts) + 1))
+            return [as_lists(as_structs(term=uses.terms, amount=uses.amounts), bounds)]
+
+        found = with_computed(sample, find, "uses array<struct<term bigint, amount double>>", "text")
+        examples = found.select("id", "label", "uses").toArrow().sort_by("id")
+
+    lists, truth = examples["uses"].combine_chunks(), examples["label"].to_numpy()
+    columns = (lists.value_parent_indices(), *lists.flatten().flatten())
+    uses = _Uses(*(values.to_numpy() for values in columns), len(lists))
+    lifts, active = chosen["lift"].to_numpy(), chosen["evidence"].to_numpy() >= _MIN_EVIDENCE
+    model = _fit(terms, uses, truth, lifts, active, rank)
+    partners = _interacting(uses, _probability(model.log_odds(uses)[0]) - truth, len(active))
+    if (partners & ~active).any():
+        model = _fit(terms, uses, truth, lifts, active | partners, rank)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
@@ -200,6 +248,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     Null and empty texts get the score of a text without known terms. Equal texts score equally,
     and every row stays, repeated ones too.
     """
-    return with_computed(
-        docs, lambda texts: [model.score(texts)], "toxicity double", string_column(text_col)
-    )
+    text = F.make_valid_utf8(string_column(text_col))
+    return with_computed(docs, lambda texts: [model.score(texts)], "toxicity double", text)

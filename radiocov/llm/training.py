@@ -30,7 +30,7 @@ def labelled_sample(
         docs.select(id_column(id_col).alias("id"), string_column(text_col).alias("text"))
         .join(F.broadcast(chosen), "id")
         .groupBy("id", "label")
-        .agg(F.min("text").alias("text"))
+        .agg(F.make_valid_utf8(F.min("text")).alias("text"))
     )
 
 
