@@ -41,7 +41,7 @@ _DESCRIBING_WORDS = frozenset(
     "count dir endpoint env field file header id label length name path prompt type url".split()
 )
 _PLACEHOLDER = re.compile(
-    r"(.)\1*+|<[^>]*>|null|none|true|false|changeme|redacted|(your|example|dummy)[\w -]*",
+    r"(.)\1{2,}+|<[^>]*>|null|none|true|false|changeme|redacted|(your|example|dummy)[\w -]*",
     re.IGNORECASE,
 )
 
@@ -59,13 +59,13 @@ _TOKEN = re.compile(
 )
 _OPERAND = re.compile(
     rf"""[ \t]*+(?:\(\s*+)?(?:{_STRING}
-      | (?P<bare>(?:\$\{{[^\s{{}}]*+\}}|[^\s"'`,;(){{}}\[\]])++)(?![(\[]))""",
+      | (?P<bare>(?:\$\{{[^\s{{}}]*+\}}|[^\s"'`,;(){{}}\[\]])++)(?P<call>[(\[])?)""",
     re.VERBOSE,
 )
 _IDENTIFIER = re.compile(r"[ \t]*+\$?([\w.]++)(?![^\s+,;)}])")
-_CONCATENATION = re.compile(r"""[ \t]*+(?:\+|\.\.?(?=\s)|\|\|)\s*+|[ \t]*+(?=["'])""")
+_CONCATENATION = re.compile(r"""\s*+(?:\+|\.\.?(?=\s)|\|\|)\s*+|[ \t]*+(?=["'])""")
 _INTERPOLATION = re.compile(r"\$?\{\{? ?([\w.]++) ?\}\}?|\$(\w++)")
-_OPERATOR_AHEAD = re.compile(r"[ \t]*+[:=]")
+_NEXT_TARGET = re.compile(rf"""[ \t]*+["']?{_NAME}["']?(?:[ \t]++=(?!=)|=["']|:\s)""")
 _SETTING = re.compile(
     r"""(?<![\w-])(?P<name>[\w-]++)=(?P<value>[^\s;&"']++)|://[^\s:/@]*+:(?P<login>[^\s/@]++)@"""
 )
@@ -146,17 +146,17 @@ class _Lexer:
         """The values that are concatenated from here on, where they end, and their spans."""
         text, parts, spans = self._text, [], []
         start = position
-        while True:
+        while not _NEXT_TARGET.match(text, start):
             name = _IDENTIFIER.match(text, start)
             if name and name[1] in self._constants:
                 parts.append(self._constants[name[1]])
                 position = name.end()
-            elif (operand := _OPERAND.match(text, start)) and not (operand["bare"] and parts):
-                if _OPERATOR_AHEAD.match(text, operand.end()) or operand[0].endswith(":"):
+            elif operand := _OPERAND.match(text, start):
+                position = operand.end()
+                if operand["call"] or (operand["bare"] and parts):
                     break
                 spans.append(operand.span("bare" if operand["bare"] else "quoted"))
                 parts += self._interpolated(*spans[-1])
-                position = operand.end()
             else:
                 break
             if not (more := _CONCATENATION.match(text, position)):
