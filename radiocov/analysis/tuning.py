@@ -18,32 +18,23 @@ def cell_changes(samples: DataFrame, within_seconds: int = 30) -> DataFrame:
     A change is two consecutive samples of a connection in different cells, at most
     ``within_seconds`` apart. It is a ``ping_pong`` if it undoes the change just before it.
 
-    Samples are reduced to one per second, and sorted in stretches of an hour that each start with a
-    copy of the seconds before. So no task sorts a whole connection, however long or busy that is.
+    A redelivered sample counts once. Samples are ordered by time and then by id, in stretches of an
+    hour that each start with a copy of the seconds before, so no task sorts a whole connection.
     """
-    reach = f"floor((second + {2 * within_seconds}) / {_STRETCH_SECONDS})"
-    own_stretch = f"floor(second / {_STRETCH_SECONDS})"
-
-    def before(column: str, steps: int) -> str:
-        return f"lag({column}, {steps}) OVER (PARTITION BY enbid, ue_id, stretch ORDER BY second)"
-
+    reach = f"floor(({_SECOND} + {2 * within_seconds}) / {_STRETCH_SECONDS})"
+    own_stretch = f"floor({_SECOND} / {_STRETCH_SECONDS})"
+    in_order = "OVER (PARTITION BY enbid, ue_id, stretch ORDER BY ts, sample_id)"
+    is_close = f"ts <= lag(ts) {in_order} + INTERVAL {within_seconds} SECONDS"
     return (
         samples.where("ue_id IS NOT NULL")
-        .groupBy("enbid", "ue_id", *named(second=f"bigint({_SECOND})"))
-        .agg(*named(to_eci="min(eci)"))
-        .selectExpr("*", f"explode(sequence({own_stretch}, {reach})) AS stretch")
-        .select(
-            "*",
-            *named(
-                from_eci=before("to_eci", 1),
-                pause=f"second - {before('second', 1)}",
-                returns=f"""{before("to_eci", 2)} = to_eci
-                    AND {before("second", 1)} - {before("second", 2)} <= {within_seconds}""",
-            ),
-        )
-        .where(f"stretch = {own_stretch} AND from_eci != to_eci AND pause <= {within_seconds}")
+        .groupBy("enbid", "ue_id", "ts", *named(to_eci="eci"))
+        .agg(*named(sample_id="min(sample_id)"))
+        .selectExpr("*", f"explode(sequence(bigint({own_stretch}), bigint({reach}))) AS stretch")
+        .select("*", *named(from_eci=f"IF({is_close}, lag(to_eci) {in_order}, NULL)"))
+        .select("*", *named(came_from=f"lag(from_eci) {in_order}"))
+        .where(f"stretch = {own_stretch} AND from_eci != to_eci")
         .groupBy("enbid", "from_eci", "to_eci")
-        .agg(*named(changes="count(*)", ping_pongs="count_if(returns)"))
+        .agg(*named(changes="count(*)", ping_pongs="count_if(came_from = to_eci)"))
     )
 
 
@@ -84,20 +75,19 @@ def antenna_bearing_audit(
 
     ``deviation_deg`` is their circular mean, clockwise, and ``focus`` runs from 0 (all around) to 1
     (one direction). Focused traffic far off the axis points to a turned antenna or crossed feeders.
+    Cells with fewer than ``min_samples`` angles are flagged as ``low_evidence``.
     """
     right, ahead = (f"avg({function}(radians(ltescaoa / 2)))" for function in ("sin", "cos"))
-    finding = f"""CASE WHEN focus < 0.5 THEN 'diffuse'
+    finding = f"""CASE WHEN samples = 0 THEN 'unknown' WHEN focus < 0.5 THEN 'diffuse'
                        WHEN abs(deviation_deg) > {tolerance_deg} THEN 'off_axis' ELSE 'ok' END"""
     return (
-        samples.where("ltescaoa IS NOT NULL")
-        .groupBy("eci")
+        samples.groupBy("eci")
         .agg(
             *named(
-                samples="count(*)",
+                samples="count(ltescaoa)",
                 deviation_deg=f"degrees(atan2({right}, {ahead}))",
                 focus=f"hypot({right}, {ahead})",
             )
         )
-        .where(f"samples >= {min_samples}")
-        .select("*", *named(finding=finding))
+        .select("*", *named(finding=finding, low_evidence=f"samples < {min_samples}"))
     )

@@ -7,18 +7,63 @@ from radiocov.functions.radio import dbm, entries, operator_of
 from radiocov.functions.sql import literal, named
 from radiocov.operators.geo import SQUARE, offsets_within, shifted
 from radiocov.schemas import NEIGHBOUR_ID
+from radiocov.sources.scratch import materialize
 
 # A square with this many samples counts half as much as a thoroughly measured one.
 _HALF_TRUST_SAMPLES = 3
+# What is estimated for a square, with its decimal places.
+_ESTIMATES = {"estimated_dbm": 4, "estimated_coverage_rate": 6}
 
 
 def fill_coverage_map(measured: DataFrame, radius: float = 3) -> DataFrame:
-    """Estimate the level of each empty square within ``radius`` squares of a measured one.
+    """Estimate the level of each empty square that is near a measured one, or enclosed by them.
 
-    ``measured`` comes from ``square_totals``. The estimate is the mean of the measured squares
-    around, weighted by the inverse cube of their distance and by how well they are measured.
-    ``source_squares``, ``nearest_squares`` and ``spread_db`` tell how far it can be trusted.
+    ``measured`` comes from ``square_totals``. Within ``radius`` squares, the estimate is the mean
+    of the measured squares around, weighted by the inverse cube of their distance and by how well
+    they are measured. ``source_squares``, ``nearest_squares`` and ``spread_db`` tell how far it can
+    be trusted. The inside of a wider hole is interpolated from its rim, and flagged as
+    ``low_evidence``.
     """
+    measured = materialize(measured.where("grid_x IS NOT NULL AND grid_y IS NOT NULL"))
+    near = materialize(_near_estimates(measured, radius))
+    observed = measured.selectExpr(*SQUARE, "level_sum / samples", "1 - weak_samples / samples")
+    inside = _enclosed_estimates(near.select(*SQUARE, *_ESTIMATES).union(observed))
+    filled = near.unionByName(inside, allowMissingColumns=True)
+    return filled.select("*", *named(low_evidence="source_squares = 0"))
+
+
+def _enclosed_estimates(known: DataFrame) -> DataFrame:
+    """The squares that lie between known ones both in their row and in their column.
+
+    Each is the mean of those four, weighted by the inverse of their distance.
+    """
+
+    def gaps(along: str, across: str) -> DataFrame:
+        rim = f"struct({along} AS at, {', '.join(_ESTIMATES)})"
+        following = f"lead({rim}) OVER (PARTITION BY city, {across} ORDER BY {along})"
+        return (
+            known.select("city", across, *named(before=rim, after=following))
+            .where("after.at - before.at > 1")
+            .selectExpr("*", f"explode(sequence(before.at + 1, after.at - 1)) AS {along}")
+            .selectExpr(*SQUARE, "inline(array(before, after))")
+            .select("*", *named(weight=f"1 / abs(at - {along})"))
+        )
+
+    means = {
+        name: f"round(sum(weight * {name}) / sum(weight), {digits})"
+        for name, digits in _ESTIMATES.items()
+    }
+    return (
+        gaps("grid_x", "grid_y")
+        .union(gaps("grid_y", "grid_x"))
+        .groupBy(*SQUARE)
+        .agg(*named(**means, sides="count(*)"))
+        .where("sides = 4")
+        .select(*SQUARE, *_ESTIMATES, *named(source_squares="0L", source_samples="0L"))
+    )
+
+
+def _near_estimates(measured: DataFrame, radius: float) -> DataFrame:
     weight = f"try_divide(samples / (samples + {_HALF_TRUST_SAMPLES}), pow(apart, 3))"
 
     def mean(value: str) -> str:
@@ -26,7 +71,7 @@ def fill_coverage_map(measured: DataFrame, radius: float = 3) -> DataFrame:
 
     variance = f"{mean('level * level')} - pow({mean('level')}, 2)"
     return (
-        shifted(measured.where("grid_x IS NOT NULL AND grid_y IS NOT NULL"), offsets_within(radius))
+        shifted(measured, offsets_within(radius))
         .selectExpr("*", "hypot(dx, dy) AS apart", "level_sum / samples AS level")
         .select("*", *named(weight=weight))
         .groupBy(*SQUARE)
@@ -56,7 +101,8 @@ def rival_sites(
     summed into tiles, and every tile that outweighs the eight around it marks one cell. That cell
     is put at the centre of the sightings in those nine tiles, weighted by received amplitude.
     ``spread_m`` is their weighted distance from it, a rough radius of uncertainty. A cell heard
-    from one side only is drawn toward that side.
+    from one side only is drawn toward that side. One with fewer than ``min_sightings`` is flagged
+    as ``low_evidence``.
     """
     cell = ["city", "rival", *NEIGHBOUR_ID]
     tile = {f"tile_{axis}": f"floor({axis} / {literal(tile_m)})" for axis in "xy"}
@@ -93,6 +139,7 @@ def rival_sites(
                 is_peak="max_by(dx = 0 AND dy = 0, struct(round(weight, 3), dx, dy))",
             )
         )
-        .where(f"is_peak AND sightings >= {min_sightings}")
+        .where("is_peak")
+        .select("*", *named(low_evidence=f"sightings < {min_sightings}"))
         .drop("is_peak", *tile)
     )

@@ -3,15 +3,15 @@
 from radiocov.queries.counters_sql import ENTRIES
 
 CELL_CHANGES = """
-WITH seconds AS (
-    SELECT enbid, ue_id, floor(epoch(ts)) AS moment, min(eci) AS to_eci
-    FROM ue_samples WHERE ue_id IS NOT NULL GROUP BY ALL),
-steps AS (
-    SELECT *, if(moment - lag(moment) OVER w <= 30, lag(to_eci) OVER w, NULL) AS from_eci
-    FROM seconds WINDOW w AS (PARTITION BY enbid, ue_id ORDER BY moment))
+WITH steps AS (
+    SELECT sample_id, enbid, ue_id, ts, eci AS to_eci,
+           if(ts - lag(ts) OVER w <= INTERVAL 30 SECONDS, lag(eci) OVER w, NULL) AS from_eci
+    FROM (SELECT enbid, ue_id, ts, eci, min(sample_id) AS sample_id
+          FROM ue_samples WHERE ue_id IS NOT NULL GROUP BY ALL)
+    WINDOW w AS (PARTITION BY enbid, ue_id ORDER BY ts, sample_id))
 SELECT enbid, from_eci, to_eci, count(*) AS changes,
        count(*) FILTER (came_from = to_eci) AS ping_pongs
-FROM (SELECT *, lag(from_eci) OVER (PARTITION BY enbid, ue_id ORDER BY moment) AS came_from
+FROM (SELECT *, lag(from_eci) OVER (PARTITION BY enbid, ue_id ORDER BY ts, sample_id) AS came_from
       FROM steps)
 WHERE from_eci != to_eci GROUP BY ALL"""
 
@@ -30,8 +30,9 @@ WHERE ltescrsrp - 141 < -110 GROUP BY ALL"""
 
 ANTENNA_BEARING_AUDIT = """
 SELECT eci, samples, degrees(atan2(x, y)) AS deviation_deg, sqrt(x * x + y * y) / samples AS focus,
-       if(focus < 0.5, 'diffuse', if(abs(deviation_deg) > 30, 'off_axis', 'ok')) AS finding
+       CASE WHEN focus IS NULL THEN 'unknown' WHEN focus < 0.5 THEN 'diffuse'
+            WHEN abs(deviation_deg) > 30 THEN 'off_axis' ELSE 'ok' END AS finding,
+       samples < 30 AS low_evidence
 FROM (SELECT eci, count(ltescaoa) AS samples, sum(sin(pi() * ltescaoa / 360)) AS x,
              sum(cos(pi() * ltescaoa / 360)) AS y
-      FROM ue_samples GROUP BY eci)
-WHERE samples >= 30"""
+      FROM ue_samples GROUP BY eci)"""

@@ -95,6 +95,18 @@ def test_cell_changes_are_counted_once_across_the_hour(spark):
     assert rows(result.drop("enbid")) == [(1, 2, 1, 0), (2, 1, 1, 1)]
 
 
+def test_a_ping_pong_within_one_second_is_seen(spark):
+    visits = {100: 1, 400: 2, 700: 1}
+    given = [sample(ts=START + timedelta(milliseconds=at), eci=eci) for at, eci in visits.items()]
+    assert rows(tuning.cell_changes(samples(*given)).drop("enbid")) == [(1, 2, 1, 0), (2, 1, 1, 1)]
+
+
+def test_cells_with_few_angles_or_none_are_flagged(spark):
+    audit = tuning.antenna_bearing_audit(samples(sample(eci=1, ltescaoa=2), sample(eci=2)))
+    expected = [(0, "unknown", True), (1, "ok", True)]
+    assert rows(audit, "samples", "finding", "low_evidence") == expected
+
+
 def test_bearings_are_averaged_around_the_circle(spark):
     angles = {1: (700, 40), 2: (230, 250), 3: (0, 350)}
     given = samples(*(sample(eci=eci, ltescaoa=a) for eci, pair in angles.items() for a in pair))

@@ -196,3 +196,19 @@ def test_two_rival_cells_that_share_a_pci_are_found_apart(spark):
     found = rows(maps.rival_sites(frame(layout, sightings)), "x", "y", "rival", "ltencpci")
     assert [row[2:] for row in found] == [("chun", 7)] * 2
     assert all(math.dist(row[:2], mast) < 60 for row, mast in zip(found, masts, strict=True))
+
+
+def test_a_rarely_heard_rival_is_flagged(spark):
+    heard = samples(sample(-90, entry(CHUN, -95))).selectExpr("*", "'North' city", "5D x", "7D y")
+    assert rows(maps.rival_sites(heard), "x", "y", "low_evidence") == [(5, 7, True)]
+
+
+def test_a_wide_enclosed_hole_is_filled_and_flagged(spark):
+    block = [(x, y) for x in range(21) for y in range(21)]
+    rim = [("North", x, y, 1, 0, -100 + x) for x, y in block if {x, y} & {0, 20}]
+    layout = "city string, grid_x int, grid_y int, samples long, weak_samples long, level_sum long"
+    estimates = maps.fill_coverage_map(frame(layout, rim)).collect()
+    filled = {(row.grid_x, row.grid_y): row for row in estimates}
+    assert len(filled.keys() & set(block)) == 19 * 19 and (30, 10) not in filled
+    assert (filled[10, 10].estimated_dbm, filled[10, 10].low_evidence) == (-90, True)
+    assert not filled[1, 1].low_evidence
