@@ -9,6 +9,7 @@ from radiocov.config import (
     CELLS_PER_STATION,
     CLEAR_LEAD,
     CLOSE_GAP_DB,
+    OPERATORS,
     OVERLAP_NEIGHBOURS,
     RANGE_STEP_M,
     RIVALS,
@@ -52,17 +53,15 @@ def operator_of(carrier: str, plan: CarrierPlan) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def _in_set(carrier: str, carriers: tuple[int, ...]) -> str:
-    """Membership for use in lambdas, which are interpreted, and where a short ``IN`` is slow.
-
-    Spark hashes the list only beyond ten values, so it is padded with impossible carrier numbers.
-    """
-    padding = (position - 2**31 for position in range(len(carriers), 11))
-    return one_of(carrier, (*carriers, *padding))
+def operator_levels(plan: CarrierPlan) -> str:
+    """A sample's neighbour entries in their order, each as its ``operator`` and ``ltencrsrp``."""
+    pairs = (f"{carrier}, {number}" for number, owned in enumerate(plan) for carrier in owned)
+    operator = f"CAST(map({', '.join(pairs)}) AS map<int, int>)[entry.ltencearfcn]"
+    return f"transform({CARRIER_LEVELS}, entry -> struct({operator} AS operator, entry.ltencrsrp))"
 
 
 def best_level(operator: str, heard: str, rules: Rules) -> str:
-    """An operator's strongest level in dBm, from ``heard``, a column of ``CARRIER_LEVELS``.
+    """An operator's strongest level in dBm, from ``heard``, a column of ``operator_levels``.
 
     The serving cell counts for the own network. Under the established rules, a missing own level
     makes the own result unknown, and a missing rival level discards that rival's earlier entries.
@@ -72,7 +71,7 @@ def best_level(operator: str, heard: str, rules: Rules) -> str:
     if not rules.corrected:
         lost = "entry.ltencrsrp IS NULL OR best IS NULL" if is_own else "entry.ltencrsrp IS NULL"
         step = f"IF({lost}, NULL, {step})"
-    on_carrier = _in_set("entry.ltencearfcn", getattr(rules.carriers, operator))
+    on_carrier = f"entry.operator = {OPERATORS.index(operator)}"
     start = "ltescrsrp" if is_own else "int(NULL)"
     return dbm(f"aggregate({heard}, {start}, (best, entry) -> IF({on_carrier}, {step}, best))")
 

@@ -22,7 +22,6 @@ from radiocov.config import (
 )
 from radiocov.functions.carrier_sets import carrier_set_text
 from radiocov.functions.radio import (
-    CARRIER_LEVELS,
     IS_WEAK,
     SERVING_DBM,
     best_level,
@@ -30,6 +29,7 @@ from radiocov.functions.radio import (
     entries,
     gap_base,
     is_overlapped,
+    operator_levels,
     operator_of,
     tally,
 )
@@ -100,12 +100,15 @@ def neighbour_counters(
 def with_best_levels(samples: DataFrame, **rules_by_suffix: Rules) -> DataFrame:
     """Add ``own_<suffix>``, ``chun_<suffix>`` and ``chte_<suffix>`` for each given set of rules."""
     levels = {
-        f"{label}_{suffix}": best_level(operator, "heard", rules)
+        f"{label}_{suffix}": best_level(operator, f"heard_{suffix}", rules)
         for suffix, rules in rules_by_suffix.items()
         for label, operator in zip(("own", *RIVALS), OPERATORS, strict=True)
     }
-    heard = samples.select("*", *named(heard=CARRIER_LEVELS))
-    return heard.select("*", *named(**levels)).drop("heard")
+    heard = {
+        f"heard_{suffix}": operator_levels(rules.carriers)
+        for suffix, rules in rules_by_suffix.items()
+    }
+    return samples.select("*", *named(**heard)).select("*", *named(**levels)).drop(*heard)
 
 
 def best_per_operator(samples: DataFrame, carriers: CarrierPlan = CARRIER_PLAN) -> DataFrame:
@@ -117,13 +120,7 @@ def best_per_operator(samples: DataFrame, carriers: CarrierPlan = CARRIER_PLAN)
     )
 
 
-def operator_counters(
-    samples: DataFrame, rules: Rules = ESTABLISHED, document: Sequence[str] = DOC_ID
-) -> DataFrame:
-    """The measures of ``cmpcounter``: own and rival level sums, counts and weak counts per cell.
-
-    The ``inter`` measures cover the samples in which the own network beats both rivals.
-    """
+def _operator_measures(rules: Rules) -> list[Column]:
     leads = " AND ".join(f"own_best > {rival}_best" for rival in RIVALS)
     measures = {
         "rsrp_avg_cmcc": f"sum({SERVING_DBM})",
@@ -139,12 +136,18 @@ def operator_counters(
         for limit in (WEAK_DBM, VERY_WEAK_DBM):
             measures[f"rsrp_weak_{rival}_{-limit}"] = tally(f"{rival}_best < {limit}", rules)
     in_order = {name: measures[name] for name in OPERATOR_MEASURES}
-    keys = [*document, *CELL_PERIOD]
-    return (
-        with_best_levels(samples, best=rules)
-        .groupBy(*keys)
-        .agg(*named(**in_order, rsrp_maxavg_cmcc="sum(own_best)"))
-    )
+    return named(**in_order, rsrp_maxavg_cmcc="sum(own_best)")
+
+
+def operator_counters(
+    samples: DataFrame, rules: Rules = ESTABLISHED, document: Sequence[str] = DOC_ID
+) -> DataFrame:
+    """The measures of ``cmpcounter``: own and rival level sums, counts and weak counts per cell.
+
+    The ``inter`` measures cover the samples in which the own network beats both rivals.
+    """
+    cells = with_best_levels(samples, best=rules).groupBy(*document, *CELL_PERIOD)
+    return cells.agg(*_operator_measures(rules))
 
 
 def carrier_sets(
@@ -166,9 +169,19 @@ def carrier_sets(
 def comparison_counters(
     samples: DataFrame, rules: Rules = ESTABLISHED, document: Sequence[str] = DOC_ID
 ) -> DataFrame:
-    """``cmpcounter``: the operator counters with their carrier sets, joined where they lie."""
-    return operator_counters(samples, rules, document).join(
-        carrier_sets(samples, rules, document), [*document, *CELL_PERIOD]
+    """``cmpcounter``: the operator counters with their carrier sets, from one aggregate.
+
+    It collects the samples' sets of carriers, of which a cell has few different ones.
+    """
+    heard = named(carriers="sort_array(array_distinct(neighbours.ltencearfcn))")
+    united = named(carriers="array_distinct(flatten(collect_set(carriers)))")
+    known = "array_compact(carriers)"
+    text = carrier_set_text(known, f"size({known}) < size(carriers)", rules.carriers)
+    return (
+        with_best_levels(samples.select("*", *heard), best=rules)
+        .groupBy(*document, *CELL_PERIOD)
+        .agg(*_operator_measures(rules), *united)
+        .selectExpr("* EXCEPT (carriers)", f"{text} AS arfcn_str")
     )
 
 
