@@ -9,7 +9,7 @@ from radiocov.operators.geo import offsets_within, shifted
 from radiocov.operators.graph import both_ways, connected_components, page_rank
 from radiocov.operators.inventory import cell_channels
 from radiocov.operators.nearest import distance, lowest_two, positioned
-from radiocov.partitioning import lookup
+from radiocov.partitioning import join_hot
 from radiocov.schemas import NEIGHBOUR_ID
 from radiocov.sources.scratch import materialize
 
@@ -108,7 +108,9 @@ def overlap_clusters(samples: DataFrame, relations: DataFrame) -> DataFrame:
     members = connected_components(links).selectExpr("node AS eci", "component AS cluster_id")
     sizes = members.groupBy("cluster_id").agg(*named(cluster_cells="count(*)"))
     cells = links.groupBy(*named(eci="src")).agg(*named(links="count(*)")).join(members, "eci")
-    return lookup(cells, sizes, ["cluster_id"], spread_by=["eci"])
+    counts = sizes.withColumnRenamed("cluster_cells", "count")
+    described = join_hot(cells, sizes, ["cluster_id"], spread_by=["eci"], counts=counts)
+    return described.select(*cells.columns, "cluster_cells")
 
 
 def interference_rank(relations: DataFrame, iterations: int = 20) -> DataFrame:

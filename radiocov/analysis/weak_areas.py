@@ -11,7 +11,7 @@ from radiocov.functions.sql import literal, named
 from radiocov.operators.counters import with_best_levels
 from radiocov.operators.geo import SQUARE, offsets_within, shifted, square_totals
 from radiocov.operators.graph import connected_components
-from radiocov.partitioning import lookup, task_count
+from radiocov.partitioning import join_hot, task_count
 from radiocov.sources.scratch import materialize, temporary_scratch
 
 MIN_SQUARE_SAMPLES = 5
@@ -70,7 +70,8 @@ def weak_area_clusters(squares: DataFrame) -> DataFrame:
     area = ["city", "area_x", "area_y"]
     totals = {"area_squares": "count(*)", "area_weak_samples": "sum(weak_samples)"}
     areas = members.groupBy(*area).agg(*named(**totals))
-    described = lookup(members, areas, area, spread_by=SQUARE)
+    counts = areas.withColumnRenamed("area_squares", "count")
+    described = join_hot(members, areas, area, spread_by=SQUARE, counts=counts)
     return described.select(*SQUARE, "area_x", "area_y", *totals)
 
 
