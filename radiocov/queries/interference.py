@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from radiocov.analysis import neighbours, pci_plan
+from radiocov.analysis import neighbours, outages, pci_plan
 from radiocov.sources.tables import read_table
 
 
@@ -36,3 +36,12 @@ def pci_replan(spark: SparkSession, data_dir: str) -> DataFrame:
     """New PCI groups, under which no single change would reduce collisions any further."""
     inventory = read_table(spark, data_dir, "eutrancell_res")
     return pci_plan.pci_replan(resolve_neighbours(spark, data_dir), inventory)
+
+
+def station_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much covered traffic a station's failure would strand, and which cell would step in."""
+    return outages.station_outage_impact(
+        read_table(spark, data_dir, "ue_samples"),
+        resolve_neighbours(spark, data_dir),
+        read_table(spark, data_dir, "enb_sites"),
+    )

@@ -46,3 +46,19 @@ reach(eci, other) AS (
 SELECT eci, (SELECT count(*) FROM edges WHERE a = eci) AS links, min(other) AS cluster_id,
        count(*) AS cluster_cells
 FROM reach GROUP BY eci"""
+
+STATION_OUTAGE_IMPACT = f"""
+WITH moves AS (
+    SELECT DISTINCT ON (sample_id) sample_id, enbid, target_eci
+    FROM ({ENTRIES}) JOIN ({RESOLVE_NEIGHBOURS}) USING (enbid, eci, ltencearfcn, ltencpci)
+    WHERE s >= -110 AND n >= -110 AND distance_m > 0 ORDER BY sample_id, n DESC, target_eci),
+backups AS (
+    SELECT DISTINCT ON (enbid) enbid, target_eci, count(*) AS taken FROM moves
+    GROUP BY 1, 2 ORDER BY enbid, taken DESC, target_eci),
+stations AS (
+    SELECT enbid, count(*) FILTER (ltescrsrp - 141 >= -110) AS covered, count(target_eci) AS moved
+    FROM ue_samples LEFT JOIN moves USING (sample_id, enbid) GROUP BY enbid)
+SELECT enbid, covered AS covered_samples, if(x + y IS NULL, NULL, covered - moved) AS lost_samples,
+       lost_samples / nullif(covered, 0) AS lost_share, target_eci AS backup_eci,
+       if(x + y IS NULL, NULL, coalesce(taken, 0)) AS backup_samples
+FROM stations LEFT JOIN backups USING (enbid) LEFT JOIN enb_sites USING (enbid)"""
