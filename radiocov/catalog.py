@@ -25,6 +25,20 @@ CARRIER_COUNTERS = MEASUREMENT_TABLES["freqcounter"]
 SERVING_DETAIL = MEASUREMENT_TABLES["scinfo"]
 NEIGHBOUR_DETAIL = MEASUREMENT_TABLES["ncinfo"]
 
+SAMPLES = Table("ue_samples", schemas.INPUT_LAYOUTS["ue_samples"])
+FREE_IDS = Table("free_sample_ids", {"first_id": "bigint"}, "NULL")
+COVERAGE_GRID = Table(
+    "coverage_grid",
+    {
+        "city": "string",
+        **typed("int", ("grid_x", "grid_y")),
+        **typed("bigint", ("samples", "weak_samples")),
+        **typed("double", ("mean_dbm", "coverage_rate")),
+        **typed("bigint", ("cells", "main_eci", "neighbour_levels")),
+    },
+    "NULL",
+)
+
 # The daily reports. Both county tables hold days, although their names end in "_m".
 DAILY_ROLLUP = Table("cmpcounter_d", schemas.COUNTER_LAYOUTS["cmpcounter"])
 CELL_REPORT = Table("eutruncelltdd_upperall_d", schemas.CELL_REPORT)
@@ -57,6 +71,8 @@ WORK_LISTS = {
 _NAME_DATE = stamp_hour(name_stamp(base_name("file_path")))
 _DOCUMENT = {**LINEAGE, "enbid": "bigint", "starttime": TIME}
 DOCUMENTS = Table("ingested_documents", _DOCUMENT, _NAME_DATE)
+_ARCHIVE = {"file_path": "string", "landed_at": TIME, "size_bytes": "bigint", "loaded_at": TIME}
+ARCHIVES = Table("ingested_archives", {**_ARCHIVE, "is_damaged": "boolean"}, _NAME_DATE)
 REJECTS = Table("rejected_inputs", {**LINEAGE, "reason": "string"}, _NAME_DATE)
 _CSV_FILE = {"file_path": "string", "table_name": "string", "loaded_at": TIME}
 CSV_FILES = Table("csv_files", {**_CSV_FILE, "status": "string"}, _NAME_DATE)
@@ -85,6 +101,7 @@ LIVE_CELL_WINDOWS = Table(
     "live_cell_windows",
     {"eci": "bigint", "window_start": TIME, **typed("bigint", ("samples", "weak_samples"))},
     "window_start",
+    hourly=True,
 )
 LIVE_SESSIONS = Table(
     "live_sessions",
@@ -95,6 +112,7 @@ LIVE_SESSIONS = Table(
         "lowest_dbm": "int",
     },
     "first_ts",
+    hourly=True,
 )
 LIVE_TASKS = Table(
     "live_tasks",
@@ -103,14 +121,18 @@ LIVE_TASKS = Table(
         **typed("bigint", ("nid", "attempts")),
         **typed(TIME, ("first_begin", "last_begin", "last_end")),
         "state": "string",
+        "begins": f"array<{TIME}>",
     },
     stamp_hour(name_stamp(base_name("filename"))),
+    hourly=True,
 )
 
 TABLES = {
     table.name: table
     for table in (
         *MEASUREMENT_TABLES.values(),
+        SAMPLES,
+        COVERAGE_GRID,
         *REPORT_TABLES,
         MONTHLY_ROLLUP,
         DAILY_NEIGHBOURS,
@@ -118,6 +140,7 @@ TABLES = {
         TOP_NEIGHBOURS,
         LEDGER,
         *WORK_LISTS.values(),
+        ARCHIVES,
         DOCUMENTS,
         REJECTS,
         CSV_FILES,

@@ -2,20 +2,22 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import datetime
-from functools import cached_property
+from datetime import date, datetime
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from radiocov import catalog, queries
-from radiocov.config import BACKUP_ROOT, STAGING_ROOT, VENDOR_LAYOUTS, Rules
+from radiocov.config import BACKUP_ROOT, LOOK_BACK_HOURS, STAGING_ROOT, VENDOR_LAYOUTS, Rules
+from radiocov.operators.manifest import days_of_last_hours, select_sources
 from radiocov.plans import compaction, csv_exchange, discovery, progress, reporting
 from radiocov.plans.ingest import Ingestion
 from radiocov.schemas import CSV_LAYOUTS
 from radiocov.session import build_session
-from radiocov.sources import tables
+from radiocov.sources import folders, tables
+from radiocov.sources.registry import active_sources
 from radiocov.sources.warehouse import Warehouse
-from radiocov.streaming.files import ingest_archives
+from radiocov.streaming.files import poll
 
 
 def _manager(text: str) -> tuple[str, str]:
@@ -45,10 +47,13 @@ _OPTIONS = {
     "name": {"required": True},
     "replace": {"action": "store_true", "help": "rebuild days that already have reports"},
     "corrected": {"action": "store_true", "help": "use the corrected counting rules"},
+    "keep-samples": {"action": "store_true", "help": "also store all samples, for the maps"},
+    "dispatched": {"action": "store_true", "help": "follow the work lists instead of the folder"},
     "once": {"action": "store_true", "help": "stop when all files that have landed are done"},
 }
 _TABLES = ("tables", "jdbc-url")
 _FILES = (*_TABLES, "files")
+_INGESTION = ("warehouse", *_FILES, "as-of", "corrected", "keep-samples")
 
 
 def _job(*options: str):
@@ -86,10 +91,13 @@ class Jobs:
         return read_folder(self.spark, folder) if folder else self.table(name)
 
     def archives(self) -> DataFrame:
-        return self.files("landed_archives", tables.read_archive_folder)
+        return self.files("landed_archives", folders.read_archive_folder)
 
-    def listing(self) -> DataFrame:
-        return self.files("remote_listing", tables.list_mounted_servers)
+    def listing(self, days: list[date], source_ids: list[str] | None = None) -> DataFrame:
+        if not self.options.files:
+            return self.table("remote_listing")
+        sources = select_sources(active_sources(self.registry()), source_ids)
+        return folders.list_mounted_servers(sources, self.options.files, days)
 
     def registry(self) -> DataFrame:
         if self.options.registry:
@@ -99,7 +107,8 @@ class Jobs:
     def ingestion(self) -> Ingestion:
         has_tables = self.options.tables or self.options.jdbc_url
         stations = self.table("enb_sp") if has_tables else None
-        return Ingestion(self.warehouse, self.as_of, stations, self.rules)
+        as_of, keep_samples = self.options.as_of or datetime.now(), self.options.keep_samples
+        return Ingestion(self.warehouse, as_of, stations, self.rules, keep_samples=keep_samples)
 
     def days_or_yesterday(self) -> list:
         return self.options.days or [reporting.report_day(None, self.as_of)]
@@ -107,14 +116,17 @@ class Jobs:
     @_job("warehouse", *_FILES, "registry", "as-of", "staging-root")
     def discover(self) -> None:
         """Dispatch the new report files of the last four hours."""
-        inputs = self.warehouse, self.listing(), self.registry(), self.as_of
+        listing = self.listing(days_of_last_hours(self.as_of, LOOK_BACK_HOURS))
+        inputs = self.warehouse, listing, self.registry(), self.as_of
         sent = discovery.discover(*inputs, staging_root=self.options.staging_root)
         print(f"dispatched {sent.count()} files")
 
     @_job("warehouse", *_FILES, "registry", "as-of", "days", "sources", "staging-root")
     def catch_up(self) -> None:
         """Dispatch the missed files of whole days, or of the last 168 hours."""
-        inputs = self.warehouse, self.listing(), self.registry(), self.as_of
+        days = discovery.repair_days(self.as_of, self.options.days)
+        listing = self.listing(days, self.options.sources)
+        inputs = self.warehouse, listing, self.registry(), self.as_of
         choice = self.options.days, self.options.sources, self.options.staging_root
         print(f"dispatched {discovery.catch_up(*inputs, *choice).count()} files")
 
@@ -124,9 +136,9 @@ class Jobs:
         managers: dict[str, list[str]] = {}
         for vendor, manager in self.options.managers:
             managers.setdefault(vendor, []).append(manager)
-        listing = self.files("remote_listing", tables.list_folder)
-        roots = self.options.backup_root, self.options.staging_root
         days = self.days_or_yesterday()
+        listing = self.files("remote_listing", partial(folders.list_backup_store, days=days))
+        roots = self.options.backup_root, self.options.staging_root
         listed = discovery.backfill(self.warehouse, listing, managers, days, self.as_of, *roots)
         print(f"listed {listed.count()} files")
 
@@ -135,29 +147,35 @@ class Jobs:
         """Merge workers' begin and end reports into the ledger."""
         progress.record_events(self.warehouse, self.table("task_events"))
 
-    @_job("warehouse", *_FILES, "as-of", "corrected")
+    @_job(*_INGESTION)
     def ingest(self) -> None:
         """Turn landed archives into counters and sample detail."""
         self.ingestion().run(self.archives())
 
-    @_job("warehouse", *_FILES, "as-of", "corrected")
+    @_job(*_INGESTION, "days")
+    def ingest_dispatched(self) -> None:
+        """Ingest the unfinished files of the work lists of some days, by default of all."""
+        archives = self.options.files or self.table("landed_archives")
+        items = discovery.work_items(self.warehouse, self.options.days)
+        tasks = self.ingestion().run_dispatched(items, archives)
+        finished, absent = tasks.selectExpr("count_if(has_landed)", "count_if(!has_landed)").first()
+        print(f"finished {finished} archives; {absent} have not landed")
+
+    @_job(*_INGESTION)
     def resume(self) -> None:
         """Ingest the archives that the ledger does not show as finished."""
         print(f"finished {self.ingestion().resume(self.archives()).count()} archives")
 
-    @_job("warehouse", *_FILES, "as-of", "corrected")
+    @_job(*_INGESTION)
     def add_late(self) -> None:
         """Ingest late reports and rebuild the daily roll-up of their days."""
         print("rebuilt days:", *self.ingestion().add_late_reports(self.archives()))
 
-    @_job("warehouse", *_FILES, "as-of", "corrected", "once")
+    @_job(*_INGESTION, "dispatched", "days", "once")
     def stream_ingest(self) -> None:
-        """Ingest the archives below --files as they land."""
-        if not self.options.files:
-            raise SystemExit("give the staging folder to watch as --files")
-        archives = tables.stream_archive_folder(self.spark, self.options.files)
-        clock = None if self.options.as_of else datetime.now
-        writer = ingest_archives(archives, self.ingestion(), clock)
+        """Ingest archives as they land, looking once a minute."""
+        job = self.ingest_dispatched if self.options.dispatched else self.ingest
+        writer = poll(self.warehouse, "ingest", job)
         trigger = {"availableNow": True} if self.options.once else {"processingTime": "1 minute"}
         writer.trigger(**trigger).start().awaitTermination()
 
@@ -173,28 +191,36 @@ class Jobs:
         """Rebuild the neighbour and monthly tables for some days, by default yesterday."""
         reporting.build_rollups(self.warehouse, self.days_or_yesterday())
 
-    @_job("warehouse", "target", "day", "as-of")
+    @_job("warehouse", *_TABLES, "target", "day", "as-of", "corrected")
     def export(self) -> None:
-        """Export a day's cell and county reports as compressed CSV."""
+        """Rebuild a day's reports, and export the cell and county reports as compressed CSV."""
         day = reporting.report_day(self.options.day, self.as_of)
-        print(reporting.export_reports(self.warehouse, day, self.options.target))
+        inputs = self.warehouse.read(catalog.OPERATOR_COUNTERS, [day]), self.table("eutrancell_res")
+        choice = day, self.options.target, self.rules
+        print(reporting.build_and_export(self.warehouse, *inputs, *choice))
+
+    @_job("warehouse", *_TABLES, "days", "corrected")
+    def coverage_grid(self) -> None:
+        """Redraw the coverage map from the stored samples of some days, by default of all."""
+        sites = self.table("enb_sites")
+        reporting.build_coverage_grid(self.warehouse, sites, self.options.days, self.rules)
 
     @_job(*_FILES, "target", "as-of", "corrected")
     def xml_to_csv(self) -> None:
         """Convert plain XML reports into the seven CSV layouts."""
-        reports = self.files("xml_reports", tables.read_xml_folder)
+        reports = self.files("xml_reports", folders.read_xml_folder)
         csv_exchange.convert_reports(reports, self.options.target, self.as_of, self.rules)
 
     @_job(*_FILES, "target")
     def merge_csv(self) -> None:
         """Merge the CSV files of each bundle into one output per table."""
-        files = self.files("counter_files", tables.read_csv_folder)
+        files = self.files("counter_files", folders.read_csv_folder)
         csv_exchange.merge_files(files, self.options.target)
 
     @_job("warehouse", *_FILES, "as-of")
     def load_csv(self) -> None:
         """Load CSV files into the tables that their suffixes name."""
-        files = self.files("counter_files", tables.read_csv_folder)
+        files = self.files("counter_files", folders.read_csv_folder)
         csv_exchange.load_files(self.warehouse, files, self.as_of)
 
     @_job("warehouse", "table", "days")
@@ -209,7 +235,7 @@ class Jobs:
         table = catalog.TABLES[self.options.table]
         if table not in (catalog.LEDGER, catalog.OPERATOR_COUNTERS):
             raise SystemExit("only filelist and cmpcounter can be adopted")
-        if self.warehouse.snapshot().days(table):
+        if self.warehouse.days(table):
             raise SystemExit(f"the warehouse already has rows in {table.name}")
         self.warehouse.append(table, catalog.with_lineage(self.table(table.name), self.as_of))
 

@@ -4,6 +4,9 @@ A report is named ``TD-LTE_MRO_<vendor>_<manager>_<station>_<yyyyMMddHHmmss>.xml
 ``TD-LTE_MRO_<vendor>_<manager>_<yyyyMMddHHmmss>[_<part>].zip``.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from radiocov.config import SINGLE_REPORT_VENDORS
 from radiocov.functions.sql import literal, one_of
 from radiocov.functions.text import is_digits
@@ -59,6 +62,12 @@ def stamp_hour(stamp: str) -> str:
     return f"IF(startswith({stamp}, '0000'), NULL, {hour_start(minute + ' AS timestamp_ntz)')})"
 
 
+def names_a_day(path: str, days: Iterable[date]) -> str:
+    """Whether a path has one of the days in it, in either way that vendors write them."""
+    spellings = (text for day in days for text in (f"{day:%Y%m%d}", f"{day:%Y-%m-%d}"))
+    return f"({' OR '.join(f'contains({path}, {literal(text)})' for text in spellings) or 'false'})"
+
+
 def staging_path(root: str, day: str, server: str, name: str) -> str:
     """Where a file is downloaded to: ``<root>/<yyyyMMdd>/<server>/<name>``."""
     folder = f"date_format(to_date({day}), 'yyyyMMdd')"

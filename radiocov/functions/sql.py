@@ -61,10 +61,6 @@ def let(result: str, **steps: str) -> str:
     return result
 
 
-def or_empty(array: str) -> str:
-    return f"coalesce({array}, array())"
-
-
 def positions(array: str, condition: str) -> str:
     """The positions, from 0, where ``condition`` holds for element ``item`` at position ``i``."""
     return f"array_compact(transform({array}, (item, i) -> IF({condition}, i, NULL)))"

@@ -3,11 +3,13 @@
 Coordinates are planar metres, x east and y north; bearings run clockwise from north.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from radiocov.config import ESTABLISHED, GRID_SIZE_M, Rules
 from radiocov.functions.radio import IS_WEAK, SERVING_DBM, cell_number, coverage_rate, range_m
-from radiocov.functions.sql import literal, named
+from radiocov.functions.sql import literal, named, sums
 from radiocov.partitioning import lookup
 
 SQUARE = ("city", "grid_x", "grid_y")
@@ -86,7 +88,7 @@ def locate_dithered(samples: DataFrame, sites: DataFrame, seed: int = 0) -> Data
     )
 
 
-def square_totals(placed: DataFrame, *keys: str) -> DataFrame:
+def square_totals(placed: DataFrame, *keys: str, summed: Sequence[str] = ()) -> DataFrame:
     """The samples with a level, the weak ones and their ``level_sum``, per square and ``keys``."""
     return (
         placed.where("ltescrsrp IS NOT NULL")
@@ -96,15 +98,16 @@ def square_totals(placed: DataFrame, *keys: str) -> DataFrame:
                 samples="count(*)",
                 weak_samples=f"count_if({IS_WEAK})",
                 level_sum=f"sum({SERVING_DBM})",
-            )
+            ),
+            *sums(summed),
         )
     )
 
 
-def grid_coverage(placed: DataFrame) -> DataFrame:
-    """The own network's coverage map, with the cell that carries most of each square."""
+def grid_coverage(placed: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+    """The own network's coverage map, with each square's main cell and any ``summed`` columns."""
     return (
-        square_totals(placed, "eci")
+        square_totals(placed, "eci", summed=summed)
         .groupBy(*SQUARE)
         .agg(
             *named(
@@ -114,7 +117,8 @@ def grid_coverage(placed: DataFrame) -> DataFrame:
                 coverage_rate=coverage_rate("sum(weak_samples)", "sum(samples)"),
                 cells="count(*)",
                 main_eci="min_by(eci, struct(-samples, eci))",
-            )
+            ),
+            *sums(summed),
         )
     )
 

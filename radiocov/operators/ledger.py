@@ -13,6 +13,13 @@ from radiocov.schemas import LEDGER, conform
 
 TASK = ("filename", "nid")
 
+# A file in a folder that is not named after a server has no nid.
+_SAME_TASK = "filename = known_name AND nid <=> known_nid"
+
+
+def _as_known(tasks: DataFrame) -> DataFrame:
+    return tasks.withColumnsRenamed({"filename": "known_name", "nid": "known_nid"})
+
 
 def in_path_range(ledger: DataFrame, tasks: DataFrame) -> DataFrame:
     """The ledger rows from the first to the last path of some tasks, which hold all their rows.
@@ -47,7 +54,7 @@ def latest_stages(events: DataFrame) -> DataFrame:
 def apply_stages(ledger: DataFrame, stages: DataFrame) -> DataFrame:
     """The ledger with each time moved on to the latest known, so order and replays don't matter."""
     moved = {"taskbegin": "greatest(taskbegin, began)", "taskend": "greatest(taskend, ended)"}
-    return ledger.join(splittable(stages), list(TASK), "left").select(
+    return ledger.join(_as_known(splittable(stages)), F.expr(_SAME_TASK), "left").select(
         *named(**{name: moved.get(name, name) for name in LEDGER})
     )
 
@@ -64,25 +71,21 @@ def archive_tasks(archives: DataFrame) -> DataFrame:
     )
 
 
-def unrecorded(tasks: DataFrame, ledger: DataFrame, began: datetime, ended: datetime) -> DataFrame:
-    """Finished ledger rows for the tasks that ran without having been dispatched."""
-    known = ledger.selectExpr("filename AS known_name", "nid AS known_nid").distinct()
-    missing = tasks.join(known, F.expr("filename = known_name AND nid <=> known_nid"), "left_anti")
-    times = named(tasksend=literal(began), taskbegin=literal(began), taskend=literal(ended))
-    return conform(missing.select("*", *times, *named(status="NULL")), LEDGER)
+def unrecorded(tasks: DataFrame, ledger: DataFrame, began: datetime) -> DataFrame:
+    """Begun ledger rows for the tasks that run without having been dispatched."""
+    known = _as_known(ledger.select(*TASK).distinct())
+    missing = tasks.join(known, F.expr(_SAME_TASK), "left_anti")
+    times = named(tasksend=literal(began), taskbegin=literal(began), taskend="NULL", status="NULL")
+    return conform(missing.select("*", *times), LEDGER)
 
 
-def with_task_state(archives: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add each archive's ``prior_state``: ``new``, ``sent``, ``begun`` or ``finished``."""
+def unfinished(tasks: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The unfinished tasks, with their ``prior_state``: ``new``, ``sent`` or ``begun``."""
     state = """CASE WHEN count(taskend) > 0 THEN 'finished'
                     WHEN count(taskbegin) > 0 THEN 'begun' ELSE 'sent' END"""
-    states = ledger.groupBy(*named(known_name="filename", known_nid="nid")).agg(*named(state=state))
-    same_task = F.expr("file_path = known_name AND nid <=> known_nid")
-    return archives.join(states, same_task, "left").select(
-        *archives.columns, *named(prior_state="coalesce(state, 'new')")
+    states = _as_known(ledger.groupBy(*TASK).agg(*named(state=state)))
+    return (
+        tasks.join(states, F.expr(_SAME_TASK), "left")
+        .select(*tasks.columns, *named(prior_state="coalesce(state, 'new')"))
+        .where("prior_state != 'finished'")
     )
-
-
-def pending_archives(archives: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The archives that no ledger row shows as finished, with their ``prior_state``."""
-    return with_task_state(archives, ledger).where("prior_state != 'finished'")

@@ -1,12 +1,12 @@
 """Which files on the upstream servers are reports, and where they should go."""
 
 from collections.abc import Iterable, Mapping
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from radiocov.config import BACKUP_ROOT, STAGING_ROOT, VENDOR_LAYOUTS
-from radiocov.functions.names import name_stamp, route, staging_path, stamp_hour
+from radiocov.functions.names import name_stamp, names_a_day, route, staging_path, stamp_hour
 from radiocov.functions.sql import literal, named, once, one_of
 from radiocov.functions.text import is_digits
 from radiocov.functions.times import hour_start
@@ -35,6 +35,16 @@ def select_sources(rows: DataFrame, source_ids: Iterable[str | int] | None) -> D
     return rows if source_ids is None else rows.where(one_of("source_id", map(str, source_ids)))
 
 
+def days_of_last_hours(as_of: datetime, hours: int) -> list[date]:
+    """The days that the hour of ``as_of`` and the ``hours - 1`` hours before it lie on."""
+    return sorted({(as_of - timedelta(hours=back)).date() for back in range(hours)})
+
+
+def in_date_folders(listing: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The entries whose folder names one of the days, as a filter that the scan can apply."""
+    return listing.where(names_a_day("folder", days))
+
+
 def with_source(listing: DataFrame, sources: DataFrame) -> DataFrame:
     """The listed files of known servers, each with its server's root path and folder layout."""
     return lookup(listing.where("kind = 'file'"), sources, ["source_id"], spread_by=["file_name"])
@@ -109,6 +119,7 @@ def backfill_manifest(
     ``managers`` lists the wanted managers by vendor, whose format the date folder must have.
     File names are not checked.
     """
+    days = list(days)
     vendors = {vendor: one_of("get(levels, 0)", map(str, ids)) for vendor, ids in managers.items()}
     date_folder = "get(levels, 3)"
     has_vendor_format = " OR ".join(
@@ -119,7 +130,8 @@ def backfill_manifest(
     vendor_of = [f"IF({test}, {literal(vendor)}, NULL)" for vendor, test in vendors.items()]
     iso_date = rf"regexp_replace({date_folder}, r'^(\d{{4}})(\d\d)(\d\d)$', '$1-$2-$3')"
     return (
-        listing.where("source_id IS NULL AND kind = 'file'")
+        in_date_folders(listing, days)
+        .where("source_id IS NULL AND kind = 'file'")
         .select("*", *named(levels=once(_levels_below(literal(backup_root)))))
         .where(f"size(levels) = 4 AND get(levels, 2) = '{_REPORT_KIND}'")
         .select(

@@ -4,8 +4,9 @@ A sample is the first primary object of a connection, time stamp and cell within
 first value row gives the serving fields and every value row gives one neighbour entry. Later
 objects with the same key in secondary sections overwrite the serving fields that they name.
 
-All objects of a report already lie in one row. Sorting them there by key brings each sample
-together with its repeats and updates in n log n steps, so raw measurements are never shuffled.
+All objects with one key already lie in one row: that of their report, or of one piece of a large
+report. Sorting them there by key brings each sample together with its repeats and updates in
+n log n steps, so raw measurements are never shuffled.
 """
 
 from collections.abc import Sequence
@@ -13,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radiocov.functions.sql import let, literal, named, positions, record, run_length
-from radiocov.functions.text import integer
-from radiocov.schemas import NEIGHBOUR_FIELDS, SERVING_FIELDS
+from radiocov.functions.sql import let, literal, named, one_of, positions, record, run_length
+from radiocov.functions.text import NIL, integer
+from radiocov.schemas import NEIGHBOUR_COLUMNS, NEIGHBOUR_FIELDS, SERVING_COLUMNS, SERVING_FIELDS
 
 
 def _places(fields: Sequence[str]) -> str:
@@ -24,33 +25,37 @@ def _places(fields: Sequence[str]) -> str:
     return f"array({', '.join(found)})"
 
 
-def _objects_by_key(neighbour_fields: Sequence[str]) -> str:
-    """The report's objects that have values, sorted by sample key and then by position."""
-    layout = record(
-        is_primary="section.is_primary",
-        serving=_places(SERVING_FIELDS),
-        neighbour=_places(neighbour_fields),
-    )
+def _objects_by_key(**places: str) -> str:
+    """The objects that have values, sorted by sample key and then by position.
+
+    Each has the ``layout`` of its section: whether that is primary, and the given ``places``.
+    """
+    layout = record(is_primary="section.is_primary", **places)
+    layouts = f"transform(sections, (section, section_no) -> {layout})"
     described = record(
-        key=record(ue="object._MmeUeS1apId", stamp="object._TimeStamp", cell="object._id"),
-        object_no="section.first_object_no + offset",
-        layout="layout",
-        rows="object.v",
+        key="object.key", object_no="object.object_no", layout="layout", rows="object.rows"
     )
-    per_section = f"""zip_with(sections, transform(sections, section -> {layout}),
-        (section, layout) -> transform(section.objects, (object, offset) -> {described}))"""
-    return f"sort_array(filter(flatten({per_section}), object -> object.rows IS NOT NULL))"
+    per_section = f"""zip_with(sections, {layouts},
+        (section, layout) -> transform(section.objects, object -> {described}))"""
+    return f"sort_array(filter(flatten({per_section}), object -> size(object.rows) > 0))"
 
 
-def _sample_groups(neighbour_fields: Sequence[str]) -> str:
-    """The runs of objects with one key that hold a primary object."""
+def _with_updates(parsed: DataFrame, **places: str) -> DataFrame:
+    """One row for each ``sample``, with all its ``primaries`` and its ``later`` updates."""
     run = f"slice(objects, start + 1, {run_length('objects', 'starts', 'run_no')})"
-    return let(
+    runs = let(
         f"""filter(transform(starts, (start, run_no) -> {run}),
                    run -> exists(run, object -> object.layout.is_primary))""",
-        objects=_objects_by_key(neighbour_fields),
+        objects=_objects_by_key(**places),
         starts=positions("objects", "i = 0 OR item.key != objects[i - 1].key"),
     )
+    is_update = "NOT object.layout.is_primary AND object.object_no > sample.object_no"
+    return (
+        parsed.selectExpr("* EXCEPT (sections)", f"posexplode_outer({runs}) AS (sample_no, run)")
+        .selectExpr("*", "filter(run, object -> object.layout.is_primary) AS primaries")
+        .selectExpr("*", "primaries[0] AS sample")
+        .selectExpr("*", f"filter(run, object -> {is_update}) AS later")
+    )
 
 
 def _overrides() -> str:
@@ -76,7 +81,7 @@ def _neighbours(fields: Sequence[str]) -> str:
 def explode_samples(
     parsed: DataFrame, neighbour_fields: Sequence[str] = NEIGHBOUR_FIELDS
 ) -> DataFrame:
-    """Replace ``sections`` by one row per sample, numbered from 0 by ``sample_no``.
+    """Replace ``sections`` by one row per sample, numbered from 0 in each piece by ``sample_no``.
 
     A report without samples keeps one row, with null sample columns, so a single pass accounts for
     every report. ``object_no`` is the sample's position among all objects of its report,
@@ -88,13 +93,8 @@ def explode_samples(
         name.lower(): f"coalesce(get(overrides, {at}), get(value_rows[0], serving_at[{at}]))"
         for at, name in enumerate(SERVING_FIELDS)
     }
-    groups = _sample_groups(neighbour_fields)
-    is_update = "NOT object.layout.is_primary AND object.object_no > sample.object_no"
     return (
-        parsed.selectExpr(*keep, f"posexplode_outer({groups}) AS (sample_no, run)")
-        .selectExpr("*", "filter(run, object -> object.layout.is_primary) AS primaries")
-        .selectExpr("*", "primaries[0] AS sample")
-        .selectExpr("*", f"filter(run, object -> {is_update}) AS later")
+        _with_updates(parsed, serving=_places(SERVING_FIELDS), neighbour=_places(neighbour_fields))
         .select(
             *keep,
             "sample_no",
@@ -119,4 +119,38 @@ def explode_samples(
 
 def assemble_samples(parsed: DataFrame) -> DataFrame:
     """The samples of all valid reports."""
-    return explode_samples(parsed).where("sample_no IS NOT NULL").drop("status", "sample_no")
+    samples = explode_samples(parsed).where("sample_no IS NOT NULL")
+    return samples.drop("status", "piece_no", "sample_no")
+
+
+def extra_serving_fields(parsed: DataFrame) -> DataFrame:
+    """One row for each sample and each field beyond the standard ones, whatever vendors call it.
+
+    Such fields are updated like the standard serving fields. ``raw_value`` is the final text, null
+    for a missing one, ``code`` that text as a number, and ``section_no`` the section it came from.
+    """
+    standard = one_of("lower(name)", (*SERVING_COLUMNS, *NEIGHBOUR_COLUMNS))
+    extras = f"""transform(filter(array_distinct(section.names), name -> NOT {standard}),
+        name -> struct(name, int(array_position(section.names, name)) - 1 AS at, section_no))"""
+
+    def settings(source: str, row: int) -> str:
+        setting = record(
+            field_name="extra.name",
+            raw_value=f"nullif(get(values, extra.at), '{NIL}')",
+            section_no="extra.section_no",
+        )
+        values = f"split(element_at({source}.rows, {row}), ' ')"
+        return let(f"transform({source}.layout.extras, extra -> {setting})", values=values)
+
+    updated = f"transform(reverse(later), update -> {settings('update', -1)})"
+    final = let(
+        "filter(newest_first, (setting, i) -> array_position(names, setting.field_name) = i + 1)",
+        newest_first=f"concat(flatten({updated}), {settings('sample', 1)})",
+        names="newest_first.field_name",
+    )
+    keep = [name for name in parsed.columns if name not in ("sections", "status", "piece_no")]
+    return (
+        _with_updates(parsed, extras=extras)
+        .selectExpr(*keep, "sample.object_no", f"inline({final})")
+        .select("*", *named(code=integer("raw_value", "bigint")))
+    )

@@ -5,20 +5,20 @@ from collections.abc import Iterable
 from datetime import date
 
 from radiocov.functions.sql import literal, named
-from radiocov.sources.warehouse import Snapshot, Table, Warehouse
+from radiocov.sources.warehouse import Table, Warehouse
 
 TARGET_FILE_BYTES = 256 << 20
 
 
 def storage_by_day(
-    snapshot: Snapshot, table: Table, days: Iterable[date | str] | None = None
+    warehouse: Warehouse, table: Table, days: Iterable[date | str] | None = None
 ) -> dict[str, tuple[int, int]]:
     """The number of files and of bytes for each stored day, from listings alone."""
-    folders = snapshot.folders(table, days)
+    folders = warehouse.folders(table, days)
     if not folders:
         return {}
     totals = (
-        snapshot.spark.read.format("binaryFile")
+        warehouse.spark.read.format("binaryFile")
         .load(folders, recursiveFileLookup=True)
         .groupBy(*named(day="regexp_extract(path, '.*/day=([^/]+)/', 1)"))
         .agg(*named(files="count(*)", size="sum(length)"))

@@ -14,15 +14,19 @@ from radiocov.operators.detail import neighbour_detail, serving_detail
 from radiocov.operators.samples import explode_samples
 from radiocov.partitioning import by_folder
 from radiocov.plans.ingest import COUNTER_TABLES
+from radiocov.plans.records import PATH_RANGE, read_chosen, supersede
 from radiocov.schemas import CSV_LAYOUTS, NEIGHBOUR_DETAIL_COLUMNS, NEIGHBOUR_FIELDS
 from radiocov.session import concurrently
 from radiocov.sources.counter_csv import fits_layout, parse_lines, read_lines, write_csv
 from radiocov.sources.filesystem import new_folder
+from radiocov.sources.folders import with_content
 from radiocov.sources.scratch import temporary_scratch
-from radiocov.sources.warehouse import Warehouse
+from radiocov.sources.warehouse import Table, Warehouse
 from radiocov.sources.xml_reports import apply_retention, parse_reports, spread
 
 _DETAIL_FIELDS = [name for name in NEIGHBOUR_FIELDS if name.lower() in NEIGHBOUR_DETAIL_COLUMNS]
+_LINES = nonempty_lines("string(csv_text)")
+_MERGE_LEVELS = ("source", "output")
 
 
 def converted_path(target: str, table: str) -> str:
@@ -48,7 +52,7 @@ def convert_reports(
         }
         outputs[catalog.SERVING_DETAIL] = serving_detail(samples, keep=())
         outputs[catalog.NEIGHBOUR_DETAIL] = neighbour_detail(samples, keep=())
-        rejected = parsed.where("status != 'ok'").select("report_id", "status")
+        rejected = parsed.where("status != 'ok' AND piece_no = 0").select("report_id", "status")
         concurrently(
             partial(rejected.write.csv, f"{draft}/rejects", header=True),
             *(
@@ -58,25 +62,36 @@ def convert_reports(
         )
 
 
+def _short_name(path: str) -> str:
+    """A folder name that any file system accepts: the end of a path, and a digest of all of it."""
+    readable = f"regexp_replace(right({path}, 80), '[^A-Za-z0-9._-]', '_')"
+    return f"left(sha2({path}, 256), 24) || '-' || {readable}"
+
+
 def merge_files(files: DataFrame, target: str) -> None:
     """Merge the finished CSV files of each folder and table into one output, keeping every line.
 
-    An output is the folder ``<target>/merged_name=<source folder>.<table>.csv``. It holds a single
-    file unless the bundle is too large for one task.
+    An output is the folder ``<target>/source=<parent of the folder>/output=<merged name>``. It
+    holds a single file unless the bundle is too large for one task. Both names are shortened, and
+    the table ``<target>/_names/all`` has each output's full ``merged_name``,
+    ``<folder>.<table>.csv``.
     """
     merged_name = f"{parent_folder('file_path')} || '.' || {table_suffix('file_path')} || '.csv'"
-    lines = (
-        files.select("csv_text", *named(merged_name=merged_name))
-        .where("merged_name IS NOT NULL")
-        .selectExpr("merged_name", f"explode({nonempty_lines('csv_text')}) AS line")
-    )
+    source = parent_folder("merged_name")
+    levels = named(source=_short_name(source), output=_short_name("merged_name"))
+    finished = files.select("*", *named(merged_name=merged_name)).where("merged_name IS NOT NULL")
+    finished = finished.select("*", *levels)
+    texts = with_content(finished, "csv_text")
+    lines = texts.selectExpr(*_MERGE_LEVELS, f"explode({_LINES}) AS line")
     with new_folder(files.sparkSession, target) as draft:
-        by_folder(lines, "merged_name").write.partitionBy("merged_name").text(draft)
+        by_folder(lines, "output").write.partitionBy(*_MERGE_LEVELS).text(draft)
+        finished.select("output", "merged_name").distinct().write.parquet(f"{draft}/_names/all")
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
     """Every ``line`` that ``merge_files`` wrote, with its ``merged_name``."""
-    return read_lines(spark, target, "merged_name")
+    names = spark.read.schema("output string, merged_name string").parquet(f"{target}/_names/all")
+    return read_lines(spark, target, _MERGE_LEVELS).join(names, "output").drop(*_MERGE_LEVELS)
 
 
 def _checked_lines(files: DataFrame) -> DataFrame:
@@ -84,7 +99,7 @@ def _checked_lines(files: DataFrame) -> DataFrame:
     suffix = table_suffix("file_path")
     known_table = f"IF({one_of(suffix, CSV_LAYOUTS)}, {suffix}, NULL)"
     fits = " ".join(f"WHEN '{table}' THEN {fits_layout('line', table)}" for table in CSV_LAYOUTS)
-    lines = f"IF(table_name IS NULL, NULL, {nonempty_lines('csv_text')})"
+    lines = f"IF(table_name IS NULL, NULL, {_LINES})"
     return (
         files.select("*", *named(table_name=once(known_table)))
         .selectExpr("file_path", "table_name", f"explode_outer({lines}) AS line")
@@ -95,13 +110,19 @@ def _checked_lines(files: DataFrame) -> DataFrame:
 def load_files(warehouse: Warehouse, files: DataFrame, as_of: datetime) -> None:
     """Append CSV files to the tables that their suffixes name, each file wholly or not at all.
 
-    Every file is recorded in ``csv_files`` as ``loaded``, ``rejected`` or ``skipped``, and is not
-    looked at again. A file with any unfit line is kept in ``csv_quarantine`` instead of loaded.
+    Every file is recorded in ``csv_files`` as ``loaded``, ``rejected`` or ``skipped``. A file with
+    any unfit line is kept in ``csv_quarantine`` instead of loaded. Only rejected files are read
+    again by a later run, which loads them if they have been repaired.
     """
     status = """CASE WHEN table_name IS NULL THEN 'skipped'
                      WHEN every(fits) THEN 'loaded' ELSE 'rejected' END"""
     with warehouse.update() as update, temporary_scratch(warehouse.spark) as scratch:
-        new = files.join(update.read_alongside(catalog.CSV_FILES, files), "file_path", "left_anti")
+        settled = update.read_alongside(catalog.CSV_FILES, files).where("status != 'rejected'")
+        wanted = files.select("file_path").join(settled, "file_path", "left_anti")
+        wanted, paths = scratch.keep_and_measure(wanted, **PATH_RANGE)
+        if paths["first"] is None:
+            return
+        new = read_chosen(files, wanted, paths, "csv_text")
         lines = scratch.keep(_checked_lines(new), partition_by=["table_name"])
         unfit = scratch.keep(lines.where("NOT fits").select("file_path").distinct())
         accepted = lines.where("line IS NOT NULL").join(unfit, "file_path", "left_anti")
@@ -109,12 +130,18 @@ def load_files(warehouse: Warehouse, files: DataFrame, as_of: datetime) -> None:
             table: parse_lines(accepted.where(f"table_name = '{name}'"), name)
             for name, table in catalog.MEASUREMENT_TABLES.items()
         }
-        outputs[catalog.CSV_FILES] = lines.groupBy("file_path", "table_name").agg(
-            *named(status=status)
-        )
-        outputs[catalog.CSV_QUARANTINE] = files.join(unfit, "file_path", "left_semi").select(
-            "*", *named(table_name=table_suffix("file_path"))
-        )
-        update.write_all(
-            {table: catalog.with_lineage(rows, as_of) for table, rows in outputs.items()}
-        )
+        records = {
+            catalog.CSV_FILES: lines.groupBy("file_path", "table_name").agg(*named(status=status)),
+            catalog.CSV_QUARANTINE: read_chosen(files, unfit, paths, "csv_text").select(
+                "*", *named(table_name=table_suffix("file_path"))
+            ),
+        }
+
+        def write(table: Table, rows: DataFrame) -> None:
+            rows = catalog.with_lineage(rows, as_of)
+            if table in records:
+                supersede(update, table, rows, wanted)
+            else:
+                update.write(table, rows)
+
+        concurrently(*(partial(write, *output) for output in (outputs | records).items()))

@@ -17,7 +17,7 @@ from radiocov.operators import manifest
 from radiocov.operators.ledger import dispatch_records, in_path_range, unseen
 from radiocov.sources.registry import active_sources
 from radiocov.sources.scratch import temporary_scratch
-from radiocov.sources.warehouse import Update, Warehouse, retried_on_conflict
+from radiocov.sources.warehouse import Days, Update, Warehouse
 
 
 def dispatch(update: Update, files: DataFrame, as_of: datetime) -> DataFrame:
@@ -31,7 +31,6 @@ def dispatch(update: Update, files: DataFrame, as_of: datetime) -> DataFrame:
     return written[WORK_LISTS["bundle"]].union(written[WORK_LISTS["single"]])
 
 
-@retried_on_conflict
 def _publish_dispatch(warehouse: Warehouse, files: DataFrame, as_of: datetime) -> DataFrame:
     with warehouse.update() as update:
         return dispatch(update, files, as_of)
@@ -46,10 +45,18 @@ def discover(
     staging_root: str = STAGING_ROOT,
 ) -> DataFrame:
     """The hourly run: dispatch the valid files of the current hour and the few before it."""
+    listing = manifest.in_date_folders(listing, manifest.days_of_last_hours(as_of, hours))
     files = manifest.valid_files(listing, active_sources(registry), staging_root)
     return _publish_dispatch(warehouse, manifest.within_last_hours(files, as_of, hours), as_of)
 
 
+def repair_days(as_of: datetime, days: Iterable[date] | None) -> list[date]:
+    """The days whose folders a repair run looks into."""
+    if days is None:
+        return manifest.days_of_last_hours(as_of, REPAIR_LOOK_BACK_HOURS)
+    return list(days)
+
+
 def catch_up(
     warehouse: Warehouse,
     listing: DataFrame,
@@ -63,12 +70,13 @@ def catch_up(
 
     ``hours_behind`` tells how late each file is sent.
     """
-    listing = manifest.select_sources(listing, source_ids)
+    dates = repair_days(as_of, days)
+    listing = manifest.in_date_folders(manifest.select_sources(listing, source_ids), dates)
     files = manifest.valid_files(listing, active_sources(registry), staging_root)
     if days is None:
         wanted = manifest.within_last_hours(files, as_of, REPAIR_LOOK_BACK_HOURS)
     else:
-        wanted = manifest.within_days(files, days)
+        wanted = manifest.within_days(files, dates)
     sent = _publish_dispatch(warehouse, wanted, as_of)
     return sent.select("*", *named(hours_behind=hours_between("filetime", "tasksend")))
 
@@ -95,3 +103,9 @@ def backfill(
     )
     warehouse.append(WORK_LISTS["bundle"], files.select("nid", "source_path", *as_work))
     return files
+
+
+def work_items(warehouse: Warehouse, days: Days | None = None) -> DataFrame:
+    """What was put on either work list on some days, or ever."""
+    bundles, singles = (warehouse.read(table, days) for table in WORK_LISTS.values())
+    return bundles.union(singles)

@@ -1,31 +1,37 @@
-"""The main job: from landed archives to the counter tables and the sample detail.
+"""The main job: from landed archives to the counter tables, the sample detail and the samples.
 
-Each document is unpacked and parsed once. Its samples go to a scratch table, from which every
-output reads only the columns it needs. All outputs are published together with a record of the
-documents behind them, and recorded documents are skipped before they are inflated, so a rerun or
-a replayed batch adds nothing.
+The archives to open are chosen from their paths, before any content is read. Each document is
+unpacked and parsed once. Its samples go to a scratch table, from which every output reads only the
+columns it needs. All outputs are published together with a record of the archives and documents
+behind them, so a rerun or a replayed batch opens nothing and adds nothing.
 """
 
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from radiocov import catalog
 from radiocov.config import ESTABLISHED, Rules
+from radiocov.functions.sql import named
 from radiocov.functions.times import is_late
 from radiocov.operators import counters
 from radiocov.operators.detail import allow_listed, serving_detail
-from radiocov.operators.ledger import pending_archives
+from radiocov.operators.ledger import TASK, archive_tasks, in_path_range, unfinished
 from radiocov.operators.rollups import daily_operator_rollup
 from radiocov.operators.samples import explode_samples
-from radiocov.plans.progress import mark_finished
-from radiocov.sources.archives import DOCUMENT, IS_SINGLE, inflate, list_members
+from radiocov.plans.progress import mark_begun, mark_finished
+from radiocov.plans.records import PATH_RANGE, read_chosen, supersede
+from radiocov.schemas import NEIGHBOUR_FIELDS, no_rows
+from radiocov.session import concurrently
+from radiocov.sources.archives import DOCUMENT, IS_SINGLE, list_members
+from radiocov.sources.folders import archives_at, reading_tasks
 from radiocov.sources.scratch import materialize, temporary_scratch
 from radiocov.sources.warehouse import Table, Update, Warehouse
-from radiocov.sources.xml_reports import apply_retention, parse_reports
+from radiocov.sources.xml_reports import apply_retention, parse_members
 
 COUNTER_TABLES: dict[Table, Callable[..., DataFrame]] = {
     catalog.SERVING_COUNTERS: counters.serving_counters,
@@ -36,15 +42,17 @@ COUNTER_TABLES: dict[Table, Callable[..., DataFrame]] = {
 }
 
 # The neighbour fields that the counters and the serving detail use.
-_NEIGHBOUR_FIELDS = ("LteNcRSRP", "LteNcEarfcn", "LteNcPci", "GsmNcellCarrierRSSI")
+_COUNTED_FIELDS = ("LteNcRSRP", "LteNcEarfcn", "LteNcPci", "GsmNcellCarrierRSSI")
 
+# Spark numbers the rows of each task from a new multiple of this step.
+_TASK_STEP = 1 << 33
+_SERIAL = "monotonically_increasing_id()"
+_HIGHEST_ROW = f"greatest(sample_serial % {_TASK_STEP}, doc_serial % {_TASK_STEP})"
 
-def parse_documents(documents: DataFrame, as_of: datetime) -> DataFrame:
-    """Unpacked documents as parsed reports, with the ``reason`` why one cannot be used."""
-    reports = documents.selectExpr(
-        "* EXCEPT (doc_name, document)", "doc_name AS file_name", "string(document) AS xml_text"
-    )
-    return apply_retention(parse_reports(reports), as_of).selectExpr(
+
+def parse_documents(members: DataFrame, as_of: datetime) -> DataFrame:
+    """Members of archives as parsed reports, with the ``reason`` why one cannot be used."""
+    return apply_retention(parse_members(members), as_of).selectExpr(
         "* EXCEPT (reason, status)", "coalesce(reason, nullif(status, 'ok')) AS reason"
     )
 
@@ -52,18 +60,39 @@ def parse_documents(documents: DataFrame, as_of: datetime) -> DataFrame:
 def rejects(outcomes: DataFrame) -> DataFrame:
     """The inputs that were left out. ``member_no`` is null where a whole archive is meant."""
     member_no = f"IF({IS_SINGLE} OR reason = 'bad_archive', NULL, member_no)"
-    return outcomes.where("reason IS NOT NULL").selectExpr(
+    return outcomes.where("reason IS NOT NULL AND piece_no = 0").selectExpr(
         "* EXCEPT (member_no)", f"{member_no} AS member_no"
     )
 
 
+def unhandled(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
+    """The path, server and landing time of the archives that are new, or have been repaired.
+
+    An archive counts as repaired if it had damage, and now has another landing time or size.
+    """
+    described = archives.select("file_path", "nid", "landed_at")
+    handled = warehouse.read_alongside(catalog.ARCHIVES, described)
+    new = described.join(handled, "file_path", "left_anti")
+    damaged = handled.where("is_damaged")
+    if damaged.isEmpty():
+        return new
+    size = "size_bytes" if "size_bytes" in archives.columns else "bigint(length(content))"
+    repaired = (
+        archives.select(*described.columns, *named(size_bytes=size))
+        .join(damaged, "file_path", "left_semi")
+        .join(damaged, ["file_path", "landed_at", "size_bytes"], "left_anti")
+    )
+    return new.unionByName(repaired.drop("size_bytes"))
+
+
 @dataclass(frozen=True)
 class Ingestion:
-    """Ingestion into one warehouse.
+    """Ingestion into one warehouse, from ``landed_archives`` or a folder that stands for it.
 
     Reports older than the retention period at ``as_of`` are set aside. Sample detail is kept for
-    the ``detail_stations``, if any. A warehouse that needs fewer ``counter_tables`` should make the
-    same choice in every run, because no document is ever read twice.
+    the ``detail_stations``, if any. With ``keep_samples``, all samples are stored as ``ue_samples``
+    for the maps and other analyses. A warehouse should make the same choice of tables in every run,
+    because no document is ever loaded twice, and only one ingestion may write to it at a time.
     """
 
     warehouse: Warehouse
@@ -71,29 +100,53 @@ class Ingestion:
     detail_stations: DataFrame | None = None
     rules: Rules = ESTABLISHED
     counter_tables: Sequence[Table] = tuple(COUNTER_TABLES)
+    keep_samples: bool = False
 
-    def load(self, archives: DataFrame) -> None:
-        """Publish the rows of all documents that the warehouse has not seen yet."""
+    def load(self, archives: DataFrame, chosen: DataFrame | None = None) -> None:
+        """Publish the rows of the documents that the warehouse has not seen yet."""
         with self.warehouse.update() as update:
-            self.write(update, archives)
+            self.write(update, archives, chosen)
 
     def run(self, archives: DataFrame) -> None:
-        """Load the archives, and then mark them as finished in the ledger.
-
-        The ledger has a short update of its own, so that files dispatched in the meantime do not
-        undo a long load. A stop between the two is harmless, since loading again adds nothing.
-        """
-        started = time.monotonic()
-        self.load(archives)
-        ended = self.as_of + timedelta(seconds=time.monotonic() - started)
-        mark_finished(self.warehouse, archives, self.as_of, ended)
+        """Load the archives that need it, whatever the ledger says, and update the ledger."""
+        tasks = archive_tasks(archives)
+        still_open = unfinished(tasks, self._ledger_of(tasks)).drop("prior_state")
+        to_load = archive_tasks(unhandled(self.warehouse, archives))
+        tasks = materialize(still_open.unionByName(to_load).distinct())
+        self._work(tasks, archives, tasks)
 
     def resume(self, archives: DataFrame) -> DataFrame:
         """Run the archives that the ledger shows as unfinished; return their ``prior_state``."""
-        ledger = self.warehouse.read(catalog.LEDGER)
-        pending = materialize(pending_archives(archives.select("file_path", "nid"), ledger))
-        self.run(archives.join(pending, "file_path", "left_semi"))
-        return pending
+        tasks = archive_tasks(archives)
+        pending = materialize(unfinished(tasks, self._ledger_of(tasks)))
+        self._work(pending, archives, pending)
+        return pending.selectExpr("filename AS file_path", "nid", "prior_state")
+
+    def run_dispatched(self, work_items: DataFrame, archives: DataFrame | str) -> DataFrame:
+        """Run the unfinished tasks of work lists; return them, with whether each ``has_landed``.
+
+        The archives are a table or a staging folder. All the tasks are marked as begun, and those
+        whose file is absent stay unfinished for a later run.
+        """
+        tasks = work_items.groupBy(*TASK).agg(*named(filetime="min(filetime)"))
+        tasks = materialize(unfinished(tasks, self._ledger_of(tasks)))
+        if not isinstance(archives, DataFrame):
+            archives = archives_at(tasks, archives)
+        landed = archives.selectExpr("file_path AS filename", "nid", "true AS has_landed")
+        tasks = materialize(tasks.join(landed, list(TASK), "left").fillna({"has_landed": False}))
+        self._work(tasks, archives, tasks.where("has_landed"))
+        return tasks.select(*TASK, "has_landed")
+
+    def _ledger_of(self, tasks: DataFrame) -> DataFrame:
+        return in_path_range(self.warehouse.read(catalog.LEDGER), tasks)
+
+    def _work(self, tasks: DataFrame, archives: DataFrame, landed: DataFrame) -> None:
+        """A stop leaves the tasks begun, and running them again adds only what is missing."""
+        started = time.monotonic()
+        if days := mark_begun(self.warehouse, tasks, self.as_of):
+            self.load(archives, landed.selectExpr("filename AS file_path"))
+            ended = self.as_of + timedelta(seconds=time.monotonic() - started)
+            mark_finished(self.warehouse, landed, ended, days)
 
     def add_late_reports(self, archives: DataFrame) -> list[str]:
         """Load only the documents that landed too late for the hourly runs.
@@ -110,18 +163,42 @@ class Ingestion:
         return days
 
     def write(
-        self, update: Update, archives: DataFrame, only: str = "true"
+        self,
+        update: Update,
+        archives: DataFrame,
+        chosen: DataFrame | None = None,
+        only: str | None = None,
     ) -> dict[Table, DataFrame]:
-        """Add the unseen documents that meet ``only`` to an update; return the rows written."""
-        members = _unhandled_members(update, archives.select("file_path", "landed_at", "content"))
-        reports = parse_documents(inflate(members), self.as_of).where(only)
-        with temporary_scratch(update.spark) as scratch:
-            parsed = scratch.keep(explode_samples(reports, _NEIGHBOUR_FIELDS))
-            return update.write_all(self._outputs(parsed))
+        """Add the unseen documents to an update, and return the counters written.
 
-    def _outputs(self, parsed: DataFrame) -> dict[Table, DataFrame]:
+        ``chosen`` limits the archives to some paths. ``only`` is a condition on documents, with
+        which the archives do not count as handled.
+        """
+        wanted = unhandled(update, archives)
+        wanted = wanted if chosen is None else wanted.join(chosen, "file_path", "left_semi")
+        with temporary_scratch(update.spark) as scratch:
+            wanted, paths = scratch.keep_and_measure(wanted.select("file_path"), **PATH_RANGE)
+            if paths["first"] is None:
+                return {table: no_rows(update.spark, table.layout) for table in self.counter_tables}
+            members = _unloaded_members(update, archives, wanted, paths)
+            reports = parse_documents(members, self.as_of).where(only or "true")
+            fields = NEIGHBOUR_FIELDS if self.keep_samples else _COUNTED_FIELDS
+            parsed, extent = scratch.keep_and_measure(
+                explode_samples(reports, fields).selectExpr("*", f"{_SERIAL} AS sample_serial"),
+                tasks=f"coalesce(max(sample_serial DIV {_TASK_STEP}), 0) + 1",
+                room=f"coalesce(max({_HIGHEST_ROW}), 0) + 1",
+            )
+            outcomes = parsed.where("piece_no = 0 AND coalesce(sample_no, 0) = 0")
+            writes = [partial(update.write_all, self._measurements(parsed, outcomes))]
+            if only is None:
+                records = self._stamped(_records(outcomes)).items()
+                writes += (partial(supersede, update, *record, wanted) for record in records)
+            if self.keep_samples:
+                writes.append(partial(_write_samples, update, parsed, **extent))
+            return concurrently(*writes)[0]
+
+    def _measurements(self, parsed: DataFrame, outcomes: DataFrame) -> dict[Table, DataFrame]:
         samples = parsed.where("sample_no IS NOT NULL")
-        outcomes = parsed.where("sample_no IS NULL OR sample_no = 0")
         outputs = {
             table: COUNTER_TABLES[table](samples, self.rules, DOCUMENT)
             for table in self.counter_tables
@@ -129,14 +206,44 @@ class Ingestion:
         if self.detail_stations is not None:
             detail = serving_detail(samples, DOCUMENT)
             outputs[catalog.SERVING_DETAIL] = allow_listed(detail, self.detail_stations)
-        outputs[catalog.DOCUMENTS] = outcomes.where("reason IS NULL")
-        outputs[catalog.REJECTS] = rejects(outcomes)
+        return self._stamped(outputs | {catalog.DOCUMENTS: outcomes.where("reason IS NULL")})
+
+    def _stamped(self, outputs: dict[Table, DataFrame]) -> dict[Table, DataFrame]:
         return {table: catalog.with_lineage(rows, self.as_of) for table, rows in outputs.items()}
 
 
-def _unhandled_members(update: Update, archives: DataFrame) -> DataFrame:
-    """The members without a record. They are already partitioned by the key of this join."""
-    handled = update.read_alongside(catalog.DOCUMENTS, archives).select(*DOCUMENT)
-    rejected = update.read_alongside(catalog.REJECTS, archives)
-    handled = handled.union(rejected.selectExpr("file_path", "coalesce(member_no, 0)"))
-    return list_members(archives).join(handled, list(DOCUMENT), "left_anti")
+def _unloaded_members(
+    update: Update, archives: DataFrame, wanted: DataFrame, paths: dict
+) -> DataFrame:
+    """The wanted archives' members, without those that an earlier or damaged copy has supplied."""
+    opened = read_chosen(archives, wanted, paths, "content").selectExpr(
+        "file_path", "landed_at", "bigint(length(content)) AS size_bytes", "content"
+    )
+    members = list_members(opened, reading_tasks(archives.join(wanted, "file_path", "left_semi")))
+    loaded = update.read_alongside(catalog.DOCUMENTS, wanted)
+    unloaded = members.join(loaded, list(DOCUMENT), "left_anti")
+    return unloaded.selectExpr("*", f"{_SERIAL} AS doc_serial")
+
+
+def _records(outcomes: DataFrame) -> dict[Table, DataFrame]:
+    is_damaged = "count_if(reason NOT IN ('skipped_member', 'expired')) > 0"
+    archives = outcomes.groupBy("file_path", "landed_at", "size_bytes")
+    return {
+        catalog.REJECTS: rejects(outcomes),
+        catalog.ARCHIVES: archives.agg(*named(is_damaged=is_damaged)),
+    }
+
+
+def _write_samples(update: Update, parsed: DataFrame, tasks: int, room: int) -> None:
+    """Store the samples, with ids from a new block that has ``room`` for each of the tasks."""
+    first = update.read(catalog.FREE_IDS).selectExpr("coalesce(max(first_id), 0)").first()[0]
+
+    def numbered(serial: str) -> str:
+        return f"{first} + {serial} DIV {_TASK_STEP} * {room} + {serial} % {_TASK_STEP}"
+
+    added = named(
+        sample_id=numbered("sample_serial"), doc_id=numbered("doc_serial"), arrived_at="landed_at"
+    )
+    update.write(catalog.SAMPLES, parsed.where("sample_no IS NOT NULL").select("*", *added))
+    still_free = update.spark.sql(f"SELECT {first + tasks * room} AS first_id")
+    update.write(catalog.FREE_IDS, still_free, replacing=["undated"])

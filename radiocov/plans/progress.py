@@ -6,18 +6,10 @@ from pyspark.sql import DataFrame
 
 from radiocov.catalog import LEDGER
 from radiocov.functions.sql import literal, named
-from radiocov.operators.ledger import (
-    TASK,
-    apply_stages,
-    archive_tasks,
-    in_path_range,
-    latest_stages,
-    unrecorded,
-)
-from radiocov.sources.warehouse import Warehouse, retried_on_conflict
-
-
-@retried_on_conflict
+from radiocov.operators.ledger import TASK, apply_stages, in_path_range, latest_stages, unrecorded
+from radiocov.sources.warehouse import Warehouse
+
+
 def record_events(warehouse: Warehouse, events: DataFrame) -> None:
     """Merge workers' begin and end reports into the ledger, ignoring those of unknown tasks."""
     stages = latest_stages(events)
@@ -28,15 +20,24 @@ def record_events(warehouse: Warehouse, events: DataFrame) -> None:
             update.write(LEDGER, apply_stages(update.read(LEDGER, days), stages), replacing=days)
 
 
-@retried_on_conflict
-def mark_finished(
-    warehouse: Warehouse, archives: DataFrame, began: datetime, ended: datetime
-) -> None:
-    """Stamp the archives' ledger rows as begun and ended, adding rows for those that have none."""
-    tasks = archive_tasks(archives)
-    stages = tasks.select(*TASK, *named(began=literal(began), ended=literal(ended))).distinct()
+def _stages(tasks: DataFrame, began: str = "NULL", ended: str = "NULL") -> DataFrame:
+    return tasks.select(*TASK).distinct().select("*", *named(began=began, ended=ended))
+
+
+def mark_begun(warehouse: Warehouse, tasks: DataFrame, at: datetime) -> list[str]:
+    """Stamp the tasks' ledger rows, adding any that are missing; return the days of those rows."""
     with warehouse.update() as update:
         ledger = in_path_range(update.read(LEDGER), tasks)
-        days = LEDGER.days_of(ledger.join(tasks, list(TASK), "left_semi"))
-        stamped = apply_stages(update.read(LEDGER, days), stages)
-        update.write(LEDGER, stamped.union(unrecorded(tasks, ledger, began, ended)), replacing=days)
+        added = unrecorded(tasks, ledger, at)
+        days = LEDGER.days_of(ledger.join(tasks, "filename", "left_semi").unionByName(added))
+        if days:
+            stamped = apply_stages(update.read(LEDGER, days), _stages(tasks, began=literal(at)))
+            update.write(LEDGER, stamped.union(added), replacing=days)
+    return days
+
+
+def mark_finished(warehouse: Warehouse, tasks: DataFrame, at: datetime, days: list[str]) -> None:
+    """Stamp the end on the rows of begun tasks, which lie on the given days."""
+    with warehouse.update() as update:
+        stamped = apply_stages(update.read(LEDGER, days), _stages(tasks, ended=literal(at)))
+        update.write(LEDGER, stamped, replacing=days)

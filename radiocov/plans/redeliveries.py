@@ -50,6 +50,5 @@ def merge_by_arrival(warehouse: Warehouse, samples: DataFrame, rules: Rules = ES
 
 def read_deduplicated(warehouse: Warehouse) -> DataFrame:
     """The kept counters, with the number of ``deliveries`` seen for their station and period."""
-    snapshot = warehouse.snapshot()
-    seen = snapshot.read(DELIVERIES).groupBy(*_STATION_PERIOD).agg(*named(deliveries="count(*)"))
-    return snapshot.read(DEDUPLICATED_SERVING_COUNTERS).join(seen, _STATION_PERIOD)
+    seen = warehouse.read(DELIVERIES).groupBy(*_STATION_PERIOD).agg(*named(deliveries="count(*)"))
+    return warehouse.read(DEDUPLICATED_SERVING_COUNTERS).join(seen, _STATION_PERIOD)

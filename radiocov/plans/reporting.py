@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from radiocov import catalog
 from radiocov.config import ESTABLISHED, Rules
 from radiocov.functions.sql import literal
-from radiocov.operators import reports, rollups
+from radiocov.operators import geo, reports, rollups
 from radiocov.schemas import ddl
 from radiocov.session import concurrently
 from radiocov.sources.filesystem import Folder
-from radiocov.sources.warehouse import Table, Warehouse
+from radiocov.sources.warehouse import Days, Table, Warehouse
 
 EXPORTS = {
     "cell_report": catalog.CELL_REPORT,
@@ -67,7 +67,7 @@ def build_reports(
     wanted = {as_date(day).isoformat() for day in days if day != "undated"}
     with warehouse.update() as update:
         if not replace:
-            wanted -= set(update.days(catalog.CELL_REPORT))
+            wanted -= set(update.days(catalog.CELL_REPORT, wanted))
         if not wanted:
             return
         rollup = rollups.daily_operator_rollup(on_days(counters, sorted(wanted)), rules)
@@ -93,7 +93,8 @@ def build_rollups(warehouse: Warehouse, days: Iterable[date | str]) -> None:
     with warehouse.update() as update:
 
         def rest_of_months(table: Table) -> set[str]:
-            return {day for day in update.days(table) if f"{day[:7]}-01" in months} - wanted
+            dates = (f"{month[:8]}{day:02}" for month in months for day in range(1, 32))
+            return set(update.days(table, dates)) - wanted
 
         periods = update.read(catalog.NEIGHBOUR_OPERATOR_COUNTERS, wanted)
         daily = rollups.neighbour_rollup(periods, "day")
@@ -112,6 +113,18 @@ def build_rollups(warehouse: Warehouse, days: Iterable[date | str]) -> None:
         )
 
 
+def build_coverage_grid(
+    warehouse: Warehouse, sites: DataFrame, days: Days | None = None, rules: Rules = ESTABLISHED
+) -> None:
+    """Replace the coverage map by one of the stored samples of some days, by default of all."""
+    with warehouse.update() as update:
+        samples = update.read(catalog.SAMPLES, days).selectExpr(
+            "*", "size(array_compact(neighbours.ltencrsrp)) AS neighbour_levels"
+        )
+        grid = geo.grid_coverage(geo.placed_samples(samples, sites, rules), ["neighbour_levels"])
+        update.write(catalog.COVERAGE_GRID, grid, replacing=["undated"])
+
+
 def export_reports(warehouse: Warehouse, day: date | str, target: str) -> str:
     """Export a day's three reports as gzipped CSV, and return the folder that holds them.
 
@@ -119,19 +132,33 @@ def export_reports(warehouse: Warehouse, day: date | str, target: str) -> str:
     replaces the export by adding the next edition, so a hand-over in progress is not disturbed.
     """
     day = as_date(day)
-    snapshot = warehouse.snapshot()
+    if not warehouse.folders(catalog.CELL_REPORT, [day]):
+        raise LookupError(f"the reports of {day} have not been built")
     editions = Folder(warehouse.spark, f"{target}/{day:%Y%m%d}")
     edition = f"edition-{_latest_edition(editions) + 1}"
     with editions.publishing(edition) as draft:
 
         def export(name: str, table: Table) -> None:
-            writer = snapshot.read(table, [day]).write.options(**_EXPORT_FORMAT)
+            writer = warehouse.read(table, [day]).write.options(**_EXPORT_FORMAT)
             writer.csv(f"{draft}/{name}_{day:%Y%m%d}", compression="gzip")
 
         concurrently(*(partial(export, *report) for report in EXPORTS.items()))
     return f"{editions.path}/{edition}"
 
 
+def build_and_export(
+    warehouse: Warehouse,
+    counters: DataFrame,
+    inventory: DataFrame,
+    day: date | str,
+    target: str,
+    rules: Rules = ESTABLISHED,
+) -> str:
+    """Rebuild a day from the current counters, export it, and return the export's folder."""
+    build_reports(warehouse, counters, inventory, [day], replace=True, rules=rules)
+    return export_reports(warehouse, day, target)
+
+
 def read_export(spark: SparkSession, target: str, day: date | str, report: str) -> DataFrame:
     """One of the ``EXPORTS`` of a day, from its latest edition."""
     day = as_date(day)

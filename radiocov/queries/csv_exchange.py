@@ -86,12 +86,11 @@ def load_counter_csv(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     """Load the CSV files into their tables; return each file's status and control totals."""
     warehouse = new_warehouse(spark)
     csv_exchange.load_files(warehouse, read_table(spark, data_dir, "counter_files"), as_of)
-    snapshot = warehouse.snapshot()
 
     def loaded(table: str) -> DataFrame:
         columns = list(CSV_LAYOUTS[table])
         nulls = " + ".join(f"int({column} IS NULL)" for column in columns)
-        rows = snapshot.read(catalog.MEASUREMENT_TABLES[table])
+        rows = warehouse.read(catalog.MEASUREMENT_TABLES[table])
         return rows.selectExpr("file_path", f"{nulls} AS nulls", f"{columns[-1]} AS last_field")
 
     totals = {
@@ -101,7 +100,7 @@ def load_counter_csv(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     }
     rows = reduce(DataFrame.union, map(loaded, CSV_LAYOUTS))
     return (
-        snapshot.read(catalog.CSV_FILES)
+        warehouse.read(catalog.CSV_FILES)
         .select("file_path", "table_name", "status")
         .join(rows.groupBy("file_path").agg(*named(**totals)), "file_path", "left")
         .fillna(0, list(totals))

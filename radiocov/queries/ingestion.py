@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from radiocov import catalog
 from radiocov.functions.sql import named, one_of
+from radiocov.operators.ledger import TASK
 from radiocov.operators.rollups import at_grain, daily_operator_rollup
 from radiocov.plans.ingest import Ingestion, parse_documents, rejects
-from radiocov.plans.reporting import build_reports
+from radiocov.plans.reporting import build_coverage_grid, build_reports
 from radiocov.queries.workspace import AS_OF, control_totals, new_warehouse, warehouse_with_ledger
 from radiocov.schemas import CELL_PERIOD, SERVING_MEASURES
-from radiocov.sources.archives import IS_SINGLE, unpack
+from radiocov.sources.archives import IS_SINGLE, list_members
 from radiocov.sources.tables import read_table
 from radiocov.sources.warehouse import Warehouse
 
@@ -58,10 +59,34 @@ def ingest_singles(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     )
 
 
+def ingest_dispatched(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Work off the ledger's unfinished tasks; return what each has left in the warehouse."""
+    warehouse = warehouse_with_ledger(spark, data_dir)
+    tasks = Ingestion(warehouse, as_of, read_table(spark, data_dir, "enb_sp")).run_dispatched(
+        read_table(spark, data_dir, "filelist"), read_table(spark, data_dir, "landed_archives")
+    )
+    totals = {
+        "documents": (catalog.DOCUMENTS, "count(*)"),
+        "samples": (catalog.SERVING_COUNTERS, "sum(sc_rsrp_counter)"),
+        "scinfo_rows": (catalog.SERVING_DETAIL, "count(*)"),
+        "rejects": (catalog.REJECTS, "count(*)"),
+    }
+    for name, (table, total) in totals.items():
+        written = warehouse.read(table).groupBy(*named(filename="file_path", has_landed="true"))
+        tasks = tasks.join(written.agg(*named(**{name: total})), ["filename", "has_landed"], "left")
+    stamps = named(begun_rows="count(taskbegin)", finished_rows="count(taskend)")
+    outcome = "IF(has_landed, IF(documents > 0, 'loaded', 'rejected'), 'absent')"
+    return (
+        tasks.fillna(0, list(totals))
+        .select(*TASK, *named(outcome=outcome), "samples", "scinfo_rows", "rejects")
+        .join(warehouse.read(catalog.LEDGER).groupBy(*TASK).agg(*stamps), list(TASK))
+    )
+
+
 def reject_bad_inputs(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Quarantine every archive, member and report that ingestion cannot use, with the reason."""
     archives = read_table(spark, data_dir, "landed_archives").select("file_path", "content")
-    outcomes = parse_documents(unpack(archives), as_of)
+    outcomes = parse_documents(list_members(archives), as_of)
     warehouse = new_warehouse(spark)
     warehouse.append(catalog.REJECTS, catalog.with_lineage(rejects(outcomes), as_of))
     return warehouse.read(catalog.REJECTS).drop("loaded_at")
@@ -100,11 +125,21 @@ def archives_to_county_report(
     warehouse = new_warehouse(spark)
     ingestion = Ingestion(warehouse, as_of, counter_tables=[catalog.OPERATOR_COUNTERS])
     ingestion.load(read_table(spark, data_dir, "landed_archives"))
-    loaded = warehouse.snapshot()
     build_reports(
         warehouse,
-        loaded.read(catalog.OPERATOR_COUNTERS),
+        warehouse.read(catalog.OPERATOR_COUNTERS),
         read_table(spark, data_dir, "eutrancell_res"),
-        loaded.days(catalog.OPERATOR_COUNTERS),
+        warehouse.days(catalog.OPERATOR_COUNTERS),
     )
     return warehouse.read(catalog.COUNTY_COVERAGE)
+
+
+def archives_to_coverage_grid(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """End to end: from all landed archives, through the stored samples, to the coverage map."""
+    warehouse = new_warehouse(spark)
+    ingestion = Ingestion(warehouse, as_of, counter_tables=[], keep_samples=True)
+    ingestion.load(read_table(spark, data_dir, "landed_archives"))
+    build_coverage_grid(warehouse, read_table(spark, data_dir, "enb_sites"))
+    return warehouse.read(catalog.COVERAGE_GRID)

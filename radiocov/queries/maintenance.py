@@ -28,7 +28,7 @@ def publish_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     with warehouse.update() as update:
         update.write_all({t: catalog.with_lineage(rows, AS_OF) for t, rows in periods.items()})
-    build_rollups(warehouse, {day for table in periods for day in warehouse.snapshot().days(table)})
+    build_rollups(warehouse, {day for table in periods for day in warehouse.days(table)})
 
     counted = {
         catalog.DAILY_NEIGHBOURS: "nc_rsrp_count",

@@ -11,7 +11,7 @@ from radiocov.plans.ingest import parse_documents
 from radiocov.queries.workspace import AS_OF
 from radiocov.schemas import SERVING_COLUMNS
 from radiocov.sources import xml_reports
-from radiocov.sources.archives import DOCUMENT, IS_SINGLE, document_digests, unpack
+from radiocov.sources.archives import DOCUMENT, IS_SINGLE, document_digests, list_members
 from radiocov.sources.tables import read_table
 
 _DIGEST = ("doc_name", "n_bytes", "sha256")
@@ -36,7 +36,7 @@ def unpack_singles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_files(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The usable reports that landed too late for the hourly runs, and by how many hours."""
-    reports = parse_documents(unpack(read_table(spark, data_dir, "landed_archives")), as_of)
+    reports = parse_documents(list_members(read_table(spark, data_dir, "landed_archives")), as_of)
     delay = named(hours_after_start=hours_between(hour_start("starttime"), "landed_at"))
     late = reports.where(f"reason IS NULL AND {is_late('starttime', 'landed_at')}")
     return late.select(*DOCUMENT, "enbid", "starttime", "landed_at", *delay)
@@ -50,7 +50,8 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_filter(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The valid reports that are young enough to be kept."""
     current = xml_reports.apply_retention(_parsed(spark, data_dir), as_of)
-    return current.where("status = 'ok'").select("report_id", "enbid", "starttime")
+    kept = current.where("status = 'ok' AND piece_no = 0")
+    return kept.select("report_id", "enbid", "starttime")
 
 
 def decode_sections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +86,9 @@ def merge_secondary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's serving fields after the later, secondary sections have updated them."""
     assembled = samples.assemble_samples(_parsed(spark, data_dir))
     return assembled.select(*_SAMPLE, *SERVING_COLUMNS, "updates")
+
+
+def extra_serving_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sample's serving fields beyond the standard twelve, as its report names them."""
+    extras = samples.extra_serving_fields(_parsed(spark, data_dir))
+    return extras.select(*_SAMPLE, "field_name", "raw_value", "code", "section_no")

@@ -13,7 +13,6 @@ from radiocov.plans import reporting
 from radiocov.queries.workspace import AS_OF, control_totals, days_between, new_warehouse
 from radiocov.sources.scratch import scratch_path
 from radiocov.sources.tables import read_table
-from radiocov.sources.warehouse import Warehouse
 
 FIRST_RUN_AT = datetime(2024, 2, 1, 6)
 RERUN_DAYS = days_between(date(2024, 1, 31), date(2024, 2, 2))
@@ -73,18 +72,13 @@ def samples_to_county_rivals(
     return reports.county_rival_report(cells, _inventory(spark, data_dir), rules)
 
 
-def _reported(spark: SparkSession, data_dir: str, day: date) -> Warehouse:
-    warehouse = new_warehouse(spark)
-    counters = read_table(spark, data_dir, "cmpcounter")
-    reporting.build_reports(warehouse, counters, _inventory(spark, data_dir), [day])
-    return warehouse
-
-
 def daily_reports(
     spark: SparkSession, data_dir: str, day: date | str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Publish the four tables of a day (``yyyyMMdd``, or yesterday); return the rival report."""
-    warehouse = _reported(spark, data_dir, reporting.report_day(day, as_of))
+    warehouse, days = new_warehouse(spark), [reporting.report_day(day, as_of)]
+    counters = read_table(spark, data_dir, "cmpcounter")
+    reporting.build_reports(warehouse, counters, _inventory(spark, data_dir), days)
     return warehouse.read(catalog.COUNTY_RIVALS)
 
 
@@ -94,7 +88,8 @@ def export_reports(
     """Build and export a day's reports; return the cell report as read back from its CSV."""
     day = reporting.report_day(day, as_of)
     target = scratch_path(spark, "export")
-    reporting.export_reports(_reported(spark, data_dir, day), day, target)
+    counters, cells = read_table(spark, data_dir, "cmpcounter"), _inventory(spark, data_dir)
+    reporting.build_and_export(new_warehouse(spark), counters, cells, day, target)
     return reporting.read_export(spark, target, day, "cell_report")
 
 

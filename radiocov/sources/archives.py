@@ -2,30 +2,31 @@
 
 A bundle is a zip of ``.gz`` or ``.zip`` members with one report each; a single is one such member
 on its own. Spark cannot open either from a column, so two small Arrow steps do: the first lifts
-the still compressed members out of their bundles, and the second inflates them. The shuffle
-between them shares a large bundle among all executors while it is at its smallest.
+the still compressed members out of their bundles, and the second inflates them as streams, so that
+a document may have any size. The shuffle between them shares a large bundle among all executors
+while it is at its smallest.
 """
 
 import gzip
+import hashlib
 import io
 import lzma
 import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from radiocov.functions.names import base_name, is_single_archive
 from radiocov.functions.sql import named
 from radiocov.partitioning import task_count
-from radiocov.schemas import Layout, ddl
-from radiocov.sources.xml_reports import PACKED_BYTES_PER_TASK
+from radiocov.schemas import Layout
+from radiocov.sources.expanding import expand, last_length
 
-# Ship the functions below with each task, so that executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DOCUMENT = ("file_path", "member_no")
@@ -33,11 +34,10 @@ DOCUMENT = ("file_path", "member_no")
 
 IS_SINGLE = is_single_archive("file_path")
 
-_BATCH_BYTES = 32 << 20
-# A JVM string cannot be longer, so a larger document is set aside instead of failing the job.
-_MAX_DOCUMENT_BYTES = 1 << 30
+# XML inflates some twentyfold and is slow to parse, so a task gets few compressed bytes.
+PACKED_BYTES_PER_TASK = 16 << 20
 
-_ARROW_TYPES = {"int": pa.int32(), "string": pa.string(), "binary": pa.binary()}
+_CHUNK_BYTES = 1 << 20
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -51,14 +51,12 @@ _DAMAGE = (
     ValueError,
 )
 
+Content = Callable[[], Iterable[bytes]]
+"""Gives a document's bytes in chunks, from the start each time it is called."""
 
-def _read_whole(stream) -> bytes:
-    with stream, io.BytesIO() as content:
-        while chunk := stream.read(1 << 16):
-            content.write(chunk)
-            if content.tell() > _MAX_DOCUMENT_BYTES:
-                raise OverflowError("document too large")
-        return content.getvalue()
+
+class _Unreadable(Exception):
+    """A member is cut off, corrupt or without entries."""
 
 
 def _members(name: str, is_single: bool, content: bytes) -> Iterator[tuple]:
@@ -77,100 +75,101 @@ def _members(name: str, is_single: bool, content: bytes) -> Iterator[tuple]:
         member = entry.filename.rpartition("/")[2]
         if member.lower().endswith((".gz", ".zip")):
             try:
-                yield member_no, member, None, _read_whole(bundle.open(entry))
+                yield member_no, member, None, bundle.read(entry)
             except _DAMAGE:
                 yield member_no, member, "bad_member", None
         elif not entry.filename.endswith("/"):
             yield member_no, member, "skipped_member", None
 
 
-def _inflated(name: str, packed: bytes | None) -> list[tuple]:
-    """``(name of the first entry, content)`` of a member; the content is None if unreadable."""
-    if not packed:
-        return [(name, None)]
-    try:
-        if name.lower().endswith(".gz"):
-            return [(name, _read_whole(gzip.open(io.BytesIO(packed))))]
-        archive = zipfile.ZipFile(io.BytesIO(packed))
-        first = archive.infolist()[0]
-        return [(first.filename.rpartition("/")[2], _read_whole(archive.open(first)))]
-    except _DAMAGE:
-        return [(name, None)]
+def _read_member(
+    read: Callable[[Content], Iterable[tuple]], width: int, name: str, packed: bytes | None
+) -> Iterator[tuple]:
+    """``(name of the first entry, piece_no, ...)`` for each piece that ``read`` makes of a member.
 
+    An unreadable member gives one piece without a name, and ``width`` further nulls.
+    """
+    entry_name = name
+
+    def content() -> Iterator[bytes]:
+        nonlocal entry_name
+        try:
+            if name.lower().endswith(".gz") and packed:
+                stream = gzip.open(io.BytesIO(packed))
+            else:
+                archive = zipfile.ZipFile(io.BytesIO(packed))
+                first = archive.infolist()[0]
+                entry_name, stream = first.filename.rpartition("/")[2], archive.open(first)
+            yield from iter(partial(stream.read, _CHUNK_BYTES), b"")
+        except _DAMAGE as error:
+            raise _Unreadable from error
 
-def _expand(
-    rows: DataFrame, read: Callable[..., Iterable[tuple]], inputs: Sequence[str], outputs: Layout
-) -> DataFrame:
-    """Replace the ``inputs`` of each row by the rows that ``read`` makes of them.
+    try:
+        for piece_no, piece in enumerate(read(content)):
+            yield entry_name, piece_no, *piece
+    except _Unreadable:
+        yield None, 0, *[None] * width
 
-    The last output is binary, and batches are cut by its size however much a row expands.
-    """
-    carried = {name: kind for name, kind in rows.dtypes if name not in inputs}
-
-    def to_batch(source: pa.RecordBatch, results: list[tuple]) -> pa.RecordBatch:
-        origins, *columns = zip(*results, strict=True)
-        batch = source.select(list(carried)).take(pa.array(origins))
-        for (name, kind), values in zip(outputs.items(), columns, strict=True):
-            batch = batch.append_column(name, pa.array(values, _ARROW_TYPES[kind]))
-        return batch
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results, size = [], 0
-            for origin, cells in enumerate(zip(*(batch[name] for name in inputs), strict=True)):
-                for result in read(*(cell.as_py() for cell in cells)):
-                    results.append((origin, *result))
-                    size += len(result[-1] or b"")
-                    if size >= _BATCH_BYTES:
-                        yield to_batch(batch, results)
-                        results, size = [], 0
-            if results:
-                yield to_batch(batch, results)
-
-    return rows.mapInArrow(run, ddl(carried | outputs))
-
-
-def list_members(archives: DataFrame) -> DataFrame:
+
+def list_members(archives: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per member, still ``packed``, or with the ``reason`` why it cannot be used."""
     labelled = archives.select("*", *named(name=base_name("file_path"), is_single=IS_SINGLE))
-    members = _expand(
+    members = expand(
         labelled,
         _members,
         ("name", "is_single", "content"),
         {"member_no": "int", "member_name": "string", "reason": "string", "packed": "binary"},
+        last_length,
     )
-    return members.repartition(task_count(archives, PACKED_BYTES_PER_TASK), *DOCUMENT)
+    return members.repartition(tasks or task_count(archives, PACKED_BYTES_PER_TASK), *DOCUMENT)
 
 
-def inflate(members: DataFrame) -> DataFrame:
-    """One row per member, with its ``doc_name`` and either its ``document`` or a ``reason``.
+def read_members(
+    members: DataFrame,
+    read: Callable[[Content], Iterable[tuple]],
+    outputs: Layout,
+    size_of: Callable[[tuple], int],
+) -> DataFrame:
+    """The pieces that ``read`` makes of each member, or one with the ``reason`` why it has none.
 
-    A bundled document is named after its member, and a zipped single after the entry inside it.
+    ``read`` must go through the content once before its first piece, which is how damage shows.
+    The ``doc_name`` of a bundled document is its member's, and that of a zipped single its entry's.
     """
-    documents = _expand(
+    documents = expand(
         members.selectExpr("*", "member_name AS name"),
-        _inflated,
+        partial(_read_member, read, len(outputs)),
         ("name", "packed"),
-        {"entry_name": "string", "document": "binary"},
+        {"entry_name": "string", "piece_no": "int", **outputs},
+        size_of,
     )
     damage = f"IF({IS_SINGLE}, 'bad_archive', 'bad_member')"
     return documents.selectExpr(
         "* EXCEPT (member_name, entry_name, reason)",
-        f"IF({IS_SINGLE}, entry_name, member_name) AS doc_name",
-        f"IF(document IS NULL, coalesce(reason, {damage}), NULL) AS reason",
+        f"IF({IS_SINGLE}, coalesce(entry_name, member_name), member_name) AS doc_name",
+        f"IF(entry_name IS NULL, coalesce(reason, {damage}), NULL) AS reason",
     )
 
 
+def _pieces(content: Content) -> Iterator[tuple]:
+    digest, size, last = hashlib.sha256(), 0, b""
+    for last in content():
+        digest.update(last)
+        size += len(last)
+    for chunk in content() if size > len(last) else [last]:
+        yield size, digest.hexdigest(), chunk
+
+
 def unpack(archives: DataFrame) -> DataFrame:
-    """Every document of the archives, and a row with a ``reason`` for all that is unreadable."""
-    return inflate(list_members(archives))
+    """Every ``document`` of the archives, and a row with a ``reason`` for all that is unreadable.
+
+    A document comes in pieces of up to a megabyte, in the order of ``piece_no``. Each has the
+    ``n_bytes`` and the ``sha256`` of the whole.
+    """
+    outputs = {"n_bytes": "bigint", "sha256": "string", "document": "binary"}
+    return read_members(list_members(archives), _pieces, outputs, last_length)
 
 
 def document_digests(archives: DataFrame) -> DataFrame:
     """The name, length and SHA-256 of every readable document."""
-    return (
-        unpack(archives)
-        .where("reason IS NULL")
-        .select("*", *named(n_bytes="bigint(length(document))", sha256="sha2(document, 256)"))
-        .drop("document", "reason")
-    )
+    firsts = unpack(archives).where("reason IS NULL AND piece_no = 0")
+    return firsts.drop("document", "reason", "piece_no")

@@ -8,9 +8,11 @@ Spark's CSV writer cannot quote by column and its reader does not tell a missing
 one, so lines are composed and checked with string expressions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from radiocov.functions.sql import named
+from radiocov.functions.sql import let, named
 from radiocov.functions.text import NIL, QUOTED_FIELD, matches, quoted, raw_csv_fields, unquoted
 from radiocov.functions.times import DATE_PATTERN, TIME_PATTERN, millisecond_text
 from radiocov.partitioning import by_folder
@@ -22,11 +24,11 @@ _LEVEL_SUM_MARKS = ("_avg_", "_maxavg_", "_numerator", "_accumulate")
 # Older files write an unknown operator like this.
 _UNKNOWN_OPERATOR = "None"
 
+_WHOLE_NUMBERS = ("int", "bigint")
 _VALUE_PATTERNS = {
     "date": DATE_PATTERN,
     TIME: TIME_PATTERN,
-    "bigint": r"[+-]?\d{1,18}(?:\.0)?",
-    "int": r"[+-]?1?\d{1,9}(?:\.0)?",
+    **dict.fromkeys(_WHOLE_NUMBERS, r"[+-]?\d+(?:\.0)?"),
 }
 
 
@@ -51,10 +53,10 @@ def write_csv(rows: DataFrame, table: Table, path: str) -> None:
     by_folder(lines, "day").write.partitionBy("day").text(path)
 
 
-def read_lines(spark: SparkSession, path: str, partition: str = "day") -> DataFrame:
-    """Each ``line`` of a written folder, with the name of its subfolder in ``partition``."""
-    layout = typed("string", ("line", partition))
-    if not Folder(spark, path).names():
+def read_lines(spark: SparkSession, path: str, levels: Sequence[str] = ("day",)) -> DataFrame:
+    """Each ``line`` of a written folder, with the names of its subfolders in ``levels``."""
+    layout = typed("string", ("line", *levels))
+    if Folder(spark, path).is_empty():
         return no_rows(spark, layout)
     return spark.read.schema(ddl(layout)).text(path, lineSep="\n")
 
@@ -83,14 +85,21 @@ def fits_layout(line: str, table: str) -> str:
         if kind in ("date", TIME):
             text = _bare(f"split_part({line}, ',', {position})")
             checks.append(f"({text} = '{NIL}' OR try_cast({text} AS {kind}) IS NOT NULL)")
-    return f"({' AND '.join(checks)})"
+    # Fewer than ten digits fit any column, so most lines need not be taken apart for this.
+    in_range = " AND ".join(
+        f"(fields[{at}] NOT RLIKE '[0-9]' OR {_field_value(f'fields[{at}]', *column)} IS NOT NULL)"
+        for at, column in enumerate(layout.items())
+        if column[1] in _WHOLE_NUMBERS
+    )
+    all_fit = let(in_range, fields=raw_csv_fields(line))
+    return f"IF({' AND '.join(checks)}, {line} NOT RLIKE '[0-9]{{10}}' OR {all_fit}, false)"
 
 
 def _field_value(field: str, column: str, kind: str) -> str:
     text = unquoted(field) if kind == "string" else _bare(field)
     for null in _null_texts(column):
         text = f"nullif({text}, '{null}')"
-    value = f"substring_index({text}, '.', 1)" if kind in ("int", "bigint") else text
+    value = f"substring_index({text}, '.', 1)" if kind in _WHOLE_NUMBERS else text
     return f"try_cast({value} AS {kind})"
 
 

@@ -30,12 +30,32 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
-    def names(self) -> list[str]:
+    def names(self, name: str = "") -> list[str]:
         """The names of the entries, leaving out the hidden ones that Spark skips too."""
-        entries = self._fs.listStatus(self._at()) if self.exists() else ()
+        entries = self._fs.listStatus(self._at(name)) if self.exists(name) else ()
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def is_empty(self) -> bool:
+        """Whether there are only hidden entries. The listing stops at the first other one."""
+        entries = self._fs.listStatusIterator(self._at())
+        while entries.hasNext():
+            if not entries.next().getPath().getName().startswith(("_", ".")):
+                return False
+        return True
+
+    def make(self, name: str) -> None:
+        """Create an empty folder."""
+        self._fs.mkdirs(self._at(name))
+
+    def move_in(self, draft: str, name: str) -> None:
+        """Give something that this run has written its final name, which must be free."""
+        self._fs.mkdirs(self._at(name).getParent())
+        self._require_free(name)
+        if not self._fs.rename(self._hadoop_path(draft), self._at(name)):
+            self._require_free(name)
+            raise OSError(f"could not publish {self.path}/{name}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -67,10 +87,7 @@ class Folder:
         self._require_free(name)
         with self.temporary() as draft:
             yield draft
-            self._require_free(name)
-            if not self._fs.rename(self._hadoop_path(draft), self._at(name)):
-                self._require_free(name)
-                raise OSError(f"could not publish {self.path}/{name}")
+            self.move_in(draft, name)
 
     def _require_free(self, name: str) -> None:
         if self.exists(name):

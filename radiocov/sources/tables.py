@@ -1,19 +1,11 @@
-"""Input tables from Parquet or a database, and the same shapes from folders of files."""
+"""Input tables from Parquet or a database, and the server registry from its own file."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from radiocov.functions.names import base_name, parent_folder
-from radiocov.functions.sql import literal, named
+from radiocov.functions.sql import named
 from radiocov.schemas import INPUT_LAYOUTS, conform, ddl
-from radiocov.sources.filesystem import Folder
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-# Spark lists files as URIs; ledgers and registries hold plain paths.
-_PLAIN_PATH = "regexp_replace(path, '^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?', '')"
-_MODIFIED_AT = "CAST(modificationTime AS timestamp_ntz)"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,90 +27,18 @@ def append_jdbc_table(
     rows.write.jdbc(url, name, mode="append", properties=dict(options or {}))
 
 
-def _files(reader, folder: str) -> DataFrame:
-    reader = reader.format("binaryFile").schema(_BINARY_FILE)
-    return reader.option("recursiveFileLookup", True).load(str(folder))
-
-
-def _as_listing(files: DataFrame, source_id: str, path: str) -> DataFrame:
-    return files.select(
-        *named(
-            source_id=source_id,
-            folder=parent_folder(path),
-            file_name=base_name("path"),
-            kind="'file'",
-            size_bytes="length",
-            owner_name="string(NULL)",
-            modified_at=_MODIFIED_AT,
-        )
-    )
-
-
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a backup store, shaped like ``remote_listing``. No file is opened."""
-    return _as_listing(_files(spark.read, folder), "string(NULL)", _PLAIN_PATH)
-
-
-def list_mounted_servers(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of servers mounted at ``<folder>/<source_id>``, shaped like ``remote_listing``."""
-    below = f"substr(path, {len(Folder(spark, folder).uri) + 2})"
-    on_server = f"substr({below}, instr({below}, '/'))"
-    return _as_listing(_files(spark.read, folder), f"split_part({below}, '/', 1)", on_server)
-
-
-def _as_archives(files: DataFrame) -> DataFrame:
-    server = f"try_cast({base_name(parent_folder('path'))} AS bigint)"
-    return files.select(
-        *named(file_path=_PLAIN_PATH, nid=server, landed_at=_MODIFIED_AT), "content"
-    )
-
-
-def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a staging area (``.../<nid>/<name>``), shaped like ``landed_archives``."""
-    return _as_archives(_files(spark.read, folder))
-
-
-def stream_archive_folder(
-    spark: SparkSession, folder: str, batch_bytes: int = 64 << 30
-) -> DataFrame:
-    """The files of a staging area as they land, however old their modification time is."""
-    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    return _as_archives(_files(reader, folder))
-
-
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Rows of the input table ``name`` from the Parquet files that arrive below a folder."""
     reader = spark.readStream.schema(ddl(INPUT_LAYOUTS[name]))
     return reader.option("recursiveFileLookup", True).parquet(str(folder))
 
 
-def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Plain XML files, shaped like ``xml_reports`` but with the path as ``report_id``."""
-    return _files(spark.read, folder).select(
-        *named(report_id=_PLAIN_PATH, file_name=base_name("path"), xml_text="string(content)")
-    )
-
-
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Counter files, shaped like ``counter_files``.
-
-    Spark writes ``<name>.<table>.csv`` as a folder of part files, which take over its suffix.
-    """
-    part_file = literal(r"(\.[^./]+\.csv)(/(?:day=[^/]+/)?part-[^/]+)\z")
-    return _files(spark.read, folder).select(
-        *named(
-            file_path=f"regexp_replace({_PLAIN_PATH}, {part_file}, '$1$2$1')",
-            csv_text="string(content)",
-        )
-    )
-
-
 def read_registry_file(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a registry file as bytes, shaped like ``source_registry``."""
     # Latin-1 maps every byte to itself, and no GBK character contains a line-end byte.
     lines = r"split(decode(content, 'ISO-8859-1'), '\r?\n')"
     return (
-        _files(spark.read, path)
+        spark.read.load(str(path), format="binaryFile")
         .selectExpr(f"posexplode({lines}) AS (position, line)")
         .select(*named(line_no="bigint(position + 1)", raw_line="encode(line, 'ISO-8859-1')"))
     )

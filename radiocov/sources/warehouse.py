@@ -1,21 +1,21 @@
 """Parquet tables stored by day, of which several can be published together.
 
-Spark writes each change into a new folder, ``<root>/<table>/<write id>/day=<date>/``. Readers see
-it once a numbered manifest in ``<root>/manifests/`` lists it, and one manifest covers all tables.
-So a job that stops midway has published nothing and can simply run again. Replacing a day only
-takes its folders off the list: nothing is overwritten or removed while somebody may be reading.
+Each write is a new folder, ``<root>/<table>/day=<date>/<write>/``, whose name ends in that of a
+marker in ``<root>/commits/``. Readers skip it until the marker exists, and one marker serves all
+the writes of an update. So a job that stops midway has published nothing and can simply run again.
+Nothing is overwritten or removed while somebody may be reading it.
 
-Writers rely on a rename that refuses to replace a file, as on HDFS. On storage without that, let
-only one job at a time write to a warehouse.
+There are no locks. A job that replaces a day keeps what others have appended since it read that
+day, but of two jobs that replace it at the same time only the later one counts.
 """
 
-import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager, suppress
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
-from functools import partial, wraps
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,63 +24,92 @@ from radiocov.schemas import Layout, conform, ddl, no_rows, typed
 from radiocov.session import concurrently
 from radiocov.sources.filesystem import Folder
 
-_RETRIES = 3
-
 Days = Iterable[date | str]
 """Dates, or their ISO texts. Rows without a date are stored under ``"undated"``."""
 
 
-class ConcurrentUpdate(RuntimeError):
-    """Another job changed what this one had read. Nothing was published; run it again."""
-
-
-def retried_on_conflict(job: Callable) -> Callable:
-    """Let a function that makes one update start over a few times, before it gives up."""
-
-    @wraps(job)
-    def attempt(*arguments, **keywords):
-        for _ in range(_RETRIES):
-            with suppress(ConcurrentUpdate):
-                return job(*arguments, **keywords)
-        return job(*arguments, **keywords)
-
-    return attempt
-
-
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns, and the column or expression that dates its rows."""
+    """A table's name, its columns, and the column or expression that dates its rows.
+
+    Tables that change all day long are stored ``hourly``. Their "days" read ``2024-01-30T10``.
+    """
 
     name: str
     layout: Layout = field(compare=False)
     dated_by: str = "starttime"
+    hourly: bool = False
 
     @property
     def day(self) -> str:
         """The SQL expression for the day under which a row is stored."""
-        return f"coalesce(string(to_date({self.dated_by})), 'undated')"
+        hour = f" || 'T' || lpad(hour({self.dated_by}), 2, '0')" if self.hourly else ""
+        return f"coalesce(string(to_date({self.dated_by})){hour}, 'undated')"
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days that some rows belong to. The calendar bounds their number, not the data."""
         return sorted(row.day for row in rows.selectExpr(f"{self.day} AS day").distinct().collect())
 
 
-class Snapshot:
-    """The tables as one manifest lists them."""
+class _Write(NamedTuple):
+    """A folder's name, in parts. A replacement hides the writes numbered below ``keeps_from``."""
+
+    number: int
+    keeps_from: int
+    commit: str
+    attempt: str
 
-    def __init__(self, warehouse: "Warehouse"):
-        self.spark = warehouse.spark
-        self._warehouse = warehouse
-        self.version, self._manifest = warehouse._latest_manifest()
+    @classmethod
+    def named(cls, name: str) -> "_Write":
+        number, keeps_from, *marker = name.split(".")
+        return cls(int(number), int(keeps_from), *marker)
 
-    def days(self, table: Table) -> list[str]:
-        return sorted(self._manifest["tables"].get(table.name, {}))
+    def __str__(self) -> str:
+        return ".".join(map(str, self))
+
+
+class Warehouse:
+    """The tables below one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self._home = Folder(spark, root)
+        self.root = self._home.path
+
+    def _writes(self, table: Table, day: str) -> list[_Write]:
+        return sorted(map(_Write.named, self._home.names(f"{table.name}/day={day}")), reverse=True)
+
+    def _current(self, table: Table, day: str) -> list[_Write]:
+        """The published writes that make up a day, the newest first."""
+        current, floor = [], 0
+        for write in self._writes(table, day):
+            is_hidden = write.number < floor or (floor and write.keeps_from)
+            if not is_hidden and self._home.exists(f"commits/{write.commit}/{write.attempt}"):
+                current.append(write)
+                floor = floor or write.keeps_from
+        return current
+
+    def _written_days(self, table: Table) -> list[str]:
+        return [name.removeprefix("day=") for name in self._home.names(table.name)]
+
+    def days(self, table: Table, among: Days | None = None) -> list[str]:
+        """The days that have rows."""
+        return [
+            day
+            for day in (self._written_days(table) if among is None else map(str, among))
+            if not all(Folder(self.spark, path).is_empty() for path in self.folders(table, [day]))
+        ]
 
     def folders(self, table: Table, days: Days | None = None) -> list[str]:
-        stored = self._manifest["tables"].get(table.name, {})
-        wanted = stored.keys() if days is None else stored.keys() & set(map(str, days))
-        root = f"{self._warehouse.root}/{table.name}"
-        return [f"{root}/{write}/day={day}" for day in sorted(wanted) for write in stored[day]]
+        wanted = set(self._written_days(table) if days is None else map(str, days))
+        if table.hourly:
+            dates = [day for day in wanted if "T" not in day]
+            wanted |= {f"{day}T{hour:02}" for day in dates for hour in range(24)}
+        return [
+            f"{self.root}/{table.name}/day={day}/{write}"
+            for day in sorted(wanted)
+            for write in self._current(table, day)
+        ]
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """A table's rows. With ``days``, the folders of all other days are not even listed."""
@@ -88,30 +117,51 @@ class Snapshot:
 
     def read_alongside(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that ``rows`` belong to."""
-        return self.read(table, table.days_of(rows) if self.days(table) else None)
-
-    def has_batch(self, stream: str, batch_id: int) -> bool:
-        return batch_id <= self._manifest["batches"].get(stream, -1)
+        return self.read(table, table.days_of(rows) if self._home.exists(table.name) else ())
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, table.layout)
         return self.spark.read.schema(ddl(table.layout)).parquet(*folders, recursiveFileLookup=True)
 
+    def has_commit(self, name: str) -> bool:
+        return self._home.exists(f"commits/{name}")
 
-class Update(Snapshot):
-    """Changes on top of a snapshot. Reading gives the snapshot, without the changes."""
+    @contextmanager
+    def update(self, name: str | None = None) -> Iterator["Update"]:
+        """Publish all that the block writes at its end, or nothing if it fails.
 
-    def __init__(self, warehouse: "Warehouse"):
-        super().__init__(warehouse)
-        self._relied_on: list[tuple[Table, list[str] | None]] = []
-        self._writes: list[tuple[Table, list[str], str, list[str]]] = []
-        self._batches: dict[str, int] = {}
+        Only one update of a given ``name``, which must have no dots, can ever be published.
+        """
+        update = Update(self.spark, self.root, name or uuid.uuid4().hex)
+        yield update
+        update._publish()
 
-    def read(self, table: Table, days: Days | None = None) -> DataFrame:
-        days = None if days is None else list(map(str, days))
-        self._relied_on.append((table, days))
-        return super().read(table, days)
+    def append(self, table: Table, rows: DataFrame) -> None:
+        with self.update() as update:
+            update.write(table, rows)
+
+    def unlisted_folders(self, table: Table) -> list[str]:
+        """Folders of replaced days and stopped jobs, for housekeeping while no job is running."""
+        return [
+            f"{self.root}/{table.name}/day={day}/{write}"
+            for day in self._written_days(table)
+            for write in sorted(set(self._writes(table, day)) - set(self._current(table, day)))
+        ]
+
+
+class Update(Warehouse):
+    """Writes that are published together. Until then, reading gives the tables without them."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        super().__init__(spark, root)
+        self._name, self._attempt = name, uuid.uuid4().hex[:12]
+        self._seen: dict[tuple[Table, str], list[_Write]] = {}
+
+    def _current(self, table: Table, day: str) -> list[_Write]:
+        if (table, day) not in self._seen:
+            self._seen[table, day] = super()._current(table, day)
+        return self._seen[table, day]
 
     def write(
         self,
@@ -127,8 +177,7 @@ class Update(Snapshot):
         A day gets as many files as its size calls for. With ``files_by``, it gets one per value of
         that column instead, written by ``tasks`` tasks.
         """
-        replaced, write_id = list(map(str, replacing)), uuid.uuid4().hex
-        path = f"{self._warehouse.root}/{table.name}/{write_id}"
+        keeps_from = {day: _following(self._current(table, day)) for day in map(str, replacing)}
         levels = ["day", files_by] if files_by else ["day"]
         dated = rows.selectExpr("*", f"{table.day} AS day")
         dated = conform(dated, table.layout | typed("string", levels))
@@ -136,12 +185,21 @@ class Update(Snapshot):
             dated = dated.repartition(tasks or cores(dated), *levels)
         else:
             dated = by_folder(dated, "day")
-        dated.write.parquet(path, partitionBy=levels)
-        days = [name.removeprefix("day=") for name in Folder(self.spark, path).names()]
-        if days or replaced:
-            self._relied_on.append((table, replaced))
-            self._writes.append((table, replaced, write_id, days))
-        return self._scan(table, [f"{path}/day={day}" for day in days])
+
+        folders = []
+        with self._home.temporary() as draft:
+            dated.write.parquet(draft, partitionBy=levels)
+            filled = {name.removeprefix("day=") for name in Folder(self.spark, draft).names()}
+            for day in filled | keeps_from.keys():
+                number = _following(self._writes(table, day))
+                write = _Write(number, keeps_from.get(day, 0), self._name, self._attempt)
+                folder = f"{table.name}/day={day}/{write}"
+                if day in filled:
+                    self._home.move_in(f"{draft}/day={day}", folder)
+                    folders.append(f"{self.root}/{folder}")
+                else:
+                    self._home.make(folder)
+        return self._scan(table, folders)
 
     def write_all(
         self, tables: Mapping[Table, DataFrame], replacing: Days = ()
@@ -151,85 +209,10 @@ class Update(Snapshot):
         writes = [partial(self.write, table, rows, replaced) for table, rows in tables.items()]
         return dict(zip(tables, concurrently(*writes), strict=True))
 
-    def mark_batch(self, stream: str, batch_id: int) -> None:
-        """Note, together with the changes, that they complete this batch of a stream."""
-        self._batches[stream] = batch_id
-
     def _publish(self) -> None:
-        """Add the next manifest. If another job takes its number first, build on that one's."""
-        while self._writes or self._batches:
-            latest = Snapshot(self._warehouse)
-            for table, days in self._relied_on:
-                if latest.folders(table, days) != self.folders(table, days):
-                    raise ConcurrentUpdate(f"{table.name} changed since version {self.version}")
-            if any(latest.has_batch(*batch) for batch in self._batches.items()):
-                return
-            manifest = self._applied_to(latest._manifest)
-            try:
-                self._warehouse._add_manifest(latest.version + 1, manifest)
-                return
-            except FileExistsError:
-                continue
-
-    def _applied_to(self, manifest: dict) -> dict:
-        for table, replaced, write_id, days in self._writes:
-            stored = manifest["tables"].setdefault(table.name, {})
-            for day in replaced:
-                stored.pop(day, None)
-            for day in days:
-                stored.setdefault(day, []).append(write_id)
-        manifest["batches"] |= self._batches
-        return manifest
-
-
-class Warehouse:
-    """The tables below one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root).rstrip("/")
-        self._manifests = Folder(spark, f"{self.root}/manifests")
-
-    def snapshot(self) -> Snapshot:
-        """A consistent view for reading several tables."""
-        return Snapshot(self)
-
-    def read(self, table: Table, days: Days | None = None) -> DataFrame:
-        return self.snapshot().read(table, days)
+        with self._home.child("commits").publishing(self._name) as draft:
+            Folder(self.spark, draft).make(self._attempt)
 
-    @contextmanager
-    def update(self) -> Iterator[Update]:
-        """Publish all that the block writes at its end, or nothing if it fails."""
-        update = Update(self)
-        yield update
-        update._publish()
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        with self.update() as update:
-            update.write(table, rows)
-
-    def unlisted_folders(self, table: Table) -> list[str]:
-        """Folders of replaced days and stopped jobs, for housekeeping while no job is running."""
-        live = set(self.snapshot().folders(table))
-        home = Folder(self.spark, f"{self.root}/{table.name}")
-        writes = map(home.child, home.names())
-        found = (f"{write.path}/{day}" for write in writes for day in write.names())
-        return [folder for folder in found if folder not in live]
-
-    def _latest_manifest(self) -> tuple[int, dict]:
-        # Versions count up from 1 without gaps, so a bisection finds the last without a listing.
-        present, absent = 0, 1
-        while self._manifests.exists(f"{absent}.json"):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._manifests.exists(f"{middle}.json"):
-                present = middle
-            else:
-                absent = middle
-        if not present:
-            return 0, {"tables": {}, "batches": {}}
-        return present, json.loads(self._manifests.read_text(f"{present}.json"))
-
-    def _add_manifest(self, version: int, manifest: dict) -> None:
-        self._manifests.write_text(f"{version}.json", json.dumps(manifest, sort_keys=True))
+def _following(writes: list[_Write]) -> int:
+    return writes[0].number + 1 if writes else 1

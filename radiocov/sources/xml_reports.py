@@ -1,4 +1,4 @@
-"""Parsing and validating XML measurement reports, entirely in the JVM.
+"""Parsing and validating XML measurement reports.
 
 A report is one station's measurements of one period::
 
@@ -20,120 +20,43 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from radiocov.functions.names import station_id
-from radiocov.functions.sql import let, literal, named, or_empty, positions, record, run_length
+from radiocov.functions.sql import let, named, record
 from radiocov.functions.text import integer
 from radiocov.functions.times import is_retained, iso_time
 from radiocov.partitioning import cores, task_count
+from radiocov.sources.archives import PACKED_BYTES_PER_TASK, read_members
+from radiocov.sources.expanding import expand
+from radiocov.sources.xml_scanner import PIECE, scan_report, scan_text, text_bytes
 
-# XML inflates some twentyfold and is slow to parse, so a task gets few compressed bytes.
-PACKED_BYTES_PER_TASK = 16 << 20
-
-_PRIMARY_FIELD = "LteScRSRP"
-
-_XML_SCHEMA = """
-    fileHeader array<struct<_startTime string, _endTime string>>,
-    eNB array<struct<measurement array<struct<object array<struct<
-        smr string, _id string, _MmeUeS1apId string, _TimeStamp string, v array<string>>>>>>>,
-    _corrupt_record string"""
-
-_SMR_ELEMENT = r"<smr(?:\s[^<>]*?)?(?:/>|>(?:[^<]++|<!)*+</smr\s*>)"
-_OBJECT_ELEMENT = r"<object(?:\s[^<>]*?)?(?:/>|>(?s:.*?)</object\s*>)"
-_HEADER_OPENING = r"<fileHeader\s[^<>]*?(?=/?>)"
-_COMMENT = r"<!--(?s:.*?)-->"
-_STRETCH_OF_OBJECTS = r"(?s)\G.{131072}.*?</object>"
-# White space, comments and processing instructions, which may stand around the root.
-_MISC = rf"(?:[\s\ufeff]++|{_COMMENT}|<\?(?s:.*?)\?>)*+"
-_ROOT_NAME = rf"\A{_MISC}(?:<!DOCTYPE[^>]*>{_MISC})?<([^\s/>\\]+)"
-
-
-def _regrouped(text: str) -> str:
-    """The text in a shape that suits ``from_xml``. Both changes only add balanced tags.
-
-    It keeps order only among elements of one name, so each ``smr`` is wrapped in an ``object``.
-    It copies a list for each element that it adds, so long lists are cut into short ones.
-    """
-    with_headings = f"regexp_replace({text}, {literal(_SMR_ELEMENT)}, '<object>$0</object>')"
-    cut = "'$0</measurement><measurement>'"
-    return f"regexp_replace({with_headings}, {literal(_STRETCH_OF_OBJECTS)}, {cut})"
-
-
-def _ends_with_root(text: str) -> str:
-    """``from_xml`` stops after the root, and would pass over a second report glued to the first."""
-    root = f"regexp_extract({text}, {literal(_ROOT_NAME)}, 1)"
-    before, after = literal(r"</\Q"), literal(rf"\E\s*>{_MISC}(?!\z)")
-    return f"{text} NOT RLIKE concat({before}, {root}, {after})"
+_STATUS = """CASE
+    WHEN enbid IS NULL THEN 'bad_name'
+    WHEN fault = 'bad_xml' THEN fault
+    WHEN period IS NULL THEN 'bad_header'
+    ELSE coalesce(fault, 'ok') END"""
 
 
 def spread(reports: DataFrame) -> DataFrame:
-    """Share the costly parsing among all cores, if the reports come in too few files for that."""
-    if len(reports.inputFiles()) >= cores(reports):
+    """Share the costly parsing among all cores, if the reports take too few bytes for that."""
+    if task_count(reports, PACKED_BYTES_PER_TASK) > cores(reports):
         return reports
-    return reports.repartition(task_count(reports, PACKED_BYTES_PER_TASK), "report_id")
-
-
-def _flattened(arrays: str) -> str:
-    return f"flatten(array_compact({arrays}))"
-
-
-def _items(xml: str) -> str:
-    """The headings and objects of a parsed report, in document order."""
-    return or_empty(_flattened(_flattened(f"{xml}.eNB.measurement") + ".object"))
-
-
-def _in_usual_wrappers(text: str) -> str:
-    """The headers, headings and objects of a well-formed text, wherever they stand in it."""
-
-    def elements(pattern: str) -> str:
-        uncommented = f"regexp_replace({text}, {literal(_COMMENT)}, '')"
-        return f"regexp_extract_all({uncommented}, {literal(pattern)}, 0)"
-
-    headers = f"concat_ws('/>', {elements(_HEADER_OPENING)}, '')"
-    body = f"concat_ws('', {elements(f'{_SMR_ELEMENT}|{_OBJECT_ELEMENT}')})"
-    return f"concat('<r>', {headers}, '<eNB><measurement>', {body}, '</measurement></eNB></r>')"
-
-
-def _parsed(text: str) -> str:
-    """A report as a struct. One whose parts stand in unusual wrappers is parsed a second time."""
+    return reports.repartition(cores(reports), "report_id")
 
-    def parse(xml: str) -> str:
-        return f"from_xml({_regrouped(xml)}, {literal(_XML_SCHEMA)})"
 
-    missed_some = f"""usual._corrupt_record IS NULL AND (usual.fileHeader IS NULL
-        OR size(array_compact({_items("usual")}.smr)) < regexp_count({text}, '<smr'))"""
-    return let(f"IF({missed_some}, {parse(_in_usual_wrappers(text))}, usual)", usual=parse(text))
-
-
-def _sections(items: str, headings: str) -> str:
-    names = f"split(replace({items}[heading].smr, 'MR.', ''), ' ')"
-    section = record(
-        names=names,
-        is_primary=f"array_contains({names}, '{_PRIMARY_FIELD}')",
-        first_object_no="heading - section_no",
-        objects=f"slice({items}, heading + 2, {run_length(items, headings, 'section_no')} - 1)",
+def _judged(pieces: DataFrame, name: str) -> DataFrame:
+    times = record(starttime=iso_time("header.starttime"), endtime=iso_time("header.endtime"))
+    periods = f"""filter(transform(headers, header -> {times}),
+                         period -> period.starttime IS NOT NULL AND period.endtime IS NOT NULL)"""
+    contents = {"enbid": "enbid", "starttime": "period.starttime", "endtime": "period.endtime"}
+    if_valid = {name: f"IF(status = 'ok', {value}, NULL)" for name, value in contents.items()}
+    verdict = let(
+        record(status="status", **if_valid),
+        enbid=station_id(name),
+        period=f"try_element_at({periods}, -1)",
+        status=_STATUS,
     )
-    return f"transform({headings}, (heading, section_no) -> {section})"
-
-
-def _any_object(condition: str) -> str:
-    return f"exists(sections, section -> exists(section.objects, object -> {condition}))"
-
-
-def _status() -> str:
-    well_formed = f"""
-        xml._corrupt_record IS NULL AND is_valid_utf8(xml_text) AND {_ends_with_root("xml_text")}"""
-    unidentified = f"""
-        object._id IS NULL OR object._MmeUeS1apId IS NULL OR object._TimeStamp IS NULL
-        OR (section.is_primary AND {integer("object._id", "bigint")} IS NULL)"""
-    # A row is short if nothing is left after all but the last of the values that it should have.
-    short = """size(section.names) > 1
-        AND exists(object.v, v -> substring_index(v, ' ', size(section.names) - 1) = v)"""
-    return f"""CASE
-        WHEN enbid IS NULL THEN 'bad_name'
-        WHEN ({well_formed}) IS NOT TRUE THEN 'bad_xml'
-        WHEN period IS NULL THEN 'bad_header'
-        WHEN {_any_object(unidentified)} THEN 'bad_object'
-        WHEN {_any_object(short)} THEN 'short_row'
-        ELSE 'ok' END"""
+    return pieces.selectExpr(
+        f"* EXCEPT ({name}, fault, headers, text_bytes)", f"inline(array({verdict}))"
+    ).selectExpr("* EXCEPT (sections)", "IF(status = 'ok', sections, NULL) AS sections")
 
 
 def parse_reports(reports: DataFrame) -> DataFrame:
@@ -141,31 +64,17 @@ def parse_reports(reports: DataFrame) -> DataFrame:
 
     The status is ``ok`` or the first fault among ``bad_name``, ``bad_xml``, ``bad_header``,
     ``bad_object`` and ``short_row``. ``enbid`` (from the name, because the ``eNB`` tag is
-    unreliable), ``starttime``, ``endtime`` and ``sections`` are null unless it is ``ok``.
+    unreliable), ``starttime``, ``endtime`` and ``sections`` are null unless it is ``ok``. A large
+    report gives several rows, numbered by ``piece_no``, among which its samples are shared out.
     """
-    times = record(starttime=iso_time("header._startTime"), endtime=iso_time("header._endTime"))
-    periods = f"""filter(transform(xml.fileHeader, header -> {times}),
-                         period -> period.starttime IS NOT NULL AND period.endtime IS NOT NULL)"""
-    contents = {
-        "enbid": "enbid",
-        "starttime": "period.starttime",
-        "endtime": "period.endtime",
-        "sections": "sections",
-    }
-    if_valid = {name: f"IF(status = 'ok', {value}, NULL)" for name, value in contents.items()}
-    report = let(
-        record(status="status", **if_valid),
-        enbid=station_id("file_name"),
-        xml=_parsed("xml_text"),
-        period=f"try_element_at({periods}, -1)",
-        items=_items("xml"),
-        headings=positions("items", "item.smr IS NOT NULL"),
-        sections=_sections("items", "headings"),
-        status=_status(),
-    )
-    # The results leave through a generator. Otherwise Spark would push filters on them down to the
-    # text, and parse it once more for every mention.
-    return reports.selectExpr("* EXCEPT (file_name, xml_text)", f"inline(array({report}))")
+    encoded = reports.selectExpr("* EXCEPT (xml_text)", "binary(xml_text) AS xml_text")
+    pieces = expand(encoded, scan_text, ["xml_text"], {"piece_no": "int", **PIECE}, text_bytes)
+    return _judged(pieces, "file_name")
+
+
+def parse_members(members: DataFrame) -> DataFrame:
+    """The same for members of archives, which are parsed while they are inflated."""
+    return _judged(read_members(members, scan_report, PIECE, text_bytes), "doc_name")
 
 
 def apply_retention(parsed: DataFrame, as_of: datetime) -> DataFrame:
@@ -181,16 +90,15 @@ def apply_retention(parsed: DataFrame, as_of: datetime) -> DataFrame:
 def report_structure(parsed: DataFrame) -> DataFrame:
     """Each report with the numbers of its sections, primary sections, objects and value rows."""
 
-    def total(array: str, item: str, amount: str) -> str:
-        return f"aggregate({array}, 0L, (total, {item}) -> total + {amount})"
+    def total(amount: str) -> str:
+        return f"aggregate(sections, 0L, (total, section) -> total + {amount})"
 
-    rows_of_section = total("section.objects", "object", f"size({or_empty('object.v')})")
-    return parsed.selectExpr(
-        "* EXCEPT (sections)",
-        f"{total('sections', 'section', '1')} AS sections",
-        f"{total('sections', 'section', 'int(section.is_primary)')} AS primary_sections",
-        f"{total('sections', 'section', 'size(section.objects)')} AS objects",
-        f"{total('sections', 'section', rows_of_section)} AS value_rows",
+    return parsed.where("piece_no = 0").selectExpr(
+        "* EXCEPT (piece_no, sections)",
+        f"{total('1')} AS sections",
+        f"{total('int(section.is_primary)')} AS primary_sections",
+        f"{total('section.object_count')} AS objects",
+        f"{total('section.row_count')} AS value_rows",
     )
 
 
@@ -208,7 +116,7 @@ def field_profile(parsed: DataFrame) -> DataFrame:
             "transform(array_distinct(section.names), name -> "
             "struct(name AS field_name, int(array_position(section.names, name) - 1) AS field_no)"
             ") AS fields",
-            f"{_flattened('section.objects.v')} AS rows",
+            "flatten(section.objects.rows) AS rows",
         )
         .selectExpr("* EXCEPT (rows)", "explode_outer(rows) AS row")
         .selectExpr("* EXCEPT (row)", "split(row, ' ') AS values")

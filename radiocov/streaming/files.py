@@ -15,8 +15,9 @@ from radiocov.operators.manifest import valid_files
 from radiocov.plans.discovery import dispatch
 from radiocov.plans.ingest import Ingestion
 from radiocov.sources.registry import active_sources
+from radiocov.sources.scratch import scratch_path
 from radiocov.sources.warehouse import Update, Warehouse
-from radiocov.streaming.sinks import each_batch_once, upsert
+from radiocov.streaming.sinks import each_batch_once, merge_days
 
 Clock = Callable[[], datetime]
 
@@ -52,35 +53,54 @@ def ingest_archives(
     return each_batch_once(archives, ingestion.warehouse, "ingest", apply)
 
 
-def task_states(events: DataFrame) -> DataFrame:
-    """Per task its attempts, times and state, whatever the order of its events."""
-    began = "IF(stage = 'taskbegin', stamped_at, NULL)"
-    ended = "IF(stage = 'taskend', stamped_at, NULL)"
+def poll(warehouse: Warehouse, name: str, job: Callable[[], object]) -> DataStreamWriter:
+    """Run a job at every trigger, such as the ingestion of a staging folder or of the work lists.
+
+    The job's own records say what is new. So, unlike with Spark's file source, no list of all the
+    paths ever seen is held in memory, and no file is too old or too empty to be noticed.
+    """
+    ticks = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    writer = ticks.writeStream.foreachBatch(lambda tick, number: job())
+    return writer.option("checkpointLocation", scratch_path(warehouse.spark, name))
+
+
+def _task_states(reports: DataFrame) -> DataFrame:
+    """Merge rows that each give some of a task's ``begins`` and a ``last_end``, in any order."""
     state = """CASE WHEN last_end IS NULL THEN 'running'
-                    WHEN last_begin > last_end THEN 'retrying' ELSE 'done' END"""
+                    WHEN array_max(begins) > last_end THEN 'retrying' ELSE 'done' END"""
+    begins = "sort_array(array_distinct(flatten(collect_set(begins))))"
     return (
-        events.where("stage IN ('taskbegin', 'taskend')")
-        .dropDuplicates([*TASK, "stage", "stamped_at"])
-        .groupBy(*TASK)
-        .agg(
+        reports.groupBy(*TASK)
+        .agg(*named(begins=begins, last_end="max(last_end)"))
+        .select(
+            "*",
             *named(
-                attempts=f"count({began})",
-                first_begin=f"min({began})",
-                last_begin=f"max({began})",
-                last_end=f"max({ended})",
-            )
+                attempts="bigint(size(begins))",
+                first_begin="array_min(begins)",
+                last_begin="array_max(begins)",
+                state=state,
+            ),
         )
-        .select("*", *named(state=state))
     )
 
 
 def track_tasks(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep one current row per task in ``live_tasks``.
+    """Keep one current row per task in ``live_tasks``, which is the stream's only state.
 
-    The state store holds a few small rows per file. Use Spark's RocksDB provider for long runs.
+    A row keeps its task's distinct begin times, by which a repeated event is recognised.
     """
+    reports = events.where("stage IN ('taskbegin', 'taskend')").select(
+        *TASK,
+        *named(
+            begins="IF(stage = 'taskbegin', array(stamped_at), array())",
+            last_end="IF(stage = 'taskend', stamped_at, NULL)",
+        ),
+    )
+
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return _task_states(stored.unionByName(new))
 
-    def apply(update: Update, changed: DataFrame) -> None:
-        upsert(update, LIVE_TASKS, TASK, changed)
+    def apply(update: Update, batch: DataFrame) -> None:
+        merge_days(update, LIVE_TASKS, _task_states(batch), merge)
 
-    return each_batch_once(task_states(events), warehouse, "tasks", apply).outputMode("update")
+    return each_batch_once(reports, warehouse, "tasks", apply)

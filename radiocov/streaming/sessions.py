@@ -2,8 +2,8 @@
 
 However many samples a connection has, they are first summed into slots as long as that pause.
 A slot never holds two sessions, and a day has 2,880 slots, which bounds every sort that follows.
-Sessions are stored cut at midnight, so a batch only rewrites the days of its own samples, and the
-few pieces next to a midnight are joined on reading.
+Sessions are stored cut at the full hour, so a batch only rewrites the hours of its own samples, and
+the few pieces next to a full hour are joined on reading.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from radiocov.catalog import LIVE_SESSIONS
 from radiocov.functions.radio import IS_WEAK, SERVING_DBM
 from radiocov.functions.sql import named
+from radiocov.functions.times import hour_start
 from radiocov.sources.warehouse import Update, Warehouse
 from radiocov.streaming.sinks import each_batch_once, merge_days
 
@@ -67,7 +68,8 @@ def maintain_sessions(samples: DataFrame, warehouse: Warehouse) -> DataStreamWri
     """Keep ``live_sessions`` current. A late sample may join two stored sessions into one."""
 
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return _stitch(stored.unionByName(new).selectExpr("*", "to_date(first_ts) AS day"), "day")
+        pieces = stored.unionByName(new).select("*", *named(hour=hour_start("first_ts")))
+        return _stitch(pieces, "hour")
 
     def apply(update: Update, batch: DataFrame) -> None:
         merge_days(update, LIVE_SESSIONS, slots(batch), merge)
@@ -79,5 +81,5 @@ def maintain_sessions(samples: DataFrame, warehouse: Warehouse) -> DataStreamWri
 def handset_sessions(warehouse: Warehouse) -> DataFrame:
     """All sessions so far, those still open included."""
     stored = warehouse.read(LIVE_SESSIONS)
-    near_midnight = f"to_date(first_ts - {_PAUSE}) != to_date(last_ts + {_PAUSE})"
-    return stored.where(f"NOT ({near_midnight})").unionByName(_stitch(stored.where(near_midnight)))
+    near_cut = f"{hour_start(f'(first_ts - {_PAUSE})')} != {hour_start(f'(last_ts + {_PAUSE})')}"
+    return stored.where(f"NOT ({near_cut})").unionByName(_stitch(stored.where(near_cut)))

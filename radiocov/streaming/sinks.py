@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from radiocov.functions.sql import sums
 from radiocov.sources.scratch import temporary_scratch
-from radiocov.sources.warehouse import Table, Update, Warehouse, retried_on_conflict
+from radiocov.sources.warehouse import Table, Update, Warehouse
 
 # Spark sets this property while it runs a batch. The id is kept in the stream's checkpoint.
 _STREAM_ID = "sql.streaming.queryId"
@@ -19,22 +19,17 @@ def each_batch_once(
     name: str,
     apply: Callable[[Update, DataFrame], object],
 ) -> DataStreamWriter:
-    """A writer that publishes what ``apply`` writes for a batch together with the batch's number.
+    """A writer that publishes what ``apply`` writes for a batch under the batch's number.
 
     Spark replays the last batch after a failure, and that number is how a replay is recognised.
     The stream's progress is saved under ``name`` inside the warehouse, so the two stay together.
     """
 
-    @retried_on_conflict
     def process(batch: DataFrame, batch_id: int) -> None:
-        stream_id = f"{name}/{warehouse.spark.sparkContext.getLocalProperty(_STREAM_ID)}"
-        with warehouse.update() as update:
-            if update.has_batch(stream_id, batch_id):
-                # Stateful operators upstream save their state only if the batch is consumed.
-                batch.write.format("noop").mode("append").save()
-                return
-            apply(update, batch)
-            update.mark_batch(stream_id, batch_id)
+        commit = f"{name}-{warehouse.spark.sparkContext.getLocalProperty(_STREAM_ID)}-{batch_id}"
+        if not warehouse.has_commit(commit):
+            with warehouse.update(commit) as update:
+                apply(update, batch)
 
     checkpoint = f"{warehouse.root}/streams/{name}"
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -46,7 +41,7 @@ def merge_days(
     changes: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Replace the days that ``changes`` touch by ``merge(stored rows, changes)``."""
+    """Replace the days or hours that ``changes`` touch by ``merge(stored rows, changes)``."""
     with temporary_scratch(update.spark) as scratch:
         changes, touched = scratch.keep_and_measure(changes, days=f"collect_set({table.day})")
         if days := touched["days"]:
@@ -60,12 +55,3 @@ def add_to_totals(update: Update, table: Table, keys: Sequence[str], amounts: Da
         return rows.groupBy(*keys).agg(*sums(name for name in table.layout if name not in keys))
 
     merge_days(update, table, total(amounts), lambda old, new: total(old.unionByName(new)))
-
-
-def upsert(update: Update, table: Table, keys: Sequence[str], rows: DataFrame) -> None:
-    """Let rows take the place of the stored ones with the same keys."""
-
-    def replace(old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.join(new, list(keys), "left_anti").unionByName(new)
-
-    merge_days(update, table, rows, replace)

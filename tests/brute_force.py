@@ -122,6 +122,21 @@ class Report:
                 } | {name.lower(): values[0].get(name) for name in SERVING_FIELDS}
         return list(found.values())
 
+    def extra_fields(self) -> list[tuple]:
+        """``(object_no, name, text, number, section_no)`` of each sample's non-standard fields."""
+        standard = {name.lower() for name in (*SERVING_FIELDS, *NEIGHBOUR_FIELDS)}
+        objects = [(n, names, *o) for n, (names, items) in enumerate(self.sections) for o in items]
+        first_objects, values = {}, {}
+        for object_no, (section_no, names, key, rows) in enumerate(objects):
+            is_primary = "LteScRSRP" in names
+            if rows and is_primary != (key in first_objects):
+                for name in (name for name in names if name.lower() not in standard):
+                    text = rows[0 if is_primary else -1][names.index(name)]
+                    raw = None if text == "NIL" else text
+                    values[key, name] = raw, attempt(int, text), section_no
+                first_objects.setdefault(key, object_no)
+        return [(first_objects[key], name, *value) for (key, name), value in values.items()]
+
 
 def read_report(name: str, text: str) -> Report:
     station = basename(name).split("_")[4:5]

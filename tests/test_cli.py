@@ -40,15 +40,17 @@ def test_from_a_staging_folder_to_exported_reports(warehouse, tmp_path, capsys):
 
     land("20240130100000")
     run("ingest", "--files", tmp_path / "stage", "--tables", tmp_path, *as_of)
+    run("export", "--tables", tmp_path, "--target", tmp_path / "out", *as_of)
     land("20240130101500")
-    run("stream-ingest", "--files", tmp_path / "stage", "--once", *as_of)
+    run("stream-ingest", "--files", tmp_path / "stage", "--once", "--keep-samples", *as_of)
+    assert warehouse.read(catalog.SAMPLES).count() == 2
     assert run("compact", "--table", "cmpcounter") == "compacted days: 2024-01-30\n"
     run("daily-reports", "--tables", tmp_path, *as_of)
-    run("export", "--target", tmp_path / "out", *as_of)
+    run("export", "--tables", tmp_path, "--target", tmp_path / "out", *as_of)
 
     tasks = rows(warehouse.read(catalog.LEDGER), "nid", "filename")
     assert tasks[0] == (11, f"{stage}/{report_name()}.gz")
-    [part] = tmp_path.glob("out/20240130/edition-1/county_coverage_20240130/*.gz")
+    [part] = tmp_path.glob("out/20240130/edition-2/county_coverage_20240130/*.gz")
     lines = gzip.decompress(part.read_bytes()).decode().splitlines()
     assert lines[1] == "2024-01-30 00:00:00,North,Hill,4,2,1,0,0.5,0"
 
@@ -83,6 +85,8 @@ def test_discovery_on_mounted_servers_with_an_adopted_ledger(warehouse, tmp_path
     assert capsys.readouterr().out == "dispatched 1 files\n"
     work_list = warehouse.read(catalog.WORK_LISTS["bundle"])
     assert rows(work_list, "nid", "source_path") == [(11, f"/export/mr/20240130/{name(30)}")]
+    main(["ingest-dispatched", *common, "--files", str(tmp_path)])
+    assert capsys.readouterr().out == "finished 0 archives; 1 have not landed\n"
 
 
 def test_database_tables_get_and_keep_the_declared_layout(warehouse, monkeypatch):

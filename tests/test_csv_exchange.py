@@ -7,7 +7,7 @@ from radiocov.plans import csv_exchange
 from radiocov.plans.ingest import COUNTER_TABLES, Ingestion
 from radiocov.schemas import CSV_LAYOUTS
 from radiocov.sources.counter_csv import csv_line, fits_layout, parse_lines
-from radiocov.sources.tables import read_csv_folder, read_xml_folder
+from radiocov.sources.folders import read_csv_folder, read_xml_folder
 from radiocov.sources.warehouse import Warehouse
 from tests.builders import (
     NOW,
@@ -86,6 +86,40 @@ def test_a_file_is_loaded_wholly_or_not_at_all_and_only_once(warehouse):
     assert rows(quarantined, "file_path", "csv_text") == files[len(loaded) :]
 
 
+def test_a_very_long_folder_path_is_merged(spark, tmp_path):
+    folders = [f"/spool/{'甲' * 80}/{'long/' * 50}{ending}" for ending in ("a", "b")]
+    files = frame("counter_files", [(f"{folder}/one.t.csv", "x") for folder in folders])
+    csv_exchange.merge_files(files, tmp_path / "merged")
+    merged = csv_exchange.read_merged(spark, str(tmp_path / "merged"))
+    assert rows(merged, "merged_name", "line") == [(f"{folder}.t.csv", "x") for folder in folders]
+    assert len(list(tmp_path.glob("merged/source=*"))) == 1
+
+
+def test_a_number_fits_by_its_value_and_not_by_its_digits(spark):
+    cases = [
+        (LINE.replace("1650", "2000000000"), True),
+        (LINE.replace("1650", '"0000038400.0"'), True),
+        (LINE.replace("1650", "2147483648"), False),
+        (LINE.replace("257", str(2**63 - 1)), True),
+        (LINE.replace("257", str(2**63)), False),
+        ("2000000000", False),
+    ]
+    lines = frame("line string, expected boolean", cases)
+    assert rows(lines, "line", fits_layout("line", "freqcounter")) == sorted(cases)
+
+
+def test_an_empty_file_is_loaded_and_a_repaired_one_exactly_once(spark, warehouse, tmp_path):
+    spool = tmp_path / "spool"
+    spool.mkdir()
+    (spool / "empty.freqcounter.csv").touch()
+    for text, status in ((LINE[:-5], "rejected"), (LINE, "loaded"), (LINE, "loaded")):
+        (spool / "mended.freqcounter.csv").write_text(text)
+        csv_exchange.load_files(warehouse, read_csv_folder(spark, spool), NOW)
+        assert rows(warehouse.read(catalog.CSV_FILES), "status") == [("loaded",), (status,)]
+        assert warehouse.read(catalog.CSV_QUARANTINE).count() == (status == "rejected")
+    assert warehouse.read(catalog.CARRIER_COUNTERS).count() == 1
+
+
 def test_converting_and_loading_equals_ingesting(spark, warehouse, tmp_path):
     inbox = tmp_path / "xml"
     inbox.mkdir()

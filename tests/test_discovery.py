@@ -6,8 +6,9 @@ from radiocov import catalog
 from radiocov.operators import manifest
 from radiocov.plans import discovery
 from radiocov.plans.progress import record_events
+from radiocov.sources.folders import list_backup_store, list_mounted_servers
 from radiocov.sources.registry import active_sources, parse_registry
-from radiocov.sources.tables import list_folder, read_registry_file
+from radiocov.sources.tables import read_registry_file
 from tests.builders import NOW, frame
 from tests.compare import assert_same_rows, rows
 
@@ -115,20 +116,32 @@ def test_backfill_from_a_real_folder(spark, warehouse, tmp_path):
         (store / name).parent.mkdir(parents=True, exist_ok=True)
         (store / name).write_text("abc")
     managers = {"HUAWEI": ["41"], "ZTE": ["51"]}
-    files = list_folder(spark, store)
+    files = list_backup_store(spark, store)
     found = discovery.backfill(warehouse, files, managers, [date(2024, 1, 22)], NOW, str(store))
     staged = [("/stage/20240122/411/a b",), ("/stage/20240122/511/b",)]
     assert rows(found, "source_path", "size_bytes") == [(str(store / name), 3) for name in wanted]
     assert rows(warehouse.read(catalog.WORK_LISTS["bundle"]), "filename") == staged
 
 
+def test_the_folders_of_other_dates_are_not_listed(spark, tmp_path):
+    kept = ["mounts/12/nsn/20240130_b/7/empty", "backup/51/511/MRO/2024-01-30/empty"]
+    for name in (*kept, "mounts/12/nsn/20240129/20240130/old", "backup/51/511/MRO/2024-01-29/old"):
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).touch()
+    days = [date(2024, 1, 30)]
+    mounted = list_mounted_servers(active_sources(registry()), tmp_path / "mounts", days)
+    assert rows(mounted, "source_id", "folder", "size_bytes") == [("12", "/nsn/20240130_b/7", 0)]
+    stored = list_backup_store(spark, tmp_path / "backup", days)
+    assert rows(stored, "folder || '/' || file_name") == [(str(tmp_path / kept[1]),)]
+
+
 def test_events_move_times_forward_and_touch_only_their_days(warehouse):
     def at(minute):
         return datetime(2024, 1, 30, 10, minute)
 
     tasks = [(1, "a", at(0), at(1), at(5), None, "seen")] * 2 + [(1, "b", NOW, NOW)]
     warehouse.append(catalog.LEDGER, frame("filelist", tasks))
-    untouched = warehouse.snapshot().folders(catalog.LEDGER, [NOW.date()])
+    untouched = warehouse.folders(catalog.LEDGER, [NOW.date()])
     events = [
         ("a", 1, "taskbegin", at(2)),
         ("a", 1, "taskend", at(4)),
@@ -141,4 +154,4 @@ def test_events_move_times_forward_and_touch_only_their_days(warehouse):
         *[("a", at(5), at(4), "seen")] * 2,
         ("b", None, None, None),
     ]
-    assert warehouse.snapshot().folders(catalog.LEDGER, [NOW.date()]) == untouched
+    assert warehouse.folders(catalog.LEDGER, [NOW.date()]) == untouched

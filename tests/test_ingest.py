@@ -9,6 +9,7 @@ from radiocov.operators.counters import serving_counters
 from radiocov.plans import ingest
 from radiocov.plans.ingest import COUNTER_TABLES, Ingestion
 from radiocov.plans.redeliveries import merge_deliveries, read_deduplicated
+from radiocov.sources.folders import read_archive_folder
 from tests.builders import (
     CELL,
     NOW,
@@ -77,6 +78,62 @@ def test_resuming_after_a_stop_between_writing_and_marking(warehouse, monkeypatc
     assert rows(warehouse.read(catalog.SERVING_COUNTERS), "enbid") == [(1,), (2,), (3,)]
 
 
+def test_an_empty_file_is_rejected_and_its_repair_loads_once(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    path = tmp_path / "stage/20240130/11/TD-LTE_MRO_ZTE_OMC1_20240130100000_1.zip"
+    path.parent.mkdir(parents=True)
+    ingestion = Ingestion(warehouse, NOW, counter_tables=[catalog.SERVING_COUNTERS])
+
+    def run() -> tuple:
+        ingestion.run(read_archive_folder(spark, tmp_path / "stage"))
+        assert rows(warehouse.read(catalog.LEDGER), "nid", "taskend IS NOT NULL") == [(11, True)]
+        loaded = rows(warehouse.read(catalog.SERVING_COUNTERS), "member_no")
+        return loaded, rows(warehouse.read(catalog.REJECTS), "reason")
+
+    path.touch()
+    assert run() == ([], [("bad_archive",)])
+    path.write_bytes(zipped(MEMBER, (MEMBER[0], MEMBER[1][:-9])))
+    assert run() == ([(0,)], [("bad_member",)])
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "read_chosen", lambda *arguments: pytest.fail("opened an archive"))
+        assert run() == ([(0,)], [("bad_member",)])
+    path.write_bytes(zipped(MEMBER, MEMBER))
+    assert run() == ([(0,), (1,)], [])
+
+
+def test_dispatched_tasks_are_begun_first_and_absent_ones_wait(warehouse, tmp_path, monkeypatch):
+    stage = tmp_path / "stage/20240130/11"
+    stage.mkdir(parents=True)
+    landed, absent, unlisted = (stage / f"{report_name(station=number)}.gz" for number in (1, 2, 3))
+    for path in (landed, unlisted):
+        path.write_bytes(gzipped(simple_report()))
+    items = frame("filelist", [(11, str(path), START, START) for path in (landed, landed, absent)])
+    warehouse.append(catalog.LEDGER, items)
+    ingestion = Ingestion(warehouse, NOW, counter_tables=[catalog.SERVING_COUNTERS])
+
+    def stamps() -> list:
+        return rows(warehouse.read(catalog.LEDGER), "count(taskbegin)", "count(taskend)")
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(ingest, "read_chosen", lambda *arguments: 1 / 0)
+        ingestion.run_dispatched(items, tmp_path / "stage")
+    assert stamps() == [(3, 0)]
+    tasks = ingestion.run_dispatched(items, tmp_path / "stage")
+    assert rows(tasks) == [(str(landed), 11, True), (str(absent), 11, False)]
+    assert stamps() == [(3, 2)]
+    assert rows(warehouse.read(catalog.SERVING_COUNTERS), "enbid") == [(1,)]
+
+
+def test_stored_samples_and_documents_have_their_own_ids_across_runs(warehouse):
+    ingestion = Ingestion(warehouse, NOW, counter_tables=[], keep_samples=True)
+    landed = [bundle(*[MEMBER] * 10, part=part) for part in (1, 2)]
+    for given in (landed[:1], landed, landed):
+        ingestion.load(archives(*given))
+    counts = "count(*)", "count(DISTINCT sample_id)", "count(DISTINCT doc_id)"
+    assert rows(warehouse.read(catalog.SAMPLES), *counts) == [(40, 40, 20)]
+
+
 def test_late_reports_rebuild_only_their_days_and_count_once(warehouse):
     def member(start: str) -> tuple:
         return MEMBER[0], gzipped(simple_report(start=start))

@@ -1,15 +1,19 @@
 """Archives and XML that are odd or broken. The damaged inputs are made up for these tests."""
 
+import hashlib
 from datetime import datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from radiocov.operators.samples import assemble_samples
+from radiocov.operators.samples import assemble_samples, extra_serving_fields
 from radiocov.sources import archives as unpacking
+from radiocov.sources import xml_scanner
 from radiocov.sources.xml_reports import (
     apply_retention,
     field_profile,
+    parse_members,
     parse_reports,
     report_structure,
 )
@@ -25,6 +29,7 @@ from tests.builders import (
     report_name,
     section,
     simple_report,
+    single,
     xml_object,
     zipped,
 )
@@ -44,7 +49,9 @@ def test_each_fault_gets_its_status(spark):
         (good.replace("<smr>", '<smr version="2">').replace("</report>", "</report >"), "ok"),
         (report(section("LteScRIP", xml_object("1", cell="1:2:3"))), "ok"),
         (report(section("LteScRSRP", xml_object("1 2 3"), xml_object())), "ok"),
+        (good.replace("<eNB", "<!-- </report> --><report></report><eNB"), "ok"),
         ("", "bad_xml"),
+        ("<r/>junk<", "bad_xml"),
         (good[:-12], "bad_xml"),
         (good + good, "bad_xml"),
         (good + "</report>", "bad_xml"),
@@ -83,16 +90,24 @@ def test_sections_follow_their_headings_whatever_the_wrappers(spark):
     assert rows(assemble_samples(parsed(text)), "ltescrsrp", "ltescphr", "updates") == [(40, 8, 2)]
 
 
-def test_parts_are_found_at_any_depth(spark):
-    usual = report(section("LteScRSRP", xml_object("40")), section("LteScPHR", xml_object("7")))
+@pytest.mark.parametrize("count", [1, 6000])
+def test_parts_are_found_at_any_depth(spark, count):
+    usual = report(
+        section("LteScRSRP", *(xml_object("40", ue=ue) for ue in range(1, count + 1))),
+        section("LteScPHR", *(xml_object("7", ue=ue) for ue in range(1, count + 1))),
+    )
     variants = [
         usual.replace("eNB", "station"),
+        usual.replace("measurement", "section"),
+        usual.replace("</smr>", "</smr><list>").replace("</measurement>", "</list></measurement>"),
         usual.replace("<measurement>", "").replace("</measurement>", ""),
         usual.replace("<measurement>", "<a><b>", 1).replace("</measurement>", "</b></a>", 1),
         usual.replace("<fileHeader", "<head><fileHeader").replace("/>", "></fileHeader></head>"),
         usual.replace("</eNB>", f"<!-- {section('LteScPHR', xml_object('9'))} --></eNB>"),
     ]
-    assert rows(assemble_samples(parsed(*variants)), "ltescrsrp", "ltescphr") == [(40, 7)] * 5
+    found = assemble_samples(parsed(*variants)).groupBy("ltescrsrp", "ltescphr").count()
+    assert rows(found) == [(40, 7, len(variants) * count)]
+    assert rows(report_structure(parsed(*variants)), "objects") == [(2 * count,)] * len(variants)
 
 
 def test_secondary_objects_overwrite_in_document_order(spark):
@@ -138,6 +153,57 @@ def test_a_very_long_report_is_assembled_whole(spark):
     ]
 
 
+def test_a_report_in_many_pieces_gives_the_same_results(spark, monkeypatch):
+    text = report(
+        section("LteScRSRP", *(xml_object(str(at % 97), "1", ue=at % 400) for at in range(600))),
+        section("LteScPHR Other", *(xml_object(f"{at} 3", ue=at % 450) for at in range(500))),
+    )
+
+    def results(landed) -> list:
+        pieces = parse_members(unpacking.list_members(landed)).selectExpr("*", "0 AS report_id")
+        steps = (report_structure, field_profile, assemble_samples, extra_serving_fields)
+        return [pieces.count(), *(rows(step(pieces)) for step in steps)]
+
+    whole = results(archives(single(text)))
+    monkeypatch.setattr(xml_scanner, "_PIECE_BYTES", 5000)
+    monkeypatch.setattr(unpacking, "_CHUNK_BYTES", 777)
+    in_pieces = results(archives(single(text)))
+    assert whole[0] == 1 and in_pieces[0] > 15 and in_pieces[1:] == whole[1:]
+
+    late_faults = archives(
+        single(text.replace("<v>499 3</v>", "<v>499</v>")),
+        archive(f"{report_name(station=2)}.gz", gzipped(f"<<{text}")[:-3]),
+    )
+    outcomes = parse_members(unpacking.list_members(late_faults))
+    assert rows(outcomes, "coalesce(reason, status)") == [("bad_archive",), ("short_row",)]
+
+
+def test_a_document_beyond_a_gibibyte_is_unpacked(spark):
+    megabyte, count, digest = " " * (1 << 20), 1030, hashlib.sha256()
+    for _ in range(count):
+        digest.update(megabyte.encode())
+    result = unpacking.unpack(archives(archive("a_b_NSN_1.gz", gzipped(megabyte) * count)))
+    pieces = result.selectExpr("n_bytes", "sha256", "length(document) AS size")
+    totals = pieces.groupBy("n_bytes", "sha256").sum("size")
+    assert rows(totals) == [(count << 20, digest.hexdigest(), count << 20)]
+
+
+def test_extra_fields_are_kept_and_updated_by_name(spark):
+    text = report(
+        section("Early", xml_object("1")),
+        section("LteScRSRP A a B A LTESCPHR LteNcPci", xml_object("1 2 3 4 5 6 7", "0 " * 7)),
+        section("B C", xml_object("8 8", "NIL N/A")),
+        section("a", xml_object("9"), xml_object("10"), xml_object("11", ue=2)),
+    )
+    extras = extra_serving_fields(parsed(text))
+    assert rows(extras, "field_name", "raw_value", "code", "section_no") == [
+        ("A", "2", 2, 1),
+        ("B", None, None, 2),
+        ("C", "N/A", None, 2),
+        ("a", "10", 10, 3),
+    ]
+
+
 def test_retention_ends_93_days_after_midnight_of_the_start(spark):
     reports = parsed(*(simple_report(start=f"2023-11-0{day}T23:45:00") for day in (2, 3)))
     assert rows(apply_retention(reports, NOW), "report_id", "status") == [(0, "expired"), (1, "ok")]
@@ -199,7 +265,7 @@ INTACT = zipped(("a.gz", gzipped("one" * 30)), ("b.zip", zipped(("b.xml", "two"
 @given(st.dictionaries(st.integers(0, len(INTACT) - 1), st.integers(0, 255), max_size=4))
 def test_no_damage_makes_unpacking_raise(changes):
     damaged = bytes(changes.get(position, byte) for position, byte in enumerate(INTACT))
-    unpacking._inflated("single.zip", damaged)
+    assert list(unpacking._read_member(unpacking._pieces, 3, "single.zip", damaged))
     for _, name, reason, packed in unpacking._members("bundle.zip", False, damaged):
         assert (reason is None) != (packed is None)
-        unpacking._inflated(name, packed)
+        assert list(unpacking._read_member(unpacking._pieces, 3, name, packed))

@@ -5,8 +5,11 @@ import io
 import re
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from radiocov.partitioning import lookup, splittable, task_count
+from radiocov.operators.counters import comparison_counters
+from radiocov.partitioning import join_hot, lookup, splittable, task_count
+from radiocov.plans import discovery as dispatching
 from radiocov.plans.reporting import on_days
 from radiocov.queries import (
     counters,
@@ -20,6 +23,7 @@ from radiocov.queries import (
     reports,
 )
 from radiocov.sources.tables import read_table
+from tests.builders import NOW
 from tests.compare import assert_matches_sql, database, rows
 
 
@@ -82,9 +86,30 @@ def test_unused_neighbour_fields_are_not_read(spark, data_dir, query):
 )
 def test_xml_is_parsed_once(spark, data_dir, query):
     plan = plan_of(query(spark, data_dir))
-    calls = re.findall(r"from_xml\(.*?regexp_replace\((xml_text|cast|concat)", plan)
-    # The call on rebuilt text only runs for reports with unusual wrappers.
-    assert len(calls) == 2 and calls.count("concat") == 1
+    assert len(re.findall(r"^Arguments: run\(.*\[.*sections#", plan, re.MULTILINE)) == 1
+
+
+def test_the_comparison_counters_cost_one_scan_and_one_shuffle(spark, data_dir):
+    samples = read_table(spark, data_dir, "ue_samples")
+    result = comparison_counters(samples)
+    assert steps(result, "Scan") == steps(result, "Exchange") == 1
+    assert not re.search("ltescphr|ltencrsrq", plan_of(result))
+    apart = counters.operator_counters(spark, data_dir), counters.carrier_sets(spark, data_dir)
+    assert rows(result) == rows(apart[0].join(apart[1], result.columns[:4]))
+
+
+def test_the_dates_of_a_discovery_reach_the_scan(spark, data_dir, warehouse, monkeypatch):
+    plans = [plan_of(discovery.backfill_manifest(spark, data_dir, days=[NOW.date()]))]
+
+    def only_plan(warehouse, files, as_of):
+        plans.append(plan_of(files))
+        return files.selectExpr("*", "filetime AS tasksend")
+
+    monkeypatch.setattr(dispatching, "_publish_dispatch", only_plan)
+    inputs = [read_table(spark, data_dir, name) for name in ("remote_listing", "source_registry")]
+    dispatching.discover(warehouse, *inputs, NOW)
+    dispatching.catch_up(warehouse, *inputs, NOW, [NOW.date()])
+    assert all(re.search(r"PushedFilters:.*StringContains\(folder,2024020", plan) for plan in plans)
 
 
 def test_samples_are_assembled_without_a_shuffle_of_their_own(spark, data_dir):
@@ -142,6 +167,21 @@ def test_a_salted_lookup_shares_a_hot_key_among_tasks(spark, large_dimensions, c
     assert total == 40_000 and largest < total / 3
 
 
+def test_a_lookup_misses_its_salt_column_even_while_it_broadcasts(spark):
+    with pytest.raises(AnalysisException):
+        lookup(spark.range(3), spark.range(3), ["id"], spread_by=["absent"])
+
+
+def test_only_hot_keys_are_shared_among_tasks(spark, large_dimensions, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    facts = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id DIV 30) AS key")
+    joined = join_hot(facts, spark.range(900).toDF("key"), ["key"], "left", spread_by=["id"])
+    placed = joined.selectExpr("key", "spark_partition_id() AS task")
+    tasks = placed.distinct().groupBy("key").count()
+    assert joined.count() == 30_000
+    assert rows(tasks.where("count > 1"), "key", "count > 3") == [(0, True)]
+
+
 def test_a_join_to_totals_is_split_at_its_hot_key(spark, large_dimensions, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")

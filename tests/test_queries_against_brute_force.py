@@ -14,6 +14,7 @@ from radiocov.queries import (
     csv_exchange_sql,
     discovery,
     ingestion,
+    maps_sql,
     parsing,
     reports_sql,
 )
@@ -251,3 +252,35 @@ def test_load_counter_csv(spark, data_dir):
     files = brute_force.records(data_dir, "counter_files")
     expected = [brute_force.load_csv(file["file_path"], file["csv_text"]) for file in files]
     assert_same_rows(csv_exchange.load_counter_csv(spark, data_dir), expected)
+
+
+def test_extra_serving_fields(spark, data_dir, reports):
+    expected = [(key, *field) for key, report in reports.items() for field in report.extra_fields()]
+    assert expected
+    assert_same_rows(parsing.extra_serving_fields(spark, data_dir), expected)
+
+
+def test_ingest_dispatched(spark, data_dir, documents):
+    ledger = brute_force.records(data_dir, "filelist")
+    listed = {row["enbid"] for row in brute_force.records(data_dir, "enb_sp")}
+    tasks = Counter((row["filename"], row["nid"]) for row in ledger)
+    expected = []
+    for task in tasks.keys() - {(row["filename"], row["nid"]) for row in ledger if row["taskend"]}:
+        found = [d.report() for d in documents if (d.path, d.archive["nid"]) == task]
+        accepted = [report for report in found if report.is_current(NOW)]
+        stations = [sample["enbid"] for report in accepted for sample in report.samples()]
+        outcome = "loaded" if accepted else "rejected" if found else "absent"
+        written = len(stations), sum(map(listed.__contains__, stations)), len(found) - len(accepted)
+        expected.append((*task, outcome, *written, tasks[task], tasks[task] * bool(found)))
+    assert_same_rows(ingestion.ingest_dispatched(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_archives_to_coverage_grid(spark, data_dir, ingested, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    sql = f"""
+        FROM ({maps_sql.GRID_COVERAGE}) NATURAL JOIN (
+            SELECT city, grid_x, grid_y,
+                   sum(list_count([n.ltencrsrp FOR n IN neighbours]))::BIGINT AS neighbour_levels
+            FROM ({maps_sql.PLACED_SAMPLES}) WHERE s IS NOT NULL GROUP BY ALL)"""
+    assert_matches_sql(ingestion.archives_to_coverage_grid(spark, data_dir), ingested, sql)

@@ -116,7 +116,7 @@ def test_reruns_leave_a_day_alone_unless_told_to_replace_it(warehouse):
     listed = inventory(listed_cell())
     first = counters(counter(1), counter(2, starttime=NEXT_START))
     reporting.build_reports(warehouse, first, listed)
-    untouched = warehouse.snapshot().folders(catalog.CELL_REPORT, ["2024-01-31"])
+    untouched = warehouse.folders(catalog.CELL_REPORT, ["2024-01-31"])
     more = counters(counter(5), counter(9, starttime=NEXT_START))
 
     reporting.build_reports(warehouse, more, listed, ["20240130"])
@@ -126,9 +126,8 @@ def test_reruns_leave_a_day_alone_unless_told_to_replace_it(warehouse):
         assert stored() == [(30, 5), (31, 2)]
     reporting.build_reports(warehouse, counters(), listed, [DAY], replace=True)
 
-    snapshot = warehouse.snapshot()
-    assert all(snapshot.days(table) == ["2024-01-31"] for table in catalog.REPORT_TABLES)
-    assert snapshot.folders(catalog.CELL_REPORT) == untouched
+    assert all(warehouse.days(table) == ["2024-01-31"] for table in catalog.REPORT_TABLES)
+    assert warehouse.folders(catalog.CELL_REPORT, ["2024-01-31"]) == untouched
 
 
 def test_the_four_tables_appear_together_or_not_at_all(warehouse):
@@ -147,8 +146,10 @@ def test_exports_lose_nothing_and_a_rerun_takes_their_place(spark, warehouse, tm
     names = ["甲区", ' a,"b"\\ ', "two\nlines", "", None]
     listed = inventory(*(listed_cell(country=name) for name in names))
     for count in (3, 7):
-        reporting.build_reports(warehouse, counters(counter(count, 1)), listed, [DAY], replace=True)
-        edition = reporting.export_reports(warehouse, "20240130", str(tmp_path))
+        changed = counters(counter(count, 1))
+        edition = reporting.build_and_export(warehouse, changed, listed, "20240130", str(tmp_path))
+        cells = reporting.read_export(spark, str(tmp_path), DAY, "cell_report")
+        assert rows(cells, "rsrp_count_cmcc") == [(count,)]
     for name, table in reporting.EXPORTS.items():
         exported = reporting.read_export(spark, str(tmp_path), DAY, name)
         assert rows(exported) == rows(warehouse.read(table))
@@ -156,6 +157,11 @@ def test_exports_lose_nothing_and_a_rerun_takes_their_place(spark, warehouse, tm
     assert gzip.decompress(part.read_bytes()).startswith(b"starttime,enbid,eci,")
 
 
+def test_a_day_that_was_never_built_is_not_exported(warehouse, tmp_path):
+    with pytest.raises(LookupError, match="2024-01-30"):
+        reporting.export_reports(warehouse, DAY, str(tmp_path))
+
+
 def test_the_default_day_is_yesterday():
     assert reporting.report_day(None, NOW) == date(2024, 2, 2)
 

@@ -63,13 +63,13 @@ def test_the_daily_rollup_counts_repeats_but_not_replays(warehouse, deliver):
 
     table, late = catalog.LIVE_DAILY_ROLLUP, datetime(2023, 6, 1, 23, 45)
     deliver(job, "cmpcounter", [counter(1), counter(1), counter(4, starttime=NOW)])
-    untouched = warehouse.snapshot().folders(table, [NOW.date()])
+    untouched = warehouse.folders(table, [NOW.date()])
     deliver(job, "cmpcounter", [counter(1, 1), counter(starttime=late)], crash=True)
 
     columns = "day(starttime)", "rsrp_count_cmcc", "rsrp_weak_cmcc", "source_rows"
     expected = [(1, None, None, 1), (3, 4, None, 1), (30, 3, 1, 3)]
     assert rows(warehouse.read(table), *columns) == expected
-    assert warehouse.snapshot().folders(table, [NOW.date()]) == untouched
+    assert warehouse.folders(table, [NOW.date()]) == untouched
 
 
 def test_alerts_are_raised_and_withdrawn(warehouse, deliver):
@@ -135,6 +135,35 @@ def test_task_state_survives_restarts_and_disorder(warehouse, deliver):
     assert states() == [("a", 2, "retrying"), ("b", 1, "running")]
 
 
+@pytest.mark.parametrize(
+    ("maintain", "table", "source", "record"),
+    [
+        (
+            coverage.maintain_cell_windows,
+            catalog.LIVE_CELL_WINDOWS,
+            "cmpcounter",
+            lambda at: counter(1, starttime=at),
+        ),
+        (sessions.maintain_sessions, catalog.LIVE_SESSIONS, "ue_samples", lambda at: sample(ts=at)),
+        (
+            files.track_tasks,
+            catalog.LIVE_TASKS,
+            "task_events",
+            lambda at: (f"a_{at:%Y%m%d%H%M%S}.gz", 1, "taskbegin", at),
+        ),
+    ],
+    ids=["alerts", "sessions", "tasks"],
+)
+def test_a_small_batch_rewrites_only_its_hour(warehouse, deliver, maintain, table, source, record):
+    early, late = (START.replace(hour=hour, minute=50) for hour in (3, 10))
+    deliver(lambda stream: maintain(stream, warehouse), source, [record(early), record(late)])
+    before = warehouse.folders(table, [START.date()])
+    deliver(lambda stream: maintain(stream, warehouse), source, [record(early)])
+    after = warehouse.folders(table, [START.date()])
+    assert len(after) == 2 and after[0] != before[0] and after[1] == before[1]
+    assert not list(Path(warehouse.root).glob("streams/*/state"))
+
+
 def test_a_file_that_is_listed_again_is_not_dispatched_again(warehouse, deliver):
     def job(stream):
         return files.dispatch_new_files(stream, registry(), warehouse)

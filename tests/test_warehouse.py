@@ -1,6 +1,7 @@
-"""Publishing, conflicts, compaction and scratch space."""
+"""Publishing, compaction and scratch space."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from radiocov.plans.compaction import compact, storage_by_day
 from radiocov.sources.filesystem import new_folder
 from radiocov.sources.scratch import scratch_root
-from radiocov.sources.warehouse import ConcurrentUpdate, Table, Update, retried_on_conflict
+from radiocov.sources.warehouse import Table, Update
 from tests.builders import frame
 from tests.compare import rows
 
@@ -28,7 +29,6 @@ def test_a_table_that_was_never_written_is_empty_but_typed(warehouse):
 def test_appends_accumulate_and_days_are_read_alone(warehouse):
     for value in range(5):
         warehouse.append(NOTES, notes((FIRST, value), (SECOND, 9), (None, 7)))
-    assert warehouse.snapshot().version == 5
     assert rows(warehouse.read(NOTES, [FIRST]), "value") == [(value,) for value in range(5)]
     assert all("day=2024-01-01" in path for path in warehouse.read(NOTES, [FIRST]).inputFiles())
     assert rows(warehouse.read(NOTES, ["undated"])) == [(None, 7)] * 5
@@ -36,43 +36,50 @@ def test_appends_accumulate_and_days_are_read_alone(warehouse):
 
 def test_a_reader_keeps_its_rows_while_the_day_is_replaced(warehouse):
     warehouse.append(NOTES, notes((FIRST, 1)))
-    before = warehouse.snapshot()
+    before, folders = warehouse.read(NOTES), warehouse.folders(NOTES)
     with warehouse.update() as update:
         update.write(NOTES, notes((FIRST, 2)), replacing=[FIRST])
         assert rows(warehouse.read(NOTES)) == [(FIRST, 1)]
     assert rows(warehouse.read(NOTES)) == [(FIRST, 2)]
-    assert rows(before.read(NOTES)) == [(FIRST, 1)]
-    assert warehouse.unlisted_folders(NOTES) == before.folders(NOTES)
+    assert rows(before) == [(FIRST, 1)]
+    assert warehouse.unlisted_folders(NOTES) == folders
 
 
-def test_only_changes_to_what_an_update_relied_on_conflict(warehouse):
+def test_rows_appended_while_a_day_is_rewritten_are_kept(warehouse):
+    warehouse.append(NOTES, notes((FIRST, 1)))
     with warehouse.update() as update:
-        update.write(NOTES, notes((FIRST, 1)), replacing=[FIRST])
-        warehouse.append(NOTES, notes((SECOND, 2)))
-    with pytest.raises(ConcurrentUpdate), warehouse.update() as update:
-        update.write(NOTES, update.read(NOTES, [FIRST]), replacing=[FIRST])
-        warehouse.append(NOTES, notes((FIRST, 3)))
-    assert rows(warehouse.read(NOTES)) == [(FIRST, 1), (FIRST, 3), (SECOND, 2)]
-
-
-def test_an_update_that_lost_a_race_starts_over(warehouse):
-    interruptions = [notes((FIRST, 1))]
-
-    @retried_on_conflict
-    def double_values():
-        with warehouse.update() as update:
-            doubled = update.read(NOTES).selectExpr("made", "2 * value AS value")
-            update.write(NOTES, doubled, replacing=[FIRST])
-            if interruptions:
-                warehouse.append(NOTES, interruptions.pop())
-
-    double_values()
+        doubled = update.read(NOTES, [FIRST]).selectExpr("made", "2 * value AS value")
+        warehouse.append(NOTES, notes((FIRST, 3), (SECOND, 4)))
+        update.write(NOTES, doubled, replacing=[FIRST])
+        warehouse.append(NOTES, notes((FIRST, 5)))
+    assert rows(warehouse.read(NOTES)) == [(FIRST, 2), (FIRST, 3), (FIRST, 5), (SECOND, 4)]
+
+
+def test_a_named_update_is_published_once_however_often_it_is_tried(warehouse):
+    def attempt(value: int, divisor: int) -> None:
+        with warehouse.update("batch-1") as update:
+            update.write(NOTES, notes((FIRST, value)))
+            value /= divisor
+
+    with pytest.raises(ZeroDivisionError):
+        attempt(1, divisor=0)
+    assert not warehouse.has_commit("batch-1")
+    attempt(2, divisor=1)
+    with pytest.raises(FileExistsError):
+        attempt(3, divisor=1)
     assert rows(warehouse.read(NOTES)) == [(FIRST, 2)]
 
 
+def test_a_commit_is_one_empty_marker_whatever_came_before(warehouse):
+    for day in range(1, 5):
+        warehouse.append(NOTES, notes((date(2024, 1, day), day)))
+        metadata = [path for path in Path(warehouse.root).rglob("*") if "notes" not in path.parts]
+        assert len(metadata) == 1 + 2 * day and all(path.is_dir() for path in metadata)
+
+
 def test_compaction_keeps_repeats_and_survives_a_stop(warehouse, monkeypatch):
     def files():
-        stored = storage_by_day(warehouse.snapshot(), NOTES)
+        stored = storage_by_day(warehouse, NOTES)
         return {day: count for day, (count, _) in stored.items()}
 
     for _ in range(6):
@@ -85,7 +92,7 @@ def test_compaction_keeps_repeats_and_survives_a_stop(warehouse, monkeypatch):
         compact(warehouse, NOTES)
     assert files() == {"2024-01-01": 6, "2024-01-02": 1}
 
-    _, size = storage_by_day(warehouse.snapshot(), NOTES)["2024-01-01"]
+    _, size = storage_by_day(warehouse, NOTES)["2024-01-01"]
     assert compact(warehouse, NOTES, target_file_bytes=size // 2 + 1) == ["2024-01-01"]
     assert files()["2024-01-01"] == 2
     assert compact(warehouse, NOTES) == ["2024-01-01"]
