@@ -164,13 +164,13 @@ def format_chats(
 ) -> DataFrame:
     """Each conversation's rendered ``text``, with ``n_turns`` and ``loss_spans`` in code points.
 
-    The log has ``conv_id``, ``seq``, ``turn``, ``kind``, ``role`` and ``text``. A ``message_id`` may
-    tell apart and order the messages of one turn. In the order of ``seq``, each kind does this:
+    The log has ``conv_id``, ``seq``, ``turn``, ``kind``, ``role`` and ``text``. A ``message_id``
+    may tell apart and order the messages of one turn. In the order of ``seq``, each kind does this:
 
     ``message``     sets the text
     ``delta``       appends to it
     ``regenerate``  discards it, and starts again with the event's text
-    ``edit``        replaces its code points from ``start`` up to ``end``; all, without those columns
+    ``edit``        replaces its code points from ``start`` up to ``end``, by default all
     ``delete``      withdraws the message
 
     A conversation comes in one row for each ``part`` of ``turns_per_part`` turn numbers, so that a

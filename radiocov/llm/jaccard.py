@@ -41,7 +41,7 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _points(texts: DataFrame, rows: DataFrame, width: int, radius: Fraction) -> DataFrame:
-    """The distinct sets that may be linked: to others, then with a ``node`` number, or to copies."""
+    """The distinct sets with copies or possible partners. The latter get a ``node`` number."""
     # Own shingles are credited to half a digest, so they prove nothing if two sets share that half.
     is_lonely = f"""count(*) OVER (PARTITION BY digest) = 1
         AND coalesce(own, 0) * {radius.denominator} > size * {radius.numerator}"""

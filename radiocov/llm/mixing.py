@@ -153,9 +153,10 @@ def mix_sources(
     ``draw`` gives a training order in which all sources advance evenly. No source exceeds its quota
     or misses it by as much as a document, and the uses of its documents differ by at most one.
 
-    Tokens are taken from ``tokens_col`` or counted by :func:`count_tokens`; a null or empty document
-    costs one. A null source is a source of its own. Repeated rows all count, and are used or left out
-    together. An empty table gives no rows. The same rows and seed always give the same mix.
+    Tokens are taken from ``tokens_col`` or counted by :func:`count_tokens`; a null or empty
+    document costs one. A null source is a source of its own. Repeated rows all count, and are used
+    or left out together. An empty table gives no rows. The same rows and seed always give the same
+    mix.
     """
     counted = column(tokens_col) if tokens_col else count_tokens(string_column(text_col))
     rows = wrap(

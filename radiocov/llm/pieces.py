@@ -57,7 +57,8 @@ class Vocabulary:
         flat = piece_ids.values[piece_ids.offsets[0].as_py() : piece_ids.offsets[-1].as_py()]
         spelled = pa.ListArray.from_arrays(bounds, self.pieces.take(flat), mask=piece_ids.is_null())
         texts = pc.binary_join(spelled, b"")
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        shortened = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), shortened, texts)
 
 
 def load_vocabulary(model_path: str) -> Vocabulary:
@@ -103,7 +104,7 @@ def _build_trie(vocabulary: Vocabulary, alpha: float) -> _Trie:
         ends[node] = piece, np.exp(alpha * vocabulary.log_probabilities[piece])
     pieces, weights = np.full(len(children) + 2, -1, np.int32), np.zeros(len(children) + 2)
     pieces[list(ends)], weights[list(ends)] = zip(*ends.values(), strict=True)
-    return _Trie(np.array(list(children)), np.array(list(children.values())), pieces, weights, joins)
+    return _Trie(*np.array(list(children.items())).T, pieces, weights, joins)
 
 
 def _draws(counters: np.ndarray) -> np.ndarray:

@@ -189,7 +189,8 @@ def train_quality(
 
     Each gives one random run of at most ``lines_per_example`` lines, which inherit its label. The
     runs are spliced in twos, so that the model also sees quality change within a chain. Null labels
-    are ignored and repeated ones vote. Without any example, every line is good with probability 0.5.
+    are ignored and repeated ones vote. Without any example, every line is good with probability
+    0.5.
     """
 
     def excerpt(texts: pa.Array, lots: pa.Array) -> list:

@@ -47,7 +47,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def default_vocabulary(folder: str | None = None) -> Vocabulary:
     """The 32,000 pieces in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return load_vocabulary(os.path.join(folder, "piece_bpe_32k.model"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +65,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the plain ones."""
+    """Every document's secrets as ``kind:start:end``. Those of the patterns are also counted."""
 
     def listed(secrets: str) -> str:
         return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
-    counts = {f"n_{kind}": f"bigint(size(filter(secrets, s -> s.kind = '{kind}')))" for kind in PATTERNS}
+    counts = {
+        f"n_{kind}": f"bigint(size(filter(secrets, s -> s.kind = '{kind}')))" for kind in PATTERNS
+    }
     plain = listed("filter(secrets, s -> s.kind != 'literal')")
     return scan_secrets(_documents(spark, data_dir)).select(
         "doc_id", *named(**counts, base_sha256=f"sha2({plain}, 256)", spans=listed("secrets"))

@@ -46,7 +46,8 @@ _PLACEHOLDER = re.compile(
 )
 
 _NAME = r"[\w$][\w.$-]*+"
-_STRING = r"""(?<![\w\\])[bfru]{0,2}(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote)).)*+)(?P=quote)"""
+_STRING = r"""(?<![\w\\])[bfru]{0,2}(?P<quote>["'`])
+    (?P<quoted>(?:\\.|(?!(?P=quote)).)*+)(?P=quote)"""
 _TOKEN = re.compile(
     rf"""(?P<login>://[^\s:/@]*+:(?P<login_password>[^\s/@]++)@)
       | (?P<element><(?P<tag>{_NAME})>(?P<content>[^<\n]++)</)

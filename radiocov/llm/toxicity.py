@@ -53,7 +53,8 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for length in _STEM_BYTES:
         longer = np.flatnonzero(words.lengths >= length)
         rows.append(rows[0][longer])
-        hashes.append(mix(hash_spans(words.data, words.starts[longer], np.full_like(longer, length))))
+        starts = words.starts[longer]
+        hashes.append(mix(hash_spans(words.data, starts, np.full_like(starts, length))))
     return np.concatenate(rows), (np.concatenate(hashes) >> (64 - _TERM_BITS)).view(np.int64)
 
 
@@ -205,11 +206,11 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the whole texts of at most ``max_examples`` labelled documents.
 
-    Spark hashes their terms and picks the ``max_terms`` that tell most about the label. The fit sees
-    only those, so its input is bounded however long the texts are. The ``common_terms`` most frequent
-    ones join them if they matter in pairs, though not alone. ``rank`` is the length of a term's
-    vector. Null labels are ignored and repeated ones vote. Without any example, the model gives every
-    text the same low score.
+    Spark hashes their terms and picks the ``max_terms`` that tell most about the label. The fit
+    sees only those, so its input is bounded however long the texts are. The ``common_terms`` most
+    frequent ones join them if they matter in pairs, though not alone. ``rank`` is the length of a
+    term's vector. Null labels are ignored and repeated ones vote. Without any example, the model
+    gives every text the same low score.
     """
     with temporary_scratch(docs.sparkSession) as scratch:
         sample, seen = scratch.keep_and_measure(
@@ -218,9 +219,10 @@ def train_toxicity(
             toxic="count_if(label = 1)",
         )
         statistics = scratch.keep(_term_statistics(sample, **seen))
-        telling = statistics.where(f"evidence >= {_MIN_EVIDENCE}").orderBy(F.desc("evidence"), "term")
+        telling = statistics.where(f"evidence >= {_MIN_EVIDENCE}")
+        telling = telling.orderBy(F.desc("evidence"), "term").limit(max_terms)
         common = statistics.orderBy(F.desc("texts"), "term").limit(common_terms)
-        chosen = telling.limit(max_terms).union(common).distinct().toArrow().sort_by("term")
+        chosen = telling.union(common).distinct().toArrow().sort_by("term")
         terms = Terms(chosen["term"].to_numpy())
 
         def find(texts: pa.Array) -> list:
@@ -228,7 +230,8 @@ def train_toxicity(
             bounds = uses.rows.searchsorted(np.arange(len(texts) + 1))
             return [as_lists(as_structs(term=uses.terms, amount=uses.amounts), bounds)]
 
-        found = with_computed(sample, find, "uses array<struct<term bigint, amount double>>", "text")
+        schema = "uses array<struct<term: bigint, amount: double>>"
+        found = with_computed(sample, find, schema, "text")
         examples = found.select("id", "label", "uses").toArrow().sort_by("id")
 
     lists, truth = examples["uses"].combine_chunks(), examples["label"].to_numpy()
