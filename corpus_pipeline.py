@@ -21,7 +21,7 @@ DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labels finds toxic. Null and empty texts score as neutral."""
+    """Drop what a model of the folder's labels finds toxic. Null and empty texts have no terms."""
     scored = score_toxicity(docs.select(DOCUMENT), toxicity_model(spark, data_dir))
     return scored.where(F.col("toxicity") < TOXIC_FROM).select(DOCUMENT)
 
@@ -32,7 +32,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each class of near copies, and all rows without words."""
+    """Keep the smallest id of each class of near copies, and all rows without words."""
     return drop_near_duplicates(docs.select(DOCUMENT), shingle_words=5, threshold=0.8)
 
 
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is stored in ``spark.checkpoint.dir``."""
+    """Apply all stages to ``documents``, storing each result in ``spark.checkpoint.dir``."""
     docs = read_corpus_table(spark, data_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir))
