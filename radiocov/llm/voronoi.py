@@ -103,32 +103,37 @@ def _measure(shingles: pa.ListArray, pivots: pa.ListArray) -> tuple[list, list]:
 def _first_regions(sets: DataFrame, radius: Fraction, scratch: Scratch) -> DataFrame:
     """Homes and visits around pivots that are as many as there are clusters.
 
-    Each set proposes the smallest set on its most crowded inverted list, so a cluster agrees on
-    few pivots. It is at home with the nearest of the pivots on its lists, and visits the homes of
-    the other sets on them if it lies within the radius of that region's covering ball.
+    Each set proposes the smallest set on its most crowded inverted list, so a cluster agrees on few
+    pivots. It is at home with the nearest of the pivots that the sets on that list propose. It
+    visits the homes of the sets on all its lists, if it is within the radius of that region's
+    covering ball.
     """
     postings = scratch.keep(rare_postings(sets, radius, scratch))
     lists = postings.groupBy("token").agg(*named(count="count(*)", head="min(struct(size, node))"))
     lists = scratch.keep(lists.where("count > 1"))
 
-    def on_same_list(table: DataFrame) -> DataFrame:
-        return join_hot(postings, table, ["token"], spread_by=["node"], counts=lists)
+    def on_same_list(listed: DataFrame, table: DataFrame) -> DataFrame:
+        return join_hot(listed, table, ["token"], spread_by=["node"], counts=lists)
 
-    proposals = on_same_list(lists).groupBy("node").agg(*named(best="min(struct(-count, head))"))
-    proposed = proposals.selectExpr("best.head.node AS node").distinct()
-    pivots = scratch.keep(
-        sets.join(proposed, "node").selectExpr("node", "node AS pivot", "shingles AS centre")
+    proposals = scratch.keep(
+        on_same_list(postings, lists)
+        .groupBy("node")
+        .agg(*named(best="min(struct(-count, head, token))"))
+        .selectExpr("node", "best.token", "best.head.node AS pivot")
     )
+    pivots = sets.selectExpr("node AS pivot", "shingles AS centre")
+    pivots = scratch.keep(pivots.join(proposals.select("pivot").distinct(), "pivot"))
 
-    def within_reach(placed: DataFrame) -> DataFrame:
-        listed = postings.join(placed.select("node", "pivot"), "node").select("token", "pivot")
-        return on_same_list(listed.distinct()).select("node", "pivot").distinct()
+    def within_reach(listed: DataFrame, placed: DataFrame) -> DataFrame:
+        """Each listed set with the pivots under which the sets on the same lists are placed."""
+        present = postings.join(placed.select("node", "pivot"), "node").select("token", "pivot")
+        return on_same_list(listed, present.distinct()).select("node", "pivot").distinct()
 
     def measured(pairs: DataFrame) -> DataFrame:
         pairs = scratch.keep(pairs)
         both = join_hot(
             pairs.join(sets, "node"),
-            pivots.drop("node"),
+            pivots,
             ["pivot"],
             spread_by=["node"],
             counts=pairs.groupBy("pivot").count(),
@@ -136,10 +141,11 @@ def _first_regions(sets: DataFrame, radius: Fraction, scratch: Scratch) -> DataF
         both = with_computed(both, _measure, "delta binary, distance double", "shingles", "centre")
         return both.select("distance", "pivot", "node", "copies", "size", "delta")
 
-    choices = measured(within_reach(pivots)).selectExpr("node", "struct(*) AS choice")
+    choices = measured(within_reach(proposals.drop("pivot"), proposals))
+    choices = choices.selectExpr("node", "struct(*) AS choice")
     homes = scratch.keep(choices.groupBy("node").agg(*named(home="min(choice)")).select("home.*"))
     balls = homes.groupBy("pivot").agg(*named(count="count(*)", cover="max(distance)"))
-    elsewhere = within_reach(homes).join(homes, ["node", "pivot"], "left_anti")
+    elsewhere = within_reach(postings, homes).join(homes, ["node", "pivot"], "left_anti")
     visits = scratch.keep(measured(elsewhere))
     visits = join_hot(visits, balls, ["pivot"], spread_by=["node"])
     visits = visits.where(f"distance <= cover + {literal(float(radius) + _SLACK)}")
@@ -294,6 +300,6 @@ def metric_join(sets: DataFrame, radius: Fraction, block_size: int, scratch: Scr
             .select("region", "members", "pivots", "centre")
             .mapInArrow(partial(_split, radius), _MEMBERS)
         )
-    blocks = reduce(DataFrame.union, finished)
+    blocks = reduce(DataFrame.unionByName, finished)
     compared = tiles(blocks, ["region"]).mapInArrow(partial(_join_tiles, radius), _LINKS)
     return compared.union(_core_links(blocks))
