@@ -139,7 +139,7 @@ def _fold(events: Iterable[_Event]) -> list[tuple[str, str]]:
 
 def _ordered_events(log: DataFrame, turns_per_part: int) -> DataFrame:
     def optional(name: str) -> str:
-        return f"bigint(`{name}`)" if name in log.columns else "bigint(NULL)"
+        return f"try_cast(`{name}` AS bigint)" if name in log.columns else "bigint(NULL)"
 
     turn = f"coalesce(bigint(turn), {_LAST})"
     events = log.select(

@@ -1,9 +1,10 @@
 """Compact windows: all passages of a text that share a min-hash, described by three positions.
 
-In the Cartesian tree of a text's token hashes, the node at ``centre`` is the minimum of its subtree,
-which spans ``left`` to ``right``. So every passage that lies within that span and covers the centre
-has this minimum as its min-hash. Only nodes whose subtree is as long as a passage matter, and those
-are about two per passage length (Peng et al., "Near-Duplicate Sequence Search at Scale", 2023).
+In the Cartesian tree of a text's token hashes, the node at ``centre`` is the minimum of its
+subtree, which spans ``left`` to ``right``. So every passage that lies within that span and covers
+the centre has this minimum as its min-hash. Only nodes whose subtree is as long as a passage
+matter, and those are about two per passage length (Peng et al., "Near-Duplicate Sequence Search at
+Scale", 2023).
 """
 
 from typing import NamedTuple

@@ -28,6 +28,8 @@ _DEAD, _ROOT = 0, 1
 _FALLBACK_WEIGHT = 1e-40
 # Longer stretches without a forced cut are too few to be worth sampling side by side.
 _LONG_SEGMENT = 128
+# Bounds the forward sums that are held at once, however long a text is.
+_SEGMENTS_AT_ONCE = 1 << 17
 
 
 class _Trie(NamedTuple):
@@ -144,8 +146,9 @@ class Sampler:
 
         ending_at = np.full(len(data), -1, np.int32)
         short = np.flatnonzero(lengths <= _LONG_SEGMENT)
-        short = short[np.argsort(-lengths[short].astype(np.int16), kind="stable")]
-        self._sample_together(data, starts[short], lengths[short], counters[short], ending_at)
+        for some in np.array_split(short, len(short) // _SEGMENTS_AT_ONCE + 1):
+            some = some[np.argsort(-lengths[some].astype(np.int16), kind="stable")]
+            self._sample_together(data, starts[some], lengths[some], counters[some], ending_at)
         for segment in np.flatnonzero(lengths > _LONG_SEGMENT):
             span = slice(starts[segment], starts[segment] + lengths[segment])
             draws = _draws(counters[segment] + np.arange(lengths[segment], dtype=np.uint64))
