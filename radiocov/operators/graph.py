@@ -1,14 +1,14 @@
 """Graph algorithms on DataFrames of edges.
 
-Each iteration is partial aggregates, and joins that Spark can split if they are skewed, so a node
-may have any number of edges. Its result is written to the scratch folder, so losing an executor
-never repeats more than one iteration.
+Each iteration is partial aggregates, and joins in which the hubs are salted or split, so a node may
+have any number of edges. Its result is written to the scratch folder, so losing an executor never
+repeats more than one iteration.
 """
 
 from pyspark.sql import DataFrame
 
 from radiocov.functions.sql import literal, named
-from radiocov.partitioning import splittable
+from radiocov.partitioning import join_hot
 from radiocov.sources.scratch import materialize, temporary_scratch
 
 
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
             if not totals["unfinished"]:
                 return materialize(nodes.selectExpr("src AS node", "low AS component"))
-            edges = scratch.keep(_small_star(_large_star(links, nodes)))
+            edges = scratch.keep(_small_star(scratch.keep(_large_star(links, nodes))))
 
 
 def _downward(edges: DataFrame) -> DataFrame:
@@ -46,14 +46,16 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node around it."""
-    return links.where("dst > src").join(nodes, "src").selectExpr("dst AS src", "low AS dst")
+    degrees = nodes.withColumnRenamed("degree", "count")
+    upward = join_hot(links.where("dst > src"), nodes, ["src"], spread_by=["dst"], counts=degrees)
+    return upward.selectExpr("dst AS src", "low AS dst")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    lowest = splittable(edges.groupBy("src").agg(*named(low="min(dst)")))
-    attached = edges.join(lowest, "src").selectExpr("IF(dst = low, src, dst) AS src", "low AS dst")
-    return attached.distinct()
+    lowest = edges.groupBy("src").agg(*named(low="min(dst)"))
+    attached = join_hot(edges, lowest, ["src"], spread_by=["dst"])
+    return attached.selectExpr("IF(dst = low, src, dst) AS src", "low AS dst").distinct()
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
