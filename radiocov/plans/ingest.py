@@ -24,7 +24,7 @@ from radiocov.operators.ledger import TASK, archive_tasks, in_path_range, unfini
 from radiocov.operators.rollups import daily_operator_rollup
 from radiocov.operators.samples import explode_samples
 from radiocov.plans.progress import mark_begun, mark_finished
-from radiocov.plans.records import PATH_RANGE, read_chosen, supersede
+from radiocov.plans.records import PATH_RANGE, in_range, read_chosen, supersede
 from radiocov.schemas import NEIGHBOUR_FIELDS, no_rows
 from radiocov.session import concurrently
 from radiocov.sources.archives import DOCUMENT, IS_SINGLE, list_members
@@ -74,11 +74,13 @@ def unhandled(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     handled = warehouse.read_alongside(catalog.ARCHIVES, described)
     new = described.join(handled, "file_path", "left_anti")
     damaged = handled.where("is_damaged")
-    if damaged.isEmpty():
+    paths = damaged.select(*named(**PATH_RANGE)).first().asDict()
+    if paths["first"] is None:
         return new
     size = "size_bytes" if "size_bytes" in archives.columns else "bigint(length(content))"
     repaired = (
-        archives.select(*described.columns, *named(size_bytes=size))
+        in_range(archives, paths)
+        .select(*described.columns, *named(size_bytes=size))
         .join(damaged, "file_path", "left_semi")
         .join(damaged, ["file_path", "landed_at", "size_bytes"], "left_anti")
     )

@@ -9,14 +9,14 @@ from radiocov.sources.warehouse import Table, Update
 PATH_RANGE = {"first": "min(file_path)", "last": "max(file_path)"}
 
 
-def read_chosen(files: DataFrame, chosen: DataFrame, paths: dict, content: str) -> DataFrame:
-    """The chosen files with their ``content``. ``paths`` is their ``PATH_RANGE``.
+def in_range(files: DataFrame, paths: dict) -> DataFrame:
+    """The files within a ``PATH_RANGE``. Paths begin with their date, so a scan skips history."""
+    return files.where(F.col("file_path").between(paths["first"], paths["last"]))
+
 
-    Of a folder, no other file is opened. Paths begin with their date, so of a table the scan skips
-    the history before them.
-    """
-    in_range = files.where(F.col("file_path").between(paths["first"], paths["last"]))
-    return with_content(in_range.join(chosen, "file_path", "left_semi"), content)
+def read_chosen(files: DataFrame, chosen: DataFrame, paths: dict, content: str) -> DataFrame:
+    """The chosen files, which lie in ``paths``, with their ``content``. No other is opened."""
+    return with_content(in_range(files, paths).join(chosen, "file_path", "left_semi"), content)
 
 
 def supersede(update: Update, table: Table, rows: DataFrame, files: DataFrame) -> DataFrame:

@@ -36,8 +36,12 @@ _STATUS = """CASE
 
 
 def spread(reports: DataFrame) -> DataFrame:
-    """Share the costly parsing among all cores, if the reports take too few bytes for that."""
-    if task_count(reports, PACKED_BYTES_PER_TASK) > cores(reports):
+    """Share the costly parsing among all cores, if a table has too few bytes for that.
+
+    Reports that come as bytes, from a folder, have been shared out for reading already.
+    """
+    is_from_folder = dict(reports.dtypes)["xml_text"] == "binary"
+    if is_from_folder or task_count(reports, PACKED_BYTES_PER_TASK) > cores(reports):
         return reports
     return reports.repartition(cores(reports), "report_id")
 
