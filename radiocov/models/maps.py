@@ -143,3 +143,25 @@ def rival_sites(
         .select("*", *named(low_evidence=f"sightings < {min_sightings}"))
         .drop("is_peak", *tile)
     )
+
+
+def survey_errors(estimates: DataFrame, survey: DataFrame, radius_m: float = 1500.0) -> DataFrame:
+    """For each surveyed sector, how far off the nearest of ``rival_sites`` with its name lies.
+
+    ``error_m`` is null if none is within the radius, or if the visit lacks a position or a name.
+    The join key includes a map tile, so a visit meets only the estimates around it.
+    """
+    tile = named(**{f"tile_{axis}": f"floor({axis} / {literal(radius_m)})" for axis in "xy"})
+    described = named(earfcn="ltencearfcn", pci="ltencpci", found_x="x", found_y="y")
+    around = shifted(
+        estimates.select(*described, "sightings", *tile), offsets_within(1.5), "tile_x", "tile_y"
+    )
+    error = "hypot(found_x - x, found_y - y)"
+    match = f"struct({error} AS error_m, found_x, found_y, sightings)"
+    return (
+        survey.select("*", *tile)
+        .join(around, ["earfcn", "pci", "tile_x", "tile_y"], "left")
+        .groupBy(survey.columns)
+        .agg(*named(nearest=f"min(IF({error} <= {literal(radius_m)}, {match}, NULL))"))
+        .select(*survey.columns, "nearest.*")
+    )

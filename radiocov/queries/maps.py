@@ -61,6 +61,13 @@ def rival_site_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.rival_sites(_placed_hearing(spark, data_dir, *NEIGHBOUR_ID, "ltencrsrp"))
 
 
+def rival_survey_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the rivals' cells from a measuring campaign, and hold that against a field survey."""
+    campaign = read_table(spark, data_dir, "rival_samples")
+    placed = geo.placed_samples(campaign, read_table(spark, data_dir, "enb_sites"))
+    return maps.survey_errors(maps.rival_sites(placed), read_table(spark, data_dir, "rival_survey"))
+
+
 def cell_footprint_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over how many squares each cell carries traffic, and in how many it is weak."""
     return cells.cell_footprint_area(_placed(spark, data_dir))

@@ -283,4 +283,14 @@ INPUT_LAYOUTS: dict[str, Layout] = {
         "sectors": "array<struct<ci int, offset_deg double>>",
     },
     "enb_sp": {"enbid": "bigint"},
+    "rival_samples": {
+        **typed("bigint", ("sample_id", "enbid", "eci")),
+        **typed("int", ("ltescrsrp", "ltesctadv", "ltescaoa")),
+        "neighbours": f"array<struct<{ddl(typed('int', ('ltencrsrp', *NEIGHBOUR_ID)))}>>",
+    },
+    "rival_survey": {
+        "survey_id": "bigint",
+        **typed("int", ("earfcn", "pci")),
+        **typed("double", ("x", "y")),
+    },
 }

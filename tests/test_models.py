@@ -12,7 +12,7 @@ from radiocov.config import INDOOR, RANGE_STEP_M
 from radiocov.models import cell_types, forecast, maps, positioning, voice_loss
 from radiocov.operators import geo
 from radiocov.queries import coverage, coverage_sql, maps_sql, predictions
-from radiocov.queries.maps import fingerprint_positioning
+from radiocov.queries.maps import fingerprint_positioning, rival_survey_errors
 from radiocov.sources.tables import read_table
 from tests.builders import (
     CHUN,
@@ -203,6 +203,18 @@ def test_a_rarely_heard_rival_is_flagged(spark):
     assert rows(maps.rival_sites(heard), "x", "y", "low_evidence") == [(5, 7, True)]
 
 
+def test_every_visit_of_the_survey_gets_its_nearest_estimate(spark, data_dir):
+    campaign = (read_table(spark, data_dir, name) for name in ("rival_samples", "enb_sites"))
+    estimates = maps.rival_sites(geo.placed_samples(*campaign)).collect()
+    expected = []
+    for visit in read_table(spark, data_dir, "rival_survey").collect():
+        namesakes = [e for e in estimates if (e.ltencearfcn, e.ltencpci) == visit[1:3]]
+        errors = [math.dist(visit[3:], (e.x, e.y)) for e in namesakes if None not in visit[1:]]
+        expected.append((visit.survey_id, min((m for m in errors if m <= 1500), default=None)))
+    assert_same_rows(rival_survey_errors(spark, data_dir).select("survey_id", "error_m"), expected)
+    assert sum(error is not None for _, error in expected) > len(expected) / 2
+
+
 def test_a_wide_enclosed_hole_is_filled_and_flagged(spark):
     block = [(x, y) for x in range(21) for y in range(21)]
     rim = [("North", x, y, 1, 0, -100 + x) for x, y in block if {x, y} & {0, 20}]
