@@ -39,7 +39,9 @@ def fold_case(text: Column) -> Column:
 
 
 def _keyed(docs: DataFrame, text_col: str, key_bits: int) -> DataFrame:
-    digest = F.xxhash64(fold_case(F.col("doc")[text_col]))
+    """Add the ``key``. It folds all letters, which is quicker and keeps equal texts together."""
+    text = F.coalesce(F.col("doc")[text_col].cast("string"), F.lit(""))
+    digest = F.xxhash64(F.lower(F.collate(text, "UNICODE")).cast("binary"))
     return wrap(docs).withColumn("key", digest.bitwiseAND(-1 << (64 - key_bits)))
 
 
@@ -97,8 +99,10 @@ def _chained(records: DataFrame, id_col: str, text_col: str) -> DataFrame:
     group = Window.partitionBy("owner", "key", "folded").orderBy(F.desc("id"), "spelling")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     chain = Window.partitionBy("owner", "key").orderBy("folded")
+    folded = F.when(F.col("sharing") > 1, fold_case(text))
     return (
-        records.withColumns({"id": doc_id, "folded": fold_case(text), "spelling": F.xxhash64(text)})
+        records.withColumn("sharing", F.count("*").over(Window.partitionBy("owner", "key")))
+        .withColumns({"id": doc_id, "folded": folded, "spelling": F.xxhash64(text)})
         .withColumns(
             {
                 "keep_id": F.max("id").over(whole),
@@ -107,7 +111,7 @@ def _chained(records: DataFrame, id_col: str, text_col: str) -> DataFrame:
             }
         )
         .withColumn("link", F.dense_rank().over(chain))
-        .drop("id", "folded", "spelling")
+        .drop("sharing", "id", "folded", "spelling")
     )
 
 
@@ -159,7 +163,7 @@ class HashIndex:
         return unwrap(self._records(), "keep_id", "group_size", "kept")
 
     def look_up(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
-        """Add the ``keep_id`` and ``group_size`` of each text's indexed copies, null if it has none.
+        """Add the ``keep_id`` and ``group_size`` of each text's indexed copies, or nulls.
 
         Only the buckets that the directory names for these texts are compared with them.
         """
@@ -228,8 +232,8 @@ def mark_copies(docs: DataFrame, **options) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept`` to every row, through an index in scratch space.
 
     Whole texts are equal if their bytes are, after lower-casing A to Z; null equals empty. Exactly
-    one row of each group is kept: that with the largest id, where null is the smallest, and a single
-    one of rows that repeat that id. An empty table gives no rows. The options are those of
+    one row of each group is kept: that with the largest id, where null is the smallest, and a
+    single one of rows that repeat that id. An empty table gives no rows. The options are those of
     :func:`build_index`.
     """
     return build_index(docs, scratch_path(docs.sparkSession, "hash-index"), **options).documents()
