@@ -17,7 +17,7 @@ from radiocov.partitioning import input_bytes, join_hot
 _SLICE_BYTES = 1 << 19
 # Charged for every row, so that no slice has more than 2,048 of them.
 _ROW_BYTES = 256
-_MAX_BROADCAST_BYTES = 16 << 20
+_MAX_BROADCAST_BYTES = 32 << 20
 
 
 def _quoted(name: str) -> str:
@@ -92,6 +92,14 @@ def with_computed(
     return unwrap(rows.select(F.struct("*").alias("doc"), outputs), *result.names)
 
 
+def _is_small(stored: DataFrame) -> bool:
+    """Files may be compressed a hundredfold, so small ones are also measured spelled out."""
+    if input_bytes(stored) > _MAX_BROADCAST_BYTES:
+        return False
+    [(size,)] = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()
+    return size <= _MAX_BROADCAST_BYTES
+
+
 def join_stored(
     rows: DataFrame,
     stored: DataFrame,
@@ -102,9 +110,9 @@ def join_stored(
 ) -> DataFrame:
     """Join rows that carry texts to a narrow table of decisions that has been written to files.
 
-    The texts stay where they are if those files are within 16 MB. Otherwise both sides are
-    shuffled, with the hot keys salted.
+    The texts stay where they are if that table is within 32 MB. Otherwise both sides are shuffled,
+    with the hot keys salted.
     """
-    if input_bytes(stored) <= _MAX_BROADCAST_BYTES:
+    if _is_small(stored):
         return rows.join(F.broadcast(stored), list(on), how)
     return join_hot(rows, stored, on, how, spread_by=spread_by)

@@ -253,10 +253,19 @@ def _repeated_passages(texts: DataFrame, search: PassageSearch, scratch: Scratch
     undecided = verdicts.selectExpr("doc", "row", "inline(undecided)")
     contents = undecided.groupBy("content").agg(*named(count="count(*)", source="min(doc)"))
     contents = scratch.keep(contents.where("count > 1"))
-    verbatim = join_hot(undecided, contents, ["content"], spread_by=["row", "first"], counts=contents)
+    place = ["row", "first"]
+    verbatim = join_hot(undecided, contents, ["content"], spread_by=place, counts=contents)
+    joined_up = """arrays_zip(filter(starts, (start, i) -> NOT get(starts, i - 1) <=> start - 1),
+                              filter(starts, (start, i) -> NOT get(starts, i + 1) <=> start + 1))"""
+    verbatim = (
+        verbatim.where("source < doc")
+        .groupBy("row", "source")
+        .agg(*named(starts="sort_array(collect_set(first))"))
+        .selectExpr("row", f"inline({joined_up})", "source")
+    )
     return (
         verdicts.selectExpr("row", "inline(verified)")
-        .union(verbatim.where("source < doc").select("row", "first", "first", "source"))
+        .union(verbatim)
         .groupBy("row")
         .agg(
             *named(
