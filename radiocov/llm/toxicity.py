@@ -177,17 +177,20 @@ def _fit(
     return model_at(minimise(objective, start, steps=200))
 
 
-def _interacting(uses: _Uses, errors: np.ndarray, size: int) -> np.ndarray:
+def _interacting(model: ToxicityModel, uses: _Uses, labels: np.ndarray) -> np.ndarray:
     """Which terms explain a model's errors together with some other term, by a score test."""
-    shares = np.bincount(uses.terms, minlength=size) / max(uses.count, 1)
+    size, predicted = len(model.weights), _probability(model.log_odds(uses)[0])
+    errors = (predicted - labels).astype(np.float32)
+    shares = (np.bincount(uses.terms, minlength=size) / max(uses.count, 1)).astype(np.float32)
     scores, variances = np.zeros((2, size, size), np.float32)
     for first in range(0, uses.count, _ROWS_AT_ONCE):
-        part = errors[first : first + _ROWS_AT_ONCE].astype(np.float32)
+        part = errors[first : first + _ROWS_AT_ONCE]
         held = slice(*uses.rows.searchsorted((first, first + _ROWS_AT_ONCE)))
-        centred = np.tile(-shares.astype(np.float32), (len(part), 1))
+        centred = np.tile(-shares, (len(part), 1))
         centred[uses.rows[held] - first, uses.terms[held]] += 1
         scores += (centred.T * part) @ centred
-        variances += (centred.T * part) ** 2 @ centred**2
+        # Half an error's size has the label's variance as its mean, however sure the model is.
+        variances += (centred.T**2 * abs(part) / 2) @ centred**2
     np.fill_diagonal(scores, 0)
     return (scores**2 > _MIN_PAIR_SCORE**2 * variances).any(axis=1)
 
@@ -239,7 +242,7 @@ def train_toxicity(
     uses = _Uses(*(values.to_numpy() for values in columns), len(lists))
     lifts, active = chosen["lift"].to_numpy(), chosen["evidence"].to_numpy() >= _MIN_EVIDENCE
     model = _fit(terms, uses, truth, lifts, active, rank)
-    partners = _interacting(uses, _probability(model.log_odds(uses)[0]) - truth, len(active))
+    partners = _interacting(model, uses, truth)
     if (partners & ~active).any():
         model = _fit(terms, uses, truth, lifts, active | partners, rank)
     return model
