@@ -40,6 +40,8 @@ _FILTER_SLOTS = 1 << 20
 _PRIOR_LOG_ODDS = -3.0
 # The likelihood-ratio statistic that chance exceeds for one term in a hundred.
 _MIN_EVIDENCE = 6.63
+# In a large sample even a slight lift is significant, such as that of any word of long texts.
+_IS_TELLING = f"evidence >= {_MIN_EVIDENCE} AND abs(lift) >= 0.5"
 # The standard score that chance exceeds for one pair of terms in some hundred millions.
 _MIN_PAIR_SCORE = 6.0
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 4.0, 10.0
@@ -138,6 +140,7 @@ def _term_statistics(sample: DataFrame, examples: int, toxic: int) -> DataFrame:
         .agg(*named(texts="count(*)", hits="sum(label)"))
         .where("texts > 1")
         .select("term", "texts", *named(lift=lift, evidence=f"2 * ({' + '.join(cells)})"))
+        .select("*", *named(is_telling=_IS_TELLING))
     )
 
 
@@ -222,7 +225,7 @@ def train_toxicity(
             toxic="count_if(label = 1)",
         )
         statistics = scratch.keep(_term_statistics(sample, **seen))
-        telling = statistics.where(f"evidence >= {_MIN_EVIDENCE}")
+        telling = statistics.where("is_telling")
         telling = telling.orderBy(F.desc("evidence"), "term").limit(max_terms)
         common = statistics.orderBy(F.desc("texts"), "term").limit(common_terms)
         chosen = telling.union(common).distinct().toArrow().sort_by("term")
@@ -240,7 +243,7 @@ def train_toxicity(
     lists, truth = examples["uses"].combine_chunks(), examples["label"].to_numpy()
     columns = (lists.value_parent_indices(), *lists.flatten().flatten())
     uses = _Uses(*(values.to_numpy() for values in columns), len(lists))
-    lifts, active = chosen["lift"].to_numpy(), chosen["evidence"].to_numpy() >= _MIN_EVIDENCE
+    lifts, active = chosen["lift"].to_numpy(), chosen["is_telling"].to_numpy()
     model = _fit(terms, uses, truth, lifts, active, rank)
     partners = _interacting(model, uses, truth)
     if (partners & ~active).any():
