@@ -151,7 +151,8 @@ def _first_regions(sets: DataFrame, radius: Fraction, scratch: Scratch) -> DataF
     visits = visits.where(f"distance <= cover + {literal(float(radius) + _SLACK)}")
 
     member = ("string(pivot) AS region", "node", "copies", "size", "delta")
-    members = homes.selectExpr(*member, "true AS is_home").union(visits.selectExpr(*member, "false"))
+    members = homes.selectExpr(*member, "true AS is_home")
+    members = members.union(visits.selectExpr(*member, "false AS is_home"))
     return members.selectExpr("*", "false AS is_core", "false AS is_settled")
 
 
@@ -259,7 +260,8 @@ def _join_tiles(radius: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _core_links(blocks: DataFrame) -> DataFrame:
     """The links among the sets near a crowd's centre, which need only counting."""
-    core = blocks.where("block >= partners").selectExpr("region", "inline(members)").where("is_core")
+    settled = blocks.where("block >= partners").selectExpr("region", "inline(members)")
+    core = settled.where("is_core")
     totals = core.groupBy("region").agg(
         *named(count="count(*)", peer="min(node)", total="sum(copies)")
     )
@@ -269,7 +271,7 @@ def _core_links(blocks: DataFrame) -> DataFrame:
 
 
 def metric_join(sets: DataFrame, radius: Fraction, block_size: int, scratch: Scratch) -> DataFrame:
-    """Link the ``node``s whose ``shingles`` are within the radius. Each has ``size`` and ``copies``.
+    """Link the ``node``s, each with ``size`` and ``copies``, whose ``shingles`` are close.
 
     The result has rows of a ``node``, a ``peer`` and a number of ``links``. The edges from nodes to
     peers have the same components as all links. A node's numbers add up to the copies of all its
@@ -296,7 +298,9 @@ def metric_join(sets: DataFrame, radius: Fraction, block_size: int, scratch: Scr
         )
         plans = scratch.keep(plans.selectExpr("region", "blocks AS count", "pivots", "centre"))
         members = (
-            join_hot(oversized, plans, ["region"], spread_by=["block"], counts=plans, rows_per_salt=1)
+            join_hot(
+                oversized, plans, ["region"], spread_by=["block"], counts=plans, rows_per_salt=1
+            )
             .select("region", "members", "pivots", "centre")
             .mapInArrow(partial(_split, radius), _MEMBERS)
         )
