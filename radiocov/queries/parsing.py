@@ -38,7 +38,7 @@ def late_files(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> D
     """The usable reports that landed too late for the hourly runs, and by how many hours."""
     reports = parse_documents(list_members(read_table(spark, data_dir, "landed_archives")), as_of)
     delay = named(hours_after_start=hours_between(hour_start("starttime"), "landed_at"))
-    late = reports.where(f"reason IS NULL AND {is_late('starttime', 'landed_at')}")
+    late = reports.where(f"reason IS NULL AND piece_no = 0 AND {is_late('starttime', 'landed_at')}")
     return late.select(*DOCUMENT, "enbid", "starttime", "landed_at", *delay)
 
 

@@ -1,7 +1,7 @@
 """Folders of input files, in the shapes of the input tables.
 
 Tasks list a tree level by level and read files by their paths, through Arrow's file systems. Unlike
-Spark's own file index, that keeps no list of paths on the driver, leaves unwanted folders unlisted,
+Spark's own file index, that gathers the paths in no one process, leaves unwanted folders unlisted,
 and sees empty files. Readers give each file's ``uri`` and ``size_bytes`` instead of its content, so
 that jobs can choose among the files before :func:`with_content` opens any.
 """

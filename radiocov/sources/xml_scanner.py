@@ -30,7 +30,7 @@ PIECE = {
 """A piece has some of the objects. Its fault, headers and counts are those of the whole report."""
 
 _PIECE_BYTES = 4 << 20
-_SHELVES = 4096
+_SHELVES = 256
 _PRIMARY_FIELD = "LteScRSRP"
 _SPACE = " \t\r\n"
 _INTEGER = re.compile(r"\s*([+-]?)0*([0-9]{1,19})\s*", re.ASCII)
