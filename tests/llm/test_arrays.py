@@ -11,7 +11,7 @@ from radiocov.llm.frames import slices
 from radiocov.llm.training import minimise
 from tests.llm.corpus import words_of
 
-TEXTS = st.lists(st.none() | st.text("aAbé \n\x00 ", max_size=60), min_size=1, max_size=6)
+TEXTS = st.lists(st.none() | st.text("aAbé \n\x00\xa0", max_size=60), min_size=1, max_size=6)
 
 
 @settings(deadline=None)

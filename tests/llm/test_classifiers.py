@@ -2,6 +2,7 @@
 
 import random
 from itertools import pairwise, product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -24,7 +25,7 @@ def _labels(spark, pairs):
 
 @pytest.mark.parametrize(("query", "label"), _QUERIES)
 def test_held_out_documents_of_both_labels_are_recognised(spark, data_dir, query, label):
-    larger = data_dir.replace("sf0.01", "sf0.1")
+    larger = str(Path(data_dir).with_name("sf0.1"))
     scored = query(spark, larger).join(read_corpus_table(spark, larger, "labels"), "doc_id")
     # Junk that is labelled toxic has often lost the words that made it so.
     readable = scored.where("quality = 1 OR toxic = 0" if label == "toxic" else "true")

@@ -22,7 +22,7 @@ def _found(text: str) -> list[tuple[str, str]]:
         ('😀 "API_Key" : "madeupvalue"', [("assign", "madeupvalue")]),
         ("token=seven77", [("literal", "seven77")]),
         ("token=shorter", []),
-        ("toKen=madeupvalue", []),
+        ("to\N{KELVIN SIGN}en=madeupvalue", []),
         (f"secret={'ab12' * 8}", [("assign", "ab12" * 8), ("hex", "ab12" * 8)]),
         (f"{'a' * 31} AKIAMADEUP00000", []),
         ("xAKIAMADEUP000000y", [("access", "AKIAMADEUP000000")]),
