@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from radiocov.analysis.neighbours import PCI_GROUPS, close_links
 from radiocov.functions.sql import named, record
-from radiocov.operators.graph import both_ways
+from radiocov.operators.graph import at_end, both_ways, with_ends
 from radiocov.operators.inventory import cell_channels
 from radiocov.sources.scratch import materialize, temporary_scratch
 
@@ -20,20 +20,13 @@ _GAIN = "(costs[pci_group] - array_min(costs))"
 _BEST_GROUP = "int(array_position(costs, array_min(costs)) - 1)"
 
 
-def _pairs(relations: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Both directions of each same-carrier pair, with its weight and both cells' groups."""
-
-    def channels(end: str) -> DataFrame:
-        group = f"pmod(pci, {PCI_GROUPS}) AS {end}_group"
-        return cell_channels(inventory).selectExpr(f"eci AS {end}", "earfcn", group)
-
-    return (
-        both_ways(close_links(relations), "weight")
-        .groupBy("src", "dst")
-        .agg(*named(weight="sum(weight)"))
-        .join(channels("src"), "src")
-        .join(channels("dst"), ["dst", "earfcn"])
+def _pairs(links: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The links between cells on the same carrier, with the ``pci_group`` of both ends."""
+    channels = cell_channels(inventory).select(
+        *named(node="eci", earfcn="earfcn", pci_group=f"pmod(pci, {PCI_GROUPS})")
     )
+    cells = links.groupBy(*named(node="src")).agg(*named(degree="count(*)")).join(channels, "node")
+    return with_ends(links, cells).where("of_src.earfcn = of_dst.earfcn")
 
 
 def _cost_per_group(amount: str) -> str:
@@ -45,29 +38,31 @@ def _after_moves(cells: DataFrame, pairs: DataFrame, draw: int) -> DataFrame:
     """The cells' groups and costs after one pass."""
     # Only the order of magnitude of a gain counts, and then a hashed lot. By exact gains, a long
     # slope of them would make each cell wait for the next, at one pass apiece.
-    claim = record(size=f"floor(log2({_GAIN}))", lot=f"xxhash64(eci, {draw})", eci="eci")
+    claim = record(size=f"floor(log2({_GAIN}))", lot=f"xxhash64(node, {draw})", node="node")
     hopeful = cells.where(f"{_GAIN} > 0").select(
-        *named(src="eci", old="pci_group", new=_BEST_GROUP, claim=claim)
+        "node", "degree", *named(old="pci_group", new=_BEST_GROUP, claim=claim)
     )
-    partners = hopeful.selectExpr("src AS dst", "struct(old, new, claim) AS partner")
+    partners = at_end(hopeful, "dst", "struct(old, new, claim) AS partner")
     outbids = "partner.claim > claim AND (partner.old = old OR partner.new = new)"
     moves = (
-        hopeful.join(pairs, "src")
-        .join(partners, "dst", "left")
-        .groupBy("src", "old", "new")
+        at_end(hopeful, "src", "degree", "old", "new", "claim")
+        .join(pairs, ["src", "src_salt"])
+        .join(partners, ["dst", "dst_salt"], "left")
+        .groupBy(*named(node="src"), "degree", "old", "new")
         .agg(*named(outbid=f"count_if({outbids})"))
         .where("outbid = 0")
     )
     # A move changes the mover's group, and shifts weight between two costs of each partner.
-    notices = moves.join(pairs, "src").selectExpr(
-        "old", "new", "stack(2, dst, weight, int(NULL), src, 0L, new) AS (eci, weight, moved_to)"
+    touched = at_end(moves, "src", "old", "new").join(pairs, ["src", "src_salt"])
+    notices = touched.selectExpr(
+        "old", "new", "stack(2, dst, weight, int(NULL), src, 0L, new) AS (node, weight, moved_to)"
     )
     shift = "coalesce(costs[{group}], weight * (int(new = {group}) - int(old = {group})))"
     group = "coalesce(max(moved_to), max(pci_group))"
     return (
         cells.unionByName(notices, allowMissingColumns=True)
-        .groupBy("eci")
-        .agg(*named(pci_group=group, costs=_cost_per_group(shift)))
+        .groupBy("node")
+        .agg(*named(degree="max(degree)", pci_group=group, costs=_cost_per_group(shift)))
     )
 
 
@@ -75,19 +70,23 @@ def pci_replan(relations: DataFrame, inventory: DataFrame) -> DataFrame:
     """Each paired cell's PCI group and collision cost, before and after the search."""
     improvable = f"count_if({_GAIN} > 0)"
     with temporary_scratch(relations.sparkSession) as scratch:
-        pairs = scratch.keep(_pairs(relations, inventory))
+        links = both_ways(close_links(relations), "weight").groupBy("src", "dst")
+        links = scratch.keep(links.agg(*named(weight="sum(weight)")))
+        pairs = scratch.keep(_pairs(links, inventory))
         start, totals = scratch.keep_and_measure(
-            pairs.groupBy(*named(eci="src", pci_group="src_group")).agg(
-                *named(costs=_cost_per_group("IF(dst_group = {group}, weight, 0)"))
+            pairs.groupBy("of_src.node", "of_src.degree", "of_src.pci_group").agg(
+                *named(costs=_cost_per_group("IF(of_dst.pci_group = {group}, weight, 0)"))
             ),
             improvable=improvable,
         )
         cells, draws = start, count()
         while totals["improvable"]:
-            moved = _after_moves(cells, pairs.select("src", "dst", "weight"), next(draws))
+            moved = _after_moves(cells, pairs, next(draws))
             cells, totals = scratch.keep_and_measure(moved, improvable=improvable)
         before, after = (
-            state.selectExpr("eci", f"pci_group AS {age}_group", f"costs[pci_group] AS {age}_cost")
+            state.selectExpr(
+                "node AS eci", f"pci_group AS {age}_group", f"costs[pci_group] AS {age}_cost"
+            )
             for state, age in ((start, "old"), (cells, "new"))
         )
         return materialize(before.join(after, "eci"))

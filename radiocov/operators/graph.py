@@ -1,8 +1,8 @@
 """Graph algorithms on DataFrames of edges.
 
-Each iteration is partial aggregates, and joins in which the hubs are salted or split, so a node may
-have any number of edges. Its result is written to the scratch folder, so losing an executor never
-repeats more than one iteration.
+Each iteration is partial aggregates, and joins in which the hubs are salted, so a node may have any
+number of edges. Its result is written to the scratch folder, so losing an executor never repeats
+more than one iteration.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,8 @@ from radiocov.functions.sql import literal, named
 from radiocov.partitioning import join_hot
 from radiocov.sources.scratch import materialize, temporary_scratch
 
+_EDGES_PER_SALT, _MAX_SALTS = 256, 1 << 16
+
 
 def both_ways(edges: DataFrame, *keep: str) -> DataFrame:
     """Each edge from ``src`` to ``dst``, and its reverse."""
@@ -18,6 +20,30 @@ def both_ways(edges: DataFrame, *keep: str) -> DataFrame:
     return edges.selectExpr(f"inline({pairs})", *keep)
 
 
+def _salts(degree: str) -> str:
+    return f"int(least(ceil({degree} / {_EDGES_PER_SALT}), {_MAX_SALTS}))"
+
+
+def with_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges between ``nodes``, with the nodes' rows as ``of_src`` and ``of_dst``.
+
+    A node's edges are also dealt out to salts, ``src_salt`` and ``dst_salt``, as many as its
+    ``degree`` calls for. So an iteration finds its hubs once, and joins to :func:`at_end` after.
+    """
+    for end, other in (("src", "dst"), ("dst", "src")):
+        rows = nodes.selectExpr(f"node AS {end}", f"struct(*) AS of_{end}")
+        counts = nodes.selectExpr(f"node AS {end}", "degree AS count")
+        salt = f"pmod(hash({other}), {_salts(f'of_{end}.degree')}) AS {end}_salt"
+        edges = join_hot(edges, rows, [end], spread_by=[other], counts=counts).selectExpr("*", salt)
+    return edges
+
+
+def at_end(nodes: DataFrame, end: str, *columns: str) -> DataFrame:
+    """Some columns of each ``node``, once for each salt that its ``degree`` gave it at that end."""
+    salts = f"explode(sequence(0, {_salts('degree')} - 1)) AS {end}_salt"
+    return nodes.selectExpr(f"node AS {end}", salts, *columns)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` at the end of an edge, the smallest node of its ``component``.
 
@@ -68,23 +94,22 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         nodes, totals = scratch.keep_and_measure(
             edges.selectExpr("stack(2, src, weight, 0L, dst, 0L, weight) AS (node, sent, got)")
             .groupBy("node")
-            .agg(*named(out_weight="sum(sent)", in_weight="sum(got)")),
+            .agg(*named(out_weight="sum(sent)", in_weight="sum(got)", degree="count(*)")),
             nodes="count(*)",
         )
+        share = f"{literal(damping)} * weight / of_src.out_weight AS share"
         shares = scratch.keep(
-            edges.join(nodes.withColumnRenamed("node", "src"), "src").selectExpr(
-                "src", "dst", f"{literal(damping)} * weight / out_weight AS share"
-            )
+            with_ends(edges, nodes).selectExpr("src", "src_salt", "dst", "of_dst.degree", share)
         )
         # A score is what arrives along edges plus an even part. Scores add up to 1, so the even
         # part is whatever the edges did not carry, and no other total has to be tracked.
         count = max(totals["nodes"], 1)
         even = 1 / count
-        arrived = nodes.selectExpr("node", "0D AS arrived")
+        arrived = nodes.selectExpr("node", "degree", "0D AS arrived")
         for _ in range(iterations):
             arrived, totals = scratch.keep_and_measure(
-                shares.join(arrived.withColumnRenamed("node", "src"), "src", "left")
-                .groupBy(*named(node="dst"))
+                shares.join(at_end(arrived, "src", "arrived"), ["src", "src_salt"], "left")
+                .groupBy(*named(node="dst"), "degree")
                 .agg(*named(arrived=f"sum(share * (coalesce(arrived, 0) + {literal(even)}))")),
                 carried="coalesce(sum(arrived), 0)",
             )

@@ -4,7 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 from radiocov.analysis.pci_plan import pci_replan
-from radiocov.operators.graph import connected_components, page_rank
+from radiocov.operators.graph import at_end, connected_components, page_rank, with_ends
 from radiocov.queries import interference, interference_sql
 from tests.builders import OWN, frame, inventory, listed_cell
 from tests.compare import assert_same_rows, database, rows
@@ -49,6 +49,21 @@ def test_page_rank_with_sources_sinks_and_a_cycle(spark):
     assert page_rank(frame(EDGES, []), 2).isEmpty()
 
 
+def test_a_hub_is_shared_among_salts_and_meets_each_edge_once(spark):
+    edges = frame(EDGES, [(0, leaf, 1) for leaf in range(1, 3001)])
+    nodes = spark.range(3001).selectExpr("id AS node", "IF(id = 0, 3000, 1) AS degree")
+    met = with_ends(edges, nodes).join(at_end(nodes, "src"), ["src", "src_salt"]).collect()
+    assert sorted(edge.dst for edge in met) == list(range(1, 3001))
+    assert max(Counter(edge.src_salt for edge in met).values()) < 400
+
+
+def test_page_rank_around_hubs_without_broadcasts(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    edges = [(0, leaf, leaf) for leaf in range(2, 900)] + [(leaf, 1, 1) for leaf in range(2, 700)]
+    edges += [(1, 0, 1)]
+    assert_same_rows(page_rank(frame(EDGES, edges), 3), sequential_page_rank(edges, 3))
+
+
 def test_interference_rank_of_the_stored_samples(spark, data_dir):
     edges = database(data_dir).sql(interference_sql.CLOSE_LINKS).fetchall()
     ranked = interference.interference_rank(spark, data_dir)
@@ -84,6 +99,13 @@ def test_replanning_a_clique_and_a_chain_that_all_start_in_one_group(spark):
     assert pci_replan(frame(RELATIONS, []), listed).isEmpty()
 
 
+def test_replanning_two_hubs_that_share_their_partners(spark):
+    links = [(hub, leaf, 1 + leaf % 3) for hub in (0, 1) for leaf in range(2, 700)] + [(0, 1, 900)]
+    channels = {eci: (OWN, 0) for eci in range(700)}
+    listed = inventory(*(listed_cell(eci, earfcn=f, pci=pci) for eci, (f, pci) in channels.items()))
+    assert_locally_optimal(rows(pci_replan(frame(RELATIONS, links), listed)), links, channels)
+
+
 def test_replanning_the_stored_network(spark, data_dir):
     connection = database(data_dir)
     links = connection.sql(interference_sql.CLOSE_LINKS).fetchall()
