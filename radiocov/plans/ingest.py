@@ -71,6 +71,8 @@ def unhandled(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
     An archive counts as repaired if it had damage, and now has another landing time or size.
     """
     described = archives.select("file_path", "nid", "landed_at")
+    if warehouse.is_new(catalog.ARCHIVES):
+        return described
     handled = warehouse.read_alongside(catalog.ARCHIVES, described)
     new = described.join(handled, "file_path", "left_anti")
     damaged = handled.where("is_damaged")

@@ -21,6 +21,8 @@ def read_chosen(files: DataFrame, chosen: DataFrame, paths: dict, content: str)
 
 def supersede(update: Update, table: Table, rows: DataFrame, files: DataFrame) -> DataFrame:
     """Write records of some files in place of their earlier ones, and return what was written."""
+    if update.is_new(table):
+        return update.write(table, rows)
     earlier = update.read_alongside(table, files)
     days = table.days_of(earlier.join(files, "file_path", "left_semi"))
     others = update.read(table, days).join(files, "file_path", "left_anti")

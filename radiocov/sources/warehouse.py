@@ -117,7 +117,11 @@ class Warehouse:
 
     def read_alongside(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that ``rows`` belong to."""
-        return self.read(table, table.days_of(rows) if self._home.exists(table.name) else ())
+        return self.read(table, () if self.is_new(table) else table.days_of(rows))
+
+    def is_new(self, table: Table) -> bool:
+        """Whether nothing was ever written to a table, so that no job need look into it."""
+        return not self._home.exists(table.name)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
