@@ -117,17 +117,19 @@ def _chained(records: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _merged_pages(pages: DataFrame, text_col: str) -> DataFrame:
     """For each group on an overflow page, the totals of the equal groups on all pages."""
+    text = F.col("doc")[text_col].cast("string")
     return (
         pages.where("kept")
-        .groupBy("key", fold_case(F.col("doc")[text_col]))
+        .withColumn("spelling", F.xxhash64(text))
+        .groupBy("key", fold_case(text))
         .agg(
             *named(
-                best="max(struct(keep_id, owner))",
+                best="max(struct(keep_id, ~spelling, owner))",
                 size="sum(group_size)",
                 places="collect_list(struct(owner, link))",
             )
         )
-        .selectExpr("key", "inline(places)", "struct(best.*, size) AS merged")
+        .selectExpr("key", "inline(places)", "struct(best.keep_id, best.owner, size) AS merged")
     )
 
 
@@ -211,9 +213,11 @@ def build_index(
     overflow = _literal_array(spark, spans, "array<bigint>").select(
         *named(key="col[0]", pages="col[1]", first_page="col[2]")
     )
-    page = F.col("first_page") + F.pmod(F.xxhash64(F.col("doc")[id_col]), F.col("pages"))
+    # Ids alone would leave repeated rows, or rows without an id, on a single page.
+    lot = F.xxhash64(F.col("doc")[id_col], F.spark_partition_id())
+    page = F.col("first_page") + F.pmod("lot", "pages")
     owned = (
-        records.withColumn("slot", _slot(depth))
+        records.withColumns({"slot": _slot(depth), "lot": lot})
         .join(F.broadcast(slots), "slot")
         .join(F.broadcast(overflow), "key", "left")
         .select("doc", "key", "bucket", F.coalesce(page, "bucket").cast("int").alias("owner"))

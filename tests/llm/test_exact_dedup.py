@@ -74,3 +74,18 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert mark_copies(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_copies_that_share_their_id_are_spread_over_pages(spark, tmp_path, doc_id):
+    def kept_of(partitions: int) -> list:
+        docs = spark.range(0, 4000, 1, partitions).selectExpr(
+            f"bigint({doc_id or 'NULL'}) AS doc_id", "IF(id < 2000, 'Same', 'sAME') AS text"
+        )
+        return build_index(docs, f"{tmp_path}/{partitions}").documents().where("kept").collect()
+
+    (kept,) = kept_of(16)
+    assert (kept.keep_id, kept.group_size) == (doc_id, 4000)
+    assert kept_of(1) == [kept]
+    pages = spark.read.parquet(f"{tmp_path}/16/buckets").groupBy("owner").count()
+    assert max(size for _, size in pages.collect()) < 2000
