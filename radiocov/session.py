@@ -15,6 +15,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # The JVM never compiles a larger method, and interprets it at a fraction of the speed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One ingestion generates more than the default 100 classes, so each batch would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "4096",
+    # No job adds jars. A class loader per session makes compiling slow, and shares no class.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
