@@ -7,14 +7,20 @@
    to the same place in the same document.
 4. Those passages are verified by the exact Jaccard similarity of their shingles.
 
-A signature's earliest window may belong to a text that shares only a phrase. Passages whose
-matches could all have gone astray like that are also grouped by a hash of their whole content,
-which makes the search complete for verbatim repeats.
+That settles most repeats. But a signature's earliest window may belong to a text that shares only a
+phrase, or to a more distant variant, so the search goes on for every passage that is still open:
+
+5. Passages are keyed by each combination of enough min-hashes. A key is contested if it has an open
+   passage, and an earlier document holds it too.
+6. Among the holders of those keys, hashes of whole passages settle the verbatim repeats, and hashes
+   of shingles rule out the passages that are too new to repeat anything.
+7. The rest are compared with all earlier holders of their keys, in tiles where these are many.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +33,11 @@ from radiocov.llm.arrays import (
     as_lists,
     as_structs,
     bounds_of,
+    from_blobs,
     hash_windows,
     mix,
     ranges,
+    rows_of,
     run_bounds,
     shingles,
     split_words,
@@ -45,6 +53,7 @@ from radiocov.llm.frames import (
     with_text,
     wrap,
 )
+from radiocov.llm.tiles import pack, sides, tiles
 from radiocov.partitioning import join_hot
 from radiocov.sources.scratch import Scratch, materialize, temporary_scratch
 
@@ -52,10 +61,16 @@ from radiocov.sources.scratch import Scratch, materialize, temporary_scratch
 _DRIFT = 4
 _TOKEN_BYTES = 4
 _UNNAMED = 1 << 62
+# Longer runs of passages are split, and more runs of one key are dealt out to several blocks.
+_RUN_PASSAGES, _BLOCK_RUNS = 128, 1024
+# A settled passage can still be the source of another. An open one also lacks a source of its own.
+_IGNORED, _SETTLED, _OPEN = range(3)
 
 _WINDOWS = "windows array<struct<signature: bigint, centre: int, back: int, starts: int>>"
-_VERDICT = """verified array<struct<first: int, last: int, source: bigint>>,
-    undecided array<struct<content: bigint, first: int>>"""
+_RUN = "key: bigint, first: int, last: int, state: tinyint"
+_VERIFIED = "verified array<struct<first: int, last: int, source: bigint>>"
+_VERDICT = f"{_VERIFIED}, held array<struct<{_RUN}>>"
+_SCREENED = f"{_VERIFIED}, held array<struct<{_RUN}, fewest: int, around: binary>>"
 _CUT = "rest string, removed_words bigint, repeats array<struct<start: bigint, end: bigint>>"
 
 
@@ -93,6 +108,15 @@ class PassageSearch:
         return tokens[np.repeat(is_long, np.diff(bounds))], bounds_of(np.diff(bounds) * is_long)
 
 
+def _signed_windows(tokens: np.ndarray, bounds: np.ndarray, width: int, seed: int) -> tuple:
+    """Each window's row, signature and centre, and where its first and last passage start."""
+    row, left, centre, right = compact_windows(tokens, bounds, width, seed)
+    signature = mix(tokens[bounds[row] + centre] + np.uint64(seed)).view(np.int64)
+    first = np.maximum(left, centre - width + 1)
+    last = np.minimum(centre, right - width + 1)
+    return row, signature, centre, first, last
+
+
 def _windows(search: PassageSearch, texts: pa.Array) -> list:
     """Each text's windows: passages at ``starts`` places, from ``back`` before the centre on.
 
@@ -101,10 +125,7 @@ def _windows(search: PassageSearch, texts: pa.Array) -> list:
     tokens, bounds = search.tokens(texts)
     found = []
     for seed in range(search.hashes):
-        row, left, centre, right = compact_windows(tokens, bounds, search.width, seed)
-        signature = mix(tokens[bounds[row] + centre] + np.uint64(seed)).view(np.int64)
-        first = np.maximum(left, centre - search.width + 1)
-        last = np.minimum(centre, right - search.width + 1)
+        row, signature, centre, first, last = _signed_windows(tokens, bounds, search.width, seed)
         runs = run_bounds(signature + row)
         head, tail = runs[:-1], runs[1:] - 1
         starts = last[tail] - first[head] + 1
@@ -117,30 +138,25 @@ def _windows(search: PassageSearch, texts: pa.Array) -> list:
 
 
 def _matches(texts: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    """The windows whose signature occurs earlier, or is ``tied``: repeated within a passage.
+    """The windows whose signature occurs in another document too.
 
-    A match has a ``source`` and a ``shift`` to the place there, unless a tie makes that unclear or
-    the earliest window is in the same document.
+    A match has a ``source`` and a ``shift`` to the place there, unless the earliest window is in
+    the same document.
     """
     windows = with_computed(texts, partial(_windows, search), _WINDOWS, "text")
     windows = windows.selectExpr("doc", "inline(windows)")
     signatures = windows.groupBy("signature").agg(
-        *named(count="count(*)", origin="min(struct(doc, centre))", tied="any(starts > back + 1)")
+        *named(count="count(*)", origin="min(struct(doc, centre))", latest="max(doc)")
     )
-    shared = scratch.keep(signatures.where("count > 1"))
-    is_clear = "origin.doc < doc AND NOT tied"
-    return (
-        join_hot(windows, shared, ["signature"], spread_by=["doc"], counts=shared)
-        .where("origin != struct(doc, centre) OR tied")
-        .select(
-            "doc",
-            *named(
-                source=f"IF({is_clear}, origin.doc, NULL)",
-                shift="origin.centre - centre",
-                first="centre - back",
-            ),
-            "starts",
-        )
+    shared = scratch.keep(signatures.where("origin.doc < latest").drop("latest"))
+    return join_hot(windows, shared, ["signature"], spread_by=["doc"], counts=shared).select(
+        "doc",
+        *named(
+            source="IF(origin.doc < doc, origin.doc, NULL)",
+            shift="origin.centre - centre",
+            first="centre - back",
+        ),
+        "starts",
     )
 
 
@@ -148,33 +164,35 @@ def _overlaps(matches: DataFrame, search: PassageSearch) -> DataFrame:
     """The interval join: the passages from ``first`` to ``last`` that enough matches cover.
 
     With a ``source``, they are those on which ``votes`` matches agree. Without, they are those with
-    so many matches that a later copy could not gather ``votes`` for this place. One hash function's
+    that many matches of any kind, so all that could repeat or be repeated. One hash function's
     windows do not overlap, so the depth of a sweep over their ends counts hash functions.
     """
-    doubts = search.hashes - search.votes + 1
-    tracks = f"stack(2, source, shift, {search.votes}, true, NULL, NULL, {doubts}, false)"
+    tracks = "stack(2, source, shift, true, NULL, NULL, false)"
     sweep = "PARTITION BY doc, source, shift ORDER BY position, step DESC"
     return (
         matches.repartition("doc")
-        .selectExpr("doc", "first", "starts", f"{tracks} AS (source, shift, needed, is_vote)")
+        .selectExpr("doc", "first", "starts", f"{tracks} AS (source, shift, is_vote)")
         .where("source IS NOT NULL OR NOT is_vote")
         .selectExpr("*", "stack(2, first, 1, first + starts, -1) AS (position, step)")
         .select("*", *named(depth=f"sum(step) OVER ({sweep} ROWS UNBOUNDED PRECEDING)"))
-        .where("depth = IF(step = 1, needed, needed - 1)")
+        .where(f"depth = {search.votes} - IF(step = 1, 0, 1)")
         .select("*", *named(last=f"lead(position) OVER ({sweep}) - 1"))
         .where("step = 1 AND last >= position")
         .selectExpr("doc", "source", "shift", "position AS first", "last")
     )
 
 
-def _padded_tokens(search: PassageSearch, texts: pa.Array) -> list:
-    """Each text's shingles with room on both sides, for passages that hang over its ends."""
-    tokens, bounds = search.tokens(texts)
-    margin, counts = search.width + _DRIFT, np.diff(bounds)
+def _padded(tokens: np.ndarray, bounds: np.ndarray, margin: int) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.diff(bounds)
     padded_bounds = bounds_of(counts + 2 * margin)
     padded = np.zeros(padded_bounds[-1], np.uint32)
     padded[ranges(padded_bounds[:-1] + margin, counts)] = tokens
-    return [as_blobs(padded, padded_bounds)]
+    return padded, padded_bounds
+
+
+def _padded_tokens(search: PassageSearch, texts: pa.Array) -> list:
+    """Each text's shingles with room on both sides, for passages that hang over its ends."""
+    return [as_blobs(*_padded(*search.tokens(texts), search.width + _DRIFT))]
 
 
 def _near_copies(own: np.ndarray, around: np.ndarray, search: PassageSearch) -> np.ndarray:
@@ -193,29 +211,66 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
 
 
+def _counts(flags: np.ndarray, width: int) -> np.ndarray:
+    """How many of each ``width`` consecutive values are true."""
+    totals = bounds_of(flags)
+    return totals[width:] - totals[:-width]
+
+
+def _by_row(row: np.ndarray, bounds: np.ndarray, **fields) -> pa.ListArray:
+    return as_lists(as_structs(**fields), row.searchsorted(np.arange(len(bounds))))
+
+
+def _keyed_runs(
+    search: PassageSearch, tokens: np.ndarray, bounds: np.ndarray, states: np.ndarray
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The rows and fields of the runs of passages that share a state and ``votes`` min-hashes."""
+    places, (low, high) = np.flatnonzero(states), _runs(states != _IGNORED).T
+    sizes, signatures = high - low + search.width - 1, []
+    stretches = tokens[ranges(low, sizes)], bounds_of(sizes)
+    for seed in range(search.hashes):
+        _, signature, _, first, last = _signed_windows(*stretches, search.width, seed)
+        signatures.append(np.repeat(signature, last - first + 1))
+
+    rows = bounds.searchsorted(places, "right") - 1
+    starts, states, found = places - bounds[rows], states[places], []
+    is_break = (np.diff(places, prepend=-1) > 1) | (np.diff(states, prepend=_IGNORED) != 0)
+    parts = np.cumsum(is_break | (starts % _RUN_PASSAGES == 0))
+    for keys in map(sum, combinations(signatures, search.votes)):
+        runs = run_bounds(keys + parts)
+        head, tail = runs[:-1], runs[1:] - 1
+        found.append((rows[head], keys[head], starts[head], starts[tail], states[head]))
+    found = np.hstack(found)
+    row, key, *ends, state = found[:, found[0].argsort(kind="stable")]
+    first, last = np.array(ends, np.int32)
+    return row, {"key": key, "first": first, "last": last, "state": state.astype(np.int8)}
+
+
 def _verify(search: PassageSearch, texts: pa.Array, candidates: pa.ListArray) -> tuple:
-    """Each text's verified runs of passages, and the content hashes of those still undecided."""
+    """Each text's verified runs of passages, and those that are ``held`` for the further search.
+
+    A passage that equals its source, surroundings included, is not held: the source stands for it.
+    """
     tokens, bounds = search.tokens(texts)
-    verified, contents, starts = [], [], []
-    for (start, stop), asked in zip(pairwise(bounds), candidates, strict=True):
-        own, runs = tokens[start:stop], []
-        is_doubtful, is_repeat = np.zeros((2, max(len(own) - search.width + 1, 0)), bool)
+    padded, padded_bounds = _padded(tokens, bounds, _DRIFT)
+    verified, states, reach = [], np.zeros(len(tokens), np.int8), search.width + 2 * _DRIFT
+    for start, ends, asked in zip(bounds[:-1], pairwise(padded_bounds), candidates, strict=True):
+        own, runs = padded[slice(*ends)], []
+        is_shared, is_repeat, is_copy = np.zeros((3, max(len(own) - reach + 1, 0)), bool)
         for first, last, source, around in (entry.values() for entry in asked.as_py()):
             if source is None:
-                is_doubtful[first : last + 1] = True
+                is_shared[first : last + 1] = True
             elif last < len(is_repeat):
-                passages = own[first : last + search.width].astype(np.uint32)
-                repeats = _near_copies(passages, np.frombuffer(around, np.uint32), search)
+                ours, theirs = own[first : last + reach], np.frombuffer(around, np.uint32)
+                repeats = _near_copies(ours[_DRIFT:-_DRIFT], theirs, search)
                 is_repeat[first : last + 1] |= repeats
+                is_copy[first : last + 1] |= _counts(ours != theirs, reach) == 0
                 runs += ((low, high - 1, source) for low, high in _runs(repeats) + first)
         verified.append(runs)
-        starts.append(np.flatnonzero(is_doubtful & ~is_repeat))
-        contents.append(starts[-1] + start)
-    undecided = as_structs(
-        content=hash_windows(tokens, search.width)[np.concatenate(contents)].view(np.int64),
-        first=np.concatenate(starts).astype(np.int32),
-    )
-    return verified, as_lists(undecided, bounds_of([len(places) for places in starts]))
+        held = np.flatnonzero(is_shared & ~is_copy)
+        states[start + held] = np.where(is_repeat[held], _SETTLED, _OPEN)
+    row, fields = _keyed_runs(search, tokens, bounds, states)
+    return verified, _by_row(row, bounds, **fields)
 
 
 def _verdicts(
@@ -242,30 +297,189 @@ def _verdicts(
     )
     asked = texts_of("doc").join(candidates, "doc")
     verdicts = with_computed(asked, partial(_verify, search), _VERDICT, "text", "candidates")
-    return verdicts.select("doc", "row", "verified", "undecided")
+    return verdicts.select("doc", "row", "verified", "held")
+
+
+def _contested(verdicts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The held runs that are open and have an earlier rival of their key, or are such a rival."""
+    runs = verdicts.selectExpr("doc", "row", "inline(held)")
+    keys = runs.groupBy("key").agg(
+        *named(count="count(*)", earliest="min(doc)", latest=f"max(IF(state = {_OPEN}, doc, NULL))")
+    )
+    keys = scratch.keep(keys.where("earliest < latest"))
+    rivals = join_hot(runs, keys, ["key"], spread_by=["row", "first"], counts=keys)
+    return rivals.where("doc <= latest").select(runs.columns)
+
+
+def _states(held: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
+    """The state of the passage that starts at each token."""
+    first, last, state = (values.to_numpy() for values in held.flatten().flatten())
+    origins = np.repeat(bounds[:-1], held.value_lengths().to_numpy())
+    states, sizes = np.zeros(bounds[-1], np.int8), last - first + 1
+    states[ranges(origins + first, sizes)] = np.repeat(state, sizes)
+    return states
+
+
+def _marks(search: PassageSearch, texts: pa.Array, held: pa.ListArray) -> list:
+    """The distinct hashes of each text's held passages, and of the shingles in them."""
+    tokens, bounds = search.tokens(texts)
+    is_held = _states(held, bounds) != _IGNORED
+    is_covered = _counts(np.pad(is_held, (search.width - 1, 0)), search.width) > 0
+    places, rows = np.flatnonzero(is_held), rows_of(bounds)
+    marks = np.concatenate((hash_windows(tokens, search.width)[places], tokens[is_covered]))
+    marks, rows = marks.view(np.int64), np.concatenate((rows[places], rows[is_covered]))
+    order = np.lexsort((marks, rows))
+    distinct = order[run_bounds((marks + rows)[order])[:-1]]
+    return [_by_row(rows[distinct], bounds, mark=marks[distinct])]
+
+
+def _screen(
+    search: PassageSearch, texts: pa.Array, held: pa.ListArray, known: pa.ListArray
+) -> tuple:
+    """Each text's verbatim repeats, and its held runs with their shingles.
+
+    ``known`` has the sorted marks that earlier documents have too. A passage stays open only if its
+    first and last shingle and enough of the others are among them.
+    """
+    (tokens, bounds), width = search.tokens(texts), search.width
+    states, contents = _states(held, bounds), hash_windows(tokens, width).view(np.int64)
+    verified, is_known = [[] for _ in range(len(texts))], np.zeros(len(tokens), bool)
+    for row in np.flatnonzero(known.is_valid()):
+        marks, sources = (values.to_numpy() for values in known[row].values.flatten())
+        own = slice(bounds[row], bounds[row + 1])
+        signed, starts = tokens[own].view(np.int64), np.flatnonzero(states[own] == _OPEN)
+        is_known[own] = marks[marks[:-1].searchsorted(signed)] == signed
+        found = marks[:-1].searchsorted(contents[own][starts])
+        is_verbatim = marks[found] == contents[own][starts]
+        starts, sources = starts[is_verbatim], sources[found[is_verbatim]]
+        states[own][starts] = _SETTLED
+        runs = np.union1d(run_bounds(starts - np.arange(len(starts))), run_bounds(sources))
+        verified[row] += zip(starts[runs[:-1]], starts[runs[1:] - 1], sources[runs[:-1]])
+
+    places, sizes = np.flatnonzero(states == _OPEN), distinct_in_windows(tokens, width)
+    is_possible = _counts(is_known, width)[places] / sizes[places] >= search.threshold
+    states[places[~(is_possible & is_known[places] & is_known[places + width - 1])]] = _SETTLED
+
+    row, fields = _keyed_runs(search, tokens, bounds, states)
+    first, count = fields["first"], fields["last"] - fields["first"] + 1
+    fewest = np.minimum.reduceat(sizes[ranges(bounds[row] + first, count)], bounds_of(count)[:-1])
+    padded, padded_bounds = _padded(tokens, bounds, _DRIFT)
+    reach = count + width - 1 + 2 * _DRIFT
+    around = as_blobs(padded[ranges(padded_bounds[row] + first, reach)], bounds_of(reach))
+    return verified, _by_row(row, bounds, **fields, fewest=fewest.astype(np.int32), around=around)
+
+
+def _screened(
+    texts: DataFrame, runs: DataFrame, search: PassageSearch, scratch: Scratch
+) -> DataFrame:
+    """Tell the holders of some runs which of their marks occur earlier, and screen them by that."""
+    held = runs.groupBy("row").agg(*named(held="collect_set(struct(first, last, state))"))
+    holders = scratch.keep(join_stored(texts, scratch.keep(held), ["row"], spread_by=["row"]))
+    marks = with_computed(
+        holders, partial(_marks, search), "marks array<struct<mark: bigint>>", "text", "held"
+    ).selectExpr("doc", "row", "inline(marks)")
+    origins = marks.groupBy("mark").agg(*named(count="count(*)", source="min(doc)"))
+    origins = scratch.keep(origins.where("count > 1"))
+    known = (
+        join_hot(marks, origins, ["mark"], spread_by=["row"], counts=origins)
+        .where("source < doc")
+        .groupBy("row")
+        .agg(*named(known="sort_array(collect_set(struct(mark, source)))"))
+    )
+    told = holders.join(known, "row", "left")
+    screened = with_computed(told, partial(_screen, search), _SCREENED, "text", "held", "known")
+    return screened.select("doc", "row", "verified", "held")
+
+
+def _shingle_sets(tokens: np.ndarray, width: int) -> np.ndarray:
+    """A row for each passage of a run, with a 1 where each of its shingles first occurs in it."""
+    places = np.arange(len(tokens))
+    previous = np.where(np.tril(tokens[:, None] == tokens, -1), places, -1).max(axis=1)
+    starts = places[: len(tokens) - width + 1, None]
+    return ((previous < starts) & (starts <= places) & (places < starts + width)).astype(float)
+
+
+def _repeats_any(
+    own: np.ndarray, sets: np.ndarray, around: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    """Which passages of ``own`` repeat one of those in ``around``, at whatever shift."""
+    is_equal = own[:, None] == around
+    their_sets = _shingle_sets(around[_DRIFT:-_DRIFT], search.width)
+    common = sets @ is_equal[:, _DRIFT:-_DRIFT] @ their_sets.T
+    unions = sets.sum(axis=1)[:, None] + their_sets.sum(axis=1) - common
+    is_there = np.lib.stride_tricks.sliding_window_view(is_equal, 2 * _DRIFT + 1, 1).any(axis=2)
+    end = search.width - 1
+    has_ends = is_there[: len(sets), : len(their_sets)] & is_there[end:, end:]
+    return ((common / unions >= search.threshold) & has_ends).any(axis=1)
+
+
+def _earliest_sources(
+    askers: pa.StructArray, holders: pa.StructArray, search: PassageSearch
+) -> Iterator[tuple]:
+    """The row and start of each open passage of a block, with its first source in another."""
+    row, doc, first, state = (askers.field(n).to_numpy() for n in ("row", "doc", "first", "state"))
+    holders = holders.sort(by="doc")
+    sources, fewest = holders.field("doc").to_numpy(), holders.field("fewest").to_numpy()
+    earlier = sources.searchsorted(doc)
+    asking = np.flatnonzero((state == _OPEN) & (earlier > 0))
+    if not len(asking):
+        return
+    ours, our_bounds = from_blobs(askers.field("around").take(asking), np.uint32)
+    theirs, their_bounds = from_blobs(holders.field("around"), np.uint32)
+    wanted, numbers = np.unique(ours, return_inverse=True)
+    found = wanted[:-1].searchsorted(theirs)
+    is_wanted = wanted[found] == theirs
+    holds = np.zeros((len(wanted), len(holders)), bool)
+    holds[found[is_wanted], rows_of(their_bounds)[is_wanted]] = True
+
+    for asker, (start, stop) in zip(asking, pairwise(our_bounds), strict=True):
+        inner = slice(start + _DRIFT, stop - _DRIFT)
+        sets = _shingle_sets(ours[inner], search.width)
+        hits = holds[numbers[inner], : earlier[asker]]
+        # What a whole run has of a passage bounds the similarity to each passage in that run.
+        common = sets @ hits
+        unions = sets.sum(axis=1)[:, None] + np.maximum(fewest[: earlier[asker]] - common, 0)
+        is_possible = (common / unions >= search.threshold) & hits[: len(sets)] & hits[-len(sets) :]
+        for holder in np.flatnonzero(is_possible.any(axis=0)):
+            if is_possible[:, holder].any():
+                around = theirs[their_bounds[holder] : their_bounds[holder + 1]]
+                repeats = is_possible[:, holder] & _repeats_any(ours[inner], sets, around, search)
+                for place in first[asker] + np.flatnonzero(repeats):
+                    yield row[asker], place, sources[holder]
+                is_possible[repeats] = False
+                if not is_possible.any():
+                    break
+
+
+def _near_repeats(runs: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
+    """The open passages that repeat an earlier one of their key, each with its first source."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members, others in (tile for batch in batches for tile in sides(batch)):
+            pairs = [(members, members)] if others is None else [(members, others), (others, members)]
+            if found := [entry for pair in pairs for entry in _earliest_sources(*pair, search)]:
+                yield pa.record_batch(list(np.array(found, np.int64).T), ["row", "first", "source"])
+
+    members = scratch.keep(runs.select("*", *named(lot="xxhash64(row, first)")))
+    blocks = pack(members, scratch, ["key"], "lot", f"1 / {_BLOCK_RUNS}", f"state = {_SETTLED}")
+    return (
+        tiles(scratch.keep(blocks), ["key"])
+        .mapInArrow(compare, "row bigint, first bigint, source bigint")
+        .groupBy("row", "first")
+        .agg(*named(source="min(source)"))
+        .selectExpr("row", "int(first) AS first", "int(first) AS last", "source")
+    )
 
 
 def _repeated_passages(texts: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
     """For each ``row`` with repeats, the ``runs`` of their first words and their ``sources``."""
     overlaps = scratch.keep(_overlaps(_matches(texts, search, scratch), search))
     verdicts = scratch.keep(_verdicts(texts, overlaps, search, scratch))
-
-    undecided = verdicts.selectExpr("doc", "row", "inline(undecided)")
-    contents = undecided.groupBy("content").agg(*named(count="count(*)", source="min(doc)"))
-    contents = scratch.keep(contents.where("count > 1"))
-    place = ["row", "first"]
-    verbatim = join_hot(undecided, contents, ["content"], spread_by=place, counts=contents)
-    joined_up = """arrays_zip(filter(starts, (start, i) -> NOT get(starts, i - 1) <=> start - 1),
-                              filter(starts, (start, i) -> NOT get(starts, i + 1) <=> start + 1))"""
-    verbatim = (
-        verbatim.where("source < doc")
-        .groupBy("row", "source")
-        .agg(*named(starts="sort_array(collect_set(first))"))
-        .selectExpr("row", f"inline({joined_up})", "source")
-    )
+    screened = scratch.keep(_screened(texts, _contested(verdicts, scratch), search, scratch))
     return (
         verdicts.selectExpr("row", "inline(verified)")
-        .union(verbatim)
+        .union(screened.selectExpr("row", "inline(verified)"))
+        .union(_near_repeats(_contested(screened, scratch), search, scratch))
         .groupBy("row")
         .agg(
             *named(
@@ -308,8 +522,8 @@ def drop_repeated_passages(
 
     Every row stays, and gets ``removed_words``, the ``repeats`` as spans of code points in the old
     text, and the ``source_ids`` of documents that had them first. Words lie between ASCII white
-    space and are compared with A to Z in lower case. All verbatim repeats are found, and near ones
-    with a probability that grows with their length and similarity.
+    space and are compared with A to Z in lower case. All verbatim repeats are found, and every near
+    one that shares ``votes`` min-hashes with a passage it repeats, whatever other texts have them.
 
     Null, empty and short texts stay as they are, as does what a text repeats only of itself. Rows
     that share an id are not compared with each other, and rows with a null id come after all

@@ -1,9 +1,14 @@
 """Repeated passages, against a dictionary of all passages."""
 
 import random
+from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from radiocov.llm import passages
+from radiocov.llm.arrays import mix
 from radiocov.llm.passages import PassageSearch, drop_repeated_passages
 from radiocov.llm.queries import repeated_passages
 from radiocov.llm.tables import read_corpus_table
@@ -12,6 +17,7 @@ from tests.llm.corpus import (
     LONG_TEXT,
     assert_passed_through,
     documents,
+    edited,
     odd_documents,
     prose,
     shingle_set,
@@ -96,6 +102,63 @@ def test_verbatim_repeats_are_all_found_where_every_signature_is_common(spark):
     _assert_complete_and_sound(corpus, result)
 
 
+def _variant_families() -> list[tuple]:
+    """Made-up chains of edited copies, some after a text of their phrases or with a refrain."""
+    chance, texts = random.Random(6), []
+    for number in range(12):
+        family = [prose(chance, 20) * 3 if number % 4 == 3 else prose(chance, 60)]
+        if number % 2:
+            phrases = (family[0][at : at + 5] + prose(chance, 45) for at in range(56))
+            texts.append([word for phrase in phrases for word in phrase])
+        for _ in range(20):
+            variant = edited(chance, chance.choice(family[-3:]), chance.randint(0, 2))
+            if chance.random() < 0.3:
+                variant.insert(chance.randrange(60), "inserted")
+            family.append(variant)
+        texts += [prose(chance, chance.randint(0, 9)) + variant for variant in family]
+    return list(enumerate(map(" ".join, texts)))
+
+
+def _repeated_words(corpus: list[tuple], votes: int) -> set[tuple]:
+    """The words of all passages that are near an earlier one with ``votes`` equal min-hashes."""
+    search, earlier, repeated = PassageSearch(), defaultdict(list), set()
+    for doc_id, text in corpus:
+        tokens, _ = search.tokens(pa.array([text]))
+        hashes = np.array([mix(tokens + np.uint64(seed)) for seed in range(search.hashes)])
+        tokens = tokens.tolist()
+        for start in range(len(tokens) - 45):
+            own, least = set(tokens[start : start + 46]), hashes[:, start : start + 46].min(axis=1)
+            if any(
+                source < doc_id
+                and tokens[start + 45] in ends
+                and len(own & theirs) / len(own | theirs) >= 0.8
+                and (least == their_least).sum() >= votes
+                for source, theirs, their_least, ends in earlier[tokens[start]]
+            ):
+                repeated.update((doc_id, word) for word in range(start, start + 50))
+            for token in set(tokens[max(start - 4, 0) : start + 5]):
+                earlier[token].append((doc_id, own, least, tokens[start + 41 : start + 50]))
+    return repeated
+
+
+def _removed_words(spark, corpus: list[tuple]) -> set[tuple]:
+    texts = dict(corpus)
+    return {
+        (row.doc_id, word)
+        for row in drop_repeated_passages(documents(spark, corpus)).collect()
+        for span in row.repeats
+        for word in range(*(len(words_of(texts[row.doc_id][:edge])) for edge in span))
+    }
+
+
+def test_variants_are_found_whichever_text_had_their_phrases_first(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_BLOCK_RUNS", 4)
+    corpus = _variant_families()
+    removed = _removed_words(spark, corpus)
+    assert not _repeated_words(corpus, votes=2) - removed
+    assert not removed - _repeated_words(corpus, votes=0)
+
+
 def test_the_documents_table(spark, data_dir):
     corpus = rows(read_corpus_table(spark, data_dir, "documents"), "doc_id", "text")
     result = {row.doc_id: row for row in repeated_passages(spark, data_dir).collect()}
