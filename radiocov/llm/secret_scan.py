@@ -36,6 +36,8 @@ _SENSITIVE_WORDS = {
     **dict.fromkeys(("token", "credential", "credentials", "authorization", "bearer"), 0.9),
     **dict.fromkeys(("pass", "auth", "key", "cookie"), 0.7),
 }
+# Under a name this sensitive, a value this long is a secret whatever its characters are.
+_STRONG, _LONG_ENOUGH = 0.9, 8
 # Last words of names that describe a secret without holding it.
 _DESCRIBING_WORDS = frozenset(
     "count dir endpoint env field file header id label length name path prompt type url".split()
@@ -185,7 +187,9 @@ def _sensitivity(name: str) -> float:
     words = [word.lower() for word in _NAME_WORD.findall(name)]
     if not words or words[-1] in _DESCRIBING_WORDS or "public" in words:
         return 0.0
-    return max(_SENSITIVE_WORDS.get(word, 0.0) for word in words)
+    # Alone, "pass" is an everyday word. At the end of a longer name it is short for a password.
+    least = _STRONG if len(words) > 1 and words[-1] == "pass" else 0.0
+    return max(least, *(_SENSITIVE_WORDS.get(word, 0.0) for word in words))
 
 
 def _plausibility(value: _Value) -> float:
@@ -203,8 +207,9 @@ def _plausibility(value: _Value) -> float:
 def _assigned_secrets(text: str, min_score: float) -> Iterator[Secret]:
     reported = set()
     for name, value in _Lexer(text).assignments():
-        sensitivity = _sensitivity(name)
-        score = sensitivity and sensitivity * _plausibility(value)
+        score = _sensitivity(name)
+        if score and (score < _STRONG or value.length < _LONG_ENOUGH):
+            score *= _plausibility(value)
         pending = [value] if score >= min_score else []
         while pending:
             value = pending.pop()
@@ -235,8 +240,9 @@ def scan_secrets(docs: DataFrame, *, min_score: float = 0.5, text_col: str = "te
     """Add ``secrets``, the spans of credentials in each whole text, without a shuffle.
 
     Spans count code points from 0 and exclude their end. Those of different kinds may overlap. A
-    ``literal`` is reported if its ``score``, the sensitivity of the name times the plausibility of
-    the value, reaches ``min_score`` and no pattern has found the very same span. Null and empty
+    ``literal`` is reported if its ``score`` reaches ``min_score`` and no pattern has found the very
+    same span. The score is the sensitivity of the name. For weak names such as ``key``, and for
+    values under eight characters, it is multiplied by the plausibility of the value. Null and empty
     texts have no secrets. Every row stays, repeated ones too.
     """
 

@@ -50,6 +50,13 @@ def test_the_patterns(text, expected):
         ('url = "db://me:MadeUp42@host.example"', ["MadeUp42"]),
         ('dsn = "Server=here;Pwd=Made#Up42;"', ["Made#Up42"]),
         ('connect(user="me", pwd="Made#Up42")', ["Made#Up42"]),
+        ('x = "madeuphorsebatterystaple"; password = x', ["madeuphorsebatterystaple"]),
+        ('x = "MadeUpLetters"; access_token = x', ["MadeUpLetters"]),
+        ('passphrase = "made up of plain words"', ["made up of plain words"]),
+        ('a = "made"; pwd = a + "-up-"', ["made", "-up-"]),
+        ('DB_PASS = "madeup2abc"', ["madeup2abc"]),
+        ('sort_key = "surnames"; pass_mode = "forwards"', []),
+        ('x = "changeme"; password = x', []),
         ('a = "Made#Up42"\ncolour = a', []),
         ('a = "Made#Up42"\na = read()\npwd = a', []),
         ('if pwd == "Made#Up42": pass', []),
