@@ -6,9 +6,10 @@ blocks. Tables that permute different blocks to the front therefore bring every
 in at least one bucket (Manku et al., 2007).
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,16 @@ from pyspark.sql import functions as F
 
 from radiocov.functions.sql import named
 from radiocov.llm.arrays import as_lists, mix, rows_of, run_bounds, shingles, split_words, tally
-from radiocov.llm.frames import column, string_column, with_computed
+from radiocov.llm.frames import column, id_column, string_column, with_computed
 from radiocov.llm.tiles import pack, sides, tiles
-from radiocov.sources.scratch import materialize, temporary_scratch
+from radiocov.sources.scratch import Scratch, materialize, temporary_scratch
 
 BITS = 64
 _TERM_BITS = 52
+_LAST_ID = (1 << 63) - 1
 _BLOCK_MEMBERS = 512
+# Where pairs are only counted, a tile's result is small however many of them are close.
+_COUNTED_BLOCK_MEMBERS = 2048
 _VOTES_OF_BYTE = 2.0 * (np.arange(256)[:, None] >> np.arange(8) & 1) - 1
 
 _Blocks = tuple[tuple[int, int], ...]
@@ -79,6 +83,19 @@ def likeness(first: Column, second: Column) -> Column:
     return 1 - F.bit_count(first.bitwiseXOR(second)) / BITS
 
 
+def radius_for(similarity: float, recall: float) -> int:
+    """The least radius that holds the share ``recall`` of the pairs of a Jaccard ``similarity``.
+
+    A bit differs with a probability of the angle between the texts over pi. The angle is that of
+    equally long texts without repeated shingles.
+    """
+    if not (0 <= similarity <= 1 and 0 < recall < 1):
+        raise ValueError("the similarity must be from 0 to 1, and the recall between them")
+    flip = math.acos(2 * similarity / (1 + similarity)) / math.pi
+    shares = (math.comb(BITS, n) * flip**n * (1 - flip) ** (BITS - n) for n in range(BITS))
+    return sum(share < recall for share in accumulate(shares))
+
+
 def _prefix(fingerprint: Column, leading: _Blocks) -> Column:
     """The front of a fingerprint whose ``leading`` blocks have been permuted there."""
 
@@ -90,18 +107,54 @@ def _prefix(fingerprint: Column, leading: _Blocks) -> Column:
     return reduce(append, leading, F.lit(0).cast("bigint"))
 
 
-def _compare(batch: pa.RecordBatch, masks: np.ndarray, radius: int) -> Iterator[np.ndarray]:
-    """The close pairs of each tile, in both orders, unless an earlier table has them too."""
+def _tables(radius: int, blocks: int) -> tuple[list[_Blocks], np.ndarray]:
+    """The leading blocks of each table, and the mask of their bits."""
+    if not 0 <= radius < blocks <= BITS:
+        raise ValueError("there must be more blocks than bits in the radius, and at most 64")
+    spans = pairwise(BITS * block // blocks for block in range(blocks + 1))
+    tables = list(combinations(spans, blocks - radius))
+    masks = [sum((1 << stop) - (1 << start) for start, stop in table) for table in tables]
+    return tables, np.array(masks, np.uint64)
+
+
+def _bucket_tiles(
+    distinct: DataFrame, tables: list[_Blocks], block_members: int, scratch: Scratch
+) -> DataFrame:
+    prefixes = F.array(*(_prefix(F.col("fingerprint"), table) for table in tables))
+    entries = distinct.select("*", F.posexplode(prefixes).alias("table_no", "prefix"))
+    entries = entries.selectExpr("*", "table_no AS bucket_table")
+    bucket = ["prefix", "bucket_table"]
+    packed = pack(entries, scratch, bucket, "fingerprint", f"1 / {block_members}")
+    return tiles(scratch.keep(packed), bucket)
+
+
+def _close_pairs(
+    members: pa.StructArray, others: pa.StructArray, masks: np.ndarray, radius: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the close pairs of two blocks, unless an earlier table has them too."""
+    left, right = (side.field("fingerprint").to_numpy() for side in (members, others))
+    differences = (left[:, None] ^ right).view(np.uint64).ravel()
+    close = np.flatnonzero(np.bitwise_count(differences) <= radius)
+    for mask in (*masks[: members.field("table_no")[0].as_py()], ~np.uint64(0)):
+        close = close[(differences[close] & mask) != 0]
+    return np.divmod(close, len(right))
+
+
+def _compare(
+    batch: pa.RecordBatch, masks: np.ndarray, radius: int, field: str
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each side of a tile: its fingerprints, and each pair's position and other ``field``."""
+
+    def side(own: pa.StructArray, other: pa.StructArray, here: np.ndarray, there: np.ndarray):
+        return own.field("fingerprint").to_numpy(), here, other.field(field).to_numpy()[there]
+
     for members, others in sides(batch):
-        left = members.field("fingerprint").to_numpy().view(np.uint64)
-        right = left if others is None else others.field("fingerprint").to_numpy().view(np.uint64)
-        differences = left[:, None] ^ right
-        rows, columns = np.nonzero((np.bitwise_count(differences) <= radius) & (differences != 0))
+        partners = members if others is None else others
+        rows, columns = _close_pairs(members, partners, masks, radius)
         if len(rows):
-            earlier = masks[: members.field("table_no")[0].as_py(), None]
-            is_new = (differences[rows, columns] & earlier).all(axis=0)
-            pairs = np.array((left[rows[is_new]], right[columns[is_new]])).view(np.int64)
-            yield pairs if others is None else np.hstack((pairs, pairs[::-1]))
+            yield side(members, partners, rows, columns)
+            if others is not None:
+                yield side(others, members, columns, rows)
 
 
 def _neighbour_lists(found: list[np.ndarray]) -> pa.RecordBatch:
@@ -122,19 +175,14 @@ def near_fingerprints(
     blocks: more blocks make more tables with smaller buckets, which pays for larger corpora.
     Repeats count once. Nulls and fingerprints without neighbours give no row.
     """
-    if not 0 <= radius < blocks <= BITS:
-        raise ValueError("there must be more blocks than bits in the radius, and at most 64")
-    spans = pairwise(BITS * block // blocks for block in range(blocks + 1))
-    tables = list(combinations(spans, blocks - radius))
-    masks = np.array(
-        [sum((1 << stop) - (1 << start) for start, stop in table) for table in tables], np.uint64
-    )
+    tables, masks = _tables(radius, blocks)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
-        for pairs in (pairs for batch in batches for pairs in _compare(batch, masks, radius)):
-            found.append(pairs)
-            size += pairs.shape[1] + 1
+        compared = (s for batch in batches for s in _compare(batch, masks, radius, "fingerprint"))
+        for owners, positions, neighbours in compared:
+            found.append(np.array((owners[positions], neighbours)))
+            size += len(neighbours) + 1
             if size >= _BLOCK_MEMBERS**2:
                 yield _neighbour_lists(found)
                 found, size = [], 0
@@ -142,18 +190,56 @@ def near_fingerprints(
             yield _neighbour_lists(found)
 
     fingerprints = rows.select(column(fingerprint_col).cast("bigint").alias("fingerprint"))
-    prefixes = F.array(*(_prefix(F.col("fingerprint"), table) for table in tables))
     with temporary_scratch(rows.sparkSession) as scratch:
-        entries = (
-            scratch.keep(fingerprints.dropna().distinct())
-            .select("fingerprint", F.posexplode(prefixes).alias("table_no", "prefix"))
-            .selectExpr("fingerprint", "table_no", "prefix", "table_no AS bucket_table")
-        )
-        bucket = ["prefix", "bucket_table"]
-        packed = pack(entries, scratch, bucket, "fingerprint", f"1 / {_BLOCK_MEMBERS}")
+        distinct = scratch.keep(fingerprints.dropna().distinct())
         return materialize(
-            tiles(scratch.keep(packed), bucket)
+            _bucket_tiles(distinct, tables, _BLOCK_MEMBERS, scratch)
             .mapInArrow(search, "fingerprint bigint, neighbours array<bigint>")
             .groupBy("fingerprint")
             .agg(*named(neighbours="sort_array(flatten(collect_list(neighbours)))"))
         )
+
+
+def fingerprint_groups(
+    rows: DataFrame,
+    *,
+    similarity: float = 0.9,
+    recall: float = 0.9,
+    id_col: str = "doc_id",
+    fingerprint_col: str = "fingerprint",
+) -> DataFrame:
+    """Each distinct ``fingerprint`` with the numbers of its copies and near copies.
+
+    ``n_same`` counts its rows, and ``n_near`` the other fingerprints within the radius for the
+    ``similarity`` and ``recall``. ``representative_id`` is the smallest id among the rows of them
+    all. The search is exact for that radius. Null fingerprints give no row, and rows with null ids
+    count but represent nothing.
+    """
+    radius = radius_for(similarity, recall)
+    tables, masks = _tables(radius, radius + 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for owners, positions, ids in _compare(batch, masks, radius, "id"):
+                counts = np.bincount(positions, minlength=len(owners))
+                lowest, found = np.full(len(owners), _LAST_ID), counts > 0
+                np.minimum.at(lowest, positions, ids)
+                columns = [owners[found], lowest[found], counts[found]]
+                yield pa.record_batch(columns, ["fingerprint", "id", "n_near"])
+
+    fingerprint = column(fingerprint_col).cast("bigint").alias("fingerprint")
+    prints = rows.select(fingerprint, id_column(id_col).alias("id")).dropna(subset="fingerprint")
+    with temporary_scratch(rows.sparkSession) as scratch:
+        same = prints.groupBy("fingerprint").agg(*named(id="min(id)", n_same="count(*)"))
+        same = scratch.keep(same)
+        distinct = same.select("fingerprint", *named(id=f"coalesce(id, {_LAST_ID})"))
+        near = (
+            _bucket_tiles(distinct, tables, _COUNTED_BLOCK_MEMBERS, scratch)
+            .mapInArrow(count, "fingerprint bigint, id bigint, n_near bigint")
+            .select("fingerprint", "n_near", *named(id=f"nullif(id, {_LAST_ID})"))
+        )
+        totals = named(
+            n_near="coalesce(sum(n_near), 0)", n_same="sum(n_same)", representative_id="min(id)"
+        )
+        both = same.unionByName(near, allowMissingColumns=True)
+        return materialize(both.groupBy("fingerprint").agg(*totals))

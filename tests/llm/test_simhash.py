@@ -6,7 +6,12 @@ import pyarrow as pa
 import pytest
 
 from radiocov.llm import simhash
-from radiocov.llm.simhash import near_fingerprints, weighted_terms, with_fingerprint
+from radiocov.llm.simhash import (
+    fingerprint_groups,
+    near_fingerprints,
+    weighted_terms,
+    with_fingerprint,
+)
 from tests.compare import rows
 from tests.llm.corpus import assert_passed_through, documents, edited, odd_documents, prose
 
@@ -48,6 +53,24 @@ def test_all_neighbours_are_found_once_even_in_crowded_buckets(spark, monkeypatc
     assert rows(found) == [entry for entry in expected if entry[1]]
 
 
+def test_groups_count_all_equal_and_near_fingerprints_and_name_the_first(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "_COUNTED_BLOCK_MEMBERS", 16)
+    chance, values = random.Random(2), []
+    for size in (200, 5, *[1] * 30):
+        centre = chance.getrandbits(64)
+        for _ in range(size):
+            flips = sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 11)))
+            values.append((centre ^ flips) - (1 << 63))
+    table = [(at if at % 7 else None, value) for at, value in enumerate(values)]
+    expected = []
+    for value in set(values):
+        near = {other for other in values if _distance(value, other) <= 10}
+        ids = [at for at, other in table if other in near and at is not None]
+        expected.append((value, len(near) - 1, values.count(value), min(ids, default=None)))
+    prints = spark.createDataFrame([(-1, None), *table], "doc_id bigint, fingerprint bigint")
+    assert rows(fingerprint_groups(prints)) == rows(expected)
+
+
 def test_odd_rows(spark):
     result = with_fingerprint(odd_documents(spark, "fingerprint")).collect()
     assert_passed_through(result)
