@@ -6,6 +6,7 @@ count for more than both apart, which no sum of weights can express.
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -19,8 +20,11 @@ from pyspark.sql import functions as F
 from radiocov.functions.sql import literal, named
 from radiocov.llm.arrays import (
     WHITESPACE,
+    as_blobs,
     as_lists,
     as_structs,
+    bounds_of,
+    from_blobs,
     hash_spans,
     mix,
     rows_of,
@@ -28,8 +32,9 @@ from radiocov.llm.arrays import (
     tally,
 )
 from radiocov.llm.frames import string_column, with_computed
+from radiocov.llm.tiles import pack, sides, tiles
 from radiocov.llm.training import labelled_sample, minimise
-from radiocov.sources.scratch import temporary_scratch
+from radiocov.sources.scratch import Scratch, temporary_scratch
 
 _SEPARATORS = WHITESPACE + string.punctuation.encode()
 _STEM_BYTES = (5, 7)
@@ -41,11 +46,14 @@ _PRIOR_LOG_ODDS = -3.0
 # The likelihood-ratio statistic that chance exceeds for one term in a hundred.
 _MIN_EVIDENCE = 6.63
 # In a large sample even a slight lift is significant, such as that of any word of long texts.
+# So the fit starts without such terms, and takes them in if they explain its errors.
 _IS_TELLING = f"evidence >= {_MIN_EVIDENCE} AND abs(lift) >= 0.5"
 # The standard score that chance exceeds for one pair of terms in some hundred millions.
 _MIN_PAIR_SCORE = 6.0
+# Texts whose errors add up to less cannot give that score, even if they all err the same way.
+_MIN_ERROR = _MIN_PAIR_SCORE**2 / 2
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 4.0, 10.0
-_ROWS_AT_ONCE = 1024
+_ROWS_AT_ONCE, _BLOCK_TERMS = 1024, 512
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +124,7 @@ class ToxicityModel:
 
 
 def _term_statistics(sample: DataFrame, examples: int, toxic: int) -> DataFrame:
-    """Each term's number of ``texts``, its ``lift`` in log-odds, and the ``evidence`` for that."""
+    """Each term's ``texts`` and their ``ids``, its ``lift`` in log-odds, and the ``evidence``."""
 
     def distinct_terms(texts: pa.Array) -> list:
         rows, terms, _ = tally(*_hashed_terms(texts), _TERM_BITS)
@@ -135,24 +143,23 @@ def _term_statistics(sample: DataFrame, examples: int, toxic: int) -> DataFrame:
     lift = f"log1p(hits / {literal(rate)}) - log1p((texts - hits) / {literal(1 - rate)})"
     return (
         with_computed(sample, distinct_terms, "terms array<bigint>", "text")
-        .selectExpr("explode(terms) AS term", "label")
+        .selectExpr("explode(terms) AS term", "id", "label")
         .groupBy("term")
-        .agg(*named(texts="count(*)", hits="sum(label)"))
+        .agg(*named(texts="count(*)", hits="sum(label)", ids="collect_list(id)"))
         .where("texts > 1")
-        .select("term", "texts", *named(lift=lift, evidence=f"2 * ({' + '.join(cells)})"))
+        .select("term", "texts", "ids", *named(lift=lift, evidence=f"2 * ({' + '.join(cells)})"))
         .select("*", *named(is_telling=_IS_TELLING))
     )
 
 
 def _fit(
-    terms: Terms, uses: _Uses, labels: np.ndarray, lifts: np.ndarray, active: np.ndarray, rank: int
+    terms: Terms, uses: _Uses, labels: np.ndarray, lifts: np.ndarray, rank: int
 ) -> ToxicityModel:
-    """Minimise the log loss over the ``active`` terms.
+    """Minimise the log loss.
 
     A smoothed absolute penalty keeps most weights near zero, the more so the less a term's lift is.
     """
-    uses = _Uses(*(values[active[uses.terms]] for values in uses[:3]), uses.count)
-    size, penalties = len(active), _WEIGHT_PENALTY / (lifts**2 + 0.2)
+    size, penalties = len(lifts), _WEIGHT_PENALTY / (lifts**2 + 0.2)
 
     def model_at(point: np.ndarray) -> ToxicityModel:
         factors = point[1 + size :].reshape(rank, size)
@@ -175,27 +182,79 @@ def _fit(
         by_factor = pulls + (_FACTOR_PENALTY - by_term(errors, 2)) * model.factors
         return loss, np.concatenate(([errors.sum() + drift], by_weight, by_factor.ravel()))
 
-    vectors = np.random.default_rng(0).normal(0, 0.05, (rank, size)) * active
+    vectors = np.random.default_rng(0).normal(0, 0.05, (rank, size))
     start = np.concatenate(([_PRIOR_LOG_ODDS], np.zeros(size), vectors.ravel()))
     return model_at(minimise(objective, start, steps=200))
 
 
-def _interacting(model: ToxicityModel, uses: _Uses, labels: np.ndarray) -> np.ndarray:
-    """Which terms explain a model's errors together with some other term, by a score test."""
-    size, predicted = len(model.weights), _probability(model.log_odds(uses)[0])
-    errors = (predicted - labels).astype(np.float32)
-    shares = (np.bincount(uses.terms, minlength=size) / max(uses.count, 1)).astype(np.float32)
-    scores, variances = np.zeros((2, size, size), np.float32)
-    for first in range(0, uses.count, _ROWS_AT_ONCE):
+def _examples(sample: DataFrame, terms: Terms) -> tuple[np.ndarray, np.ndarray, _Uses]:
+    """The sorted ids of the sample, their labels, and their uses of the terms."""
+
+    def find(texts: pa.Array) -> list:
+        uses = terms.find(texts)
+        bounds = uses.rows.searchsorted(np.arange(len(texts) + 1))
+        return [as_lists(as_structs(term=uses.terms, amount=uses.amounts), bounds)]
+
+    found = with_computed(sample, find, "uses array<struct<term: bigint, amount: double>>", "text")
+    examples = found.select("id", "label", "uses").toArrow().sort_by("id")
+    lists = examples["uses"].combine_chunks()
+    columns = (lists.value_parent_indices(), *lists.flatten().flatten())
+    uses = _Uses(*(values.to_numpy() for values in columns), len(lists))
+    return examples["id"].to_numpy(), examples["label"].to_numpy(), uses
+
+
+def _interacting(left: pa.StructArray, right: pa.StructArray, errors: np.ndarray) -> np.ndarray:
+    """The terms of two blocks that explain the errors in pairs or alone, by a score test."""
+
+    def centred(block: pa.StructArray) -> Iterator[np.ndarray]:
+        bits = from_blobs(block.field("bits"), np.uint8)[0].reshape(len(block), -1)
+        holds = np.unpackbits(bits, axis=1, count=len(errors))
+        shares = holds.mean(axis=1, keepdims=True, dtype=np.float32)
+        for first in starts:
+            part = holds[:, first : first + _ROWS_AT_ONCE] - shares
+            # Paired with a last row of ones, a term is tested alone.
+            yield np.vstack((part, np.ones_like(part[:1])))
+
+    starts = range(0, len(errors), _ROWS_AT_ONCE)
+    scores, variances = np.zeros((2, len(left) + 1, len(right) + 1), np.float32)
+    for first, ours, theirs in zip(starts, centred(left), centred(right), strict=True):
         part = errors[first : first + _ROWS_AT_ONCE]
-        held = slice(*uses.rows.searchsorted((first, first + _ROWS_AT_ONCE)))
-        centred = np.tile(-shares, (len(part), 1))
-        centred[uses.rows[held] - first, uses.terms[held]] += 1
-        scores += (centred.T * part) @ centred
+        scores += (ours * part) @ theirs.T
         # Half an error's size has the label's variance as its mean, however sure the model is.
-        variances += (centred.T**2 * abs(part) / 2) @ centred**2
-    np.fill_diagonal(scores, 0)
-    return (scores**2 > _MIN_PAIR_SCORE**2 * variances).any(axis=1)
+        variances += (ours**2 * abs(part) / 2) @ theirs.T**2
+    ours, theirs = left.field("term").to_numpy(), right.field("term").to_numpy()
+    scores[:-1, :-1][ours[:, None] == theirs] = 0
+    explains = scores**2 > _MIN_PAIR_SCORE**2 * variances
+    return np.union1d(ours[explains[:-1].any(axis=1)], theirs[explains[:, :-1].any(axis=0)])
+
+
+def _explaining(
+    statistics: DataFrame, ids: np.ndarray, errors: np.ndarray, scratch: Scratch
+) -> DataFrame:
+    """Every ``term`` that explains a model's errors on the texts ``ids``, alone or with another."""
+
+    def weigh(holders: pa.ListArray) -> list:
+        terms = rows_of(bounds_of(holders.value_lengths().to_numpy()))
+        texts = ids.searchsorted(holders.flatten().to_numpy())
+        matters = np.bincount(terms, abs(errors)[texts], len(holders)) > _MIN_ERROR
+        holds, kept = np.zeros((matters.sum(), len(ids)), bool), matters[terms]
+        holds[bounds_of(matters)[terms[kept]], texts[kept]] = True
+        bits = np.packbits(holds, axis=1)
+        return [as_blobs(bits.ravel(), bounds_of(matters * bits.shape[1]))]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members, others in (tile for batch in batches for tile in sides(batch)):
+            found = _interacting(members, members if others is None else others, errors)
+            yield pa.record_batch({"term": found})
+
+    weighed = with_computed(statistics.where(f"texts > {_MIN_ERROR}"), weigh, "bits binary", "ids")
+    terms = scratch.keep(weighed.where("length(bits) > 0").selectExpr("0 AS pool", "term", "bits"))
+    blocks = scratch.keep(pack(terms, scratch, ["pool"], "term", f"1 / {_BLOCK_TERMS}"))
+    if blocks.isEmpty():
+        meetings = terms.selectExpr("array(struct(term, bits)) AS members", "members AS others")
+    else:
+        meetings = tiles(blocks, ["pool"])
+    return meetings.mapInArrow(compare, "term bigint")
 
 
 def train_toxicity(
@@ -204,19 +263,17 @@ def train_toxicity(
     *,
     label_col: str = "toxic",
     max_examples: int = 30_000,
-    max_terms: int = 1024,
-    common_terms: int = 256,
     rank: int = 4,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Fit a model to the whole texts of at most ``max_examples`` labelled documents.
 
-    Spark hashes their terms and picks the ``max_terms`` that tell most about the label. The fit
-    sees only those, so its input is bounded however long the texts are. The ``common_terms`` most
-    frequent ones join them if they matter in pairs, though not alone. ``rank`` is the length of a
-    term's vector. Null labels are ignored and repeated ones vote. Without any example, the model
-    gives every text the same low score.
+    Spark hashes their terms, and the fit starts with all that tell of the label. Spark then tests
+    the terms, alone and in pairs, against the model's errors. Those that explain some join the
+    model, however many they are, until none is left. ``rank`` is the length of a term's vector.
+    Null labels are ignored and repeated ones vote. Without any example, the model gives every text
+    the same low score.
     """
     with temporary_scratch(docs.sparkSession) as scratch:
         sample, seen = scratch.keep_and_measure(
@@ -225,30 +282,22 @@ def train_toxicity(
             toxic="count_if(label = 1)",
         )
         statistics = scratch.keep(_term_statistics(sample, **seen))
-        telling = statistics.where("is_telling")
-        telling = telling.orderBy(F.desc("evidence"), "term").limit(max_terms)
-        common = statistics.orderBy(F.desc("texts"), "term").limit(common_terms)
-        chosen = telling.union(common).distinct().toArrow().sort_by("term")
-        terms = Terms(chosen["term"].to_numpy())
-
-        def find(texts: pa.Array) -> list:
-            uses = terms.find(texts)
-            bounds = uses.rows.searchsorted(np.arange(len(texts) + 1))
-            return [as_lists(as_structs(term=uses.terms, amount=uses.amounts), bounds)]
-
-        schema = "uses array<struct<term: bigint, amount: double>>"
-        found = with_computed(sample, find, schema, "text")
-        examples = found.select("id", "label", "uses").toArrow().sort_by("id")
-
-    lists, truth = examples["uses"].combine_chunks(), examples["label"].to_numpy()
-    columns = (lists.value_parent_indices(), *lists.flatten().flatten())
-    uses = _Uses(*(values.to_numpy() for values in columns), len(lists))
-    lifts, active = chosen["lift"].to_numpy(), chosen["is_telling"].to_numpy()
-    model = _fit(terms, uses, truth, lifts, active, rank)
-    partners = _interacting(model, uses, truth)
-    if (partners & ~active).any():
-        model = _fit(terms, uses, truth, lifts, active | partners, rank)
-    return model
+        lifts = statistics.select("term", "lift")
+        chosen = statistics.where("is_telling").select(lifts.columns).toArrow()
+        while True:
+            chosen = chosen.sort_by("term")
+            terms = Terms(chosen["term"].to_numpy())
+            ids, truth, uses = _examples(sample, terms)
+            model = _fit(terms, uses, truth, chosen["lift"].to_numpy(), rank)
+            errors = (_probability(model.log_odds(uses)[0]) - truth).astype(np.float32)
+            if abs(errors).sum() <= _MIN_ERROR:
+                return model
+            explaining = _explaining(statistics, ids, errors, scratch)
+            found = lifts.join(F.broadcast(explaining.distinct()), "term").toArrow()
+            new = found.filter(~np.isin(found["term"].to_numpy(), terms.hashes))
+            if not len(new):
+                return model
+            chosen = pa.concat_tables((chosen, new))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:

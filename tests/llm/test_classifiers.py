@@ -86,6 +86,28 @@ def test_pairs_of_terms_are_learned_where_no_weights_would_do(spark):
     assert [round(row.toxicity) for row in scored] == [toxic[pair] for pair in pairs[400:]]
 
 
+def test_every_word_of_a_large_toxic_vocabulary_is_learned(spark):
+    # Made-up words stand for the insults.
+    chance = random.Random(3)
+    insults = ["".join(chance.choices("bcdfghjkpqvwxz", k=9)) for _ in range(600)]
+    texts = [f"fine {insult}" for insult in insults] * 4 + ["fine"] * 7200
+    labels = _labels(spark, ((at, int(text != "fine")) for at, text in enumerate(texts)))
+    model = train_toxicity(documents(spark, enumerate(texts)), labels)
+    scored = score_toxicity(documents(spark, enumerate([*texts[:600], "fine"])), model).collect()
+    assert [round(row.toxicity) for row in scored] == [1] * 600 + [0]
+
+
+def test_pairs_of_neutral_terms_are_learned_among_many_commoner_ones(spark):
+    # Made-up words: each is an insult to one group, and rarer than any of the filler.
+    toxic = dict(zip(product(("blorp", "snarf"), ("zorks", "quibs")), (1, 0, 0, 1), strict=True))
+    filler, pairs = [f"w{number}" for number in range(600)], [*toxic] * 100
+    corpus = [(at, " ".join([*filler, *pair])) for at, pair in enumerate(pairs)]
+    labels = _labels(spark, ((at, toxic[pair]) for at, pair in enumerate(pairs)))
+    model = train_toxicity(documents(spark, corpus), labels)
+    scored = score_toxicity(documents(spark, corpus[:4]), model).collect()
+    assert [round(row.toxicity) for row in scored] == [*toxic.values()]
+
+
 @pytest.mark.parametrize(("train", "score", "name"), _MODELS)
 def test_odd_rows_and_labels(spark, train, score, name):
     docs = odd_documents(spark, name, "label")
