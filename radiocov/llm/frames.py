@@ -15,7 +15,7 @@ from radiocov.llm.arrays import bounds_of, run_bounds
 from radiocov.partitioning import input_bytes, join_hot
 
 _SLICE_BYTES = 1 << 19
-# Charged for every row, so that no slice has more than 2,048 of them.
+# Charged for every row, so that a slice of the usual size has at most 2,048 of them.
 _ROW_BYTES = 256
 _MAX_BROADCAST_BYTES = 32 << 20
 
@@ -60,12 +60,12 @@ def unwrap(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(F.col("doc")[name].alias(name) for name in kept), *map(column, results))
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
+def slices(values: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut texts or lists into stretches whose working arrays stay small. Rows remain whole."""
     is_list = pa.types.is_list(values.type)
     sizes = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0).to_numpy()
     before = bounds_of(sizes.astype(np.int64) + _ROW_BYTES)[:-1]
-    return (slice(start, stop) for start, stop in pairwise(run_bounds(before // _SLICE_BYTES)))
+    return (slice(start, stop) for start, stop in pairwise(run_bounds(before // size)))
 
 
 def with_computed(

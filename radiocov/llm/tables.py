@@ -6,6 +6,8 @@ LAYOUTS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<double>",
+    "pages": "page_id bigint, url string, html string",
 }
 
 
