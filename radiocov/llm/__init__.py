@@ -10,6 +10,9 @@
 ``mixing``       a token budget shared among sources by temperature
 ``pieces``       sampled SentencePiece segmentations, and lossless decoding
 ``chat``         conversations rebuilt from event logs, with loss masks
+``whitening``    embeddings with unit covariance, by the Jacobi-Davidson method
+``collocations`` frequent phrases by SON partitioning, scored against chance
+``warc``         web archives in seekable Zstandard bundles
 ``queries``      the above, ready to run on a folder of Parquet tables
 
 Operators on documents take a DataFrame with an integer id and a text. They pass all other columns

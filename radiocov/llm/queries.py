@@ -1,12 +1,15 @@
 """The corpus operators with their production settings, on a folder of Parquet tables."""
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiocov.functions.sql import named
+from radiocov.functions.sql import literal, named
+from radiocov.llm.collocations import top_collocations
 from radiocov.llm.exact_dedup import fold_case, mark_copies
+from radiocov.llm.frames import join_stored
 from radiocov.llm.jaccard import jaccard_classes
 from radiocov.llm.mixing import mix_sources
 from radiocov.llm.passages import drop_repeated_passages
@@ -15,12 +18,18 @@ from radiocov.llm.quality import score_quality, train_quality
 from radiocov.llm.secret_scan import PATTERNS, scan_secrets
 from radiocov.llm.tables import read_corpus_table
 from radiocov.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from radiocov.llm.warc import read_archive, read_index, write_archive
+from radiocov.llm.whitening import fit_whitening, identity_error, is_usable, whiten
+from radiocov.sources.scratch import scratch_path
 
 TOXIC_FROM = 0.3
 """Below one half, because keeping a toxic document is worse than losing a clean one."""
 
 GOOD_FROM = 0.5
 
+# Embeddings are quantised to whole steps of 1/64, counted from a point far below them.
+_STEPS_PER_UNIT, _ZERO_STEP, _MAX_STEPS = 64, 1_000_000, float(1 << 62)
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
@@ -106,3 +115,67 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's sampled piece ids, and whether they decode to its text."""
     encoded = encode_pieces(_documents(spark, data_dir), default_vocabulary())
     return encoded.select("doc_id", "n_pieces", "lossless", "piece_ids")
+
+
+def _quantised(embeddings: DataFrame) -> DataFrame:
+    """The usable vectors as whole numbers ``x``, each with its exact ``deviation``.
+
+    That is its squared distance from the mean, times the square of the number of vectors, or null
+    where this passes 64 bits. Missing entries count as 0, and steps are clipped at 2 to the 62nd.
+    """
+    limit = literal(_MAX_STEPS)
+    step = f"floor(least(greatest({_STEPS_PER_UNIT} * entry, -{limit}), {limit}))"
+    vectors = embeddings.where(is_usable(F.col("embedding"))).select(
+        "vec_id", *named(steps=f"transform(embedding, entry -> {step})")
+    )
+    by_dimension = vectors.selectExpr("posexplode(steps) AS (dimension, step)").groupBy("dimension")
+    sums, count = sorted(by_dimension.agg(F.expr("sum(1BD * step)")).collect()), vectors.count()
+    # Taking the whole part of the mean off first keeps the products as small as their results.
+    means = F.lit([[*divmod(int(total), count)] for _, total in sums]).cast("array<array<bigint>>")
+    gap = f"try_subtract(try_multiply({count}L, try_subtract(coalesce(s, 0), m[0])), m[1])"
+    squares = "(total, gap) -> try_add(total, try_multiply(gap, gap))"
+    return vectors.withColumn("means", means).select(
+        "vec_id",
+        *named(
+            x=f"zip_with(steps, means, (s, m) -> coalesce(s, 0) + {_ZERO_STEP})",
+            deviation=f"aggregate(zip_with(steps, means, (s, m) -> {gap}), 0L, {squares})",
+        ),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's first 32 whitened components, with the error of their covariance."""
+    vectors = _quantised(read_corpus_table(spark, data_dir, "embeddings"))
+    model = fit_whitening(vectors, components=32, vector_col="x")
+    whitened = whiten(vectors, model, vector_col="x")
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return whitened.selectExpr("*", "posexplode(whitened) AS (position, value)").select(
+        "vec_id",
+        *named(component="position + 1", n=f"{model.count}L"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(explained, "position").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations among the phrases that occur 100 times."""
+    return top_collocations(_documents(spark, data_dir)).select(
+        *named(lang="group"),
+        "rank",
+        "phrase",
+        *named(a="count", l="left_count", r="right_count", n="total"),
+        "score",
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record as read back from a new archive, and the page that it revisits."""
+    folder = scratch_path(spark, "archive")
+    write_archive(read_corpus_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
+    records = read_archive(spark, folder).drop("payload")
+    index = read_index(spark, folder).selectExpr("record_id AS refers_to", "page_id AS original")
+    return join_stored(records, index, ["refers_to"], "left", spread_by=["record_id"]).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", *named(refers_to="original")
+    )

@@ -37,10 +37,13 @@ def documents(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(list(rows), "doc_id bigint, text string").coalesce(2)
 
 
+def with_clashing_columns(table: DataFrame, *results: str) -> DataFrame:
+    """Add extra columns, among them some that have the names of results."""
+    return table.select("*", *(F.lit("mine").alias(name) for name in (*CLASHING, *results)))
+
+
 def odd_documents(spark: SparkSession, *results: str) -> DataFrame:
-    """``ODD_ROWS`` with extra columns, among them some that have the names of results."""
-    extra = (F.lit("mine").alias(name) for name in (*CLASHING, *results))
-    return documents(spark, ODD_ROWS).select("*", *extra)
+    return with_clashing_columns(documents(spark, ODD_ROWS), *results)
 
 
 def assert_passed_through(result: list) -> None:
