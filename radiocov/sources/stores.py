@@ -21,7 +21,7 @@ _stores: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 class StorageFailure(Exception):
-    """A store did not answer. Unlike damage to a file, this fails the task, so that it is retried."""
+    """A store did not answer. Unlike damage to a file, this fails the task, which is retried."""
 
 
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:
