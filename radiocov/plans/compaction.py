@@ -5,7 +5,8 @@ from collections.abc import Iterable
 from datetime import date
 
 from radiocov.functions.sql import literal, named
-from radiocov.sources.warehouse import Table, Warehouse
+from radiocov.sources.dated import Table
+from radiocov.sources.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 256 << 20
 
@@ -35,13 +36,13 @@ def compact(
     """Rewrite the days that have more files than their size warrants, and return those days.
 
     The rows stay the same, repeats included. The old files remain the table's content until all
-    new ones are written, so a stop loses nothing.
+    new ones are written, so a stop loses nothing. Other jobs may append meanwhile.
     """
     with warehouse.update() as update:
         warranted = {
             day: needed
             for day, (files, size) in storage_by_day(update, table, days).items()
-            if files > (needed := math.ceil(size / target_file_bytes))
+            if files > (needed := max(math.ceil(size / target_file_bytes), table.buckets))
         }
         if not warranted:
             return []

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from radiocov.sources.dated import Table
 from radiocov.sources.folders import with_content
-from radiocov.sources.warehouse import Table, Update
+from radiocov.sources.warehouse import Update
 
 PATH_RANGE = {"first": "min(file_path)", "last": "max(file_path)"}
 
@@ -14,16 +15,25 @@ def in_range(files: DataFrame, paths: dict) -> DataFrame:
     return files.where(F.col("file_path").between(paths["first"], paths["last"]))
 
 
+def among(files: DataFrame, chosen: DataFrame, paths: dict, how: str = "left_semi") -> DataFrame:
+    """The chosen files, which lie in ``paths``."""
+    return in_range(files, paths).join(chosen, "file_path", how)
+
+
 def read_chosen(files: DataFrame, chosen: DataFrame, paths: dict, content: str) -> DataFrame:
-    """The chosen files, which lie in ``paths``, with their ``content``. No other is opened."""
-    return with_content(in_range(files, paths).join(chosen, "file_path", "left_semi"), content)
-
-
-def supersede(update: Update, table: Table, rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Write records of some files in place of their earlier ones, and return what was written."""
-    if update.is_new(table):
-        return update.write(table, rows)
-    earlier = update.read_alongside(table, files)
-    days = table.days_of(earlier.join(files, "file_path", "left_semi"))
-    others = update.read(table, days).join(files, "file_path", "left_anti")
-    return update.write(table, others.unionByName(rows.select(*table.layout)), replacing=days)
+    """The same with their ``content``. No other file is opened."""
+    return with_content(among(files, chosen, paths), content)
+
+
+def supersede(
+    update: Update, table: Table, rows: DataFrame, files: DataFrame, days: list[str] | None = None
+) -> DataFrame:
+    """Write records of some files in place of their earlier ones, and return what was written.
+
+    Only the ``days`` with such earlier records are rewritten. They are looked up unless given.
+    """
+    if days is None and not update.is_new(table):
+        earlier = update.read_alongside(table, files)
+        days = table.days_of(earlier.join(files, "file_path", "left_semi"))
+    others = update.read(table, days or ()).join(files, "file_path", "left_anti")
+    return update.write(table, others.unionByName(rows.select(*table.layout)), replacing=days or ())

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from radiocov.catalog import LEDGER
 from radiocov.functions.sql import literal, named
+from radiocov.sources.dated import Table
 from radiocov.sources.scratch import scratch_path
 from radiocov.sources.tables import read_table
-from radiocov.sources.warehouse import Table, Warehouse
+from radiocov.sources.warehouse import Warehouse
 
 AS_OF = datetime(2024, 2, 3, 1, 20)
 """The present, unless another is given. It is fixed so that stored tables give fixed results."""

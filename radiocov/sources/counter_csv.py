@@ -18,7 +18,7 @@ from radiocov.functions.times import DATE_PATTERN, TIME_PATTERN, millisecond_tex
 from radiocov.partitioning import by_folder
 from radiocov.schemas import CSV_LAYOUTS, TIME, ddl, no_rows, typed
 from radiocov.sources.filesystem import Folder
-from radiocov.sources.warehouse import Table
+from radiocov.sources.dated import Table
 
 _LEVEL_SUM_MARKS = ("_avg_", "_maxavg_", "_numerator", "_accumulate")
 # Older files write an unknown operator like this.

@@ -11,7 +11,7 @@ class Folder:
     """A folder, which need not exist yet. Only names and small marker files pass through it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.spark = spark
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
@@ -25,7 +25,7 @@ class Folder:
         return self._fs.makeQualified(self._at()).toString()
 
     def child(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
@@ -49,12 +49,16 @@ class Folder:
         self._fs.mkdirs(self._at(name))
 
     def move_in(self, draft: str, name: str) -> None:
-        """Give something that this run has written its final name, which must be free."""
+        """Give something that this run has written its final name, which must be free.
+
+        Of two folders that race for a name, the later one ends up inside the other, and fails.
+        """
         self._fs.mkdirs(self._at(name).getParent())
         self._require_free(name)
         if not self._fs.rename(self._hadoop_path(draft), self._at(name)):
             self._require_free(name)
             raise OSError(f"could not publish {self.path}/{name}")
+        self._require_free(f"{name}/{draft.rpartition('/')[2]}")
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))

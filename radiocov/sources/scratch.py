@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from radiocov.functions.sql import named
 from radiocov.sources.filesystem import Folder
 
+_of_job: ContextVar["Scratch | None"] = ContextVar("job_scratch", default=None)
+
 
 @cache
 def _local_root() -> str:
@@ -61,6 +64,22 @@ def temporary_scratch(spark: SparkSession) -> Iterator[Scratch]:
         yield Scratch(path)
 
 
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[Scratch]:
+    """The same, which also takes the results that are materialized within the block."""
+    with temporary_scratch(spark) as scratch:
+        outer = _of_job.set(scratch)
+        try:
+            yield scratch
+        finally:
+            _of_job.reset(outer)
+
+
+def result_scratch(spark: SparkSession) -> Scratch:
+    """Space for results that are read later. Outside a job, they stay in the scratch root."""
+    return _of_job.get() or Scratch(scratch_path(spark, "result"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once for a result that is read later. The table stays in the scratch root."""
-    return Scratch(scratch_path(rows.sparkSession, "result")).keep(rows)
+    """Compute rows once, for a result that is read later."""
+    return result_scratch(rows.sparkSession).keep(rows)

@@ -1,71 +1,32 @@
 """Parquet tables stored by day, of which several can be published together.
 
-Each write is a new folder, ``<root>/<table>/day=<date>/<write>/``, whose name ends in that of a
-marker in ``<root>/commits/``. Readers skip it until the marker exists, and one marker serves all
-the writes of an update. So a job that stops midway has published nothing and can simply run again.
-Nothing is overwritten or removed while somebody may be reading it.
+Each write is a new folder, ``<root>/<table>/day=<date>/<commit>.<id>/``. The small JSON table
+``<root>/commits/`` has a row for each published folder, which names the folders that it supersedes.
+A table consists of the folders that are published and not superseded. All rows of a commit appear
+at once, so a job that stops midway has published nothing and can simply run again.
 
-There are no locks. A job that replaces a day keeps what others have appended since it read that
-day, but of two jobs that replace it at the same time only the later one counts.
+A replacement supersedes only what its job has read, so appends may overlap with any other job.
 """
 
+import json
+import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from datetime import date
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from radiocov.partitioning import by_folder, cores
-from radiocov.schemas import Layout, conform, ddl, no_rows, typed
 from radiocov.session import concurrently
+from radiocov.sources.dated import Days, Table
 from radiocov.sources.filesystem import Folder
 
-Days = Iterable[date | str]
-"""Dates, or their ISO texts. Rows without a date are stored under ``"undated"``."""
+_COMMITS = "folder string, commit string, table string, day string, supersedes array<string>"
+_publishing = threading.Lock()
 
 
-@dataclass(frozen=True)
-class Table:
-    """A table's name, its columns, and the column or expression that dates its rows.
-
-    Tables that change all day long are stored ``hourly``. Their "days" read ``2024-01-30T10``.
-    """
-
-    name: str
-    layout: Layout = field(compare=False)
-    dated_by: str = "starttime"
-    hourly: bool = False
-
-    @property
-    def day(self) -> str:
-        """The SQL expression for the day under which a row is stored."""
-        hour = f" || 'T' || lpad(hour({self.dated_by}), 2, '0')" if self.hourly else ""
-        return f"coalesce(string(to_date({self.dated_by})){hour}, 'undated')"
-
-    def days_of(self, rows: DataFrame) -> list[str]:
-        """The days that some rows belong to. The calendar bounds their number, not the data."""
-        return sorted(row.day for row in rows.selectExpr(f"{self.day} AS day").distinct().collect())
-
-
-class _Write(NamedTuple):
-    """A folder's name, in parts. A replacement hides the writes numbered below ``keeps_from``."""
-
-    number: int
-    keeps_from: int
-    commit: str
-    attempt: str
-
-    @classmethod
-    def named(cls, name: str) -> "_Write":
-        number, keeps_from, *marker = name.split(".")
-        return cls(int(number), int(keeps_from), *marker)
-
-    def __str__(self) -> str:
-        return ".".join(map(str, self))
+class Overlap(RuntimeError):
+    """Another job has done the same work meanwhile. Nothing was published; run the job again."""
 
 
 class Warehouse:
@@ -75,59 +36,56 @@ class Warehouse:
         self.spark = spark
         self._home = Folder(spark, root)
         self.root = self._home.path
-
-    def _writes(self, table: Table, day: str) -> list[_Write]:
-        return sorted(map(_Write.named, self._home.names(f"{table.name}/day={day}")), reverse=True)
-
-    def _current(self, table: Table, day: str) -> list[_Write]:
-        """The published writes that make up a day, the newest first."""
-        current, floor = [], 0
-        for write in self._writes(table, day):
-            is_hidden = write.number < floor or (floor and write.keeps_from)
-            if not is_hidden and self._home.exists(f"commits/{write.commit}/{write.attempt}"):
-                current.append(write)
-                floor = floor or write.keeps_from
-        return current
-
-    def _written_days(self, table: Table) -> list[str]:
-        return [name.removeprefix("day=") for name in self._home.names(table.name)]
+        self._known: dict[str, list[Row]] = {}
+
+    def _writes(self, table: Table, commits: set[str]) -> list[Row]:
+        """What some commits have published. They never change, so each is read once."""
+        if new := {name: [] for name in commits - self._known.keys() if self.has_commit(name)}:
+            paths = [f"{self.root}/commits/{name}" for name in new]
+            for write in self.spark.read.json(paths, _COMMITS, mode="FAILFAST").collect():
+                new[write.commit].append(write)
+            self._known.update(new)
+        writes = (write for name in commits for write in self._known.get(name, ()))
+        return sorted(write for write in writes if write.table == table.name)
+
+    def _current(self, table: Table, days: set[str]) -> list[Row]:
+        folders = (name for day in days for name in self._home.names(f"{table.name}/day={day}"))
+        writes = self._writes(table, {name.partition(".")[0] for name in folders})
+        superseded = {folder for write in writes for folder in write.supersedes or ()}
+        return [write for write in writes if write.day in days and write.folder not in superseded]
+
+    def _on(self, table: Table, days: Days | None) -> list[Row]:
+        if days is None:
+            days = (name.removeprefix("day=") for name in self._home.names(table.name))
+        return self._current(table, table.stored_days(days))
 
     def days(self, table: Table, among: Days | None = None) -> list[str]:
         """The days that have rows."""
-        return [
-            day
-            for day in (self._written_days(table) if among is None else map(str, among))
-            if not all(Folder(self.spark, path).is_empty() for path in self.folders(table, [day]))
-        ]
+        filled = set()
+        for write in self._on(table, among):
+            if write.day not in filled and not self._home.child(write.folder).is_empty():
+                filled.add(write.day)
+        return sorted(filled)
 
     def folders(self, table: Table, days: Days | None = None) -> list[str]:
-        wanted = set(self._written_days(table) if days is None else map(str, days))
-        if table.hourly:
-            dates = [day for day in wanted if "T" not in day]
-            wanted |= {f"{day}T{hour:02}" for day in dates for hour in range(24)}
-        return [
-            f"{self.root}/{table.name}/day={day}/{write}"
-            for day in sorted(wanted)
-            for write in self._current(table, day)
-        ]
+        return [f"{self.root}/{write.folder}" for write in self._on(table, days)]
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """A table's rows. With ``days``, the folders of all other days are not even listed."""
-        return self._scan(table, self.folders(table, days))
+        return table.scan(self._home, [write.folder for write in self._on(table, days)])
 
     def read_alongside(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that ``rows`` belong to."""
         return self.read(table, () if self.is_new(table) else table.days_of(rows))
 
+    def read_commits(self, table: Table, names: Iterable[str]) -> DataFrame:
+        """The rows that some commits wrote. No day is listed."""
+        return table.scan(self._home, [write.folder for write in self._writes(table, set(names))])
+
     def is_new(self, table: Table) -> bool:
         """Whether nothing was ever written to a table, so that no job need look into it."""
         return not self._home.exists(table.name)
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, table.layout)
-        return self.spark.read.schema(ddl(table.layout)).parquet(*folders, recursiveFileLookup=True)
-
     def has_commit(self, name: str) -> bool:
         return self._home.exists(f"commits/{name}")
 
@@ -137,7 +95,7 @@ class Warehouse:
 
         Only one update of a given ``name``, which must have no dots, can ever be published.
         """
-        update = Update(self.spark, self.root, name or uuid.uuid4().hex)
+        update = Update(self, name or uuid.uuid4().hex)
         yield update
         update._publish()
 
@@ -147,25 +105,26 @@ class Warehouse:
 
     def unlisted_folders(self, table: Table) -> list[str]:
         """Folders of replaced days and stopped jobs, for housekeeping while no job is running."""
-        return [
-            f"{self.root}/{table.name}/day={day}/{write}"
-            for day in self._written_days(table)
-            for write in sorted(set(self._writes(table, day)) - set(self._current(table, day)))
-        ]
+        days = (f"{table.name}/{day}" for day in self._home.names(table.name))
+        written = {f"{self.root}/{day}/{name}" for day in days for name in self._home.names(day)}
+        return sorted(written - set(self.folders(table)))
 
 
 class Update(Warehouse):
-    """Writes that are published together. Until then, reading gives the tables without them."""
+    """Writes that are published together. Until then, a day stays as it was when first read."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
-        super().__init__(spark, root)
-        self._name, self._attempt = name, uuid.uuid4().hex[:12]
-        self._seen: dict[tuple[Table, str], list[_Write]] = {}
+    def __init__(self, warehouse: Warehouse, name: str):
+        super().__init__(warehouse.spark, warehouse.root)
+        self._warehouse, self._known, self._name = warehouse, warehouse._known, name
+        self._seen: dict[tuple[Table, str], list[Row]] = {}
+        self._written: list[dict] = []
+        self._overlaps: list[tuple[str, Callable[[], bool]]] = []
 
-    def _current(self, table: Table, day: str) -> list[_Write]:
-        if (table, day) not in self._seen:
-            self._seen[table, day] = super()._current(table, day)
-        return self._seen[table, day]
+    def _current(self, table: Table, days: set[str]) -> list[Row]:
+        unseen = {day for day in days if (table, day) not in self._seen}
+        writes = self._warehouse._current(table, unseen)
+        self._seen.update({(table, day): [w for w in writes if w.day == day] for day in unseen})
+        return [write for day in sorted(days) for write in self._seen[table, day]]
 
     def write(
         self,
@@ -175,35 +134,31 @@ class Update(Warehouse):
         files_by: str | None = None,
         tasks: int | None = None,
     ) -> DataFrame:
-        """Add rows to a table, and return them as written.
+        """Add rows to a table as ``Table.save`` arranges them, and return them as written.
 
         The earlier rows of the days in ``replacing`` vanish, even where none take their place.
-        A day gets as many files as its size calls for. With ``files_by``, it gets one per value of
-        that column instead, written by ``tasks`` tasks.
         """
-        keeps_from = {day: _following(self._current(table, day)) for day in map(str, replacing)}
-        levels = ["day", files_by] if files_by else ["day"]
-        dated = rows.selectExpr("*", f"{table.day} AS day")
-        dated = conform(dated, table.layout | typed("string", levels))
-        if files_by:
-            dated = dated.repartition(tasks or cores(dated), *levels)
-        else:
-            dated = by_folder(dated, "day")
-
-        folders = []
+        replaced, folders = set(map(str, replacing)), []
+        earlier = self._current(table, replaced)
         with self._home.temporary() as draft:
-            dated.write.parquet(draft, partitionBy=levels)
-            filled = {name.removeprefix("day=") for name in Folder(self.spark, draft).names()}
-            for day in filled | keeps_from.keys():
-                number = _following(self._writes(table, day))
-                write = _Write(number, keeps_from.get(day, 0), self._name, self._attempt)
-                folder = f"{table.name}/day={day}/{write}"
+            filled = table.save(rows, Folder(self.spark, draft), files_by, tasks)
+            for day in filled | replaced:
+                folder = f"{table.name}/day={day}/{self._name}.{uuid.uuid4().hex[:12]}"
                 if day in filled:
                     self._home.move_in(f"{draft}/day={day}", folder)
-                    folders.append(f"{self.root}/{folder}")
+                    folders.append(folder)
                 else:
                     self._home.make(folder)
-        return self._scan(table, folders)
+                hidden = [w.folder for w in earlier if w.day == day] if day in replaced else None
+                place = {"folder": folder, "commit": self._name, "table": table.name, "day": day}
+                self._written.append(place | {"supersedes": hidden})
+
+        def is_replaced_twice() -> bool:
+            writes = self._warehouse._current(table, replaced)
+            return any(write.supersedes is not None and write not in earlier for write in writes)
+
+        self.refuse_if(is_replaced_twice, f"another job has replaced a day of {table.name}")
+        return table.scan(self._home, folders)
 
     def write_all(
         self, tables: Mapping[Table, DataFrame], replacing: Days = ()
@@ -213,10 +168,14 @@ class Update(Warehouse):
         writes = [partial(self.write, table, rows, replaced) for table, rows in tables.items()]
         return dict(zip(tables, concurrently(*writes), strict=True))
 
-    def _publish(self) -> None:
-        with self._home.child("commits").publishing(self._name) as draft:
-            Folder(self.spark, draft).make(self._attempt)
-
+    def refuse_if(self, overlaps: Callable[[], bool], why: str) -> None:
+        """Ask at the last moment whether publishing would double another job's rows."""
+        self._overlaps.append((why, overlaps))
 
-def _following(writes: list[_Write]) -> int:
-    return writes[0].number + 1 if writes else 1
+    def _publish(self) -> None:
+        if self._written:
+            with _publishing, self._home.child("commits").publishing(self._name) as draft:
+                lines = "\n".join(map(json.dumps, self._written))
+                Folder(self.spark, draft).write_text("writes.json", lines)
+                if reasons := [why for why, overlaps in self._overlaps if overlaps()]:
+                    raise Overlap(*reasons)

@@ -3,7 +3,8 @@ import os
 import pytest
 
 from radiocov.session import build_session
-from radiocov.sources.warehouse import Warehouse
+from radiocov.sources import scratch
+from radiocov.sources.warehouse import Update, Warehouse
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -27,11 +28,39 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def larger_data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def scratch_folder(tmp_path, monkeypatch):
+    """An empty scratch root that only this test uses."""
+    folder = tmp_path / "scratch"
+    folder.mkdir()
+    monkeypatch.setattr(scratch, "scratch_root", lambda spark: str(folder))
+    return folder
+
+
+@pytest.fixture
+def meanwhile(monkeypatch):
+    """Hold the next update open just before it publishes, while another job runs to its end."""
+    waiting, publish = [], Update._publish
+
+    def publish_afterwards(update: Update) -> None:
+        if waiting:
+            waiting.pop()()
+        publish(update)
+
+    monkeypatch.setattr(Update, "_publish", publish_afterwards)
+    return waiting.append
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

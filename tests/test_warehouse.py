@@ -7,9 +7,11 @@ from types import SimpleNamespace
 import pytest
 
 from radiocov.plans.compaction import compact, storage_by_day
-from radiocov.sources.filesystem import new_folder
-from radiocov.sources.scratch import scratch_root
-from radiocov.sources.warehouse import Table, Update
+from radiocov.sources.dated import Table
+from radiocov.sources.filesystem import Folder, new_folder
+from radiocov.sources.scratch import job_scratch, materialize, scratch_root
+from radiocov.sources.series import first_free
+from radiocov.sources.warehouse import Overlap, Update, Warehouse
 from tests.builders import frame
 from tests.compare import rows
 
@@ -70,11 +72,55 @@ def test_a_named_update_is_published_once_however_often_it_is_tried(warehouse):
     assert rows(warehouse.read(NOTES)) == [(FIRST, 2)]
 
 
-def test_a_commit_is_one_empty_marker_whatever_came_before(warehouse):
+def test_an_append_that_is_open_during_a_compaction_is_kept(warehouse):
+    warehouse.append(NOTES, notes((FIRST, 1)))
+    with warehouse.update() as update:
+        update.write(NOTES, notes((FIRST, 2)))
+        warehouse.append(NOTES, notes((FIRST, 3)))
+        assert compact(warehouse, NOTES) == ["2024-01-01"]
+    for reader in (warehouse, Warehouse(warehouse.spark, warehouse.root)):
+        assert rows(reader.read(NOTES), "value") == [(1,), (2,), (3,)]
+
+
+@pytest.mark.parametrize("stored", [[], [(FIRST, 1)]], ids=["new day", "old day"])
+def test_of_two_replacements_at_once_the_later_is_refused(warehouse, meanwhile, stored):
+    def replace_by(value: int) -> None:
+        with warehouse.update() as update:
+            update.write(NOTES, notes((FIRST, value)), replacing=[FIRST])
+
+    warehouse.append(NOTES, notes(*stored))
+    meanwhile(lambda: replace_by(2))
+    with pytest.raises(Overlap):
+        replace_by(3)
+    assert rows(warehouse.read(NOTES), "value") == [(2,)]
+
+
+def test_a_commit_lists_only_its_own_folders_whatever_came_before(warehouse):
     for day in range(1, 5):
         warehouse.append(NOTES, notes((date(2024, 1, day), day)))
-        metadata = [path for path in Path(warehouse.root).rglob("*") if "notes" not in path.parts]
-        assert len(metadata) == 1 + 2 * day and all(path.is_dir() for path in metadata)
+    warehouse.append(NOTES, notes())
+    commits = Path(warehouse.root).glob("commits/*/*.json")
+    assert [len(path.read_text().splitlines()) for path in commits] == [1] * 4
+
+
+def test_the_end_of_a_series_is_found_in_few_questions():
+    for end in (*range(20), 10**6):
+        asked = []
+        assert first_free(lambda number: asked.append(number) or number < end) == end
+        assert len(asked) <= 2 * end.bit_length() + 1
+    assert first_free(lambda number: number < 9, start=9) == 9
+
+
+def test_of_two_folders_that_race_for_a_name_only_one_gets_it(spark, tmp_path, monkeypatch):
+    for name in ("_first", "_second"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "winner").write_text(name)
+    home, exists = Folder(spark, tmp_path), Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda at, name="": name != "won" and exists(at, name))
+    home.move_in(f"{tmp_path}/_first", "won")
+    with pytest.raises(FileExistsError):
+        home.move_in(f"{tmp_path}/_second", "won")
+    assert (tmp_path / "won/winner").read_text() == "_first"
 
 
 def test_compaction_keeps_repeats_and_survives_a_stop(warehouse, monkeypatch):
@@ -115,6 +161,12 @@ def test_a_new_folder_appears_complete_and_replaces_nothing(spark, tmp_path):
     assert spark.read.csv(str(target)).count() == 1
 
 
+def test_a_job_frees_what_it_has_materialized(spark, scratch_folder):
+    with job_scratch(spark):
+        assert materialize(spark.range(3)).count() == 3 and list(scratch_folder.iterdir())
+    assert not list(scratch_folder.iterdir())
+
+
 def test_a_cluster_must_name_a_shared_scratch_folder():
     def session(master, settings):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
