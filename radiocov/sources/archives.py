@@ -1,22 +1,22 @@
 """Unpacking zip and gzip archives into report documents.
 
 A bundle is a zip of ``.gz`` or ``.zip`` members with one report each; a single is one such member
-on its own. Spark cannot open either from a column, so two small Arrow steps do: the first lifts
-the still compressed members out of their bundles, and the second inflates them as streams, so that
-a document may have any size. The shuffle between them shares a large bundle among all executors
-while it is at its smallest.
+on its own. Spark cannot open either, so two small Arrow steps do. The first reads each bundle's
+central directory, and the second inflates the members as streams, so that a document may have any
+size. The shuffle between them shares a large bundle among all executors.
+
+Of a bundle in a folder, only the members' offsets are shuffled. Each task then fetches its own
+ranges of the file, so no task ever holds a bundle, and it may have any size. A bundle in a table is
+at hand already, and its members travel still compressed.
 """
 
-import gzip
 import hashlib
 import io
-import lzma
-import struct
 import sys
-import zipfile
-import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from functools import partial
+from typing import BinaryIO
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -25,103 +25,119 @@ from radiocov.functions.names import base_name, is_single_archive
 from radiocov.functions.sql import named
 from radiocov.partitioning import task_count
 from radiocov.schemas import Layout
+from radiocov.sources import containers
+from radiocov.sources.containers import Content
 from radiocov.sources.expanding import expand, last_length
+from radiocov.sources.folders import reading_tasks
+from radiocov.sources.stores import open_stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DOCUMENT = ("file_path", "member_no")
-"""What identifies a document. A single counts as member 0 of itself."""
+MEMBER = ("file_path", "member_no")
+"""What identifies a member. A single counts as member 0 of itself."""
+
+DOCUMENT = (*MEMBER, "part_no")
+"""What identifies a document. Only a member that is opened by content can have several."""
 
 IS_SINGLE = is_single_archive("file_path")
 
 # XML inflates some twentyfold and is slow to parse, so a task gets few compressed bytes.
 PACKED_BYTES_PER_TASK = 16 << 20
 
-_CHUNK_BYTES = 1 << 20
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    struct.error,
-    EOFError,
-    IndexError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
-
-Content = Callable[[], Iterable[bytes]]
-"""Gives a document's bytes in chunks, from the start each time it is called."""
-
-
-class _Unreadable(Exception):
-    """A member is cut off, corrupt or without entries."""
-
-
-def _members(name: str, is_single: bool, content: bytes) -> Iterator[tuple]:
-    """``(member_no, name, reason, packed bytes)`` for each member of an archive."""
-    if is_single:
-        yield 0, name, None, content
-        return
-    try:
-        bundle = zipfile.ZipFile(io.BytesIO(content))
-        entries = bundle.infolist()
-    except _DAMAGE:
-        entries = []
-    if not entries:
-        yield 0, name, "bad_archive", None
-    for member_no, entry in enumerate(entries):
-        member = entry.filename.rpartition("/")[2]
-        if member.lower().endswith((".gz", ".zip")):
-            try:
-                yield member_no, member, None, bundle.read(entry)
-            except _DAMAGE:
-                yield member_no, member, "bad_member", None
-        elif not entry.filename.endswith("/"):
-            yield member_no, member, "skipped_member", None
+_SOURCE = {"entry": containers.ENTRY, "stored_at": "string", "packed": "binary"}
+_MEMBER = {"member_no": "int", "member_name": "string", "reason": "string", **_SOURCE}
+_NOWHERE = (None,) * len(_SOURCE)
+
+
+def _source(archive: bytes | str, entry: dict | None = None) -> tuple:
+    """The ``_SOURCE`` of a whole archive, given by its content or its URI, or of one entry."""
+    if isinstance(archive, str):
+        return entry, archive, None
+    if entry is None:
+        return None, None, archive
+    return entry | {"start": 0}, None, archive[entry["start"] : entry["start"] + entry["length"]]
+
+
+def _members(
+    name: str, is_single: bool, by_content: bool, only: list[int] | None, archive: bytes | str
+) -> Iterator[tuple]:
+    """A ``_MEMBER`` for each member of an archive, or for ``only`` some."""
+    entries, is_whole = [], is_single and not by_content
+    if not is_whole:
+        try:
+            with open_stored(archive) if isinstance(archive, str) else io.BytesIO(archive) as file:
+                is_whole = by_content and only is None and not containers.is_zip(file)
+                entries = [] if is_whole else list(containers.directory(file))
+        except containers.DAMAGE:
+            pass
+    if is_whole:
+        yield 0, name, None, *_source(archive)
+    elif all(by_content and path.endswith("/") for path, _ in entries):
+        yield 0, name, "bad_archive", *_NOWHERE
+
+    wanted = range(len(entries)) if only is None else set(only)
+    for member_no, (path, entry) in enumerate(entries):
+        member = containers.base_name(path)
+        if path.endswith("/") or member_no not in wanted:
+            continue
+        if not (by_content or member.lower().endswith((".gz", ".zip"))):
+            yield member_no, member, "skipped_member", *_NOWHERE
+        elif entry is None:
+            yield member_no, member, "bad_member", *_NOWHERE
+        else:
+            yield member_no, member, None, *_source(archive, entry)
 
 
 def _read_member(
-    read: Callable[[Content], Iterable[tuple]], width: int, name: str, packed: bytes | None
+    read: Callable[[Content], Iterable[tuple]],
+    width: int,
+    name: str,
+    by_content: bool,
+    entry: dict | None,
+    uri: str | None,
+    packed: bytes | None,
 ) -> Iterator[tuple]:
-    """``(name of the first entry, piece_no, ...)`` for each piece that ``read`` makes of a member.
+    """``(name, part_no, piece_no, ...)`` for each piece that ``read`` makes of a member.
 
-    An unreadable member gives one piece without a name, and ``width`` further nulls.
+    What is unreadable ends in a piece 0 without a name, and ``width`` further nulls.
     """
-    entry_name = name
+    find = containers.documents_by_content if by_content else containers.document_by_name
+    with ExitStack() as files:
 
-    def content() -> Iterator[bytes]:
-        nonlocal entry_name
-        try:
-            if name.lower().endswith(".gz") and packed:
-                stream = gzip.open(io.BytesIO(packed))
-            else:
-                archive = zipfile.ZipFile(io.BytesIO(packed))
-                first = archive.infolist()[0]
-                entry_name, stream = first.filename.rpartition("/")[2], archive.open(first)
-            yield from iter(partial(stream.read, _CHUNK_BYTES), b"")
-        except _DAMAGE as error:
-            raise _Unreadable from error
-
-    try:
-        for piece_no, piece in enumerate(read(content)):
-            yield entry_name, piece_no, *piece
-    except _Unreadable:
-        yield None, 0, *[None] * width
-
-
-def list_members(archives: DataFrame, tasks: int | None = None) -> DataFrame:
-    """One row per member, still ``packed``, or with the ``reason`` why it cannot be used."""
-    labelled = archives.select("*", *named(name=base_name("file_path"), is_single=IS_SINGLE))
-    members = expand(
-        labelled,
-        _members,
-        ("name", "is_single", "content"),
-        {"member_no": "int", "member_name": "string", "reason": "string", "packed": "binary"},
-        last_length,
-    )
-    return members.repartition(tasks or task_count(archives, PACKED_BYTES_PER_TASK), *DOCUMENT)
+        def opener() -> BinaryIO:
+            expected = [entry["length"]] if entry else []
+            file = files.enter_context(open_stored(uri, *expected)) if uri else io.BytesIO(packed)
+            return containers.open_entry(file, entry) if entry else file
+
+        for number, (found_name, content) in enumerate(find(opener, name)):
+            part_no = number if by_content else None
+            try:
+                for piece in read(content):
+                    yield found_name, part_no, *piece
+            except containers.Unreadable:
+                yield None, part_no, 0, *[None] * width
+
+
+def list_members(archives: DataFrame, by_content: bool = False) -> DataFrame:
+    """One row per member, not yet inflated, or with the ``reason`` why it cannot be used.
+
+    Archives have their ``content``, or the ``uri`` and ``size_bytes`` of a file. If they have a
+    list ``only_members``, the other members give no row. Names tell the formats, unless
+    ``by_content`` is set: then the leading bytes do, and every entry is a member.
+    """
+    is_stored, columns = "uri" in archives.columns, archives.columns
+    tasks = reading_tasks(archives) or task_count(archives, PACKED_BYTES_PER_TASK)
+    given = {
+        "name": base_name("file_path"),
+        "is_single": IS_SINGLE,
+        "by_content": str(by_content),
+        "only": "only_members" if "only_members" in columns else "CAST(NULL AS array<int>)",
+    }
+    spread = archives.repartition(tasks, "uri") if is_stored else archives
+    labelled = spread.select("*", *named(**given)).drop("only_members")
+    inputs = (*given, "uri" if is_stored else "content")
+    members = expand(labelled, _members, inputs, _MEMBER, last_length)
+    return members.repartition(tasks, *MEMBER).select("*", *named(by_content=str(by_content)))
 
 
 def read_members(
@@ -130,23 +146,25 @@ def read_members(
     outputs: Layout,
     size_of: Callable[[tuple], int],
 ) -> DataFrame:
-    """The pieces that ``read`` makes of each member, or one with the ``reason`` why it has none.
+    """The pieces that ``read`` makes of each document, or a piece 0 with the ``reason`` why not.
 
-    ``read`` must go through the content once before its first piece, which is how damage shows.
-    The ``doc_name`` of a bundled document is its member's, and that of a zipped single its entry's.
+    Pieces begin with their ``piece_no``. Damage may show only at the end, so ``read`` must have
+    gone through the whole content before it gives piece 0. By name, a bundled document's
+    ``doc_name`` is its member's, and that of a zipped single is its entry's.
     """
     documents = expand(
-        members.selectExpr("*", "member_name AS name"),
+        members.selectExpr("*", "member_name AS name", "entry IS NULL AS is_whole"),
         partial(_read_member, read, len(outputs)),
-        ("name", "packed"),
-        {"entry_name": "string", "piece_no": "int", **outputs},
+        ("name", "by_content", *_SOURCE),
+        {"found_name": "string", "part_no": "int", "piece_no": "int", **outputs},
         size_of,
     )
-    damage = f"IF({IS_SINGLE}, 'bad_archive', 'bad_member')"
+    inner_name = "IF(is_whole OR part_no IS NOT NULL, found_name, NULL)"
+    damage = "IF(found_name IS NULL, IF(is_whole, 'bad_archive', 'bad_member'), NULL)"
     return documents.selectExpr(
-        "* EXCEPT (member_name, entry_name, reason)",
-        f"IF({IS_SINGLE}, coalesce(entry_name, member_name), member_name) AS doc_name",
-        f"IF(entry_name IS NULL, coalesce(reason, {damage}), NULL) AS reason",
+        "* EXCEPT (member_name, is_whole, found_name, reason)",
+        f"coalesce({inner_name}, member_name) AS doc_name",
+        f"coalesce(reason, {damage}) AS reason",
     )
 
 
@@ -155,21 +173,21 @@ def _pieces(content: Content) -> Iterator[tuple]:
     for last in content():
         digest.update(last)
         size += len(last)
-    for chunk in content() if size > len(last) else [last]:
-        yield size, digest.hexdigest(), chunk
+    for piece_no, chunk in enumerate(content() if size > len(last) else [last]):
+        yield piece_no, size, digest.hexdigest(), chunk
 
 
-def unpack(archives: DataFrame) -> DataFrame:
+def unpack(archives: DataFrame, by_content: bool = False) -> DataFrame:
     """Every ``document`` of the archives, and a row with a ``reason`` for all that is unreadable.
 
     A document comes in pieces of up to a megabyte, in the order of ``piece_no``. Each has the
     ``n_bytes`` and the ``sha256`` of the whole.
     """
     outputs = {"n_bytes": "bigint", "sha256": "string", "document": "binary"}
-    return read_members(list_members(archives), _pieces, outputs, last_length)
+    return read_members(list_members(archives, by_content), _pieces, outputs, last_length)
 
 
-def document_digests(archives: DataFrame) -> DataFrame:
+def document_digests(archives: DataFrame, by_content: bool = False) -> DataFrame:
     """The name, length and SHA-256 of every readable document."""
-    firsts = unpack(archives).where("reason IS NULL AND piece_no = 0")
+    firsts = unpack(archives, by_content).where("reason IS NULL AND piece_no = 0")
     return firsts.drop("document", "reason", "piece_no")

@@ -3,7 +3,7 @@
 Tasks list a tree level by level and read files by their paths, through Arrow's file systems. Unlike
 Spark's own file index, that gathers the paths in no one process, leaves unwanted folders unlisted,
 and sees empty files. Readers give each file's ``uri`` and ``size_bytes`` instead of its content, so
-that jobs can choose among the files before :func:`with_content` opens any.
+that jobs can choose among the files before they open any.
 """
 
 import math
@@ -22,7 +22,8 @@ from radiocov.functions.sql import literal, named
 from radiocov.partitioning import cores
 from radiocov.sources.expanding import expand, last_length
 from radiocov.sources.filesystem import Folder
-from radiocov.sources.scratch import Scratch, materialize, scratch_path
+from radiocov.sources.scratch import materialize, result_scratch
+from radiocov.sources.stores import STORE, resolve
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,20 +32,9 @@ _BYTES_PER_TASK = 16 << 20
 _BACKUP_DATE_LEVEL = 3
 
 # Ledgers and registries hold plain paths, without the scheme and host of a URI.
-_STORE = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
-_PLAIN_PATH = f"regexp_replace(uri, {literal(_STORE)}, '')"
+_PLAIN_PATH = f"regexp_replace(uri, {literal(STORE)}, '')"
 _MODIFIED_AT = "CAST(modified AS timestamp_ntz)"
 
-_stores: dict[str, tuple[fs.FileSystem, str]] = {}
-
-
-def _resolved(uri: str) -> tuple[fs.FileSystem, str]:
-    store = re.match(_STORE, uri)[0]
-    if store not in _stores:
-        _stores[store] = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", store) + "/")
-    system, root = _stores[store]
-    return system, root.rstrip("/") + uri.removeprefix(store)
-
 
 def _described(uri: str, entry: fs.FileInfo) -> tuple:
     return uri, entry.type == fs.FileType.Directory, entry.size, entry.mtime
@@ -52,7 +42,7 @@ def _described(uri: str, entry: fs.FileInfo) -> tuple:
 
 def _entries(folder: str) -> Iterator[tuple]:
     """The files and folders in a folder, without the hidden ones that Spark skips too."""
-    system, path = _resolved(folder)
+    system, path = resolve(folder)
     for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
         is_hidden = entry.base_name.startswith(("_", "."))
         if entry.type in (fs.FileType.File, fs.FileType.Directory) and not is_hidden:
@@ -60,13 +50,13 @@ def _entries(folder: str) -> Iterator[tuple]:
 
 
 def _file_at(uri: str) -> list[tuple]:
-    system, path = _resolved(uri)
+    system, path = resolve(uri)
     entry = system.get_file_info(path)
     return [_described(uri, entry)] if entry.is_file else []
 
 
 def _content(uri: str) -> list[tuple]:
-    system, path = _resolved(uri)
+    system, path = resolve(uri)
     with system.open_input_file(path) as file:
         if file.size() >= 1 << 31:
             raise OverflowError(f"{uri} is larger than the 2 GB that one Spark value can hold")
@@ -75,7 +65,7 @@ def _content(uri: str) -> list[tuple]:
 
 def _walk(tops: DataFrame, is_wanted: Callable[[int], str] = lambda level: "true") -> DataFrame:
     """The files below each ``uri``. At each level from 0, only the wanted folders are entered."""
-    scratch, levels = Scratch(scratch_path(tops.sparkSession, "listing")), []
+    scratch, levels = result_scratch(tops.sparkSession), []
     folders = tops.repartition(cores(tops), "uri")
     while True:
         enter = f"is_folder AND {is_wanted(len(levels))}"
@@ -140,15 +130,20 @@ def _as_archives(files: DataFrame) -> DataFrame:
     return files.select(*described, "uri", "size_bytes")
 
 
-def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a staging area (``.../<nid>/<name>``), to stand for ``landed_archives``."""
-    return _as_archives(_walk(_top(spark, folder)))
+def read_archive_folder(
+    spark: SparkSession, folder: str, days: Iterable[date] | None = None
+) -> DataFrame:
+    """The files of a staging area (``<date>/<nid>/<name>``), to stand for ``landed_archives``.
+
+    With ``days``, the folders of other dates are not entered.
+    """
+    return _as_archives(_walk(_top(spark, folder), _dated_at(0, days)))
 
 
 def archives_at(tasks: DataFrame, folder: str) -> DataFrame:
     """The same for those of the tasks' files that have landed there. No folder is listed."""
     top = Folder(tasks.sparkSession, folder).uri
-    store = re.match(_STORE, top)[0]
+    store = re.match(STORE, top)[0]
     uris = tasks.select(*named(uri=f"{literal(store)} || filename"))
     uris = uris.where(f"startswith(uri, {literal(top.rstrip('/') + '/')})")
     uris = uris.repartition(cores(tasks), "uri").distinct()
@@ -166,10 +161,9 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Plain XML files with their bytes, like ``xml_reports`` but with the path as ``report_id``."""
+    """Plain XML files, to stand for ``xml_reports``, with the path as ``report_id``."""
     described = named(report_id=_PLAIN_PATH, file_name=base_name("uri"))
-    files = _walk(_top(spark, folder)).select(*described, "uri", "size_bytes")
-    return with_content(files, "xml_text")
+    return _walk(_top(spark, folder)).select(*described, "uri", "size_bytes")
 
 
 def reading_tasks(files: DataFrame) -> int | None:
