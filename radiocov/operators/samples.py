@@ -4,19 +4,25 @@ A sample is the first primary object of a connection, time stamp and cell within
 first value row gives the serving fields and every value row gives one neighbour entry. Later
 objects with the same key in secondary sections overwrite the serving fields that they name.
 
-All objects with one key already lie in one row: that of their report, or of one piece of a large
-report. Sorting them there by key brings each sample together with its repeats and updates in
-n log n steps, so raw measurements are never shuffled.
+Everything rests on the *run* of each key: its objects in document order. A small report lies in one
+row, where sorting makes the runs without any shuffle. The objects of a large report come loose, and
+a shuffle by report and key makes them, which Spark can spill and share among all executors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiocov.functions.sql import let, literal, named, one_of, positions, record, run_length
 from radiocov.functions.text import NIL, integer
+from radiocov.partitioning import lookup
 from radiocov.schemas import NEIGHBOUR_COLUMNS, NEIGHBOUR_FIELDS, SERVING_COLUMNS, SERVING_FIELDS
+from radiocov.sources.archives import DOCUMENT
+from radiocov.sources.scratch import result_scratch
+
+_CONTENT = ("totals", "sections")
+_IS_PRIMARY = "object -> object.layout.is_primary"
 
 
 def _places(fields: Sequence[str]) -> str:
@@ -25,37 +31,90 @@ def _places(fields: Sequence[str]) -> str:
     return f"array({', '.join(found)})"
 
 
-def _objects_by_key(**places: str) -> str:
-    """The objects that have values, sorted by sample key and then by position.
+def _runs_within_rows(parsed: DataFrame, layout: str) -> DataFrame:
+    """Each ``run`` with a primary object, of objects that have values, and its ``sample_no``.
 
-    Each has the ``layout`` of its section: whether that is primary, and the given ``places``.
+    An object has the ``layout`` of its section. Here, each stands for itself alone.
     """
-    layout = record(is_primary="section.is_primary", **places)
-    layouts = f"transform(sections, (section, section_no) -> {layout})"
     described = record(
-        key="object.key", object_no="object.object_no", layout="layout", rows="object.rows"
+        key="object.key",
+        object_no="object.object_no",
+        layout="layout",
+        rows="object.rows",
+        stands_for="1L",
     )
-    per_section = f"""zip_with(sections, {layouts},
+    per_section = f"""zip_with(sections, transform(sections, section -> {layout}),
         (section, layout) -> transform(section.objects, object -> {described}))"""
-    return f"sort_array(filter(flatten({per_section}), object -> size(object.rows) > 0))"
-
-
-def _with_updates(parsed: DataFrame, **places: str) -> DataFrame:
-    """One row for each ``sample``, with all its ``primaries`` and its ``later`` updates."""
     run = f"slice(objects, start + 1, {run_length('objects', 'starts', 'run_no')})"
     runs = let(
-        f"""filter(transform(starts, (start, run_no) -> {run}),
-                   run -> exists(run, object -> object.layout.is_primary))""",
-        objects=_objects_by_key(**places),
+        f"filter(transform(starts, (start, run_no) -> {run}), run -> exists(run, {_IS_PRIMARY}))",
+        objects=f"sort_array(filter(flatten({per_section}), object -> size(object.rows) > 0))",
         starts=positions("objects", "i = 0 OR item.key != objects[i - 1].key"),
     )
-    is_update = "NOT object.layout.is_primary AND object.object_no > sample.object_no"
-    return (
-        parsed.selectExpr("* EXCEPT (sections)", f"posexplode_outer({runs}) AS (sample_no, run)")
-        .selectExpr("*", "filter(run, object -> object.layout.is_primary) AS primaries")
-        .selectExpr("*", "primaries[0] AS sample")
-        .selectExpr("*", f"filter(run, object -> {is_update}) AS later")
+    return parsed.selectExpr("*", f"posexplode_outer({runs}) AS (sample_no, run)").drop(*_CONTENT)
+
+
+def _runs_by_shuffle(pieces: DataFrame, layout: str) -> DataFrame:
+    """The same from loose objects, for the reports whose closing piece accepts them.
+
+    Of a key's objects in one section, only the first matters if that is primary, and otherwise only
+    the last. It stands for them all, so a run stays short however often its key is repeated.
+    """
+    names = (name for name in ("report_id", *DOCUMENT) if name in pieces.columns)
+    pieces = pieces.select("*", F.struct(*names).alias("report"))
+    precedence = "IF(layout.is_primary, -object_no, object_no)"
+    runs = (
+        pieces.selectExpr("report", "loose AS section")
+        .selectExpr("report", "section.objects", f"explode(array({layout})) AS layout")
+        .selectExpr("report", "layout", "inline(objects)")
+        .where("size(rows) > 0")
+        .repartition("report", "key")
+        .groupBy("report", "key", "layout.section_no")
+        .agg(*named(one=f"max_by(struct(object_no, layout, rows), {precedence})", count="count(*)"))
+        .groupBy("report", "key")
+        .agg(*named(run="sort_array(collect_list(struct(key, one.*, count AS stands_for)))"))
+        .where(f"exists(run, {_IS_PRIMARY})")
     )
+    closing = pieces.where("piece_no = 0").drop("piece_no")
+    accepted = lookup(runs, closing, ["report"], spread_by=["key"]).drop("report", "key")
+    return accepted.select("*", *named(piece_no="1", sample_no="0"))
+
+
+def _per_sample(
+    parsed: DataFrame, decode: Callable[[DataFrame, list[str]], DataFrame], **places: str
+) -> DataFrame:
+    """Decode each ``sample``, given all its ``primaries``, its ``later`` updates and what to keep.
+
+    Objects know whether their section is primary, and the given ``places``. Unless the caller has
+    dropped the column ``loose``, the result is stored, with the loose objects beside it. That way
+    the reports are parsed once, although only parsing tells which are large.
+    """
+    layout = record(section_no="section.section_no", is_primary="section.is_primary", **places)
+    keep = [name for name in parsed.columns if name not in _CONTENT]
+    is_update = "NOT object.layout.is_primary AND object.object_no > sample.object_no"
+
+    def decoded(runs: DataFrame) -> DataFrame:
+        return decode(
+            runs.selectExpr("*", f"filter(run, {_IS_PRIMARY}) AS primaries")
+            .selectExpr("*", "primaries[0] AS sample")
+            .selectExpr("*", f"filter(run, object -> {is_update}) AS later"),
+            keep,
+        )
+
+    result = decoded(_runs_within_rows(parsed, layout))
+    if "loose" not in keep:
+        return result
+    scratch = result_scratch(parsed.sparkSession)
+    stored, seen = scratch.keep_and_measure(result, loose="count(loose)")
+    result = stored.where("piece_no = 0")
+    if seen["loose"]:
+        pieces = stored.where("loose IS NOT NULL").select(keep)
+        result = result.union(scratch.keep(decoded(_runs_by_shuffle(pieces, layout))))
+    return result.drop("loose")
+
+
+def _objects_in(objects: str) -> str:
+    return f"aggregate({objects}, 0L, (total, object) -> total + object.stands_for)"
 
 
 def _overrides() -> str:
@@ -79,42 +138,47 @@ def _neighbours(fields: Sequence[str]) -> str:
 
 
 def explode_samples(
-    parsed: DataFrame, neighbour_fields: Sequence[str] = NEIGHBOUR_FIELDS
+    parsed: DataFrame, neighbour_fields: Sequence[str] = NEIGHBOUR_FIELDS, **added: str
 ) -> DataFrame:
-    """Replace ``sections`` by one row per sample, numbered from 0 in each piece by ``sample_no``.
+    """Replace ``sections`` by one stored row per sample, with any ``added`` expressions.
 
-    A report without samples keeps one row, with null sample columns, so a single pass accounts for
-    every report. ``object_no`` is the sample's position among all objects of its report,
-    ``repeats`` counts the primary objects that were dropped in its favour, and ``updates`` the
-    secondary objects applied to it. Only the ``neighbour_fields`` are decoded.
+    Every report has one row with ``piece_no`` 0 and a ``sample_no`` of 0, or of null if that row
+    holds no sample, so a single pass accounts for all reports. ``object_no`` is the sample's
+    position among all objects of its report, ``repeats`` counts the primary objects that were
+    dropped in its favour, and ``updates`` the secondary objects applied to it. Only the
+    ``neighbour_fields`` are decoded.
     """
-    keep = [name for name in parsed.columns if name != "sections"]
     serving = {
         name.lower(): f"coalesce(get(overrides, {at}), get(value_rows[0], serving_at[{at}]))"
         for at, name in enumerate(SERVING_FIELDS)
     }
-    return (
-        _with_updates(parsed, serving=_places(SERVING_FIELDS), neighbour=_places(neighbour_fields))
-        .select(
-            *keep,
-            "sample_no",
-            *named(
-                object_no="sample.object_no",
-                eci=integer("sample.key.cell", "bigint"),
-                ue_id=integer("sample.key.ue", "bigint"),
-                ts="try_cast(sample.key.stamp AS timestamp_ntz)",
-                repeats="bigint(array_size(primaries) - 1)",
-                updates="bigint(array_size(later))",
-                value_rows="transform(sample.rows, row -> split(row, ' '))",
-                serving_at="sample.layout.serving",
-                neighbour_at="sample.layout.neighbour",
-                overrides=_overrides(),
-            ),
+
+    def decode(samples: DataFrame, keep: list[str]) -> DataFrame:
+        return (
+            samples.select(
+                *keep,
+                "sample_no",
+                *named(
+                    object_no="sample.object_no",
+                    eci=integer("sample.key.cell", "bigint"),
+                    ue_id=integer("sample.key.ue", "bigint"),
+                    ts="try_cast(sample.key.stamp AS timestamp_ntz)",
+                    repeats=f"{_objects_in('primaries')} - 1",
+                    updates=_objects_in("later"),
+                    value_rows="transform(sample.rows, row -> split(row, ' '))",
+                    serving_at="sample.layout.serving",
+                    neighbour_at="sample.layout.neighbour",
+                    overrides=_overrides(),
+                ),
+            )
+            .select("*", *named(**serving, neighbours=_neighbours(neighbour_fields)))
+            .withColumns({name: F.expr(integer(name)) for name in serving})
+            .drop("value_rows", "serving_at", "neighbour_at", "overrides")
+            .select("*", *named(**added))
         )
-        .select("*", *named(**serving, neighbours=_neighbours(neighbour_fields)))
-        .withColumns({name: F.expr(integer(name)) for name in serving})
-        .drop("value_rows", "serving_at", "neighbour_at", "overrides")
-    )
+
+    places = {"serving": _places(SERVING_FIELDS), "neighbour": _places(neighbour_fields)}
+    return _per_sample(parsed, decode, **places)
 
 
 def assemble_samples(parsed: DataFrame) -> DataFrame:
@@ -131,13 +195,13 @@ def extra_serving_fields(parsed: DataFrame) -> DataFrame:
     """
     standard = one_of("lower(name)", (*SERVING_COLUMNS, *NEIGHBOUR_COLUMNS))
     extras = f"""transform(filter(array_distinct(section.names), name -> NOT {standard}),
-        name -> struct(name, int(array_position(section.names, name)) - 1 AS at, section_no))"""
+        name -> struct(name, int(array_position(section.names, name)) - 1 AS at))"""
 
     def settings(source: str, row: int) -> str:
         setting = record(
             field_name="extra.name",
             raw_value=f"nullif(get(values, extra.at), '{NIL}')",
-            section_no="extra.section_no",
+            section_no=f"{source}.layout.section_no",
         )
         values = f"split(element_at({source}.rows, {row}), ' ')"
         return let(f"transform({source}.layout.extras, extra -> {setting})", values=values)
@@ -148,9 +212,13 @@ def extra_serving_fields(parsed: DataFrame) -> DataFrame:
         newest_first=f"concat(flatten({updated}), {settings('sample', 1)})",
         names="newest_first.field_name",
     )
-    keep = [name for name in parsed.columns if name not in ("sections", "status", "piece_no")]
+
+    def decode(samples: DataFrame, keep: list[str]) -> DataFrame:
+        return samples.selectExpr(*keep, "sample.object_no", f"inline_outer({final})")
+
     return (
-        _with_updates(parsed, extras=extras)
-        .selectExpr(*keep, "sample.object_no", f"inline({final})")
+        _per_sample(parsed, decode, extras=extras)
+        .where("field_name IS NOT NULL")
+        .drop("status", "piece_no")
         .select("*", *named(code=integer("raw_value", "bigint")))
     )

@@ -18,10 +18,11 @@ from radiocov.plans.records import PATH_RANGE, read_chosen, supersede
 from radiocov.schemas import CSV_LAYOUTS, NEIGHBOUR_DETAIL_COLUMNS, NEIGHBOUR_FIELDS
 from radiocov.session import concurrently
 from radiocov.sources.counter_csv import fits_layout, parse_lines, read_lines, write_csv
+from radiocov.sources.dated import Table
 from radiocov.sources.filesystem import new_folder
 from radiocov.sources.folders import with_content
-from radiocov.sources.scratch import temporary_scratch
-from radiocov.sources.warehouse import Table, Warehouse
+from radiocov.sources.scratch import job_scratch, temporary_scratch
+from radiocov.sources.warehouse import Warehouse
 from radiocov.sources.xml_reports import apply_retention, parse_reports, spread
 
 _DETAIL_FIELDS = [name for name in NEIGHBOUR_FIELDS if name.lower() in NEIGHBOUR_DETAIL_COLUMNS]
@@ -44,8 +45,8 @@ def convert_reports(
     """
     spark = reports.sparkSession
     current = apply_retention(parse_reports(spread(reports)), as_of)
-    with new_folder(spark, target) as draft, temporary_scratch(spark) as scratch:
-        parsed = scratch.keep(explode_samples(current, _DETAIL_FIELDS))
+    with new_folder(spark, target) as draft, job_scratch(spark):
+        parsed = explode_samples(current, _DETAIL_FIELDS)
         samples = parsed.where("sample_no IS NOT NULL")
         outputs = {
             table: count(samples, rules, ["report_id"]) for table, count in COUNTER_TABLES.items()

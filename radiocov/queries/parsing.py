@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from radiocov.analysis import uplink
 from radiocov.functions.sql import named
 from radiocov.functions.times import hour_start, hours_between, is_late
 from radiocov.operators import samples
@@ -11,7 +12,7 @@ from radiocov.plans.ingest import parse_documents
 from radiocov.queries.workspace import AS_OF
 from radiocov.schemas import SERVING_COLUMNS
 from radiocov.sources import xml_reports
-from radiocov.sources.archives import DOCUMENT, IS_SINGLE, document_digests, list_members
+from radiocov.sources.archives import DOCUMENT, IS_SINGLE, MEMBER, document_digests, list_members
 from radiocov.sources.tables import read_table
 
 _DIGEST = ("doc_name", "n_bytes", "sha256")
@@ -22,10 +23,16 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return xml_reports.parse_reports(xml_reports.spread(read_table(spark, data_dir, "xml_reports")))
 
 
+def _parsed_for_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where no report is large, samples need not be stored on their way."""
+    has_large = xml_reports.has_large_report(read_table(spark, data_dir, "xml_reports"))
+    return _parsed(spark, data_dir) if has_large else _parsed(spark, data_dir).drop("loose")
+
+
 def unpack_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable documents in the zip bundles, with their length and digest."""
     bundles = read_table(spark, data_dir, "landed_archives").where(f"NOT {IS_SINGLE}")
-    return document_digests(bundles.select("file_path", "content")).select(*DOCUMENT, *_DIGEST)
+    return document_digests(bundles.select("file_path", "content")).select(*MEMBER, *_DIGEST)
 
 
 def unpack_singles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +41,18 @@ def unpack_singles(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_digests(singles.drop("landed_at")).select("file_path", "nid", *_DIGEST)
 
 
+def unpack_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document at any depth of any archive, with formats told from the leading bytes."""
+    archives = read_table(spark, data_dir, "landed_archives").select("file_path", "content")
+    return document_digests(archives, by_content=True).select(*DOCUMENT, *_DIGEST)
+
+
 def late_files(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The usable reports that landed too late for the hourly runs, and by how many hours."""
     reports = parse_documents(list_members(read_table(spark, data_dir, "landed_archives")), as_of)
     delay = named(hours_after_start=hours_between(hour_start("starttime"), "landed_at"))
     late = reports.where(f"reason IS NULL AND piece_no = 0 AND {is_late('starttime', 'landed_at')}")
-    return late.select(*DOCUMENT, "enbid", "starttime", "landed_at", *delay)
+    return late.select(*MEMBER, "enbid", "starttime", "landed_at", *delay)
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +74,7 @@ def decode_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sample of the valid reports, with its neighbour entries as JSON."""
-    return samples.assemble_samples(_parsed(spark, data_dir)).select(
+    return samples.assemble_samples(_parsed_for_samples(spark, data_dir)).select(
         *_SAMPLE,
         "starttime",
         "enbid",
@@ -76,7 +89,7 @@ def assemble_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report and cell, the samples kept and the repeated objects dropped in their favour."""
     return (
-        samples.assemble_samples(_parsed(spark, data_dir))
+        samples.assemble_samples(_parsed_for_samples(spark, data_dir))
         .groupBy("report_id", "eci")
         .agg(*named(samples="count(*)", dropped_repeats="sum(repeats)"))
     )
@@ -84,11 +97,16 @@ def dedupe_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_secondary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's serving fields after the later, secondary sections have updated them."""
-    assembled = samples.assemble_samples(_parsed(spark, data_dir))
+    assembled = samples.assemble_samples(_parsed_for_samples(spark, data_dir))
     return assembled.select(*_SAMPLE, *SERVING_COLUMNS, "updates")
 
 
 def extra_serving_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's serving fields beyond the standard twelve, as its report names them."""
-    extras = samples.extra_serving_fields(_parsed(spark, data_dir))
+    extras = samples.extra_serving_fields(_parsed_for_samples(spark, data_dir))
     return extras.select(*_SAMPLE, "field_name", "raw_value", "code", "section_no")
+
+
+def uplink_interference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interference that each cell receives per day, carrier and subframe."""
+    return uplink.uplink_interference(_parsed(spark, data_dir))

@@ -18,17 +18,24 @@ The wrappers ``eNB`` and ``measurement`` carry no meaning.
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from radiocov.functions.names import station_id
 from radiocov.functions.sql import let, named, record
 from radiocov.functions.text import integer
 from radiocov.functions.times import is_retained, iso_time
 from radiocov.partitioning import cores, task_count
+from radiocov.sources import xml_scanner
 from radiocov.sources.archives import PACKED_BYTES_PER_TASK, read_members
 from radiocov.sources.expanding import expand
+from radiocov.sources.folders import reading_tasks
 from radiocov.sources.xml_scanner import PIECE, scan_report, scan_text, text_bytes
 
+ALL_SECTIONS = "array_compact(coalesce(sections, array()) || array(loose))"
+"""The sections of a piece, with the objects that it has of them."""
+
 _STATUS = """CASE
+    WHEN piece_no > 0 THEN NULL
     WHEN enbid IS NULL THEN 'bad_name'
     WHEN fault = 'bad_xml' THEN fault
     WHEN period IS NULL THEN 'bad_header'
@@ -36,16 +43,21 @@ _STATUS = """CASE
 
 
 def spread(reports: DataFrame) -> DataFrame:
-    """Share the costly parsing among all cores, if a table has too few bytes for that.
-
-    Reports that come as bytes, from a folder, have been shared out for reading already.
-    """
-    is_from_folder = dict(reports.dtypes)["xml_text"] == "binary"
-    if is_from_folder or task_count(reports, PACKED_BYTES_PER_TASK) > cores(reports):
+    """Share the costly parsing among all cores, for a folder or a table with too few bytes."""
+    if tasks := reading_tasks(reports):
+        return reports.repartition(tasks, "report_id")
+    if task_count(reports, PACKED_BYTES_PER_TASK) > cores(reports):
         return reports
     return reports.repartition(cores(reports), "report_id")
 
 
+def _only_if(parsed: DataFrame, is_kept: str) -> DataFrame:
+    """Empty the closing pieces of the other reports, which disowns their loose objects too."""
+    kept = f"piece_no > 0 OR {is_kept}"
+    names = ("totals", "sections", "loose")
+    return parsed.withColumns({name: F.expr(f"IF({kept}, {name}, NULL)") for name in names})
+
+
 def _judged(pieces: DataFrame, name: str) -> DataFrame:
     times = record(starttime=iso_time("header.starttime"), endtime=iso_time("header.endtime"))
     periods = f"""filter(transform(headers, header -> {times}),
@@ -58,24 +70,34 @@ def _judged(pieces: DataFrame, name: str) -> DataFrame:
         period=f"try_element_at({periods}, -1)",
         status=_STATUS,
     )
-    return pieces.selectExpr(
+    judged = pieces.selectExpr(
         f"* EXCEPT ({name}, fault, headers, text_bytes)", f"inline(array({verdict}))"
-    ).selectExpr("* EXCEPT (sections)", "IF(status = 'ok', sections, NULL) AS sections")
+    )
+    return _only_if(judged, "status = 'ok'")
 
 
 def parse_reports(reports: DataFrame) -> DataFrame:
-    """Replace ``file_name`` and ``xml_text`` by a ``status`` and what a valid report holds.
+    """Replace ``file_name`` and ``xml_text`` (or ``uri``) by a ``status`` and what a report holds.
 
     The status is ``ok`` or the first fault among ``bad_name``, ``bad_xml``, ``bad_header``,
     ``bad_object`` and ``short_row``. ``enbid`` (from the name, because the ``eNB`` tag is
-    unreliable), ``starttime``, ``endtime`` and ``sections`` are null unless it is ``ok``. A large
-    report gives several rows, numbered by ``piece_no``, among which its samples are shared out.
+    unreliable), ``starttime``, ``endtime`` and ``sections`` are null unless it is ``ok``. All that
+    is in the row with ``piece_no`` 0. A large report has further rows with its ``loose`` objects,
+    which count only if it is valid.
     """
-    encoded = reports.selectExpr("* EXCEPT (xml_text)", "binary(xml_text) AS xml_text")
-    pieces = expand(encoded, scan_text, ["xml_text"], {"piece_no": "int", **PIECE}, text_bytes)
+    if "uri" in reports.columns:
+        given = reports.selectExpr("* EXCEPT (uri, size_bytes)", "uri AS text")
+    else:
+        given = reports.selectExpr("* EXCEPT (xml_text)", "binary(xml_text) AS text")
+    pieces = expand(given, scan_text, ["text"], {"piece_no": "int", **PIECE}, text_bytes)
     return _judged(pieces, "file_name")
 
 
+def has_large_report(reports: DataFrame) -> bool:
+    """Whether parsing a table gives any ``loose`` objects, which takes only a scan to tell."""
+    return not reports.where(f"octet_length(xml_text) > {xml_scanner.WHOLE_BYTES}").isEmpty()
+
+
 def parse_members(members: DataFrame) -> DataFrame:
     """The same for members of archives, which are parsed while they are inflated."""
     return _judged(read_members(members, scan_report, PIECE, text_bytes), "doc_name")
@@ -83,26 +105,17 @@ def parse_members(members: DataFrame) -> DataFrame:
 
 def apply_retention(parsed: DataFrame, as_of: datetime) -> DataFrame:
     """Give valid reports that are too old to keep the status ``expired``, and no sections."""
-    expired = f"NOT {is_retained('starttime', as_of)}"
-    return parsed.selectExpr(
-        "* EXCEPT (status, sections)",
-        f"IF({expired}, 'expired', status) AS status",
-        f"IF({expired}, NULL, sections) AS sections",
-    )
+    status = F.expr(f"IF(NOT {is_retained('starttime', as_of)}, 'expired', status)")
+    return _only_if(parsed.withColumn("status", status), "status = 'ok'")
 
 
 def report_structure(parsed: DataFrame) -> DataFrame:
     """Each report with the numbers of its sections, primary sections, objects and value rows."""
-
-    def total(amount: str) -> str:
-        return f"aggregate(sections, 0L, (total, section) -> total + {amount})"
-
     return parsed.where("piece_no = 0").selectExpr(
-        "* EXCEPT (piece_no, sections)",
-        f"{total('1')} AS sections",
-        f"{total('int(section.is_primary)')} AS primary_sections",
-        f"{total('section.object_count')} AS objects",
-        f"{total('section.row_count')} AS value_rows",
+        "* EXCEPT (piece_no, totals, sections, loose)",
+        "bigint(array_size(sections)) AS sections",
+        "bigint(array_size(filter(sections, section -> section.is_primary))) AS primary_sections",
+        "totals.*",
     )
 
 
@@ -112,10 +125,11 @@ def field_profile(parsed: DataFrame) -> DataFrame:
     A name that a section repeats is bound to its first position.
     """
     return (
-        parsed.selectExpr("report_id", "posexplode(sections) AS (section_no, section)")
+        parsed.selectExpr("report_id", "piece_no", f"explode({ALL_SECTIONS}) AS section")
         .selectExpr(
             "report_id",
-            "section_no",
+            "piece_no",
+            "section.section_no",
             "section.is_primary",
             "transform(array_distinct(section.names), name -> "
             "struct(name AS field_name, int(array_position(section.names, name) - 1) AS field_no)"
@@ -132,6 +146,9 @@ def field_profile(parsed: DataFrame) -> DataFrame:
                 present="count(value)",
                 missing="count(values) - count(value)",
                 value_sum="try_sum(value)",
+                is_valid="any(piece_no = 0)",
             )
         )
+        .where("is_valid")
+        .drop("is_valid")
     )

@@ -1,36 +1,46 @@
 """Picking the headers, headings and objects out of a report while its text streams past.
 
 They are found at any depth, so wrappers do not matter, and the XML parser sees the unaltered text.
-A large report is handed on in pieces that each hold all the objects of some sample keys.
+A small report becomes one piece. The objects of a large one are handed on as they are parsed, and
+a closing piece gives the verdict on all of them, so memory does not grow with a report.
 """
 
 import io
-import pickle
 import re
 import sys
-import zlib
-from collections import defaultdict, deque
-from collections.abc import Callable, Iterable, Iterator
+from collections import deque
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched, count
 from xml.parsers import expat
 
 from pyspark import cloudpickle
 
+from radiocov.sources.containers import Content
+from radiocov.sources.stores import open_stored
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SECTION = """struct<
+    section_no int, names array<string>, is_primary boolean,
+    objects array<struct<
+        key struct<ue string, stamp string, cell string>, object_no int, rows array<string>>>>"""
+
 PIECE = {
     "fault": "string",
     "headers": "array<struct<starttime string, endtime string>>",
-    "sections": """array<struct<
-        names array<string>, is_primary boolean, object_count bigint, row_count bigint,
-        objects array<struct<
-            key struct<ue string, stamp string, cell string>,
-            object_no int, rows array<string>>>>>""",
+    "totals": "struct<objects bigint, value_rows bigint>",
+    "sections": f"array<{_SECTION}>",
+    "loose": _SECTION,
     "text_bytes": "bigint",
 }
-"""A piece has some of the objects. Its fault, headers and counts are those of the whole report."""
+"""Piece 0 closes a report, and has all its ``sections``. Those of a large report come without their
+objects, which lie ``loose`` in the other pieces; its piece 0 has an empty ``loose`` to say so."""
+
+WHOLE_BYTES = 4 << 20
+"""Up to this size, a report is a single piece."""
 
-_PIECE_BYTES = 4 << 20
-_SHELVES = 256
+_LOOSE_OBJECTS = 32
 _PRIMARY_FIELD = "LteScRSRP"
 _SPACE = " \t\r\n"
 _INTEGER = re.compile(r"\s*([+-]?)0*([0-9]{1,19})\s*", re.ASCII)
@@ -42,98 +52,84 @@ def _is_bigint(text: str) -> bool:
 
 
 class _Report:
-    """Handlers for the parser's events. ``objects`` pairs each object with its section number."""
+    """Handlers for the parser's events. An object before any heading is checked, but not kept."""
 
     def __init__(self):
-        self.faults, self.headers, self.sections, self.objects = set(), [], [], []
-        self.text, self._rows, self._count = [], None, 0
+        self.faults, self.headers, self.sections = set(), [], []
+        self.text, self.objects, self.value_rows, self._rows = [], 0, 0, None
+        self._section = {"names": [], "is_primary": False, "objects": deque(maxlen=0)}
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
         self.text.clear()
-        if tag == "object" and self.sections:
-            key = tuple(map(attributes.get, ("MmeUeS1apId", "TimeStamp", "id")))
-            section, self._rows = self.sections[-1], []
-            if None in key or (section["is_primary"] and not _is_bigint(key[2])):
+        if tag == "object":
+            key, self._rows = tuple(map(attributes.get, ("MmeUeS1apId", "TimeStamp", "id"))), []
+            if None in key or (self._section["is_primary"] and not _is_bigint(key[2])):
                 self.faults.add("bad_object")
-            self.objects.append((len(self.sections) - 1, (key, self._count, self._rows)))
-            section["object_count"] += 1
-            self._count += 1
+            self._section["objects"].append((key, self.objects, self._rows))
+            self.objects += 1
         elif tag == "fileHeader":
             self.headers.append((attributes.get("startTime"), attributes.get("endTime")))
 
     def end(self, tag: str) -> None:
         if tag == "v" and self._rows is not None:
-            row, section = "".join(self.text).strip(_SPACE), self.sections[-1]
-            if row.count(" ") + 1 < len(section["names"]):
+            row = "".join(self.text).strip(_SPACE)
+            if row.count(" ") + 1 < len(self._section["names"]):
                 self.faults.add("short_row")
             self._rows.append(row)
-            section["row_count"] += 1
+            self.value_rows += 1
         elif tag == "object":
             self._rows = None
         elif tag == "smr":
             names = "".join(self.text).strip(_SPACE).replace("MR.", "").split(" ")
-            counts = {"object_count": 0, "row_count": 0}
-            self.sections.append({"names": names, "is_primary": _PRIMARY_FIELD in names, **counts})
-
-    def shelve(self, shelves: dict[int, list[bytes]]) -> None:
-        """Compress the finished objects by key, so that they take little room."""
-        finished = len(self.objects) - (self._rows is not None)
-        by_shelf = defaultdict(list)
-        for entry in self.objects[:finished]:
-            _, (key, _, _) = entry
-            by_shelf[zlib.crc32(repr(key).encode()) % _SHELVES].append(entry)
-        del self.objects[:finished]
-        for shelf, entries in by_shelf.items():
-            shelves[shelf].append(zlib.compress(pickle.dumps(entries), 1))
-
-    def piece(self, objects: Iterable[tuple], text_bytes: int) -> tuple:
-        sections = [{**section, "objects": []} for section in self.sections]
-        for section_no, item in objects:
-            sections[section_no]["objects"].append(item)
-        return None, self.headers, sections, text_bytes
-
-
-def scan_report(content: Callable[[], Iterable[bytes]]) -> Iterator[tuple]:
-    """The pieces of a report in UTF-8. A faulty one is a single piece without sections."""
-    report, shelves = _Report(), defaultdict(list)
+            heading = {"names": names, "is_primary": _PRIMARY_FIELD in names}
+            self._section = {"section_no": len(self.sections), **heading, "objects": []}
+            self.sections.append(self._section)
+
+    def take_finished(self) -> Iterator[tuple]:
+        """The finished objects as loose pieces, without their numbers. They are then forgotten."""
+        for section in (section for section in self.sections if section["objects"]):
+            objects = section["objects"]
+            section["objects"] = [objects.pop()] if objects[-1][2] is self._rows else []
+            for some in batched(() if self.faults else objects, _LOOSE_OBJECTS):
+                size = sum(sum(map(len, (*key, *rows))) for key, _, rows in some)
+                yield None, None, None, None, section | {"objects": some}, size
+
+
+def scan_report(content: Content) -> Iterator[tuple]:
+    """The numbered pieces of a report in UTF-8. A faulty one closes without sections."""
+    report = _Report()
     parser = expat.ParserCreate("utf-8")
     parser.buffer_text = True
     parser.StartElementHandler, parser.EndElementHandler = report.start, report.end
     parser.CharacterDataHandler = report.text.append
 
-    chunks, size, pieces = iter(content()), 0, 1
+    chunks, size, numbers, is_last = iter(content()), 0, count(1), False
     try:
-        for chunk in chunks:
-            parser.Parse(chunk, False)
-            size += len(chunk)
-            if size > pieces * _PIECE_BYTES:
-                report.shelve(shelves)
-                pieces += 1
-        parser.Parse(b"", True)
+        while not is_last:
+            chunk = next(chunks, b"")
+            size, is_last = size + len(chunk), not chunk
+            parser.Parse(chunk, is_last)
+            if size > WHOLE_BYTES:
+                yield from ((next(numbers), *piece) for piece in report.take_finished())
     except expat.ExpatError:
         # Damage to the archive further on is the better explanation, and raises here.
         deque(chunks, maxlen=0)
-        yield "bad_xml", None, None, 0
+        yield 0, "bad_xml", None, None, None, None, 0
         return
 
     if report.faults:
         fault = "bad_object" if "bad_object" in report.faults else "short_row"
-        yield fault, report.headers, None, 0
-    elif pieces == 1:
-        yield report.piece(report.objects, size)
+        yield 0, fault, report.headers, None, None, None, 0
     else:
-        report.shelve(shelves)
-        for first in range(min(pieces, _SHELVES)):
-            stored = (part for shelf in range(first, _SHELVES, pieces) for part in shelves[shelf])
-            objects = (entry for part in stored for entry in pickle.loads(zlib.decompress(part)))
-            yield report.piece(objects, _PIECE_BYTES)
-
-
-def scan_text(text: bytes | None) -> Iterator[tuple]:
-    """The numbered pieces of a report that is at hand whole."""
-    stream = io.BytesIO(text)
-    for piece_no, piece in enumerate(scan_report(lambda: iter(lambda: stream.read(1 << 20), b""))):
-        yield piece_no, *piece
+        loose = report.sections[-1] if report.sections and size > WHOLE_BYTES else None
+        totals = report.objects, report.value_rows
+        yield 0, None, report.headers, totals, report.sections, loose, size
+
+
+def scan_text(text: bytes | str | None) -> Iterator[tuple]:
+    """The same for a plain report, given by its bytes or by the URI of its file."""
+    with open_stored(text) if isinstance(text, str) else io.BytesIO(text) as stream:
+        yield from scan_report(lambda: iter(partial(stream.read, 1 << 20), b""))
 
 
 def text_bytes(piece: tuple) -> int:

@@ -1,15 +1,18 @@
 """Archives and XML that are odd or broken. The damaged inputs are made up for these tests."""
 
 import hashlib
+import tracemalloc
 from datetime import datetime
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from radiocov.analysis.uplink import uplink_interference
 from radiocov.operators.samples import assemble_samples, extra_serving_fields
+from radiocov.queries.parsing import merge_secondary
 from radiocov.sources import archives as unpacking
-from radiocov.sources import xml_scanner
+from radiocov.sources import containers, xml_scanner
 from radiocov.sources.xml_reports import (
     apply_retention,
     field_profile,
@@ -63,6 +66,8 @@ def test_each_fault_gets_its_status(spark):
         (simple_report(start="2024"), "bad_header"),
         (report(section("LteScRSRP", xml_object("1", cell="1:2"))), "bad_object"),
         (report(section("A B", xml_object("1"), '<object id="1"/>')), "bad_object"),
+        (report("<object/>", section("A", xml_object("1"))), "bad_object"),
+        (report(xml_object("1"), section("A B", xml_object("1 2"))), "ok"),
         (report(section("A B", xml_object("1 2", "1 "))), "short_row"),
     ]
     result = parsed(*(text for text, _ in cases))
@@ -155,6 +160,9 @@ def test_a_very_long_report_is_assembled_whole(spark):
 
 def test_a_report_in_many_pieces_gives_the_same_results(spark, monkeypatch):
     text = report(
+        section("LteScRIP", *(xml_object(str(at), cell=f"1:2:{at % 3}") for at in range(99))),
+        section("LteScPHR", *(xml_object("1", ue=at) for at in range(99))),
+        section("LteScRSRP", xml_object(ue=0), xml_object("7", ue=5), xml_object("8", ue=5)),
         section("LteScRSRP", *(xml_object(str(at % 97), "1", ue=at % 400) for at in range(600))),
         section("LteScPHR Other", *(xml_object(f"{at} 3", ue=at % 450) for at in range(500))),
     )
@@ -162,11 +170,11 @@ def test_a_report_in_many_pieces_gives_the_same_results(spark, monkeypatch):
     def results(landed) -> list:
         pieces = parse_members(unpacking.list_members(landed)).selectExpr("*", "0 AS report_id")
         steps = (report_structure, field_profile, assemble_samples, extra_serving_fields)
-        return [pieces.count(), *(rows(step(pieces)) for step in steps)]
+        return [pieces.count(), *(rows(step(pieces)) for step in (*steps, uplink_interference))]
 
     whole = results(archives(single(text)))
-    monkeypatch.setattr(xml_scanner, "_PIECE_BYTES", 5000)
-    monkeypatch.setattr(unpacking, "_CHUNK_BYTES", 777)
+    monkeypatch.setattr(xml_scanner, "WHOLE_BYTES", 5000)
+    monkeypatch.setattr(containers, "_CHUNK_BYTES", 777)
     in_pieces = results(archives(single(text)))
     assert whole[0] == 1 and in_pieces[0] > 15 and in_pieces[1:] == whole[1:]
 
@@ -174,8 +182,54 @@ def test_a_report_in_many_pieces_gives_the_same_results(spark, monkeypatch):
         single(text.replace("<v>499 3</v>", "<v>499</v>")),
         archive(f"{report_name(station=2)}.gz", gzipped(f"<<{text}")[:-3]),
     )
-    outcomes = parse_members(unpacking.list_members(late_faults))
+    outcomes = parse_members(unpacking.list_members(late_faults)).where("piece_no = 0")
     assert rows(outcomes, "coalesce(reason, status)") == [("bad_archive",), ("short_row",)]
+    assert results(late_faults)[2:] == [[]] * 4
+
+
+def test_the_scanner_needs_no_more_memory_for_a_larger_report(monkeypatch):
+    def peak_for(chunks: int) -> int:
+        opening, closing = (part.encode() for part in report(section("LteScRSRP", "|")).split("|"))
+        objects = "".join(xml_object("40", "41", ue=ue) for ue in range(200)).encode()
+        tracemalloc.start()
+        pieces = xml_scanner.scan_report(lambda: [opening, *[objects] * chunks, closing])
+        assert sum(len(piece[-2]["objects"]) for piece in pieces) == 200 * chunks
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak
+
+    monkeypatch.setattr(xml_scanner, "WHOLE_BYTES", 100_000)
+    assert peak_for(200) < 1.2 * peak_for(10)
+
+
+def test_a_large_report_in_a_table_may_repeat_one_key_throughout(spark, tmp_path):
+    count = 30_000
+    text = report(
+        section("LteScRSRP", *(xml_object(str(at)) for at in range(count))),
+        section("LteScPHR", *(xml_object(str(at)) for at in range(count))),
+    )
+    table = frame("xml_reports", [(1, report_name(), text), (2, report_name(), simple_report())])
+    table.write.parquet(f"{tmp_path}/xml_reports.parquet")
+    merged = rows(merge_secondary(spark, tmp_path), "report_id", "ltescrsrp", "ltescphr", "updates")
+    assert merged == [(1, 0, count - 1, count), (2, 21, None, 0), (2, 51, None, 0)]
+
+
+def test_uplink_readings_need_a_numeric_id_and_an_integer_value(spark):
+    def readings(peak: int, start: str) -> str:
+        objects = (
+            xml_object("0 10", "0 NIL", "0 1.5", f"0 {peak}", cell="7:38400:2"),
+            xml_object("0 5", cell="007:38400:7"),
+            xml_object("0 NIL", cell="7:38400:3"),
+            *(xml_object("0 1", cell=odd) for odd in ("7:1", "7:1:-2", "7:1:2:", "7:3000000000:2")),
+        )
+        return report(section("Other LteScRIP", *objects), start=f"2024-01-30T{start}:00")
+
+    reports = parsed(readings(40, "11:00"), readings(40, "10:30"), readings(10, "09:00"))
+    columns = "subframe", "readings", "mean_code", "max_code", "hour(peak_start)", "excess_code"
+    assert rows(uplink_interference(reports), *columns) == [
+        (2, 6, 20.0, 40, 10, 15.0),
+        (7, 3, 5.0, 5, 9, 0.0),
+    ]
 
 
 def test_a_document_beyond_a_gibibyte_is_unpacked(spark):
@@ -265,7 +319,9 @@ INTACT = zipped(("a.gz", gzipped("one" * 30)), ("b.zip", zipped(("b.xml", "two"
 @given(st.dictionaries(st.integers(0, len(INTACT) - 1), st.integers(0, 255), max_size=4))
 def test_no_damage_makes_unpacking_raise(changes):
     damaged = bytes(changes.get(position, byte) for position, byte in enumerate(INTACT))
-    assert list(unpacking._read_member(unpacking._pieces, 3, "single.zip", damaged))
-    for _, name, reason, packed in unpacking._members("bundle.zip", False, damaged):
-        assert (reason is None) != (packed is None)
-        assert list(unpacking._read_member(unpacking._pieces, 3, name, packed))
+    for is_single, by_content in ((False, False), (True, False), (False, True)):
+        members = list(unpacking._members("a.zip", is_single, by_content, None, damaged))
+        assert members
+        for _, name, reason, *source in members:
+            assert (reason is None) != (source[-1] is None)
+            assert list(unpacking._read_member(unpacking._pieces, 3, name, by_content, *source))
