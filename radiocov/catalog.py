@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from radiocov import schemas
-from radiocov.functions.names import base_name, name_stamp, stamp_hour
+from radiocov.functions.names import base_name, name_stamp, path_date, stamp_hour
 from radiocov.functions.sql import literal, named
 from radiocov.schemas import CELL_PERIOD, TIME, typed
-from radiocov.sources.warehouse import Table
+from radiocov.sources.dated import Table
 
-# Where a counter or detail row came from, and when.
-LINEAGE = {"file_path": "string", "member_no": "int", "loaded_at": TIME}
+# Where a counter or detail row came from, and when. Only documents found by content have a part_no.
+LINEAGE = {"file_path": "string", "member_no": "int", "part_no": "int", "loaded_at": TIME}
 
 MEASUREMENT_TABLES = {
     name: Table(name, layout | LINEAGE, "starttime" if "starttime" in layout else "dw_end_date")
@@ -48,11 +48,15 @@ REPORT_TABLES = (DAILY_ROLLUP, CELL_REPORT, COUNTY_COVERAGE, COUNTY_RIVALS)
 
 _OPERATOR_SUMS = {**CELL_PERIOD, **typed("bigint", schemas.OPERATOR_MEASURES)}
 MONTHLY_ROLLUP = Table("cmpcounter_m", {**_OPERATOR_SUMS, "days_reported": "bigint"})
+DAILY_SUMS = Table("cmpcounter_day_sums", MONTHLY_ROLLUP.layout)
+SUMMED_DAYS = Table("summed_days", {"summed_day": "date", "sources": "string"}, "summed_day")
 DAILY_NEIGHBOURS = Table("nccmpcounter_d", schemas.COUNTER_LAYOUTS["nccmpcounter"])
 MONTHLY_NEIGHBOURS = Table("nccmpcounter_m", schemas.COUNTER_LAYOUTS["nccmpcounter"])
 TOP_NEIGHBOURS = Table("nccmpcounter_top10", {**DAILY_NEIGHBOURS.layout, "place": "int"})
 
-LEDGER = Table("filelist", schemas.LEDGER, "filetime")
+# Tasks as they were dispatched or adopted, and their later stamps. read_ledger folds the two.
+LEDGER = Table("filelist", schemas.LEDGER, path_date("filename"), bucketed_by="filename", buckets=8)
+STAMPS = Table("task_stamps", schemas.INPUT_LAYOUTS["task_events"], LEDGER.dated_by)
 _WORK_ITEM = {
     "filename": "string",
     "nid": "bigint",
@@ -66,14 +70,15 @@ WORK_LISTS = {
     "single": Table("single_work_list", _WORK_ITEM, "tasksend"),
 }
 
-# What has been handled is filed under the date in the file's name. As that follows from the path
-# alone, a rerun finds all its earlier records without reading those of other days.
-_NAME_DATE = stamp_hour(name_stamp(base_name("file_path")))
+# What has been handled is filed under the date in the file's path or name, so a rerun finds all
+# its earlier records without reading those of other days.
+_PATH_DATE, _NAME_DATE = path_date("file_path"), stamp_hour(name_stamp(base_name("file_path")))
 _DOCUMENT = {**LINEAGE, "enbid": "bigint", "starttime": TIME}
-DOCUMENTS = Table("ingested_documents", _DOCUMENT, _NAME_DATE)
-_ARCHIVE = {"file_path": "string", "landed_at": TIME, "size_bytes": "bigint", "loaded_at": TIME}
-ARCHIVES = Table("ingested_archives", {**_ARCHIVE, "is_damaged": "boolean"}, _NAME_DATE)
-REJECTS = Table("rejected_inputs", {**LINEAGE, "reason": "string"}, _NAME_DATE)
+DOCUMENTS = Table("ingested_documents", _DOCUMENT, _PATH_DATE)
+_ARCHIVE = {"file_path": "string", "nid": "bigint", "landed_at": TIME, "size_bytes": "bigint"}
+_HANDLING = {"loaded_at": TIME, "is_damaged": "boolean"}
+ARCHIVES = Table("ingested_archives", _ARCHIVE | _HANDLING, _PATH_DATE)
+REJECTS = Table("rejected_inputs", {**LINEAGE, "reason": "string"}, _PATH_DATE)
 _CSV_FILE = {"file_path": "string", "table_name": "string", "loaded_at": TIME}
 CSV_FILES = Table("csv_files", {**_CSV_FILE, "status": "string"}, _NAME_DATE)
 CSV_QUARANTINE = Table("csv_quarantine", {**_CSV_FILE, "csv_text": "string"}, _NAME_DATE)
@@ -126,6 +131,12 @@ LIVE_TASKS = Table(
     stamp_hour(name_stamp(base_name("filename"))),
     hourly=True,
 )
+CLOSED_HOURS = Table(
+    "closed_hours",
+    {"hour_start": TIME, **typed("bigint", ("eci", "counter_rows", "samples", "weak_samples"))},
+    "hour_start",
+)
+LATE_COUNTERS = Table("late_counters", schemas.INPUT_LAYOUTS["cmpcounter"])
 
 TABLES = {
     table.name: table
@@ -135,10 +146,13 @@ TABLES = {
         COVERAGE_GRID,
         *REPORT_TABLES,
         MONTHLY_ROLLUP,
+        DAILY_SUMS,
+        SUMMED_DAYS,
         DAILY_NEIGHBOURS,
         MONTHLY_NEIGHBOURS,
         TOP_NEIGHBOURS,
         LEDGER,
+        STAMPS,
         *WORK_LISTS.values(),
         ARCHIVES,
         DOCUMENTS,
@@ -152,12 +166,14 @@ TABLES = {
         LIVE_CELL_WINDOWS,
         LIVE_SESSIONS,
         LIVE_TASKS,
+        CLOSED_HOURS,
+        LATE_COUNTERS,
     )
 }
 
 
 def with_lineage(rows: DataFrame, loaded_at: datetime) -> DataFrame:
     """Add the lineage columns that rows lack: an unknown origin, and the time of loading."""
-    defaults = {"file_path": "NULL", "member_no": "NULL", "loaded_at": literal(loaded_at)}
+    defaults = dict.fromkeys(LINEAGE, "NULL") | {"loaded_at": literal(loaded_at)}
     present = rows.columns
     return rows.select("*", *named(**{k: v for k, v in defaults.items() if k not in present}))

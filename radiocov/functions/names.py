@@ -14,6 +14,7 @@ from radiocov.functions.times import hour_start
 
 # The last run of fourteen digits that stands alone in the middle of a name.
 _STAMP_PATTERN = r"(?s).+_(\d{14})[_.].+"
+_DATE_FOLDER_PATTERN = r"/(\d{8})/[^/]+/[^/]+\z"
 _TABLE_SUFFIX_PATTERN = r"\.([^./]+)\.csv\z"
 
 
@@ -62,6 +63,13 @@ def stamp_hour(stamp: str) -> str:
     return f"IF(startswith({stamp}, '0000'), NULL, {hour_start(minute + ' AS timestamp_ntz)')})"
 
 
+def path_date(path: str) -> str:
+    """The date of a staged file's folder, or else that in its name, or null."""
+    folder = f"regexp_extract({path}, {literal(_DATE_FOLDER_PATTERN)}, 1)"
+    staged = f"try_cast(regexp_replace(nullif({folder}, ''), '(....)(..)(..)', '$1-$2-$3') AS date)"
+    return f"coalesce({staged}, to_date({stamp_hour(name_stamp(base_name(path)))}))"
+
+
 def names_a_day(path: str, days: Iterable[date]) -> str:
     """Whether a path has one of the days in it, in either way that vendors write them."""
     spellings = (text for day in days for text in (f"{day:%Y%m%d}", f"{day:%Y-%m-%d}"))

@@ -10,6 +10,8 @@ from radiocov.config import LOOK_BACK_HOURS, RETENTION_DAYS
 from radiocov.functions.sql import literal
 from radiocov.functions.text import matches
 
+EPOCH = datetime(1970, 1, 1)
+
 DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 TIME_PATTERN = DATE_PATTERN + r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?(?:Z|[+-]\d\d:?\d\d)?)?"
 
@@ -41,6 +43,16 @@ def hours_between(start: str, end: str) -> str:
     return f"CAST(floor({seconds_between(start, end)} / 3600) AS bigint)"
 
 
+def as_instant(time: str) -> str:
+    """A wall-clock time read as UTC, for the windows and watermarks that need an instant."""
+    return f"timestamp_seconds({seconds_between(literal(EPOCH), time)})"
+
+
+def as_wall_clock(instant: str) -> str:
+    """The reverse of :func:`as_instant`."""
+    return f"({literal(EPOCH)} + unix_micros({instant}) * INTERVAL '0.000001' SECOND)"
+
+
 def iso_time(text: str) -> str:
     """An ISO 8601 date and time, or null if the text is none or names no real time."""
     return f"IF({matches(text, TIME_PATTERN)}, try_cast({text} AS timestamp_ntz), NULL)"

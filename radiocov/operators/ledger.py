@@ -1,12 +1,10 @@
 """The ledger of dispatched files: what was sent, begun and finished, and when."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiocov.functions.names import base_name, name_stamp, stamp_hour
-from radiocov.functions.sql import literal, named
+from radiocov.functions.sql import named
 from radiocov.functions.times import hour_start
 from radiocov.partitioning import splittable
 from radiocov.schemas import LEDGER, conform
@@ -21,15 +19,6 @@ def _as_known(tasks: DataFrame) -> DataFrame:
     return tasks.withColumnsRenamed({"filename": "known_name", "nid": "known_nid"})
 
 
-def in_path_range(ledger: DataFrame, tasks: DataFrame) -> DataFrame:
-    """The ledger rows from the first to the last path of some tasks, which hold all their rows.
-
-    Staging paths begin with their date, so for a recent batch the scan skips the ledger's history.
-    """
-    first, last = tasks.selectExpr("min(filename)", "max(filename)").first()
-    return ledger.where(F.col("filename").between(first, last))
-
-
 def unseen(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """The work items whose path was never dispatched, whether or not that task finished."""
     return files.join(ledger.select("filename").distinct(), "filename", "left_anti")
@@ -41,6 +30,15 @@ def dispatch_records(work_items: DataFrame) -> DataFrame:
     return conform(work_items.select("*", *open_task), LEDGER)
 
 
+def news(events: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The latest report of each task and stage, if it moves a time of some ledger row forward."""
+    latest = events.where("stage IN ('taskbegin', 'taskend')").groupBy(*TASK, "stage")
+    is_news = "coalesce(stamped_at > IF(stage = 'taskbegin', taskbegin, taskend), true)"
+    return latest.agg(*named(stamped_at="max(stamped_at)")).join(
+        _as_known(ledger), F.expr(f"{_SAME_TASK} AND {is_news}"), "left_semi"
+    )
+
+
 def latest_stages(events: DataFrame) -> DataFrame:
     """Per task, when it last ``began`` and ``ended`` according to the workers' reports."""
     return events.groupBy(*TASK).agg(
@@ -71,21 +69,19 @@ def archive_tasks(archives: DataFrame) -> DataFrame:
     )
 
 
-def unrecorded(tasks: DataFrame, ledger: DataFrame, began: datetime) -> DataFrame:
-    """Begun ledger rows for the tasks that run without having been dispatched."""
-    known = _as_known(ledger.select(*TASK).distinct())
-    missing = tasks.join(known, F.expr(_SAME_TASK), "left_anti")
-    times = named(tasksend=literal(began), taskbegin=literal(began), taskend="NULL", status="NULL")
-    return conform(missing.select("*", *times), LEDGER)
-
+def with_state(tasks: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The tasks with their ``prior_state``: ``new``, ``sent``, ``begun`` or ``finished``.
 
-def unfinished(tasks: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The unfinished tasks, with their ``prior_state``: ``new``, ``sent`` or ``begun``."""
+    ``all_begun`` tells whether every ledger row of a task shows a begin already.
+    """
     state = """CASE WHEN count(taskend) > 0 THEN 'finished'
                     WHEN count(taskbegin) > 0 THEN 'begun' ELSE 'sent' END"""
-    states = _as_known(ledger.groupBy(*TASK).agg(*named(state=state)))
-    return (
-        tasks.join(states, F.expr(_SAME_TASK), "left")
-        .select(*tasks.columns, *named(prior_state="coalesce(state, 'new')"))
-        .where("prior_state != 'finished'")
+    states = ledger.groupBy(*TASK).agg(*named(state=state, unbegun="count_if(taskbegin IS NULL)"))
+    return tasks.join(_as_known(states), F.expr(_SAME_TASK), "left").select(
+        *tasks.columns, *named(prior_state="coalesce(state, 'new')", all_begun="unbegun <=> 0")
     )
+
+
+def unfinished(tasks: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The same for only those tasks that have not finished."""
+    return with_state(tasks, ledger).where("prior_state != 'finished'")

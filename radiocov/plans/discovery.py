@@ -1,7 +1,8 @@
 """Finding report files on the upstream servers and dispatching each of them once.
 
 Dispatching puts a file on the work list of its route and into the ledger. Both are published
-together, so a file is never recorded without being sent, or sent twice.
+together, so a file is never recorded without being sent, or sent twice. Dispatches are numbered
+and take turns, which lets several run at once and gives workers a position to follow.
 """
 
 from collections.abc import Iterable, Mapping
@@ -14,26 +15,36 @@ from radiocov.config import BACKUP_ROOT, LOOK_BACK_HOURS, REPAIR_LOOK_BACK_HOURS
 from radiocov.functions.sql import literal, named
 from radiocov.functions.times import hours_between, midnight
 from radiocov.operators import manifest
-from radiocov.operators.ledger import dispatch_records, in_path_range, unseen
+from radiocov.operators.ledger import dispatch_records, unseen
+from radiocov.sources.dated import Days
 from radiocov.sources.registry import active_sources
 from radiocov.sources.scratch import temporary_scratch
-from radiocov.sources.warehouse import Days, Update, Warehouse
+from radiocov.sources.series import Series
+from radiocov.sources.warehouse import Update, Warehouse
 
 
-def dispatch(update: Update, files: DataFrame, as_of: datetime) -> DataFrame:
-    """Send the files that the ledger does not know, and return them as written."""
-    with temporary_scratch(update.spark) as scratch:
-        found = scratch.keep(manifest.one_per_path(files))
-        new = unseen(found, in_path_range(update.read(LEDGER), found))
-        items = new.select("*", *named(tasksend=literal(as_of)))
-        by_route = {table: items.where(f"route = '{route}'") for route, table in WORK_LISTS.items()}
-        written = update.write_all({**by_route, LEDGER: dispatch_records(items)})
-    return written[WORK_LISTS["bundle"]].union(written[WORK_LISTS["single"]])
+def work_lists(warehouse: Warehouse) -> Series:
+    return Series(warehouse, "work-list")
+
 
+def dispatch(warehouse: Warehouse, files: DataFrame, as_of: datetime) -> DataFrame:
+    """Send the files that the ledger does not know, and return them as written.
 
-def _publish_dispatch(warehouse: Warehouse, files: DataFrame, as_of: datetime) -> DataFrame:
-    with warehouse.update() as update:
-        return dispatch(update, files, as_of)
+    Only the ledger's days that the paths name are read, and its buckets spare it a shuffle.
+    """
+    with temporary_scratch(warehouse.spark) as scratch:
+        found, seen = scratch.keep_and_measure(
+            manifest.one_per_path(files), days=f"collect_set({LEDGER.day})"
+        )
+
+        def send(update: Update) -> dict:
+            new = unseen(found, update.read(LEDGER, seen["days"]))
+            items = new.select("*", *named(tasksend=literal(as_of)))
+            lists = {table: items.where(f"route = '{name}'") for name, table in WORK_LISTS.items()}
+            return update.write_all({**lists, LEDGER: dispatch_records(items)})
+
+        written = work_lists(warehouse).extend(send)
+    return written[WORK_LISTS["bundle"]].union(written[WORK_LISTS["single"]])
 
 
 def discover(
@@ -47,7 +58,7 @@ def discover(
     """The hourly run: dispatch the valid files of the current hour and the few before it."""
     listing = manifest.in_date_folders(listing, manifest.days_of_last_hours(as_of, hours))
     files = manifest.valid_files(listing, active_sources(registry), staging_root)
-    return _publish_dispatch(warehouse, manifest.within_last_hours(files, as_of, hours), as_of)
+    return dispatch(warehouse, manifest.within_last_hours(files, as_of, hours), as_of)
 
 
 def repair_days(as_of: datetime, days: Iterable[date] | None) -> list[date]:
@@ -77,7 +88,7 @@ def catch_up(
         wanted = manifest.within_last_hours(files, as_of, REPAIR_LOOK_BACK_HOURS)
     else:
         wanted = manifest.within_days(files, dates)
-    sent = _publish_dispatch(warehouse, wanted, as_of)
+    sent = dispatch(warehouse, wanted, as_of)
     return sent.select("*", *named(hours_behind=hours_between("filetime", "tasksend")))
 
 
@@ -101,7 +112,8 @@ def backfill(
         route="'bundle'",
         tasksend=literal(as_of),
     )
-    warehouse.append(WORK_LISTS["bundle"], files.select("nid", "source_path", *as_work))
+    items = files.select("nid", "source_path", *as_work)
+    work_lists(warehouse).extend(lambda update: update.write(WORK_LISTS["bundle"], items))
     return files
 
 
@@ -109,3 +121,10 @@ def work_items(warehouse: Warehouse, days: Days | None = None) -> DataFrame:
     """What was put on either work list on some days, or ever."""
     bundles, singles = (warehouse.read(table, days) for table in WORK_LISTS.values())
     return bundles.union(singles)
+
+
+def items_between(warehouse: Warehouse, start: int, stop: int) -> DataFrame:
+    """What the work lists with the numbers from ``start`` to before ``stop`` hold."""
+    commits = list(map(work_lists(warehouse).commit, range(start, stop)))
+    bundles, singles = (warehouse.read_commits(table, commits) for table in WORK_LISTS.values())
+    return bundles.union(singles)

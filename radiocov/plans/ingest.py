@@ -4,6 +4,9 @@ The archives to open are chosen from their paths, before any content is read. Ea
 unpacked and parsed once. Its samples go to a scratch table, from which every output reads only the
 columns it needs. All outputs are published together with a record of the archives and documents
 behind them, so a rerun or a replayed batch opens nothing and adds nothing.
+
+Ingestions of different archives may run at once. One that finds at its end that another has loaded
+some of the same documents publishes nothing.
 """
 
 import time
@@ -20,17 +23,19 @@ from radiocov.functions.sql import named
 from radiocov.functions.times import is_late
 from radiocov.operators import counters
 from radiocov.operators.detail import allow_listed, serving_detail
-from radiocov.operators.ledger import TASK, archive_tasks, in_path_range, unfinished
+from radiocov.operators.ledger import TASK, archive_tasks, unfinished, with_state
 from radiocov.operators.rollups import daily_operator_rollup
 from radiocov.operators.samples import explode_samples
-from radiocov.plans.progress import mark_begun, mark_finished
-from radiocov.plans.records import PATH_RANGE, in_range, read_chosen, supersede
+from radiocov.plans.progress import ledger_of, mark_begun, mark_finished
+from radiocov.plans.records import PATH_RANGE, among, in_range, supersede
 from radiocov.schemas import NEIGHBOUR_FIELDS, no_rows
 from radiocov.session import concurrently
-from radiocov.sources.archives import DOCUMENT, IS_SINGLE, list_members
-from radiocov.sources.folders import archives_at, reading_tasks
-from radiocov.sources.scratch import materialize, temporary_scratch
-from radiocov.sources.warehouse import Table, Update, Warehouse
+from radiocov.sources.archives import DOCUMENT, IS_SINGLE, MEMBER, list_members
+from radiocov.sources.dated import Table
+from radiocov.sources.folders import archives_at
+from radiocov.sources.scratch import job_scratch, result_scratch
+from radiocov.sources.series import Series
+from radiocov.sources.warehouse import Update, Warehouse
 from radiocov.sources.xml_reports import apply_retention, parse_members
 
 COUNTER_TABLES: dict[Table, Callable[..., DataFrame]] = {
@@ -65,28 +70,48 @@ def rejects(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _size_bytes(archives: DataFrame) -> str:
+    return "size_bytes" if "size_bytes" in archives.columns else "bigint(length(content))"
+
+
 def unhandled(warehouse: Warehouse, archives: DataFrame) -> DataFrame:
-    """The path, server and landing time of the archives that are new, or have been repaired.
+    """The paths of the archives that are new or repaired, with whether each ``is_repair``.
 
     An archive counts as repaired if it had damage, and now has another landing time or size.
     """
-    described = archives.select("file_path", "nid", "landed_at")
+    listed = archives.selectExpr("file_path", "false AS is_repair")
     if warehouse.is_new(catalog.ARCHIVES):
-        return described
-    handled = warehouse.read_alongside(catalog.ARCHIVES, described)
-    new = described.join(handled, "file_path", "left_anti")
+        return listed
+    handled = warehouse.read_alongside(catalog.ARCHIVES, listed)
+    new = listed.join(handled, "file_path", "left_anti")
     damaged = handled.where("is_damaged")
     paths = damaged.select(*named(**PATH_RANGE)).first().asDict()
     if paths["first"] is None:
         return new
-    size = "size_bytes" if "size_bytes" in archives.columns else "bigint(length(content))"
     repaired = (
-        in_range(archives, paths)
-        .select(*described.columns, *named(size_bytes=size))
-        .join(damaged, "file_path", "left_semi")
+        among(archives, damaged, paths)
+        .select("file_path", "landed_at", *named(size_bytes=_size_bytes(archives)))
         .join(damaged, ["file_path", "landed_at", "size_bytes"], "left_anti")
     )
-    return new.unionByName(repaired.drop("size_bytes"))
+    return new.union(repaired.selectExpr("file_path", "true"))
+
+
+def with_landing(tasks: DataFrame, archives: DataFrame | str) -> tuple[DataFrame, DataFrame, int]:
+    """The archives around some tasks, the tasks with ``has_landed``, and how many have landed.
+
+    The archives are a table, or a staging folder in which only the tasks' files are looked for.
+    """
+    if isinstance(archives, DataFrame):
+        paths = tasks.selectExpr("filename AS file_path").select(*named(**PATH_RANGE))
+        archives = in_range(archives, paths.first().asDict())
+    else:
+        archives = archives_at(tasks, archives)
+    landed = archives.selectExpr("file_path AS filename", "nid", "true AS has_landed")
+    marked, seen = result_scratch(tasks.sparkSession).keep_and_measure(
+        tasks.join(landed, list(TASK), "left").fillna({"has_landed": False}),
+        landed="count_if(has_landed)",
+    )
+    return archives, marked, seen["landed"]
 
 
 @dataclass(frozen=True)
@@ -95,8 +120,9 @@ class Ingestion:
 
     Reports older than the retention period at ``as_of`` are set aside. Sample detail is kept for
     the ``detail_stations``, if any. With ``keep_samples``, all samples are stored as ``ue_samples``
-    for the maps and other analyses. A warehouse should make the same choice of tables in every run,
-    because no document is ever loaded twice, and only one ingestion may write to it at a time.
+    for the maps and other analyses. With ``by_content``, leading bytes tell the formats instead of
+    names. A warehouse should make the same choice of tables in every run, because no document is
+    ever loaded twice.
     """
 
     warehouse: Warehouse
@@ -105,52 +131,58 @@ class Ingestion:
     rules: Rules = ESTABLISHED
     counter_tables: Sequence[Table] = tuple(COUNTER_TABLES)
     keep_samples: bool = False
+    by_content: bool = False
 
     def load(self, archives: DataFrame, chosen: DataFrame | None = None) -> None:
-        """Publish the rows of the documents that the warehouse has not seen yet."""
+        """Publish the rows of the unseen documents, of all archives or of the ``chosen`` paths."""
         with self.warehouse.update() as update:
             self.write(update, archives, chosen)
 
     def run(self, archives: DataFrame) -> None:
         """Load the archives that need it, whatever the ledger says, and update the ledger."""
-        tasks = archive_tasks(archives)
-        still_open = unfinished(tasks, self._ledger_of(tasks)).drop("prior_state")
-        to_load = archive_tasks(unhandled(self.warehouse, archives))
-        tasks = materialize(still_open.unionByName(to_load).distinct())
-        self._work(tasks, archives, tasks)
+        tasks = archive_tasks(archives).selectExpr("*", "true AS has_landed")
+        to_load = unhandled(self.warehouse, archives).withColumnRenamed("file_path", "filename")
+        due = (
+            with_state(tasks, ledger_of(self.warehouse, tasks))
+            .join(to_load, "filename", "left")
+            .where("prior_state != 'finished' OR is_repair IS NOT NULL")
+        )
+        with job_scratch(self.warehouse.spark):
+            self._work(*_counted(due.distinct()), archives)
 
     def resume(self, archives: DataFrame) -> DataFrame:
         """Run the archives that the ledger shows as unfinished; return their ``prior_state``."""
-        tasks = archive_tasks(archives)
-        pending = materialize(unfinished(tasks, self._ledger_of(tasks)))
-        self._work(pending, archives, pending)
+        tasks = archive_tasks(archives).selectExpr("*", "true AS has_landed")
+        pending, seen = _counted(unfinished(tasks, ledger_of(self.warehouse, tasks)))
+        self._work(pending, seen, archives)
         return pending.selectExpr("filename AS file_path", "nid", "prior_state")
 
     def run_dispatched(self, work_items: DataFrame, archives: DataFrame | str) -> DataFrame:
         """Run the unfinished tasks of work lists; return them, with whether each ``has_landed``.
 
-        The archives are a table or a staging folder. All the tasks are marked as begun, and those
+        The archives are a table or a staging folder. All the tasks are shown as begun, and those
         whose file is absent stay unfinished for a later run.
         """
         tasks = work_items.groupBy(*TASK).agg(*named(filetime="min(filetime)"))
-        tasks = materialize(unfinished(tasks, self._ledger_of(tasks)))
-        if not isinstance(archives, DataFrame):
-            archives = archives_at(tasks, archives)
-        landed = archives.selectExpr("file_path AS filename", "nid", "true AS has_landed")
-        tasks = materialize(tasks.join(landed, list(TASK), "left").fillna({"has_landed": False}))
-        self._work(tasks, archives, tasks.where("has_landed"))
-        return tasks.select(*TASK, "has_landed")
-
-    def _ledger_of(self, tasks: DataFrame) -> DataFrame:
-        return in_path_range(self.warehouse.read(catalog.LEDGER), tasks)
-
-    def _work(self, tasks: DataFrame, archives: DataFrame, landed: DataFrame) -> None:
-        """A stop leaves the tasks begun, and running them again adds only what is missing."""
-        started = time.monotonic()
-        if days := mark_begun(self.warehouse, tasks, self.as_of):
+        tasks, seen = _counted(unfinished(tasks, ledger_of(self.warehouse, work_items)))
+        archives, tasks, landed = with_landing(tasks, archives)
+        self._work(tasks, seen, archives if landed else None)
+        return tasks.select(*TASK, "filetime", "has_landed")
+
+    def _work(self, tasks: DataFrame, seen: dict, archives: DataFrame | None) -> None:
+        """A stop leaves the tasks begun, and running them again adds only what is missing.
+
+        A task whose file stays absent is stamped once, not by every run that waits for it.
+        """
+        if not seen["tasks"]:
+            return
+        started, landed = time.monotonic(), tasks.where("has_landed")
+        beginning = tasks.where("has_landed OR NOT all_begun")
+        mark_begun(self.warehouse, beginning, self.as_of, any_new=seen["new"] > 0)
+        if archives is not None:
             self.load(archives, landed.selectExpr("filename AS file_path"))
             ended = self.as_of + timedelta(seconds=time.monotonic() - started)
-            mark_finished(self.warehouse, landed, ended, days)
+            mark_finished(self.warehouse, landed, ended)
 
     def add_late_reports(self, archives: DataFrame) -> list[str]:
         """Load only the documents that landed too late for the hourly runs.
@@ -178,31 +210,63 @@ class Ingestion:
         ``chosen`` limits the archives to some paths. ``only`` is a condition on documents, with
         which the archives do not count as handled.
         """
-        wanted = unhandled(update, archives)
-        wanted = wanted if chosen is None else wanted.join(chosen, "file_path", "left_semi")
-        with temporary_scratch(update.spark) as scratch:
-            wanted, paths = scratch.keep_and_measure(wanted.select("file_path"), **PATH_RANGE)
-            if paths["first"] is None:
-                return {table: no_rows(update.spark, table.layout) for table in self.counter_tables}
-            members = _unloaded_members(update, archives, wanted, paths)
-            reports = parse_documents(members, self.as_of).where(only or "true")
-            fields = NEIGHBOUR_FIELDS if self.keep_samples else _COUNTED_FIELDS
-            parsed, extent = scratch.keep_and_measure(
-                explode_samples(reports, fields).selectExpr("*", f"{_SERIAL} AS sample_serial"),
-                tasks=f"coalesce(max(sample_serial DIV {_TASK_STEP}), 0) + 1",
-                room=f"coalesce(max({_HIGHEST_ROW}), 0) + 1",
+        offered = archives if chosen is None else archives.join(chosen, "file_path", "left_semi")
+        with job_scratch(update.spark) as scratch:
+            day = catalog.ARCHIVES.day
+            wanted, seen = scratch.keep_and_measure(
+                unhandled(update, offered).selectExpr("*", f"{day} AS path_day"),
+                days="collect_set(path_day)",
+                repaired="collect_set(IF(is_repair, path_day, NULL))",
+                **PATH_RANGE,
             )
-            outcomes = parsed.where("piece_no = 0 AND coalesce(sample_no, 0) = 0")
-            writes = [partial(update.write_all, self._measurements(parsed, outcomes))]
-            if only is None:
-                records = self._stamped(_records(outcomes)).items()
-                writes += (partial(supersede, update, *record, wanted) for record in records)
-            if self.keep_samples:
-                writes.append(partial(_write_samples, update, parsed, **extent))
-            return concurrently(*writes)[0]
-
-    def _measurements(self, parsed: DataFrame, outcomes: DataFrame) -> dict[Table, DataFrame]:
+            if not seen["days"]:
+                return {table: no_rows(update.spark, table.layout) for table in self.counter_tables}
+
+            def record(outcomes: DataFrame) -> list:
+                records = {} if only else self._stamped(_records(outcomes))
+                replace = partial(supersede, update, files=wanted, days=seen["repaired"])
+                return [partial(replace, table, rows) for table, rows in records.items()]
+
+            return self.store(update, among(archives, wanted, seen), seen["days"], record, only)
+
+    def store(
+        self,
+        update: Update,
+        archives: DataFrame,
+        days: list[str],
+        record: Callable[[DataFrame], list[Callable]],
+        only: str | None = None,
+    ) -> dict[Table, DataFrame]:
+        """Open archives whose paths lie on ``days``, and write the members not loaded before.
+
+        ``record`` gets one outcome for each document or reject, and gives further writes to run.
+        """
+        size = named(size_bytes=_size_bytes(archives))
+        members = list_members(archives.withColumn("size_bytes", *size), self.by_content)
+        unloaded = members.join(update.read(catalog.DOCUMENTS, days), list(MEMBER), "left_anti")
+        reports = parse_documents(unloaded, self.as_of).where(f"piece_no > 0 OR {only or 'true'}")
+        if self.keep_samples:
+            numbered = reports.selectExpr("*", f"{_SERIAL} AS doc_serial")
+            parsed = explode_samples(numbered, NEIGHBOUR_FIELDS, sample_serial=_SERIAL)
+        else:
+            parsed = explode_samples(reports, _COUNTED_FIELDS)
         samples = parsed.where("sample_no IS NOT NULL")
+        outcomes = parsed.where("piece_no = 0 AND coalesce(sample_no, 0) = 0")
+
+        writes = [partial(update.write_all, self._measurements(samples, outcomes))]
+        writes += [partial(self._write_samples, update, samples)] if self.keep_samples else []
+        written = concurrently(*writes, *record(outcomes))[0]
+
+        def is_loaded_twice() -> bool:
+            table = catalog.DOCUMENTS
+            if self.warehouse.folders(table, days) == update.folders(table, days):
+                return False
+            return not written[table].join(self.warehouse.read(table, days), list(MEMBER)).isEmpty()
+
+        update.refuse_if(is_loaded_twice, "another job has loaded some of the same documents")
+        return written
+
+    def _measurements(self, samples: DataFrame, outcomes: DataFrame) -> dict[Table, DataFrame]:
         outputs = {
             table: COUNTER_TABLES[table](samples, self.rules, DOCUMENT)
             for table in self.counter_tables
@@ -215,39 +279,49 @@ class Ingestion:
     def _stamped(self, outputs: dict[Table, DataFrame]) -> dict[Table, DataFrame]:
         return {table: catalog.with_lineage(rows, self.as_of) for table, rows in outputs.items()}
 
+    def _write_samples(self, update: Update, samples: DataFrame) -> None:
+        """Store the samples, with ids from a new block that has room for the rows of every task.
 
-def _unloaded_members(
-    update: Update, archives: DataFrame, wanted: DataFrame, paths: dict
-) -> DataFrame:
-    """The wanted archives' members, without those that an earlier or damaged copy has supplied."""
-    opened = read_chosen(archives, wanted, paths, "content").selectExpr(
-        "file_path", "landed_at", "bigint(length(content)) AS size_bytes", "content"
-    )
-    members = list_members(opened, reading_tasks(archives.join(wanted, "file_path", "left_semi")))
-    loaded = update.read_alongside(catalog.DOCUMENTS, wanted)
-    unloaded = members.join(loaded, list(DOCUMENT), "left_anti")
-    return unloaded.selectExpr("*", f"{_SERIAL} AS doc_serial")
+        Those of large reports were numbered apart from the others, and take the odd ids.
+        """
+        highest_task = f"greatest(sample_serial, doc_serial) DIV {_TASK_STEP}"
+        extents = (f"coalesce(max({highest}), 0) + 1" for highest in (highest_task, _HIGHEST_ROW))
+        tasks, room = samples.selectExpr(*extents).first()
+        first = _reserve_ids(self.warehouse, 2 * tasks * room)
+
+        def numbered(serial: str) -> str:
+            return f"{first} + 2 * ({serial} DIV {_TASK_STEP} * {room} + {serial} % {_TASK_STEP})"
+
+        added = named(
+            sample_id=f"{numbered('sample_serial')} + int(piece_no > 0)",
+            doc_id=numbered("doc_serial"),
+            arrived_at="landed_at",
+        )
+        update.write(catalog.SAMPLES, samples.select("*", *added))
+
+
+def _counted(tasks: DataFrame) -> tuple[DataFrame, dict]:
+    counts = {"tasks": "count(*)", "new": "count_if(prior_state = 'new')"}
+    return result_scratch(tasks.sparkSession).keep_and_measure(tasks, **counts)
 
 
 def _records(outcomes: DataFrame) -> dict[Table, DataFrame]:
     is_damaged = "count_if(reason NOT IN ('skipped_member', 'expired')) > 0"
-    archives = outcomes.groupBy("file_path", "landed_at", "size_bytes")
+    archives = outcomes.groupBy("file_path", "nid", "landed_at", "size_bytes")
     return {
         catalog.REJECTS: rejects(outcomes),
         catalog.ARCHIVES: archives.agg(*named(is_damaged=is_damaged)),
     }
 
 
-def _write_samples(update: Update, parsed: DataFrame, tasks: int, room: int) -> None:
-    """Store the samples, with ids from a new block that has ``room`` for each of the tasks."""
-    first = update.read(catalog.FREE_IDS).selectExpr("coalesce(max(first_id), 0)").first()[0]
+def _reserve_ids(warehouse: Warehouse, count: int) -> int:
+    """The first of some ids that no other run gets, even one that is under way."""
+    blocks = Series(warehouse, "sample-ids")
 
-    def numbered(serial: str) -> str:
-        return f"{first} + {serial} DIV {_TASK_STEP} * {room} + {serial} % {_TASK_STEP}"
+    def reserve(update: Update) -> int:
+        latest = update.read_commits(catalog.FREE_IDS, [blocks.commit(blocks.end() - 1)])
+        first = latest.selectExpr("coalesce(max(first_id), 0)").first()[0]
+        update.write(catalog.FREE_IDS, update.spark.sql(f"SELECT {first + count} AS first_id"))
+        return first
 
-    added = named(
-        sample_id=numbered("sample_serial"), doc_id=numbered("doc_serial"), arrived_at="landed_at"
-    )
-    update.write(catalog.SAMPLES, parsed.where("sample_no IS NOT NULL").select("*", *added))
-    still_free = update.spark.sql(f"SELECT {first + tasks * room} AS first_id")
-    update.write(catalog.FREE_IDS, still_free, replacing=["undated"])
+    return blocks.extend(reserve)

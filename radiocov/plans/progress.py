@@ -1,43 +1,50 @@
-"""Keeping the stored ledger up to date. Only the days that hold a changed row are rewritten."""
+"""The stored ledger: a table of dispatches and a log of stamps, to which jobs only ever append.
+
+A stamp is one row that says when a task began or ended. Reading folds the stamps into the
+dispatches, so any number of jobs may stamp at once, and none rewrites another's rows. Both tables
+are filed under the date in a task's path, so a job reads only the days of its own tasks.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from radiocov.catalog import LEDGER
+from radiocov.catalog import LEDGER, STAMPS
 from radiocov.functions.sql import literal, named
-from radiocov.operators.ledger import TASK, apply_stages, in_path_range, latest_stages, unrecorded
+from radiocov.operators.ledger import apply_stages, dispatch_records, latest_stages, news
+from radiocov.sources.dated import Days
 from radiocov.sources.warehouse import Warehouse
 
 
+def read_ledger(warehouse: Warehouse, days: Days | None = None) -> DataFrame:
+    """The ledger as it stands now, with the latest begin and end of every task."""
+    days = None if days is None else list(days)
+    return apply_stages(warehouse.read(LEDGER, days), latest_stages(warehouse.read(STAMPS, days)))
+
+
+def ledger_of(warehouse: Warehouse, tasks: DataFrame) -> DataFrame:
+    """The days of the ledger that hold all the rows of some tasks."""
+    return read_ledger(warehouse, () if warehouse.is_new(LEDGER) else LEDGER.days_of(tasks))
+
+
 def record_events(warehouse: Warehouse, events: DataFrame) -> None:
-    """Merge workers' begin and end reports into the ledger, ignoring those of unknown tasks."""
-    stages = latest_stages(events)
-    with warehouse.update() as update:
-        ledger = in_path_range(update.read(LEDGER), events)
-        days = LEDGER.days_of(ledger.join(stages, list(TASK), "left_semi"))
-        if days:
-            update.write(LEDGER, apply_stages(update.read(LEDGER, days), stages), replacing=days)
+    """Log workers' begin and end reports, but not those of unknown tasks or with nothing new."""
+    warehouse.append(STAMPS, news(events, ledger_of(warehouse, events)))
 
 
-def _stages(tasks: DataFrame, began: str = "NULL", ended: str = "NULL") -> DataFrame:
-    return tasks.select(*TASK).distinct().select("*", *named(began=began, ended=ended))
+def _stamps(tasks: DataFrame, stage: str, at: datetime) -> DataFrame:
+    return tasks.select("*", *named(stage=literal(stage), stamped_at=literal(at)))
 
 
-def mark_begun(warehouse: Warehouse, tasks: DataFrame, at: datetime) -> list[str]:
-    """Stamp the tasks' ledger rows, adding any that are missing; return the days of those rows."""
+def mark_begun(warehouse: Warehouse, tasks: DataFrame, at: datetime, any_new: bool) -> None:
+    """Stamp the tasks' begin. Those whose ``prior_state`` is ``new`` also enter the ledger."""
+    writes = {STAMPS: _stamps(tasks, "taskbegin", at)}
+    if any_new:
+        sent_now = tasks.where("prior_state = 'new'").select("*", *named(tasksend=literal(at)))
+        writes[LEDGER] = dispatch_records(sent_now)
     with warehouse.update() as update:
-        ledger = in_path_range(update.read(LEDGER), tasks)
-        added = unrecorded(tasks, ledger, at)
-        days = LEDGER.days_of(ledger.join(tasks, "filename", "left_semi").unionByName(added))
-        if days:
-            stamped = apply_stages(update.read(LEDGER, days), _stages(tasks, began=literal(at)))
-            update.write(LEDGER, stamped.union(added), replacing=days)
-    return days
+        update.write_all(writes)
 
 
-def mark_finished(warehouse: Warehouse, tasks: DataFrame, at: datetime, days: list[str]) -> None:
-    """Stamp the end on the rows of begun tasks, which lie on the given days."""
-    with warehouse.update() as update:
-        stamped = apply_stages(update.read(LEDGER, days), _stages(tasks, ended=literal(at)))
-        update.write(LEDGER, stamped, replacing=days)
+def mark_finished(warehouse: Warehouse, tasks: DataFrame, at: datetime) -> None:
+    warehouse.append(STAMPS, _stamps(tasks, "taskend", at))

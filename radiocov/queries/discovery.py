@@ -6,11 +6,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from radiocov.analysis import operations
-from radiocov.catalog import LEDGER
 from radiocov.config import REPAIR_LOOK_BACK_HOURS
 from radiocov.operators import ledger, manifest
 from radiocov.plans import discovery
-from radiocov.plans.progress import record_events
+from radiocov.plans.progress import read_ledger, record_events
 from radiocov.queries.workspace import AS_OF, days_between, new_warehouse, warehouse_with_ledger
 from radiocov.sources.registry import active_sources, parse_registry
 from radiocov.sources.tables import read_table
@@ -81,7 +80,7 @@ def ledger_record(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     """The stored ledger after a repair run over the last week has recorded its files."""
     warehouse = warehouse_with_ledger(spark, data_dir)
     discovery.catch_up(warehouse, *_listing_and_registry(spark, data_dir), as_of)
-    return warehouse.read(LEDGER)
+    return read_ledger(warehouse)
 
 
 def backfill_manifest(
@@ -99,7 +98,7 @@ def ledger_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger after the workers' begin and end reports are merged into it."""
     warehouse = warehouse_with_ledger(spark, data_dir)
     record_events(warehouse, read_table(spark, data_dir, "task_events"))
-    return warehouse.read(LEDGER)
+    return read_ledger(warehouse)
 
 
 def ledger_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Following files from the servers' listings, through their tasks, into the counter tables."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
@@ -14,10 +15,11 @@ from radiocov.operators.ledger import TASK
 from radiocov.operators.manifest import valid_files
 from radiocov.plans.discovery import dispatch
 from radiocov.plans.ingest import Ingestion
+from radiocov.plans.workers import Worker
 from radiocov.sources.registry import active_sources
-from radiocov.sources.scratch import scratch_path
+from radiocov.sources.scratch import job_scratch
 from radiocov.sources.warehouse import Update, Warehouse
-from radiocov.streaming.sinks import each_batch_once, merge_days
+from radiocov.streaming.sinks import checkpoint_of, each_batch_once, merge_days
 
 Clock = Callable[[], datetime]
 
@@ -31,14 +33,16 @@ def dispatch_new_files(
 ) -> DataStreamWriter:
     """Dispatch every valid file of any age when a listing first shows it.
 
-    The ledger is the memory of what was seen, so this can run beside the hourly and repair runs.
+    The ledger is the memory of what was seen, so a replayed batch sends nothing twice, and this can
+    run beside the hourly and repair runs.
     """
     sources = active_sources(registry)
 
-    def apply(update: Update, batch: DataFrame) -> None:
-        dispatch(update, valid_files(batch, sources, staging_root), clock())
+    def process(batch: DataFrame, number: int) -> None:
+        dispatch(warehouse, valid_files(batch, sources, staging_root), clock())
 
-    return each_batch_once(listings, warehouse, "new_files", apply)
+    checkpoint = checkpoint_of(warehouse, "new_files").path
+    return listings.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
 
 
 def ingest_archives(
@@ -54,14 +58,30 @@ def ingest_archives(
 
 
 def poll(warehouse: Warehouse, name: str, job: Callable[[], object]) -> DataStreamWriter:
-    """Run a job at every trigger, such as the ingestion of a staging folder or of the work lists.
+    """Run a job at every trigger, and free its scratch space afterwards.
 
     The job's own records say what is new. So, unlike with Spark's file source, no list of all the
     paths ever seen is held in memory, and no file is too old or too empty to be noticed.
     """
+
+    def process(tick: DataFrame, number: int) -> None:
+        with job_scratch(warehouse.spark):
+            job()
+
     ticks = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
-    writer = ticks.writeStream.foreachBatch(lambda tick, number: job())
-    return writer.option("checkpointLocation", scratch_path(warehouse.spark, name))
+    checkpoint = checkpoint_of(warehouse, f"{name}-{uuid.uuid4().hex}").path
+    return ticks.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+
+
+def follow_work_lists(
+    worker: Worker, archives: Callable[[], DataFrame | str], clock: Clock = datetime.now
+) -> DataStreamWriter:
+    """Let a worker take a turn at every trigger, with the table or folder from ``archives``."""
+
+    def take_turn() -> None:
+        replace(worker, ingestion=replace(worker.ingestion, as_of=clock())).work(archives())
+
+    return poll(worker.ingestion.warehouse, f"worker-{worker.name}", take_turn)
 
 
 def _task_states(reports: DataFrame) -> DataFrame:

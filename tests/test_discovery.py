@@ -5,7 +5,7 @@ from datetime import date, datetime
 from radiocov import catalog
 from radiocov.operators import manifest
 from radiocov.plans import discovery
-from radiocov.plans.progress import record_events
+from radiocov.plans.progress import read_ledger, record_events
 from radiocov.sources.folders import list_backup_store, list_mounted_servers
 from radiocov.sources.registry import active_sources, parse_registry
 from radiocov.sources.tables import read_registry_file
@@ -135,13 +135,13 @@ def test_the_folders_of_other_dates_are_not_listed(spark, tmp_path):
     assert rows(stored, "folder || '/' || file_name") == [(str(tmp_path / kept[1]),)]
 
 
-def test_events_move_times_forward_and_touch_only_their_days(warehouse):
+def test_events_move_times_forward_and_only_news_are_logged(warehouse):
     def at(minute):
         return datetime(2024, 1, 30, 10, minute)
 
     tasks = [(1, "a", at(0), at(1), at(5), None, "seen")] * 2 + [(1, "b", NOW, NOW)]
     warehouse.append(catalog.LEDGER, frame("filelist", tasks))
-    untouched = warehouse.folders(catalog.LEDGER, [NOW.date()])
+    untouched = warehouse.folders(catalog.LEDGER)
     events = [
         ("a", 1, "taskbegin", at(2)),
         ("a", 1, "taskend", at(4)),
@@ -150,8 +150,9 @@ def test_events_move_times_forward_and_touch_only_their_days(warehouse):
     ]
     for _ in range(2):
         record_events(warehouse, frame("task_events", events))
-    assert rows(warehouse.read(catalog.LEDGER), "filename", "taskbegin", "taskend", "status") == [
+    assert rows(read_ledger(warehouse), "filename", "taskbegin", "taskend", "status") == [
         *[("a", at(5), at(4), "seen")] * 2,
         ("b", None, None, None),
     ]
-    assert warehouse.folders(catalog.LEDGER, [NOW.date()]) == untouched
+    assert warehouse.folders(catalog.LEDGER) == untouched
+    assert rows(warehouse.read(catalog.STAMPS)) == [events[1]]

@@ -8,7 +8,9 @@ from radiocov import catalog
 from radiocov.operators.counters import serving_counters
 from radiocov.plans import ingest
 from radiocov.plans.ingest import COUNTER_TABLES, Ingestion
+from radiocov.plans.progress import read_ledger
 from radiocov.plans.redeliveries import merge_deliveries, read_deduplicated
+from radiocov.sources import xml_scanner
 from radiocov.sources.folders import read_archive_folder
 from tests.builders import (
     CELL,
@@ -20,11 +22,14 @@ from tests.builders import (
     bundle,
     frame,
     gzipped,
+    report,
     report_name,
     sample,
     samples,
+    section,
     simple_report,
     single,
+    xml_object,
     zipped,
 )
 from tests.compare import rows
@@ -51,7 +56,7 @@ def test_packaging_does_not_matter_and_a_rerun_adds_no_rows(warehouse):
             (2, "skipped_member"),
         ]
     assert rows(warehouse.read(catalog.SERVING_COUNTERS), "sc_rsrp_numerator") == [(-210,)] * 4
-    assert rows(warehouse.read(catalog.LEDGER), "taskend > taskbegin") == [(True,)] * 4
+    assert rows(read_ledger(warehouse), "taskend > taskbegin") == [(True,)] * 4
 
 
 def test_resuming_after_a_stop_between_writing_and_marking(warehouse, monkeypatch):
@@ -87,7 +92,7 @@ def test_an_empty_file_is_rejected_and_its_repair_loads_once(
 
     def run() -> tuple:
         ingestion.run(read_archive_folder(spark, tmp_path / "stage"))
-        assert rows(warehouse.read(catalog.LEDGER), "nid", "taskend IS NOT NULL") == [(11, True)]
+        assert rows(read_ledger(warehouse), "nid", "taskend IS NOT NULL") == [(11, True)]
         loaded = rows(warehouse.read(catalog.SERVING_COUNTERS), "member_no")
         return loaded, rows(warehouse.read(catalog.REJECTS), "reason")
 
@@ -96,7 +101,7 @@ def test_an_empty_file_is_rejected_and_its_repair_loads_once(
     path.write_bytes(zipped(MEMBER, (MEMBER[0], MEMBER[1][:-9])))
     assert run() == ([(0,)], [("bad_member",)])
     with monkeypatch.context() as patch:
-        patch.setattr(ingest, "read_chosen", lambda *arguments: pytest.fail("opened an archive"))
+        patch.setattr(ingest, "list_members", lambda *arguments: pytest.fail("opened an archive"))
         assert run() == ([(0,)], [("bad_member",)])
     path.write_bytes(zipped(MEMBER, MEMBER))
     assert run() == ([(0,), (1,)], [])
@@ -113,14 +118,14 @@ def test_dispatched_tasks_are_begun_first_and_absent_ones_wait(warehouse, tmp_pa
     ingestion = Ingestion(warehouse, NOW, counter_tables=[catalog.SERVING_COUNTERS])
 
     def stamps() -> list:
-        return rows(warehouse.read(catalog.LEDGER), "count(taskbegin)", "count(taskend)")
+        return rows(read_ledger(warehouse), "count(taskbegin)", "count(taskend)")
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(ingest, "read_chosen", lambda *arguments: 1 / 0)
+        patch.setattr(ingest, "list_members", lambda *arguments: 1 / 0)
         ingestion.run_dispatched(items, tmp_path / "stage")
     assert stamps() == [(3, 0)]
     tasks = ingestion.run_dispatched(items, tmp_path / "stage")
-    assert rows(tasks) == [(str(landed), 11, True), (str(absent), 11, False)]
+    assert rows(tasks.drop("filetime")) == [(str(landed), 11, True), (str(absent), 11, False)]
     assert stamps() == [(3, 2)]
     assert rows(warehouse.read(catalog.SERVING_COUNTERS), "enbid") == [(1,)]
 
@@ -134,6 +139,20 @@ def test_stored_samples_and_documents_have_their_own_ids_across_runs(warehouse):
     assert rows(warehouse.read(catalog.SAMPLES), *counts) == [(40, 40, 20)]
 
 
+def test_large_reports_are_counted_like_the_small_ones_beside_them(warehouse, monkeypatch):
+    monkeypatch.setattr(xml_scanner, "WHOLE_BYTES", 5000)
+    text = report(section("LteScRSRP", *(xml_object("41", ue=at % 300) for at in range(900))))
+    large, cut_off = ((MEMBER[0], gzipped(variant)) for variant in (text, text[:-9]))
+    tables = [catalog.SERVING_COUNTERS]
+    ingestion = Ingestion(warehouse, NOW, counter_tables=tables, keep_samples=True)
+    ingestion.load(archives(bundle(large, MEMBER, large, cut_off)))
+    counted = rows(warehouse.read(*tables), "member_no", "sc_rsrp_counter", "sc_rsrp_numerator")
+    assert counted == [(0, 300, -30_000), (1, 2, -210), (2, 300, -30_000)]
+    assert rows(warehouse.read(catalog.REJECTS), "member_no", "reason") == [(3, "bad_xml")]
+    counts = "count(*)", "count(DISTINCT sample_id)", "count(DISTINCT doc_id)"
+    assert rows(warehouse.read(catalog.SAMPLES), *counts) == [(602, 602, 3)]
+
+
 def test_late_reports_rebuild_only_their_days_and_count_once(warehouse):
     def member(start: str) -> tuple:
         return MEMBER[0], gzipped(simple_report(start=start))

@@ -82,6 +82,7 @@ def test_unused_neighbour_fields_are_not_read(spark, data_dir, query):
         parsing.decode_sections,
         parsing.merge_secondary,
         parsing.late_files,
+        parsing.uplink_interference,
     ],
 )
 def test_xml_is_parsed_once(spark, data_dir, query):
@@ -105,7 +106,7 @@ def test_the_dates_of_a_discovery_reach_the_scan(spark, data_dir, warehouse, mon
         plans.append(plan_of(files))
         return files.selectExpr("*", "filetime AS tasksend")
 
-    monkeypatch.setattr(dispatching, "_publish_dispatch", only_plan)
+    monkeypatch.setattr(dispatching, "dispatch", only_plan)
     inputs = [read_table(spark, data_dir, name) for name in ("remote_listing", "source_registry")]
     dispatching.discover(warehouse, *inputs, NOW)
     dispatching.catch_up(warehouse, *inputs, NOW, [NOW.date()])
