@@ -5,17 +5,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from radiocov import catalog
-from radiocov.functions.sql import named, one_of
+from radiocov.functions.sql import literal, named, one_of
 from radiocov.operators.ledger import TASK
 from radiocov.operators.rollups import at_grain, daily_operator_rollup
+from radiocov.plans.discovery import work_items
 from radiocov.plans.ingest import Ingestion, parse_documents, rejects
+from radiocov.plans.progress import read_ledger
+from radiocov.plans.recovery import recover
 from radiocov.plans.reporting import build_coverage_grid, build_reports
+from radiocov.plans.workers import hourly_cycle
 from radiocov.queries.workspace import AS_OF, control_totals, new_warehouse, warehouse_with_ledger
 from radiocov.schemas import CELL_PERIOD, SERVING_MEASURES
 from radiocov.sources.archives import IS_SINGLE, list_members
 from radiocov.sources.tables import read_table
 from radiocov.sources.warehouse import Warehouse
 
+FIRST_CYCLE_SEES = datetime(2024, 2, 2)
+
 # For each table that ingestion fills, the column whose sum serves as its control total.
 _CONTROL_TOTALS = {
     catalog.SERVING_COUNTERS: "sc_rsrp_numerator",
@@ -25,6 +31,8 @@ _CONTROL_TOTALS = {
     catalog.CARRIER_COUNTERS: "freq_rsrp_accumulate",
     catalog.SERVING_DETAIL: "ltescrsrp",
 }
+_LOADED = ["samples", "scinfo_rows", "rejects"]
+_STAMPED = ["begun_rows", "finished_rows"]
 
 
 def _ingested(spark: SparkSession, data_dir: str, as_of: datetime, kind: str) -> Warehouse:
@@ -59,27 +67,81 @@ def ingest_singles(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     )
 
 
+def _per_archive(warehouse: Warehouse) -> DataFrame:
+    """What each handled archive has left in the warehouse. A total without rows is null."""
+    totals = {
+        catalog.DOCUMENTS: {"documents": "count(*)", "recovered": "count(part_no)"},
+        catalog.SERVING_COUNTERS: {
+            "samples": "sum(sc_rsrp_counter)",
+            "recovered_samples": "sum(sc_rsrp_counter) FILTER (WHERE part_no IS NOT NULL)",
+        },
+        catalog.SERVING_DETAIL: {"scinfo_rows": "count(*)"},
+        catalog.REJECTS: {"rejects": "count(*)"},
+    }
+    handled = warehouse.read(catalog.ARCHIVES).select("file_path", "nid")
+    for table, aggregates in totals.items():
+        written = warehouse.read(table).groupBy("file_path").agg(*named(**aggregates))
+        handled = handled.join(written, "file_path", "left")
+    return handled
+
+
+def _per_task(warehouse: Warehouse) -> DataFrame:
+    """The same for each task of the ledger, with the numbers of its rows and of their stamps."""
+    stamps = named(
+        ledger_rows="count(*)", begun_rows="count(taskbegin)", finished_rows="count(taskend)"
+    )
+    loaded = _per_archive(warehouse).withColumnRenamed("file_path", "filename")
+    tasks = read_ledger(warehouse).groupBy(*TASK).agg(*stamps).join(loaded, list(TASK), "left")
+    return tasks.fillna(0, _LOADED)
+
+
 def ingest_dispatched(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Work off the ledger's unfinished tasks; return what each has left in the warehouse."""
     warehouse = warehouse_with_ledger(spark, data_dir)
     tasks = Ingestion(warehouse, as_of, read_table(spark, data_dir, "enb_sp")).run_dispatched(
         read_table(spark, data_dir, "filelist"), read_table(spark, data_dir, "landed_archives")
     )
-    totals = {
-        "documents": (catalog.DOCUMENTS, "count(*)"),
-        "samples": (catalog.SERVING_COUNTERS, "sum(sc_rsrp_counter)"),
-        "scinfo_rows": (catalog.SERVING_DETAIL, "count(*)"),
-        "rejects": (catalog.REJECTS, "count(*)"),
-    }
-    for name, (table, total) in totals.items():
-        written = warehouse.read(table).groupBy(*named(filename="file_path", has_landed="true"))
-        tasks = tasks.join(written.agg(*named(**{name: total})), ["filename", "has_landed"], "left")
-    stamps = named(begun_rows="count(taskbegin)", finished_rows="count(taskend)")
-    outcome = "IF(has_landed, IF(documents > 0, 'loaded', 'rejected'), 'absent')"
+    outcome = named(outcome="IF(has_landed, IF(documents > 0, 'loaded', 'rejected'), 'absent')")
+    return tasks.join(_per_task(warehouse), list(TASK)).select(*TASK, *outcome, *_LOADED, *_STAMPED)
+
+
+def concurrent_hourly_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    first_cycle_sees: datetime = FIRST_CYCLE_SEES,
+) -> DataFrame:
+    """Run discovery beside two workers, twice; return each task of the ledger afterwards.
+
+    The first cycle has only the archives that had landed by ``first_cycle_sees``.
+    """
+    warehouse = warehouse_with_ledger(spark, data_dir)
+    names = "enb_sp", "remote_listing", "source_registry", "landed_archives"
+    stations, listing, registry, archives = (read_table(spark, data_dir, name) for name in names)
+    for landed in (archives.where(f"landed_at < {literal(first_cycle_sees)}"), archives):
+        hourly_cycle(Ingestion(warehouse, as_of, stations), listing, registry, landed)
+    sent = work_items(warehouse).select(*TASK, "route")
+    return (
+        _per_task(warehouse)
+        .join(sent, list(TASK), "left")
+        .select(*TASK, *named(dispatched="route IS NOT NULL"), "ledger_rows", *_STAMPED, *_LOADED)
+    )
+
+
+def recover_rejects(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Ingest by names, then reopen the rejects by content; return what that gains per archive."""
+    warehouse = new_warehouse(spark)
+    archives = read_table(spark, data_dir, "landed_archives")
+    ingestion = Ingestion(warehouse, as_of, read_table(spark, data_dir, "enb_sp"))
+    ingestion.load(archives)
+    reopened = recover(ingestion, archives).groupBy("file_path").agg(*named(reopened="count(*)"))
+    totals = ["reopened", "recovered", "samples", "recovered_samples"]
     return (
-        tasks.fillna(0, list(totals))
-        .select(*TASK, *named(outcome=outcome), "samples", "scinfo_rows", "rejects")
-        .join(warehouse.read(catalog.LEDGER).groupBy(*TASK).agg(*stamps), list(TASK))
+        archives.select("file_path")
+        .join(_per_archive(warehouse), "file_path", "left")
+        .join(reopened, "file_path", "left")
+        .select("file_path", *totals)
+        .fillna(0, totals)
     )
 
 
@@ -89,7 +151,7 @@ def reject_bad_inputs(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     outcomes = parse_documents(list_members(archives), as_of)
     warehouse = new_warehouse(spark)
     warehouse.append(catalog.REJECTS, catalog.with_lineage(rejects(outcomes), as_of))
-    return warehouse.read(catalog.REJECTS).drop("loaded_at")
+    return warehouse.read(catalog.REJECTS).select("file_path", "member_no", "reason")
 
 
 def late_file_recompute(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -218,6 +218,23 @@ def unpack(archives: list[dict]) -> list[Document]:
     return [document for archive in archives for document in _documents(archive)]
 
 
+def by_content(name: str, content: bytes | None) -> list[tuple[str, bytes | None]]:
+    """The name and bytes of each document at any depth; None for each unreadable container."""
+    if content and content.startswith(b"\x1f\x8b"):
+        return by_content(name, attempt(gzip.decompress, content))
+    if content and content.startswith(b"PK"):
+        inside = [found for _, *entry in zip_entries(content) for found in by_content(*entry)]
+        return inside or [(name, None)]
+    return [(basename(name), content)]
+
+
+def zip_entries(content: bytes) -> list[tuple[int, str, bytes | None]]:
+    """The number, name and bytes of each entry that is no folder."""
+    opened = attempt(zipfile.ZipFile, io.BytesIO(content))
+    entries = enumerate(opened.infolist() if opened else ())
+    return [(n, e.filename, attempt(opened.read, e)) for n, e in entries if not e.is_dir()]
+
+
 def numbered_samples(reports: dict[int, Report]) -> list[dict]:
     """The samples of some reports as rows of ``ue_samples``, with the keys as ``doc_id``."""
     rows = [{**s, "doc_id": doc_id} for doc_id, report in reports.items() for s in report.samples()]

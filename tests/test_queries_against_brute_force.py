@@ -2,8 +2,10 @@
 
 import hashlib
 import json
+import re
 from collections import Counter
 from datetime import datetime, timedelta
+from statistics import mean
 
 import pyarrow as pa
 import pytest
@@ -260,21 +262,97 @@ def test_extra_serving_fields(spark, data_dir, reports):
     assert_same_rows(parsing.extra_serving_fields(spark, data_dir), expected)
 
 
+def _loaded(data_dir: str, documents: list, task: tuple) -> tuple:
+    """The outcome of a task, and its numbers of samples, detail rows and rejects."""
+    found = [d.report() for d in documents if (d.path, d.archive["nid"]) == task]
+    if not found:
+        return "absent", 0, 0, 0
+    listed = {row["enbid"] for row in brute_force.records(data_dir, "enb_sp")}
+    accepted = [report for report in found if report.is_current(NOW)]
+    stations = [sample["enbid"] for report in accepted for sample in report.samples()]
+    written = len(stations), sum(map(listed.__contains__, stations)), len(found) - len(accepted)
+    return "loaded" if accepted else "rejected", *written
+
+
 def test_ingest_dispatched(spark, data_dir, documents):
     ledger = brute_force.records(data_dir, "filelist")
-    listed = {row["enbid"] for row in brute_force.records(data_dir, "enb_sp")}
     tasks = Counter((row["filename"], row["nid"]) for row in ledger)
     expected = []
     for task in tasks.keys() - {(row["filename"], row["nid"]) for row in ledger if row["taskend"]}:
-        found = [d.report() for d in documents if (d.path, d.archive["nid"]) == task]
-        accepted = [report for report in found if report.is_current(NOW)]
-        stations = [sample["enbid"] for report in accepted for sample in report.samples()]
-        outcome = "loaded" if accepted else "rejected" if found else "absent"
-        written = len(stations), sum(map(listed.__contains__, stations)), len(found) - len(accepted)
-        expected.append((*task, outcome, *written, tasks[task], tasks[task] * bool(found)))
+        outcome, *written = _loaded(data_dir, documents, task)
+        finished = tasks[task] * (outcome != "absent")
+        expected.append((*task, outcome, *written, tasks[task], finished))
     assert_same_rows(ingestion.ingest_dispatched(spark, data_dir), expected)
 
 
+def test_concurrent_hourly_cycle(spark, data_dir, documents):
+    unseen = brute_force.unseen_files(data_dir)
+    sent = {file[:2] for file in unseen if datetime(2024, 2, 2, 22) <= file[2] <= NOW}
+    stamps = {task: [(False, False)] for task in sent}
+    for row in brute_force.records(data_dir, "filelist"):
+        task = row["filename"], row["nid"]
+        stamps.setdefault(task, []).append((bool(row["taskbegin"]), bool(row["taskend"])))
+    expected = []
+    for task, ledger_rows in stamps.items():
+        count, (begun, finished), written = len(ledger_rows), map(sum, zip(*ledger_rows)), [0] * 3
+        if not finished:
+            outcome, *written = _loaded(data_dir, documents, task)
+            begun, finished = count, count * (outcome != "absent")
+        expected.append((*task, task in sent, count, begun, finished, *written))
+    assert_same_rows(ingestion.concurrent_hourly_cycle(spark, data_dir), expected)
+
+
+def test_unpack_by_content(spark, data_dir):
+    expected = []
+    for archive in brute_force.records(data_dir, "landed_archives"):
+        path, content = archive["file_path"], archive["content"]
+        members = brute_force.zip_entries(content) if content[:2] == b"PK" else [(0, path, content)]
+        for member_no, *member in members:
+            expected += (
+                (path, member_no, part_no, name, len(found), hashlib.sha256(found).hexdigest())
+                for part_no, (name, found) in enumerate(brute_force.by_content(*member))
+                if found is not None
+            )
+    assert_same_rows(parsing.unpack_by_content(spark, data_dir), expected)
+
+
+def test_recover_rejects(spark, larger_data_dir):
+    def sizes(reports) -> list[int]:
+        return [len(report.samples()) for report in reports if report.is_current(NOW)]
+
+    expected = []
+    for archive in brute_force.records(larger_data_dir, "landed_archives"):
+        path, content, unpacked = archive["file_path"], archive["content"], []
+        members = {number: member for number, *member in brute_force.zip_entries(content)}
+        by_name = brute_force.unpack([archive])
+        reopened = [members.get(d.member_no, (path, content)) for d in by_name if d.fault]
+        for member in reopened:
+            unpacked += ((name, text) for name, text in brute_force.by_content(*member) if text)
+        gained = sizes(brute_force.read_report(*document) for document in unpacked)
+        total = sum(sizes(document.report() for document in by_name)) + sum(gained)
+        expected.append((path, len(reopened), len(gained), total, sum(gained)))
+    assert any(row[-1] for row in expected)
+    assert_same_rows(ingestion.recover_rejects(spark, larger_data_dir), expected)
+
+
+def test_uplink_interference(spark, larger_data_dir):
+    readings = {}
+    for report in brute_force.read_reports(larger_data_dir).values():
+        for names, objects in (section for section in report.sections if "LteScRIP" in section[0]):
+            for cell, row in ((key[0], row) for key, rows in objects for row in rows):
+                code = brute_force.attempt(int, row[names.index("LteScRIP")])
+                if code is not None and re.fullmatch("[0-9]+:[0-9]+:[0-9]+", cell):
+                    key = report.starttime.date(), report.enbid, *map(int, cell.split(":"))
+                    readings.setdefault(key, []).append((-code, report.starttime))
+    means = {key: -mean(code for code, _ in found) for key, found in readings.items()}
+    expected = []
+    for key, found in readings.items():
+        (peak, start), quietest = min(found), min(m for k, m in means.items() if k[:4] == key[:4])
+        expected.append((*key, len(found), means[key], -peak, start, means[key] - quietest))
+    assert expected
+    assert_same_rows(parsing.uplink_interference(spark, larger_data_dir), expected)
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
 def test_archives_to_coverage_grid(spark, data_dir, ingested, configure, broadcast_bytes):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
