@@ -78,6 +78,18 @@ def monthly_operator_rollup(counters: DataFrame) -> DataFrame:
     )
 
 
+def daily_operator_sums(counters: DataFrame) -> DataFrame:
+    """The days as parts of ``cmpcounter_m``, each of which counts as one day reported."""
+    sums_of_days = at_grain(counters, "day").groupBy(*CELL_PERIOD).agg(*sums(OPERATOR_MEASURES))
+    return sums_of_days.select("*", *named(days_reported="1L"))
+
+
+def add_up_months(parts: DataFrame) -> DataFrame:
+    """``cmpcounter_m`` from the sums of days, or of parts of months that have no day in common."""
+    totals = sums([*OPERATOR_MEASURES, "days_reported"])
+    return at_grain(parts, "month").groupBy(*CELL_PERIOD).agg(*totals)
+
+
 def neighbour_rollup(counters: DataFrame, grain: str) -> DataFrame:
     """``nccmpcounter_d`` or ``nccmpcounter_m``: the per-neighbour counters per day or month."""
     return (

@@ -1,4 +1,4 @@
-"""Building, rerunning and exporting the daily and monthly report tables."""
+"""Building, rerunning and exporting the daily report tables."""
 
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
@@ -12,8 +12,9 @@ from radiocov.functions.sql import literal
 from radiocov.operators import geo, reports, rollups
 from radiocov.schemas import ddl
 from radiocov.session import concurrently
+from radiocov.sources.dated import Days, Table
 from radiocov.sources.filesystem import Folder
-from radiocov.sources.warehouse import Days, Table, Warehouse
+from radiocov.sources.warehouse import Warehouse
 
 EXPORTS = {
     "cell_report": catalog.CELL_REPORT,
@@ -83,36 +84,6 @@ def build_reports(
         )
 
 
-def build_rollups(warehouse: Warehouse, days: Iterable[date | str]) -> None:
-    """Rebuild the neighbour tables of some days, and both monthly tables of their months.
-
-    The monthly neighbour sums are taken from the daily ones, which are far fewer than the periods.
-    """
-    wanted = {as_date(day).isoformat() for day in days}
-    months = {f"{day[:7]}-01" for day in wanted}
-    with warehouse.update() as update:
-
-        def rest_of_months(table: Table) -> set[str]:
-            dates = (f"{month[:8]}{day:02}" for month in months for day in range(1, 32))
-            return set(update.days(table, dates)) - wanted
-
-        periods = update.read(catalog.NEIGHBOUR_OPERATOR_COUNTERS, wanted)
-        daily = rollups.neighbour_rollup(periods, "day")
-        daily = update.write(catalog.DAILY_NEIGHBOURS, daily, replacing=wanted)
-        update.write(catalog.TOP_NEIGHBOURS, rollups.top_neighbours(daily), replacing=wanted)
-
-        others = update.read(catalog.DAILY_NEIGHBOURS, rest_of_months(catalog.DAILY_NEIGHBOURS))
-        counter_days = wanted | rest_of_months(catalog.OPERATOR_COUNTERS)
-        counters = update.read(catalog.OPERATOR_COUNTERS, counter_days)
-        update.write_all(
-            {
-                catalog.MONTHLY_NEIGHBOURS: rollups.neighbour_rollup(daily.union(others), "month"),
-                catalog.MONTHLY_ROLLUP: rollups.monthly_operator_rollup(counters),
-            },
-            replacing=months,
-        )
-
-
 def build_coverage_grid(
     warehouse: Warehouse, sites: DataFrame, days: Days | None = None, rules: Rules = ESTABLISHED
 ) -> None:

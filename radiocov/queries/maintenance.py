@@ -6,7 +6,7 @@ from radiocov import catalog
 from radiocov.analysis import consistency
 from radiocov.operators.counters import neighbour_operator_counters
 from radiocov.plans.redeliveries import merge_by_arrival, read_deduplicated
-from radiocov.plans.reporting import build_rollups
+from radiocov.plans.rollups import build_rollups
 from radiocov.queries.workspace import AS_OF, control_totals, new_warehouse
 from radiocov.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def publish_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     with warehouse.update() as update:
         update.write_all({t: catalog.with_lineage(rows, AS_OF) for t, rows in periods.items()})
-    build_rollups(warehouse, {day for table in periods for day in warehouse.days(table)})
+    build_rollups(warehouse)
 
     counted = {
         catalog.DAILY_NEIGHBOURS: "nc_rsrp_count",

@@ -11,6 +11,7 @@ from radiocov.config import CORRECTED, ESTABLISHED, OUTDOOR
 from radiocov.operators import reports, rollups
 from radiocov.operators.counters import neighbour_operator_counters
 from radiocov.plans import reporting
+from radiocov.plans.rollups import build_rollups
 from tests.builders import (
     CELL,
     NOW,
@@ -175,8 +176,8 @@ def test_monthly_tables_follow_the_days_that_are_rebuilt(warehouse):
                 (catalog.OPERATOR_COUNTERS, counters(counter(5, starttime=start))),
             ):
                 update.write(table, catalog.with_lineage(given, NOW))
-        reporting.build_rollups(warehouse, [start.date()])
-    reporting.build_rollups(warehouse, [DAY])
+        build_rollups(warehouse, [start.date()])
+    build_rollups(warehouse, [DAY])
 
     january = datetime(2024, 1, 1)
     monthly = warehouse.read(catalog.MONTHLY_ROLLUP)
