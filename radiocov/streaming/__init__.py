@@ -1,7 +1,7 @@
 """Continuous jobs and live views.
 
 Each function takes a streaming DataFrame and returns a writer, so the caller picks the trigger and
-calls ``start()``. Reports arrive days late and none may be dropped, so a watermark could never
-close a window. The totals that grow with the traffic therefore live in warehouse tables instead
-of the state store: a batch rewrites only the hours or days it touches, and the others cost nothing.
+calls ``start()``. Reports arrive days late and none may be dropped. Most totals therefore live in
+warehouse tables, where a batch rewrites only the hours or days it touches. ``hours`` gives final
+figures instead: a watermark closes its windows, and the rows that come later are stored apart.
 """

@@ -6,11 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from radiocov.functions.sql import sums
+from radiocov.sources.dated import Table
+from radiocov.sources.filesystem import Folder
 from radiocov.sources.scratch import temporary_scratch
-from radiocov.sources.warehouse import Table, Update, Warehouse
+from radiocov.sources.warehouse import Update, Warehouse
 
-# Spark sets this property while it runs a batch. The id is kept in the stream's checkpoint.
-_STREAM_ID = "sql.streaming.queryId"
+# Spark sets these properties while it runs a batch. The id is kept in the stream's checkpoint.
+_STREAM_ID, _BATCH_NUMBER = "sql.streaming.queryId", "streaming.sql.batchId"
+
+
+def checkpoint_of(warehouse: Warehouse, name: str) -> Folder:
+    """A stream's progress is saved inside the warehouse, so the two stay together."""
+    return Folder(warehouse.spark, f"{warehouse.root}/streams/{name}")
+
+
+class Baton:
+    """A short text that each batch of a stream hands on to the next, also across a restart."""
+
+    def __init__(self, warehouse: Warehouse, stream: str, first: str):
+        self._home, self._first = checkpoint_of(warehouse, stream).child("baton"), first
+
+    def _batch(self) -> int:
+        return int(self._home.spark.sparkContext.getLocalProperty(_BATCH_NUMBER))
+
+    def received(self) -> str:
+        return self._home.read_text(str(self._batch())) if self._batch() else self._first
+
+    def hand_on(self, text: str) -> None:
+        """A replayed batch has the same rows, so its earlier text stands."""
+        if not self._home.exists(following := str(self._batch() + 1)):
+            self._home.write_text(following, text)
 
 
 def each_batch_once(
@@ -22,16 +47,18 @@ def each_batch_once(
     """A writer that publishes what ``apply`` writes for a batch under the batch's number.
 
     Spark replays the last batch after a failure, and that number is how a replay is recognised.
-    The stream's progress is saved under ``name`` inside the warehouse, so the two stay together.
+    Its rows are still drawn, since only that moves the state of an aggregate on.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         commit = f"{name}-{warehouse.spark.sparkContext.getLocalProperty(_STREAM_ID)}-{batch_id}"
-        if not warehouse.has_commit(commit):
+        if warehouse.has_commit(commit):
+            batch.write.save(format="noop", mode="append")
+        else:
             with warehouse.update(commit) as update:
                 apply(update, batch)
 
-    checkpoint = f"{warehouse.root}/streams/{name}"
+    checkpoint = checkpoint_of(warehouse, name).path
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
 
 

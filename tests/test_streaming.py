@@ -1,5 +1,6 @@
 """Streams with late rows, restarts and replayed batches."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,12 +12,13 @@ from radiocov import catalog
 from radiocov.plans.ingest import Ingestion
 from radiocov.sources.tables import stream_table
 from radiocov.sources.warehouse import Update
-from radiocov.streaming import coverage, files, sessions
+from radiocov.streaming import coverage, files, hours, sessions
 from tests.builders import (
     NOW,
     START,
     arrow_table,
     counter,
+    counters,
     inventory,
     listed_cell,
     sample,
@@ -164,6 +166,56 @@ def test_a_small_batch_rewrites_only_its_hour(warehouse, deliver, maintain, tabl
     assert not list(Path(warehouse.root).glob("streams/*/state"))
 
 
+def _period(hours_later: float, count: int | None, weak: int | None = None, **fields) -> dict:
+    # The tests' time zone skips an hour in this night, and wall-clock hours must not.
+    start = datetime(2024, 3, 10, 1) + timedelta(hours=hours_later)
+    return counter(count, weak, starttime=start, **fields)
+
+
+def test_closed_hours_leave_the_state_and_late_rows_are_stored_apart(warehouse, deliver):
+    def job(stream):
+        return hours.close_hours(stream, warehouse)
+
+    def hours_in(table) -> list[int]:
+        return [hour for (hour,) in rows(table, "hour(hour_start)")]
+
+    assert hours.hourly_coverage(warehouse).isEmpty()
+    deliver(job, "cmpcounter", [_period(0.75, 8, 2), _period(1, None), _period(3.75, 1)])
+    assert hours_in(hours.open_hours(warehouse)) == [1, 2, 4]
+    deliver(job, "cmpcounter", [_period(0, 2), _period(4, 1)], crash=True)
+    assert hours_in(hours.open_hours(warehouse)) == [2, 4, 5]
+    published = warehouse.folders(catalog.CLOSED_HOURS)
+
+    late = [_period(0.5, 5, 5), _period(0.5, 5, 5), _period(-49, 7)]
+    deliver(job, "cmpcounter", [*late, _period(1.25, 0), _period(30, 1)], crash=True)
+    assert hours_in(hours.open_hours(warehouse)) == [7]
+    assert hours_in(warehouse.read(catalog.CLOSED_HOURS)) == [1, 2, 4, 5]
+    assert set(published) < set(warehouse.folders(catalog.CLOSED_HOURS))
+    assert rows(warehouse.read(catalog.LATE_COUNTERS)) == rows(counters(*late))
+    columns = "hour(hour_start)", "closed", "samples", "coverage_rate", "late_rows", "late_samples"
+    assert rows(hours.hourly_coverage(warehouse), *columns) == [
+        (0, True, 0, None, 1, 7),
+        (1, True, 10, 0.8, 2, 10),
+        (2, True, 0, None, 0, 0),
+        (4, True, 1, 1.0, 0, 0),
+        (5, True, 1, 1.0, 0, 0),
+        (7, False, 1, 1.0, 0, 0),
+    ]
+    assert hours_in(hours.hourly_coverage(warehouse, ["2024-03-08"])) == [0]
+
+
+def test_a_row_is_late_even_in_the_very_next_batch(spark, warehouse, tmp_path):
+    batches = [_period(0, 1), _period(4, 1)], [_period(0, 10), _period(0, 20, eci=5)]
+    for number, batch in enumerate(batches):
+        pq.write_table(arrow_table("cmpcounter", batch), tmp_path / f"{number}.parquet")
+        os.utime(tmp_path / f"{number}.parquet", (number, number))
+    reader = spark.readStream.schema(counters().schema).option("maxFilesPerTrigger", 1)
+    writer = hours.close_hours(reader.parquet(f"{tmp_path}/*.parquet"), warehouse)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    totals = rows(hours.hourly_coverage(warehouse).where("closed"), "samples", "late_samples")
+    assert totals == [(0, 20), (1, 10)] and warehouse.read(catalog.CLOSED_HOURS).count() == 1
+
+
 def test_a_file_that_is_listed_again_is_not_dispatched_again(warehouse, deliver):
     def job(stream):
         return files.dispatch_new_files(stream, registry(), warehouse)
