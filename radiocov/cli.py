@@ -6,18 +6,23 @@ from datetime import date, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from radiocov import catalog, queries
 from radiocov.config import BACKUP_ROOT, LOOK_BACK_HOURS, STAGING_ROOT, VENDOR_LAYOUTS, Rules
 from radiocov.operators.manifest import days_of_last_hours, select_sources
-from radiocov.plans import compaction, csv_exchange, discovery, progress, reporting
+from radiocov.plans import compaction, csv_exchange, discovery, progress, reporting, rollups
 from radiocov.plans.ingest import Ingestion
+from radiocov.plans.recovery import recover
+from radiocov.plans.workers import SHARES, Turn, Worker, hourly_cycle
 from radiocov.schemas import CSV_LAYOUTS
 from radiocov.session import build_session
 from radiocov.sources import folders, tables
 from radiocov.sources.registry import active_sources
+from radiocov.sources.scratch import job_scratch
 from radiocov.sources.warehouse import Warehouse
-from radiocov.streaming.files import poll
+from radiocov.streaming.files import follow_work_lists, poll
+from radiocov.streaming.hours import close_hours
 
 
 def _manager(text: str) -> tuple[str, str]:
@@ -33,6 +38,7 @@ _OPTIONS = {
     "tables": {"help": "folder with the input tables, each as <name>.parquet"},
     "jdbc-url": {"help": "database that holds the input tables, if --tables is not given"},
     "files": {"help": "read the files below this folder instead of a table of files"},
+    "mounts": {"help": "list the servers mounted below this folder instead of reading a listing"},
     "registry": {"help": "read the server registry from this file instead of its table"},
     "target": {"required": True, "help": "folder to write to"},
     "to-jdbc-url": {"required": True, "help": "database to write to"},
@@ -48,12 +54,15 @@ _OPTIONS = {
     "replace": {"action": "store_true", "help": "rebuild days that already have reports"},
     "corrected": {"action": "store_true", "help": "use the corrected counting rules"},
     "keep-samples": {"action": "store_true", "help": "also store all samples, for the maps"},
+    "by-content": {"action": "store_true", "help": "tell formats from bytes instead of names"},
+    "worker": {"choices": SHARES, "default": "all", "help": "which tasks to take (default: all)"},
+    "inbox": {"required": True, "help": "folder in which Parquet files of counters arrive"},
     "dispatched": {"action": "store_true", "help": "follow the work lists instead of the folder"},
     "once": {"action": "store_true", "help": "stop when all files that have landed are done"},
 }
 _TABLES = ("tables", "jdbc-url")
 _FILES = (*_TABLES, "files")
-_INGESTION = ("warehouse", *_FILES, "as-of", "corrected", "keep-samples")
+_INGESTION = ("warehouse", *_FILES, "as-of", "corrected", "keep-samples", "by-content")
 
 
 def _job(*options: str):
@@ -66,6 +75,10 @@ def _job(*options: str):
     return mark
 
 
+def _tell(turn: Turn) -> None:
+    print(f"finished {turn.finished} archives; {turn.waiting} have not landed")
+
+
 class Jobs:
     """The commands, with the inputs that their options describe."""
 
@@ -90,14 +103,19 @@ class Jobs:
         folder = self.options.files
         return read_folder(self.spark, folder) if folder else self.table(name)
 
-    def archives(self) -> DataFrame:
-        return self.files("landed_archives", folders.read_archive_folder)
+    def archives(self, days: list[date] | None = None) -> DataFrame:
+        return self.files("landed_archives", partial(folders.read_archive_folder, days=days))
 
-    def listing(self, days: list[date], source_ids: list[str] | None = None) -> DataFrame:
-        if not self.options.files:
+    def staged(self) -> DataFrame | str:
+        return self.options.files or self.table("landed_archives")
+
+    def listing(
+        self, mounts: str | None, days: list[date], source_ids: list[str] | None = None
+    ) -> DataFrame:
+        if not mounts:
             return self.table("remote_listing")
         sources = select_sources(active_sources(self.registry()), source_ids)
-        return folders.list_mounted_servers(sources, self.options.files, days)
+        return folders.list_mounted_servers(sources, mounts, days)
 
     def registry(self) -> DataFrame:
         if self.options.registry:
@@ -107,16 +125,35 @@ class Jobs:
     def ingestion(self) -> Ingestion:
         has_tables = self.options.tables or self.options.jdbc_url
         stations = self.table("enb_sp") if has_tables else None
-        as_of, keep_samples = self.options.as_of or datetime.now(), self.options.keep_samples
-        return Ingestion(self.warehouse, as_of, stations, self.rules, keep_samples=keep_samples)
+        return Ingestion(
+            self.warehouse,
+            self.options.as_of or datetime.now(),
+            stations,
+            self.rules,
+            keep_samples=self.options.keep_samples,
+            by_content=getattr(self.options, "by_content", False),
+        )
 
     def days_or_yesterday(self) -> list:
         return self.options.days or [reporting.report_day(None, self.as_of)]
 
+    def keep_running(self, writer: DataStreamWriter) -> None:
+        trigger = {"availableNow": True} if self.options.once else {"processingTime": "1 minute"}
+        writer.trigger(**trigger).start().awaitTermination()
+
+    @_job(*_INGESTION, "mounts", "registry", "staging-root")
+    def hourly_cycle(self) -> None:
+        """Run discovery, a worker for singles and a worker for bundles side by side."""
+        listing = self.listing(self.options.mounts, days_of_last_hours(self.as_of, LOOK_BACK_HOURS))
+        inputs = self.ingestion(), listing, self.registry(), self.staged()
+        sent, turn = hourly_cycle(*inputs, self.options.staging_root)
+        print(f"dispatched {sent.count()} files")
+        _tell(turn)
+
     @_job("warehouse", *_FILES, "registry", "as-of", "staging-root")
     def discover(self) -> None:
         """Dispatch the new report files of the last four hours."""
-        listing = self.listing(days_of_last_hours(self.as_of, LOOK_BACK_HOURS))
+        listing = self.listing(self.options.files, days_of_last_hours(self.as_of, LOOK_BACK_HOURS))
         inputs = self.warehouse, listing, self.registry(), self.as_of
         sent = discovery.discover(*inputs, staging_root=self.options.staging_root)
         print(f"dispatched {sent.count()} files")
@@ -125,7 +162,7 @@ class Jobs:
     def catch_up(self) -> None:
         """Dispatch the missed files of whole days, or of the last 168 hours."""
         days = discovery.repair_days(self.as_of, self.options.days)
-        listing = self.listing(days, self.options.sources)
+        listing = self.listing(self.options.files, days, self.options.sources)
         inputs = self.warehouse, listing, self.registry(), self.as_of
         choice = self.options.days, self.options.sources, self.options.staging_root
         print(f"dispatched {discovery.catch_up(*inputs, *choice).count()} files")
@@ -152,14 +189,16 @@ class Jobs:
         """Turn landed archives into counters and sample detail."""
         self.ingestion().run(self.archives())
 
-    @_job(*_INGESTION, "days")
+    @_job(*_INGESTION, "worker")
     def ingest_dispatched(self) -> None:
-        """Ingest the unfinished files of the work lists of some days, by default of all."""
-        archives = self.options.files or self.table("landed_archives")
-        items = discovery.work_items(self.warehouse, self.options.days)
-        tasks = self.ingestion().run_dispatched(items, archives)
-        finished, absent = tasks.selectExpr("count_if(has_landed)", "count_if(!has_landed)").first()
-        print(f"finished {finished} archives; {absent} have not landed")
+        """Ingest the files of the new work lists, and the awaited ones that have landed."""
+        _tell(Worker(self.ingestion(), self.options.worker).work(self.staged()))
+
+    @_job("warehouse", *_FILES, "as-of", "corrected", "keep-samples", "days")
+    def recover(self) -> None:
+        """Reopen the unreadable and skipped inputs of some days, by default of all, by content."""
+        reopened = recover(self.ingestion(), self.staged(), self.options.days)
+        print(f"looked at {reopened.count()} rejects")
 
     @_job(*_INGESTION)
     def resume(self) -> None:
@@ -171,13 +210,27 @@ class Jobs:
         """Ingest late reports and rebuild the daily roll-up of their days."""
         print("rebuilt days:", *self.ingestion().add_late_reports(self.archives()))
 
-    @_job(*_INGESTION, "dispatched", "days", "once")
+    @_job(*_INGESTION, "dispatched", "worker", "days", "once")
     def stream_ingest(self) -> None:
-        """Ingest archives as they land, looking once a minute."""
-        job = self.ingest_dispatched if self.options.dispatched else self.ingest
-        writer = poll(self.warehouse, "ingest", job)
-        trigger = {"availableNow": True} if self.options.once else {"processingTime": "1 minute"}
-        writer.trigger(**trigger).start().awaitTermination()
+        """Once a minute, ingest what is dispatched, or what lands in the last week's folders."""
+
+        def clock() -> datetime:
+            return self.options.as_of or datetime.now()
+
+        def ingest_recent() -> None:
+            self.ingestion().run(self.archives(discovery.repair_days(clock(), self.options.days)))
+
+        if self.options.dispatched:
+            worker = Worker(self.ingestion(), self.options.worker)
+            self.keep_running(follow_work_lists(worker, self.staged, clock))
+        else:
+            self.keep_running(poll(self.warehouse, "ingest", ingest_recent))
+
+    @_job("warehouse", "inbox", "once")
+    def close_hours(self) -> None:
+        """Publish each hour's cell coverage once it is final, and store late counters apart."""
+        counters = tables.stream_table(self.spark, self.options.inbox, "cmpcounter")
+        self.keep_running(close_hours(counters, self.warehouse))
 
     @_job("warehouse", *_TABLES, "days", "as-of", "replace", "corrected")
     def daily_reports(self) -> None:
@@ -188,8 +241,8 @@ class Jobs:
 
     @_job("warehouse", "days", "as-of")
     def rollups(self) -> None:
-        """Rebuild the neighbour and monthly tables for some days, by default yesterday."""
-        reporting.build_rollups(self.warehouse, self.days_or_yesterday())
+        """Update the neighbour and monthly tables for the months of some days, or of yesterday."""
+        print("summed days:", *rollups.build_rollups(self.warehouse, self.days_or_yesterday()))
 
     @_job("warehouse", *_TABLES, "target", "day", "as-of", "corrected")
     def export(self) -> None:
@@ -243,7 +296,9 @@ class Jobs:
     def to_database(self) -> None:
         """Append some days of a table, by default yesterday, to its namesake in a database."""
         table = catalog.TABLES[self.options.table]
-        rows = self.warehouse.read(table, self.days_or_yesterday())
+        days, is_ledger = self.days_or_yesterday(), table == catalog.LEDGER
+        warehouse = self.warehouse
+        rows = progress.read_ledger(warehouse, days) if is_ledger else warehouse.read(table, days)
         columns = CSV_LAYOUTS.get(table.name, table.layout)
         tables.append_jdbc_table(rows.select(*columns), self.options.to_jdbc_url, table.name)
 
@@ -271,4 +326,6 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    options.job(Jobs(build_session(), options))
+    spark = build_session()
+    with job_scratch(spark):
+        options.job(Jobs(spark, options))

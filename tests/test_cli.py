@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from radiocov import catalog, queries
 from radiocov.cli import main
+from radiocov.plans.progress import read_ledger
 from radiocov.schemas import CSV_LAYOUTS
 from tests.builders import (
     START,
@@ -45,6 +46,8 @@ def test_from_a_staging_folder_to_exported_reports(warehouse, tmp_path, capsys):
     run("stream-ingest", "--files", tmp_path / "stage", "--once", "--keep-samples", *as_of)
     assert warehouse.read(catalog.SAMPLES).count() == 2
     assert run("compact", "--table", "cmpcounter") == "compacted days: 2024-01-30\n"
+    assert run("recover", "--files", tmp_path / "stage", *as_of) == "looked at 0 rejects\n"
+    assert run("rollups", *as_of) == "summed days: 2024-01-30\n"
     run("daily-reports", "--tables", tmp_path, *as_of)
     run("export", "--tables", tmp_path, "--target", tmp_path / "out", *as_of)
 
@@ -74,7 +77,7 @@ def test_discovery_on_mounted_servers_with_an_adopted_ledger(warehouse, tmp_path
     for minute in (15, 30):
         (folder / name(minute)).write_text("report")
     (tmp_path / "servers.csv").write_text("11,,HUAWEI,,,,,,MR,/export/mr,PASV")
-    sent_before = [(11, f"/stage/20240130/11/{name(15)}", START, START)]
+    sent_before = [(11, f"/stage/20240130/11/{name(15)}", START, START, START, START)]
     pq.write_table(arrow_table("filelist", sent_before), tmp_path / "filelist.parquet")
 
     common = ["--warehouse", warehouse.root, "--as-of", "2024-01-30T11:20"]
@@ -88,6 +91,12 @@ def test_discovery_on_mounted_servers_with_an_adopted_ledger(warehouse, tmp_path
     main(["ingest-dispatched", *common, "--files", str(tmp_path)])
     assert capsys.readouterr().out == "finished 0 archives; 1 have not landed\n"
 
+    (folder / name(45)).write_text("report")
+    main(["hourly-cycle", *common, "--mounts", *inputs[1:], "--files", str(tmp_path)])
+    assert capsys.readouterr().out.startswith("dispatched 1 files\nfinished 0 archives")
+    main(["stream-ingest", *common, "--files", str(tmp_path), "--dispatched", "--once"])
+    assert rows(read_ledger(warehouse), "count(*)", "count(taskbegin)") == [(3, 3)]
+
 
 def test_database_tables_get_and_keep_the_declared_layout(warehouse, monkeypatch):
     # Spark's JDBC calls are replaced, so no database is involved and the address is made up.
