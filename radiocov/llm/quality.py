@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radiocov.llm.arrays import as_lists, bounds_of, ranges, rows_of, split_words, tally, utf8
+from radiocov.llm.arrays import as_lists, bounds_of, rows_of, split_words, tally, utf8
 from radiocov.llm.frames import string_column, with_computed
 from radiocov.llm.training import labelled_sample, minimise
 
@@ -181,29 +181,24 @@ def train_quality(
     *,
     label_col: str = "quality",
     max_examples: int = 6_000,
-    lines_per_example: int = 16,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> QualityModel:
     """Fit a model to at most ``max_examples`` documents labelled 1 for good or 0 for bad.
 
-    Each gives one random run of at most ``lines_per_example`` lines, which inherit its label. The
-    runs are spliced in twos, so that the model also sees quality change within a chain. Null labels
-    are ignored and repeated ones vote. Without any example, every line is good with probability
-    0.5.
+    All the lines of each count, and inherit its label. The documents are spliced in twos, so that
+    the model also sees quality change within a chain. Null labels are ignored and repeated ones
+    vote. Without any example, every line is good with probability 0.5.
     """
 
-    def excerpt(texts: pa.Array, lots: pa.Array) -> list:
+    def describe(texts: pa.Array) -> list:
         lines = _read_lines(texts)
-        counts = np.diff(lines.bounds)
-        taken = np.minimum(counts, lines_per_example)
-        chosen = ranges(lines.bounds[:-1] + lots.to_numpy() % (counts - taken + 1), taken)
-        return [as_lists(lines.features[chosen].ravel(), bounds_of(taken * _LINE_FEATURES))]
+        return [as_lists(lines.features.ravel(), lines.bounds * _LINE_FEATURES)]
 
     sample = labelled_sample(docs, labels, label_col, max_examples, id_col, text_col)
     sample = sample.withColumn("lot", F.xxhash64("id"))
-    runs = with_computed(sample, excerpt, "features array<double>", "text", "lot")
-    examples = runs.select("lot", "label", "features").toArrow().sort_by("lot")
+    described = with_computed(sample, describe, "features array<double>", "text")
+    examples = described.select("lot", "label", "features").toArrow().sort_by("lot")
 
     features = examples["features"].combine_chunks()
     counts = features.value_lengths().to_numpy() // _LINE_FEATURES
@@ -219,7 +214,7 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text
     """Add ``quality`` from 0 to 1, and ``line_quality`` for every line, without a shuffle.
 
     Texts of any length are scored whole. Null, empty and blank texts have quality 0. Equal texts
-    score equally, and every row stays, repeated ones too.
+    score equally, and every row stays, repeated ones too. An empty table gives no rows.
     """
     schema = "quality double, line_quality array<double>"
     return with_computed(docs, model.score, schema, string_column(text_col))

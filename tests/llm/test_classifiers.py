@@ -1,18 +1,19 @@
 """The quality and toxicity models, on held-out documents and on what only their methods learn."""
 
 import random
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from radiocov.llm import queries
+from radiocov.llm import quality, queries
 from radiocov.llm.quality import forward_backward, score_quality, train_quality
 from radiocov.llm.tables import read_corpus_table
 from radiocov.llm.toxicity import score_toxicity, train_toxicity
 from tests.compare import rows
-from tests.llm.corpus import assert_passed_through, documents, odd_documents, prose
+from tests.llm.corpus import assert_passed_through, documents, odd_documents, prose, words_of
 
 _QUERIES = [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
 _MODELS = [(train_quality, score_quality, "quality"), (train_toxicity, score_toxicity, "toxicity")]
@@ -57,6 +58,31 @@ def test_marginals_equal_the_sums_over_all_labellings():
         assert np.allclose(good[start:stop], weights @ labellings / weights.sum())
 
 
+def test_quality_scores_equal_a_line_by_line_forward_backward(spark, data_dir, monkeypatch):
+    models, fit = [], quality._fit
+    monkeypatch.setattr(quality, "_fit", lambda *given: models.append(fit(*given)) or models[0])
+    scores = dict(rows(queries.quality_scores(spark, data_dir), "doc_id", "score"))
+    weights, moves = models[0].weights, np.exp(models[0].transitions)
+    for doc_id, text in rows(read_corpus_table(spark, data_dir, "documents"), "doc_id", "text"):
+        lines = quality._read_lines(pa.array([text])).features
+        around = zip(lines, [lines[0], *lines], [*lines[1:], lines[-1]])
+        odds = [np.array([1, np.exp(weights @ np.r_[1, *features])]) for features in around]
+        forward, backward = [odds[0]], [np.ones(2)]
+        for ahead, behind in zip(odds[1:], odds[:0:-1], strict=True):
+            forward.append(forward[-1] / forward[-1].sum() @ moves * ahead)
+            backward.append(moves @ (behind * backward[-1] / backward[-1].sum()))
+        both = np.array(forward) * backward[::-1]
+        lengths = [len("".join(words_of(line)).encode()) for line in text.split("\n")]
+        expected = both[:, 1] / both.sum(axis=1) @ lengths / max(sum(lengths), 1)
+        assert scores[doc_id] == pytest.approx(expected, abs=1e-9)
+
+
+def test_every_line_of_an_example_is_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_fit", lambda features, labels, bounds: labels.tolist())
+    docs = documents(spark, [(1, "line\n" * 499), (2, "line")])
+    assert sorted(train_quality(docs, _labels(spark, [(1, 1), (2, 0)]))) == [0] + [1] * 500
+
+
 def test_a_document_is_as_good_as_its_lines_by_length(spark):
     chance = random.Random(1)
 
@@ -85,6 +111,13 @@ def test_pairs_of_terms_are_learned_where_no_weights_would_do(spark):
     scored = score_toxicity(documents(spark, corpus[400:]), model).collect()
     assert [round(row.toxicity) for row in scored] == [toxic[pair] for pair in pairs[400:]]
 
+    for row in scored:
+        _, terms, amounts, _ = model.terms.find(pa.array([row.text]))
+        log_odds = model.bias + model.weights[terms] @ amounts
+        for (first, x), (second, y) in combinations(zip(terms, amounts, strict=True), 2):
+            log_odds += x * y * model.factors[:, first] @ model.factors[:, second]
+        assert row.toxicity == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
 
 def test_every_word_of_a_large_toxic_vocabulary_is_learned(spark):
     # Made-up words stand for the insults.
