@@ -3,7 +3,8 @@
 A source's weight is its share of the tokens raised to an exponent, and normalised: 1 keeps the
 natural shares and 0 makes all sources equal. The exponent is found by bisection. Each source's
 documents are then hashed into blocks, and every epoch goes through the blocks in a new order until
-the source's quota is spent. Running totals are taken over blocks, so a source may have any size.
+the source's quota is spent. Running totals are taken within stretches of blocks and then over
+those, so a source may have any size.
 
 Everything runs in the JVM, and only token counts are shuffled to make the plan.
 """
@@ -18,7 +19,7 @@ from radiocov.llm.frames import column, join_stored, row_key, string_column, unw
 from radiocov.sources.scratch import materialize, temporary_scratch
 
 _HALVINGS_PER_JOB, _BISECTION_JOBS = 7, 4
-_MAX_BLOCKS = 1 << 16
+_STRETCH_BITS = 14
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,7 @@ def _quotas(sources: DataFrame, total: int | None, mixture: Mixture) -> DataFram
         *named(
             weight=weight,
             quota=f"floor(least({share}, {literal(float(mixture.max_epochs))} * source_tokens))",
-            blocks=f"least(ceil(source_tokens / {mixture.block_tokens}), {_MAX_BLOCKS})",
+            blocks=f"ceil(source_tokens / {mixture.block_tokens})",
         ),
     )
 
@@ -110,15 +111,27 @@ def _in_blocks(rows: DataFrame, quotas: DataFrame) -> DataFrame:
     return placed.withColumn("block", F.pmod("lot", "blocks"))
 
 
+def _with_spent(blocks: DataFrame, seed: int) -> DataFrame:
+    """Put each epoch's blocks in a new order, and add the tokens ``spent`` on a source before."""
+    lots = blocks.select("*", *named(turn=f"xxhash64({seed}, source, epoch, block)"))
+    lots = lots.select("*", *named(stretch=f"shiftright(turn, {64 - _STRETCH_BITS})"))
+    stretch = ["source", "epoch", "stretch"]
+    before = "sum(sum(size)) OVER (PARTITION BY source ORDER BY epoch, stretch) - sum(size)"
+    within = f"sum(size) OVER (PARTITION BY {', '.join(stretch)} ORDER BY turn, block) - size"
+    offsets = lots.groupBy(stretch).agg(*named(before=before))
+    return lots.join(offsets, stretch).select(*blocks.columns, *named(spent=f"before + {within}"))
+
+
 def _visits(ledger: DataFrame, seed: int) -> DataFrame:
     """The blocks of each epoch that begin within the quota, with the ``room`` left for them."""
-    order = f"PARTITION BY source, epoch ORDER BY xxhash64({seed}, source, epoch, block), block"
-    return (
+    blocks = (
         ledger.where("quota > 0")
         .groupBy("source", "block", "source_tokens", "quota")
         .agg(*named(size="sum(n_tokens)"))
         .select("*", *named(epoch="explode(sequence(0, int((quota - 1) DIV source_tokens)))"))
-        .select("*", *named(spent=f"epoch * source_tokens + sum(size) OVER ({order}) - size"))
+    )
+    return (
+        _with_spent(blocks, seed)
         .where("spent < quota")
         .select("source", "block", "epoch", "size", *named(room="quota - spent"), "spent", "quota")
     )
@@ -138,6 +151,18 @@ def _last_draws(ledger: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
+def _weighed(
+    docs: DataFrame, seed: int, source_col: str, tokens_col: str | None, id_col: str, text_col: str
+) -> DataFrame:
+    counted = column(tokens_col) if tokens_col else count_tokens(string_column(text_col))
+    return wrap(
+        docs,
+        source=F.struct(string_column(source_col).alias("name")),
+        lot=F.xxhash64(F.lit(seed), row_key(id_col, text_col)),
+        n_tokens=F.greatest(counted.cast("bigint"), F.lit(1)),
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     mixture: Mixture = Mixture(),
@@ -158,13 +183,7 @@ def mix_sources(
     or left out together. An empty table gives no rows. The same rows and seed always give the same
     mix.
     """
-    counted = column(tokens_col) if tokens_col else count_tokens(string_column(text_col))
-    rows = wrap(
-        docs,
-        source=F.struct(string_column(source_col).alias("name")),
-        lot=F.xxhash64(F.lit(mixture.seed), row_key(id_col, text_col)),
-        n_tokens=F.greatest(counted.cast("bigint"), F.lit(1)),
-    )
+    rows = _weighed(docs, mixture.seed, source_col, tokens_col, id_col, text_col)
     with temporary_scratch(docs.sparkSession) as scratch:
         ledger = scratch.keep(rows.drop("doc"))
         sources, seen = scratch.keep_and_measure(
@@ -187,3 +206,34 @@ def mix_sources(
         .where("is_whole OR draw <= last_draw")
     )
     return unwrap(used, "n_tokens", "weight", "epoch", "progress", "draw")
+
+
+def order_uses(
+    uses: DataFrame,
+    mixture: Mixture = Mixture(),
+    *,
+    source_col: str = "source",
+    tokens_col: str | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Give a mix that was stored as plain documents an ``epoch``, ``progress`` and ``draw`` again.
+
+    The repeats of a row are its epochs. The documents that are in the mix are hashed into blocks
+    and ordered by the rule of :func:`mix_sources`, which also says how nulls count. Every row
+    stays, and an empty table gives no rows.
+    """
+    rows = _weighed(uses, mixture.seed, source_col, tokens_col, id_col, text_col)
+    repeat = "row_number() OVER (PARTITION BY source, lot ORDER BY lot) - 1"
+    rows = rows.select("*", *named(epoch=repeat)).withColumn("draw", F.xxhash64("lot", "epoch"))
+    with temporary_scratch(uses.sparkSession) as scratch:
+        ledger = scratch.keep(rows.drop("doc"))
+        blocks = f"ceil(sum(IF(epoch = 0, n_tokens, 0)) / {mixture.block_tokens})"
+        totals = named(quota="sum(n_tokens)", blocks=blocks)
+        quotas = materialize(ledger.groupBy("source").agg(*totals))
+        visit = ["source", "block", "epoch"]
+        visits = _in_blocks(ledger, quotas).groupBy(*visit, "quota")
+        visits = _with_spent(visits.agg(*named(size="sum(n_tokens)")), mixture.seed)
+        plan = materialize(visits.select(*visit, *named(progress="spent / quota")))
+    ordered = join_stored(_in_blocks(rows, quotas), plan, visit, "left", spread_by=["lot"])
+    return unwrap(ordered, "epoch", "progress", "draw")

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from radiocov.llm import frames
-from radiocov.llm.mixing import Mixture, mix_sources
+from radiocov.llm.mixing import Mixture, mix_sources, order_uses
 from radiocov.llm.queries import source_mix
 from tests.compare import rows
 from tests.llm.corpus import assert_passed_through, documents, odd_documents
@@ -65,6 +65,41 @@ def test_a_budget_beyond_the_repetition_limit_is_cut(corpus):
     assert Counter(row.doc_id for row in mix) == dict.fromkeys(range(2000), 2)
 
 
+def test_the_mix_is_what_going_through_the_blocks_one_by_one_gives(corpus):
+    docs = corpus.selectExpr("doc_id", "repeat('word ', int(doc_id % 17)) AS text", "source")
+    mix = mix_sources(docs, Mixture(0.95, max_epochs=3, block_tokens=200, seed=4)).collect()
+    lot, tokens = "xxhash64(4, xxhash64(doc_id, text))", "doc_id % 17 + 1"
+    uses = docs.selectExpr("*", "explode(array(0, 1, 2)) AS epoch").selectExpr(
+        "*", f"pmod({lot}, ceil(sum({tokens}) OVER (PARTITION BY source, epoch) / 200)) AS block"
+    )
+    order = "epoch", "xxhash64(4, struct(source), epoch, block)", f"xxhash64({lot}, epoch)"
+    budget, weights = sum(doc_id % 17 + 1 for doc_id in range(2000)), _weights(mix)
+    expected, spent, began = [], Counter(), {}
+    for source, epoch, turn, _, doc_id, size in rows(uses, "source", *order, "doc_id", tokens):
+        quota = math.floor(weights[source] * budget + 1e-9)
+        began.setdefault((source, epoch, turn), spent[source])
+        spent[source] += size
+        if spent[source] <= quota:
+            expected.append((doc_id, epoch, began[source, epoch, turn] / quota))
+    assert rows((row.doc_id, row.epoch, row.progress) for row in mix) == rows(expected)
+
+
+def test_blocks_keep_their_size_in_a_source_of_any_size(spark):
+    docs = spark.range(300_000).selectExpr("id AS doc_id", "'' AS text", "'web' AS source")
+    mix = mix_sources(docs.selectExpr("*", "100000 AS tokens"), tokens_col="tokens")
+    [(used, blocks)] = rows(mix, "count(*)", "count(DISTINCT progress)")
+    assert used == 300_000 and blocks == pytest.approx(300_000 * (1 - 1 / math.e), rel=0.01)
+
+
+def test_a_stored_mix_gets_its_epochs_and_an_even_order_back(corpus):
+    mixture = Mixture(0.9, max_epochs=50, block_tokens=150)
+    mix = mix_sources(corpus, mixture)
+    ordered = order_uses(mix.select(corpus.columns), mixture)
+    assert rows(ordered, "doc_id", "epoch", "draw") == rows(mix, "doc_id", "epoch", "draw")
+    shares = ordered.selectExpr("source", "int(progress < 0.5) AS early").groupBy("source").avg()
+    assert all(share == pytest.approx(0.5, abs=0.1) for _, share in shares.collect())
+
+
 def test_only_the_seed_changes_the_choice(corpus, monkeypatch):
     def chosen(docs, seed: int) -> list:
         mix = mix_sources(docs, Mixture(block_tokens=500, seed=seed))
