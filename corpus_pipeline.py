@@ -9,41 +9,62 @@ from pyspark.sql import functions as F
 
 from radiocov.llm.exact_dedup import mark_copies
 from radiocov.llm.jaccard import drop_near_duplicates
-from radiocov.llm.mixing import mix_sources
+from radiocov.llm.mixing import mix_sources, order_uses
 from radiocov.llm.pieces import encode_pieces
 from radiocov.llm.queries import TOXIC_FROM, default_vocabulary, toxicity_model
 from radiocov.llm.tables import read_corpus_table
 from radiocov.llm.toxicity import score_toxicity
-from radiocov.sources.scratch import materialize
+from radiocov.sources.scratch import Scratch, job_scratch, result_scratch
 
 DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
 """The columns that pass from stage to stage. Others are dropped, and any of these may be null."""
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labels finds toxic. Null and empty texts have no terms."""
+    """Drop what a model of the folder's labels finds toxic.
+
+    Null and empty texts have no terms, and very long ones are scored whole. Repeated rows stay or
+    go together. An empty table gives no rows.
+    """
     scored = score_toxicity(docs.select(DOCUMENT), toxicity_model(spark, data_dir))
     return scored.where(F.col("toxicity") < TOXIC_FROM).select(DOCUMENT)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the row with the largest id among equal texts. Null equals empty."""
+    """Keep the row with the largest id among equal texts.
+
+    Null equals empty, and very long texts are compared whole. Of repeated rows one stays. An empty
+    table gives no rows.
+    """
     return mark_copies(docs.select(DOCUMENT)).where("kept").select(DOCUMENT)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of near copies, and all rows without words."""
+    """Keep the smallest id of each class of near copies, and all rows without words.
+
+    Very long texts are compared whole. Of repeated rows with words one stays. An empty table gives
+    no rows.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT), shingle_words=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Thin out large sources and repeat documents of small ones. Null is a source of its own."""
+    """Thin out large sources and repeat documents of small ones.
+
+    Null is a source of its own. A very long text is used whole or not at all, and repeated rows
+    stay or go together. An empty table gives no rows.
+    """
     return mix_sources(docs.select(DOCUMENT)).select(DOCUMENT)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by sampled piece ids, which are null for a null text."""
-    return encode_pieces(docs.select(DOCUMENT), default_vocabulary()).drop("text")
+    """Replace each whole text by sampled piece ids, which are null for a null text.
+
+    The repeats of a row are its epochs, and each gets a segmentation of its own. Sorting by
+    ``progress``, ``source`` and ``draw`` gives the training order. An empty table gives no rows.
+    """
+    uses = order_uses(docs.select(DOCUMENT))
+    return encode_pieces(uses, default_vocabulary(), key_cols=["doc_id", "epoch"]).drop("text")
 
 
 STAGES = [
@@ -56,8 +77,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result in ``spark.checkpoint.dir``."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
-    return docs
+    """Apply all stages to ``documents``, storing each result in ``spark.checkpoint.dir``.
+
+    A stage's input is freed as soon as its own result is stored.
+    """
+
+    def through(stages: list, target: Scratch) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, data_dir, "documents")
+        *earlier, (_, stage) = stages
+        with job_scratch(spark) as scratch:
+            return target.keep(stage(spark, through(earlier, scratch), data_dir))
+
+    return through(STAGES, result_scratch(spark))

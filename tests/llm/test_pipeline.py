@@ -64,6 +64,13 @@ def test_the_mix_repeats_the_small_source_and_is_encoded_losslessly(stages):
     assert rows(decoded, "doc_id", "decoded") == rows(mix, "doc_id", "text")
 
 
+def test_the_result_has_a_training_order_and_repeats_are_segmented_anew(stages):
+    repeated = stages["sentencepiece"].where("source = 'b'")
+    distinct = "count(DISTINCT progress, draw)", "count(DISTINCT piece_ids)"
+    [(uses, *counts, epochs)] = rows(repeated, "count(*)", *distinct, "max(epoch) + 1")
+    assert counts == [uses, uses] and epochs == 2
+
+
 def test_empty_tables(spark, tmp_path):
     folder = _write(spark, tmp_path, documents=[], labels=[])
     assert corpus_pipeline.run(spark, folder).collect() == []
