@@ -28,6 +28,9 @@ _LAST_ID = (1 << 63) - 1
 _BLOCK_MEMBERS = 512
 # Where pairs are only counted, a tile's result is small however many of them are close.
 _COUNTED_BLOCK_MEMBERS = 2048
+# Prefixes are made long enough that chance alone fills no bucket beyond the first number. Where
+# that leaves buckets below the second, several share a task's attention.
+_MOST_BY_CHANCE, _FEWEST_AT_ONCE = 1536, 128
 _VOTES_OF_BYTE = 2.0 * (np.arange(256)[:, None] >> np.arange(8) & 1) - 1
 
 _Blocks = tuple[tuple[int, int], ...]
@@ -61,7 +64,7 @@ def with_fingerprint(
 
     Terms are runs of ``shingle_words`` words with A to Z in lower case; a shorter text is one term.
     Tied votes give a 0 bit, so null, empty and blank texts have the fingerprint 0. Equal texts have
-    equal fingerprints, and every row stays, repeated ones too.
+    equal fingerprints, and every row stays, repeated ones too. An empty table gives no rows.
     """
     return with_fingerprints(docs, {"fingerprint": text_col}, shingle_words=shingle_words)
 
@@ -117,10 +120,24 @@ def _tables(radius: int, blocks: int) -> tuple[list[_Blocks], np.ndarray]:
     return tables, np.array(masks, np.uint64)
 
 
+def blocks_for(count: int, radius: int) -> int:
+    """The fewest blocks whose prefixes keep ``count`` unrelated fingerprints in small buckets.
+
+    Prefix bits then keep pace with the logarithm of the count. The choice never changes a result.
+    """
+
+    def prefix_bits(blocks: int) -> int:
+        return (blocks - radius) * (BITS // blocks)
+
+    options = range(radius + 1, BITS)
+    return next((n for n in options if count >> prefix_bits(n) <= _MOST_BY_CHANCE), BITS)
+
+
 def _bucket_tiles(
     distinct: DataFrame, tables: list[_Blocks], block_members: int, scratch: Scratch
 ) -> DataFrame:
-    prefixes = F.array(*(_prefix(F.col("fingerprint"), table) for table in tables))
+    buckets = F.lit(max(distinct.count() // _FEWEST_AT_ONCE, 1))
+    prefixes = F.array(*(F.pmod(_prefix(F.col("fingerprint"), table), buckets) for table in tables))
     entries = distinct.select("*", F.posexplode(prefixes).alias("table_no", "prefix"))
     entries = entries.selectExpr("*", "table_no AS bucket_table")
     bucket = ["prefix", "bucket_table"]
@@ -135,7 +152,9 @@ def _close_pairs(
     left, right = (side.field("fingerprint").to_numpy() for side in (members, others))
     differences = (left[:, None] ^ right).view(np.uint64).ravel()
     close = np.flatnonzero(np.bitwise_count(differences) <= radius)
-    for mask in (*masks[: members.field("table_no")[0].as_py()], ~np.uint64(0)):
+    *earlier, own = masks[: members.field("table_no")[0].as_py() + 1]
+    close = close[(differences[close] & own) == 0]
+    for mask in (*earlier, ~np.uint64(0)):
         close = close[(differences[close] & mask) != 0]
     return np.divmod(close, len(right))
 
@@ -203,7 +222,7 @@ def near_fingerprints(
 def fingerprint_groups(
     rows: DataFrame,
     *,
-    similarity: float = 0.9,
+    similarity: float = 0.98,
     recall: float = 0.9,
     id_col: str = "doc_id",
     fingerprint_col: str = "fingerprint",
@@ -213,10 +232,12 @@ def fingerprint_groups(
     ``n_same`` counts its rows, and ``n_near`` the other fingerprints within the radius for the
     ``similarity`` and ``recall``. ``representative_id`` is the smallest id among the rows of them
     all. The search is exact for that radius. Null fingerprints give no row, and rows with null ids
-    count but represent nothing.
+    count but represent nothing. An empty table gives no rows.
+
+    The default radius is 5 bits, within which 1 in 2,000 of a billion unrelated documents has a
+    neighbour by chance. 64 bits cannot tell less similar texts from chance in a large corpus.
     """
     radius = radius_for(similarity, recall)
-    tables, masks = _tables(radius, radius + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,7 +252,8 @@ def fingerprint_groups(
     prints = rows.select(fingerprint, id_column(id_col).alias("id")).dropna(subset="fingerprint")
     with temporary_scratch(rows.sparkSession) as scratch:
         same = prints.groupBy("fingerprint").agg(*named(id="min(id)", n_same="count(*)"))
-        same = scratch.keep(same)
+        same, seen = scratch.keep_and_measure(same, count="count(*)")
+        tables, masks = _tables(radius, blocks_for(seen["count"], radius))
         distinct = same.select("fingerprint", *named(id=f"coalesce(id, {_LAST_ID})"))
         near = (
             _bucket_tiles(distinct, tables, _COUNTED_BLOCK_MEMBERS, scratch)

@@ -1,5 +1,6 @@
 """Fingerprints and their neighbours, against voting and comparing bit by bit."""
 
+import math
 import random
 
 import pyarrow as pa
@@ -53,22 +54,32 @@ def test_all_neighbours_are_found_once_even_in_crowded_buckets(spark, monkeypatc
     assert rows(found) == [entry for entry in expected if entry[1]]
 
 
-def test_groups_count_all_equal_and_near_fingerprints_and_name_the_first(spark, monkeypatch):
+@pytest.mark.parametrize(("similarity", "radius", "blocks"), [(0.9, 10, 11), (0.98, 5, 7)])
+def test_groups_count_all_equal_and_near_fingerprints_and_name_the_first(
+    spark, monkeypatch, similarity, radius, blocks
+):
     monkeypatch.setattr(simhash, "_COUNTED_BLOCK_MEMBERS", 16)
+    monkeypatch.setattr(simhash, "blocks_for", lambda count, radius: blocks)
     chance, values = random.Random(2), []
     for size in (200, 5, *[1] * 30):
         centre = chance.getrandbits(64)
         for _ in range(size):
-            flips = sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 11)))
+            flips = sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, radius + 1)))
             values.append((centre ^ flips) - (1 << 63))
     table = [(at if at % 7 else None, value) for at, value in enumerate(values)]
     expected = []
     for value in set(values):
-        near = {other for other in values if _distance(value, other) <= 10}
+        near = {other for other in values if _distance(value, other) <= radius}
         ids = [at for at, other in table if other in near and at is not None]
         expected.append((value, len(near) - 1, values.count(value), min(ids, default=None)))
     prints = spark.createDataFrame([(-1, None), *table], "doc_id bigint, fingerprint bigint")
-    assert rows(fingerprint_groups(prints)) == rows(expected)
+    assert rows(fingerprint_groups(prints, similarity=similarity)) == rows(expected)
+
+
+def test_the_default_radius_is_rarely_met_by_chance_and_prefixes_grow_with_the_corpus():
+    radius = simhash.radius_for(0.98, recall=0.9)
+    assert 10**9 * sum(math.comb(64, bits) for bits in range(radius + 1)) / 2**64 < 0.001
+    assert [simhash.blocks_for(10**power, radius) for power in (0, 6, 8, 10)] == [6, 6, 7, 8]
 
 
 def test_odd_rows(spark):
