@@ -223,7 +223,8 @@ def encode_pieces(
     ``n_pieces`` is its length, and ``lossless`` reports that decoding gave the same bytes back.
     ``alpha`` of 0 makes all segmentations equally likely, and larger values favour the likely ones.
     Rows with equal keys and texts get equal ids, also where the key is null; another ``seed`` gives
-    another sample. A null text has null ids and an empty text none. Every row stays.
+    another sample. A null text has null ids and an empty text none. Every row stays, and an empty
+    table gives no rows.
     """
     sampler = Sampler(vocabulary, alpha)
 
@@ -242,7 +243,8 @@ def decode_pieces(
 ) -> DataFrame:
     """Add ``decoded``, the text that the ids spell. Control ids spell nothing.
 
-    A null list, or one with a null id, gives null. An id outside the vocabulary is an error.
+    A null list, or one with a null id, gives null. An id outside the vocabulary is an error. Every
+    row stays, and an empty table gives no rows.
     """
     decoded = with_computed(
         rows, lambda ids: [vocabulary.decode(ids)], "decoded binary", column(ids_col)

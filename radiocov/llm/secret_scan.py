@@ -243,7 +243,7 @@ def scan_secrets(docs: DataFrame, *, min_score: float = 0.5, text_col: str = "te
     ``literal`` is reported if its ``score`` reaches ``min_score`` and no pattern has found the very
     same span. The score is the sensitivity of the name. For weak names such as ``key``, and for
     values under eight characters, it is multiplied by the plausibility of the value. Null and empty
-    texts have no secrets. Every row stays, repeated ones too.
+    texts have no secrets. Every row stays, repeated ones too. An empty table gives no rows.
     """
 
     def scan(texts: pa.Array) -> list:
@@ -255,7 +255,10 @@ def scan_secrets(docs: DataFrame, *, min_score: float = 0.5, text_col: str = "te
 def redact_secrets(
     docs: DataFrame, *, mask: str = "<secret>", min_score: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
-    """Replace each secret, or run of overlapping ones, by ``mask``. Null texts stay null."""
+    """Replace each secret, or run of overlapping ones, by ``mask``.
+
+    Null and empty texts stay as they are, and so does every row. An empty table gives no rows.
+    """
 
     def redacted(text: str) -> str:
         kept, position = [], 0

@@ -293,7 +293,7 @@ def train_toxicity(
             if abs(errors).sum() <= _MIN_ERROR:
                 return model
             explaining = _explaining(statistics, ids, errors, scratch)
-            found = lifts.join(F.broadcast(explaining.distinct()), "term").toArrow()
+            found = lifts.join(explaining, "term", "left_semi").toArrow()
             new = found.filter(~np.isin(found["term"].to_numpy(), terms.hashes))
             if not len(new):
                 return model
@@ -304,7 +304,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     """Add ``toxicity``, the probability that the whole text is toxic, without a shuffle.
 
     Null and empty texts get the score of a text without known terms. Equal texts score equally,
-    and every row stays, repeated ones too.
+    and every row stays, repeated ones too. An empty table gives no rows.
     """
     text = F.make_valid_utf8(string_column(text_col))
     return with_computed(docs, lambda texts: [model.score(texts)], "toxicity double", text)
