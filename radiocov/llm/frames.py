@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from radiocov.functions.sql import named
 from radiocov.llm.arrays import bounds_of, run_bounds
 from radiocov.partitioning import input_bytes, join_hot
+from radiocov.sources.scratch import Scratch
 
 _SLICE_BYTES = 1 << 19
 # Charged for every row, so that a slice of the usual size has at most 2,048 of them.
 _ROW_BYTES = 256
 _MAX_BROADCAST_BYTES = 32 << 20
+_SAMPLED_ONE_IN, _MIN_HOT_SAMPLES, _MAX_HOT_KEYS = 32, 3, 1 << 14
 
 
 def _quoted(name: str) -> str:
@@ -116,3 +119,20 @@ def join_stored(
     if _is_small(stored):
         return rows.join(F.broadcast(stored), list(on), how)
     return join_hot(rows, stored, on, how, spread_by=spread_by)
+
+
+def with_key_totals(
+    stored: DataFrame, key: str, scratch: Scratch, *, sample_by: str, **aggregates: str
+) -> DataFrame:
+    """Add aggregates over each row's key, in one shuffle where grouping and joining would take two.
+
+    A sample by the column ``sample_by`` finds the hottest keys, whose number is fixed. Their rows
+    stay where they are and get their totals by broadcast. Any other key holds a negligible share.
+    """
+    sample = stored.where(f"pmod(hash({sample_by}), {_SAMPLED_ONE_IN}) = 0").groupBy(key).count()
+    hot = sample.where(f"count >= {_MIN_HOT_SAMPLES}").orderBy(F.desc("count"), key)
+    of_hot = stored.join(F.broadcast(hot.limit(_MAX_HOT_KEYS)), key, "left_semi")
+    totals = F.broadcast(scratch.keep(of_hot.groupBy(key).agg(*named(**aggregates))))
+    over_key = {name: f"{total} OVER (PARTITION BY {key})" for name, total in aggregates.items()}
+    others = stored.join(totals, key, "left_anti").select("*", *named(**over_key))
+    return others.unionByName(stored.join(totals, key))

@@ -1,26 +1,21 @@
 """Removing passages that repeat, exactly or nearly, what an earlier document says.
 
-1. Under each of a few hash functions, every text is described by its compact windows.
-2. Each window is matched with the earliest window of its signature, so a passage that a million
-   documents share makes a million matches and not their square.
-3. An interval join keeps the places where the matches of enough hash functions overlap and point
-   to the same place in the same document.
-4. Those passages are verified by the exact Jaccard similarity of their shingles.
-
-That settles most repeats. But a signature's earliest window may belong to a text that shares only a
-phrase, or to a more distant variant, so the search goes on for every passage that is still open:
-
-5. Passages are keyed by each combination of enough min-hashes. A key is contested if it has an open
-   passage, and an earlier document holds it too.
-6. Among the holders of those keys, hashes of whole passages settle the verbatim repeats, and hashes
-   of shingles rule out the passages that are too new to repeat anything.
-7. The rest are compared with all earlier holders of their keys, in tiles where these are many.
+1. Under each of a few hash functions, every distinct text is described by its compact windows.
+2. Windows are matched with earlier windows of their signature.
+3. An interval join keeps the places where the matches of enough hash functions overlap, in both
+   documents.
+4. The passages there are verified by the exact Jaccard similarity of their shingles.
+
+A passage needs only one source, so step 2 never makes all pairs. At first, a window meets just the
+earliest of its signature, which settles most repeats. But that may belong to a text that shares
+only a phrase, or to a more distant variant. So steps 2 to 4 are repeated for the passages that are
+still open, with more and more of the documents that could be their source, until all have been
+tried. Which documents could is told exactly by the counts of the shingles in shared regions.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,21 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiocov.functions.sql import named
-from radiocov.llm.arrays import (
-    as_blobs,
-    as_lists,
-    as_structs,
-    bounds_of,
-    from_blobs,
-    hash_windows,
-    mix,
-    ranges,
-    rows_of,
-    run_bounds,
-    shingles,
-    split_words,
-)
-from radiocov.llm.compact_windows import compact_windows, distinct_in_windows
+from radiocov.llm.arrays import as_blobs, as_lists, as_structs, bounds_of, split_words
 from radiocov.llm.frames import (
     id_column,
     join_stored,
@@ -50,457 +31,332 @@ from radiocov.llm.frames import (
     string_column,
     unwrap,
     with_computed,
+    with_key_totals,
     with_text,
     wrap,
 )
-from radiocov.llm.tiles import pack, sides, tiles
+from radiocov.llm.passage_matching import (
+    PassageSearch,
+    depths,
+    fewest_around,
+    repeated_words,
+    runs_of,
+    signed_windows,
+    telling_shingles,
+)
 from radiocov.partitioning import join_hot
 from radiocov.sources.scratch import Scratch, materialize, temporary_scratch
 
-# How far inserted or deleted words may shift a passage's first and last shingle in its source.
-_DRIFT = 4
-_TOKEN_BYTES = 4
 _UNNAMED = 1 << 62
-# Longer runs of passages are split, and more runs of one key are dealt out to several blocks.
-_RUN_PASSAGES, _BLOCK_RUNS = 128, 1024
-# A settled passage can still be the source of another. An open one also lacks a source of its own.
-_IGNORED, _SETTLED, _OPEN = range(3)
-
-_WINDOWS = "windows array<struct<signature: bigint, centre: int, back: int, starts: int>>"
-_RUN = "key: bigint, first: int, last: int, state: tinyint"
-_VERIFIED = "verified array<struct<first: int, last: int, source: bigint>>"
-_VERDICT = f"{_VERIFIED}, held array<struct<{_RUN}>>"
-_SCREENED = f"{_VERIFIED}, held array<struct<{_RUN}, fewest: int, around: binary>>"
-_CUT = "rest string, removed_words bigint, repeats array<struct<start: bigint, end: bigint>>"
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """What counts as a repeat, and how hard to look for inexact ones.
-
-    A passage of ``min_words`` words repeats another if their sets of shingles are at least
-    ``threshold`` similar, and it begins and ends with shingles that the other has there. It is
-    examined if at least ``votes`` of ``hashes`` min-hashes agree.
-    """
+_WHOLE_TEXT = (1 << 31) - 1
+_TOKEN_BYTES = 4
+# How many holders of a shingle the first further search tries, and how fast that number grows.
+_FIRST_REACH, _REACH_GROWTH = 16, 32
+_SOURCES_AT_ONCE = 256
 
-    min_words: int = 50
-    shingle_words: int = 5
-    threshold: float = 0.8
-    hashes: int = 4
-    votes: int = 2
+_SPAN = "start: int, stop: int"
+_WINDOWS = f"windows array<struct<signature: bigint, {_SPAN}>>"
+_CUTS = f"cuts array<struct<{_SPAN}, source: bigint>>"
+_REGIONS = f"""open array<struct<{_SPAN}>>,
+               marks array<struct<mark: bigint, position: int, fewest: int>>"""
+_PROBES = f"""open array<struct<{_SPAN}>>,
+              probes array<struct<mark: bigint, holders: bigint, {_SPAN}>>"""
+_REST = "rest string, removed_words bigint, repeats array<struct<start: bigint, end: bigint>>"
 
-    def __post_init__(self):
-        if not (1 <= self.shingle_words <= self.min_words and 1 <= self.votes <= self.hashes):
-            raise ValueError("a passage must hold a shingle, and the votes need as many hashes")
-        if not 0 < self.threshold <= 1:
-            raise ValueError("the threshold must be above 0 and at most 1")
 
-    @property
-    def width(self) -> int:
-        """The shingles in a passage."""
-        return self.min_words - self.shingle_words + 1
+def _by_row(lists: pa.ListArray) -> Iterator[list[np.ndarray]]:
+    """The fields of each list of structs. A null list is empty."""
+    fields = [field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten()]
+    bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    return ([field[low:high] for field in fields] for low, high in pairwise(bounds))
 
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The shingles of the texts that are long enough to hold a passage."""
-        words = split_words(texts)
-        tokens, bounds = shingles(words, self.shingle_words)
-        is_long = np.diff(words.bounds) >= self.min_words
-        return tokens[np.repeat(is_long, np.diff(bounds))], bounds_of(np.diff(bounds) * is_long)
 
+def _each_text(search: PassageSearch, texts: pa.Array) -> list[np.ndarray]:
+    tokens, bounds = search.tokens(texts)
+    return np.split(tokens, bounds[1:-1])
 
-def _signed_windows(tokens: np.ndarray, bounds: np.ndarray, width: int, seed: int) -> tuple:
-    """Each window's row, signature and centre, and where its first and last passage start."""
-    row, left, centre, right = compact_windows(tokens, bounds, width, seed)
-    signature = mix(tokens[bounds[row] + centre] + np.uint64(seed)).view(np.int64)
-    first = np.maximum(left, centre - width + 1)
-    last = np.minimum(centre, right - width + 1)
-    return row, signature, centre, first, last
 
+def _having(rows: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows that have one of some keys."""
+    wanted = scratch.keep(keys.distinct())
+    return join_stored(rows, wanted, keys.columns, "left_semi", spread_by=["row"])
 
-def _windows(search: PassageSearch, texts: pa.Array) -> list:
-    """Each text's windows: passages at ``starts`` places, from ``back`` before the centre on.
 
-    Neighbouring windows of equal tokens become one, so that a text that repeats itself has few.
-    """
-    tokens, bounds = search.tokens(texts)
-    found = []
-    for seed in range(search.hashes):
-        row, signature, centre, first, last = _signed_windows(tokens, bounds, search.width, seed)
-        runs = run_bounds(signature + row)
-        head, tail = runs[:-1], runs[1:] - 1
-        starts = last[tail] - first[head] + 1
-        found.append((row[head], signature[head], centre[head], (centre - first)[head], starts))
-    found = np.hstack(found)
-    row, signature, *places = found[:, found[0].argsort(kind="stable")]
-    centre, back, starts = np.array(places, np.int32)
-    windows = as_structs(signature=signature, centre=centre, back=back, starts=starts)
-    return [as_lists(windows, row.searchsorted(np.arange(len(texts) + 1)))]
-
-
-def _matches(texts: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    """The windows whose signature occurs in another document too.
-
-    A match has a ``source`` and a ``shift`` to the place there, unless the earliest window is in
-    the same document.
+def _shared_windows(
+    texts: DataFrame, search: PassageSearch, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The windows whose signature another document has too, and the cuts of whole copies.
+
+    A window knows the ``count`` of its signature, and the earliest window with it, its ``origin``.
     """
-    windows = with_computed(texts, partial(_windows, search), _WINDOWS, "text")
-    windows = windows.selectExpr("doc", "inline(windows)")
-    signatures = windows.groupBy("signature").agg(
-        *named(count="count(*)", origin="min(struct(doc, centre))", latest="max(doc)")
-    )
-    shared = scratch.keep(signatures.where("origin.doc < latest").drop("latest"))
-    return join_hot(windows, shared, ["signature"], spread_by=["doc"], counts=shared).select(
-        "doc",
-        *named(
-            source="IF(origin.doc < doc, origin.doc, NULL)",
-            shift="origin.centre - centre",
-            first="centre - back",
-        ),
-        "starts",
-    )
+
+    def describe(texts: pa.Array) -> list:
+        row, signature, *span = signed_windows(search, *search.tokens(texts))
+        start, stop = np.array(span, np.int32)
+        windows = as_structs(signature=signature, start=start, stop=stop)
+        return [as_lists(windows, row.searchsorted(np.arange(len(texts) + 1)))]
+
+    identity = named(content="unhex(sha2(text, 256))", serial="monotonically_increasing_id()")
+    with temporary_scratch(texts.sparkSession) as passing:
+        described = with_computed(texts, describe, _WINDOWS, "text").where("size(windows) > 0")
+        described = passing.keep(described.select("doc", "row", "windows", *identity))
+        firsts = described.groupBy("content").agg(
+            *named(count="count(*)", first="min(struct(doc, serial))")
+        )
+        firsts = passing.keep(firsts.where("count > 1"))
+        copies = join_stored(described.drop("windows"), firsts, ["content"], spread_by=["serial"])
+        copies = scratch.keep(copies.where("serial != first.serial").drop("content"))
+
+        dropped = copies.select("serial")
+        distinct = join_stored(described, dropped, ["serial"], "left_anti", spread_by=["row"])
+        windows = with_key_totals(
+            distinct.selectExpr("doc", "row", "inline(windows)"),
+            "signature",
+            passing,
+            sample_by="row",
+            count="count(*)",
+            origin="min(struct(doc, row, start, stop))",
+            latest="max(doc)",
+        )
+        shared = scratch.keep(windows.where("origin.doc < latest").drop("latest"))
+    whole = named(start="0", stop=str(_WHOLE_TEXT), source="first.doc")
+    return shared, copies.where("first.doc < doc").select("row", *whole)
+
+
+def _involved(texts: DataFrame, shared: DataFrame, search: PassageSearch, to: Scratch) -> DataFrame:
+    """The distinct texts in which enough shared ``windows`` overlap."""
+    overlap = f"transform(windows, (w, i) -> get(windows, i + {search.votes - 1}).start < w.stop)"
+    window = "struct(start, stop, origin.doc < doc AS is_later, count > 2 AS is_crowded)"
+    with temporary_scratch(texts.sparkSession) as passing:
+        lists = shared.groupBy("row").agg(*named(windows=f"sort_array(collect_list({window}))"))
+        lists = passing.keep(lists.where(f"array_contains({overlap}, true)"))
+        wanted = _having(texts, lists.select("row"), passing).dropDuplicates(["row"])
+        return to.keep(wanted.join(lists, "row"))
 
 
 def _overlaps(matches: DataFrame, search: PassageSearch) -> DataFrame:
-    """The interval join: the passages from ``first`` to ``last`` that enough matches cover.
+    """The interval join, of windows that each have the ``origin`` that they were matched with.
 
-    With a ``source``, they are those on which ``votes`` matches agree. Without, they are those with
-    that many matches of any kind, so all that could repeat or be repeated. One hash function's
-    windows do not overlap, so the depth of a sweep over their ends counts hash functions.
+    For each two documents, it gives the later one's passages from ``start`` to ``stop``, and the
+    ``spans`` of the source's, that enough matches cover. The depth of a sweep over the windows'
+    ends is at least the number of hash functions that agree there.
     """
-    tracks = "stack(2, source, shift, true, NULL, NULL, false)"
-    sweep = "PARTITION BY doc, source, shift ORDER BY position, step DESC"
+    ends = "true, start, 1, true, stop, -1, false, origin.start, 1, false, origin.stop, -1"
+    pair = ("row", "source_row", "source")
+    sweep = "PARTITION BY row, source_row, is_own ORDER BY start, step DESC"
     return (
-        matches.repartition("doc")
-        .selectExpr("doc", "first", "starts", f"{tracks} AS (source, shift, is_vote)")
-        .where("source IS NOT NULL OR NOT is_vote")
-        .selectExpr("*", "stack(2, first, 1, first + starts, -1) AS (position, step)")
+        matches.withColumns({"source_row": F.col("origin.row"), "source": F.col("origin.doc")})
+        .repartition("row", "source_row")
+        .selectExpr(*pair, f"stack(4, {ends}) AS (is_own, start, step)")
         .select("*", *named(depth=f"sum(step) OVER ({sweep} ROWS UNBOUNDED PRECEDING)"))
         .where(f"depth = {search.votes} - IF(step = 1, 0, 1)")
-        .select("*", *named(last=f"lead(position) OVER ({sweep}) - 1"))
-        .where("step = 1 AND last >= position")
-        .selectExpr("doc", "source", "shift", "position AS first", "last")
+        .select("*", *named(stop=f"lead(start) OVER ({sweep})"))
+        .where("step = 1 AND stop > start")
+        .groupBy(*pair)
+        .agg(
+            *named(
+                start="min(start) FILTER (WHERE is_own)",
+                stop="max(stop) FILTER (WHERE is_own)",
+                spans="collect_list(struct(start, stop)) FILTER (WHERE NOT is_own)",
+            )
+        )
+        .where("start IS NOT NULL AND size(spans) > 0")
     )
 
 
-def _padded(tokens: np.ndarray, bounds: np.ndarray, margin: int) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.diff(bounds)
-    padded_bounds = bounds_of(counts + 2 * margin)
-    padded = np.zeros(padded_bounds[-1], np.uint32)
-    padded[ranges(padded_bounds[:-1] + margin, counts)] = tokens
-    return padded, padded_bounds
-
-
-def _padded_tokens(search: PassageSearch, texts: pa.Array) -> list:
-    """Each text's shingles with room on both sides, for passages that hang over its ends."""
-    return [as_blobs(*_padded(*search.tokens(texts), search.width + _DRIFT))]
-
-
-def _near_copies(own: np.ndarray, around: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """Which passages of ``own`` repeat those at the same place in the slightly wider ``around``."""
-    width, theirs = search.width, around[_DRIFT:-_DRIFT]
-    if np.array_equal(own, theirs):
-        return np.ones(len(own) - width + 1, bool)
-    unions = distinct_in_windows(np.column_stack((own, theirs)).ravel(), 2 * width)[::2]
-    common = distinct_in_windows(own, width) + distinct_in_windows(theirs, width) - unions
-    is_there = (np.lib.stride_tricks.sliding_window_view(around, len(own)) == own).any(axis=0)
-    return (common / unions >= search.threshold) & is_there[: len(unions)] & is_there[width - 1 :]
-
-
-def _runs(flags: np.ndarray) -> np.ndarray:
-    """The start and stop of each run of true values."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
-
-
-def _counts(flags: np.ndarray, width: int) -> np.ndarray:
-    """How many of each ``width`` consecutive values are true."""
-    totals = bounds_of(flags)
-    return totals[width:] - totals[:-width]
-
-
-def _by_row(row: np.ndarray, bounds: np.ndarray, **fields) -> pa.ListArray:
-    return as_lists(as_structs(**fields), row.searchsorted(np.arange(len(bounds))))
-
+def _verify(search: PassageSearch, texts: pa.Array, candidates: pa.ListArray) -> list:
+    """Each text's cuts. A source is named only if it adds a word to those of the earlier ones."""
+    all_cuts, margin = [], search.shingle_words - 1
+    for tokens, asked in zip(_each_text(search, texts), candidates, strict=True):
+        tokens, is_cut, cuts = tokens.astype(np.uint32), np.zeros(len(tokens) + margin, bool), []
+        for source, start, stop, blobs in (candidate.values() for candidate in asked.as_py()):
+            own = tokens[start : stop + search.width - 1]
+            known = is_cut[start : start + len(own) + margin]
+            goes = repeated_words(search, own, [np.frombuffer(b, np.uint32) for b in blobs], known)
+            if (goes & ~known).any():
+                known |= goes
+                cuts += ((*span, source) for span in (runs_of(goes) + start).tolist())
+        all_cuts.append(cuts)
+    return [all_cuts]
+
+
+def _verified(
+    matches: DataFrame, texts: DataFrame, search: PassageSearch, reach: int, to: Scratch
+) -> DataFrame:
+    """The words from ``start`` to ``stop`` that some matches prove to come from a ``source``.
 
-def _keyed_runs(
-    search: PassageSearch, tokens: np.ndarray, bounds: np.ndarray, states: np.ndarray
-) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The rows and fields of the runs of passages that share a state and ``votes`` min-hashes."""
-    places, (low, high) = np.flatnonzero(states), _runs(states != _IGNORED).T
-    sizes, signatures = high - low + search.width - 1, []
-    stretches = tokens[ranges(low, sizes)], bounds_of(sizes)
-    for seed in range(search.hashes):
-        _, signature, _, first, last = _signed_windows(*stretches, search.width, seed)
-        signatures.append(np.repeat(signature, last - first + 1))
+    Until here, only positions have been shuffled. Each source is now tokenised once.
+    """
 
-    rows = bounds.searchsorted(places, "right") - 1
-    starts, states, found = places - bounds[rows], states[places], []
-    is_break = (np.diff(places, prepend=-1) > 1) | (np.diff(states, prepend=_IGNORED) != 0)
-    parts = np.cumsum(is_break | (starts % _RUN_PASSAGES == 0))
-    for keys in map(sum, combinations(signatures, search.votes)):
-        runs = run_bounds(keys + parts)
-        head, tail = runs[:-1], runs[1:] - 1
-        found.append((rows[head], keys[head], starts[head], starts[tail], states[head]))
-    found = np.hstack(found)
-    row, key, *ends, state = found[:, found[0].argsort(kind="stable")]
-    first, last = np.array(ends, np.int32)
-    return row, {"key": key, "first": first, "last": last, "state": state.astype(np.int8)}
+    def tokenise(texts: pa.Array) -> list:
+        tokens, bounds = search.tokens(texts)
+        return [as_blobs(tokens.astype(np.uint32), bounds)]
+
+    size = f"{_TOKEN_BYTES} * (span.stop - span.start + {search.width - 1})"
+    stretches = f"transform(spans, span -> substr(tokens, {_TOKEN_BYTES} * span.start + 1, {size}))"
+    candidates = f"sort_array(collect_list(struct(source, start, stop, {stretches})))"
+    with temporary_scratch(texts.sparkSession) as passing:
+        overlaps = passing.keep(_overlaps(matches, search))
+        sources = _having(texts, overlaps.selectExpr("source_row AS row"), passing)
+        sources = with_computed(sources.select("row", "text"), tokenise, "tokens binary", "text")
+        sources = sources.selectExpr("row AS source_row", "tokens")
+        asked = (
+            join_hot(overlaps, sources, ["source_row"], spread_by=["row"])
+            .groupBy("row", *named(lot=f"pmod(source_row, {1 + reach // _SOURCES_AT_ONCE})"))
+            .agg(*named(candidates=candidates))
+            .join(_having(texts, overlaps.select("row"), passing).select("row", "text"), "row")
+        )
+        verdicts = with_computed(asked, partial(_verify, search), _CUTS, "text", "candidates")
+        return to.keep(verdicts.selectExpr("row", "inline(cuts)"))
 
 
-def _verify(search: PassageSearch, texts: pa.Array, candidates: pa.ListArray) -> tuple:
-    """Each text's verified runs of passages, and those that are ``held`` for the further search.
+def _regions(search: PassageSearch, texts: pa.Array, windows: pa.ListArray) -> tuple:
+    """Each text's open passages, and the shingles of those that may be open or be a source.
 
-    A passage that equals its source, surroundings included, is not held: the source stands for it.
+    Signatures that only two windows have were searched in full at once, so a passage must have
+    another.
     """
-    tokens, bounds = search.tokens(texts)
-    padded, padded_bounds = _padded(tokens, bounds, _DRIFT)
-    verified, states, reach = [], np.zeros(len(tokens), np.int8), search.width + 2 * _DRIFT
-    for start, ends, asked in zip(bounds[:-1], pairwise(padded_bounds), candidates, strict=True):
-        own, runs = padded[slice(*ends)], []
-        is_shared, is_repeat, is_copy = np.zeros((3, max(len(own) - reach + 1, 0)), bool)
-        for first, last, source, around in (entry.values() for entry in asked.as_py()):
-            if source is None:
-                is_shared[first : last + 1] = True
-            elif last < len(is_repeat):
-                ours, theirs = own[first : last + reach], np.frombuffer(around, np.uint32)
-                repeats = _near_copies(ours[_DRIFT:-_DRIFT], theirs, search)
-                is_repeat[first : last + 1] |= repeats
-                is_copy[first : last + 1] |= _counts(ours != theirs, reach) == 0
-                runs += ((low, high - 1, source) for low, high in _runs(repeats) + first)
-        verified.append(runs)
-        held = np.flatnonzero(is_shared & ~is_copy)
-        states[start + held] = np.where(is_repeat[held], _SETTLED, _OPEN)
-    row, fields = _keyed_runs(search, tokens, bounds, states)
-    return verified, _by_row(row, bounds, **fields)
-
-
-def _verdicts(
-    texts: DataFrame, overlaps: DataFrame, search: PassageSearch, scratch: Scratch
+    all_open, marks = [], []
+    for tokens, (start, stop, is_later, is_crowded) in zip(
+        _each_text(search, texts), _by_row(windows), strict=True
+    ):
+        count = len(tokens) - search.width + 1
+        is_contested = depths(start[is_crowded], stop[is_crowded], count) > 0
+        is_open = is_contested & (depths(start[is_later], stop[is_later], count) >= search.votes)
+        all_open.append(list(map(tuple, runs_of(is_open).tolist())))
+        low, high = runs_of(is_contested & (depths(start, stop, count) >= search.votes)).T
+        places = np.flatnonzero(depths(low, high + search.width - 1, len(tokens)))
+        marks.append((tokens[places], places, fewest_around(search, tokens)[places]))
+    mark, *numbers = map(np.concatenate, zip(*marks, strict=True))
+    position, fewest = np.array(numbers, np.int32)
+    structs = as_structs(mark=mark.view(np.int64), position=position, fewest=fewest)
+    return all_open, as_lists(structs, bounds_of([len(places) for _, places, _ in marks]))
+
+
+def _probes(
+    search: PassageSearch, reach: int, texts: pa.Array, *lists: pa.ListArray
+) -> tuple[list, list]:
+    """The passages that stay open after trying ``reach`` holders, and the shingles to look up."""
+    all_open, all_probes = [], []
+    for tokens, spans, (position, uses, least), cuts in zip(
+        _each_text(search, texts), *map(_by_row, lists), strict=True
+    ):
+        is_open = depths(*spans, len(tokens) - search.width + 1) > 0
+        is_cut = depths(*cuts, len(tokens) + search.shingle_words - 1) > 0
+        holders, fewest = np.zeros((2, len(tokens)), np.int64)
+        holders[position], fewest[position] = uses, least
+        passages, places = telling_shingles(search, tokens, is_open, is_cut, holders, fewest)
+
+        probes = {}
+        for passage, place in zip(passages.tolist(), places.tolist(), strict=True):
+            probes[place] = probes.get(place, [passage])[0], passage + 1
+        marks = tokens.view(np.int64)
+        all_probes.append([(marks[at], holders[at], *span) for at, span in probes.items()])
+        remaining = np.bincount(passages[holders[places] > reach]) > 0
+        all_open.append(list(map(tuple, runs_of(remaining).tolist())))
+    return all_open, all_probes
+
+
+def _further_matches(
+    askers: DataFrame, marks: DataFrame, shared: DataFrame, reach: int, scratch: Scratch
 ) -> DataFrame:
-    """Bring the stretches of their sources to the documents with candidates, and verify them."""
-
-    def texts_of(ids: str) -> DataFrame:
-        wanted = scratch.keep(overlaps.selectExpr(f"{ids} AS doc").distinct())
-        return join_stored(texts, wanted, ["doc"], "left_semi", spread_by=["row"])
-
-    sources = with_computed(
-        texts_of("source"), partial(_padded_tokens, search), "tokens binary", "text"
-    ).selectExpr("doc AS source", "tokens")
-    size = f"{_TOKEN_BYTES} * (last - first + {search.width + 2 * _DRIFT})"
-    around = f"substr(tokens, {_TOKEN_BYTES} * (first + shift + {search.width}) + 1, {size})"
-    candidates = (
-        join_hot(overlaps.where("source IS NOT NULL"), sources, ["source"], spread_by=["doc"])
-        .select("doc", "first", "last", "source", *named(around=around))
-        .where(f"length(around) = {size}")
-        .unionByName(overlaps.where("source IS NULL").drop("shift"), allowMissingColumns=True)
-        .groupBy("doc")
-        .agg(*named(candidates="collect_list(struct(first, last, source, around))"))
+    """The windows around each probe, matched in about ``reach`` of the holders of its shingle."""
+    own = _having(shared, askers.select("row"), scratch)
+    own = own.select("row", "signature", *named(window="struct(start, stop)"))
+    probes = scratch.keep(
+        askers.selectExpr("doc", "row", "inline(probes)")
+        .join(own, "row")
+        .where("window.start < stop AND start < window.stop")
+        .groupBy("doc", "row", "mark", "holders")
+        .agg(*named(windows="collect_set(struct(signature, window.start, window.stop))"))
     )
-    asked = texts_of("doc").join(candidates, "doc")
-    verdicts = with_computed(asked, partial(_verify, search), _VERDICT, "text", "candidates")
-    return verdicts.select("doc", "row", "verified", "held")
-
-
-def _contested(verdicts: DataFrame, scratch: Scratch) -> DataFrame:
-    """The held runs that are open and have an earlier rival of their key, or are such a rival."""
-    runs = verdicts.selectExpr("doc", "row", "inline(held)")
-    keys = runs.groupBy("key").agg(
-        *named(count="count(*)", earliest="min(doc)", latest=f"max(IF(state = {_OPEN}, doc, NULL))")
+    wanted = scratch.keep(probes.select("mark", "holders").distinct())
+    # The lot is a document's own, so that a passage's probes draw the same documents.
+    holders = scratch.keep(
+        join_stored(marks, wanted, ["mark"], spread_by=["row"])
+        .where(f"shiftrightunsigned(row, 24) / {1 << 40} < {reach} / holders")
+        .selectExpr("mark", "doc AS source", "row AS source_row")
+        .distinct()
     )
-    keys = scratch.keep(keys.where("earliest < latest"))
-    rivals = join_hot(runs, keys, ["key"], spread_by=["row", "first"], counts=keys)
-    return rivals.where("doc <= latest").select(runs.columns)
-
-
-def _states(held: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
-    """The state of the passage that starts at each token."""
-    first, last, state = (values.to_numpy() for values in held.flatten().flatten())
-    origins = np.repeat(bounds[:-1], held.value_lengths().to_numpy())
-    states, sizes = np.zeros(bounds[-1], np.int8), last - first + 1
-    states[ranges(origins + first, sizes)] = np.repeat(state, sizes)
-    return states
+    asked = scratch.keep(
+        join_hot(probes, holders, ["mark"], spread_by=["row"])
+        .where("source < doc")
+        .selectExpr("row", "source_row", "inline(windows)")
+        .distinct()
+    )
+    theirs = _having(shared, holders.selectExpr("source_row AS row"), scratch).selectExpr(
+        "row AS source_row", "signature", "struct(doc, row, start, stop) AS origin"
+    )
+    return join_hot(asked, theirs, ["source_row", "signature"], spread_by=["row"])
 
 
-def _marks(search: PassageSearch, texts: pa.Array, held: pa.ListArray) -> list:
-    """The distinct hashes of each text's held passages, and of the shingles in them."""
-    tokens, bounds = search.tokens(texts)
-    is_held = _states(held, bounds) != _IGNORED
-    is_covered = _counts(np.pad(is_held, (search.width - 1, 0)), search.width) > 0
-    places, rows = np.flatnonzero(is_held), rows_of(bounds)
-    marks = np.concatenate((hash_windows(tokens, search.width)[places], tokens[is_covered]))
-    marks, rows = marks.view(np.int64), np.concatenate((rows[places], rows[is_covered]))
-    order = np.lexsort((marks, rows))
-    distinct = order[run_bounds((marks + rows)[order])[:-1]]
-    return [_by_row(rows[distinct], bounds, mark=marks[distinct])]
-
-
-def _screen(
-    search: PassageSearch, texts: pa.Array, held: pa.ListArray, known: pa.ListArray
-) -> tuple:
-    """Each text's verbatim repeats, and its held runs with their shingles.
-
-    ``known`` has the sorted marks that earlier documents have too. A passage stays open only if its
-    first and last shingle and enough of the others are among them.
-    """
-    (tokens, bounds), width = search.tokens(texts), search.width
-    states, contents = _states(held, bounds), hash_windows(tokens, width).view(np.int64)
-    verified, is_known = [[] for _ in range(len(texts))], np.zeros(len(tokens), bool)
-    for row in np.flatnonzero(known.is_valid()):
-        marks, sources = (values.to_numpy() for values in known[row].values.flatten())
-        own = slice(bounds[row], bounds[row + 1])
-        signed, starts = tokens[own].view(np.int64), np.flatnonzero(states[own] == _OPEN)
-        is_known[own] = marks[marks[:-1].searchsorted(signed)] == signed
-        found = marks[:-1].searchsorted(contents[own][starts])
-        is_verbatim = marks[found] == contents[own][starts]
-        starts, sources = starts[is_verbatim], sources[found[is_verbatim]]
-        states[own][starts] = _SETTLED
-        runs = np.union1d(run_bounds(starts - np.arange(len(starts))), run_bounds(sources))
-        verified[row] += zip(starts[runs[:-1]], starts[runs[1:] - 1], sources[runs[:-1]])
-
-    places, sizes = np.flatnonzero(states == _OPEN), distinct_in_windows(tokens, width)
-    is_possible = _counts(is_known, width)[places] / sizes[places] >= search.threshold
-    states[places[~(is_possible & is_known[places] & is_known[places + width - 1])]] = _SETTLED
-
-    row, fields = _keyed_runs(search, tokens, bounds, states)
-    first, count = fields["first"], fields["last"] - fields["first"] + 1
-    fewest = np.minimum.reduceat(sizes[ranges(bounds[row] + first, count)], bounds_of(count)[:-1])
-    padded, padded_bounds = _padded(tokens, bounds, _DRIFT)
-    reach = count + width - 1 + 2 * _DRIFT
-    around = as_blobs(padded[ranges(padded_bounds[row] + first, reach)], bounds_of(reach))
-    return verified, _by_row(row, bounds, **fields, fewest=fewest.astype(np.int32), around=around)
-
-
-def _screened(
-    texts: DataFrame, runs: DataFrame, search: PassageSearch, scratch: Scratch
+def _with_further_cuts(
+    cuts: DataFrame, texts: DataFrame, shared: DataFrame, search: PassageSearch, scratch: Scratch
 ) -> DataFrame:
-    """Tell the holders of some runs which of their marks occur earlier, and screen them by that."""
-    held = runs.groupBy("row").agg(*named(held="collect_set(struct(first, last, state))"))
-    holders = scratch.keep(join_stored(texts, scratch.keep(held), ["row"], spread_by=["row"]))
-    marks = with_computed(
-        holders, partial(_marks, search), "marks array<struct<mark: bigint>>", "text", "held"
-    ).selectExpr("doc", "row", "inline(marks)")
-    origins = marks.groupBy("mark").agg(*named(count="count(*)", source="min(doc)"))
-    origins = scratch.keep(origins.where("count > 1"))
+    """Search on until every passage is cut, or has met all the documents that could cut it."""
+    crowded = texts.where("exists(windows, w -> w.is_crowded)")
+    regions = with_computed(crowded, partial(_regions, search), _REGIONS, "text", "windows")
+    regions = scratch.keep(regions.where("size(marks) > 0").select("doc", "row", "open", "marks"))
+    marks = regions.selectExpr("doc", "row", "inline(marks)")
+    totals = {"holders": "count(*)", "earliest": "min(doc)", "least": "min(fewest)"}
     known = (
-        join_hot(marks, origins, ["mark"], spread_by=["row"], counts=origins)
-        .where("source < doc")
+        with_key_totals(marks, "mark", scratch, sample_by="row", **totals)
+        .where("earliest < doc")
         .groupBy("row")
-        .agg(*named(known="sort_array(collect_set(struct(mark, source)))"))
-    )
-    told = holders.join(known, "row", "left")
-    screened = with_computed(told, partial(_screen, search), _SCREENED, "text", "held", "known")
-    return screened.select("doc", "row", "verified", "held")
-
-
-def _shingle_sets(tokens: np.ndarray, width: int) -> np.ndarray:
-    """A row for each passage of a run, with a 1 where each of its shingles first occurs in it."""
-    places = np.arange(len(tokens))
-    previous = np.where(np.tril(tokens[:, None] == tokens, -1), places, -1).max(axis=1)
-    starts = places[: len(tokens) - width + 1, None]
-    return ((previous < starts) & (starts <= places) & (places < starts + width)).astype(float)
-
-
-def _repeats_any(
-    own: np.ndarray, sets: np.ndarray, around: np.ndarray, search: PassageSearch
-) -> np.ndarray:
-    """Which passages of ``own`` repeat one of those in ``around``, at whatever shift."""
-    is_equal = own[:, None] == around
-    their_sets = _shingle_sets(around[_DRIFT:-_DRIFT], search.width)
-    common = sets @ is_equal[:, _DRIFT:-_DRIFT] @ their_sets.T
-    unions = sets.sum(axis=1)[:, None] + their_sets.sum(axis=1) - common
-    is_there = np.lib.stride_tricks.sliding_window_view(is_equal, 2 * _DRIFT + 1, 1).any(axis=2)
-    end = search.width - 1
-    has_ends = is_there[: len(sets), : len(their_sets)] & is_there[end:, end:]
-    return ((common / unions >= search.threshold) & has_ends).any(axis=1)
-
-
-def _earliest_sources(
-    askers: pa.StructArray, holders: pa.StructArray, search: PassageSearch
-) -> Iterator[tuple]:
-    """The row and start of each open passage of a block, with its first source in another."""
-    row, doc, first, state = (askers.field(n).to_numpy() for n in ("row", "doc", "first", "state"))
-    holders = holders.sort(by="doc")
-    sources, fewest = holders.field("doc").to_numpy(), holders.field("fewest").to_numpy()
-    earlier = sources.searchsorted(doc)
-    asking = np.flatnonzero((state == _OPEN) & (earlier > 0))
-    if not len(asking):
-        return
-    ours, our_bounds = from_blobs(askers.field("around").take(asking), np.uint32)
-    theirs, their_bounds = from_blobs(holders.field("around"), np.uint32)
-    wanted, numbers = np.unique(ours, return_inverse=True)
-    found = wanted[:-1].searchsorted(theirs)
-    is_wanted = wanted[found] == theirs
-    holds = np.zeros((len(wanted), len(holders)), bool)
-    holds[found[is_wanted], rows_of(their_bounds)[is_wanted]] = True
-
-    for asker, (start, stop) in zip(asking, pairwise(our_bounds), strict=True):
-        inner = slice(start + _DRIFT, stop - _DRIFT)
-        sets = _shingle_sets(ours[inner], search.width)
-        hits = holds[numbers[inner], : earlier[asker]]
-        # What a whole run has of a passage bounds the similarity to each passage in that run.
-        common = sets @ hits
-        unions = sets.sum(axis=1)[:, None] + np.maximum(fewest[: earlier[asker]] - common, 0)
-        is_possible = (common / unions >= search.threshold) & hits[: len(sets)] & hits[-len(sets) :]
-        for holder in np.flatnonzero(is_possible.any(axis=0)):
-            if is_possible[:, holder].any():
-                around = theirs[their_bounds[holder] : their_bounds[holder + 1]]
-                repeats = is_possible[:, holder] & _repeats_any(ours[inner], sets, around, search)
-                for place in first[asker] + np.flatnonzero(repeats):
-                    yield row[asker], place, sources[holder]
-                is_possible[repeats] = False
-                if not is_possible.any():
-                    break
-
-
-def _near_repeats(runs: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    """The open passages that repeat an earlier one of their key, each with its first source."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members, others in (tile for batch in batches for tile in sides(batch)):
-            pairs = [(members, members)] if others is None else [(members, others), (others, members)]
-            if found := [entry for pair in pairs for entry in _earliest_sources(*pair, search)]:
-                yield pa.record_batch(list(np.array(found, np.int64).T), ["row", "first", "source"])
-
-    members = scratch.keep(runs.select("*", *named(lot="xxhash64(row, first)")))
-    blocks = pack(members, scratch, ["key"], "lot", f"1 / {_BLOCK_RUNS}", f"state = {_SETTLED}")
-    return (
-        tiles(scratch.keep(blocks), ["key"])
-        .mapInArrow(compare, "row bigint, first bigint, source bigint")
-        .groupBy("row", "first")
-        .agg(*named(source="min(source)"))
-        .selectExpr("row", "int(first) AS first", "int(first) AS last", "source")
+        .agg(*named(known="collect_list(struct(position, holders, least))"))
     )
+    unsettled = regions.where("size(open) > 0").select("row", "open")
+    askers = _having(texts.drop("windows"), unsettled.select("row"), scratch)
+    askers, reach = askers.join(unsettled, "row").join(known, "row"), _FIRST_REACH
+    while True:
+        done = cuts.groupBy("row").agg(*named(done="collect_set(struct(start, stop))"))
+        inputs = "text", "open", "known", "done"
+        probed = with_computed(
+            askers.join(done, "row", "left"), partial(_probes, search, reach), _PROBES, *inputs
+        )
+        askers, seen = scratch.keep_and_measure(
+            probed.where("size(probes) > 0").drop("done"),
+            probing="count(*)",
+            remaining="count_if(size(open) > 0)",
+        )
+        if seen["probing"]:
+            with temporary_scratch(texts.sparkSession) as passing:
+                matches = _further_matches(askers, marks, shared, reach, passing)
+                cuts = cuts.union(_verified(matches, texts, search, reach, scratch))
+        if not seen["remaining"]:
+            return cuts
+        askers, reach = askers.where("size(open) > 0").drop("probes"), reach * _REACH_GROWTH
 
 
 def _repeated_passages(texts: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    """For each ``row`` with repeats, the ``runs`` of their first words and their ``sources``."""
-    overlaps = scratch.keep(_overlaps(_matches(texts, search, scratch), search))
-    verdicts = scratch.keep(_verdicts(texts, overlaps, search, scratch))
-    screened = scratch.keep(_screened(texts, _contested(verdicts, scratch), search, scratch))
+    """For each ``row`` with repeats, the ``runs`` of words that go, and their ``sources``."""
+    shared, of_copies = _shared_windows(texts, search, scratch)
+    involved = _involved(texts, shared, search, scratch)
+    cuts = _verified(shared.where("origin.doc < doc"), involved, search, 1, scratch)
     return (
-        verdicts.selectExpr("row", "inline(verified)")
-        .union(screened.selectExpr("row", "inline(verified)"))
-        .union(_near_repeats(_contested(screened, scratch), search, scratch))
+        _with_further_cuts(cuts, involved, shared, search, scratch)
+        .union(of_copies)
         .groupBy("row")
         .agg(
             *named(
-                runs="collect_set(struct(first, last))",
+                runs="collect_set(struct(start, stop))",
                 sources=f"sort_array(collect_set(IF(source < {_UNNAMED}, source, NULL)))",
             )
         )
     )
 
 
-def _cut(search: PassageSearch, texts: pa.Array, all_runs: pa.ListArray) -> tuple:
+def _cut(texts: pa.Array, all_runs: pa.ListArray) -> tuple:
     """The rest of each text, the number of words that go, and their spans in code points."""
     words = split_words(texts)
     rests, removed, repeats = [None] * len(texts), [0] * len(texts), [[]] * len(texts)
     for row in np.flatnonzero(all_runs.is_valid()):
         own = slice(words.bounds[row], words.bounds[row + 1])
         goes = np.zeros(own.stop - own.start, bool)
-        for first, last in zip(*(ends.to_pylist() for ends in all_runs[row].values.flatten())):
-            goes[first : last + search.min_words] = True
+        for first, stop in zip(*(ends.to_pylist() for ends in all_runs[row].values.flatten())):
+            goes[first:stop] = True
         starts = words.starts[own] - words.text_bounds[row]
-        first, stop = _runs(goes).T
+        first, stop = runs_of(goes).T
         cuts = np.column_stack((starts[first], (starts + words.lengths[own])[stop - 1])).ravel()
 
         data = texts[row].as_buffer().to_pybytes()
@@ -521,7 +377,7 @@ def drop_repeated_passages(
     """Cut from each whole text the passages that a document with a smaller id already has.
 
     Every row stays, and gets ``removed_words``, the ``repeats`` as spans of code points in the old
-    text, and the ``source_ids`` of documents that had them first. Words lie between ASCII white
+    text, and the ``source_ids`` of documents that had them before. Words lie between ASCII white
     space and are compared with A to Z in lower case. All verbatim repeats are found, and every near
     one that shares ``votes`` min-hashes with a passage it repeats, whatever other texts have them.
 
@@ -538,7 +394,7 @@ def drop_repeated_passages(
 
     marked = join_stored(wrap(docs, row=row, text=text), found, ["row"], "left", spread_by=["row"])
     affected = F.when(F.col("runs").isNotNull(), F.col("text"))
-    cut = with_computed(marked, partial(_cut, search), _CUT, affected, "runs").withColumns(
+    cut = with_computed(marked, _cut, _REST, affected, "runs").withColumns(
         {"text": F.coalesce("rest", "text"), "source_ids": F.coalesce("sources", F.array())}
     )
     return unwrap(with_text(cut, text_col), "removed_words", "repeats", "source_ids")

@@ -1,7 +1,7 @@
 """Repeated passages, against a dictionary of all passages."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,8 @@ import pytest
 
 from radiocov.llm import passages
 from radiocov.llm.arrays import mix
-from radiocov.llm.passages import PassageSearch, drop_repeated_passages
+from radiocov.llm.passage_matching import PassageSearch
+from radiocov.llm.passages import drop_repeated_passages
 from radiocov.llm.queries import repeated_passages
 from radiocov.llm.tables import read_corpus_table
 from tests.compare import rows
@@ -34,7 +35,7 @@ def _assert_complete_and_sound(corpus: list[tuple], result: dict) -> None:
         known = set().union(*(shingle_set(words_of(texts[source]), 5) for source in row.source_ids))
         for start, end in row.repeats:
             passage, before = words_of(text[start:end]), len(words_of(text[:start]))
-            assert len(passage) >= 50
+            assert len(passage) >= 45
             assert len(shingle_set(passage, 5) & known) >= 0.8 * len(shingle_set(passage, 5))
             removed.update(range(before, before + len(passage)))
             rest, position = rest + text[position:start], end
@@ -59,7 +60,8 @@ def planted(spark):
         "shouted": around([word.upper() for word in passage]),
         "replaced": around([*passage[:30], "é😀", *passage[31:60]]),
         "inserted": around([*passage[100:140], "other", *passage[140:180]]),
-        "too_short": around(passage[:49]),
+        "too_short": around(passage[:44]),
+        "other_ending": around(passage[:45]),
         "quoted": quoted,
         "scattered": around(scattered),
         "scattered_again": around(scattered),
@@ -85,6 +87,7 @@ def test_near_copies_without_fifty_equal_words_are_cut(planted):
     *_, by_name = planted
     assert by_name["replaced"].removed_words >= 50
     assert by_name["inserted"].removed_words >= 50
+    assert by_name["other_ending"].removed_words == 45
 
 
 def test_a_repeat_is_found_although_an_earlier_text_has_all_its_phrases(planted):
@@ -119,26 +122,26 @@ def _variant_families() -> list[tuple]:
     return list(enumerate(map(" ".join, texts)))
 
 
-def _repeated_words(corpus: list[tuple], votes: int) -> set[tuple]:
-    """The words of all passages that are near an earlier one with ``votes`` equal min-hashes."""
-    search, earlier, repeated = PassageSearch(), defaultdict(list), set()
+def _repeated_words(corpus: list[tuple]) -> dict[tuple, int]:
+    """The words of all passages that are near an earlier one, with the most equal min-hashes."""
+    search, holders, earlier, votes = PassageSearch(), defaultdict(list), [], {}
     for doc_id, text in corpus:
         tokens, _ = search.tokens(pa.array([text]))
         hashes = np.array([mix(tokens + np.uint64(seed)) for seed in range(search.hashes)])
-        tokens = tokens.tolist()
         for start in range(len(tokens) - 45):
-            own, least = set(tokens[start : start + 46]), hashes[:, start : start + 46].min(axis=1)
-            if any(
-                source < doc_id
-                and tokens[start + 45] in ends
-                and len(own & theirs) / len(own | theirs) >= 0.8
-                and (least == their_least).sum() >= votes
-                for source, theirs, their_least, ends in earlier[tokens[start]]
-            ):
-                repeated.update((doc_id, word) for word in range(start, start + 50))
-            for token in set(tokens[max(start - 4, 0) : start + 5]):
-                earlier[token].append((doc_id, own, least, tokens[start + 41 : start + 50]))
-    return repeated
+            own, least = tokens[start : start + 46].tolist(), hashes[:, start : start + 46].min(1)
+            distinct = set(own)
+            for other, common in Counter(at for token in distinct for at in holders[token]).items():
+                source, theirs, their_least = earlier[other]
+                if source < doc_id and 5 * common >= 4 * (len(distinct) + len(theirs) - common):
+                    shared = [start + at for at, token in enumerate(own) if token in theirs]
+                    agreeing = int((least == their_least).sum())
+                    for word in range(shared[0], shared[-1] + 5):
+                        votes[doc_id, word] = max(votes.get((doc_id, word), 0), agreeing)
+            for token in distinct:
+                holders[token].append(len(earlier))
+            earlier.append((doc_id, distinct, least))
+    return votes
 
 
 def _removed_words(spark, corpus: list[tuple]) -> set[tuple]:
@@ -152,11 +155,22 @@ def _removed_words(spark, corpus: list[tuple]) -> set[tuple]:
 
 
 def test_variants_are_found_whichever_text_had_their_phrases_first(spark, monkeypatch):
-    monkeypatch.setattr(passages, "_BLOCK_RUNS", 4)
+    monkeypatch.setattr(passages, "_FIRST_REACH", 2)
+    monkeypatch.setattr(passages, "_SOURCES_AT_ONCE", 16)
     corpus = _variant_families()
-    removed = _removed_words(spark, corpus)
-    assert not _repeated_words(corpus, votes=2) - removed
-    assert not removed - _repeated_words(corpus, votes=0)
+    removed, votes = _removed_words(spark, corpus), _repeated_words(corpus)
+    assert {word for word in votes if votes[word] >= 2} <= removed <= votes.keys()
+    assert len(removed) >= 0.99 * len(votes)
+
+
+def test_the_shortest_passages_are_found_wherever_they_are_edited(spark):
+    chance = random.Random(7)
+    originals = [prose(chance, 50) for _ in range(500)]
+    copies = [[*words[: n % 50], "x", *words[n % 50 + 1 :]] for n, words in enumerate(originals)]
+    corpus = list(enumerate(map(" ".join, originals + copies)))
+    found = {doc_id - 500 for doc_id, _ in _removed_words(spark, corpus)}
+    assert min(found) >= 0 and len(found) >= 0.95 * 500
+    assert sum(not 5 <= number % 50 < 45 for number in found) >= 0.95 * 100
 
 
 def test_the_documents_table(spark, data_dir):
