@@ -25,7 +25,7 @@ class Windows(NamedTuple):
     right: np.ndarray
 
 
-def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
@@ -59,7 +59,7 @@ def compact_windows(tokens: np.ndarray, bounds: np.ndarray, width: int, seed: in
 
     # The wanted nodes are the minima of sliding windows. Their ancestors are among them, so the
     # tree over these alone gives the same spans as the whole one.
-    minima = _sliding_minima(keys, width)
+    minima = sliding_minima(keys, width)
     is_node = np.zeros(len(keys), bool)
     is_node[(minima[run_bounds(minima)[:-1]] & _POSITION).view(np.int64)] = True
     is_node[fences] = True

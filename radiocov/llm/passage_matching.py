@@ -7,20 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-
-from radiocov.llm.arrays import (
-    bounds_of,
-    hash_windows,
-    mix,
-    ranges,
-    run_bounds,
-    shingles,
-    split_words,
-)
-from radiocov.llm.compact_windows import compact_windows, distinct_in_windows
-
-_AT_ONCE = 256
+
+from radiocov.llm.arrays import bounds_of, mix, ranges, run_bounds, shingles, split_words
+from radiocov.llm.compact_windows import compact_windows, distinct_in_windows, sliding_minima
+
+_AT_ONCE, _FIRST_TRIED_ONE_IN = 128, 16
 _ROUNDING = 1e-9
 
 
@@ -68,7 +59,7 @@ def runs_of(flags: np.ndarray) -> np.ndarray:
 def depths(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
     """How many of some intervals cover each of ``size`` positions."""
     changes = np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1)
-    return changes[:-1].cumsum()
+    return changes[:size].cumsum()
 
 
 def _counts(flags: np.ndarray, width: int) -> np.ndarray:
@@ -77,6 +68,13 @@ def _counts(flags: np.ndarray, width: int) -> np.ndarray:
     return totals[width:] - totals[:-width]
 
 
+def _contents(tokens: np.ndarray, width: int) -> np.ndarray:
+    """A hash for each passage, which is equal for those with the same shingles."""
+    totals = mix(tokens.astype(np.uint64)).cumsum()
+    totals[width:] -= totals[:-width].copy()
+    return totals[width - 1 :]
+
+
 def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     others = np.sort(others)
     return others[others[:-1].searchsorted(values)] == values
@@ -104,77 +102,109 @@ def signed_windows(search: PassageSearch, tokens: np.ndarray, bounds: np.ndarray
     return found[:, found[0].argsort(kind="stable")]
 
 
-def _promising(
-    search: PassageSearch, sizes: np.ndarray, is_known: np.ndarray, is_cut: np.ndarray
-) -> np.ndarray:
-    """The passages with enough known shingles to be repeats, and an uncut word between those."""
-    ranks, places, uncut = bounds_of(is_known), np.flatnonzero(is_known), bounds_of(~is_cut)
-    low, high = ranks[: -search.width], ranks[search.width :]
-    starts = np.flatnonzero(high - low >= search.threshold * sizes - _ROUNDING)
-    first, last = places[low[starts]], places[high[starts] - 1]
-    return starts[uncut[last + search.shingle_words] > uncut[first]]
+class _Passages:
+    """The passages of some tokens. A shingle counts in those where it has no ``previous`` use."""
+
+    def __init__(self, search: PassageSearch, tokens: np.ndarray):
+        self.search, self.tokens = search, tokens
+        order, places = tokens.argsort(kind="stable"), np.arange(len(tokens))
+        repeats = np.flatnonzero(tokens[order[1:]] == tokens[order[:-1]])
+        self.previous = np.full(len(tokens), -1)
+        self.previous[order[repeats + 1]] = order[repeats]
+        self._count = len(tokens) - search.width + 1
+        self._stops = np.minimum(places + 1, self._count)
+        self._starts = np.minimum(np.maximum(places - search.width, self.previous) + 1, self._stops)
+        self.sizes = depths(self._starts, self._stops, self._count)
+
+    def needed(self, their_sizes, starts=slice(None)) -> np.ndarray:
+        """How many shingles the passages must share with sources that have at least those sizes."""
+        sizes, threshold = self.sizes[starts], self.search.threshold
+        overlaps = threshold * np.maximum(sizes, (sizes + their_sizes) / (1 + threshold))
+        return np.ceil(overlaps - _ROUNDING).astype(np.int64)
+
+    def promising(self, is_known: np.ndarray, fewest: int, is_cut: np.ndarray) -> np.ndarray:
+        """Those with enough known shingles to be repeats, and an uncut word between those."""
+        known = depths(self._starts[is_known], self._stops[is_known], self._count)
+        starts, places = np.flatnonzero(known >= self.needed(fewest)), np.flatnonzero(is_known)
+        first = places[places.searchsorted(starts)]
+        last = places[places.searchsorted(starts + self.search.width) - 1]
+        uncut = bounds_of(~is_cut)
+        return starts[uncut[last + self.search.shingle_words] > uncut[first]]
+
+    def places(self, starts: np.ndarray) -> np.ndarray:
+        return starts[:, None] + np.arange(self.search.width)
 
 
 def _sets(columns: np.ndarray, count: int) -> np.ndarray:
     """A row for each passage, with a 1 in the column of each of its shingles."""
-    sets = np.zeros((len(columns), count))
-    np.put_along_axis(sets, columns, 1, axis=1)
+    sets = np.zeros((len(columns), count), np.float32)
+    sets[np.arange(len(columns))[:, None], columns] = 1
     return sets
 
 
+def _near_repeats(
+    own: _Passages, starts: np.ndarray, theirs: np.ndarray, others: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of words that go where some passages repeat any of the ``others``, of ``sizes``."""
+    search, tokens = own.search, own.tokens[own.places(starts)]
+    wanted = np.sort(tokens, axis=None)
+    wanted = wanted[run_bounds(wanted)[:-1]]
+    columns, found = wanted.searchsorted(tokens), wanted[:-1].searchsorted(theirs)
+    is_wanted = wanted[found] == theirs
+    found[~is_wanted] = len(wanted)
+    rivals = np.flatnonzero(_counts(is_wanted, search.width)[others] >= own.needed(0, starts).min())
+
+    sets = _sets(columns, len(wanted) + 1)
+    shared = np.zeros_like(sets)
+    for some in (rivals[low : low + _AT_ONCE] for low in range(0, len(rivals), _AT_ONCE)):
+        their_sets = _sets(found[own.places(others[some])], len(wanted) + 1)
+        common = sets @ their_sets.T
+        unions = own.sizes[starts, None] + sizes[some] - common
+        shared += (common / unions >= search.threshold).astype(np.float32) @ their_sets
+    is_shared = shared[np.arange(len(starts))[:, None], columns] > 0
+    (first, last), repeats = _ends(is_shared), is_shared.any(axis=1)
+    return (starts + first)[repeats], (starts + last + search.shingle_words)[repeats]
+
+
 def repeated_words(
-    search: PassageSearch, own: np.ndarray, stretches: list[np.ndarray], is_cut: np.ndarray
+    search: PassageSearch, tokens: np.ndarray, stretches: list[np.ndarray], is_cut: np.ndarray
 ) -> np.ndarray:
     """The words that go for repeating any passage in some stretches of a source, at any shift.
 
-    Near repeats that could only cut what ``is_cut`` already are not looked for.
+    Near repeats that could only cut what ``is_cut`` already are not looked for. Passages overlap,
+    so trying a few of them first leaves hardly any of the others to try.
     """
     width, theirs = search.width, np.concatenate(stretches)
     lengths = np.array([len(stretch) for stretch in stretches])
     others = ranges(bounds_of(lengths)[:-1], lengths - width + 1)
-    contents = (hash_windows(tokens.astype(np.uint64), width) for tokens in (own, theirs))
-    verbatim = np.flatnonzero(_among(next(contents), next(contents)[others]))
+    verbatim = np.flatnonzero(_among(_contents(tokens, width), _contents(theirs, width)[others]))
     goes = depths(verbatim, verbatim + search.min_words, len(is_cut)) > 0
 
-    sizes = distinct_in_windows(own, width)
-    promising = _promising(search, sizes, _among(own, theirs), is_cut | goes)
-    their_sizes = distinct_in_windows(theirs, width) if len(promising) else None
-    for at in range(0, len(promising), _AT_ONCE):
-        starts = promising[at : at + _AT_ONCE]
-        wanted = np.unique(own[depths(starts, starts + width, len(own)) > 0])
-        columns = wanted.searchsorted(sliding_window_view(own, width)[starts])
-        found = wanted[:-1].searchsorted(theirs)
-        is_wanted = wanted[found] == theirs
-        their_columns = sliding_window_view(np.where(is_wanted, found, len(wanted)), width)
-        least = search.threshold * sizes[starts].min() - _ROUNDING
-        rivals = others[_counts(is_wanted, width)[others] >= least]
-
-        sets = _sets(columns, len(wanted) + 1)
-        shared = np.zeros_like(sets)
-        for some in (rivals[low : low + _AT_ONCE] for low in range(0, len(rivals), _AT_ONCE)):
-            their_sets = _sets(their_columns[some], len(wanted) + 1)
-            common = sets @ their_sets.T
-            unions = sizes[starts, None] + their_sizes[some] - common
-            shared += (common / unions >= search.threshold) @ their_sets
-        is_shared = np.take_along_axis(shared, columns, axis=1) > 0
-        (first, last), repeats = _ends(is_shared), is_shared.any(axis=1)
-        spans = (starts + first)[repeats], (starts + last + search.shingle_words)[repeats]
-        goes |= depths(*spans, len(goes)) > 0
+    own, is_known = _Passages(search, tokens), _among(tokens, theirs)
+    if not len(own.promising(is_known, 0, is_cut | goes)):
+        return goes
+    sizes = distinct_in_windows(theirs, width)[others]
+    for step in (_FIRST_TRIED_ONE_IN, 1):
+        promising = own.promising(is_known, sizes.min(), is_cut | goes)[::step]
+        if not len(promising):
+            break
+        for at in range(0, len(promising), _AT_ONCE):
+            spans = _near_repeats(own, promising[at : at + _AT_ONCE], theirs, others, sizes)
+            goes |= depths(*spans, len(goes)) > 0
     return goes
 
 
-def fewest_around(search: PassageSearch, own: np.ndarray) -> np.ndarray:
-    """For each shingle, the fewest distinct shingles that a passage around it has."""
-    sizes = distinct_in_windows(own, search.width)
-    if sizes.min() == search.width:
-        return np.full(len(own), search.width)
-    padded = np.pad(sizes, search.width - 1, constant_values=search.width)
-    return sliding_window_view(padded, search.width).min(axis=1)
+def fewest_around(search: PassageSearch, tokens: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
+    """For each shingle, the fewest distinct ones that a wanted passage around it has, or 0."""
+    sizes, none = distinct_in_windows(tokens, search.width), search.width + 1
+    outside = np.full(search.width - 1, none)
+    padded = np.concatenate((outside, np.where(is_wanted[: len(sizes)], sizes, none), outside))
+    return sliding_minima(padded, search.width) % none
 
 
 def telling_shingles(
     search: PassageSearch,
-    own: np.ndarray,
+    tokens: np.ndarray,
     is_open: np.ndarray,
     is_cut: np.ndarray,
     holders: np.ndarray,
@@ -182,31 +212,31 @@ def telling_shingles(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of an open passage and a shingle, such that a useful source holds one of those.
 
-    ``holders`` counts the uses of the shingles that an earlier text has, and ``fewest`` bounds the
-    size of any passage around them. A source can lack only so many known shingles, so it has one of
-    the rarest. To cut another word, it also needs one on either side of that word. Of those three
-    choices, the one with the fewest holders is taken.
+    ``holders`` counts the texts with each shingle that an earlier text has, and ``fewest`` bounds
+    the size of any passage around it. A source can lack only so many known shingles, so it has one
+    of the rarest. To cut another word, it also needs one on either side of that word. Of those
+    three choices, the one with the fewest holders is taken.
     """
-    sizes, offsets = distinct_in_windows(own, search.width), np.arange(search.min_words)
-    promising = _promising(search, sizes, holders > 0, is_cut)
+    own, offsets = _Passages(search, tokens), np.arange(search.min_words)
+    promising = own.promising(holders > 0, 0, is_cut)
     promising, pairs = promising[is_open[promising]], [np.empty((2, 0), np.int64)]
     for at in range(0, len(promising), _AT_ONCE):
         starts = promising[at : at + _AT_ONCE]
-        words = starts[:, None] + offsets
-        uses, size = holders[words[:, : search.width]], sizes[starts]
+        places, each = own.places(starts), np.arange(len(starts))
+        uses = holders[places]
         is_known = uses > 0
-        their_size = np.where(is_known, fewest[words[:, : search.width]], search.width).min(axis=1)
-        overlap = np.maximum(size, (size + their_size) / (1 + search.threshold)) * search.threshold
-        spare = is_known.sum(axis=1) - np.ceil(overlap - _ROUNDING)
-        rarity = np.where(is_known, uses, np.inf).argsort(axis=1, kind="stable").argsort(axis=1)
+        counts = is_known & (own.previous[places] < starts[:, None])
+        bounds = np.sort(np.where(counts, fewest[places], search.width), axis=1)
+        spare = counts.sum(axis=1) - own.needed(bounds[each, own.needed(0, starts) - 1], starts)
+        rarity = np.where(counts, uses, np.inf).argsort(axis=1, kind="stable").argsort(axis=1)
 
         first, last = (end[:, None] for end in _ends(is_known))
         between = (first <= offsets) & (offsets < last + search.shingle_words)
-        first_uncut, last_uncut = (end[:, None] for end in _ends(between & ~is_cut[words]))
-        before = offsets[: search.width] <= last_uncut
-        after = offsets[: search.width] + search.shingle_words > first_uncut
+        first, last = (end[:, None] for end in _ends(between & ~is_cut[starts[:, None] + offsets]))
+        before = offsets[: search.width] <= last
+        after = offsets[: search.width] + search.shingle_words > first
         choices = np.array((rarity <= spare[:, None], before, after)) & is_known
-        chosen = choices[(choices * uses).sum(axis=2).argmin(axis=0), np.arange(len(starts))]
-        passage, offset = np.nonzero(chosen & (spare >= 0)[:, None])
+        chosen = choices[(choices * uses).sum(axis=2).argmin(axis=0), each]
+        passage, offset = np.nonzero(chosen)
         pairs.append((starts[passage], starts[passage] + offset))
     return tuple(np.hstack(pairs))

@@ -13,7 +13,6 @@ still open, with more and more of the documents that could be their source, unti
 tried. Which documents could is told exactly by the counts of the shingles in shared regions.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiocov.functions.sql import named
-from radiocov.llm.arrays import as_blobs, as_lists, as_structs, bounds_of, split_words
+from radiocov.llm.arrays import as_blobs, as_lists, as_structs, split_words
 from radiocov.llm.frames import (
     id_column,
     join_stored,
@@ -35,47 +34,23 @@ from radiocov.llm.frames import (
     with_text,
     wrap,
 )
-from radiocov.llm.passage_matching import (
-    PassageSearch,
-    depths,
-    fewest_around,
-    repeated_words,
-    runs_of,
-    signed_windows,
-    telling_shingles,
-)
-from radiocov.partitioning import join_hot
+from radiocov.llm.open_passages import PROBES, REGIONS, SPAN, find_probes, find_regions
+from radiocov.llm.passage_matching import PassageSearch, repeated_words, runs_of, signed_windows
+from radiocov.partitioning import join_hot, shuffle_partitions
 from radiocov.sources.scratch import Scratch, materialize, temporary_scratch
 
 _UNNAMED = 1 << 62
 _WHOLE_TEXT = (1 << 31) - 1
 _TOKEN_BYTES = 4
 # How many holders of a shingle the first further search tries, and how fast that number grows.
-_FIRST_REACH, _REACH_GROWTH = 16, 32
+_FIRST_REACH, _REACH_GROWTH = 8, 24
 _SOURCES_AT_ONCE = 256
 
-_SPAN = "start: int, stop: int"
-_WINDOWS = f"windows array<struct<signature: bigint, {_SPAN}>>"
-_CUTS = f"cuts array<struct<{_SPAN}, source: bigint>>"
-_REGIONS = f"""open array<struct<{_SPAN}>>,
-               marks array<struct<mark: bigint, position: int, fewest: int>>"""
-_PROBES = f"""open array<struct<{_SPAN}>>,
-              probes array<struct<mark: bigint, holders: bigint, {_SPAN}>>"""
+_WINDOWS = f"windows array<struct<signature: bigint, {SPAN}>>"
+_CUTS = f"cuts array<struct<{SPAN}, source: bigint>>"
 _REST = "rest string, removed_words bigint, repeats array<struct<start: bigint, end: bigint>>"
 
 
-def _by_row(lists: pa.ListArray) -> Iterator[list[np.ndarray]]:
-    """The fields of each list of structs. A null list is empty."""
-    fields = [field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten()]
-    bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-    return ([field[low:high] for field in fields] for low, high in pairwise(bounds))
-
-
-def _each_text(search: PassageSearch, texts: pa.Array) -> list[np.ndarray]:
-    tokens, bounds = search.tokens(texts)
-    return np.split(tokens, bounds[1:-1])
-
-
 def _having(rows: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows that have one of some keys."""
     wanted = scratch.keep(keys.distinct())
@@ -126,7 +101,7 @@ def _shared_windows(
 def _involved(texts: DataFrame, shared: DataFrame, search: PassageSearch, to: Scratch) -> DataFrame:
     """The distinct texts in which enough shared ``windows`` overlap."""
     overlap = f"transform(windows, (w, i) -> get(windows, i + {search.votes - 1}).start < w.stop)"
-    window = "struct(start, stop, origin.doc < doc AS is_later, count > 2 AS is_crowded)"
+    window = "struct(start, stop, signature, origin.doc < doc AS is_later, count > 2 AS is_crowded)"
     with temporary_scratch(texts.sparkSession) as passing:
         lists = shared.groupBy("row").agg(*named(windows=f"sort_array(collect_list({window}))"))
         lists = passing.keep(lists.where(f"array_contains({overlap}, true)"))
@@ -166,12 +141,14 @@ def _overlaps(matches: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _verify(search: PassageSearch, texts: pa.Array, candidates: pa.ListArray) -> list:
     """Each text's cuts. A source is named only if it adds a word to those of the earlier ones."""
-    all_cuts, margin = [], search.shingle_words - 1
-    for tokens, asked in zip(_each_text(search, texts), candidates, strict=True):
-        tokens, is_cut, cuts = tokens.astype(np.uint32), np.zeros(len(tokens) + margin, bool), []
+    (flat, bounds), all_cuts, margin = search.tokens(texts), [], search.shingle_words - 1
+    for tokens, asked in zip(np.split(flat.astype(np.uint32), bounds[1:-1]), candidates):
+        is_cut, cuts = np.zeros(len(tokens) + margin, bool), []
         for source, start, stop, blobs in (candidate.values() for candidate in asked.as_py()):
             own = tokens[start : stop + search.width - 1]
             known = is_cut[start : start + len(own) + margin]
+            if known.all():
+                continue
             goes = repeated_words(search, own, [np.frombuffer(b, np.uint32) for b in blobs], known)
             if (goes & ~known).any():
                 known |= goes
@@ -210,74 +187,25 @@ def _verified(
         return to.keep(verdicts.selectExpr("row", "inline(cuts)"))
 
 
-def _regions(search: PassageSearch, texts: pa.Array, windows: pa.ListArray) -> tuple:
-    """Each text's open passages, and the shingles of those that may be open or be a source.
+def _earliest_holders(marks: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` holders of each mark. Heats keep a common one from filling one task."""
 
-    Signatures that only two windows have were searched in full at once, so a passage must have
-    another.
-    """
-    all_open, marks = [], []
-    for tokens, (start, stop, is_later, is_crowded) in zip(
-        _each_text(search, texts), _by_row(windows), strict=True
-    ):
-        count = len(tokens) - search.width + 1
-        is_contested = depths(start[is_crowded], stop[is_crowded], count) > 0
-        is_open = is_contested & (depths(start[is_later], stop[is_later], count) >= search.votes)
-        all_open.append(list(map(tuple, runs_of(is_open).tolist())))
-        low, high = runs_of(is_contested & (depths(start, stop, count) >= search.votes)).T
-        places = np.flatnonzero(depths(low, high + search.width - 1, len(tokens)))
-        marks.append((tokens[places], places, fewest_around(search, tokens)[places]))
-    mark, *numbers = map(np.concatenate, zip(*marks, strict=True))
-    position, fewest = np.array(numbers, np.int32)
-    structs = as_structs(mark=mark.view(np.int64), position=position, fewest=fewest)
-    return all_open, as_lists(structs, bounds_of([len(places) for _, places, _ in marks]))
-
-
-def _probes(
-    search: PassageSearch, reach: int, texts: pa.Array, *lists: pa.ListArray
-) -> tuple[list, list]:
-    """The passages that stay open after trying ``reach`` holders, and the shingles to look up."""
-    all_open, all_probes = [], []
-    for tokens, spans, (position, uses, least), cuts in zip(
-        _each_text(search, texts), *map(_by_row, lists), strict=True
-    ):
-        is_open = depths(*spans, len(tokens) - search.width + 1) > 0
-        is_cut = depths(*cuts, len(tokens) + search.shingle_words - 1) > 0
-        holders, fewest = np.zeros((2, len(tokens)), np.int64)
-        holders[position], fewest[position] = uses, least
-        passages, places = telling_shingles(search, tokens, is_open, is_cut, holders, fewest)
-
-        probes = {}
-        for passage, place in zip(passages.tolist(), places.tolist(), strict=True):
-            probes[place] = probes.get(place, [passage])[0], passage + 1
-        marks = tokens.view(np.int64)
-        all_probes.append([(marks[at], holders[at], *span) for at, span in probes.items()])
-        remaining = np.bincount(passages[holders[places] > reach]) > 0
-        all_open.append(list(map(tuple, runs_of(remaining).tolist())))
-    return all_open, all_probes
+    def first(rows: DataFrame, within: str) -> DataFrame:
+        place = F.expr(f"row_number() OVER (PARTITION BY {within} ORDER BY doc, row)")
+        return rows.withColumn("place", place).where(f"place <= {count}")
+
+    return first(first(marks, f"mark, pmod(row, {shuffle_partitions(marks)})"), "mark")
 
 
 def _further_matches(
     askers: DataFrame, marks: DataFrame, shared: DataFrame, reach: int, scratch: Scratch
 ) -> DataFrame:
-    """The windows around each probe, matched in about ``reach`` of the holders of its shingle."""
-    own = _having(shared, askers.select("row"), scratch)
-    own = own.select("row", "signature", *named(window="struct(start, stop)"))
-    probes = scratch.keep(
-        askers.selectExpr("doc", "row", "inline(probes)")
-        .join(own, "row")
-        .where("window.start < stop AND start < window.stop")
-        .groupBy("doc", "row", "mark", "holders")
-        .agg(*named(windows="collect_set(struct(signature, window.start, window.stop))"))
-    )
-    wanted = scratch.keep(probes.select("mark", "holders").distinct())
-    # The lot is a document's own, so that a passage's probes draw the same documents.
-    holders = scratch.keep(
-        join_stored(marks, wanted, ["mark"], spread_by=["row"])
-        .where(f"shiftrightunsigned(row, 24) / {1 << 40} < {reach} / holders")
-        .selectExpr("mark", "doc AS source", "row AS source_row")
-        .distinct()
-    )
+    """The windows around each probe, matched in the first ``reach`` holders of its shingle."""
+    around = "filter(windows, w -> w.is_later AND w.start < stop AND start < w.stop)"
+    probes = askers.selectExpr("doc", "row", "windows", "inline(probes)")
+    probes = probes.select("doc", "row", "mark", *named(windows=around))
+    holders = _earliest_holders(_having(marks, probes.select("mark"), scratch), reach)
+    holders = scratch.keep(holders.selectExpr("mark", "doc AS source", "row AS source_row"))
     asked = scratch.keep(
         join_hot(probes, holders, ["mark"], spread_by=["row"])
         .where("source < doc")
@@ -295,24 +223,22 @@ def _with_further_cuts(
 ) -> DataFrame:
     """Search on until every passage is cut, or has met all the documents that could cut it."""
     crowded = texts.where("exists(windows, w -> w.is_crowded)")
-    regions = with_computed(crowded, partial(_regions, search), _REGIONS, "text", "windows")
-    regions = scratch.keep(regions.where("size(marks) > 0").select("doc", "row", "open", "marks"))
+    regions = with_computed(crowded, partial(find_regions, search), REGIONS, "text", "windows")
+    regions = scratch.keep(regions.where("size(marks) > 0").drop("text"))
     marks = regions.selectExpr("doc", "row", "inline(marks)")
     totals = {"holders": "count(*)", "earliest": "min(doc)", "least": "min(fewest)"}
     known = (
         with_key_totals(marks, "mark", scratch, sample_by="row", **totals)
         .where("earliest < doc")
         .groupBy("row")
-        .agg(*named(known="collect_list(struct(position, holders, least))"))
+        .agg(*named(known="collect_list(struct(mark, holders, least))"))
     )
-    unsettled = regions.where("size(open) > 0").select("row", "open")
-    askers = _having(texts.drop("windows"), unsettled.select("row"), scratch)
-    askers, reach = askers.join(unsettled, "row").join(known, "row"), _FIRST_REACH
+    askers, reach = regions.where("size(open) > 0").drop("marks").join(known, "row"), _FIRST_REACH
     while True:
         done = cuts.groupBy("row").agg(*named(done="collect_set(struct(start, stop))"))
-        inputs = "text", "open", "known", "done"
+        inputs = "tokens", "places", "open", "known", "done"
         probed = with_computed(
-            askers.join(done, "row", "left"), partial(_probes, search, reach), _PROBES, *inputs
+            askers.join(done, "row", "left"), partial(find_probes, search, reach), PROBES, *inputs
         )
         askers, seen = scratch.keep_and_measure(
             probed.where("size(probes) > 0").drop("done"),

@@ -155,7 +155,7 @@ def _removed_words(spark, corpus: list[tuple]) -> set[tuple]:
 
 
 def test_variants_are_found_whichever_text_had_their_phrases_first(spark, monkeypatch):
-    monkeypatch.setattr(passages, "_FIRST_REACH", 2)
+    monkeypatch.setattr(passages, "_FIRST_REACH", 1)
     monkeypatch.setattr(passages, "_SOURCES_AT_ONCE", 16)
     corpus = _variant_families()
     removed, votes = _removed_words(spark, corpus), _repeated_words(corpus)
