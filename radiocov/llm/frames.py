@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from radiocov.functions.sql import named
+from radiocov.functions.sql import named, record
 from radiocov.llm.arrays import bounds_of, run_bounds
 from radiocov.partitioning import input_bytes, join_hot
 from radiocov.sources.scratch import Scratch
@@ -124,15 +124,19 @@ def join_stored(
 def with_key_totals(
     stored: DataFrame, key: str, scratch: Scratch, *, sample_by: str, **aggregates: str
 ) -> DataFrame:
-    """Add aggregates over each row's key, in one shuffle where grouping and joining would take two.
+    """Add aggregates over each row's 64-bit hash ``key``, in one shuffle instead of two.
 
-    A sample by the column ``sample_by`` finds the hottest keys, whose number is fixed. Their rows
-    stay where they are and get their totals by broadcast. Any other key holds a negligible share.
+    A sample by the column ``sample_by`` finds the hottest keys, whose number is fixed. They get
+    their totals by broadcast, and are salted by that column. Other keys hold negligible shares.
     """
     sample = stored.where(f"pmod(hash({sample_by}), {_SAMPLED_ONE_IN}) = 0").groupBy(key).count()
     hot = sample.where(f"count >= {_MIN_HOT_SAMPLES}").orderBy(F.desc("count"), key)
     of_hot = stored.join(F.broadcast(hot.limit(_MAX_HOT_KEYS)), key, "left_semi")
-    totals = F.broadcast(scratch.keep(of_hot.groupBy(key).agg(*named(**aggregates))))
-    over_key = {name: f"{total} OVER (PARTITION BY {key})" for name, total in aggregates.items()}
-    others = stored.join(totals, key, "left_anti").select("*", *named(**over_key))
-    return others.unionByName(stored.join(totals, key))
+    of_hot = scratch.keep(of_hot.groupBy(key).agg(*named(hot=record(**aggregates))))
+    salted = named(salted=f"IF(hot IS NULL, {key}, xxhash64({key}, {sample_by}))")
+    totals = {
+        name: f"coalesce(hot.{name}, {total} OVER (PARTITION BY salted))"
+        for name, total in aggregates.items()
+    }
+    marked = stored.join(F.broadcast(of_hot), key, "left").select("*", *salted)
+    return marked.select(*stored.columns, *named(**totals))

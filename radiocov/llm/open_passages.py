@@ -45,15 +45,16 @@ def _spans(flags: np.ndarray, rows: np.ndarray, places: np.ndarray, count: int)
     return _by_row(rows[low], count, start=places[low], stop=places[high - 1] + 1)
 
 
-def find_regions(search: PassageSearch, texts: pa.Array, windows: pa.ListArray) -> tuple:
+def find_regions(
+    search: PassageSearch, shingles: np.ndarray, bounds: np.ndarray, windows: pa.ListArray
+) -> tuple:
     """Each text's ``open`` passages with their words, and the ``marks`` that it offers to others.
 
     Marks are the distinct shingles of the passages that may be open or be a source. Signatures that
     only two windows have were searched in full at once, so such a passage must have another.
     """
-    shingles, bounds = search.tokens(texts)
     word_bounds = bounds + (search.shingle_words - 1) * np.arange(len(bounds))
-    size, count = word_bounds[-1], len(texts)
+    size, count = word_bounds[-1], len(windows)
     tokens = np.zeros(size, np.int64)
     tokens[ranges(word_bounds[:-1], np.diff(bounds))] = shingles.view(np.int64)
     owner, start, stop, _, is_later, is_crowded = _flat(windows)

@@ -175,14 +175,16 @@ def repeated_words(
     so trying a few of them first leaves hardly any of the others to try.
     """
     width, theirs = search.width, np.concatenate(stretches)
+    own, is_known = _Passages(search, tokens), _among(tokens, theirs)
+    if not len(own.promising(is_known, 0, is_cut)):
+        return np.zeros_like(is_cut)
     lengths = np.array([len(stretch) for stretch in stretches])
     others = ranges(bounds_of(lengths)[:-1], lengths - width + 1)
     verbatim = np.flatnonzero(_among(_contents(tokens, width), _contents(theirs, width)[others]))
     goes = depths(verbatim, verbatim + search.min_words, len(is_cut)) > 0
-
-    own, is_known = _Passages(search, tokens), _among(tokens, theirs)
-    if not len(own.promising(is_known, 0, is_cut | goes)):
+    if goes[: len(tokens)][is_known].all() and goes[search.shingle_words - 1 :][is_known].all():
         return goes
+
     sizes = distinct_in_windows(theirs, width)[others]
     for step in (_FIRST_TRIED_ONE_IN, 1):
         promising = own.promising(is_known, sizes.min(), is_cut | goes)[::step]

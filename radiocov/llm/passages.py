@@ -60,7 +60,7 @@ def _having(rows: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFrame:
 def _shared_windows(
     texts: DataFrame, search: PassageSearch, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    """The windows whose signature another document has too, and the cuts of whole copies.
+    """The windows whose signature another document has too, and the copies of whole texts.
 
     A window knows the ``count`` of its signature, and the earliest window with it, its ``origin``.
     """
@@ -94,19 +94,21 @@ def _shared_windows(
             latest="max(doc)",
         )
         shared = scratch.keep(windows.where("origin.doc < latest").drop("latest"))
-    whole = named(start="0", stop=str(_WHOLE_TEXT), source="first.doc")
-    return shared, copies.where("first.doc < doc").select("row", *whole)
+    return shared, copies.selectExpr("doc", "row", "first.doc AS source")
 
 
-def _involved(texts: DataFrame, shared: DataFrame, search: PassageSearch, to: Scratch) -> DataFrame:
-    """The distinct texts in which enough shared ``windows`` overlap."""
-    overlap = f"transform(windows, (w, i) -> get(windows, i + {search.votes - 1}).start < w.stop)"
-    window = "struct(start, stop, signature, origin.doc < doc AS is_later, count > 2 AS is_crowded)"
-    with temporary_scratch(texts.sparkSession) as passing:
-        lists = shared.groupBy("row").agg(*named(windows=f"sort_array(collect_list({window}))"))
-        lists = passing.keep(lists.where(f"array_contains({overlap}, true)"))
-        wanted = _having(texts, lists.select("row"), passing).dropDuplicates(["row"])
-        return to.keep(wanted.join(lists, "row"))
+def _without_repeated_rows(texts: DataFrame, copies: DataFrame, scratch: Scratch) -> DataFrame:
+    """Rows that are equal in id and text count once. Only they are shuffled for that."""
+    repeated, seen = scratch.keep_and_measure(
+        copies.where("source = doc").select("row").distinct(), count="count(*)"
+    )
+    if not seen["count"]:
+        return texts
+    single, several = (
+        join_stored(texts, repeated, ["row"], how, spread_by=["doc"])
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(several.dropDuplicates(["row"]))
 
 
 def _overlaps(matches: DataFrame, search: PassageSearch) -> DataFrame:
@@ -139,12 +141,14 @@ def _overlaps(matches: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
-def _verify(search: PassageSearch, texts: pa.Array, candidates: pa.ListArray) -> list:
+def _verify(
+    search: PassageSearch, flat: np.ndarray, bounds: np.ndarray, candidates: pa.ListArray
+) -> list:
     """Each text's cuts. A source is named only if it adds a word to those of the earlier ones."""
-    (flat, bounds), all_cuts, margin = search.tokens(texts), [], search.shingle_words - 1
-    for tokens, asked in zip(np.split(flat.astype(np.uint32), bounds[1:-1]), candidates):
+    all_cuts, margin = [], search.shingle_words - 1
+    for tokens, asked in zip(np.split(flat.astype(np.uint32), bounds[1:-1]), candidates.tolist()):
         is_cut, cuts = np.zeros(len(tokens) + margin, bool), []
-        for source, start, stop, blobs in (candidate.values() for candidate in asked.as_py()):
+        for source, start, stop, blobs in (candidate.values() for candidate in asked or ()):
             own = tokens[start : stop + search.width - 1]
             known = is_cut[start : start + len(own) + margin]
             if known.all():
@@ -154,13 +158,13 @@ def _verify(search: PassageSearch, texts: pa.Array, candidates: pa.ListArray) ->
                 known |= goes
                 cuts += ((*span, source) for span in (runs_of(goes) + start).tolist())
         all_cuts.append(cuts)
-    return [all_cuts]
+    return all_cuts
 
 
-def _verified(
-    matches: DataFrame, texts: DataFrame, search: PassageSearch, reach: int, to: Scratch
+def _candidates(
+    overlaps: DataFrame, texts: DataFrame, search: PassageSearch, reach: int, scratch: Scratch
 ) -> DataFrame:
-    """The words from ``start`` to ``stop`` that some matches prove to come from a ``source``.
+    """For each ``row``, bounded lists of ``candidates`` that have the stretches of their sources.
 
     Until here, only positions have been shuffled. Each source is now tokenised once.
     """
@@ -172,19 +176,40 @@ def _verified(
     size = f"{_TOKEN_BYTES} * (span.stop - span.start + {search.width - 1})"
     stretches = f"transform(spans, span -> substr(tokens, {_TOKEN_BYTES} * span.start + 1, {size}))"
     candidates = f"sort_array(collect_list(struct(source, start, stop, {stretches})))"
+    sources = _having(texts, overlaps.selectExpr("source_row AS row"), scratch)
+    sources = with_computed(sources.select("row", "text"), tokenise, "tokens binary", "text")
+    sources = sources.selectExpr("row AS source_row", "tokens")
+    lots = named(lot=f"pmod(source_row, {reach // _SOURCES_AT_ONCE + 1})")
+    return (
+        join_hot(overlaps, sources, ["source_row"], spread_by=["row"])
+        .groupBy("row", *(lots if reach >= _SOURCES_AT_ONCE else ()))
+        .agg(*named(candidates=candidates))
+    )
+
+
+def _first_search(
+    texts: DataFrame, shared: DataFrame, search: PassageSearch, scratch: Scratch
+) -> DataFrame:
+    """The texts in which enough shared ``windows`` overlap, with first ``cuts`` and regions."""
+
+    def examine(texts: pa.Array, candidates: pa.ListArray, windows: pa.ListArray) -> tuple:
+        tokens = search.tokens(texts)
+        return _verify(search, *tokens, candidates), *find_regions(search, *tokens, windows)
+
+    overlap = f"transform(windows, (w, i) -> get(windows, i + {search.votes - 1}).start < w.stop)"
+    window = "struct(start, stop, signature, origin.doc < doc AS is_later, count > 2 AS is_crowded)"
     with temporary_scratch(texts.sparkSession) as passing:
-        overlaps = passing.keep(_overlaps(matches, search))
-        sources = _having(texts, overlaps.selectExpr("source_row AS row"), passing)
-        sources = with_computed(sources.select("row", "text"), tokenise, "tokens binary", "text")
-        sources = sources.selectExpr("row AS source_row", "tokens")
-        asked = (
-            join_hot(overlaps, sources, ["source_row"], spread_by=["row"])
-            .groupBy("row", *named(lot=f"pmod(source_row, {1 + reach // _SOURCES_AT_ONCE})"))
-            .agg(*named(candidates=candidates))
-            .join(_having(texts, overlaps.select("row"), passing).select("row", "text"), "row")
+        lists = shared.groupBy("row").agg(*named(windows=f"sort_array(collect_list({window}))"))
+        lists = passing.keep(lists.where(f"array_contains({overlap}, true)"))
+        overlaps = passing.keep(_overlaps(shared.where("origin.doc < doc"), search))
+        involved = (
+            _having(texts, lists.select("row"), passing)
+            .join(lists, "row")
+            .join(_candidates(overlaps, texts, search, 1, passing), "row", "left")
         )
-        verdicts = with_computed(asked, partial(_verify, search), _CUTS, "text", "candidates")
-        return to.keep(verdicts.selectExpr("row", "inline(cuts)"))
+        inputs = "text", "candidates", "windows"
+        examined = with_computed(involved, examine, f"{_CUTS}, {REGIONS}", *inputs)
+        return scratch.keep(examined.drop("candidates"))
 
 
 def _earliest_holders(marks: DataFrame, count: int) -> DataFrame:
@@ -218,13 +243,24 @@ def _further_matches(
     return join_hot(asked, theirs, ["source_row", "signature"], spread_by=["row"])
 
 
-def _with_further_cuts(
-    cuts: DataFrame, texts: DataFrame, shared: DataFrame, search: PassageSearch, scratch: Scratch
+def _further_cuts(
+    matches: DataFrame, texts: DataFrame, search: PassageSearch, reach: int, scratch: Scratch
+) -> DataFrame:
+    def verify(texts: pa.Array, candidates: pa.ListArray) -> list:
+        return [_verify(search, *search.tokens(texts), candidates)]
+
+    overlaps = scratch.keep(_overlaps(matches, search))
+    askers = _having(texts.select("row", "text"), overlaps.select("row"), scratch)
+    asked = _candidates(overlaps, texts, search, reach, scratch).join(askers, "row")
+    verified = with_computed(asked, verify, _CUTS, "text", "candidates")
+    return verified.selectExpr("row", "inline(cuts)")
+
+
+def _all_cuts(
+    regions: DataFrame, shared: DataFrame, search: PassageSearch, scratch: Scratch
 ) -> DataFrame:
     """Search on until every passage is cut, or has met all the documents that could cut it."""
-    crowded = texts.where("exists(windows, w -> w.is_crowded)")
-    regions = with_computed(crowded, partial(find_regions, search), REGIONS, "text", "windows")
-    regions = scratch.keep(regions.where("size(marks) > 0").drop("text"))
+    cuts = regions.selectExpr("row", "inline(cuts)")
     marks = regions.selectExpr("doc", "row", "inline(marks)")
     totals = {"holders": "count(*)", "earliest": "min(doc)", "least": "min(fewest)"}
     known = (
@@ -233,7 +269,8 @@ def _with_further_cuts(
         .groupBy("row")
         .agg(*named(known="collect_list(struct(mark, holders, least))"))
     )
-    askers, reach = regions.where("size(open) > 0").drop("marks").join(known, "row"), _FIRST_REACH
+    askers, reach = regions.where("size(open) > 0").join(known, "row"), _FIRST_REACH
+    askers = askers.drop("text", "cuts", "marks")
     while True:
         done = cuts.groupBy("row").agg(*named(done="collect_set(struct(start, stop))"))
         inputs = "tokens", "places", "open", "known", "done"
@@ -246,9 +283,10 @@ def _with_further_cuts(
             remaining="count_if(size(open) > 0)",
         )
         if seen["probing"]:
-            with temporary_scratch(texts.sparkSession) as passing:
+            with temporary_scratch(shared.sparkSession) as passing:
                 matches = _further_matches(askers, marks, shared, reach, passing)
-                cuts = cuts.union(_verified(matches, texts, search, reach, scratch))
+                found = _further_cuts(matches, regions, search, reach, passing)
+                cuts = cuts.union(scratch.keep(found))
         if not seen["remaining"]:
             return cuts
         askers, reach = askers.where("size(open) > 0").drop("probes"), reach * _REACH_GROWTH
@@ -256,12 +294,12 @@ def _with_further_cuts(
 
 def _repeated_passages(texts: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
     """For each ``row`` with repeats, the ``runs`` of words that go, and their ``sources``."""
-    shared, of_copies = _shared_windows(texts, search, scratch)
-    involved = _involved(texts, shared, search, scratch)
-    cuts = _verified(shared.where("origin.doc < doc"), involved, search, 1, scratch)
+    shared, copies = _shared_windows(texts, search, scratch)
+    regions = _first_search(_without_repeated_rows(texts, copies, scratch), shared, search, scratch)
+    whole = copies.where("source < doc").selectExpr("row", "0", str(_WHOLE_TEXT), "source")
     return (
-        _with_further_cuts(cuts, involved, shared, search, scratch)
-        .union(of_copies)
+        _all_cuts(regions, shared, search, scratch)
+        .union(whole)
         .groupBy("row")
         .agg(
             *named(

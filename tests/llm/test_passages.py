@@ -189,6 +189,12 @@ def test_odd_rows(spark):
     assert cut == [("Quote: ", 150_000, [7])]
 
 
+def test_repeated_rows_are_cut_alike_and_do_not_cut_each_other(spark):
+    passage = " ".join(prose(random.Random(8), 60))
+    result = drop_repeated_passages(documents(spark, [(1, passage), (2, f"So {passage}")] * 2))
+    assert rows(result, "doc_id", "text") == [(1, passage)] * 2 + [(2, "So ")] * 2
+
+
 def test_an_empty_table(spark):
     assert drop_repeated_passages(documents(spark, [])).collect() == []
 
