@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiocov.functions.sql import named
-from radiocov.llm.arrays import as_blobs, as_lists, as_structs, split_words
+from radiocov.llm.arrays import as_blobs, split_words
 from radiocov.llm.frames import (
     id_column,
     join_stored,
@@ -35,7 +35,8 @@ from radiocov.llm.frames import (
     wrap,
 )
 from radiocov.llm.open_passages import PROBES, REGIONS, SPAN, find_probes, find_regions
-from radiocov.llm.passage_matching import PassageSearch, repeated_words, runs_of, signed_windows
+from radiocov.llm.passage_matching import PassageSearch, repeated_words, runs_of
+from radiocov.llm.repeated_windows import packed_windows, repeated_windows
 from radiocov.partitioning import join_hot, shuffle_partitions
 from radiocov.sources.scratch import Scratch, materialize, temporary_scratch
 
@@ -46,7 +47,6 @@ _TOKEN_BYTES = 4
 _FIRST_REACH, _REACH_GROWTH = 8, 24
 _SOURCES_AT_ONCE = 256
 
-_WINDOWS = f"windows array<struct<signature: bigint, {SPAN}>>"
 _CUTS = f"cuts array<struct<{SPAN}, source: bigint>>"
 _REST = "rest string, removed_words bigint, repeats array<struct<start: bigint, end: bigint>>"
 
@@ -64,17 +64,13 @@ def _shared_windows(
 
     A window knows the ``count`` of its signature, and the earliest window with it, its ``origin``.
     """
-
-    def describe(texts: pa.Array) -> list:
-        row, signature, *span = signed_windows(search, *search.tokens(texts))
-        start, stop = np.array(span, np.int32)
-        windows = as_structs(signature=signature, start=start, stop=stop)
-        return [as_lists(windows, row.searchsorted(np.arange(len(texts) + 1)))]
-
     identity = named(content="unhex(sha2(text, 256))", serial="monotonically_increasing_id()")
     with temporary_scratch(texts.sparkSession) as passing:
-        described = with_computed(texts, describe, _WINDOWS, "text").where("size(windows) > 0")
-        described = passing.keep(described.select("doc", "row", "windows", *identity))
+        described = passing.keep(
+            with_computed(texts, partial(packed_windows, search), "windows binary", "text")
+            .where("length(windows) > 0")
+            .select("doc", "row", "windows", *identity)
+        )
         firsts = described.groupBy("content").agg(
             *named(count="count(*)", first="min(struct(doc, serial))")
         )
@@ -85,7 +81,7 @@ def _shared_windows(
         dropped = copies.select("serial")
         distinct = join_stored(described, dropped, ["serial"], "left_anti", spread_by=["row"])
         windows = with_key_totals(
-            distinct.selectExpr("doc", "row", "inline(windows)"),
+            passing.keep(repeated_windows(distinct)),
             "signature",
             passing,
             sample_by="row",
