@@ -3,12 +3,16 @@
 Each term has a weight and a short vector. A text's log-odds are the weights of its terms plus the
 dot product of every two of their vectors. So an insult together with the mention of a group can
 count for more than both apart, which no sum of weights can express.
+
+Weights and vectors lie in a table of a fixed number of slots, and every term has a slot. The terms
+that tell most of the label own theirs, so that a long text does not hit an insult by collision.
+All others share the rest by hash. Spark holds the examples and sums the gradient at each step of
+the fit, so the optimiser sees only arrays of the table's size.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -18,21 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiocov.functions.sql import literal, named
-from radiocov.llm.arrays import (
-    WHITESPACE,
-    as_blobs,
-    as_lists,
-    as_structs,
-    bounds_of,
-    from_blobs,
-    hash_spans,
-    mix,
-    rows_of,
-    split_words,
-    tally,
-)
+from radiocov.llm.arrays import WHITESPACE, as_lists, hash_spans, mix, rows_of, split_words, tally
 from radiocov.llm.frames import string_column, with_computed
-from radiocov.llm.tiles import pack, sides, tiles
 from radiocov.llm.training import labelled_sample, minimise
 from radiocov.sources.scratch import Scratch, temporary_scratch
 
@@ -40,20 +31,23 @@ _SEPARATORS = WHITESPACE + string.punctuation.encode()
 _STEM_BYTES = (5, 7)
 # Wide enough that even a very long text is unlikely to hit a toxic term by collision.
 _TERM_BITS = 48
-_FILTER_SLOTS = 1 << 20
+_SLOT_BITS = 31
 
 _PRIOR_LOG_ODDS = -3.0
 # The likelihood-ratio statistic that chance exceeds for one term in a hundred.
-_MIN_EVIDENCE = 6.63
-# In a large sample even a slight lift is significant, such as that of any word of long texts.
-# So the fit starts without such terms, and takes them in if they explain its errors.
-_IS_TELLING = f"evidence >= {_MIN_EVIDENCE} AND abs(lift) >= 0.5"
-# The standard score that chance exceeds for one pair of terms in some hundred millions.
-_MIN_PAIR_SCORE = 6.0
-# Texts whose errors add up to less cannot give that score, even if they all err the same way.
-_MIN_ERROR = _MIN_PAIR_SCORE**2 / 2
+_CREDIBLE_EVIDENCE = 6.63
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 4.0, 10.0
-_ROWS_AT_ONCE, _BLOCK_TERMS = 1024, 512
+_SMOOTHING = 0.1
+# The variance of a label under a model that is mostly right. It only sets the optimiser's units.
+_USUAL_VARIANCE = 0.02
+# Below the factors' penalty, so that memorising the pairs of a single text never pays.
+_MAX_SQUARED_LENGTH = 4.0
+
+# Every example is charged some bytes, so that a block of empty texts is bounded too.
+_BLOCK_BYTES, _EXAMPLE_BYTES = 1 << 20, 64
+_BLOCKS_PER_TASK, _MAX_TASKS = 2, 64
+# Sums are taken in whole multiples of this, so they do not depend on the order of the blocks.
+_RESOLUTION = 2.0**-24
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,188 +67,202 @@ def _probability(log_odds: np.ndarray) -> np.ndarray:
 
 
 class _Uses(NamedTuple):
-    """A sparse matrix of ``count`` texts by known terms, in the order of the texts."""
+    """A sparse matrix of ``count`` texts by slots, in the order of the texts."""
 
     rows: np.ndarray
-    terms: np.ndarray
+    slots: np.ndarray
     amounts: np.ndarray
     count: int
 
+    def by_text(self, values: np.ndarray) -> np.ndarray:
+        bounds = self.rows.searchsorted(np.arange(self.count + 1))
+        sums, filled = np.zeros(self.count), np.flatnonzero(np.diff(bounds))
+        sums[filled] = np.add.reduceat(values, bounds[filled])
+        return sums
+
 
 @dataclass(frozen=True, eq=False)
 class Terms:
-    """The sorted hashes of the terms that a model knows."""
-
-    hashes: np.ndarray
+    """A table of ``size`` slots. The sorted ``owners`` have the first, and other terms the rest."""
 
-    @cached_property
-    def _filter(self) -> np.ndarray:
-        return np.bincount(self.hashes % _FILTER_SLOTS, minlength=_FILTER_SLOTS) > 0
+    owners: np.ndarray
+    size: int
 
     def find(self, texts: pa.Array) -> _Uses:
-        """The known terms of each text. One use has the amount 1, and very many nearly 3."""
+        """The slots of each text's terms. One use has the amount 1, and very many nearly 3."""
         rows, hashes = _hashed_terms(texts)
-        likely = self._filter[hashes & (_FILTER_SLOTS - 1)]
-        rows, hashes = rows[likely], hashes[likely]
-        positions = np.minimum(self.hashes.searchsorted(hashes), len(self.hashes) - 1)
-        known = self.hashes[positions] == hashes
-        rows, terms, counts = tally(rows[known], positions[known], _TERM_BITS)
-        return _Uses(rows, terms.view(np.int64), 3 * counts / (counts + 2), len(texts))
+        own = pc.index_in(hashes, pa.array(self.owners)).fill_null(-1).to_numpy()
+        shared = len(self.owners) + hashes % (self.size - len(self.owners))
+        rows, slots, counts = tally(rows, np.where(own < 0, shared, own), _SLOT_BITS)
+        return _Uses(rows, slots.view(np.int64), 3 * counts / (counts + 2), len(texts))
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """A bias, a weight for each term, and a column of ``factors`` for each term."""
+    """A bias, and for each slot a weight, a column of ``factors`` and a ``salience`` in pairs."""
 
     terms: Terms
+    salience: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
-    def log_odds(self, uses: _Uses) -> tuple[np.ndarray, np.ndarray]:
+    def pair_amounts(self, uses: _Uses) -> np.ndarray:
+        """The amounts with which terms enter pairs. They shrink in long texts, which have many."""
+        amounts = uses.amounts * self.salience[uses.slots]
+        excess = np.maximum(uses.by_text(amounts**2) / _MAX_SQUARED_LENGTH, 1)
+        return amounts * (excess**-0.5)[uses.rows]
+
+    def log_odds(self, uses: _Uses, paired: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The log-odds of some texts, and the sums of their terms' vectors."""
-        rows, terms, amounts, count = uses
-        sums = np.array([np.bincount(rows, own[terms] * amounts, count) for own in self.factors])
-        with_itself = (self.factors**2).sum(axis=0)[terms] * amounts**2
-        alone = np.bincount(rows, self.weights[terms] * amounts - with_itself / 2, count)
+        sums = np.array([uses.by_text(own[uses.slots] * paired) for own in self.factors])
+        with_itself = ((self.factors**2).sum(axis=0) / 2)[uses.slots] * paired**2
+        alone = uses.by_text(self.weights[uses.slots] * uses.amounts - with_itself)
         return self.bias + alone + (sums**2).sum(axis=0) / 2, sums
 
+    def loss_and_gradient(self, uses: _Uses, labels: np.ndarray) -> np.ndarray:
+        """The log loss of some examples, then its slopes by the bias, weights and factors."""
+
+        def by_slot(values: np.ndarray) -> np.ndarray:
+            return np.bincount(uses.slots, values, self.terms.size)
+
+        paired = self.pair_amounts(uses)
+        log_odds, sums = self.log_odds(uses, paired)
+        errors = _probability(log_odds) - labels
+        loss = (np.logaddexp(0, log_odds) - labels * log_odds).sum()
+        of_use = errors[uses.rows]
+        in_pairs = of_use * paired
+        pulls = np.array([by_slot(in_pairs * total[uses.rows]) for total in sums])
+        by_factor = pulls - by_slot(in_pairs * paired) * self.factors
+        return np.r_[loss, errors.sum(), by_slot(of_use * uses.amounts), by_factor.ravel()]
+
     def score(self, texts: pa.Array) -> np.ndarray:
-        return _probability(self.log_odds(self.terms.find(texts))[0])
+        uses = self.terms.find(texts)
+        return _probability(self.log_odds(uses, self.pair_amounts(uses))[0])
 
 
-def _term_statistics(sample: DataFrame, examples: int, toxic: int) -> DataFrame:
-    """Each term's ``texts`` and their ``ids``, its ``lift`` in log-odds, and the ``evidence``."""
+def _most_telling(sample: DataFrame, rate: float, count: int) -> np.ndarray:
+    """The sorted hashes of the repeated terms whose texts depart most from the toxic ``rate``."""
 
     def distinct_terms(texts: pa.Array) -> list:
         rows, terms, _ = tally(*_hashed_terms(texts), _TERM_BITS)
         return [as_lists(terms.view(np.int64), rows.searchsorted(np.arange(len(texts) + 1)))]
 
-    def cell(seen: str, among: str, rate: float) -> str:
-        return f"IF({seen} > 0, ({seen}) * ln(({seen}) / (({among}) * {literal(rate)})), 0)"
-
-    rate, without = (toxic + 0.5) / (examples + 1), f"{examples} - texts"
-    cells = (
-        cell("hits", "texts", rate),
-        cell("texts - hits", "texts", 1 - rate),
-        cell(f"{toxic} - hits", without, rate),
-        cell(f"{without} - {toxic} + hits", without, 1 - rate),
-    )
-    lift = f"log1p(hits / {literal(rate)}) - log1p((texts - hits) / {literal(1 - rate)})"
-    return (
+    telling = (
         with_computed(sample, distinct_terms, "terms array<bigint>", "text")
-        .selectExpr("explode(terms) AS term", "id", "label")
+        .selectExpr("explode(terms) AS term", "label")
         .groupBy("term")
-        .agg(*named(texts="count(*)", hits="sum(label)", ids="collect_list(id)"))
+        .agg(*named(texts="count(*)", hits="sum(label)"))
         .where("texts > 1")
-        .select("term", "texts", "ids", *named(lift=lift, evidence=f"2 * ({' + '.join(cells)})"))
-        .select("*", *named(is_telling=_IS_TELLING))
+        .orderBy(F.expr(f"pow(hits - {literal(rate)} * texts, 2) / texts").desc(), "term")
+        .limit(count)
+    )
+    return np.sort(telling.toArrow()["term"].to_numpy())
+
+
+def _blocks(sample: DataFrame, terms: Terms, size_bytes: int, scratch: Scratch) -> DataFrame:
+    """The examples as stored sparse matrices. Their ids alone decide which share a block."""
+
+    def pack(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by("id")
+        uses = terms.find(examples["text"].combine_chunks())
+        arrays = {
+            "labels": examples["label"].to_numpy(),
+            "lengths": np.bincount(uses.rows, minlength=uses.count).astype(np.int32),
+            "slots": uses.slots.astype(np.int32),
+            "amounts": uses.amounts.astype(np.float32),
+        }
+        return pa.table({name: [values.tobytes()] for name, values in arrays.items()})
+
+    count = size_bytes // _BLOCK_BYTES + 1
+    cores = sample.sparkSession.sparkContext.defaultParallelism
+    tasks = min(count // _BLOCKS_PER_TASK + 1, cores, _MAX_TASKS)
+    blocks = (
+        sample.withColumn("block", F.pmod(F.hash("id"), F.lit(count)))
+        .repartitionById(tasks, "block")
+        .groupBy("block")
+        .applyInArrow(pack, "labels binary, lengths binary, slots binary, amounts binary")
+    )
+    return scratch.keep(blocks).coalesce(tasks)
+
+
+def _summed(
+    blocks: DataFrame, measure: Callable[[_Uses, np.ndarray], np.ndarray], size: int
+) -> np.ndarray:
+    """The sum over all blocks of the ``size`` numbers that ``measure`` gives for their examples."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for *whole, amounts in (block for batch in batches for block in zip(*batch.columns)):
+            labels, lengths, slots = (np.frombuffer(blob.as_buffer(), np.int32) for blob in whole)
+            rows = np.repeat(np.arange(len(labels)), lengths)
+            amounts = np.frombuffer(amounts.as_buffer(), np.float32).astype(float)
+            measured = measure(_Uses(rows, slots.astype(np.int64), amounts, len(labels)), labels)
+            total += np.rint(measured / _RESOLUTION).astype(np.int64)
+        yield pa.record_batch({"total": [total.tobytes()]})
+
+    totals = blocks.mapInArrow(add_up, "total binary").collect()
+    parts = (np.frombuffer(row.total, np.int64) for row in totals)
+    return sum(parts, np.zeros(size, np.int64)) * _RESOLUTION
+
+
+def _credible_lifts(holders: np.ndarray, examples: np.ndarray) -> np.ndarray:
+    """The square of each slot's lift in log-odds, times the chance that the lift is real.
+
+    Both arguments have a row for each label: the texts that use each slot, and all texts.
+    """
+    rates = (examples + 0.5) / (examples.sum() + 1)
+    evidence = 2 * sum(
+        (seen * np.log(np.maximum(seen, 1) / (np.maximum(seen.sum(axis=0), 1) * rates))).sum(axis=0)
+        for seen in (holders, examples - holders)
     )
+    clean, toxic = np.log1p(holders / rates)
+    is_repeated = holders.sum(axis=0) > 1
+    return (toxic - clean) ** 2 * _probability(evidence - _CREDIBLE_EVIDENCE) * is_repeated
 
 
 def _fit(
-    terms: Terms, uses: _Uses, labels: np.ndarray, lifts: np.ndarray, rank: int
+    blocks: DataFrame, terms: Terms, examples: int, toxic: int, rank: int, steps: int
 ) -> ToxicityModel:
     """Minimise the log loss.
 
-    A smoothed absolute penalty keeps most weights near zero, the more so the less a term's lift is.
+    A smoothed absolute penalty keeps most weights near zero, the more so the less a slot's lift is.
+    A slot is salient if it has a lift, or if it parts the texts evenly, as a neutral term must for
+    its pairs to show.
     """
-    size, penalties = len(lifts), _WEIGHT_PENALTY / (lifts**2 + 0.2)
+    size = terms.size
 
-    def model_at(point: np.ndarray) -> ToxicityModel:
-        factors = point[1 + size :].reshape(rank, size)
-        return ToxicityModel(terms, point[0], point[1 : 1 + size], factors)
+    def count_holders(uses: _Uses, labels: np.ndarray) -> np.ndarray:
+        return np.bincount(labels[uses.rows] * size + uses.slots, minlength=2 * size)
+
+    holders = _summed(blocks, count_holders, 2 * size).reshape(2, size)
+    lifts = _credible_lifts(holders, np.array([[examples - toxic], [toxic]]))
+    shares = holders.sum(axis=0) / max(examples, 1)
+    salience = np.sqrt(np.maximum(4 * shares * (1 - shares), lifts / (lifts + 1)))
+    penalties = _WEIGHT_PENALTY / (lifts + 0.05)
 
-    def by_term(per_text: np.ndarray, power: int = 1) -> np.ndarray:
-        return np.bincount(uses.terms, per_text[uses.rows] * uses.amounts**power, size)
+    # Every step is a Spark job. Far fewer are needed in units that even out the curvatures.
+    spread = _USUAL_VARIANCE * holders.sum(axis=0)
+    of_weight, of_factor = penalties / _SMOOTHING + spread, _FACTOR_PENALTY + spread * salience**2
+    units = np.r_[1 + _USUAL_VARIANCE * examples, of_weight, np.tile(of_factor, rank)] ** -0.5
+
+    def model_at(point: np.ndarray) -> ToxicityModel:
+        bias, weights, factors = np.split(point * units, [1, 1 + size])
+        return ToxicityModel(terms, salience, bias[0], weights, factors.reshape(rank, size))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         model = model_at(point)
-        log_odds, sums = model.log_odds(uses)
-        errors = _probability(log_odds) - labels
-        magnitudes = np.hypot(model.weights, 0.1)
-        drift = model.bias - _PRIOR_LOG_ODDS
-        loss = (np.logaddexp(0, log_odds) - labels * log_odds).sum() + drift**2 / 2
-        loss += penalties @ magnitudes + _FACTOR_PENALTY * (model.factors**2).sum() / 2
-
-        by_weight = by_term(errors) + penalties * model.weights / magnitudes
-        pulls = np.array([by_term(errors * total) for total in sums])
-        by_factor = pulls + (_FACTOR_PENALTY - by_term(errors, 2)) * model.factors
-        return loss, np.concatenate(([errors.sum() + drift], by_weight, by_factor.ravel()))
-
-    vectors = np.random.default_rng(0).normal(0, 0.05, (rank, size))
-    start = np.concatenate(([_PRIOR_LOG_ODDS], np.zeros(size), vectors.ravel()))
-    return model_at(minimise(objective, start, steps=200))
-
-
-def _examples(sample: DataFrame, terms: Terms) -> tuple[np.ndarray, np.ndarray, _Uses]:
-    """The sorted ids of the sample, their labels, and their uses of the terms."""
-
-    def find(texts: pa.Array) -> list:
-        uses = terms.find(texts)
-        bounds = uses.rows.searchsorted(np.arange(len(texts) + 1))
-        return [as_lists(as_structs(term=uses.terms, amount=uses.amounts), bounds)]
-
-    found = with_computed(sample, find, "uses array<struct<term: bigint, amount: double>>", "text")
-    examples = found.select("id", "label", "uses").toArrow().sort_by("id")
-    lists = examples["uses"].combine_chunks()
-    columns = (lists.value_parent_indices(), *lists.flatten().flatten())
-    uses = _Uses(*(values.to_numpy() for values in columns), len(lists))
-    return examples["id"].to_numpy(), examples["label"].to_numpy(), uses
-
-
-def _interacting(left: pa.StructArray, right: pa.StructArray, errors: np.ndarray) -> np.ndarray:
-    """The terms of two blocks that explain the errors in pairs or alone, by a score test."""
-
-    def centred(block: pa.StructArray) -> Iterator[np.ndarray]:
-        bits = from_blobs(block.field("bits"), np.uint8)[0].reshape(len(block), -1)
-        holds = np.unpackbits(bits, axis=1, count=len(errors))
-        shares = holds.mean(axis=1, keepdims=True, dtype=np.float32)
-        for first in starts:
-            part = holds[:, first : first + _ROWS_AT_ONCE] - shares
-            # Paired with a last row of ones, a term is tested alone.
-            yield np.vstack((part, np.ones_like(part[:1])))
-
-    starts = range(0, len(errors), _ROWS_AT_ONCE)
-    scores, variances = np.zeros((2, len(left) + 1, len(right) + 1), np.float32)
-    for first, ours, theirs in zip(starts, centred(left), centred(right), strict=True):
-        part = errors[first : first + _ROWS_AT_ONCE]
-        scores += (ours * part) @ theirs.T
-        # Half an error's size has the label's variance as its mean, however sure the model is.
-        variances += (ours**2 * abs(part) / 2) @ theirs.T**2
-    ours, theirs = left.field("term").to_numpy(), right.field("term").to_numpy()
-    scores[:-1, :-1][ours[:, None] == theirs] = 0
-    explains = scores**2 > _MIN_PAIR_SCORE**2 * variances
-    return np.union1d(ours[explains[:-1].any(axis=1)], theirs[explains[:, :-1].any(axis=0)])
-
-
-def _explaining(
-    statistics: DataFrame, ids: np.ndarray, errors: np.ndarray, scratch: Scratch
-) -> DataFrame:
-    """Every ``term`` that explains a model's errors on the texts ``ids``, alone or with another."""
-
-    def weigh(holders: pa.ListArray) -> list:
-        terms = rows_of(bounds_of(holders.value_lengths().to_numpy()))
-        texts = ids.searchsorted(holders.flatten().to_numpy())
-        matters = np.bincount(terms, abs(errors)[texts], len(holders)) > _MIN_ERROR
-        holds, kept = np.zeros((matters.sum(), len(ids)), bool), matters[terms]
-        holds[bounds_of(matters)[terms[kept]], texts[kept]] = True
-        bits = np.packbits(holds, axis=1)
-        return [as_blobs(bits.ravel(), bounds_of(matters * bits.shape[1]))]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members, others in (tile for batch in batches for tile in sides(batch)):
-            found = _interacting(members, members if others is None else others, errors)
-            yield pa.record_batch({"term": found})
-
-    weighed = with_computed(statistics.where(f"texts > {_MIN_ERROR}"), weigh, "bits binary", "ids")
-    terms = scratch.keep(weighed.where("length(bits) > 0").selectExpr("0 AS pool", "term", "bits"))
-    blocks = scratch.keep(pack(terms, scratch, ["pool"], "term", f"1 / {_BLOCK_TERMS}"))
-    if blocks.isEmpty():
-        meetings = terms.selectExpr("array(struct(term, bits)) AS members", "members AS others")
-    else:
-        meetings = tiles(blocks, ["pool"])
-    return meetings.mapInArrow(compare, "term bigint")
+        total = _summed(blocks, model.loss_and_gradient, 1 + len(point))
+        magnitudes, drift = np.hypot(model.weights, _SMOOTHING), model.bias - _PRIOR_LOG_ODDS
+        factors = model.factors.ravel()
+        penalty = (drift**2 + _FACTOR_PENALTY * (factors @ factors)) / 2
+        penalty += penalties @ (magnitudes - _SMOOTHING)
+        slopes = np.r_[drift, penalties * model.weights / magnitudes, _FACTOR_PENALTY * factors]
+        return total[0] + penalty, (total[1:] + slopes) * units
+
+    vectors = np.random.default_rng(0).normal(0, 0.05, (rank, size)) * salience
+    start = np.r_[_PRIOR_LOG_ODDS, np.zeros(size), vectors.ravel()]
+    return model_at(minimise(objective, start / units, steps, tolerance=1e-4))
 
 
 def train_toxicity(
@@ -263,15 +271,17 @@ def train_toxicity(
     *,
     label_col: str = "toxic",
     max_examples: int = 30_000,
+    slots: int = 1 << 14,
     rank: int = 4,
+    steps: int = 60,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
-    """Fit a model to the whole texts of at most ``max_examples`` labelled documents.
+    """Fit a model to all terms of the whole texts of at most ``max_examples`` labelled documents.
+
+    The table has ``slots`` weights and vectors of length ``rank``, whatever the vocabulary. Up to
+    half of them have an owner. The fit ends when the loss settles, or after ``steps`` steps.
 
-    Spark hashes their terms, and the fit starts with all that tell of the label. Spark then tests
-    the terms, alone and in pairs, against the model's errors. Those that explain some join the
-    model, however many they are, until none is left. ``rank`` is the length of a term's vector.
     Null labels are ignored and repeated ones vote. Without any example, the model gives every text
     the same low score.
     """
@@ -280,31 +290,19 @@ def train_toxicity(
             labelled_sample(docs, labels, label_col, max_examples, id_col, text_col),
             examples="count(*)",
             toxic="count_if(label = 1)",
+            size_bytes=f"coalesce(sum(octet_length(text)), 0) + {_EXAMPLE_BYTES} * count(*)",
         )
-        statistics = scratch.keep(_term_statistics(sample, **seen))
-        lifts = statistics.select("term", "lift")
-        chosen = statistics.where("is_telling").select(lifts.columns).toArrow()
-        while True:
-            chosen = chosen.sort_by("term")
-            terms = Terms(chosen["term"].to_numpy())
-            ids, truth, uses = _examples(sample, terms)
-            model = _fit(terms, uses, truth, chosen["lift"].to_numpy(), rank)
-            errors = (_probability(model.log_odds(uses)[0]) - truth).astype(np.float32)
-            if abs(errors).sum() <= _MIN_ERROR:
-                return model
-            explaining = _explaining(statistics, ids, errors, scratch)
-            found = lifts.join(explaining, "term", "left_semi").toArrow()
-            new = found.filter(~np.isin(found["term"].to_numpy(), terms.hashes))
-            if not len(new):
-                return model
-            chosen = pa.concat_tables((chosen, new))
+        rate = seen["toxic"] / max(seen["examples"], 1)
+        terms = Terms(_most_telling(sample, rate, slots // 2), slots)
+        blocks = _blocks(sample, terms, seen["size_bytes"], scratch)
+        return _fit(blocks, terms, seen["examples"], seen["toxic"], rank, steps)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
     """Add ``toxicity``, the probability that the whole text is toxic, without a shuffle.
 
-    Null and empty texts get the score of a text without known terms. Equal texts score equally,
-    and every row stays, repeated ones too. An empty table gives no rows.
+    Null and empty texts get the score of the bias alone. Equal texts score equally, and every row
+    stays, repeated ones too. An empty table gives no rows.
     """
     text = F.make_valid_utf8(string_column(text_col))
     return with_computed(docs, lambda texts: [model.score(texts)], "toxicity double", text)

@@ -35,9 +35,15 @@ def labelled_sample(
 
 
 def minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    point: np.ndarray,
+    steps: int,
+    tolerance: float = 1e-7,
 ) -> np.ndarray:
-    """Limited-memory BFGS with backtracking. ``objective`` gives a loss and its gradient."""
+    """Limited-memory BFGS with backtracking. ``objective`` gives a loss and its gradient.
+
+    It ends early when a step gains no more than the share ``tolerance`` of the loss.
+    """
     loss, gradient = objective(point)
     history = deque(maxlen=10)
     for _ in range(steps):
@@ -47,7 +53,7 @@ def minimise(
             if new_loss <= loss + 1e-4 * (gradient @ move):
                 break
             move /= 2
-        if not loss - new_loss > 1e-7 * abs(loss):
+        if not loss - new_loss > tolerance * abs(loss):
             break
         change = new_gradient - gradient
         if move @ change > 1e-12:

@@ -1,6 +1,11 @@
 """The quality and toxicity models, on held-out documents and on what only their methods learn."""
 
 import random
+import re
+import string
+from collections import Counter
+from dataclasses import replace
+from functools import cache
 from itertools import combinations, pairwise, product
 from pathlib import Path
 
@@ -8,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from radiocov.llm import quality, queries
+from radiocov.llm import quality, queries, toxicity
 from radiocov.llm.quality import forward_backward, score_quality, train_quality
 from radiocov.llm.tables import read_corpus_table
-from radiocov.llm.toxicity import score_toxicity, train_toxicity
+from radiocov.llm.toxicity import Terms, ToxicityModel, score_toxicity, train_toxicity
+from radiocov.sources.scratch import temporary_scratch
 from tests.compare import rows
 from tests.llm.corpus import assert_passed_through, documents, odd_documents, prose, words_of
 
@@ -24,6 +30,14 @@ def _labels(spark, pairs):
     return table.selectExpr("*", "quality AS toxic")
 
 
+def _random_model(slots: int) -> ToxicityModel:
+    """A model whose pairs matter as much as its weights, with a few common words as owners."""
+    chance = np.random.default_rng(0)
+    terms = Terms(np.unique(toxicity._hashed_terms(pa.array(["the of and a"]))[1]), slots)
+    weights, factors = chance.normal(0, 0.03, slots), chance.normal(0, 0.5, (4, slots))
+    return ToxicityModel(terms, chance.random(slots), -1.0, weights, factors)
+
+
 @pytest.mark.parametrize(("query", "label"), _QUERIES)
 def test_held_out_documents_of_both_labels_are_recognised(spark, data_dir, query, label):
     larger = str(Path(data_dir).with_name("sf0.1"))
@@ -112,13 +126,69 @@ def test_pairs_of_terms_are_learned_where_no_weights_would_do(spark):
     assert [round(row.toxicity) for row in scored] == [toxic[pair] for pair in pairs[400:]]
 
     for row in scored:
-        _, terms, amounts, _ = model.terms.find(pa.array([row.text]))
-        log_odds = model.bias + model.weights[terms] @ amounts
-        for (first, x), (second, y) in combinations(zip(terms, amounts, strict=True), 2):
+        uses = model.terms.find(pa.array([row.text]))
+        log_odds = model.bias + model.weights[uses.slots] @ uses.amounts
+        paired = zip(uses.slots, model.pair_amounts(uses), strict=True)
+        for (first, x), (second, y) in combinations(paired, 2):
             log_odds += x * y * model.factors[:, first] @ model.factors[:, second]
         assert row.toxicity == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
+def test_toxicity_scores_equal_a_word_by_word_sum_over_all_pairs(spark, data_dir, monkeypatch):
+    model = _random_model(slots=512)
+    monkeypatch.setattr(queries, "toxicity_model", lambda *given: model)
+    scores = dict(rows(queries.toxicity_scores(spark, data_dir), "doc_id", "score"))
+
+    @cache
+    def slots_of(word: str) -> list[int]:
+        owners, hashes = model.terms.owners.tolist(), toxicity._hashed_terms(pa.array([word]))[1]
+        shared = range(len(owners), model.terms.size)
+        return [owners.index(h) if h in owners else shared[h % len(shared)] for h in hashes]
+
+    for doc_id, text in rows(read_corpus_table(spark, data_dir, "documents"), "doc_id", "text"):
+        words = words_of(re.sub(f"[{re.escape(string.punctuation)}]", " ", text.lower()))
+        used = Counter(slot for word in words for slot in slots_of(word))
+        slots, amounts = [*used], np.array([3 * count / (count + 2) for count in used.values()])
+        paired = amounts * model.salience[slots]
+        vectors = model.factors[:, slots] * paired / max(np.linalg.norm(paired) / 2, 1)
+        pairs = np.triu(vectors.T @ vectors, 1).sum()
+        log_odds = model.bias + model.weights[slots] @ amounts + pairs
+        assert scores[doc_id] == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
+def test_the_gradient_that_spark_sums_equals_differences_of_the_loss(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_BLOCK_BYTES", 1)
+    model, chance = _random_model(slots=16), random.Random(4)
+    texts = [None, "", *(" ".join(prose(chance, length)) for length in range(1, 39))]
+    labels = np.arange(len(texts)) % 2
+    examples = zip(range(len(texts)), texts, labels.tolist(), strict=True)
+    sample = spark.createDataFrame(list(examples), "id bigint, text string, label int")
+    with temporary_scratch(spark) as scratch:
+        blocks = toxicity._blocks(sample, model.terms, 8, scratch)
+        assert blocks.count() > blocks.rdd.getNumPartitions() > 1
+        total = toxicity._summed(blocks, model.loss_and_gradient, 2 + 5 * 16)
+
+    def loss(change: np.ndarray) -> float:
+        point = np.r_[model.bias, model.weights, model.factors.ravel()] + change
+        (bias,), weights, factors = np.split(point, [1, 17])
+        moved = replace(model, bias=bias, weights=weights, factors=factors.reshape(4, 16))
+        return -np.log(abs(1 - labels - moved.score(pa.array(texts)))).sum()
+
+    slopes = [(loss(step) - loss(-step)) / 2e-5 for step in 1e-5 * np.eye(1 + 5 * 16)]
+    assert total == pytest.approx([loss(0), *slopes], abs=1e-4)
+
+
+def test_a_vocabulary_beyond_the_owned_slots_is_learned_in_a_table_of_fixed_size(spark):
+    # Made-up words stand for the insults. Only 32 of their 600 terms can own a slot.
+    chance = random.Random(5)
+    insults = ["".join(chance.choices("bcdfghjkpqvwxz", k=9)) for _ in range(200)]
+    texts = [f"fine {insult}" for insult in insults] * 2 + ["fine"] * 1200
+    labels = _labels(spark, ((at, int(text != "fine")) for at, text in enumerate(texts)))
+    model = train_toxicity(documents(spark, enumerate(texts)), labels, slots=64)
+    assert (len(model.terms.owners), len(model.weights), model.factors.shape) == (32, 64, (4, 64))
+    assert model.score(pa.array([*texts[:200], "fine"])).round().tolist() == [1] * 200 + [0]
+
+
 def test_every_word_of_a_large_toxic_vocabulary_is_learned(spark):
     # Made-up words stand for the insults.
     chance = random.Random(3)
