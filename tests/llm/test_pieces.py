@@ -2,7 +2,9 @@
 
 import math
 import os
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +86,35 @@ def test_sentencepiece_decodes_the_documents_table(spark, data_dir):
     assert rows((row.doc_id, model.decode(row.piece_ids)) for row in encoded) == expected
 
 
+def _sampled_plainly(data: bytes, lattice: dict[bytes, tuple], draws: np.ndarray) -> list[int]:
+    """Forward sums over the whole lattice of a text, then one draw per piece from its end."""
+    longest, forward, arrivals = max(map(len, lattice)), [0.0], [None]
+    for stop in range(1, len(data) + 1):
+        starts = range(stop - 1, max(stop - longest, 0) - 1, -1)
+        edges = [(at, *lattice[data[at:stop]]) for at in starts if data[at:stop] in lattice]
+        sums = [*accumulate(odds * math.exp(forward[at] - forward[-1]) for at, _, odds in edges)]
+        arrivals.append(edges[bisect_left(sums, draws[stop - 1] * sums[-1])])
+        forward.append(forward[-1] + math.log(sums[-1]))
+    path, stop = [], len(data)
+    while stop:
+        stop, piece, _ = arrivals[stop]
+        path.append(piece)
+    return path[::-1]
+
+
+def test_the_documents_table_is_sampled_as_over_whole_lattices(spark, data_dir, vocabulary):
+    lattice = {bytes([byte]): (piece, 1e-40) for byte, piece in enumerate(vocabulary.byte_ids)}
+    for piece, score in enumerate(vocabulary.log_probabilities):
+        if math.isfinite(score):
+            lattice[vocabulary.pieces[piece].as_py()] = piece, math.exp(0.5 * score)
+    sampled = {row.doc_id: row.piece_ids for row in sampled_pieces(spark, data_dir).collect()}
+    docs = read_corpus_table(spark, data_dir, "documents")
+    for doc_id, text, seed in docs.selectExpr("doc_id", "text", "xxhash64(0, doc_id)").collect():
+        data = f" {text}".encode() if text else b""
+        draws = pieces._draws((seed + np.arange(len(data))).view(np.uint64))
+        assert sampled[doc_id] == _sampled_plainly(data, lattice, draws)
+
+
 def test_odd_rows(spark, vocabulary):
     encoded = encode_pieces(odd_documents(spark, "piece_ids", "decoded"), vocabulary)
     result = decode_pieces(encoded, vocabulary).collect()
