@@ -13,7 +13,7 @@ the fit, so the optimiser sees only arrays of the table's size.
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -66,14 +66,20 @@ def _probability(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-class _Uses(NamedTuple):
-    """A sparse matrix of ``count`` texts by slots, in the order of the texts."""
+@dataclass(frozen=True, eq=False)
+class _Uses:
+    """How many ``times`` each of ``count`` texts uses which slots, in the order of the texts."""
 
     rows: np.ndarray
     slots: np.ndarray
-    amounts: np.ndarray
+    times: np.ndarray
     count: int
 
+    @cached_property
+    def amounts(self) -> np.ndarray:
+        """One use has the amount 1, and very many nearly 3."""
+        return 3 * self.times / (self.times + 2)
+
     def by_text(self, values: np.ndarray) -> np.ndarray:
         bounds = self.rows.searchsorted(np.arange(self.count + 1))
         sums, filled = np.zeros(self.count), np.flatnonzero(np.diff(bounds))
@@ -89,12 +95,11 @@ class Terms:
     size: int
 
     def find(self, texts: pa.Array) -> _Uses:
-        """The slots of each text's terms. One use has the amount 1, and very many nearly 3."""
         rows, hashes = _hashed_terms(texts)
         own = pc.index_in(hashes, pa.array(self.owners)).fill_null(-1).to_numpy()
         shared = len(self.owners) + hashes % (self.size - len(self.owners))
         rows, slots, counts = tally(rows, np.where(own < 0, shared, own), _SLOT_BITS)
-        return _Uses(rows, slots.view(np.int64), 3 * counts / (counts + 2), len(texts))
+        return _Uses(rows, slots.view(np.int64), counts, len(texts))
 
 
 @dataclass(frozen=True, eq=False)
@@ -160,6 +165,16 @@ def _most_telling(sample: DataFrame, rate: float, count: int) -> np.ndarray:
     return np.sort(telling.toArrow()["term"].to_numpy())
 
 
+def _narrowed(values: np.ndarray) -> bytes:
+    """Counts or positions in the narrowest type that holds them, since every step reads them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0))).tobytes()
+
+
+def _widened(blob: pa.BinaryScalar, count: int) -> np.ndarray:
+    data = blob.as_buffer()
+    return np.frombuffer(data, f"u{len(data) // count if count else 1}").astype(np.int64)
+
+
 def _blocks(sample: DataFrame, terms: Terms, size_bytes: int, scratch: Scratch) -> DataFrame:
     """The examples as stored sparse matrices. Their ids alone decide which share a block."""
 
@@ -168,11 +183,11 @@ def _blocks(sample: DataFrame, terms: Terms, size_bytes: int, scratch: Scratch)
         uses = terms.find(examples["text"].combine_chunks())
         arrays = {
             "labels": examples["label"].to_numpy(),
-            "lengths": np.bincount(uses.rows, minlength=uses.count).astype(np.int32),
-            "slots": uses.slots.astype(np.int32),
-            "amounts": uses.amounts.astype(np.float32),
+            "lengths": np.bincount(uses.rows, minlength=uses.count),
+            "slots": uses.slots,
+            "times": uses.times,
         }
-        return pa.table({name: [values.tobytes()] for name, values in arrays.items()})
+        return pa.table({name: [_narrowed(values)] for name, values in arrays.items()})
 
     count = size_bytes // _BLOCK_BYTES + 1
     cores = sample.sparkSession.sparkContext.defaultParallelism
@@ -181,7 +196,7 @@ def _blocks(sample: DataFrame, terms: Terms, size_bytes: int, scratch: Scratch)
         sample.withColumn("block", F.pmod(F.hash("id"), F.lit(count)))
         .repartitionById(tasks, "block")
         .groupBy("block")
-        .applyInArrow(pack, "labels binary, lengths binary, slots binary, amounts binary")
+        .applyInArrow(pack, "labels binary, lengths binary, slots binary, times binary")
     )
     return scratch.keep(blocks).coalesce(tasks)
 
@@ -193,11 +208,11 @@ def _summed(
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for *whole, amounts in (block for batch in batches for block in zip(*batch.columns)):
-            labels, lengths, slots = (np.frombuffer(blob.as_buffer(), np.int32) for blob in whole)
-            rows = np.repeat(np.arange(len(labels)), lengths)
-            amounts = np.frombuffer(amounts.as_buffer(), np.float32).astype(float)
-            measured = measure(_Uses(rows, slots.astype(np.int64), amounts, len(labels)), labels)
+        for labels, lengths, *used in (row for batch in batches for row in zip(*batch.columns)):
+            count = len(labels.as_buffer())
+            rows = np.repeat(np.arange(count), _widened(lengths, count))
+            uses = _Uses(rows, *(_widened(blob, len(rows)) for blob in used), count)
+            measured = measure(uses, _widened(labels, count))
             total += np.rint(measured / _RESOLUTION).astype(np.int64)
         yield pa.record_batch({"total": [total.tobytes()]})
 
