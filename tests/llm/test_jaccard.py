@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import chain
 
 import pytest
 
@@ -84,6 +85,19 @@ def test_an_oversized_region_is_split_again_and_again(spark, monkeypatch, region
     assert any(re.match(r"all/\d/\d", region) for region, _ in regions)
 
 
+def test_families_that_share_their_rarest_words_are_parted_below_the_first_level(spark, regions):
+    # Other texts make the families' words common, so their shared tags put them under one pivot.
+    tags = [f"tag{number}" for number in range(12)]
+    families = [[f"f{family}w{number}" for number in range(72)] for family in range(4)]
+    texts = [tags + words[start : start + 60] for words in families for start in range(12)]
+    texts += [[*chain(*families), f"own{number}"] for number in range(60)]
+    corpus = list(enumerate(map(" ".join, texts)))
+    docs = documents(spark, corpus)
+    result = jaccard_classes(docs, shingle_words=1, threshold=0.9, block_size=24)
+    assert rows(result) == rows(brute_force_classes(corpus, 1, "0.9"))
+    assert len({region for region, _ in regions if re.fullmatch(r"-?\d+/\d+", region)}) > 1
+
+
 def test_the_documents_table(spark, data_dir):
     corpus = rows(read_corpus_table(spark, data_dir, "documents"), "doc_id", "text")
     assert rows(near_duplicate_classes(spark, data_dir)) == brute_force_classes(corpus, 3, "0.9")
