@@ -166,7 +166,9 @@ def drop_near_duplicates(
             .where("NOT stays OR count > 1")
         )
     which = F.struct(id_column(id_col).alias("id"), row_key(id_col, text_col).alias("row"))
-    marked = join_stored(wrap(docs, which=which), surplus, ["which"], "left", spread_by=["which"])
+    # Repeated rows differ only in their place, and a retried task keeps its number.
+    placed = wrap(docs, which=which, task=F.spark_partition_id())
+    marked = join_stored(placed, surplus, ["which"], "left", spread_by=["task"])
     kept = marked.where("stays IS NULL")
     if not surplus.where("stays").isEmpty():
         kept = kept.union(marked.where("stays").dropDuplicates(["which"]))

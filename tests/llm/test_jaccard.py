@@ -6,11 +6,12 @@ from itertools import chain
 
 import pytest
 
-from radiocov.llm import voronoi
+from radiocov.llm import jaccard, voronoi
 from radiocov.llm.frames import with_computed
 from radiocov.llm.jaccard import drop_near_duplicates, jaccard_classes
 from radiocov.llm.queries import near_duplicate_classes
 from radiocov.llm.tables import read_corpus_table
+from radiocov.partitioning import join_hot
 from tests.compare import rows
 from tests.llm.corpus import (
     CLASHING,
@@ -131,5 +132,21 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     assert {row[name] for row in kept for name in CLASHING} == {"mine"}
 
 
+def test_a_row_that_is_repeated_very_often_is_shared_among_tasks(spark, monkeypatch):
+    salts = []
+
+    def shuffled(left, right, on, how="inner", *, spread_by):
+        if on == ["which"]:
+            salts.append(left.where("doc.doc_id IS NULL").select(*spread_by).distinct().count())
+        return join_hot(left, right, on, how, spread_by=spread_by)
+
+    monkeypatch.setattr(jaccard, "join_stored", shuffled)
+    docs = spark.range(900, numPartitions=6).selectExpr(
+        "IF(id = 0, 7L, NULL) AS doc_id", "IF(id = 0, 'alone', 'over and over') AS text"
+    )
+    assert rows(drop_near_duplicates(docs)) == [(None, "over and over"), (7, "alone")]
+    assert salts == [6]
+
+
 def test_an_empty_table(spark):
     assert jaccard_classes(documents(spark, [])).collect() == []
