@@ -5,7 +5,7 @@ together, so a file is never recorded without being sent, or sent twice. Dispatc
 and take turns, which lets several run at once and gives workers a position to follow.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,9 @@ from radiocov.config import BACKUP_ROOT, LOOK_BACK_HOURS, REPAIR_LOOK_BACK_HOURS
 from radiocov.functions.sql import literal, named
 from radiocov.functions.times import hours_between, midnight
 from radiocov.operators import manifest
-from radiocov.operators.ledger import dispatch_records, unseen
+from radiocov.operators.ledger import TASK, dispatch_records, unseen
+from radiocov.operators.retries import Patience, open_tasks
+from radiocov.plans.progress import read_ledger
 from radiocov.sources.dated import Days
 from radiocov.sources.registry import active_sources
 from radiocov.sources.scratch import temporary_scratch
@@ -32,13 +34,27 @@ def dispatch(warehouse: Warehouse, files: DataFrame, as_of: datetime) -> DataFra
 
     Only the ledger's days that the paths name are read, and its buckets spare it a shuffle.
     """
+
+    def unknown(update: Update, found: DataFrame, days: Days) -> DataFrame:
+        return unseen(found, update.read(LEDGER, days))
+
+    return _send(warehouse, files, as_of, unknown)
+
+
+def _send(
+    warehouse: Warehouse,
+    files: DataFrame,
+    as_of: datetime,
+    choose: Callable[[Update, DataFrame, Days], DataFrame],
+) -> DataFrame:
+    """Publish the next work list. ``choose`` gets the distinct files and their ledger days."""
     with temporary_scratch(warehouse.spark) as scratch:
         found, seen = scratch.keep_and_measure(
             manifest.one_per_path(files), days=f"collect_set({LEDGER.day})"
         )
 
         def send(update: Update) -> dict:
-            new = unseen(found, update.read(LEDGER, seen["days"]))
+            new = choose(update, found, seen["days"])
             items = new.select("*", *named(tasksend=literal(as_of)))
             lists = {table: items.where(f"route = '{name}'") for name, table in WORK_LISTS.items()}
             return update.write_all({**lists, LEDGER: dispatch_records(items)})
@@ -92,6 +108,30 @@ def catch_up(
     return sent.select("*", *named(hours_behind=hours_between("filetime", "tasksend")))
 
 
+def resend(
+    warehouse: Warehouse,
+    listing: DataFrame,
+    registry: DataFrame,
+    as_of: datetime,
+    patience: Patience = Patience(),
+    staging_root: str = STAGING_ROOT,
+) -> DataFrame:
+    """Send the last week's stalled tasks again, if their servers still have the files; return them.
+
+    Each gets another ledger row, which starts its next wait. So a rerun, or a run beside this one,
+    sends nothing. Should the first copy land after all, workers still load its reports only once.
+    """
+
+    def stalled(update: Update, found: DataFrame, days: Days) -> DataFrame:
+        due = open_tasks(read_ledger(update, days), as_of, patience).where("verdict = 'due'")
+        return found.join(due, list(TASK), "left_semi")
+
+    listing = manifest.in_date_folders(listing, repair_days(as_of, None))
+    files = manifest.valid_files(listing, active_sources(registry), staging_root)
+    recent = manifest.within_last_hours(files, as_of, REPAIR_LOOK_BACK_HOURS)
+    return _send(warehouse, recent, as_of, stalled)
+
+
 def backfill(
     warehouse: Warehouse,
     listing: DataFrame,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from radiocov.analysis import operations
 from radiocov.config import REPAIR_LOOK_BACK_HOURS
-from radiocov.operators import ledger, manifest
+from radiocov.operators import ledger, manifest, retries
 from radiocov.plans import discovery
 from radiocov.plans.progress import read_ledger, record_events
 from radiocov.queries.workspace import AS_OF, days_between, new_warehouse, warehouse_with_ledger
@@ -101,6 +101,21 @@ def ledger_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ledger(warehouse)
 
 
+def stalled_tasks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The tasks that neither ledger nor workers show as ended, and when to send each again."""
+    stages = ledger.latest_stages(read_table(spark, data_dir, "task_events"))
+    current = ledger.apply_stages(read_table(spark, data_dir, "filelist"), stages)
+    return retries.open_tasks(current, as_of)
+
+
+def resend_stalled_files(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Log the workers' reports, send the last week's stalled files again, and return them."""
+    warehouse = warehouse_with_ledger(spark, data_dir)
+    record_events(warehouse, read_table(spark, data_dir, "task_events"))
+    sent = discovery.resend(warehouse, *_listing_and_registry(spark, data_dir), as_of)
+    return sent.select(*_WORK_ITEM, "source_path")
+
+
 def ledger_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per server and day, how many files finished and how long they waited and ran."""
     return operations.ledger_latency(read_table(spark, data_dir, "filelist"))

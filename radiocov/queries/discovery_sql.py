@@ -29,6 +29,16 @@ SELECT nid, filename, filetime, tasksend,
        status
 FROM filelist AS f"""
 
+STALLED_TASKS = f"""
+WITH tasks AS (
+    SELECT filename, nid, count(DISTINCT tasksend)::INT AS sends,
+           greatest(max(tasksend), max(taskbegin)) AS last_activity
+    FROM ({LEDGER_PROGRESS}) GROUP BY ALL HAVING max(taskend) IS NULL)
+SELECT *, last_activity + to_hours([2, 4, 8, 16][least(sends, 4)]) AS due_at,
+       if(due_at > TIMESTAMP '2024-02-03 01:20:00', 'waiting', if(sends < 4, 'due', 'given_up'))
+           AS verdict
+FROM tasks"""
+
 LEDGER_LATENCY = """
 WITH days AS (
     SELECT nid, filetime::DATE AS file_day, count(*) AS dispatches,

@@ -15,6 +15,7 @@ from radiocov.queries import (
     csv_exchange,
     csv_exchange_sql,
     discovery,
+    discovery_sql,
     ingestion,
     maps_sql,
     parsing,
@@ -106,6 +107,18 @@ def test_ledger_record(spark, data_dir):
     assert_same_rows(discovery.ledger_record(spark, data_dir), before + added)
 
 
+def test_resend_stalled_files(spark, data_dir):
+    tasks = database(data_dir).sql(discovery_sql.STALLED_TASKS).fetchall()
+    due = {task[:2] for task in tasks if task[-1] == "due"}
+    expected = [
+        file
+        for file in brute_force.valid_files(data_dir)
+        if file[:2] in due and timedelta(0) <= NOW - file[2] < timedelta(days=7)
+    ]
+    assert expected
+    assert_same_rows(discovery.resend_stalled_files(spark, data_dir), expected)
+
+
 def test_unpacking(spark, data_dir, documents):
     def digest(document):
         return document.name, len(document.content), hashlib.sha256(document.content).hexdigest()

@@ -9,6 +9,7 @@ import pytest
 
 from radiocov import catalog
 from radiocov.operators.ledger import unseen
+from radiocov.operators.retries import Patience, open_tasks
 from radiocov.plans import discovery, ingest
 from radiocov.plans.compaction import compact
 from radiocov.plans.ingest import Ingestion
@@ -55,6 +56,10 @@ class Site:
         inputs = self.warehouse, listing(*files), registry(), as_of
         return discovery.discover(*inputs, staging_root=self.stage).count()
 
+    def resend(self, *files: tuple, hours_later: int) -> int:
+        inputs = self.warehouse, listing(*files), registry(), NOW + timedelta(hours=hours_later)
+        return discovery.resend(*inputs, staging_root=self.stage).count()
+
     def land(self, *files: tuple) -> None:
         for server, folder, name in files:
             path = Path(self.stage, re.search(r"\d{8}", folder)[0], server, name)
@@ -213,3 +218,40 @@ def test_ingestions_may_overlap_but_never_load_a_document_twice(warehouse, meanw
     with pytest.raises(RuntimeError, match="same documents"):
         ingestion.load(third)
     assert rows(warehouse.read(catalog.SERVING_COUNTERS), "enbid") == [(1,), (2,), (3,)]
+
+
+def test_waits_double_with_each_sending_until_a_task_is_given_up(spark):
+    def row(name: str, *hours_ago: int | None) -> tuple:
+        return 1, name, START, *(ago and NOW - timedelta(hours=ago) for ago in hours_ago)
+
+    sendings = {"fresh": [1], "just due": [2], "repeated": [3, 3], "twice": [9, 3]}
+    sendings["lost"] = [30, 20, 9]
+    ledger = [row(name, ago) for name, times in sendings.items() for ago in times]
+    ledger += [row("running", 9, 1), row("ended", 9), row("ended", 8, None, 7)]
+    tasks = open_tasks(frame("filelist", ledger), NOW, Patience(hours=2, max_sends=3))
+    assert rows(tasks, "filename", "sends", "verdict") == [
+        ("fresh", 1, "waiting"),
+        ("just due", 1, "due"),
+        ("lost", 3, "given_up"),
+        ("repeated", 1, "due"),
+        ("running", 1, "waiting"),
+        ("twice", 2, "waiting"),
+    ]
+    assert open_tasks(frame("filelist", []), NOW).isEmpty()
+
+
+def test_a_lost_transfer_is_sent_again_once_and_loaded_once(site, meanwhile):
+    worker = Worker(_ingestion(site.warehouse))
+    copied, lost, removed, unsent = (_single_at("20240203000000", n) for n in (1, 2, 3, 4))
+    site.dispatch(copied, lost, removed)
+    site.land(copied)
+    assert worker.work(site.stage) == Turn(1, 2)
+
+    sent = []
+    meanwhile(lambda: sent.append(site.resend(copied, lost, unsent, hours_later=2)))
+    sent.append(site.resend(copied, lost, unsent, hours_later=2))
+    assert sent == [1, 0]
+
+    site.land(lost)
+    assert (worker.work(site.stage), site.loaded()) == (Turn(1, 1), [1, 2])
+    assert rows(read_ledger(site.warehouse), "count(*)", "count(taskend)") == [(4, 3)]
