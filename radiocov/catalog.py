@@ -137,6 +137,8 @@ CLOSED_HOURS = Table(
     "hour_start",
 )
 LATE_COUNTERS = Table("late_counters", schemas.INPUT_LAYOUTS["cmpcounter"])
+REVISED_HOURS = Table("revised_hours", {**CLOSED_HOURS.layout, "late_rows": "bigint"}, "hour_start")
+REVISED_DAYS = Table("revised_days", SUMMED_DAYS.layout, "summed_day")
 
 TABLES = {
     table.name: table
@@ -168,6 +170,8 @@ TABLES = {
         LIVE_TASKS,
         CLOSED_HOURS,
         LATE_COUNTERS,
+        REVISED_HOURS,
+        REVISED_DAYS,
     )
 }
 

@@ -14,6 +14,7 @@ from radiocov.operators.manifest import days_of_last_hours, select_sources
 from radiocov.plans import compaction, csv_exchange, discovery, progress, reporting, rollups
 from radiocov.plans.ingest import Ingestion
 from radiocov.plans.recovery import recover
+from radiocov.plans.revisions import revise_hours
 from radiocov.plans.workers import SHARES, Turn, Worker, hourly_cycle
 from radiocov.schemas import CSV_LAYOUTS
 from radiocov.session import build_session
@@ -167,6 +168,14 @@ class Jobs:
         choice = self.options.days, self.options.sources, self.options.staging_root
         print(f"dispatched {discovery.catch_up(*inputs, *choice).count()} files")
 
+    @_job("warehouse", *_FILES, "registry", "as-of", "staging-root")
+    def resend(self) -> None:
+        """Send the last week's stalled files again, after waits that double each time."""
+        listing = self.listing(self.options.files, discovery.repair_days(self.as_of, None))
+        inputs = self.warehouse, listing, self.registry(), self.as_of
+        sent = discovery.resend(*inputs, staging_root=self.options.staging_root)
+        print(f"sent {sent.count()} files again")
+
     @_job("warehouse", *_FILES, "managers", "days", "as-of", "backup-root", "staging-root")
     def backfill(self) -> None:
         """Put the backed-up files of some managers and days on the bundle work list."""
@@ -232,6 +241,11 @@ class Jobs:
         counters = tables.stream_table(self.spark, self.options.inbox, "cmpcounter")
         self.keep_running(close_hours(counters, self.warehouse))
 
+    @_job("warehouse", "days")
+    def revise_hours(self) -> None:
+        """Add the new late counters of some days, by default of all, to their closed hours."""
+        print("revised days:", *revise_hours(self.warehouse, self.options.days))
+
     @_job("warehouse", *_TABLES, "days", "as-of", "replace", "corrected")
     def daily_reports(self) -> None:
         """Publish the four report tables for some days, by default yesterday."""

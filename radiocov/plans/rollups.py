@@ -5,18 +5,17 @@ notes which of the counters' folders each day was summed from. That is how it fi
 have since got late rows or been replaced, without reading any.
 """
 
-import hashlib
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from radiocov import catalog
-from radiocov.functions.sql import literal
 from radiocov.operators import rollups
 from radiocov.plans.reporting import as_date
+from radiocov.plans.upkeep import changes
 from radiocov.sources.dated import Table
-from radiocov.sources.warehouse import Update, Warehouse
+from radiocov.sources.warehouse import Warehouse
 
 _PERIOD_TABLES = (catalog.OPERATOR_COUNTERS, catalog.NEIGHBOUR_OPERATOR_COUNTERS)
 
@@ -26,13 +25,6 @@ def _dates_in_months_of(days: Iterable[date | str]) -> set[str]:
     return {f"{month}-{day:02}" for month in months for day in range(1, 32)}
 
 
-def _sources(update: Update, day: str) -> str:
-    """A digest of the folders that a day's counters consist of."""
-    folders = (folder for table in _PERIOD_TABLES for folder in update.folders(table, [day]))
-    names = " ".join(folder.removeprefix(update.root) for folder in folders)
-    return hashlib.sha256(names.encode()).hexdigest()
-
-
 def build_rollups(warehouse: Warehouse, days: Iterable[date | str] | None = None) -> list[str]:
     """Bring the months of some days, by default all, up to date; return the days summed anew.
 
@@ -42,21 +34,16 @@ def build_rollups(warehouse: Warehouse, days: Iterable[date | str] | None = None
     """
     dates = None if days is None else _dates_in_months_of(days)
     with warehouse.update() as update:
-        noted = update.read(catalog.SUMMED_DAYS, dates).selectExpr("string(summed_day)", "sources")
-        noted = dict(noted.collect())
-        known = {day for table in _PERIOD_TABLES for day in update.days(table, dates)}
-        sources = {day: _sources(update, day) for day in (known | noted.keys()) - {"undated"}}
-        changed = sorted(day for day in sources if sources[day] != noted.get(day))
+        changed, summed_before, notes = changes(update, _PERIOD_TABLES, catalog.SUMMED_DAYS, dates)
         if not changed:
             return []
 
         counters, neighbours = (update.read(table, changed) for table in _PERIOD_TABLES)
-        notes = ", ".join(f"({literal(day)}, {literal(sources[day])})" for day in changed)
         daily = update.write_all(
             {
                 catalog.DAILY_SUMS: rollups.daily_operator_sums(counters),
                 catalog.DAILY_NEIGHBOURS: rollups.neighbour_rollup(neighbours, "day"),
-                catalog.SUMMED_DAYS: update.spark.sql(f"VALUES {notes} AS t(summed_day, sources)"),
+                catalog.SUMMED_DAYS: notes,
             },
             replacing=changed,
         )
@@ -64,7 +51,7 @@ def build_rollups(warehouse: Warehouse, days: Iterable[date | str] | None = None
         update.write(catalog.TOP_NEIGHBOURS, ranked, replacing=changed)
 
         months = {f"{day[:7]}-01" for day in changed}
-        revised = _dates_in_months_of(noted.keys() & changed)
+        revised = _dates_in_months_of(summed_before)
 
         def parts(daily_table: Table, monthly_table: Table) -> DataFrame:
             other_days = update.read(daily_table, revised.difference(changed))

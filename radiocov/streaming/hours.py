@@ -23,25 +23,26 @@ from radiocov.streaming.sinks import Baton, checkpoint_of, each_batch_once
 _STREAM = "hour_close"
 # The look-back counts from the start of an hour, and a watermark from its end.
 _DELAY = f"{LOOK_BACK_HOURS - 1} HOURS"
-_CELL_HOUR = ("hour_start", "eci")
-_AMOUNTS = {
+CELL_HOUR = ("hour_start", "eci")
+AMOUNTS = {
     "counter_rows": "1L",
     "samples": "coalesce(rsrp_count_cmcc, 0)",
     "weak_samples": "coalesce(rsrp_weak_cmcc, 0)",
 }
 
 
-def _amounts(counters: DataFrame, sign: int = 1) -> DataFrame:
-    signed = {name: f"{sign} * {amount}" for name, amount in _AMOUNTS.items()}
+def hourly_amounts(counters: DataFrame, sign: int = 1) -> DataFrame:
+    """What each counter row adds to its cell and hour."""
+    signed = {name: f"{sign} * {amount}" for name, amount in AMOUNTS.items()}
     return counters.select(*named(hour_start=hour_start("starttime"), eci="eci", **signed))
 
 
 def _without_late_rows(closing: DataFrame, late: DataFrame) -> DataFrame:
     """Spark lets rows into a window during the very batch that evicts it, when they are late."""
-    both = closing.select(*_CELL_HOUR, *_AMOUNTS, F.lit(True).alias("is_closing")).union(
-        _amounts(late, sign=-1).selectExpr("*", "false")
+    both = closing.select(*CELL_HOUR, *AMOUNTS, F.lit(True).alias("is_closing")).union(
+        hourly_amounts(late, sign=-1).selectExpr("*", "false")
     )
-    totals = both.groupBy(*_CELL_HOUR).agg(*sums(_AMOUNTS), *named(is_closing="any(is_closing)"))
+    totals = both.groupBy(*CELL_HOUR).agg(*sums(AMOUNTS), *named(is_closing="any(is_closing)"))
     return totals.where("is_closing AND counter_rows > 0")
 
 
@@ -56,8 +57,8 @@ def close_hours(counters: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     evicted = (
         timed.withWatermark("event_time", _DELAY)
         .groupBy(F.window("event_time", "1 hour"), "eci")
-        .agg(*named(**{name: f"sum({amount})" for name, amount in _AMOUNTS.items()}))
-        .select(*named(hour_start=as_wall_clock("window.start")), "eci", *_AMOUNTS)
+        .agg(*named(**{name: f"sum({amount})" for name, amount in AMOUNTS.items()}))
+        .select(*named(hour_start=as_wall_clock("window.start")), "eci", *AMOUNTS)
     )
     first_open_hour = Baton(warehouse, _STREAM, first=str(EPOCH))
 
@@ -88,7 +89,7 @@ def open_hours(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.load(checkpoint.path, format="statestore").selectExpr(
         f"{as_wall_clock('key.window.start')} AS hour_start",
         "key.eci",
-        f"inline(array(CAST(value AS struct<{ddl(typed('bigint', _AMOUNTS))}>)))",
+        f"inline(array(CAST(value AS struct<{ddl(typed('bigint', AMOUNTS))}>)))",
     )
 
 
@@ -99,7 +100,7 @@ def hourly_coverage(warehouse: Warehouse, days: Days | None = None) -> DataFrame
     parts = (
         live.selectExpr("*", "'open' AS kind")
         .union(warehouse.read(CLOSED_HOURS, days).selectExpr("*", "'closed'"))
-        .union(_amounts(warehouse.read(LATE_COUNTERS, days)).selectExpr("*", "'late'"))
+        .union(hourly_amounts(warehouse.read(LATE_COUNTERS, days)).selectExpr("*", "'late'"))
     )
 
     def total(amount: str, *kinds: str) -> str:
@@ -108,7 +109,7 @@ def hourly_coverage(warehouse: Warehouse, days: Days | None = None) -> DataFrame
         return f"coalesce({', '.join(firsts)}, 0)"
 
     in_time = {name: total(name, "closed", "open") for name in ("samples", "weak_samples")}
-    return parts.groupBy(*_CELL_HOUR).agg(
+    return parts.groupBy(*CELL_HOUR).agg(
         *named(
             closed="any(kind != 'open')",
             **in_time,
