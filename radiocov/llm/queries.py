@@ -74,7 +74,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``. Those of the patterns are also counted."""
+    """Every document's secrets as ``kind:start:end``. Those of the patterns are also counted.
+
+    A pattern's span is its whole match, so that of an assignment starts at the keyword.
+    """
 
     def listed(secrets: str) -> str:
         return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
@@ -83,7 +86,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         f"n_{kind}": f"bigint(size(filter(secrets, s -> s.kind = '{kind}')))" for kind in PATTERNS
     }
     plain = listed("filter(secrets, s -> s.kind != 'literal')")
-    return scan_secrets(_documents(spark, data_dir)).select(
+    return scan_secrets(_documents(spark, data_dir), whole_matches=True).select(
         "doc_id", *named(**counts, base_sha256=f"sha2({plain}, 256)", spans=listed("secrets"))
     )
 

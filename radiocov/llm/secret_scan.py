@@ -220,23 +220,26 @@ def _assigned_secrets(text: str, min_score: float) -> Iterator[Secret]:
                     yield Secret("literal", *value.span, name, round(score, 3))
 
 
-def find_secrets(text: str, min_score: float = 0.5) -> list[Secret]:
+def find_secrets(text: str, min_score: float = 0.5, whole_matches: bool = False) -> list[Secret]:
     """One text's secrets by start, then in the order of ``PATTERNS``, then the literals."""
     has_syntax = "=" in text or ":" in text or "</" in text
-    found = [
-        Secret(kind, *match.span(group))
+    matches = [
+        (kind, match.span(), match.span(group))
         for kind, (pattern, group, least) in PATTERNS.items()
         if has_syntax or kind != "assign"
         for match in pattern.finditer(text)
         if len(match[group]) >= least
     ]
+    found = [Secret(kind, *(whole if whole_matches else value)) for kind, whole, value in matches]
     if has_syntax:
-        known = {(secret.start, secret.end) for secret in found}
+        known = {value for *_, value in matches}
         found += (s for s in _assigned_secrets(text, min_score) if (s.start, s.end) not in known)
     return sorted(found, key=lambda secret: secret.start)
 
 
-def scan_secrets(docs: DataFrame, *, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, *, min_score: float = 0.5, whole_matches: bool = False, text_col: str = "text"
+) -> DataFrame:
     """Add ``secrets``, the spans of credentials in each whole text, without a shuffle.
 
     Spans count code points from 0 and exclude their end. Those of different kinds may overlap. A
@@ -244,10 +247,12 @@ def scan_secrets(docs: DataFrame, *, min_score: float = 0.5, text_col: str = "te
     same span. The score is the sensitivity of the name. For weak names such as ``key``, and for
     values under eight characters, it is multiplied by the plausibility of the value. Null and empty
     texts have no secrets. Every row stays, repeated ones too. An empty table gives no rows.
+
+    An ``assign`` span is the value alone. With ``whole_matches`` it starts at the keyword instead.
     """
 
     def scan(texts: pa.Array) -> list:
-        return [[find_secrets(text or "", min_score) for text in texts.to_pylist()]]
+        return [[find_secrets(text or "", min_score, whole_matches) for text in texts.to_pylist()]]
 
     return with_computed(docs, scan, _SECRETS, F.make_valid_utf8(string_column(text_col)))
 

@@ -2,6 +2,7 @@
 
 import re
 import time
+from hashlib import sha256
 
 import pytest
 
@@ -97,12 +98,29 @@ def test_the_documents_table(spark, data_dir):
     assert len(result) == len(texts) and any(row.spans for row in result)
     for row in result:
         for kind, pattern, least in kinds:
-            spans = [match.span(1) for match in re.finditer(pattern, texts[row.doc_id])]
-            expected = [f"{kind}:{start}:{end}" for start, end in spans if end - start >= least]
+            matches = re.finditer(pattern, texts[row.doc_id])
+            expected = [f"{kind}:{m.start()}:{m.end()}" for m in matches if len(m[1]) >= least]
             assert [span for span in row.spans.split(",") if span.startswith(kind)] == expected
             assert row[f"n_{kind}"] == len(expected)
 
 
+def test_the_listed_spans_and_their_digest_cover_whole_matches(spark, tmp_path):
+    cases = [
+        ('😀 "API_Key" : "madeupvalue"', (1, 0, 0), "assign:3:26", ""),
+        (f"secret={'ab12' * 8}", (1, 0, 1), "assign:0:39,hex:7:39", ""),
+        ("my_token: AKIAMADEUP000000", (1, 1, 0), "assign:3:26,access:10:26", ""),
+        ("token=madeupvalue\npwd='Made#Up42'", (1, 0, 0), "assign:0:17", ",literal:23:32"),
+        ("token=shorter", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    docs = documents(spark, enumerate(text for text, *_ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(map(tuple, secret_spans(spark, str(tmp_path)).collect())) == [
+        (doc_id, *counts, sha256(base.encode()).hexdigest(), base + added)
+        for doc_id, (_, counts, base, added) in enumerate(cases)
+    ]
+
+
 def test_overlapping_secrets_are_masked_once(spark):
     docs = documents(spark, [(1, f"é token={'ab12' * 8}, x = 'Made#Up42'; pwd = x")])
     assert redact_secrets(docs).first().text == "é token=<secret>, x = '<secret>'; pwd = x"
