@@ -11,6 +11,7 @@ from radiocov.llm.arrays import (
     as_blobs,
     as_lists,
     as_structs,
+    bounds_of,
     from_blobs,
     ranges,
     rows_of,
@@ -26,7 +27,7 @@ from radiocov.llm.passage_matching import (
 
 SPAN = "start: int, stop: int"
 REGIONS = f"""tokens binary, places binary, open array<struct<{SPAN}>>,
-              marks array<struct<mark: bigint, fewest: bigint>>"""
+              marks array<struct<mark: bigint, fewest: bigint, is_asked: boolean>>"""
 PROBES = f"open array<struct<{SPAN}>>, probes array<struct<mark: bigint, {SPAN}>>"
 
 
@@ -46,12 +47,19 @@ def _spans(flags: np.ndarray, rows: np.ndarray, places: np.ndarray, count: int)
 
 
 def find_regions(
-    search: PassageSearch, shingles: np.ndarray, bounds: np.ndarray, windows: pa.ListArray
+    search: PassageSearch,
+    shingles: np.ndarray,
+    bounds: np.ndarray,
+    windows: pa.ListArray,
+    cuts: list[list[tuple]],
 ) -> tuple:
     """Each text's ``open`` passages with their words, and the ``marks`` that it offers to others.
 
     Marks are the distinct shingles of the passages that may be open or be a source. Signatures that
     only two windows have were searched in full at once, so such a passage must have another.
+
+    A passage that the first ``cuts`` remove wholly is settled, though it may still be a source.
+    Only the marks of open passages are asked for.
     """
     word_bounds = bounds + (search.shingle_words - 1) * np.arange(len(bounds))
     size, count = word_bounds[-1], len(windows)
@@ -64,6 +72,13 @@ def find_regions(
     is_shared &= depths(start, stop, size) >= search.votes
     is_open = is_shared & (depths(start[is_later], stop[is_later], size) >= search.votes)
 
+    spans = [(at + cut[0], at + cut[1]) for at, own in zip(word_bounds, cuts) for cut in own]
+    uncut = bounds_of(depths(*np.array(spans, np.int64).reshape(-1, 2).T, size) == 0)
+    starts = np.flatnonzero(is_open)
+    is_open[starts] = uncut[starts + search.min_words] > uncut[starts]
+    starts = np.flatnonzero(is_open)
+    is_asked = depths(starts, starts + search.width, size) > 0
+
     def words_of(is_passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         low, high = runs_of(is_passage).T
         words = np.flatnonzero(depths(low, high + search.min_words - 1, size))
@@ -71,12 +86,15 @@ def find_regions(
 
     words, rows = words_of(is_shared)
     fewest = fewest_around(search, tokens[words], is_shared[words]) if len(words) else words
-    mark, rows, fewest = (values[fewest > 0] for values in (tokens[words], rows, fewest))
+    words, rows, fewest = (values[fewest > 0] for values in (words, rows, fewest))
+    mark, is_asked = tokens[words], is_asked[words]
     order = (mark + rows).argsort()
     firsts = run_bounds((mark + rows)[order])[:-1]
     fewest[order[firsts]] = np.minimum.reduceat(fewest[order], firsts)
+    is_asked[order[firsts]] = np.logical_or.reduceat(is_asked[order], firsts)
     distinct = np.sort(order[firsts])
-    marks = _by_row(rows[distinct], count, mark=mark[distinct], fewest=fewest[distinct])
+    rows, mark, fewest, is_asked = (values[distinct] for values in (rows, mark, fewest, is_asked))
+    marks = _by_row(rows, count, mark=mark, fewest=fewest, is_asked=is_asked)
 
     words, rows = words_of(is_open)
     places, bounds = (words - word_bounds[rows]).astype(np.int32), words.searchsorted(word_bounds)

@@ -13,7 +13,7 @@ still open, with more and more of the documents that could be their source, unti
 tried. Which documents could is told exactly by the counts of the shingles in shared regions.
 """
 
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -38,7 +38,7 @@ from radiocov.llm.open_passages import PROBES, REGIONS, SPAN, find_probes, find_
 from radiocov.llm.passage_matching import PassageSearch, repeated_words, runs_of
 from radiocov.llm.repeated_windows import packed_windows, repeated_windows
 from radiocov.partitioning import join_hot, shuffle_partitions
-from radiocov.sources.scratch import Scratch, materialize, temporary_scratch
+from radiocov.sources.scratch import Scratch, freeing_shuffles, materialize, temporary_scratch
 
 _UNNAMED = 1 << 62
 _WHOLE_TEXT = (1 << 31) - 1
@@ -46,6 +46,9 @@ _TOKEN_BYTES = 4
 # How many holders of a shingle the first further search tries, and how fast that number grows.
 _FIRST_REACH, _REACH_GROWTH = 8, 24
 _SOURCES_AT_ONCE = 256
+# The steps store texts, which the default codec hardly shrinks.
+_CODEC = "zstd"
+_EXAMINED_PARTS = 2
 
 _CUTS = f"cuts array<struct<{SPAN}, source: bigint>>"
 _REST = "rest string, removed_words bigint, repeats array<struct<start: bigint, end: bigint>>"
@@ -65,7 +68,7 @@ def _shared_windows(
     A window knows the ``count`` of its signature, and the earliest window with it, its ``origin``.
     """
     identity = named(content="unhex(sha2(text, 256))", serial="monotonically_increasing_id()")
-    with temporary_scratch(texts.sparkSession) as passing:
+    with temporary_scratch(texts.sparkSession, _CODEC) as passing:
         described = passing.keep(
             with_computed(texts, partial(packed_windows, search), "windows binary", "text")
             .where("length(windows) > 0")
@@ -185,27 +188,39 @@ def _candidates(
 
 def _first_search(
     texts: DataFrame, shared: DataFrame, search: PassageSearch, scratch: Scratch
-) -> DataFrame:
-    """The texts in which enough shared ``windows`` overlap, with first ``cuts`` and regions."""
+) -> tuple[DataFrame, DataFrame]:
+    """The texts in which enough shared ``windows`` overlap, and their first ``cuts`` and regions.
+
+    The texts meet their candidates part by part, so that only one part's shuffle takes up disk.
+    """
 
     def examine(texts: pa.Array, candidates: pa.ListArray, windows: pa.ListArray) -> tuple:
         tokens = search.tokens(texts)
-        return _verify(search, *tokens, candidates), *find_regions(search, *tokens, windows)
+        cuts = _verify(search, *tokens, candidates)
+        return cuts, *find_regions(search, *tokens, windows, cuts)
 
     overlap = f"transform(windows, (w, i) -> get(windows, i + {search.votes - 1}).start < w.stop)"
     window = "struct(start, stop, signature, origin.doc < doc AS is_later, count > 2 AS is_crowded)"
-    with temporary_scratch(texts.sparkSession) as passing:
+    with temporary_scratch(texts.sparkSession, _CODEC) as passing:
         lists = shared.groupBy("row").agg(*named(windows=f"sort_array(collect_list({window}))"))
         lists = passing.keep(lists.where(f"array_contains({overlap}, true)"))
         overlaps = passing.keep(_overlaps(shared.where("origin.doc < doc"), search))
-        involved = (
-            _having(texts, lists.select("row"), passing)
-            .join(lists, "row")
-            .join(_candidates(overlaps, texts, search, 1, passing), "row", "left")
-        )
-        inputs = "text", "candidates", "windows"
-        examined = with_computed(involved, examine, f"{_CUTS}, {REGIONS}", *inputs)
-        return scratch.keep(examined.drop("candidates"))
+        wanted = lists.select("row").union(overlaps.select("source_row"))
+        involved = scratch.keep(_having(texts, wanted, passing))
+        candidates = passing.keep(_candidates(overlaps, involved, search, 1, passing))
+
+        inputs, regions = ("text", "candidates", "windows"), []
+        for part in range(_EXAMINED_PARTS):
+            in_part = f"pmod(row, {_EXAMINED_PARTS}) = {part}"
+            asked = (
+                involved.where(in_part)
+                .join(lists.where(in_part), "row")
+                .join(candidates.where(in_part), "row", "left")
+            )
+            examined = with_computed(asked, examine, f"{_CUTS}, {REGIONS}", *inputs)
+            examined = examined.withColumn("windows", F.expr("IF(size(open) > 0, windows, NULL)"))
+            regions.append(scratch.keep(examined.drop("text", "candidates")))
+    return involved, reduce(lambda some, more: some.union(more), regions)
 
 
 def _earliest_holders(marks: DataFrame, count: int) -> DataFrame:
@@ -253,20 +268,20 @@ def _further_cuts(
 
 
 def _all_cuts(
-    regions: DataFrame, shared: DataFrame, search: PassageSearch, scratch: Scratch
+    texts: DataFrame, regions: DataFrame, shared: DataFrame, search: PassageSearch, scratch: Scratch
 ) -> DataFrame:
     """Search on until every passage is cut, or has met all the documents that could cut it."""
     cuts = regions.selectExpr("row", "inline(cuts)")
     marks = regions.selectExpr("doc", "row", "inline(marks)")
     totals = {"holders": "count(*)", "earliest": "min(doc)", "least": "min(fewest)"}
-    known = (
+    known = scratch.keep(
         with_key_totals(marks, "mark", scratch, sample_by="row", **totals)
-        .where("earliest < doc")
+        .where("is_asked AND earliest < doc")
         .groupBy("row")
         .agg(*named(known="collect_list(struct(mark, holders, least))"))
     )
     askers, reach = regions.where("size(open) > 0").join(known, "row"), _FIRST_REACH
-    askers = askers.drop("text", "cuts", "marks")
+    askers = askers.drop("cuts", "marks")
     while True:
         done = cuts.groupBy("row").agg(*named(done="collect_set(struct(start, stop))"))
         inputs = "tokens", "places", "open", "known", "done"
@@ -279,9 +294,9 @@ def _all_cuts(
             remaining="count_if(size(open) > 0)",
         )
         if seen["probing"]:
-            with temporary_scratch(shared.sparkSession) as passing:
+            with temporary_scratch(shared.sparkSession, _CODEC) as passing:
                 matches = _further_matches(askers, marks, shared, reach, passing)
-                found = _further_cuts(matches, regions, search, reach, passing)
+                found = _further_cuts(matches, texts, search, reach, passing)
                 cuts = cuts.union(scratch.keep(found))
         if not seen["remaining"]:
             return cuts
@@ -291,10 +306,11 @@ def _all_cuts(
 def _repeated_passages(texts: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
     """For each ``row`` with repeats, the ``runs`` of words that go, and their ``sources``."""
     shared, copies = _shared_windows(texts, search, scratch)
-    regions = _first_search(_without_repeated_rows(texts, copies, scratch), shared, search, scratch)
+    distinct = _without_repeated_rows(texts, copies, scratch)
+    involved, regions = _first_search(distinct, shared, search, scratch)
     whole = copies.where("source < doc").selectExpr("row", "0", str(_WHOLE_TEXT), "source")
     return (
-        _all_cuts(regions, shared, search, scratch)
+        _all_cuts(involved, regions, shared, search, scratch)
         .union(whole)
         .groupBy("row")
         .agg(
@@ -349,7 +365,8 @@ def drop_repeated_passages(
     order = F.coalesce(id_column(id_col), F.shiftrightunsigned(row, 2) + _UNNAMED)
     text = F.make_valid_utf8(string_column(text_col))
     texts = docs.select(order.alias("doc"), row.alias("row"), text.alias("text"))
-    with temporary_scratch(docs.sparkSession) as scratch:
+    spark = docs.sparkSession
+    with freeing_shuffles(spark), temporary_scratch(spark, _CODEC) as scratch:
         found = materialize(_repeated_passages(texts, search, scratch))
 
     marked = join_stored(wrap(docs, row=row, text=text), found, ["row"], "left", spread_by=["row"])

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from radiocov.functions.sql import named
 from radiocov.sources.filesystem import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _of_job: ContextVar["Scratch | None"] = ContextVar("job_scratch", default=None)
 
 
@@ -40,14 +42,16 @@ class Scratch:
 
     Compared with ``checkpoint()``, readers of a table load only the columns they need, and the
     optimizer sees its true size instead of an estimate that compounds with every iteration.
+    Without a ``compression``, the tables get the session's Parquet codec.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, compression: str | None = None):
         self._path = path
+        self._compression = compression
 
     def keep(self, rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         path = f"{self._path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=partition_by)
+        rows.write.parquet(path, partitionBy=partition_by, compression=self._compression)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def keep_and_measure(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
@@ -58,10 +62,28 @@ class Scratch:
 
 
 @contextmanager
-def temporary_scratch(spark: SparkSession) -> Iterator[Scratch]:
+def temporary_scratch(spark: SparkSession, compression: str | None = None) -> Iterator[Scratch]:
     """Scratch space that is freed when the block ends."""
     with Folder(spark, scratch_root(spark)).temporary() as path:
-        yield Scratch(path)
+        yield Scratch(path, compression)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, the session frees each query's shuffle files as soon as that query ends.
+
+    Otherwise they stay until a garbage collection happens to notice them, so that the shuffles of
+    a chain of kept steps pile up, although none of them is read again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager

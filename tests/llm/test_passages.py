@@ -1,7 +1,9 @@
 """Repeated passages, against a dictionary of all passages."""
 
 import random
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from radiocov.llm.passage_matching import PassageSearch
 from radiocov.llm.passages import drop_repeated_passages
 from radiocov.llm.queries import repeated_passages
 from radiocov.llm.tables import read_corpus_table
+from radiocov.sources.scratch import Scratch
 from tests.compare import rows
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -195,6 +198,47 @@ def test_repeated_rows_are_cut_alike_and_do_not_cut_each_other(spark):
     assert rows(result, "doc_id", "text") == [(1, passage)] * 2 + [(2, "So ")] * 2
 
 
+def _quoting_corpus() -> list[tuple]:
+    passage = " ".join(prose(random.Random(9), 200))
+    return [(number, f"before{number} {passage}") for number in range(6)]
+
+
+def test_passages_that_are_cut_at_once_are_not_stored_for_further_searches(spark, monkeypatch):
+    all_cuts, stored_bytes = passages._all_cuts, []
+
+    def measuring(*arguments):
+        stored_bytes.extend(len(row.tokens) for row in arguments[-4].select("tokens").collect())
+        return all_cuts(*arguments)
+
+    monkeypatch.setattr(passages, "_all_cuts", measuring)
+    result = drop_repeated_passages(documents(spark, _quoting_corpus()))
+    assert sorted(row.removed_words for row in result.collect()) == [0] + [200] * 5
+    # Only the passage that starts at a text's own first word can still be open.
+    assert len(stored_bytes) == 6 and max(stored_bytes) <= 8 * 50
+
+
+def test_the_shuffle_files_of_finished_steps_do_not_pile_up(spark, monkeypatch):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in blocks.localDirs()]
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    keep, settings = Scratch.keep, spark.conf.getAll
+
+    def keep_and_check(scratch, table):
+        before = shuffle_files()
+        kept, deadline = keep(scratch, table), time.monotonic() + 10
+        while shuffle_files() - before:
+            assert time.monotonic() < deadline
+            time.sleep(0.02)
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", keep_and_check)
+    drop_repeated_passages(documents(spark, _quoting_corpus()))
+    assert spark.conf.getAll == settings
+
+
 def test_an_empty_table(spark):
     assert drop_repeated_passages(documents(spark, [])).collect() == []
 
