@@ -16,7 +16,7 @@ from radiocov.partitioning import by_folder
 from radiocov.plans.ingest import COUNTER_TABLES
 from radiocov.plans.records import PATH_RANGE, read_chosen, supersede
 from radiocov.schemas import CSV_LAYOUTS, NEIGHBOUR_DETAIL_COLUMNS, NEIGHBOUR_FIELDS
-from radiocov.session import concurrently
+from radiocov.session import concurrently, with_settings
 from radiocov.sources.counter_csv import fits_layout, parse_lines, read_lines, write_csv
 from radiocov.sources.dated import Table
 from radiocov.sources.filesystem import new_folder
@@ -28,6 +28,9 @@ from radiocov.sources.xml_reports import apply_retention, parse_reports, spread
 _DETAIL_FIELDS = [name for name in NEIGHBOUR_FIELDS if name.lower() in NEIGHBOUR_DETAIL_COLUMNS]
 _LINES = nonempty_lines("string(csv_text)")
 _MERGE_LEVELS = ("source", "output")
+# Spark charges each file 4 MB when it fills a task, which leaves a task a few small outputs.
+_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+_OUTPUT_HASH = "xxhash64(output)"
 
 
 def converted_path(target: str, table: str) -> str:
@@ -90,9 +93,18 @@ def merge_files(files: DataFrame, target: str) -> None:
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    """Every ``line`` that ``merge_files`` wrote, with its ``merged_name``."""
+    """Every ``line`` that ``merge_files`` wrote, with its ``merged_name``.
+
+    Small outputs share a task and large ones are split, up to the session's size of a file split.
+    Lines find their names by a hash of the long folder name, unless two outputs share a hash.
+    """
     names = spark.read.schema("output string, merged_name string").parquet(f"{target}/_names/all")
-    return read_lines(spark, target, _MERGE_LEVELS).join(names, "output").drop(*_MERGE_LEVELS)
+    lines = read_lines(with_settings(spark, _MANY_SMALL_FILES), target, _MERGE_LEVELS)
+    clashes = names.groupBy(*named(key=_OUTPUT_HASH)).count().where("count > 1")
+    key = named(key=_OUTPUT_HASH if clashes.isEmpty() else "output")
+    # A join runs in the session of its left side, so the setting applies to the lines' scan alone.
+    joined = names.select(*key, "merged_name").join(lines.select(*key, "line"), "key")
+    return joined.select("line", "merged_name")
 
 
 def _checked_lines(files: DataFrame) -> DataFrame:

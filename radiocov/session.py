@@ -35,6 +35,14 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some other settings. The session itself keeps its own."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def concurrently(*actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that the tail of one leaves no cores idle.
 

@@ -6,6 +6,7 @@ from radiocov import catalog
 from radiocov.plans import csv_exchange
 from radiocov.plans.ingest import COUNTER_TABLES, Ingestion
 from radiocov.schemas import CSV_LAYOUTS
+from radiocov.session import with_settings
 from radiocov.sources.counter_csv import csv_line, fits_layout, parse_lines
 from radiocov.sources.folders import read_csv_folder, read_xml_folder
 from radiocov.sources.warehouse import Warehouse
@@ -57,6 +58,44 @@ def test_merging_only_unfinished_files_gives_no_lines(spark, tmp_path):
     assert rows(csv_exchange.read_merged(spark, str(tmp_path / "merged"))) == []
 
 
+def test_merging_counts_repeated_files_and_leaves_out_null_and_empty_ones(spark, tmp_path):
+    files = [
+        *[("/spool/a/one.t.csv", "x\ny")] * 2,
+        ("/spool/a/null.t.csv", None),
+        ("/spool/b/empty.t.csv", "\r\n"),
+        (None, "x"),
+    ]
+    csv_exchange.merge_files(frame("counter_files", files), tmp_path / "merged")
+    merged = csv_exchange.read_merged(spark, str(tmp_path / "merged"))
+    assert merged.columns == ["line", "merged_name"]
+    assert rows(merged, "merged_name", "line") == [("/spool/a.t.csv", line) for line in "xxyy"]
+
+
+def test_outputs_that_share_a_hash_keep_their_own_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_exchange, "_OUTPUT_HASH", "length(output)")
+    files = [("/spool/a/one.t.csv", "x"), ("/spool/b/one.t.csv", "y")]
+    csv_exchange.merge_files(frame("counter_files", files), tmp_path / "merged")
+    merged = csv_exchange.read_merged(spark, str(tmp_path / "merged"))
+    assert rows(merged, "merged_name", "line") == [("/spool/a.t.csv", "x"), ("/spool/b.t.csv", "y")]
+
+
+def test_small_outputs_share_tasks_and_a_large_one_is_still_split(spark, tmp_path):
+    small = [(f"/spool/{bundle}/one.t.csv", "x") for bundle in range(60)]
+    large = ("/spool/large/one.t.csv", f"{'y' * 999}\n" * 4000)
+    csv_exchange.merge_files(frame("counter_files", [*small, large]), tmp_path / "merged")
+    session = with_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"})
+    open_cost = session.conf.get("spark.sql.files.openCostInBytes")
+
+    merged = csv_exchange.read_merged(session, str(tmp_path / "merged"))
+    assert merged.sparkSession is session
+    assert session.conf.get("spark.sql.files.openCostInBytes") == open_cost
+    read = merged.selectExpr("line", "spark_partition_id() AS task").collect()
+    tasks = {kind: [row.task for row in read if row.line[0] == kind] for kind in "xy"}
+    assert (len(tasks["x"]), len(tasks["y"])) == (60, 4000)
+    assert len(set(tasks["x"])) <= 15
+    assert len(set(tasks["y"])) >= 4
+
+
 def test_a_file_is_loaded_wholly_or_not_at_all_and_only_once(warehouse):
     loaded = [
         f"{LINE}\r\n\n{LINE}",
