stream_hour_close: stage each batch in as many files as its size needs

Symptom: Closing hours spent much of its CPU on starting tasks and on tiny files, however few rows a batch had.
Evidence: Every state partition wrote its own scratch file in every batch (325 write tasks), and 288 more tasks read the closing totals back and summed them again to take off late rows, even in batches that had none.
Fix: The closing and late rows are rebalanced under adaptive execution before they are staged. That shuffle replaces the second aggregate's, which now runs only in a batch with late rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1313 -> 1133 s, shuffle 0.38 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.61 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2182 -> 1641 s, shuffle 1.74 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.59 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1349 -> 1106 s, shuffle 0.33 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.60 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -6,7 +6,7 @@ however long the stream runs. Spark would drop the rows that come after that. Th
 pass the aggregate by, and are stored whole in ``late_counters``.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,6 +15,7 @@ from radiocov.config import LOOK_BACK_HOURS
 from radiocov.functions.sql import literal, named, one_of, sums
 from radiocov.functions.times import EPOCH, as_instant, as_wall_clock, hour_start
 from radiocov.schemas import ddl, no_rows, typed
+from radiocov.session import with_settings
 from radiocov.sources.dated import Days
 from radiocov.sources.scratch import temporary_scratch
 from radiocov.sources.warehouse import Update, Warehouse
@@ -23,6 +24,12 @@ from radiocov.streaming.sinks import Baton, checkpoint_of, each_batch_once
 _STREAM = "hour_close"
 # The look-back counts from the start of an hour, and a watermark from its end.
 _DELAY = f"{LOOK_BACK_HOURS - 1} HOURS"
+# This rule drops a shuffle that turns out empty, along with what was observed on the way to it.
+_KEEP_OBSERVATIONS = {
+    "spark.sql.adaptive.optimizer.excludedRules": (
+        "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    )
+}
 CELL_HOUR = ("hour_start", "eci")
 AMOUNTS = {
     "counter_rows": "1L",
@@ -37,8 +44,13 @@ def hourly_amounts(counters: DataFrame, sign: int = 1) -> DataFrame:
     return counters.select(*named(hour_start=hour_start("starttime"), eci="eci", **signed))
 
 
-def _without_late_rows(closing: DataFrame, late: DataFrame) -> DataFrame:
-    """Spark lets rows into a window during the very batch that evicts it, when they are late."""
+def _without_late_rows(closing: DataFrame, late: DataFrame, late_rows: int) -> DataFrame:
+    """Spark lets rows into a window during the very batch that evicts it, when they are late.
+
+    In a batch without late rows, the evicted totals are final and need no second aggregate.
+    """
+    if not late_rows:
+        return closing.select(*CELL_HOUR, *AMOUNTS)
     both = closing.select(*CELL_HOUR, *AMOUNTS, F.lit(True).alias("is_closing")).union(
         hourly_amounts(late, sign=-1).selectExpr("*", "false")
     )
@@ -46,6 +58,11 @@ def _without_late_rows(closing: DataFrame, late: DataFrame) -> DataFrame:
     return totals.where("is_closing AND counter_rows > 0")
 
 
+def _planned_in(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """The same rows in another session, since a union runs in that of its left side."""
+    return no_rows(spark, CLOSED_HOURS.layout).unionByName(batch, allowMissingColumns=True)
+
+
 def close_hours(counters: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Publish each hour once, when a period has been seen that starts four hours or more later.
 
@@ -61,20 +78,26 @@ def close_hours(counters: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         .select(*named(hour_start=as_wall_clock("window.start")), "eci", *AMOUNTS)
     )
     first_open_hour = Baton(warehouse, _STREAM, first=str(EPOCH))
+    # A stateful stream's own session has adaptive execution off, and cannot fit tasks to the rows.
+    adaptive = with_settings(warehouse.spark, _KEEP_OBSERVATIONS)
 
     def apply(update: Update, batch: DataFrame) -> None:
         horizon, moved = f"TIMESTAMP_NTZ {literal(first_open_hour.received())}", Observation()
         reached = f"{hour_start('max(starttime)')} - INTERVAL {_DELAY}"
-        watched = batch.observe(moved, *named(horizon=f"string(greatest({horizon}, {reached}))"))
+        rows = _planned_in(adaptive, batch)
+        watched = rows.observe(moved, *named(horizon=f"string(greatest({horizon}, {reached}))"))
+        leaving = watched.where(f"starttime IS NULL OR starttime < {horizon}")
         with temporary_scratch(update.spark) as scratch:
             kept, seen = scratch.keep_and_measure(
-                watched.where(f"starttime IS NULL OR starttime < {horizon}"),
+                leaving.hint("rebalance", "hour_start", "starttime"),
                 closing="count(hour_start)",
                 late="count_if(hour_start IS NULL)",
             )
             closing, late = kept.where("hour_start IS NOT NULL"), kept.where("hour_start IS NULL")
-            writes = {CLOSED_HOURS: _without_late_rows(closing, late)} if seen["closing"] else {}
-            update.write_all(writes | ({LATE_COUNTERS: late} if seen["late"] else {}))
+            writes = {LATE_COUNTERS: late} if seen["late"] else {}
+            if seen["closing"]:
+                writes[CLOSED_HOURS] = _without_late_rows(closing, late, seen["late"])
+            update.write_all(writes)
         first_open_hour.hand_on(moved.get["horizon"])
 
     both = evicted.unionByName(counters, allowMissingColumns=True)

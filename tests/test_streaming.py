@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from radiocov import catalog
 from radiocov.plans.ingest import Ingestion
+from radiocov.sources.scratch import Scratch
 from radiocov.sources.tables import stream_table
 from radiocov.sources.warehouse import Update
 from radiocov.streaming import coverage, files, hours, sessions
@@ -216,6 +217,36 @@ def test_a_row_is_late_even_in_the_very_next_batch(spark, warehouse, tmp_path):
     assert totals == [(0, 20), (1, 10)] and warehouse.read(catalog.CLOSED_HOURS).count() == 1
 
 
+def test_a_small_closing_is_staged_in_one_file_and_not_summed_again(
+    warehouse, deliver, monkeypatch
+):
+    keep, write, staged_files, plans = Scratch.keep, Update.write, [], []
+
+    def keep_and_count(scratch, table):
+        kept = keep(scratch, table)
+        staged_files.append(len(kept.inputFiles()))
+        return kept
+
+    def write_and_note(update, table, totals, *options):
+        plans.append(totals._jdf.queryExecution().optimizedPlan().toString())
+        return write(update, table, totals, *options)
+
+    monkeypatch.setattr(Scratch, "keep", keep_and_count)
+    monkeypatch.setattr(Update, "write", write_and_note)
+    periods = [*(_period(0, 1, eci=cell) for cell in range(40)), _period(4, 1)]
+    deliver(lambda stream: hours.close_hours(stream, warehouse), "cmpcounter", periods)
+    assert warehouse.read(catalog.CLOSED_HOURS).count() == 40
+    assert set(staged_files) == {1}
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
+
+
+def test_closed_hours_keep_null_cells_null_counts_and_repeated_rows(warehouse, deliver):
+    periods = [*[_period(0, 3, 1, eci=None)] * 2, _period(0, None, eci=5), _period(4, 1)]
+    deliver(lambda stream: hours.close_hours(stream, warehouse), "cmpcounter", periods)
+    closed = rows(warehouse.read(catalog.CLOSED_HOURS), "coalesce(eci, -1)", *hours.AMOUNTS)
+    assert closed == [(-1, 2, 6, 2), (5, 1, 0, 0)]
+
+
 def test_a_file_that_is_listed_again_is_not_dispatched_again(warehouse, deliver):
     def job(stream):
         return files.dispatch_new_files(stream, registry(), warehouse)
